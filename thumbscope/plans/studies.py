@@ -202,7 +202,7 @@ def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
     figures = {
         "playtime": rates(corpus.rate_by_playtime(reviews), "lo_minutes"),
         "after": cells(shapes.play_after_by_sentiment(shapes.after_tally(reviews))),
-        "length": cells(lengths.select("median_pos", "median_neg")),
+        "length": cells(lengths.selectExpr("median_pos as pos", "median_neg as neg")),
         "library": rates(corpus.rate_by_library(reviews), "lo_games"),
         "daily": rates(daily.daily_rate_of_game(reviews, dip_game), "review_day"),
     }
