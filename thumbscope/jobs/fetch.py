@@ -10,14 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbscope.functions.json_fields import is_json_object
 from thumbscope.plans import identity, progress
-from thumbscope.plans.pages import (
-    SAMPLE_CAP,
-    bodies_of,
-    readable_pages,
-    review_lines_of_page,
-    walk_to_cap,
-)
+from thumbscope.plans.pages import SAMPLE_CAP, bodies_of, review_lines_of_page, walk_to_cap
 from thumbscope.runtime import materialize
 from thumbscope.sources.raw import REVIEW_SUFFIX, RawStore, file_name_of_game
 from thumbscope.sources.tables import read_tables
@@ -93,8 +88,8 @@ def store_metadata(verified: DataFrame, landed: Landed, raw: RawStore) -> None:
 
 def append_pages(pages: DataFrame, raw: RawStore) -> None:
     """Append every review of every readable page to its game's file, with no guard or stop rule."""
-    rows = readable_pages(pages).select(file_name_of_game(REVIEW_SUFFIX), "page_id", "body")
-    raw.append_lines(rows, "page_id", review_lines_of_page())
+    rows = pages.select(file_name_of_game(REVIEW_SUFFIX), "page_id", "body")
+    raw.append_lines(rows, "page_id", F.when(is_json_object(F.col("body")), review_lines_of_page()))
 
 
 def _now() -> str:

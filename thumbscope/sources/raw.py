@@ -6,24 +6,24 @@ so a logical file is made of pieces, which are read in this order:
 
 * ``reviews/<file name>`` and ``metadata/<file name>``: plain files that were put there by hand or
   by an earlier collector, along with its ``fetch_manifest.json``.
-* Then, commit by commit, ``review_files`` and ``metadata_files``, which have a folder of parts per
-  file name, and ``review_archive`` and ``metadata_archive``, which pack many files into Parquet.
+* Then one piece per commit. A commit that touches few games writes a folder of text parts for each,
+  under ``review_files`` or ``metadata_files``. One that touches many packs their lines into Parquet,
+  under ``review_archive`` or ``metadata_archive``, so that the number of physical files follows the
+  volume of the data rather than the number of games.
 
 No piece is changed once it is written, so a torn last line cannot swallow the next append.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import last_per_key
 from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import shuffle_partitions
-from thumbscope.schemas import MANIFEST, TABLES, ddl
+from thumbscope.runtime import materialize, shuffle_partitions
+from thumbscope.schemas import MANIFEST, ddl
 from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import empty_table
@@ -31,9 +31,10 @@ from thumbscope.sources.tables import empty_table
 REVIEW_SUFFIX = "_reviews.jsonl"
 METADATA_SUFFIX = "_metadata.json"
 PLAIN_MANIFEST = "fetch_manifest.json"
+MAX_FILES_PER_COMMIT = 1000
 
 _REVIEW_FILE = r"^[0-9]+_reviews\.jsonl\z"
-_ARCHIVE_CHUNK_BITS = 18
+_ARCHIVE_CHUNK_BITS = 16
 
 
 def is_review_file() -> Column:
@@ -62,24 +63,27 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     Lines are numbered within the chunks in which they were read, so a huge file needs no single
     task. The lines are read twice: pass a staged table.
     """
-    located = lines.selectExpr("*", "line_id.chunk as _chunk", "line_id.slot as _slot", "1L as _n")
-    counted = running_totals(located, ["file_name"], "_chunk", "_slot", ["_n"])
+    located = lines.selectExpr("*", "line_id.chunk as _chunk", "1L as _n")
+    counted = running_totals(located, ["file_name"], "_chunk", "line_id.row", ["_n"])
     others = [name for name in lines.columns if name != "line_id"]
     return counted.select(*others, (F.col("_n_before") + 1).alias("line_no"))
 
 
-def _line_id(part: str, offset: str, slot: str) -> Column:
-    chunk = f"named_struct('commit', commit, 'part', bigint({part}), 'offset', bigint({offset}))"
-    return F.expr(f"named_struct('chunk', {chunk}, 'slot', {slot}) as line_id")
+def _line_id(part: str, offset: str, slot: str, place: str = "0") -> Column:
+    chunk = f"struct(commit, bigint({part}) as part, {offset} as offset)"
+    return F.expr(f"struct({chunk} as chunk, struct({slot} as slot, {place} as place) as row)")
 
 
 class RawStore:
     """The raw store under ``root``, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, max_files_per_commit: int = MAX_FILES_PER_COMMIT
+    ):
         self.spark = spark
         self._root = Folder(spark, root)
         self._store = TableStore(spark, root)
+        self._max_files = max_files_per_commit
 
     def review_lines(self) -> DataFrame:
         """Read every review file as ``file_name``, ``line`` and a ``line_id`` that sorts in order."""
@@ -89,28 +93,28 @@ class RawStore:
             + bigint(substr(split_part(_metadata.file_name, '.', 2), 2))
         """
         in_text = "_metadata.file_block_start", "monotonically_increasing_id()"
-        in_archive = f"shiftright(line_id, {_ARCHIVE_CHUNK_BITS})", "line_id"
+        in_archive = f"shiftright(line_id, {_ARCHIVE_CHUNK_BITS})", "line_id", "place"
         pieces = [
-            (self._plain_files("reviews", REVIEW_SUFFIX), "value", _line_id("0", *in_text)),
-            (self._written_files("review_files"), "value", _line_id(part_no, *in_text)),
-            (self._archive("review_archive", "review_lines"), "line", _line_id("0", *in_archive)),
+            (self._plain_files("reviews", REVIEW_SUFFIX), _line_id("0", *in_text)),
+            (self._written_files("review_files"), _line_id(part_no, *in_text)),
+            (self._archive("review_archive"), _line_id("0", *in_archive)),
         ]
         return union_all(
-            rows.where(is_review_file()).select("file_name", line_id, F.col(text).alias("line"))
-            for rows, text, line_id in pieces
+            rows.where(is_review_file()).select("file_name", line_id.alias("line_id"), "value")
+            for rows, line_id in pieces
             if rows is not None
-        )
+        ).withColumnRenamed("value", "line")
 
     def metadata_docs(self) -> DataFrame:
         """Read the current ``body`` of every metadata document, by ``file_name``."""
         pieces = [
-            (self._plain_files("metadata", METADATA_SUFFIX, whole=True), "value"),
-            (self._written_files("metadata_files", whole=True), "value"),
-            (self._archive("metadata_archive", "metadata_docs"), "body"),
+            self._plain_files("metadata", METADATA_SUFFIX, whole=True),
+            self._written_files("metadata_files", whole=True),
+            self._archive("metadata_archive"),
         ]
         versions = union_all(
-            rows.where(is_metadata_file()).select("file_name", "commit", F.col(text).alias("body"))
-            for rows, text in pieces
+            rows.where(is_metadata_file()).selectExpr("file_name", "commit", "value as body")
+            for rows in pieces
             if rows is not None
         )
         return last_per_key(versions, ["file_name"], ["commit"]).drop("commit")
@@ -135,36 +139,35 @@ class RawStore:
 
         ``lines`` is evaluated after the shuffle, so a costly expression runs only once.
         """
-        self._store.commit(append={"review_files": self._file_writer(rows, order, lines)})
+        self._add("review", rows.withColumn("line_id", F.col(order).cast("bigint")), lines)
 
     def write_docs(self, docs: DataFrame) -> None:
         """Write each ``body`` as the document ``file_name``, which supersedes any earlier one."""
-        writer = self._file_writer(docs, None, F.array("body"))
-        self._store.commit(append={"metadata_files": writer})
+        self._add("metadata", materialize(docs).selectExpr("*", "0L as line_id"), F.array("body"))
 
     def add_archive(self, lines: DataFrame | None = None, docs: DataFrame | None = None) -> None:
-        """Add many files at once from tables shaped like ``review_lines`` and ``metadata_docs``."""
+        """Add packed files, from tables shaped like ``review_lines`` and ``metadata_docs``."""
         tables = {}
         if lines is not None:
-            tables["review_archive"] = lines.select(*TABLES["review_lines"])
+            tables["review_archive"] = _one_row_per_line(lines, F.array("line"))
         if docs is not None:
-            tables["metadata_archive"] = docs.select(*TABLES["metadata_docs"])
+            numbered = docs.selectExpr("*", "0L as line_id")
+            tables["metadata_archive"] = _one_row_per_line(numbered, F.array("body"))
         self._store.commit(append=tables)
 
-    def _file_writer(
-        self, rows: DataFrame, order: str | None, lines: Column
-    ) -> Callable[[str], None]:
-        """Range partitioning gives a small file one part and a huge one many, numbered in order."""
-        tasks = shuffle_partitions(self.spark)
-        keys = ["file_name", order] if order else ["file_name"]
-        spread = rows.repartitionByRange(tasks, *keys) if order else rows.repartition(tasks, *keys)
-        return (
-            spread.select(*keys, F.posexplode(lines).alias("_place", "value"))
-            .sortWithinPartitions(*keys, "_place")
-            .select("file_name", "value")
-            .write.partitionBy("file_name")
-            .text
-        )
+    def _add(self, kind: str, rows: DataFrame, lines: Column) -> None:
+        n_files = rows.select("file_name").distinct().limit(self._max_files + 1).count()
+        if n_files > self._max_files:
+            self._store.commit(append={f"{kind}_archive": _one_row_per_line(rows, lines)})
+        elif n_files:
+            # Range partitioning gives a small file one part and a huge one many, numbered in order.
+            spread = rows.repartitionByRange(shuffle_partitions(self.spark), "file_name", "line_id")
+            parts = (
+                _one_row_per_line(spread, lines)
+                .sortWithinPartitions("file_name", "line_id", "place")
+                .select("file_name", "value")
+            )
+            self._store.commit(append={f"{kind}_files": parts.write.partitionBy("file_name").text})
 
     def _plain_files(self, folder: str, suffix: str, whole: bool = False) -> DataFrame | None:
         if not self._root.exists(folder):
@@ -181,7 +184,12 @@ class RawStore:
         files = reader.text(folders, wholetext=whole)
         return files if "file_name" in files.columns else None
 
-    def _archive(self, table: str, shape: str) -> DataFrame:
+    def _archive(self, table: str) -> DataFrame:
         if table in self._store.tables():
             return self._store.read(table, with_commit=True)
-        return empty_table(self.spark, shape).withColumn("commit", F.lit(""))
+        nothing = _one_row_per_line(empty_table(self.spark, "review_lines"), F.array("line"))
+        return nothing.withColumn("commit", F.lit(""))
+
+
+def _one_row_per_line(rows: DataFrame, lines: Column) -> DataFrame:
+    return rows.select("file_name", "line_id", F.posexplode(lines).alias("place", "value"))
