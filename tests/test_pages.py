@@ -76,7 +76,7 @@ def test_cursor_walks_equal_following_the_pages_one_by_one(spark):
     ]
     ends = {None, "empty", "short", "no_cursor", "loop", "missing"}
     assert {row["end_reason"] for row in expected} == ends
-    landed = table(spark, "review_pages", log)
+    landed = pages.cursor_answers(table(spark, "review_pages", log))
     assert_same_rows(pages.walk_cursors(landed, page_size=2), expected)
     first_five = [row for row in expected if row["step_no"] <= 5]
     assert_same_rows(pages.walk_cursors(landed, max_pages=5, page_size=2), first_five)
@@ -95,7 +95,8 @@ def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark):
 def test_a_capped_walk_starts_at_the_saved_cursor_and_trims_its_last_page(spark, either_join):
     log = [page(n, f"c{n}", 2, f"c{n + 1}") for n in range(6)] + [page(9, "c2", 2, app_id=2)]
     starts = frame(spark, [(1, "c2")], "app_id bigint, start_cursor string")
-    walk = pages.walk_to_cap(table(spark, "review_pages", log), starts, cap=3, page_size=2)
+    answers = pages.cursor_answers(table(spark, "review_pages", log))
+    walk = pages.walk_to_cap(answers, starts, cap=3, page_size=2)
     assert tuples(walk, "page_id", "n_taken", "at_cap") == [(2, 2, False), (3, 1, True)]
 
 

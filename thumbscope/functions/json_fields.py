@@ -1,9 +1,13 @@
 """Typed columns from loosely typed JSON text.
 
-The store's API quotes some numbers, sends junk in others and cuts bodies off midway. Whether a
-text is readable at all (:func:`is_json_object`) is therefore decided apart from what its fields
-hold (:func:`with_json_fields`), where a value that does not fit its column becomes null without
-affecting its neighbours.
+The store's API quotes some numbers, sends junk in others and cuts bodies off midway. A text is
+*readable* only if it is exactly one complete JSON object. Within a readable text, a value that does
+not fit its column becomes null without affecting its neighbours.
+
+Spark's parser stops after the first value and ignores what follows, so by itself it would accept
+two records that ran together. A text is therefore parsed as the first element of a list whose
+second element, the *seal*, carries the text's own hash. The seal is found in second place only if
+exactly one value stands before it.
 """
 
 from __future__ import annotations
@@ -26,7 +30,11 @@ _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, without scanning texts that plainly have none."""
-    return F.when(text.like("{%}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
+    return F.when(_is_braced(text), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
+
+
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
 
 
 def is_blank(text: Column) -> Column:
@@ -34,19 +42,40 @@ def is_blank(text: Column) -> Column:
     return strip(text) == ""
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse_sealed(text: Column, schema: str) -> Column:
+    sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "error"}
+    return F.from_json(sealed, f"values array<{schema}>, error string", options)
+
+
+def _has_seal(parsed: Column, text: Column) -> Column:
+    return F.get(parsed["values"], 1)["_seal"].cast("string") == _seal(text)
+
+
 def is_json_object(text: Column) -> Column:
-    """Tell whether a text is exactly one complete JSON object. Never null.
+    """Tell whether a text is readable, building none of its values. Never null."""
+    bare = strip(text)
+    is_sealed = _has_seal(_parse_sealed(bare, "struct<_seal: string>"), bare)
+    return F.coalesce(bare.startswith("{") & is_sealed, F.lit(False))
+
 
-    Spark's parser stops after the first value and ignores what follows, so it would accept two
-    records that ran together. The text is instead parsed as the first element of a list whose
-    second element carries the text's own hash. That seal is found in second place only if
-    exactly one value stands before it.
+def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Parse the column ``text`` into a column ``name``, which is null if the text is unreadable.
+
+    ``schema`` is a map type, or a struct type with a string field ``_seal``. Nearly every row is
+    parsed and judged in one pass. After an error, which may be a tear or just a value of another
+    type, the row is judged again without a schema.
     """
-    stripped = strip(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), stripped, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<_seal: string>>", STRICT_JSON), 1)
-    return F.coalesce(stripped.startswith("{") & (second["_seal"] == seal), F.lit(False))
+    raw, parsed = F.col(text), F.col("_sealed")
+    value = F.when(parsed["error"].isNull(), F.when(_has_seal(parsed, raw), parsed["values"][0]))
+    value = value.when(is_json_object(raw), F.from_json(strip(raw), schema, STRICT_JSON))
+    # A generator stops later filters from being pushed below the parse, which would repeat it.
+    once = F.explode_outer(F.array(value)).alias(name)
+    return frame.withColumn("_sealed", _parse_sealed(raw, schema)).select(*frame.columns, once)
 
 
 def _text(value: Column) -> Column:
@@ -76,8 +105,7 @@ def _unescape_surrogates(json_text: Column) -> Column:
 
     def decode(piece: Column) -> Column:
         code_units = F.unhex(F.replace(piece, F.lit("\\u")))
-        is_pair = piece.rlike(f"^{_ESCAPED_SURROGATES}")
-        return F.when(is_pair, F.decode(code_units, "UTF-16BE")).otherwise(piece)
+        return F.when(piece.startswith("\\uD"), F.decode(code_units, "UTF-16BE")).otherwise(piece)
 
     pieces = F.regexp_extract_all(json_text, F.lit(rf"{_ESCAPED_SURROGATES}|\\.|[^\\]+"), 0)
     decoded = F.array_join(F.transform(pieces, decode), "")
@@ -86,8 +114,7 @@ def _unescape_surrogates(json_text: Column) -> Column:
 
 def object_text(nested: Column) -> Column:
     """Return a nested value that was read as a string as one line of JSON, if it is an object."""
-    on_one_line = ~nested.contains("\n") & ~nested.contains("\r")
-    return F.when(nested.like("{%}") & on_one_line, _unescape_surrogates(nested))
+    return F.when(_is_braced(nested), _unescape_surrogates(nested))
 
 
 class Kind(NamedTuple):
@@ -135,10 +162,16 @@ def _declared_schema(fields: list[Field]) -> str:
 
 
 def with_json_fields(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
-    """Add one typed column per field, parsing the column ``text`` once.
+    """Add ``is_readable`` for the column ``text``, and its typed ``fields``, null if it is not.
 
     The parser's schema holds just these fields, so all others are skipped without being built.
     """
-    parsed = F.from_json(strip(F.col(text)), _declared_schema(list(fields.values())), STRICT_JSON)
+    schema = _declared_schema([*fields.values(), Field("_seal", Kind("string"))])
     typed = {name: kind.convert(F.col(f"_json.{path}")) for name, (path, kind) in fields.items()}
-    return frame.withColumn("_json", parsed).withColumns(typed).drop("_json")
+    parsed = with_json_object(frame, text, schema, "_json")
+    return parsed.withColumns({"is_readable": F.expr("_json is not null"), **typed}).drop("_json")
+
+
+def readable_rows(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Keep the rows whose column ``text`` is readable, and add its typed ``fields``."""
+    return with_json_fields(frame, text, fields).where("is_readable").drop("is_readable")

@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.functions.json_fields import is_json_object
+from thumbscope.operators.joins import prune_if_small
 from thumbscope.plans import identity, progress
-from thumbscope.plans.pages import SAMPLE_CAP, bodies_of, review_lines_of_page, walk_to_cap
-from thumbscope.runtime import materialize
+from thumbscope.plans.pages import (
+    FIRST_CURSOR,
+    SAMPLE_CAP,
+    bodies_of,
+    cursor_answers,
+    review_lines_of_page,
+    walk_to_cap,
+)
+from thumbscope.runtime import materialize, run_together
 from thumbscope.sources.raw import REVIEW_SUFFIX, RawStore, file_name_of_game
 from thumbscope.sources.tables import read_tables
 
@@ -53,12 +61,23 @@ def run_fetch(
     4. The manifest, with the cursors reached. A run that ends before this stores the same reviews
        again next time, which cleaning removes; it never skips any.
     """
-    opened = _open_games(landed, raw)
-    in_progress = opened.where(F.col("status") == progress.IN_PROGRESS)
-    starts = in_progress.join(landed.catalog.select("app_id").distinct(), "app_id", "left_semi")
-    starts = materialize(starts.select("app_id", progress.resume_cursor().alias("start_cursor")))
-    walk = materialize(walk_to_cap(landed.pages, starts, cap))
-
+    manifest = raw.manifest()
+    verdicts = identity.guard(
+        progress.pending_work(landed.catalog, manifest).where("needs_guard"), landed.responses
+    )
+    records = progress.opening_records(identity.verdict_per_game(verdicts), _now())
+    opened = materialize(progress.replace_records(manifest, records))
+    starts = materialize(progress.walk_starts(opened, landed.catalog))
+    answers = materialize(cursor_answers(prune_if_small(landed.pages, starts, "app_id")))
+
+    def open_games() -> None:
+        verified = identity.verified_games(verdicts)
+        raw.write_docs(progress.metadata_documents(verified, landed.responses, answers))
+        raw.save_manifest(opened)
+
+    _, walk = run_together(
+        raw.spark, open_games, lambda: materialize(walk_to_cap(answers, starts, cap))
+    )
     taken = bodies_of(landed.pages, walk).select("*", file_name_of_game(REVIEW_SUFFIX))
     raw.append_lines(taken, "step_no", F.slice(review_lines_of_page(), 1, F.col("n_taken")))
     if on_reviews_stored is not None:
@@ -70,20 +89,11 @@ def run_fetch(
     return counts
 
 
-def _open_games(landed: Landed, raw: RawStore) -> DataFrame:
-    """Put the games that start afresh through the guard, and return the manifest as saved after."""
-    manifest = raw.manifest()
-    fresh = progress.pending_work(landed.catalog, manifest).where("needs_guard")
-    verdicts = identity.guard(fresh, landed.responses)
-    store_metadata(identity.verified_games(verdicts), landed, raw)
-    records = progress.opening_records(identity.verdict_per_game(verdicts), _now())
-    raw.save_manifest(progress.replace_records(manifest, records))
-    return raw.manifest()
-
-
-def store_metadata(verified: DataFrame, landed: Landed, raw: RawStore) -> None:
-    """Write or replace the document of each ``verified`` game whose first page has its totals."""
-    raw.write_docs(progress.metadata_documents(verified, landed.responses, landed.pages))
+def store_metadata(landed: Landed, raw: RawStore) -> None:
+    """Write or replace the document of every verified game whose first page has its totals."""
+    first_pages = cursor_answers(landed.pages.where(F.col("request_cursor") == FIRST_CURSOR))
+    verified = landed.verified_games()
+    raw.write_docs(progress.metadata_documents(verified, landed.responses, first_pages))
 
 
 def append_pages(pages: DataFrame, raw: RawStore) -> None:

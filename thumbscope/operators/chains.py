@@ -25,19 +25,15 @@ def follow_chains(links: DataFrame, by: str, max_steps: int | None = None) -> Da
     or has been visited, and after ``max_steps``.
     """
     placed = materialize(_place_in_stretches(links, by))
-    entries = _reach(
-        placed.where("is_start").selectExpr("link_id", "0L as steps_before"),
-        _hops(placed, by),
-        max_steps,
-    )
-    entry_points = entries.join(placed, "link_id").selectExpr(
-        "_stretch", "_links_left as _left_at_entry", "steps_before"
-    )
+    starts = placed.where("is_start").selectExpr("_stretch", "0L as before", "_links_left as span")
+    bridges = materialize(_bridges(placed, by))
+    finished = _reach(starts.selectExpr("_stretch", "span as steps"), bridges, max_steps)
     # A chain enters a stretch at most twice: a second entry closes a loop.
+    entries = starts.union(finished.join(bridges, "_stretch").select("ahead", "steps", "span"))
     steps = (
-        placed.join(entry_points, "_stretch")
-        .where("_links_left <= _left_at_entry")
-        .selectExpr(*links.columns, "steps_before + _left_at_entry - _links_left + 1 as step_no")
+        placed.join(entries, "_stretch")
+        .where("_links_left <= span")
+        .selectExpr(*links.columns, "before + span - _links_left + 1 as step_no")
     )
     if max_steps is not None:
         steps = steps.where(F.col("step_no") <= max_steps)
@@ -45,7 +41,7 @@ def follow_chains(links: DataFrame, by: str, max_steps: int | None = None) -> Da
 
 
 def _place_in_stretches(links: DataFrame, by: str) -> DataFrame:
-    """Add each link's ``_stretch``, the ``_links_left`` to its end and the ``_exit`` taken there."""
+    """Add each link's ``_stretch`` and the ``_links_left`` in it, this one included."""
     in_block = Window.partitionBy(by, "_block").orderBy("link_id")
     follows = F.lag("target").over(in_block).eqNullSafe(F.col("source"))
     backwards = Window.partitionBy(by, "_block", "_stretch").orderBy(F.desc("link_id"))
@@ -53,43 +49,35 @@ def _place_in_stretches(links: DataFrame, by: str) -> DataFrame:
         links.withColumn("_block", F.shiftright("link_id", BLOCK_BITS))
         .withColumn("_head", F.when(~follows, F.col("link_id")))
         .withColumn("_stretch", F.max("_head").over(in_block))
-        .withColumns(
-            {
-                "_links_left": F.row_number().over(backwards).cast("bigint"),
-                "_exit": F.first("target").over(backwards),
-            }
-        )
+        .withColumn("_links_left", F.row_number().over(backwards).cast("bigint"))
         .drop("_block", "_head")
     )
 
 
-def _hops(placed: DataFrame, by: str) -> DataFrame:
-    """Link each point where a stretch can be entered to the next such point, ``span`` links on."""
-    sources = placed.selectExpr(by, "source as _exit", "link_id as ahead")
-    stretch_ends = placed.where("_links_left = 1").select(by, "_stretch", "_exit")
-    bridges = stretch_ends.join(sources, [by, "_exit"]).select("_stretch", "ahead")
-    starts = placed.where("is_start").select("link_id")
-    entered = placed.join(starts.union(bridges.select("ahead")), "link_id", "left_semi")
-    return entered.join(bridges, "_stretch").selectExpr("link_id", "ahead", "_links_left as span")
+def _bridges(placed: DataFrame, by: str) -> DataFrame:
+    """Link each stretch to the one ``ahead``, which it enters ``span`` links before the end."""
+    sources = placed.selectExpr(by, "source as target", "_stretch as ahead", "_links_left as span")
+    ends = placed.where("_links_left = 1").select(by, "_stretch", "target")
+    return ends.join(sources, [by, "target"]).select("_stretch", "ahead", "span")
 
 
-def _reach(reached: DataFrame, hops: DataFrame, max_steps: int | None) -> DataFrame:
-    """Find every entry point on a chain, doubling the length of the hops in each pass."""
-    hops = materialize(hops)
+def _reach(finished: DataFrame, hops: DataFrame, max_steps: int | None) -> DataFrame:
+    """Find the ``steps`` after which a chain first finishes each stretch on its way.
+
+    Each pass doubles both the part of the chain that is known and the length of the hops.
+    """
     while True:
-        arrivals = (
-            reached.join(hops, "link_id")
-            .groupBy(F.col("ahead").alias("link_id"))
-            .agg(F.min(F.col("steps_before") + F.col("span")).alias("steps_before"))
-            .join(reached, "link_id", "left_anti")
-        )
-        if max_steps is not None:
-            arrivals = arrivals.where(F.col("steps_before") < max_steps)
-        onward = hops.selectExpr("link_id as ahead", "ahead as further", "span as further_span")
-        doubled = hops.join(onward, "ahead").selectExpr(
-            "link_id", "further as ahead", "span + further_span as span"
+        hops = hops.where("_stretch != ahead")
+        going_on = finished if max_steps is None else finished.where(F.col("steps") < max_steps)
+        arrivals = materialize(
+            going_on.join(hops, "_stretch")
+            .groupBy(F.col("ahead").alias("_stretch"))
+            .agg(F.expr("min(steps + span) as steps"))
+            .join(finished, "_stretch", "left_anti")
         )
-        arrivals, hops = materialize_all(arrivals, doubled.where("link_id != ahead"))
         if arrivals.isEmpty():
-            return reached
-        reached = reached.unionByName(arrivals)
+            return finished
+        finished = finished.union(arrivals)
+        onward = hops.selectExpr("_stretch as ahead", "ahead as further", "span as further_span")
+        doubled = hops.join(onward, "ahead")
+        hops = materialize(doubled.selectExpr("_stretch", "further ahead", "span + further_span span"))

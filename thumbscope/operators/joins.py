@@ -105,6 +105,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def prune_if_small(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is not ``wanted``, but only if that takes no shuffle.
+
+    This spares costly work on wide rows that a later, exact join would discard anyway.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def without_known_keys(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Keep the rows of a materialized ``batch`` whose unique ``key`` is not in ``history``.
 

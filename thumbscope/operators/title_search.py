@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from thumbscope.functions.titles import contained_ratio, title_ratio
 from thumbscope.operators.joins import lookup
 from thumbscope.operators.selection import first_per_key
-from thumbscope.runtime import materialize, materialize_all
+from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
 
 
 def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
@@ -95,7 +95,8 @@ def _rarest_pairs(titles: DataFrame, title: str, rarity: DataFrame, ratio: Fract
     enough_left = f"({title}_left - 1) * {share.denominator}L >= length({title}) * {share.numerator}L"
     place = F.rank().over(Window.partitionBy(title).orderBy("frequency", "pair"))
     return (
-        titles.withColumn(f"{title}_mask", _character_mask(title))
+        titles.repartition(shuffle_partitions(titles.sparkSession), title)
+        .withColumns({f"{title}_mask": _character_mask(title), f"{title}_size": F.length(title)})
         .select("*", _character_pairs(title))
         .join(rarity, "pair", "left")
         .withColumn(f"{title}_left", F.length(title) + 2 - place)
@@ -110,7 +111,7 @@ def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -
     rarity = F.broadcast(materialize(frequencies.withColumnRenamed("count", "frequency")))
     probes = materialize(_rarest_pairs(wanted, "expected", rarity, ratio))
 
-    both = "bigint(length(expected) + length(actual))"
+    both = "bigint(expected_size + actual_size)"
     unit = 2 * ratio.denominator
     fewest_matched = f"(({both} * {ratio.numerator} + {unit - 1}) div {unit})"
     most_unmatched = f"({both} - 2 * {fewest_matched})"
@@ -119,7 +120,7 @@ def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -
         .where(
             f"""
             bit_count(expected_mask ^ actual_mask) <= {most_unmatched}
-            and least(length(expected), length(actual)) >= {fewest_matched}
+            and least(expected_size, actual_size) >= {fewest_matched}
             and least(expected_left, actual_left) > {fewest_matched} - {most_unmatched}
             """
         )

@@ -22,6 +22,7 @@ from thumbscope.functions.json_fields import (
     Kind,
     is_blank,
     is_json_object,
+    readable_rows,
     with_json_fields,
 )
 from thumbscope.operators.selection import first_per_key
@@ -99,23 +100,15 @@ def inspect_lines(lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
 
     A line is corrupt unless it is exactly one JSON object; all its fields are then null.
     """
-    line = F.col("line")
-    inspected = lines.where(is_review_file() & ~is_blank(line)).withColumns(
-        {"app_id": app_id_of_file(), "is_corrupt": ~is_json_object(line)}
-    )
-    readable = inspected.withColumn("_record", F.when(~F.col("is_corrupt"), line))
-    return _with_review_fields(readable, "_record", fields).drop("_record")
+    filled = lines.where(is_review_file() & ~is_blank(F.col("line")))
+    parsed = with_json_fields(filled, "line", {name: REVIEW_FIELDS[name] for name in fields})
+    added = {"app_id": app_id_of_file(), "is_corrupt": ~F.col("is_readable")}
+    return parsed.withColumns(added).drop("is_readable")
 
 
 def review_records(lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """Keep the review files' readable lines, adding ``app_id`` and ``fields``."""
-    readable = lines.where(is_review_file() & is_json_object(F.col("line")))
-    return _with_review_fields(readable.withColumn("app_id", app_id_of_file()), "line", fields)
-
-
-def _with_review_fields(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    fields = {name: REVIEW_FIELDS[name] for name in names}
-    return with_json_fields(rows, text, fields) if fields else rows
+    return inspect_lines(lines, fields).where("not is_corrupt").drop("is_corrupt")
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
@@ -141,5 +134,4 @@ def clean_reviews(lines: DataFrame) -> DataFrame:
 
 def clean_games(docs: DataFrame) -> DataFrame:
     """Build the typed games table, with one row per readable metadata document."""
-    readable = docs.where(is_metadata_file() & is_json_object(F.col("body")))
-    return with_json_fields(readable, "body", GAME_FIELDS).select(*GAMES)
+    return readable_rows(docs.where(is_metadata_file()), "body", GAME_FIELDS).select(*GAMES)

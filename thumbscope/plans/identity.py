@@ -6,19 +6,10 @@ let in before the store's title for that id has been compared with the expected
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import (
-    FLAG,
-    STRICT_JSON,
-    TEXT,
-    WHOLE_NUMBER,
-    Field,
-    is_json_object,
-    strip,
-    with_json_fields,
-)
+from thumbscope.functions.json_fields import TEXT, WHOLE_NUMBER, with_json_object
 from thumbscope.functions.titles import is_edition, normalize_title, title_ratio
 from thumbscope.operators.joins import broadcast_if_small, lookup
 from thumbscope.operators.selection import first_per_key, last_per_key
@@ -27,13 +18,6 @@ from thumbscope.runtime import materialize
 
 MATCH_THRESHOLD = 0.85
 
-_LISTING_FIELDS = {
-    "name": Field("name", TEXT),
-    "type": Field("type", TEXT),
-    "is_free": Field("is_free", FLAG),
-    "price_final_cents": Field("price_overview.final", WHOLE_NUMBER),
-}
-
 
 def unwrap_details(responses: DataFrame) -> DataFrame:
     """Take the store ``listing``, as JSON and as a few typed fields, out of each response.
@@ -41,29 +25,39 @@ def unwrap_details(responses: DataFrame) -> DataFrame:
     ``outcome`` is ``ok``, or says why there is no listing: ``unreadable``, ``id_absent``,
     ``unsuccessful`` or ``no_data``.
     """
-    body = F.col("body")
-    entries = F.from_json(strip(body), "map<string, variant>", STRICT_JSON)
+
+    def field(path: str) -> Column:
+        return F.expr(f"try_variant_get(_data, '$.{path}')")
+
     outcome = """
         case
-            when not _readable then 'unreadable'
-            when try_cast(_entry as map<string, variant>) is null then 'id_absent'
+            when _entries is null then 'unreadable'
+            when try_cast(_entry as struct<>) is null then 'id_absent'
             when not to_json(try_variant_get(_entry, '$.success')) <=> 'true' then 'unsuccessful'
-            when _data like '{%' then 'ok'
-            else 'no_data'
-        end
+            when try_variant_get(_entry, '$.data', 'struct<>') is null then 'no_data'
+            else 'ok'
+        end as outcome
     """
-    unwrapped = (
-        responses.select(
+    return (
+        with_json_object(responses, "body", "map<string, variant>", "_entries")
+        .selectExpr("*", "try_element_at(_entries, string(app_id)) as _entry")
+        .selectExpr("*", outcome)
+        .selectExpr("*", "if(outcome = 'ok', variant_get(_entry, '$.data'), null) as _data")
+        .select(
             "response_id",
             "app_id",
-            is_json_object(body).alias("_readable"),
-            F.try_element_at(entries, F.col("app_id").cast("string")).alias("_entry"),
+            "outcome",
+            F.to_json("_data").alias("listing"),
+            TEXT.convert(field("name")).alias("name"),
+            TEXT.convert(field("type")).alias("type"),
+            F.when(F.schema_of_variant(field("is_free")) == "BOOLEAN", field("is_free"))
+            .cast("boolean")
+            .alias("is_free"),
+            WHOLE_NUMBER.convert(field("price_overview.final").cast("string")).alias(
+                "price_final_cents"
+            ),
         )
-        .withColumn("_data", F.expr("to_json(try_variant_get(_entry, '$.data'))"))
-        .withColumn("outcome", F.expr(outcome))
-        .selectExpr("response_id", "app_id", "outcome", "if(outcome = 'ok', _data, null) listing")
     )
-    return with_json_fields(unwrapped, "listing", _LISTING_FIELDS)
 
 
 def _store_titles(responses: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from thumbscope.functions.json_fields import (
     WHOLE_NUMBER,
     Field,
     Kind,
-    is_json_object,
     object_text,
+    readable_rows,
     strip,
     with_json_fields,
 )
@@ -45,17 +45,29 @@ _LIST_SIZE = Field("reviews", Kind("array<string>", lambda items: F.zeroifnull(F
 SENT_FIELDS = REVIEW_FIELDS | {"timestamp_created": Field("timestamp_created", WHOLE_NUMBER)}
 
 
-def readable_pages(pages: DataFrame) -> DataFrame:
-    """Leave out the failed attempts: bodies that are missing, cut off or not JSON."""
-    return pages.where(is_json_object(F.col("body")))
+def outline_pages(pages: DataFrame, **extra: Field) -> DataFrame:
+    """Replace each ``body`` by all that a walk needs: ``n_reviews`` and ``next_cursor``.
 
-
-def outline_pages(pages: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its ``n_reviews`` and ``next_cursor``, all that a walk needs."""
-    fields = {"n_reviews": _LIST_SIZE, "next_cursor": _NEXT_CURSOR}
+    ``is_readable`` is false for a failed attempt, whose body is missing, cut off or not JSON.
+    """
+    fields = {"n_reviews": _LIST_SIZE, "next_cursor": _NEXT_CURSOR, **extra}
     return with_json_fields(pages, "body", fields).drop("body")
 
 
+def cursor_answers(pages: DataFrame) -> DataFrame:
+    """Outline the earliest readable answer to each game's cursors, from whichever run.
+
+    The answer to the first cursor also has its ``query_summary``, as JSON.
+    """
+    outlines = outline_pages(
+        pages.select("app_id", "request_cursor", "page_id", "body"),
+        query_summary=Field("query_summary", OBJECT),
+    )
+    summary = F.when(F.col("request_cursor") == FIRST_CURSOR, F.col("query_summary"))
+    answers = outlines.where("is_readable").drop("is_readable").withColumn("query_summary", summary)
+    return first_per_key(answers, ["app_id", "request_cursor"], ["page_id"])
+
+
 def last_page_reason(page_size: int = PAGE_SIZE) -> Column:
     """Say why an outlined page is the last one: ``empty``, ``short`` or ``no_cursor``; else null."""
     return (
@@ -84,7 +96,7 @@ def unpack_pages(pages: DataFrame, fields: Iterable[str]) -> DataFrame:
     page_fields = {name: GAME_FIELDS[name] for name in TOTALS}
     page_fields |= {"next_cursor": _NEXT_CURSOR, "_reviews": _REVIEW_LIST}
     is_first = F.col("page_no") == 0
-    elements = with_json_fields(readable_pages(pages), "body", page_fields).select(
+    elements = readable_rows(pages, "body", page_fields).select(
         "page_id",
         "app_id",
         "next_cursor",
@@ -92,17 +104,8 @@ def unpack_pages(pages: DataFrame, fields: Iterable[str]) -> DataFrame:
         F.posexplode_outer("_reviews").alias("review_no", "_review"),
     )
     reviews = with_json_fields(elements, "_review", {name: SENT_FIELDS[name] for name in fields})
-    return reviews.withColumn("review_no", F.zeroifnull(F.col("review_no") + 1)).drop("_review")
-
-
-def first_page_summaries(pages: DataFrame) -> DataFrame:
-    """Return each game's ``query_summary`` as JSON, from the earliest readable first page."""
-    firsts = readable_pages(pages.where(F.col("request_cursor") == FIRST_CURSOR))
-    summaries = with_json_fields(firsts, "body", {"query_summary": Field("query_summary", OBJECT)})
-    earliest = first_per_key(
-        summaries.select("app_id", "page_id", "query_summary"), ["app_id"], ["page_id"]
-    )
-    return earliest.where("query_summary is not null").drop("page_id")
+    numbered = reviews.withColumn("review_no", F.zeroifnull(F.col("review_no") + 1))
+    return numbered.drop("_review", "is_readable")
 
 
 def _pages_within(cap: int, page_size: int) -> int:
@@ -126,7 +129,7 @@ def cut_runs(pages: DataFrame, cap: int = SAMPLE_CAP, page_size: int = PAGE_SIZE
     """
     run = ["app_id", "run_id"]
     within_reach = top_per_group(
-        outline_pages(readable_pages(pages)),
+        outline_pages(pages).where("is_readable"),
         run,
         ["page_no", "page_id"],
         _pages_within(cap, page_size) + 1,
@@ -150,23 +153,21 @@ def cut_runs(pages: DataFrame, cap: int = SAMPLE_CAP, page_size: int = PAGE_SIZE
 
 
 def walk_cursors(
-    pages: DataFrame,
+    answers: DataFrame,
     starts: DataFrame | None = None,
     max_pages: int | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Follow each game's cursors across retries and runs; one row per page, by ``step_no``.
+    """Follow each game's :func:`cursor_answers`; one row per page taken, by ``step_no``.
 
-    A cursor's page is the earliest readable answer to it. The last page has an ``end_reason``: that
-    of :func:`last_page_reason`, ``loop``, or ``missing`` if the next page has not landed. With a
-    materialized table of ``starts``, only its games are walked, each from its ``start_cursor``.
+    The last page has an ``end_reason``: that of :func:`last_page_reason`, ``loop``, or ``missing``
+    if the next page has not landed. With a table of ``starts``, only its games are walked, each
+    from its ``start_cursor``; both tables should then be materialized.
     """
-    outlines = outline_pages(readable_pages(pages)).drop("run_id", "page_no", "landed_at")
-    answers = first_per_key(outlines, ["app_id", "request_cursor"], ["page_id"])
     if starts is None:
         answers = answers.withColumn("start_cursor", F.lit(FIRST_CURSOR))
     else:
-        answers = lookup(materialize(answers), starts.select("app_id", "start_cursor"), "app_id")
+        answers = lookup(answers, starts.select("app_id", "start_cursor"), "app_id")
     links = answers.select(
         "app_id",
         "n_reviews",
@@ -195,10 +196,10 @@ def walk_cursors(
 
 
 def walk_to_cap(
-    pages: DataFrame, starts: DataFrame, cap: int, page_size: int = PAGE_SIZE
+    answers: DataFrame, starts: DataFrame, cap: int, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Walk as :func:`walk_cursors` does, up to ``cap`` reviews; adds ``n_taken`` and ``at_cap``."""
-    walk = walk_cursors(pages, starts, _pages_within(cap, page_size), page_size)
+    walk = walk_cursors(answers, starts, _pages_within(cap, page_size), page_size)
     capped = _with_cap(walk, Window.partitionBy("app_id").orderBy("step_no"), cap)
     return capped.where("n_taken > 0 or not at_cap")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thumbscope.operators.joins import lookup
 from thumbscope.plans.identity import verified_listings
-from thumbscope.plans.pages import FIRST_CURSOR, first_page_summaries
+from thumbscope.plans.pages import FIRST_CURSOR
 from thumbscope.schemas import MANIFEST
 from thumbscope.sources.raw import METADATA_SUFFIX, file_name_of_game
 
@@ -20,8 +20,7 @@ IN_PROGRESS = "in_progress"
 SKIPPED = "skipped"
 
 
-def resume_cursor() -> Column:
-    """Return the cursor at which a manifest record goes on."""
+def _resume_cursor() -> Column:
     return F.coalesce(F.nullif(F.col("last_cursor"), F.lit("")), F.lit(FIRST_CURSOR))
 
 
@@ -35,7 +34,7 @@ def pending_work(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
         "app_id",
         "name",
         F.when(is_done, "skip").when(is_open, "resume").otherwise("start").alias("next_action"),
-        F.when(is_open, resume_cursor()).when(~is_known, FIRST_CURSOR).alias("start_cursor"),
+        F.when(is_open, _resume_cursor()).when(~is_known, FIRST_CURSOR).alias("start_cursor"),
         F.when(is_known, F.col("reviews_written")).otherwise(0).alias("reviews_so_far"),
         (~is_known).alias("needs_guard"),
     )
@@ -61,6 +60,13 @@ def replace_records(manifest: DataFrame, records: DataFrame) -> DataFrame:
     return manifest.join(records, "app_id", "left_anti").unionByName(records)
 
 
+def walk_starts(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Return the ``start_cursor`` of each game that is in progress and still in the catalog."""
+    in_progress = manifest.where(F.col("status") == IN_PROGRESS)
+    listed = in_progress.join(catalog.select("app_id").distinct(), "app_id")
+    return listed.select("app_id", _resume_cursor().alias("start_cursor"))
+
+
 def record_walk(manifest: DataFrame, walk: DataFrame, now: str) -> DataFrame:
     """Advance the records of the games in a capped ``walk``; games without pages stay as they are.
 
@@ -93,9 +99,10 @@ def status_counts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def metadata_documents(verified: DataFrame, responses: DataFrame, pages: DataFrame) -> DataFrame:
+def metadata_documents(verified: DataFrame, responses: DataFrame, answers: DataFrame) -> DataFrame:
     """Pair each verified game's whole listing with its first page's totals, as one JSON ``body``."""
-    halves = verified_listings(verified, responses).join(first_page_summaries(pages), "app_id")
+    summaries = answers.where("query_summary is not null").select("app_id", "query_summary")
+    halves = verified_listings(verified, responses).join(summaries, "app_id")
     body = F.concat(
         F.lit('{"app_id":'),
         F.col("app_id").cast("string"),

@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import with_json_fields
+from thumbscope.functions.json_fields import readable_rows
 from thumbscope.functions.measures import review_length
 from thumbscope.functions.titles import normalize_title, word_count
 from thumbscope.jobs.fetch import Landed, append_pages, run_fetch, store_metadata
@@ -16,7 +16,7 @@ from thumbscope.operators.summaries import side_by_side
 from thumbscope.plans import audits, cleaning, identity, pages, progress
 from thumbscope.runtime import new_run_folder, stage
 from thumbscope.sources.catalog import read_catalog, write_catalog
-from thumbscope.sources.raw import RawStore, with_line_numbers
+from thumbscope.sources.raw import RawStore, app_id_of_file, with_line_numbers
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table, read_tables
 
@@ -106,7 +106,7 @@ def page_walk_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each game's whole page sequence across retries and runs, and show how it ends."""
-    return pages.walk_cursors(read_table(spark, data_dir, "review_pages"))
+    return pages.walk_cursors(pages.cursor_answers(read_table(spark, data_dir, "review_pages")))
 
 
 def manifest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def append_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     append_pages(landed_pages, raw)
     after = cleaning.review_records(raw.review_lines(), ["review"])
 
-    sent = pages.outline_pages(pages.readable_pages(landed_pages))
+    sent = pages.outline_pages(landed_pages)
     counts = side_by_side(
         before.groupBy("app_id").agg(F.count("*").alias("n_before")),
         sent.groupBy("app_id").agg(F.sum("n_reviews").alias("n_appended")),
@@ -142,8 +142,8 @@ def append_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one document of listing and totals per verified game, and read the documents back."""
-    landed, raw = Landed.read(spark, data_dir), RawStore(spark, new_run_folder(spark, "metadata"))
-    store_metadata(landed.verified_games(), landed, raw)
+    raw = RawStore(spark, new_run_folder(spark, "metadata"))
+    store_metadata(Landed.read(spark, data_dir), raw)
     games = cleaning.clean_games(raw.metadata_docs())
     return games.select("app_id", "name", "is_free", *pages.TOTALS, "review_score_desc")
 
@@ -178,7 +178,7 @@ def fetch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = ["recommendationid", "language", "review", "voted_up", "timestamp_created"]
     fields = {name: pages.SENT_FIELDS[name] for name in names}
-    copies = with_json_fields(cleaning.review_records(reopened.review_lines()), "line", fields)
-    return first_per_key(
-        copies.select("app_id", *names, "line_id"), ["app_id", "recommendationid"], ["line_id"]
-    ).drop("line_id")
+    copies = readable_rows(reopened.review_lines(), "line", fields).select(
+        app_id_of_file().alias("app_id"), *names, "line_id"
+    )
+    return first_per_key(copies, ["app_id", "recommendationid"], ["line_id"]).drop("line_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import is_json_object
 from thumbscope.operators.joins import Lookup
 from thumbscope.plans.cleaning import REVIEW_FIELDS
 from thumbscope.plans.pages import last_page_reason, outline_pages, unpack_pages
@@ -30,15 +29,15 @@ def track_progress(pages: DataFrame) -> StreamJob:
 
     The aggregates live in Spark's state store, and none of them depends on the order of arrival.
     """
-    outlines = outline_pages(pages.withColumn("is_readable", is_json_object(F.col("body"))))
     latest = "max_by((n_reviews, next_cursor), if(is_readable, page_id, null)) as latest"
     is_done = F.col("n_reviews").isNotNull() & last_page_reason().isNotNull()
     records = (
-        outlines.groupBy("app_id")
+        outline_pages(pages)
+        .groupBy("app_id")
         .agg(
             F.expr("count_if(is_readable) as n_pages"),
             F.expr("count_if(not is_readable) as n_failed"),
-            F.expr("sum(if(is_readable, n_reviews, 0)) as reviews_written"),
+            F.expr("sum(n_reviews) as reviews_written"),
             F.expr("min(landed_at) as started_at"),
             F.expr("max(landed_at) as updated_at"),
             F.expr(latest),
