@@ -38,7 +38,7 @@ def test_the_first_copy_by_file_name_and_line_wins_whole(spark):
             "0_reviews.jsonl.bak": [{"recommendationid": "1"}, "junk"],
         },
     )
-    cleaned = cleaning.clean_reviews(lines)
+    cleaned, unreadable = cleaning.clean_reviews(lines)
     assert dict(cleaned.dtypes) == REVIEWS
     shown = ("recommendationid", "app_id", "votes_up", "review", "steamid", "playtime_forever")
     assert tuples(cleaned, *shown) == [
@@ -46,7 +46,7 @@ def test_the_first_copy_by_file_name_and_line_wins_whole(spark):
         ("01", 10, None, None, None, None),
         ("1", 10, None, " 好\r\n", "41000000000000001", 18),
     ]
-    assert tuples(cleaning.unreadable_lines(lines), "file_name", "line_id") == [("10_reviews.jsonl", 2)]
+    assert tuples(unreadable, "file_name", "line_id") == [("10_reviews.jsonl", 2)]
 
 
 def test_games_without_a_price_or_genres(spark):
@@ -59,14 +59,14 @@ def test_games_without_a_price_or_genres(spark):
         "5_metadata.json.tmp": json.dumps({"app_id": 5}),
     }
     docs = table(spark, "metadata_docs", bodies.items())
-    games = cleaning.clean_games(docs)
+    games, unreadable = cleaning.clean_games(docs)
     assert dict(games.dtypes) == GAMES
     assert tuples(games, "app_id", "price_final_usd", "genres") == [
         (1, 9.99, ["b", "a", "b"]),
         (2, None, []),
         (3, None, []),
     ]
-    assert tuples(cleaning.unreadable_docs(docs), "file_name") == [("4_metadata.json",)]
+    assert tuples(unreadable, "file_name") == [("4_metadata.json",)]
 
 
 def test_release_dates_are_real_dates_in_four_styles(spark):

@@ -53,12 +53,11 @@ def test_reviews_are_scanned_once_and_only_for_the_needed_columns(
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["mid_ranks", "admit_verified_reviews", "pending_work"])
-def test_large_dimensions_are_joined_in_slices(spark, data_dir, capsys, no_broadcast, name):
+@pytest.mark.parametrize("name", ["mid_ranks", "admit_verified_reviews"])
+def test_hot_keys_are_sliced_when_the_dimension_is_large(spark, data_dir, capsys, no_broadcast, name):
     assert re.search(r"SortMergeJoin \[.*_slice", final_plan(spark, data_dir, name, capsys))
 
 
-def test_the_clean_table_parses_each_line_once_and_shuffles_once(spark, data_dir, capsys):
-    plan = final_plan(spark, data_dir, "clean_reviews", capsys)
-    assert plan.count("Exchange") == 1
-    assert not re.search(r"Filter .*from_json", plan)
+@pytest.mark.parametrize("name", ["unpack_review_pages", "page_walk_cutoff", "reconcile_manifest"])
+def test_no_filter_repeats_the_parsing_of_json(spark, data_dir, capsys, name):
+    assert not re.search(r"Filter .*from_json", final_plan(spark, data_dir, name, capsys))

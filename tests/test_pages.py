@@ -107,11 +107,20 @@ def test_a_cap_must_be_positive(spark):
 
 def test_only_a_first_page_has_totals_even_without_reviews(spark):
     totals = {"total_reviews": "12"}
-    log = [page(0, summary=totals), page(1, "a", [{"review": "x"}, None, 3], summary=totals)]
+    log = [page(0, summary=totals), page(1, "a", [{"review": "x"}], summary=totals)]
     rows = pages.unpack_pages(table(spark, "review_pages", log), ["review"])
-    assert tuples(rows, "page_id", "review_no", "review", "total_reviews") == [
-        (0, 0, None, 12),
-        (1, 1, "x", None),
-        (1, 2, None, None),
-        (1, 3, None, None),
+    shown = ("page_id", "review_no", "review", "total_reviews")
+    assert tuples(rows, *shown) == [(0, 0, None, 12), (1, 1, "x", None)]
+
+
+@pytest.mark.parametrize("junk", [None, 3, "", "text", [{"review": "z"}], {"voted_up": [1]}])
+def test_a_junk_element_spares_the_rest_of_its_page(spark, junk):
+    elements = [{"review": "x"}, junk, {"review": "y", "voted_up": True, "cursor": "inner"}]
+    landed = table(spark, "review_pages", [page(0, "*", elements, "next")])
+    assert tuples(pages.outline_pages(landed), "n_reviews", "next_cursor") == [(3, "next")]
+    rows = pages.unpack_pages(landed, ["review", "voted_up"])
+    assert tuples(rows, "review_no", "review", "voted_up", "next_cursor") == [
+        (1, "x", None, "next"),
+        (2, None, None, "next"),
+        (3, "y", True, "next"),
     ]

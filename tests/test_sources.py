@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, page, rows_of, settings, table, tuples
+from tests.support import assert_same_rows, frame, page, rows_of, settings, table, tuples
 from thumbscope.jobs.fetch import append_pages
 from thumbscope.runtime import stage
 from thumbscope.sources.catalog import read_catalog, write_catalog
@@ -72,7 +72,7 @@ def test_versions_stay_readable_and_a_stale_writer_is_refused(spark, tmp_path):
 @LAYOUTS
 def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, max_files):
     plain = {
-        "550_reviews.jsonl": '{"n": 1}\r\n\n{"review": "a b"}\n{"torn": "mid',
+        "550_reviews.jsonl": '{"n": 1}\r\n\n{"review": "a\u2028b"}\n{"torn": "mid',
         "730_reviews.jsonl": "",
         "550_reviews.jsonl.bak": '{"n": 9}\n',
         "old_550_reviews.jsonl": '{"n": 9}\n',
@@ -87,7 +87,7 @@ def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, ma
     append_pages(table(spark, "review_pages", [page(4, reviews=0)]), raw)
     append_pages(table(spark, "review_pages", [page(0, reviews=[{"n": 4}], app_id=550)]), raw)
 
-    lines = ['{"n": 1}', "", '{"review": "a b"}', '{"torn": "mid', '{"好":"👍"}', "null"]
+    lines = ['{"n": 1}', "", '{"review": "a\u2028b"}', '{"torn": "mid', '{"好":"👍"}', "null"]
     lines += ['{"n":3}', '{"n":4}']
     assert numbered(raw) == [("550_reviews.jsonl", *pair) for pair in enumerate(lines, start=1)]
     assert {f.name: f.read_bytes().decode() for f in (tmp_path / "reviews").iterdir()} == plain
@@ -102,7 +102,7 @@ def test_a_huge_file_keeps_its_order_across_parts_and_splits(spark, tmp_path, ma
     small = {"spark.sql.files.maxRecordsPerFile": "300", "spark.sql.files.maxPartitionBytes": "1500"}
     with settings(spark, small):
         raw = RawStore(spark, tmp_path, max_files)
-        raw.append_lines(lines, "line_id", F.expr("array(string(line_id div 100))"))
+        raw.append_lines(lines.withColumn("line", F.expr("string(line_id div 100)")))
         expected = [(f"{n // 5000 + 1}_reviews.jsonl", n % 5000 + 1, str(n)) for n in range(6000)]
         assert numbered(raw) == expected
 
@@ -114,8 +114,8 @@ def test_a_document_supersedes_only_that_games_earlier_one(spark, tmp_path, max_
         (tmp_path / "metadata" / name).write_text(json.dumps({"v": 0}, indent=2))
     raw = RawStore(spark, tmp_path, max_files)
     for version in (1, 2):
-        docs = [(f"{app_id}_metadata.json", json.dumps({"v": version})) for app_id in (2, 4 + version)]
-        raw.write_docs(table(spark, "metadata_docs", docs))
+        docs = [(app_id, json.dumps({"v": version})) for app_id in (2, 4 + version)]
+        raw.write_docs(frame(spark, docs, "app_id bigint, body string"))
     found = [(name[0], json.loads(body)["v"]) for name, body in tuples(raw.metadata_docs())]
     assert found == [("1", 0), ("2", 2), ("5", 1), ("6", 2)]
 

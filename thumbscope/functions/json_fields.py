@@ -12,7 +12,7 @@ exactly one value stands before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -148,7 +148,8 @@ class Field(NamedTuple):
     kind: Kind
 
 
-def _declared_schema(fields: list[Field]) -> str:
+def schema_of(fields: Iterable[Field]) -> str:
+    """Return the struct type that holds just these fields; a parser skips all others unbuilt."""
     leaves: dict[str, str] = {}
     blocks: dict[str, list[Field]] = {}
     for path, kind in fields:
@@ -157,19 +158,20 @@ def _declared_schema(fields: list[Field]) -> str:
             blocks.setdefault(key, []).append(Field(rest, kind))
         else:
             leaves[key] = kind.parsed_as
-    members = leaves | {key: _declared_schema(inner) for key, inner in blocks.items()}
+    members = leaves | {key: schema_of(inner) for key, inner in blocks.items()}
     return f"struct<{', '.join(f'`{key}`: {member}' for key, member in members.items())}>"
 
 
-def with_json_fields(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
-    """Add ``is_readable`` for the column ``text``, and its typed ``fields``, null if it is not.
+def typed_fields(parsed: str, fields: Mapping[str, Field]) -> dict[str, Column]:
+    """Convert the ``fields`` of a struct column that was parsed with their :func:`schema_of`."""
+    return {name: kind.convert(F.col(f"{parsed}.{path}")) for name, (path, kind) in fields.items()}
 
-    The parser's schema holds just these fields, so all others are skipped without being built.
-    """
-    schema = _declared_schema([*fields.values(), Field("_seal", Kind("string"))])
-    typed = {name: kind.convert(F.col(f"_json.{path}")) for name, (path, kind) in fields.items()}
-    parsed = with_json_object(frame, text, schema, "_json")
-    return parsed.withColumns({"is_readable": F.expr("_json is not null"), **typed}).drop("_json")
+
+def with_json_fields(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Add ``is_readable`` for the column ``text``, and its typed ``fields``, null if it is not."""
+    schema = schema_of([*fields.values(), Field("_seal", Kind("string"))])
+    added = {"is_readable": F.col("_json").isNotNull(), **typed_fields("_json", fields)}
+    return with_json_object(frame, text, schema, "_json").withColumns(added).drop("_json")
 
 
 def readable_rows(frame: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:

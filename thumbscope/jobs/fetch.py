@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import is_json_object
 from thumbscope.operators.joins import prune_if_small
 from thumbscope.plans import identity, progress
 from thumbscope.plans.pages import (
@@ -18,11 +17,11 @@ from thumbscope.plans.pages import (
     SAMPLE_CAP,
     bodies_of,
     cursor_answers,
-    review_lines_of_page,
     walk_to_cap,
+    with_review_lines,
 )
 from thumbscope.runtime import materialize, run_together
-from thumbscope.sources.raw import REVIEW_SUFFIX, RawStore, file_name_of_game
+from thumbscope.sources.raw import RawStore
 from thumbscope.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -78,8 +77,7 @@ def run_fetch(
     _, walk = run_together(
         raw.spark, open_games, lambda: materialize(walk_to_cap(answers, starts, cap))
     )
-    taken = bodies_of(landed.pages, walk).select("*", file_name_of_game(REVIEW_SUFFIX))
-    raw.append_lines(taken, "step_no", F.slice(review_lines_of_page(), 1, F.col("n_taken")))
+    raw.append_batches(bodies_of(landed.pages, walk), "step_no", with_review_lines)
     if on_reviews_stored is not None:
         on_reviews_stored()
     raw.save_manifest(progress.record_walk(opened, walk, _now()))
@@ -98,8 +96,7 @@ def store_metadata(landed: Landed, raw: RawStore) -> None:
 
 def append_pages(pages: DataFrame, raw: RawStore) -> None:
     """Append every review of every readable page to its game's file, with no guard or stop rule."""
-    rows = pages.select(file_name_of_game(REVIEW_SUFFIX), "page_id", "body")
-    raw.append_lines(rows, "page_id", F.when(is_json_object(F.col("body")), review_lines_of_page()))
+    raw.append_batches(pages.select("app_id", "page_id", "body"), "page_id", with_review_lines)
 
 
 def _now() -> str:

@@ -8,10 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from thumbscope.plans import cleaning
+from thumbscope.plans.cleaning import clean_games, clean_reviews
 from thumbscope.plans.contract import contract_report
 from thumbscope.plans.pages import SAMPLE_CAP
-from thumbscope.runtime import run_together, stage
+from thumbscope.runtime import run_together
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import Processed, publish
 
@@ -72,17 +72,11 @@ def run_clean(
 ) -> ContractResult:
     """Clean raw lines and documents, quarantine the unreadable ones in ``audit``, and promote.
 
-    The cleaned tables are staged first, so the JSON is parsed once and the rows that are published
-    are the very rows that were checked.
+    Cleaning stages its tables, so the rows that are published are the very rows that were checked.
     """
-    quarantine = {
-        "unreadable_lines": cleaning.unreadable_lines(lines),
-        "unreadable_docs": cleaning.unreadable_docs(docs),
-    }
-    reviews, games, _ = run_together(
-        lines.sparkSession,
-        lambda: stage(cleaning.clean_reviews(lines)),
-        lambda: stage(cleaning.clean_games(docs)),
-        lambda: audit.commit(replace=quarantine),
+    reviews, games = run_together(
+        lines.sparkSession, lambda: clean_reviews(lines), lambda: clean_games(docs)
     )
-    return promote(Processed(reviews, games), processed, audit, cap)
+    quarantine = {"unreadable_lines": reviews.unreadable, "unreadable_docs": games.unreadable}
+    audit.commit(replace=quarantine)
+    return promote(Processed(reviews.table, games.table), processed, audit, cap)

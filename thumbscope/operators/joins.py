@@ -10,13 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thumbscope.functions.rates import total
-from thumbscope.runtime import materialize, shuffle_partitions
+from thumbscope.runtime import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 _FIELD_BYTES = 8
@@ -44,34 +46,42 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit >= 0 and frame.agg(total(_row_bytes(frame))).first()[0] <= limit
 
 
-class _SlicedFacts:
-    """Facts whose heaviest keys are cut into slices, in proportion to their rows.
+class _HotKeys:
+    """The keys that hold more than a task's share of some facts, and how many slices each gets.
 
-    With ``s`` slices to hand out, only the ``s`` heaviest keys are listed, which bounds the
-    broadcast; any other key holds at most one ``s``-th of the rows. A row's slice is a hash of
-    its content, so a task that is run again sends it to the same place.
+    With ``s`` slices to hand out, only the ``s`` heaviest keys are looked at, which bounds what is
+    collected and broadcast; any other key holds at most one ``s``-th of the rows.
     """
 
     def __init__(self, facts: DataFrame, keys: list[str]):
-        budget = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        key_hash = F.xxhash64(*keys)
-        heaviest = facts.groupBy(key_hash.alias("_key")).count().orderBy(F.desc("count"), "_key")
-        share = F.col("count") / F.sum("count").over(Window.partitionBy())
-        slices = heaviest.limit(budget).select("_key", F.ceil(share * budget).alias("_slices"))
-        self._slices = F.broadcast(materialize(slices))
-        self._key_hash = key_hash
-        self.keys = [*keys, "_slice"]
-        self.rows = self._with_slice(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_slices")))
+        spark = facts.sparkSession
+        budget = SLICES_PER_PARTITION * shuffle_partitions(spark)
+        self._key = F.xxhash64(*keys)
+        sizes = facts.groupBy(self._key).count()
+        heaviest = sizes.orderBy(F.desc("count")).limit(budget).collect()
+        their_rows = sum(rows for _, rows in heaviest)
+        hot = {key: n for key, rows in heaviest if (n := rows * budget // their_rows) > 1}
+        self.join_keys, self._slices = keys, None
+        if hot:
+            listed = pa.table({"_key": list(hot), "_slices": list(hot.values())})
+            self.join_keys, self._slices = [*keys, "_slice"], spark.createDataFrame(listed)
+
+    def slice(self, facts: DataFrame) -> DataFrame:
+        """Put each row in a slice by its content, so that a task that is run again agrees."""
+        return self._with_slice(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_slices")))
+
+    def join(self, sliced: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Join sliced facts to a dimension, whose hot rows are copied into every slice."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        replicated = self._with_slice(dimension, every_slice)
+        return sliced.join(replicated, self.join_keys, how).drop("_slice")
 
     def _with_slice(self, frame: DataFrame, slice_no: Column) -> DataFrame:
-        listed = frame.withColumn("_key", self._key_hash).join(self._slices, "_key", "left")
+        if self._slices is None:
+            return frame
+        listed = frame.withColumn("_key", self._key).join(F.broadcast(self._slices), "_key", "left")
         return listed.fillna({"_slices": 1}).select(*frame.columns, slice_no.alias("_slice"))
 
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        replicated = self._with_slice(dimension, every_slice)
-        return self.rows.join(replicated, self.keys, how).drop("_slice")
-
 
 class Lookup:
     """A dimension that is measured once and can then be joined to any number of fact tables.
@@ -84,13 +94,20 @@ class Lookup:
         self._keys = [on] if isinstance(on, str) else list(on)
         self._is_small = fits_broadcast(dimension)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts``, on the left, to the dimension: inner, left, left_semi or left_anti."""
+    def join(
+        self, facts: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``facts``, on the left, to the dimension: inner, left, left_semi or left_anti.
+
+        Finding the hot keys takes a pass over the facts, or over ``same_keys`` if that is a cheaper
+        way to the same key columns.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         if self._is_small:
             return facts.join(F.broadcast(self._dimension), self._keys, how)
-        return _SlicedFacts(facts, self._keys).join(self._dimension, how)
+        hot = _HotKeys(facts if same_keys is None else same_keys, self._keys)
+        return hot.join(hot.slice(facts), self._dimension, how)
 
 
 def lookup(
@@ -138,14 +155,14 @@ def repeated_lookup(
     if fits_broadcast(first_dimension):
         yield lambda dimension: facts.join(F.broadcast(dimension), on)
         return
-    sliced = _SlicedFacts(facts, [on])
-    partitions = shuffle_partitions(facts.sparkSession)
-    sliced.rows = (
-        sliced.rows.repartition(partitions, *sliced.keys)
-        .sortWithinPartitions(*sliced.keys)
+    hot = _HotKeys(facts, [on])
+    laid_out = (
+        hot.slice(facts)
+        .repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)
+        .sortWithinPartitions(*hot.join_keys)
         .persist()
     )
     try:
-        yield sliced.join
+        yield partial(hot.join, laid_out)
     finally:
-        sliced.rows.unpersist()
+        laid_out.unpersist()

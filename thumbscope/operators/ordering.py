@@ -62,16 +62,18 @@ def running_totals(
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, in a bigint column ``name``, by an ``order`` that has no ties.
 
-    The rows are range-sorted and checkpointed, which fixes each row's partition and place. The
-    offsets table has one row per partition, so it is safe to broadcast.
+    The rows are range-sorted and checkpointed, which fixes each row's partition and place. Only one
+    count per partition is collected, to shift each partition's numbers past the earlier ones.
     """
     placed = materialize(
         frame.orderBy(*order).withColumns(
             {"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
         )
     )
-    parts = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_slot").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_part"))
-    shifts = parts.select("_part", (rows_so_far - F.col("last")).alias("_shift"))
-    number = F.col("_slot") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_part").select(*frame.columns, number.alias(name))
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_slot")).collect())
+    shifts, rows_so_far = [0] * (parts[-1][0] + 1 if parts else 1), 0
+    for part, rows, last_slot in parts:
+        rows_so_far += rows
+        shifts[part] = rows_so_far - last_slot
+    number = F.expr(f"_slot + array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
+    return placed.select(*frame.columns, number.alias(name))

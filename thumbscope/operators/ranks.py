@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thumbscope.functions.rates import normal_upper_tail, total
 from thumbscope.operators.distributions import cumulate, tally
-from thumbscope.operators.joins import lookup
+from thumbscope.operators.joins import Lookup
 from thumbscope.runtime import materialize, materialize_all
 
 
@@ -34,7 +34,7 @@ def with_mid_ranks(
     )
     result = frame
     for column, rank_table in zip(ranked.values(), rank_tables):
-        result = lookup(result, rank_table, [*by, column], "left")
+        result = Lookup(rank_table, [*by, column]).join(result, "left", same_keys=frame)
     return result.select(*frame.columns, *ranked)
 
 

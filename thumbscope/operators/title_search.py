@@ -6,22 +6,34 @@ ratio reaches a threshold. Three searches together overlook no best match:
 * Equal titles meet in an equi-join. Nothing beats them, so their search ends there.
 * Editions meet in an equi-join on word prefixes. The shortest edition has the highest ratio, so
   each prefix keeps just one.
-* Similar titles are found by prefix filtering. Two titles of total length ``t`` that have ``m``
-  matched characters share at least ``3m + 1 - t`` of their padded character pairs, so they must
-  share one of their rarest few. Cheap bounds then discard most of those before they are scored.
+* Similar titles meet in an equi-join on *projections* of their fingerprints. Each character of a
+  title flips one of 64 bits, and the threshold leaves two titles only a few unmatched characters,
+  so their fingerprints differ in few bits. A projection that drops those is the same for both.
+
+The projections form a covering family (Pagh, "Locality-sensitive hashing without false negatives",
+2016). Each bit position has a vector, and projection ``v`` drops the positions whose vector is
+orthogonal to ``v``. Any ``r`` vectors are orthogonal to some non-zero ``v`` of ``r + 1`` bits, so
+the first ``2 ** (r + 1) - 1`` projections cover every way to differ in ``r`` bits. For long titles
+the positions are first split into parts, one of which must hold few of the differences.
 """
 
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.functions.titles import contained_ratio, title_ratio
-from thumbscope.operators.joins import lookup
 from thumbscope.operators.selection import first_per_key
-from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
+from thumbscope.runtime import materialize_all, shuffle_partitions
+
+_FINGERPRINT_BITS = 64
+_WIDEST_RADIUS = 8
+# With this many parts no part has more bits than the widest radius, so no title is too long.
+_MOST_PARTS = _FINGERPRINT_BITS // _WIDEST_RADIUS
 
 
 def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
@@ -65,13 +77,8 @@ def _shortest_editions(titles: DataFrame) -> DataFrame:
     return first_per_key(prefixed, ["expected"], [F.length("actual"), "match_id"])
 
 
-def _character_pairs(title: str) -> Column:
-    padded = f"concat(' ', {title}, ' ')"
-    return F.expr(f"explode(regexp_extract_all({padded}, '(?=(..))', 1)) as pair")
-
-
-def _character_mask(title: str) -> Column:
-    """Flip one of 64 bits per character occurrence, so masks differ only by unmatched characters."""
+def _fingerprint(title: str) -> Column:
+    """Flip one bit per character, chosen by the character and by how often it has come before."""
     return F.expr(
         f"""
         aggregate(
@@ -85,46 +92,62 @@ def _character_mask(title: str) -> Column:
     )
 
 
-def _rarest_pairs(titles: DataFrame, title: str, rarity: DataFrame, ratio: Fraction) -> DataFrame:
-    """List the rarest character pairs of each title, enough to meet any title that can pass.
-
-    ``<title>_left`` is the number of the title's pairs from this one on. The shortest partner that
-    can pass is the one that has to share the fewest.
-    """
-    share = (3 * ratio - 2) / (2 - ratio)
-    enough_left = f"({title}_left - 1) * {share.denominator}L >= length({title}) * {share.numerator}L"
-    place = F.rank().over(Window.partitionBy(title).orderBy("frequency", "pair"))
-    return (
-        titles.repartition(shuffle_partitions(titles.sparkSession), title)
-        .withColumns({f"{title}_mask": _character_mask(title), f"{title}_size": F.length(title)})
-        .select("*", _character_pairs(title))
-        .join(rarity, "pair", "left")
-        .withColumn(f"{title}_left", F.length(title) + 2 - place)
-        .where(f"frequency is not null and {enough_left}")
-        .drop("frequency")
-    )
+def _projections(spark: SparkSession) -> DataFrame:
+    """List the bits that each projection keeps: a fixed table of some 18,000 rows."""
+    numbers = range(1, 2 ** (_WIDEST_RADIUS + 1))
+    vectors = random.Random(0).sample(numbers, _FINGERPRINT_BITS)
+    kept = {v: sum((x & v).bit_count() % 2 << at for at, x in enumerate(vectors)) for v in numbers}
+    rows = []
+    for parts in range(1, _MOST_PARTS + 1):
+        for first in range(parts):
+            part = sum(1 << at for at in range(first, _FINGERPRINT_BITS, parts))
+            for v in numbers:
+                signed = int.from_bytes((kept[v] & part).to_bytes(8), signed=True)
+                rows.append({"parts": parts, "from_radius": v.bit_length() - 1, "kept": signed})
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
 
 def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -> DataFrame:
-    # Normalized titles have 37 characters, so this table has at most 37 * 37 rows.
-    frequencies = titles.select(_character_pairs("actual")).groupBy("pair").count()
-    rarity = F.broadcast(materialize(frequencies.withColumnRenamed("count", "frequency")))
-    probes = materialize(_rarest_pairs(wanted, "expected", rarity, ratio))
-
-    both = "bigint(expected_size + actual_size)"
-    unit = 2 * ratio.denominator
-    fewest_matched = f"(({both} * {ratio.numerator} + {unit - 1}) div {unit})"
-    most_unmatched = f"({both} - 2 * {fewest_matched})"
-    return (
-        lookup(_rarest_pairs(titles, "actual", rarity, ratio), probes, "pair")
-        .where(
-            f"""
-            bit_count(expected_mask ^ actual_mask) <= {most_unmatched}
-            and least(expected_size, actual_size) >= {fewest_matched}
-            and least(expected_left, actual_left) > {fewest_matched} - {most_unmatched}
-            """
+    """Return a small superset of the pairs whose ratio reaches the threshold ``ratio``."""
+    spark = wanted.sparkSession
+    projections, tasks = _projections(spark), shuffle_partitions(spark)
+
+    def times(size: str, factor: Fraction, upward: bool = False) -> str:
+        carry = factor.denominator - 1 if upward else 0
+        return f"int((({size}) * {factor.numerator}L + {carry}) div {factor.denominator})"
+
+    def with_keys(rows: DataFrame, title: str, *carried: str) -> DataFrame:
+        """Project titles for a listed title of ``size``, with that many characters ``unmatched``."""
+        parts = f"least({most_unmatched} div {_WIDEST_RADIUS + 1} + 1, {_MOST_PARTS})"
+        key = f"xxhash64(size, kept, {title}_print & kept) as key"
+        return (
+            rows.withColumn("parts", F.expr(parts))
+            .join(projections, "parts")
+            .where("from_radius <= unmatched div parts")
+            .selectExpr(key, title, *carried)
         )
+
+    longest_partner = (2 - ratio) / ratio
+    most_unmatched = times("size", longest_partner - 1)
+    listed = (
+        titles.repartition(tasks, "actual")
+        .withColumns({"actual_print": _fingerprint("actual"), "size": F.length("actual")})
+        .withColumn("unmatched", F.expr(most_unmatched))
+    )
+
+    own, both = "length(expected)", "length(expected) + size"
+    partner_sizes = f"sequence({times(own, 1 / longest_partner, True)}, {times(own, longest_partner)})"
+    probes = (
+        wanted.repartition(tasks, "expected")
+        .withColumn("expected_print", _fingerprint("expected"))
+        .withColumn("size", F.explode(F.expr(partner_sizes)))
+        .withColumn("unmatched", F.expr(f"{both} - 2 * {times(both, ratio / 2, True)}"))
+    )
+    return (
+        with_keys(probes, "expected", "expected_print", "unmatched")
+        .join(with_keys(listed, "actual", "actual_print", "match_id"), "key")
+        .where("bit_count(expected_print ^ actual_print) <= unmatched")
+        .where("levenshtein(expected, actual, unmatched) >= 0")
         .select("expected", "actual", "match_id")
         .distinct()
-        .where(f"levenshtein(expected, actual, int({most_unmatched})) >= 0")
     )

@@ -7,6 +7,7 @@ links cannot reach a processed table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,10 @@ from thumbscope.functions.json_fields import (
     Field,
     Kind,
     is_blank,
-    is_json_object,
-    readable_rows,
     with_json_fields,
 )
 from thumbscope.operators.selection import first_per_key
+from thumbscope.runtime import stage
 from thumbscope.schemas import AUTHOR_COLUMNS, GAMES, REVIEWS
 from thumbscope.sources.raw import app_id_of_file, is_metadata_file, is_review_file
 
@@ -111,27 +111,40 @@ def review_records(lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return inspect_lines(lines, fields).where("not is_corrupt").drop("is_corrupt")
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """Return the torn and run-together lines, for the quarantine."""
-    return inspect_lines(lines).where("is_corrupt").select("file_name", "line_id", "line")
+class Cleaned(NamedTuple):
+    """A typed ``table``, and the ``unreadable`` raw rows that belong in the quarantine."""
 
+    table: DataFrame
+    unreadable: DataFrame
 
-def unreadable_docs(docs: DataFrame) -> DataFrame:
-    """Return the metadata documents that are not one JSON object, for the quarantine."""
-    return docs.where(is_metadata_file() & ~is_json_object(F.col("body")))
+
+def _split(rows: DataFrame, columns: Iterable[str]) -> Cleaned:
+    """Stage typed rows together with the ``unreadable`` ones, so the raw text is read only once."""
+    staged = stage(rows.select(*columns, "unreadable"))
+    return Cleaned(
+        staged.where("unreadable.file_name is null").drop("unreadable"),
+        staged.where("unreadable.file_name is not null").select("unreadable.*"),
+    )
 
 
-def clean_reviews(lines: DataFrame) -> DataFrame:
+def clean_reviews(lines: DataFrame) -> Cleaned:
     """Build the flat, typed review table, with the first stored copy of each review.
 
     The fetch may store a batch twice. Keeping the first copy, by file name and then by line, makes
     such replays harmless.
     """
     arrival = ["file_name", "line_id"]
-    copies = review_records(lines, REVIEW_FIELDS).select(*REVIEWS, *arrival)
-    return first_per_key(copies, ["recommendationid"], arrival).select(*REVIEWS)
+    unreadable = F.when(F.col("is_corrupt"), F.struct(*arrival, "line")).alias("unreadable")
+    copies = inspect_lines(lines, REVIEW_FIELDS).select(*REVIEWS, *arrival, unreadable)
+    return _split(first_per_key(copies, ["recommendationid", "unreadable"], arrival), REVIEWS)
+
+
+def inspect_docs(docs: DataFrame) -> DataFrame:
+    """Keep the metadata documents, adding ``is_readable`` and the columns of the games table."""
+    return with_json_fields(docs.where(is_metadata_file()), "body", GAME_FIELDS)
 
 
-def clean_games(docs: DataFrame) -> DataFrame:
+def clean_games(docs: DataFrame) -> Cleaned:
     """Build the typed games table, with one row per readable metadata document."""
-    return readable_rows(docs.where(is_metadata_file()), "body", GAME_FIELDS).select(*GAMES)
+    unreadable = F.when(~F.col("is_readable"), F.struct("file_name", "body"))
+    return _split(inspect_docs(docs).withColumn("unreadable", unreadable), GAMES)

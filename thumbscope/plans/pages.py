@@ -20,8 +20,9 @@ from thumbscope.functions.json_fields import (
     Field,
     Kind,
     object_text,
-    readable_rows,
+    schema_of,
     strip,
+    typed_fields,
     with_json_fields,
 )
 from thumbscope.operators.chains import follow_chains
@@ -38,20 +39,31 @@ FULL_CAP = 10_000
 
 TOTALS = ("total_positive", "total_negative", "total_reviews")
 
-_NEXT_CURSOR = Field("cursor", TEXT)
-_REVIEW_LIST = Field("reviews", Kind("array<string>"))
-_LIST_SIZE = Field("reviews", Kind("array<string>", lambda items: F.zeroifnull(F.array_size(items))))
 # Before cleaning, the time of a review stays in Unix seconds.
 SENT_FIELDS = REVIEW_FIELDS | {"timestamp_created": Field("timestamp_created", WHOLE_NUMBER)}
 
 
+def _parse_pages(pages: DataFrame, review_schema: str, **extra: Field) -> DataFrame:
+    """Replace ``body`` by ``is_readable``, ``next_cursor``, the ``extra`` fields and ``_reviews``."""
+    fields = {
+        "next_cursor": Field("cursor", TEXT),
+        "_reviews": Field("reviews", Kind(f"array<{review_schema}>")),
+        **extra,
+    }
+    # One element that is no object fails the whole list, which is then parsed element by element.
+    elements = F.from_json(strip(F.col("body")), "reviews array<string>", STRICT_JSON)["reviews"]
+    one_by_one = F.transform(elements, lambda text: F.from_json(text, review_schema, STRICT_JSON))
+    reviews = F.coalesce("_reviews", F.when(F.col("is_readable"), one_by_one))
+    return with_json_fields(pages, "body", fields).withColumn("_reviews", reviews).drop("body")
+
+
 def outline_pages(pages: DataFrame, **extra: Field) -> DataFrame:
     """Replace each ``body`` by all that a walk needs: ``n_reviews`` and ``next_cursor``.
 
     ``is_readable`` is false for a failed attempt, whose body is missing, cut off or not JSON.
     """
-    fields = {"n_reviews": _LIST_SIZE, "next_cursor": _NEXT_CURSOR, **extra}
-    return with_json_fields(pages, "body", fields).drop("body")
+    parsed = _parse_pages(pages, schema_of([]), **extra)
+    return parsed.withColumn("n_reviews", F.zeroifnull(F.array_size("_reviews"))).drop("_reviews")
 
 
 def cursor_answers(pages: DataFrame) -> DataFrame:
@@ -77,14 +89,18 @@ def last_page_reason(page_size: int = PAGE_SIZE) -> Column:
     )
 
 
-def review_lines_of_page() -> Column:
-    """Return the elements of the ``body``'s review list as sent, each as one line of JSON."""
-    elements = F.from_json(strip(F.col("body")), "reviews array<string>", STRICT_JSON)["reviews"]
+def with_review_lines(pages: DataFrame) -> DataFrame:
+    """Add ``lines``: the elements of the ``body``'s review list as sent, each as one line of JSON.
+
+    If the pages have a column ``n_taken``, the list is cut to that length.
+    """
 
     def as_line(element: Column) -> Column:
         return F.coalesce(object_text(element), F.to_json(element.cast("variant")), F.lit("null"))
 
-    return F.transform(elements, as_line)
+    parsed = with_json_fields(pages, "body", {"lines": Field("reviews", Kind("array<string>"))})
+    taken = F.slice("lines", 1, F.col("n_taken")) if "n_taken" in pages.columns else F.col("lines")
+    return parsed.withColumn("lines", F.transform(taken, as_line))
 
 
 def unpack_pages(pages: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -93,19 +109,22 @@ def unpack_pages(pages: DataFrame, fields: Iterable[str]) -> DataFrame:
     A page without reviews gives one row with ``review_no`` 0, so that a first page's store-wide
     totals survive. The totals of later pages are not reliable and are left null.
     """
-    page_fields = {name: GAME_FIELDS[name] for name in TOTALS}
-    page_fields |= {"next_cursor": _NEXT_CURSOR, "_reviews": _REVIEW_LIST}
-    is_first = F.col("page_no") == 0
-    elements = readable_rows(pages, "body", page_fields).select(
-        "page_id",
-        "app_id",
-        "next_cursor",
-        *(F.when(is_first, F.col(name)).alias(name) for name in TOTALS),
-        F.posexplode_outer("_reviews").alias("review_no", "_review"),
+    review_fields = {name: SENT_FIELDS[name] for name in fields}
+    totals = {name: GAME_FIELDS[name] for name in TOTALS}
+    return (
+        _parse_pages(pages, schema_of(review_fields.values()), **totals)
+        .where("is_readable")
+        .select(
+            "page_id",
+            "app_id",
+            "next_cursor",
+            *(F.when(F.col("page_no") == 0, F.col(name)).alias(name) for name in TOTALS),
+            F.posexplode_outer("_reviews").alias("review_no", "_review"),
+        )
+        .withColumn("review_no", F.zeroifnull(F.col("review_no") + 1))
+        .withColumns(typed_fields("_review", review_fields))
+        .drop("_review")
     )
-    reviews = with_json_fields(elements, "_review", {name: SENT_FIELDS[name] for name in fields})
-    numbered = reviews.withColumn("review_no", F.zeroifnull(F.col("review_no") + 1))
-    return numbered.drop("_review", "is_readable")
 
 
 def _pages_within(cap: int, page_size: int) -> int:

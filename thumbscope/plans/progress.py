@@ -13,7 +13,6 @@ from thumbscope.operators.joins import lookup
 from thumbscope.plans.identity import verified_listings
 from thumbscope.plans.pages import FIRST_CURSOR
 from thumbscope.schemas import MANIFEST
-from thumbscope.sources.raw import METADATA_SUFFIX, file_name_of_game
 
 DONE = "done"
 IN_PROGRESS = "in_progress"
@@ -112,4 +111,4 @@ def metadata_documents(verified: DataFrame, responses: DataFrame, answers: DataF
         "query_summary",
         F.lit("}"),
     )
-    return halves.select(file_name_of_game(METADATA_SUFFIX), body.alias("body"))
+    return halves.select("app_id", body.alias("body"))

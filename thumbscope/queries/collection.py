@@ -32,7 +32,7 @@ def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw lines out as per-game files and read them back, quarantining the torn ones."""
     folder = new_run_folder(spark, "scan")
     raw = RawStore(spark, f"{folder}/raw")
-    raw.append_lines(read_table(spark, data_dir, "review_lines"), "line_id", F.array("line"))
+    raw.append_lines(read_table(spark, data_dir, "review_lines"))
 
     fields = ["recommendationid", "review", "steamid"]
     inspected = cleaning.inspect_lines(raw.review_lines(), fields)
@@ -144,7 +144,7 @@ def assemble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one document of listing and totals per verified game, and read the documents back."""
     raw = RawStore(spark, new_run_folder(spark, "metadata"))
     store_metadata(Landed.read(spark, data_dir), raw)
-    games = cleaning.clean_games(raw.metadata_docs())
+    games = cleaning.inspect_docs(raw.metadata_docs())
     return games.select("app_id", "name", "is_free", *pages.TOTALS, "review_score_desc")
 
 

@@ -73,16 +73,16 @@ def _report_if_published(
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw lines into the typed, deduplicated review table, quarantining unreadable ones."""
-    lines = read_table(spark, data_dir, "review_lines")
-    _new_store(spark, "audit").commit(replace={"unreadable_lines": cleaning.unreadable_lines(lines)})
-    return cleaning.clean_reviews(lines)
+    cleaned = cleaning.clean_reviews(read_table(spark, data_dir, "review_lines"))
+    _new_store(spark, "audit").commit(replace={"unreadable_lines": cleaned.unreadable})
+    return cleaned.table
 
 
 def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw metadata documents into the typed games table, quarantining unreadable ones."""
-    docs = read_table(spark, data_dir, "metadata_docs")
-    _new_store(spark, "audit").commit(replace={"unreadable_docs": cleaning.unreadable_docs(docs)})
-    return cleaning.clean_games(docs)
+    cleaned = cleaning.clean_games(read_table(spark, data_dir, "metadata_docs"))
+    _new_store(spark, "audit").commit(replace={"unreadable_docs": cleaned.unreadable})
+    return cleaned.table
 
 
 def raw_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

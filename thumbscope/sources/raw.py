@@ -52,8 +52,7 @@ def app_id_of_file() -> Column:
     return F.substring_index("file_name", "_", 1).try_cast("bigint")
 
 
-def file_name_of_game(suffix: str) -> Column:
-    """Return the ``file_name`` under which the row's game is stored."""
+def _file_of_game(suffix: str) -> Column:
     return F.concat(F.col("app_id").cast("string"), F.lit(suffix)).alias("file_name")
 
 
@@ -134,40 +133,50 @@ class RawStore:
         """Replace the manifest, whole or not at all."""
         self._store.commit(replace={"manifest": manifest.select(*MANIFEST)})
 
-    def append_lines(self, rows: DataFrame, order: str, lines: Column) -> None:
-        """Append, to each row's ``file_name``, the array ``lines``, taking the rows in ``order``.
+    def append_lines(self, lines: DataFrame) -> None:
+        """Append each ``line`` to its ``file_name``, in the order of the bigint ``line_id``."""
+        self._add("review", lines, lambda rows: _single_values(rows, "line"))
 
-        ``lines`` is evaluated after the shuffle, so a costly expression runs only once.
+    def append_batches(
+        self, batches: DataFrame, order: str, with_lines: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append to each game's file the lines of its ``batches``, taking the batches in ``order``.
+
+        ``with_lines`` adds a batch's array ``lines``. It is applied last, so it runs only once even
+        though the batches are counted and sampled to lay them out.
         """
-        self._add("review", rows.withColumn("line_id", F.col(order).cast("bigint")), lines)
+
+        def unpack(rows: DataFrame) -> DataFrame:
+            placed = F.posexplode("lines").alias("place", "value")
+            return with_lines(rows).select("file_name", "line_id", placed)
+
+        position = F.col(order).cast("bigint").alias("line_id")
+        self._add("review", batches.select("*", _file_of_game(REVIEW_SUFFIX), position), unpack)
 
     def write_docs(self, docs: DataFrame) -> None:
-        """Write each ``body`` as the document ``file_name``, which supersedes any earlier one."""
-        self._add("metadata", materialize(docs).selectExpr("*", "0L as line_id"), F.array("body"))
+        """Write each game's ``body`` as its metadata document, superseding any earlier one."""
+        named = docs.select(_file_of_game(METADATA_SUFFIX), "body", F.expr("0L as line_id"))
+        self._add("metadata", materialize(named), lambda rows: _single_values(rows, "body"))
 
     def add_archive(self, lines: DataFrame | None = None, docs: DataFrame | None = None) -> None:
         """Add packed files, from tables shaped like ``review_lines`` and ``metadata_docs``."""
         tables = {}
         if lines is not None:
-            tables["review_archive"] = _one_row_per_line(lines, F.array("line"))
+            tables["review_archive"] = _single_values(lines, "line")
         if docs is not None:
-            numbered = docs.selectExpr("*", "0L as line_id")
-            tables["metadata_archive"] = _one_row_per_line(numbered, F.array("body"))
+            tables["metadata_archive"] = _single_values(docs.selectExpr("*", "0L line_id"), "body")
         self._store.commit(append=tables)
 
-    def _add(self, kind: str, rows: DataFrame, lines: Column) -> None:
+    def _add(self, kind: str, rows: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> None:
         n_files = rows.select("file_name").distinct().limit(self._max_files + 1).count()
         if n_files > self._max_files:
-            self._store.commit(append={f"{kind}_archive": _one_row_per_line(rows, lines)})
+            self._store.commit(append={f"{kind}_archive": unpack(rows)})
         elif n_files:
             # Range partitioning gives a small file one part and a huge one many, numbered in order.
             spread = rows.repartitionByRange(shuffle_partitions(self.spark), "file_name", "line_id")
-            parts = (
-                _one_row_per_line(spread, lines)
-                .sortWithinPartitions("file_name", "line_id", "place")
-                .select("file_name", "value")
-            )
-            self._store.commit(append={f"{kind}_files": parts.write.partitionBy("file_name").text})
+            in_order = unpack(spread).sortWithinPartitions("file_name", "line_id", "place")
+            writer = in_order.select("file_name", "value").write.partitionBy("file_name")
+            self._store.commit(append={f"{kind}_files": writer.text})
 
     def _plain_files(self, folder: str, suffix: str, whole: bool = False) -> DataFrame | None:
         if not self._root.exists(folder):
@@ -187,9 +196,10 @@ class RawStore:
     def _archive(self, table: str) -> DataFrame:
         if table in self._store.tables():
             return self._store.read(table, with_commit=True)
-        nothing = _one_row_per_line(empty_table(self.spark, "review_lines"), F.array("line"))
+        nothing = _single_values(empty_table(self.spark, "review_lines"), "line")
         return nothing.withColumn("commit", F.lit(""))
 
 
-def _one_row_per_line(rows: DataFrame, lines: Column) -> DataFrame:
-    return rows.select("file_name", "line_id", F.posexplode(lines).alias("place", "value"))
+def _single_values(rows: DataFrame, text: str) -> DataFrame:
+    """Give rows that hold one text each the columns in which the store keeps texts."""
+    return rows.selectExpr("file_name", "line_id", "0 as place", f"{text} as value")
