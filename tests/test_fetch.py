@@ -136,6 +136,18 @@ def test_fetch_restart_on_the_stored_tables(spark, data_dir):
     assert_same_rows(collection.fetch_restart(spark, data_dir), list(first_copies.values()))
 
 
+def test_ingest_progress_on_the_stored_tables(spark, data_dir):
+    catalog, _, responses, _ = (stored(data_dir, name) for name in INPUTS)
+    logged = {r["app_id"]: r for r in run_sql(data_dir, equivalent_sql("stream_fetch_progress"))}
+    no_pages = dict.fromkeys(("started_at", "updated_at", "last_cursor")) | {"status": "pending"}
+    no_pages |= dict.fromkeys(("n_pages", "n_failed", "reviews_written"), 0)
+    expected = []
+    for game in brute_force.fetch(catalog, [], responses, [], cap=1)[0]:
+        row = game | logged.get(game["app_id"], no_pages)
+        expected.append(row if game["guard_status"] == "ok" else row | {"status": "skipped"})
+    assert_same_rows(collection.ingest_progress(spark, data_dir), expected)
+
+
 def test_assemble_metadata_on_the_stored_tables(spark, data_dir):
     catalog, _, responses, pages = (stored(data_dir, name) for name in INPUTS)
     _, _, documents = brute_force.fetch(catalog, [], responses, pages, cap=500)

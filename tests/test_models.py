@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, rows_of, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, by_key, frame, run_sql, tuples, write_tables
 from thumbscope.operators.encoding import Scale, fit_scales, indicator_positions
 from thumbscope.operators.logistic import fit_group_slopes, fit_logistic
 from thumbscope.operators.sampling import stratified_split
@@ -126,6 +126,14 @@ def test_the_held_out_model_on_the_stored_tables(spark, data_dir, features):
     assert expected["auc"] > 0.65
     assert_same_rows(models.refund_window_model(spark, data_dir), [expected], CLOSE)
 
+    bins = {}
+    for row in (row for row in rows if row["is_test"]):
+        bins.setdefault(int(row["probability"] * 10), []).append([row["probability"], row["label"]])
+    calibration = tuples(models.model_calibration(spark, data_dir))
+    assert [row[:2] for row in calibration] == sorted((k, len(held)) for k, held in bins.items())
+    for bin_no, _, *rates in calibration:
+        assert rates == pytest.approx(100 * np.mean(bins[bin_no], axis=0))
+
 
 def test_the_split_on_the_stored_tables(spark, data_dir):
     split = tuples(models.stratified_split(spark, data_dir))

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, page, rows_of, settings, table, tuples
+from tests.support import assert_same_rows, page, rows_of, settings, table, tuples
 from thumbscope.jobs.fetch import append_pages
 from thumbscope.runtime import stage
 from thumbscope.sources.catalog import read_catalog, write_catalog
@@ -114,8 +114,8 @@ def test_a_document_supersedes_only_that_games_earlier_one(spark, tmp_path, max_
         (tmp_path / "metadata" / name).write_text(json.dumps({"v": 0}, indent=2))
     raw = RawStore(spark, tmp_path, max_files)
     for version in (1, 2):
-        docs = [(app_id, json.dumps({"v": version})) for app_id in (2, 4 + version)]
-        raw.write_docs(frame(spark, docs, "app_id bigint, body string"))
+        names = [f"{app_id}_metadata.json" for app_id in (2, 4 + version)]
+        raw.write_docs(table(spark, "metadata_docs", [(n, f'{{"v": {version}}}') for n in names]))
     found = [(name[0], json.loads(body)["v"]) for name, body in tuples(raw.metadata_docs())]
     assert found == [("1", 0), ("2", 2), ("5", 1), ("6", 2)]
 

@@ -13,7 +13,7 @@ from tests.support import LANDED_AT, assert_same_rows, page, run_sql, stored, ta
 from thumbscope.queries import equivalent_sql, streams
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table
-from thumbscope.streaming import deliveries, pages
+from thumbscope.streaming import deliveries, pages, sinks
 from thumbscope.streaming.landing import backfill, catch_up, catch_up_and_fail, read_landing
 
 
@@ -64,6 +64,15 @@ def test_delivery_streams_survive_a_failure_between_storing_and_recording(spark,
         assert store.read("quarantine").count() == rows.where("recommendationid is null").count()
 
 
+def test_folding_a_keyed_table_changes_nothing(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_KEYED_COMMITS", 2)
+    rows = read_table(spark, folder, "staged_reviews")
+    store = backfill(rows, "staged_reviews", deliveries.track_daily_rate, str(tmp_path), batches=4)
+    assert len(store.commit_ids("daily")) == 2
+    expected = run_sql(folder, equivalent_sql("stream_daily_rate"))
+    assert_same_rows(deliveries.read_daily_rate(store), expected)
+
+
 def test_deliveries_that_land_again_add_nothing(spark, folder, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
     for _ in range(2):

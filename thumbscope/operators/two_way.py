@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.operators.joins import lookup, repeated_lookup
+from thumbscope.operators.joins import repeated_lookup
 from thumbscope.operators.logistic import NotConverged
 from thumbscope.runtime import materialize, materialize_all
 

@@ -6,7 +6,7 @@ so that a value above 0 supports it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ from thumbscope.plans.corpus import recommend_rate, vote_counts
 from thumbscope.runtime import materialize
 
 GAME = ["app_id"]
+SUPPORT_LEVELS = (10, 30, 100, 300)
+STEP_CUTS_MINUTES = (60, 120, 180, 240, 300)
+STEP_WIDTH_MINUTES = 60
+
 _PERCENT = 100.0
 
 
@@ -102,11 +106,17 @@ def consistency(gaps: DataFrame, *by: str) -> DataFrame:
     return summarize_gaps(gaps, by).withColumnRenamed("n_groups", "n_games")
 
 
-def all_gaps(reviews: DataFrame) -> DataFrame:
-    """Return the ``gap`` of every ``finding`` in every game that qualifies for it."""
+def all_gaps(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
+    """Return every ``finding``'s ``gap`` in each qualifying game, with the ``smaller_side``'s size."""
+    tables = {finding: gaps_of(reviews, min_per_side) for finding, gaps_of in FINDINGS.items()}
     return union_all(
-        gaps_of(reviews).select(F.lit(finding).alias("finding"), "app_id", "gap")
-        for finding, gaps_of in FINDINGS.items()
+        gaps.select(
+            F.lit(finding).alias("finding"),
+            "app_id",
+            "gap",
+            F.least(*(name for name in gaps.columns if name.startswith("n_"))).alias("smaller_side"),
+        )
+        for finding, gaps in tables.items()
     )
 
 
@@ -123,6 +133,12 @@ def scorecard_by_genre(reviews: DataFrame, games: DataFrame) -> DataFrame:
     return consistency(by_genre, "genre", "finding").drop("n_reversed")
 
 
+def scorecard_by_support(reviews: DataFrame, levels: Sequence[int] = SUPPORT_LEVELS) -> DataFrame:
+    """Repeat the scorecard for several minimum sizes of a side, as the usual one is arbitrary."""
+    gaps = all_gaps(reviews, min(levels)).withColumn("min_per_side", F.explode(F.lit(list(levels))))
+    return consistency(gaps.where("smaller_side >= min_per_side"), "finding", "min_per_side")
+
+
 def standard_contrasts() -> dict[str, Column]:
     """Return the flags whose effect on the rate could be an artefact of the mix of games."""
     return {
@@ -175,6 +191,29 @@ def pooled_vs_within(
     )
 
 
+def playtime_steps(
+    reviews: DataFrame, cuts: Sequence[int] = STEP_CUTS_MINUTES, width: int = STEP_WIDTH_MINUTES
+) -> DataFrame:
+    """Measure the step in the rate across each cut, between the ``width`` minutes on either side.
+
+    A rate that merely rises with playtime steps alike at all cuts. If the refund deadline itself
+    matters, its step stands out from those at the others.
+    """
+    played, cut = F.col("playtime_at_review"), F.col("contrast").cast("int")
+    sides = {str(at): F.when(played.between(at - width, at + width - 1), played < at) for at in cuts}
+    near = reviews.where(played.between(min(cuts) - width, max(cuts) + width - 1))
+    return pooled_vs_within(near, sides).select(
+        cut.alias("cut_minutes"),
+        (cut == m.REFUND_WINDOW_MINUTES).alias("is_deadline"),
+        F.col("rate_true").alias("rate_before"),
+        F.col("rate_false").alias("rate_after"),
+        "pooled_gap",
+        "n_games",
+        "n_holding",
+        "median_gap",
+    )
+
+
 def language_within_game(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
     """Compare every language with all the others together, pooled and within games.
 

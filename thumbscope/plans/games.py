@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thumbscope.functions.measures import utc_day
 from thumbscope.functions.rates import nan_to_null, percent
 from thumbscope.operators.distributions import quantiles
 from thumbscope.operators.ranks import spearman
@@ -33,6 +34,25 @@ def game_rates(reviews: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def collection_window(reviews: DataFrame, games: DataFrame) -> DataFrame:
+    """Show how much of each reviewed game's history was collected, in days and in reviews.
+
+    Collection runs newest first up to a cap, so a popular game shows only its last weeks. Claims
+    about its past are safe only if few ``days_unseen`` lie between its release and ``first_day``.
+    """
+    spans = reviews.groupBy("app_id").agg(
+        F.count("*").alias("n_reviews"),
+        utc_day(F.min("timestamp_created")).alias("first_day"),
+        utc_day(F.max("timestamp_created")).alias("last_day"),
+    )
+    return spans.join(games, "app_id", "left").selectExpr(
+        *spans.columns,
+        "datediff(last_day, first_day) + 1 as days_seen",
+        "if(first_day < release_date, 0, datediff(first_day, release_date)) as days_unseen",
+        "if(total_reviews < n_reviews, 0, total_reviews - n_reviews) as reviews_unseen",
+    )
+
+
 def rank_correlations(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """Correlate the games' rates, on both bases, with the price of paid games and with critics."""
     price = nan_to_null(F.col("price_final_usd"))

@@ -127,7 +127,7 @@ def _judge(catalog: DataFrame, answers: DataFrame, threshold: float) -> DataFram
 def guard(
     catalog: DataFrame, responses: DataFrame, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
-    """Judge every catalog entry ``ok``, ``mismatch`` or ``no_data``, in a materialized table.
+    """Mark every catalog entry ``ok``, ``mismatch`` or ``no_data``, in a materialized table.
 
     ``matched_by`` shows how firm an ``ok`` is: by ``ratio``, as an ``edition`` (which a sequel also
     passes for), or because both titles normalize to ``empty`` text. ``response_id`` is the response

@@ -115,6 +115,17 @@ def evaluate(fit: HeldOutFit) -> DataFrame:
     return side_by_side(sizes, auc.select("auc")).withColumns(odds)
 
 
+def calibration(fit: HeldOutFit, bins: int = 10) -> DataFrame:
+    """Compare predicted and observed rates on the held-out rows, in equal bins of probability."""
+    scored = score(fit.model, fit.rows.where("is_test")).where("probability is not null")
+    bin_no = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n_reviews"),
+        (100 * F.avg("probability")).alias("predicted_rate"),
+        (100 * F.avg("label")).alias("observed_rate"),
+    )
+
+
 def odds_table(spark: SparkSession, **models: LogisticModel | None) -> DataFrame:
     """Lay out models' odds ratios with a row per feature and a column per model."""
     odds = {name: _odds(model) for name, model in models.items()}

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from thumbscope.operators.joins import lookup
 from thumbscope.plans.identity import verified_listings
-from thumbscope.plans.pages import FIRST_CURSOR
+from thumbscope.plans.pages import FIRST_CURSOR, last_page_reason, outline_pages
 from thumbscope.schemas import MANIFEST
+from thumbscope.sources.raw import metadata_file_name
 
 DONE = "done"
 IN_PROGRESS = "in_progress"
+PENDING = "pending"
 SKIPPED = "skipped"
 
 
@@ -91,6 +93,41 @@ def record_walk(manifest: DataFrame, walk: DataFrame, now: str) -> DataFrame:
     )
 
 
+def page_progress(pages: DataFrame) -> DataFrame:
+    """Sum up each game's landed pages, batch or stream, into one progress record.
+
+    A game is done if its latest readable page is a last page. Nothing depends on arrival order.
+    """
+    is_done = F.col("n_reviews").isNotNull() & last_page_reason().isNotNull()
+    return (
+        outline_pages(pages)
+        .groupBy("app_id")
+        .agg(
+            F.expr("count_if(is_readable) as n_pages"),
+            F.expr("count_if(not is_readable) as n_failed"),
+            F.expr("sum(n_reviews) as reviews_written"),
+            F.expr("min(landed_at) as started_at"),
+            F.expr("max(landed_at) as updated_at"),
+            F.expr("max_by((n_reviews, next_cursor), if(is_readable, page_id, null)) as latest"),
+        )
+        .select("*", "latest.*")
+        .withColumn("status", F.when(is_done, DONE).otherwise(IN_PROGRESS))
+        .withColumnRenamed("next_cursor", "last_cursor")
+        .drop("latest", "n_reviews")
+    )
+
+
+def ingest_progress(verdicts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Work out where each game stands from one verdict per game and the page log, without a manifest."""
+    status = F.when(F.col("guard_status") != "ok", SKIPPED).otherwise(F.col("status"))
+    return (
+        verdicts.select("app_id", "name", "guard_status", "guard_ratio", "actual_name")
+        .join(page_progress(pages), "app_id", "left")
+        .fillna({"n_pages": 0, "n_failed": 0, "reviews_written": 0, "status": PENDING})
+        .withColumn("status", status)
+    )
+
+
 def status_counts(manifest: DataFrame) -> DataFrame:
     """Count the games and their written reviews per status."""
     return manifest.groupBy("status").agg(
@@ -111,4 +148,4 @@ def metadata_documents(verified: DataFrame, responses: DataFrame, answers: DataF
         "query_summary",
         F.lit("}"),
     )
-    return halves.select("app_id", body.alias("body"))
+    return halves.select(metadata_file_name(), body.alias("body"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thumbscope.functions.measures import review_length
 from thumbscope.jobs.analyse import deliver
@@ -104,6 +103,16 @@ def findings_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.scorecard_by_genre(*_reviews_and_games(spark, data_dir))
 
 
+def findings_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the findings depend on how many reviews a game needs on each side."""
+    return findings.scorecard_by_support(_reviews(spark, data_dir))
+
+
+def refund_deadline_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the step in the rate at the refund deadline with the steps at other playtimes."""
+    return findings.playtime_steps(_reviews(spark, data_dir))
+
+
 def pooled_vs_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check four contrasts for confounding by game."""
     return findings.pooled_vs_within(_reviews(spark, data_dir))
@@ -119,6 +128,11 @@ def game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.game_rates(*_reviews_and_games(spark, data_dir))
 
 
+def collection_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each game's review history the collection covers."""
+    return games.collection_window(*_reviews_and_games(spark, data_dir))
+
+
 def game_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-correlate the games' rates with their price and their critic score."""
     return games.rank_correlations(*_reviews_and_games(spark, data_dir))

@@ -42,6 +42,16 @@ def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_line_numbers(lines).select("file_name", "line_no", "app_id", "is_corrupt", *fields)
 
 
+def scan_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the metadata documents out as files, read them back, and spot broken or misfiled ones."""
+    raw = RawStore(spark, new_run_folder(spark, "scan"))
+    raw.write_docs(read_table(spark, data_dir, "metadata_docs"))
+    is_misfiled = F.col("is_readable") & ~F.col("app_id").eqNullSafe(app_id_of_file())
+    return cleaning.inspect_docs(raw.metadata_docs()).select(
+        "file_name", "is_readable", "app_id", "name", is_misfiled.alias("is_misfiled")
+    )
+
+
 def unwrap_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the store listing out of each details response, or say why it has none."""
     return identity.unwrap_details(read_table(spark, data_dir, "detail_responses")).drop("listing")
@@ -109,6 +119,13 @@ def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.walk_cursors(pages.cursor_answers(read_table(spark, data_dir, "review_pages")))
 
 
+def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each catalog game's progress from the landed responses alone."""
+    landed = Landed.read(spark, data_dir)
+    verdicts = identity.verdict_per_game(identity.guard(landed.catalog, landed.responses))
+    return progress.ingest_progress(verdicts, landed.pages)
+
+
 def manifest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the games and written reviews per manifest status."""
     return progress.status_counts(read_table(spark, data_dir, "fetch_manifest"))

@@ -55,6 +55,11 @@ def recommend_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("recommendationid", "app_id", "label", "is_test", "probability")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on held-out reviews whether the model's probabilities mean what they say."""
+    return modelling.calibration(modelling.fit_with_holdout(read_table(spark, data_dir, "reviews")))
+
+
 def score_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model on the published reviews, and score new deliveries from the copy."""
     reviews, deliveries = read_tables(spark, data_dir, "reviews", "staged_reviews")

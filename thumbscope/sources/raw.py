@@ -16,6 +16,8 @@ No piece is changed once it is written, so a torn last line cannot swallow the n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def _file_of_game(suffix: str) -> Column:
     return F.concat(F.col("app_id").cast("string"), F.lit(suffix)).alias("file_name")
 
 
+def metadata_file_name() -> Column:
+    """Return the ``file_name`` of the row's game's metadata document."""
+    return _file_of_game(METADATA_SUFFIX)
+
+
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Replace the ``line_id`` of stored lines by ``line_no``, from 1 among each file's given rows.
 
@@ -154,9 +161,9 @@ class RawStore:
         self._add("review", batches.select("*", _file_of_game(REVIEW_SUFFIX), position), unpack)
 
     def write_docs(self, docs: DataFrame) -> None:
-        """Write each game's ``body`` as its metadata document, superseding any earlier one."""
-        named = docs.select(_file_of_game(METADATA_SUFFIX), "body", F.expr("0L as line_id"))
-        self._add("metadata", materialize(named), lambda rows: _single_values(rows, "body"))
+        """Write each ``body`` as the document ``file_name``, superseding any earlier one."""
+        bodies = materialize(docs.selectExpr("file_name", "body", "0L as line_id"))
+        self._add("metadata", bodies, lambda rows: _single_values(rows, "body"))
 
     def add_archive(self, lines: DataFrame | None = None, docs: DataFrame | None = None) -> None:
         """Add packed files, from tables shaped like ``review_lines`` and ``metadata_docs``."""

@@ -60,7 +60,7 @@ def track_daily_rate(deliveries: DataFrame) -> StreamJob:
         return {"seen": new.select(_REVIEW_ID), "daily": totals}
 
     needed = deliveries.select("delivery_id", _REVIEW_ID, "app_id", "timestamp_created", "voted_up")
-    return StreamJob(needed, rows_to_append)
+    return StreamJob(needed, rows_to_append, keyed={"daily": _GAME_DAY})
 
 
 def read_daily_rate(store: TableStore) -> DataFrame:
@@ -87,7 +87,7 @@ def track_refund_gap(deliveries: DataFrame, published: DataFrame) -> StreamJob:
         return {"seen": new.select(_REVIEW_ID), "sides": totals.withColumn("gap", gap)}
 
     needed = deliveries.select("delivery_id", _REVIEW_ID, "app_id", "playtime_at_review", "voted_up")
-    return StreamJob(needed, rows_to_append)
+    return StreamJob(needed, rows_to_append, keyed={"sides": ["app_id"]})
 
 
 def read_refund_gap(store: TableStore) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from thumbscope.operators.joins import Lookup
 from thumbscope.plans.cleaning import REVIEW_FIELDS
-from thumbscope.plans.pages import last_page_reason, outline_pages, unpack_pages
-from thumbscope.plans.progress import DONE, IN_PROGRESS
+from thumbscope.plans.pages import unpack_pages
+from thumbscope.plans.progress import page_progress
 from thumbscope.sources.store import TableStore
 from thumbscope.streaming.sinks import StreamJob, current_rows
 
@@ -25,29 +24,13 @@ def ingest_pages(pages: DataFrame, verified: DataFrame) -> StreamJob:
 
 
 def track_progress(pages: DataFrame) -> StreamJob:
-    """Keep one record per game up to date in the table ``progress``.
-
-    The aggregates live in Spark's state store, and none of them depends on the order of arrival.
-    """
-    latest = "max_by((n_reviews, next_cursor), if(is_readable, page_id, null)) as latest"
-    is_done = F.col("n_reviews").isNotNull() & last_page_reason().isNotNull()
-    records = (
-        outline_pages(pages)
-        .groupBy("app_id")
-        .agg(
-            F.expr("count_if(is_readable) as n_pages"),
-            F.expr("count_if(not is_readable) as n_failed"),
-            F.expr("sum(n_reviews) as reviews_written"),
-            F.expr("min(landed_at) as started_at"),
-            F.expr("max(landed_at) as updated_at"),
-            F.expr(latest),
-        )
-        .select("*", "latest.*")
-        .withColumn("status", F.when(is_done, DONE).otherwise(IN_PROGRESS))
-        .withColumnRenamed("next_cursor", "last_cursor")
-        .drop("latest", "n_reviews")
+    """Keep one record per game up to date in the table ``progress``, from Spark's own state."""
+    return StreamJob(
+        page_progress(pages),
+        lambda changed, _: {"progress": changed},
+        keyed={"progress": ["app_id"]},
+        output_mode="update",
     )
-    return StreamJob(records, lambda changed, _: {"progress": changed}, output_mode="update")
 
 
 def read_progress(store: TableStore) -> DataFrame:

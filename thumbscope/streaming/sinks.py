@@ -7,7 +7,7 @@ so any time limit would drop rows that count.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,20 @@ from thumbscope.operators.joins import broadcast_if_small
 from thumbscope.operators.selection import last_per_key
 from thumbscope.sources.store import TableStore
 
+MAX_KEYED_COMMITS = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A ``stream``, and how each of its batches turns into rows to append to named tables."""
+    """A ``stream``, and how each of its batches turns into rows to append to named tables.
+
+    In the tables that ``keyed`` gives keys for, a row supersedes the earlier ones of its key. They
+    are folded down to their current rows now and then, so that reading them stays cheap.
+    """
 
     stream: DataFrame
     rows_to_append: Callable[[DataFrame, TableStore], Mapping[str, DataFrame]]
+    keyed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     output_mode: str = "append"
 
     def writer(
@@ -40,6 +47,9 @@ class StreamJob:
             store = TableStore(batch.sparkSession, root)
             if store.batch_id is None or batch_id > store.batch_id:
                 store.commit(append=self.rows_to_append(batch, store), batch_id=batch_id)
+                for table, keys in self.keyed.items():
+                    if len(store.commit_ids(table)) > MAX_KEYED_COMMITS:
+                        store.commit(replace={table: current_rows(store, table, keys)})
             elif self.output_mode != "append":
                 # A stateful query must still run the batch, to bring its own state up to date.
                 batch.write.format("noop").mode("append").save()
