@@ -81,7 +81,9 @@ def verified(catalog: Rows, responses: Rows) -> set[int]:
 
 def best_match(expected: str, titles: dict[int, str]) -> tuple[int | None, float | None]:
     scored = ((ratio(expected, title), -key, title) for key, title in titles.items() if title)
-    passing = [(score, key) for score, key, title in scored if score >= 0.85 or edition(expected, title)]
+    passing = [
+        (score, key) for score, key, title in scored if score >= 0.85 or edition(expected, title)
+    ]
     return (-max(passing)[1], max(passing)[0]) if passing else (None, None)
 
 
@@ -166,7 +168,9 @@ class DenseModel:
     def _design(self, rows: Rows) -> np.ndarray:
         values = np.array([[row[name] for name in self._features] for row in rows], dtype=float)
         indicators = np.array([[row["app_id"] == game for game in self.games] for row in rows])
-        return np.hstack([np.ones((len(rows), 1)), (values - self._mean) / self._deviation, indicators])
+        return np.hstack(
+            [np.ones((len(rows), 1)), (values - self._mean) / self._deviation, indicators]
+        )
 
     def probabilities(self, rows: Rows) -> list[float]:
         return (1 / (1 + np.exp(-self._design(rows) @ self._weights))).tolist()
@@ -190,5 +194,7 @@ def level_effects(cells: list[tuple]) -> dict:
             reached = {c[0] for c in cells if c[1] in linked}
             linked = {c[1] for c in cells if c[0] in reached}
         own = [c for c in cells if c[1] in linked]
-        effects[level] = raw[level] - np.average([raw[c[1]] for c in own], weights=[c[2] for c in own])
+        effects[level] = raw[level] - np.average(
+            [raw[c[1]] for c in own], weights=[c[2] for c in own]
+        )
     return effects

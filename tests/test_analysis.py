@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, rows_of, run_sql, settings, table, tuples
 from thumbscope.plans import corpus, daily, findings, shapes
+from thumbscope.plans.waves import review_waves
 from thumbscope.queries import analysis
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -26,9 +27,15 @@ def on_day(day: int, up: int, down: int, app_id: int = 1) -> list[dict]:
 def test_measures_on_edges_nulls_and_extremes_in_any_time_zone(spark):
     rows = [
         dict(playtime_at_review=119, playtime_forever=100, num_games_owned=0, review="é\r\n👍"),
-        dict(playtime_at_review=120, num_games_owned=200, timestamp_created=START - timedelta(seconds=1)),
+        dict(
+            playtime_at_review=120,
+            num_games_owned=200,
+            timestamp_created=START - timedelta(seconds=1),
+        ),
         dict(playtime_at_review=-1, playtime_forever=2**63 - 1, num_games_owned=9),
-        dict(playtime_forever=5, timestamp_created=datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)),
+        dict(
+            playtime_forever=5, timestamp_created=datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)
+        ),
     ]
     reviews = table(spark, "reviews", [row | {"app_id": n} for n, row in enumerate(rows)])
     shown = ("review_day", "review_length", "hours_after", "in_refund_window", "playtime_bucket")
@@ -72,7 +79,9 @@ def test_the_mode_tells_huge_counts_apart(spark):
 
 def test_thin_and_missing_days_do_not_break_a_dip(spark):
     days = [(0, 1, 9), (1, 9, 0), (5, 5, 5), (6, 6, 4), (7, 0, 10)]
-    series = daily.daily_rate(table(spark, "reviews", [row for day in days for row in on_day(*day)]))
+    series = daily.daily_rate(
+        table(spark, "reviews", [row for day in days for row in on_day(*day)])
+    )
     shown = ("first_day", "n_days", "lowest_rate", "has_baseline", "recovered")
     assert tuples(daily.sentiment_dips(series), *shown) == [
         (date(2024, 1, 1), 2, 10.0, False, True),
@@ -94,7 +103,7 @@ def test_planted_waves_are_found_and_ordinary_games_are_left_alone(spark):
             down = rng.binomial(n, 0.8 if is_wave else share)
             rows += on_day(day, n - down, down, app_id)
 
-    waves = by_key(daily.review_waves(table(spark, "reviews", rows)), "app_id")
+    waves = by_key(review_waves(table(spark, "reviews", rows)), "app_id")
     assert set(waves) == set(planted)
     for app_id, onset in planted.items():
         assert abs(waves[app_id]["first_day"] - onset) <= timedelta(days=4)

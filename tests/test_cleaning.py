@@ -1,4 +1,4 @@
-"""Cleaning and the audits. All records, personal fields and torn lines are made up for the tests."""
+"""Cleaning and the audits. All records, personal fields and torn lines here are made up."""
 
 from __future__ import annotations
 
@@ -53,7 +53,9 @@ def test_games_without_a_price_or_genres(spark):
     paid = {"price_overview": {"final": "999"}, "genres": [{"description": d} for d in "bab"]}
     bodies = {
         "1_metadata.json": json.dumps({"app_id": 1, "appdetails": paid}, indent=2),
-        "2_metadata.json": json.dumps({"app_id": "2", "appdetails": {"is_free": True, "genres": None}}),
+        "2_metadata.json": json.dumps(
+            {"app_id": "2", "appdetails": {"is_free": True, "genres": None}}
+        ),
         "x_metadata.json": json.dumps({"app_id": 3, "appdetails": None}),
         "4_metadata.json": '{"app_id": 4, "appdetails": {',
         "5_metadata.json.tmp": json.dumps({"app_id": 5}),
@@ -71,7 +73,16 @@ def test_games_without_a_price_or_genres(spark):
 
 def test_release_dates_are_real_dates_in_four_styles(spark):
     good = ["Mar 7, 2019", "7 Mar, 2019", "March 07, 2019", "2019-03-07"]
-    bad = ["Coming soon", "", "2019", "Q3 2019", "Mar 2019", "Feb 30, 2019", "Mar 7, 19", "2019-13-01"]
+    bad = [
+        "Coming soon",
+        "",
+        "2019",
+        "Q3 2019",
+        "Mar 2019",
+        "Feb 30, 2019",
+        "Mar 7, 19",
+        "2019-13-01",
+    ]
     bad += ["Mar 7, 2019 or so", "Sept 7, 2019", None]
     texts = frame(spark, [(text,) for text in good + bad], "text string")
     parsed = dict(tuples(texts.withColumn("day", cleaning.parse_release_date(F.col("text")))))
@@ -98,9 +109,15 @@ def test_the_census_tells_null_from_absent(spark):
 
 def test_reconciling_gives_each_verdict(spark):
     one = {"recommendationid": "1"}
-    files = {"1_reviews.jsonl": [one, one, "{", " "], "2_reviews.jsonl": [{}], "4_reviews.jsonl": [""]}
+    files = {
+        "1_reviews.jsonl": [one, one, "{", " "],
+        "2_reviews.jsonl": [{}],
+        "4_reviews.jsonl": [""],
+    }
     manifest = [dict(app_id=app_id, status="done", reviews_written=1) for app_id in (1, 2, 3)]
-    found = audits.reconcile_manifest(table(spark, "fetch_manifest", manifest), raw_lines(spark, files))
+    found = audits.reconcile_manifest(
+        table(spark, "fetch_manifest", manifest), raw_lines(spark, files)
+    )
     assert tuples(found, "app_id", "n_records", "n_distinct", "n_corrupt", "verdict") == [
         (1, 2, 1, 1, "surplus"),
         (2, 1, 0, 0, "match"),

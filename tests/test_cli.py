@@ -12,10 +12,14 @@ from thumbscope.streaming.deliveries import read_faults
 
 def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
     def run(*words: str, **folders: str) -> int:
-        return main([*words, *(f"--{option}={tmp_path / name}" for option, name in folders.items())])
+        return main(
+            [*words, *(f"--{option}={tmp_path / name}" for option, name in folders.items())]
+        )
 
     sent = [dict(recommendationid=str(n), language="english", voted_up=n > 0) for n in range(4)]
-    staged = dict(delivery_id=1, landed_at=LANDED_AT, recommendationid="9", app_id=2, language="czech")
+    staged = dict(
+        delivery_id=1, landed_at=LANDED_AT, recommendationid="9", app_id=2, language="czech"
+    )
     write_tables(
         tmp_path / "landed",
         detail_responses=[response(1, 1, "Dusk Keep")],
@@ -23,7 +27,9 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
         staged_games=[dict(snapshot_id=1, app_id=2)],
         staged_reviews=[staged],
     )
-    (tmp_path / "games.json").write_text(json.dumps({"games": [{"app_id": 1, "name": "Dusk Keep"}]}))
+    (tmp_path / "games.json").write_text(
+        json.dumps({"games": [{"app_id": 1, "name": "Dusk Keep"}]})
+    )
 
     assert run("clean", raw="raw", processed="processed") == 1
     assert run("fetch", "--full", landed="landed", raw="raw", catalog="games.json") == 0

@@ -55,7 +55,10 @@ def test_soft_rules_warn_but_pass(spark):
 def test_all_hard_failures_are_reported_together(spark):
     reviews = [review("1"), review("1"), review(None, language=None), review(None, app_id=999)]
     games = [{"app_id": 1}, {"app_id": 1}, {"app_id": None}]
-    assert broken(pair(spark, reviews, games)) == ({"not_null": 4, "unique": 2, "orphans": 1}, False)
+    assert broken(pair(spark, reviews, games)) == (
+        {"not_null": 4, "unique": 2, "orphans": 1},
+        False,
+    )
     assert broken(pair(spark, [], [])) == ({"empty": 2}, False)
 
 
@@ -70,7 +73,9 @@ def test_missing_columns_are_reported_instead_of_stopping_the_checks(spark):
 
 
 def test_the_gate_lets_warnings_through_and_keeps_the_old_version_on_failure(spark, tmp_path):
-    processed, audit = TableStore(spark, tmp_path / "processed"), TableStore(spark, tmp_path / "audit")
+    processed, audit = TableStore(spark, tmp_path / "processed"), TableStore(
+        spark, tmp_path / "audit"
+    )
     result = promote(pair(spark, [review("1", votes_up=-1)]), processed, audit)
     assert (result.failures, result.warnings) == ({}, {"range": 1})
 
@@ -97,11 +102,20 @@ def test_a_sound_offer_is_promoted_and_an_unsound_raw_store_gives_no_rows(spark,
 def test_a_merge_adds_the_first_acceptable_copy_once(spark, tmp_path, either_join):
     store = TableStore(spark, tmp_path)
     publish(store, *pair(spark, [review("old", votes_up=0)]))
-    sent = [review("old"), review("new", app_id=9), review("new"), review("new"), review(None, language=None)]
+    sent = [
+        review("old"),
+        review("new", app_id=9),
+        review("new"),
+        review("new"),
+        review(None, language=None),
+    ]
     rows = [row | {"delivery_id": n, "votes_up": n + 1} for n, row in enumerate(sent)]
     for _ in range(2):
         refresh.merge_reviews(table(spark, "staged_reviews", rows), store)
-        assert tuples(store.read("reviews"), "recommendationid", "votes_up") == [("new", 3), ("old", 0)]
+        assert tuples(store.read("reviews"), "recommendationid", "votes_up") == [
+            ("new", 3),
+            ("old", 0),
+        ]
     reasons = [("null_recommendationid,null_language",), ("orphan",)]
     assert tuples(store.read("rejected_reviews"), "reason") == reasons
 
@@ -113,6 +127,10 @@ def test_an_upsert_replaces_whole_rows(spark, tmp_path):
     snapshots = table(spark, "staged_games", sent)
     for outcome in ("inserted", "replaced"):
         refresh.upsert_games(snapshots, store)
-        assert tuples(store.read("games"), "app_id", "name") == [(1, "kept"), (2, None), (3, "added")]
+        assert tuples(store.read("games"), "app_id", "name") == [
+            (1, "kept"),
+            (2, None),
+            (3, "added"),
+        ]
         assert tuples(store.read("game_changes")) == [(2, "replaced"), (3, outcome)]
     assert tuples(store.read("rejected_games"), "snapshot_id") == [(4,)]

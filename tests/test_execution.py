@@ -54,7 +54,9 @@ def test_reviews_are_scanned_once_and_only_for_the_needed_columns(
 
 
 @pytest.mark.parametrize("name", ["mid_ranks", "admit_verified_reviews"])
-def test_hot_keys_are_sliced_when_the_dimension_is_large(spark, data_dir, capsys, no_broadcast, name):
+def test_hot_keys_are_sliced_when_the_dimension_is_large(
+    spark, data_dir, capsys, no_broadcast, name
+):
     assert re.search(r"SortMergeJoin \[.*_slice", final_plan(spark, data_dir, name, capsys))
 
 

@@ -99,7 +99,9 @@ def test_a_fetch_stores_what_a_page_by_page_fetch_would(spark, scenario, tmp_pat
 
 
 @pytest.mark.parametrize("failing_commit", [2, 3, 4])
-def test_a_failure_at_any_commit_loses_nothing(spark, scenario, tmp_path, monkeypatch, failing_commit):
+def test_a_failure_at_any_commit_loses_nothing(
+    spark, scenario, tmp_path, monkeypatch, failing_commit
+):
     landed, commit, commits = start(spark, scenario, tmp_path), TableStore.commit, count(1)
 
     def flaky_commit(store, *args, **kwargs):
@@ -172,6 +174,8 @@ def test_collect_to_report_on_the_stored_tables(spark, data_dir, tmp_path):
     raw = write_tables(tmp_path / "raw", review_lines=lines, metadata_docs=list(docs.items()))
 
     assert run_sql(raw, equivalent_sql("clean_and_promote"))
-    cleaned = write_tables(tmp_path / "clean", reviews=run_sql(raw, equivalent_sql("clean_reviews")))
+    cleaned = write_tables(
+        tmp_path / "clean", reviews=run_sql(raw, equivalent_sql("clean_reviews"))
+    )
     expected = run_sql(cleaned, equivalent_sql("report_facts"))
     assert_same_rows(processing.collect_to_report(spark, data_dir), expected)

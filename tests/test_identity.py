@@ -36,11 +36,15 @@ def test_titles_reduce_to_their_core(spark):
 
 def test_ratio_and_edition_follow_their_definitions(spark):
     rng = random.Random(1)
-    texts = [" ".join("".join(rng.choices("ab c", k=rng.randrange(12))).split()) for _ in range(600)]
+    texts = [
+        " ".join("".join(rng.choices("ab c", k=rng.randrange(12))).split()) for _ in range(600)
+    ]
     pairs = [*zip(texts[::2], texts[1::2]), ("tide", "diet"), ("diet", "tide"), ("", "")]
     pairs += [("ab" * 120 + "c", "c" + "ba" * 125), ("moss", "moss hunter"), ("a b", "a bc d")]
     a, b = F.col("a"), F.col("b")
-    scored = frame(spark, pairs, "a string, b string").select(a, b, title_ratio(a, b), is_edition(a, b))
+    scored = frame(spark, pairs, "a string, b string").select(
+        a, b, title_ratio(a, b), is_edition(a, b)
+    )
     expected = [(*pair, brute_force.ratio(*pair), brute_force.edition(*pair)) for pair in pairs]
     assert tuples(scored) == sorted(expected)
 
@@ -69,7 +73,9 @@ def test_a_response_without_a_listing_says_why(spark):
 def test_the_guard_judges_each_entry_by_the_latest_readable_answer(spark, either_join):
     entries = [(1, "Dusk Keep"), (1, "Other"), (2, "Moss Hunter"), (3, "Moss"), (4, "黑夜")]
     entries += [(5, "Gone"), (6, "Never Asked"), (7, "Nameless")]
-    catalog = [dict(entry_no=n, app_id=app_id, name=name) for n, (app_id, name) in enumerate(entries)]
+    catalog = [
+        dict(entry_no=n, app_id=app_id, name=name) for n, (app_id, name) in enumerate(entries)
+    ]
     responses = [
         response(1, 1, "Wrong At First"),
         response(2, 1, "DUSK KEEP™"),
@@ -127,7 +133,9 @@ def test_the_title_search_overlooks_nothing(spark, either_join):
 
 def test_guard_queries_on_the_stored_tables(spark, data_dir):
     catalog, responses = stored(data_dir, "game_catalog"), stored(data_dir, "detail_responses")
-    assert_same_rows(collection.identity_guard(spark, data_dir), brute_force.guard(catalog, responses))
+    assert_same_rows(
+        collection.identity_guard(spark, data_dir), brute_force.guard(catalog, responses)
+    )
 
     verified, shown = brute_force.verified(catalog, responses), ["delivery_id", "app_id"]
     admitted = [
@@ -164,7 +172,9 @@ def test_suggestions_on_the_stored_tables(spark, data_dir):
     failed = [v for v in brute_force.guard(catalog, responses) if v["guard_status"] != "ok"]
     expected = {}
     for entry in (verdict for verdict in failed if verdict["app_id"] in asked):
-        others = {k: brute_force.normalize(name) for k, name in names.items() if k != entry["app_id"]}
+        others = {
+            k: brute_force.normalize(name) for k, name in names.items() if k != entry["app_id"]
+        }
         app_id, ratio = brute_force.best_match(brute_force.normalize(entry["name"]), others)
         expected[entry["entry_no"]] = (entry["app_id"], app_id, names.get(app_id), ratio)
     found = by_key(collection.suggest_catalog_ids(spark, data_dir), "entry_no")

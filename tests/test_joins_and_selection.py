@@ -23,7 +23,9 @@ def facts(spark):
 def test_lookup_equals_a_plain_join(spark, facts, either_join, how):
     rows = [(0, "a"), (0, "b"), (3, None), (None, "c"), (150, "d"), (999, "e")]
     dimension = frame(spark, rows, "key bigint, label string")
-    assert tuples(joins.lookup(facts, dimension, "key", how)) == tuples(facts.join(dimension, "key", how))
+    assert tuples(joins.lookup(facts, dimension, "key", how)) == tuples(
+        facts.join(dimension, "key", how)
+    )
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, facts, no_broadcast):
@@ -62,7 +64,9 @@ def test_top_per_group_equals_sorting_each_group(facts, limit):
         for key in {key for _, key in rows}
         for rank, row_id in enumerate([i for i, k in rows if k == key][:limit], start=1)
     ]
-    assert tuples(top_per_group(facts, ["key"], [F.desc("id")], limit, row_id="id")) == sorted(expected)
+    assert tuples(top_per_group(facts, ["key"], [F.desc("id")], limit, row_id="id")) == sorted(
+        expected
+    )
 
 
 def test_rows_are_numbered_across_partitions(spark):

@@ -20,8 +20,28 @@ def readable(spark, texts):
 
 def test_only_exactly_one_object_is_readable(spark):
     good = ["{}", ' \t{"a": 1}\r\n', '　{"a": [1, {"b": null}]}\x0c', '{"a": 1, "a": 2}']
-    bad = [None, "", " ", "null", "7", '"{}"', "[{}]", "<html>", "{'a': 1}", '{"a": 1,}', '{"a": 01}']
-    bad += ["{}{}", "{},{}", '{"a": 1} x', "{}]", '{},{"_seal":"1"}]', '{"a": "\t"}', '{"a": "\\x"}']
+    bad = [
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        '"{}"',
+        "[{}]",
+        "<html>",
+        "{'a': 1}",
+        '{"a": 1,}',
+        '{"a": 01}',
+    ]
+    bad += [
+        "{}{}",
+        "{},{}",
+        '{"a": 1} x',
+        "{}]",
+        '{},{"_seal":"1"}]',
+        '{"a": "\t"}',
+        '{"a": "\\x"}',
+    ]
     assert readable(spark, good + bad) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
@@ -35,7 +55,15 @@ def test_every_tear_of_a_record_is_judged_like_a_strict_parser(spark):
 KIND_CASES = {
     "whole": (
         j.WHOLE_NUMBER,
-        {"7": 7, '"7"': 7, "18.0": 18, '"18.0"': 18, "1e3": 1000, "-45": -45, str(2**63 - 1): 2**63 - 1},
+        {
+            "7": 7,
+            '"7"': 7,
+            "18.0": 18,
+            '"18.0"': 18,
+            "1e3": 1000,
+            "-45": -45,
+            str(2**63 - 1): 2**63 - 1,
+        },
         ["1.5", '"n/a"', '"NaN"', "NaN", '""', '"1,204"', '"16+"', "true", "[1]", "{}", str(2**63)],
     ),
     "real": (
@@ -43,8 +71,16 @@ KIND_CASES = {
         {'"0.523809523809523835"': 0.5238095238095238, "0": 0.0, "-1.25": -1.25, '"2e-1"': 0.2},
         ['"NaN"', "NaN", '""', '"1d"', '"0x1p3"', "false"],
     ),
-    "flag": (j.FLAG, {"true": True, "false": False}, ['"true"', "1", '""', "[true]", '{"x": true}']),
-    "text": (j.TEXT, {'""': "", '" 好\\r\\n\\ud83d\\udc4d "': " 好\r\n👍 "}, ["5", "true", "{}", "[]"]),
+    "flag": (
+        j.FLAG,
+        {"true": True, "false": False},
+        ['"true"', "1", '""', "[true]", '{"x": true}'],
+    ),
+    "text": (
+        j.TEXT,
+        {'""': "", '" 好\\r\\n\\ud83d\\udc4d "': " 好\r\n👍 "},
+        ["5", "true", "{}", "[]"],
+    ),
     "identifier": (
         j.IDENTIFIER,
         {"41000000000000001": "41000000000000001", '"007"': "007", "9" * 30: "9" * 30},
@@ -68,20 +104,32 @@ def test_a_value_that_does_not_fit_is_null_and_spares_its_neighbours(spark, case
         "y": j.Field("block.y", j.WHOLE_NUMBER),
         "z": j.Field("z", j.WHOLE_NUMBER),
     }
-    rows = rows_of(j.with_json_fields(frame(spark, texts, "sent string, text string"), "text", fields))
+    rows = rows_of(
+        j.with_json_fields(frame(spark, texts, "sent string, text string"), "text", fields)
+    )
     assert {row["sent"]: row["x"] for row in rows} == expected
     assert {(row["y"], row["z"]) for row in rows} == {(1, 2)}
 
 
 def test_a_block_that_is_no_object_gives_nulls(spark):
-    texts = [(f'{{"block": {sent}, "z": 2}}',) for sent in ("null", '"x"', '""', "[]", '[{"x": 1}]')]
+    texts = [
+        (f'{{"block": {sent}, "z": 2}}',) for sent in ("null", '"x"', '""', "[]", '[{"x": 1}]')
+    ]
     fields = {"x": j.Field("block.x", j.WHOLE_NUMBER), "z": j.Field("z", j.WHOLE_NUMBER)}
     parsed = j.with_json_fields(frame(spark, texts, "text string"), "text", fields)
     assert set(tuples(parsed, "x", "z")) == {(None, 2)}
 
 
 def test_a_nested_object_keeps_its_fields_in_order_and_its_text_unescaped(spark):
-    nested = {"z": "好 👍 é\r\n", "fake": "\\uD83D\\uDC4D", "a": [18.0, None], "id": 41000000000000001}
+    nested = {
+        "z": "好 👍 é\r\n",
+        "fake": "\\uD83D\\uDC4D",
+        "a": [18.0, None],
+        "id": 41000000000000001,
+    }
     texts = [(json.dumps({"x": nested}, ensure_ascii=escaped),) for escaped in (True, False)]
-    rows = j.with_json_fields(frame(spark, texts, "text string"), "text", {"x": j.Field("x", j.OBJECT)})
-    assert tuples(rows, "x") == [(json.dumps(nested, ensure_ascii=False, separators=(",", ":")),)] * 2
+    rows = j.with_json_fields(
+        frame(spark, texts, "text string"), "text", {"x": j.Field("x", j.OBJECT)}
+    )
+    compact = json.dumps(nested, ensure_ascii=False, separators=(",", ":"))
+    assert tuples(rows, "x") == [(compact,)] * 2

@@ -27,11 +27,13 @@ def features(data_dir):
 
 
 def test_the_split_is_exact_repeatable_and_unrelated_to_id_order(spark):
-    label = "case when id = 0 then 'one' when id < 3 then 'two' when id % 9 > 0 then id % 2 || '' end"
+    label = "case when id = 0 then 'a' when id < 3 then 'b' when id % 9 > 0 then id % 2 || '' end"
     rows = spark.range(9000).selectExpr("string(id) as id", f"{label} as label")
 
     def held_out(source, seed=42):
-        return tuples(stratified_split(source, "label", "id", seed=seed).where("is_test"), "id", "label")
+        return tuples(
+            stratified_split(source, "label", "id", seed=seed).where("is_test"), "id", "label"
+        )
 
     chosen, sizes = held_out(rows), Counter(label for _, label in tuples(rows) if label)
     quarters = {label: math.floor(size / 4 + 0.5) for label, size in sizes.items()}
@@ -42,7 +44,9 @@ def test_the_split_is_exact_repeatable_and_unrelated_to_id_order(spark):
 
 
 def test_scales_and_indicators(spark):
-    rows = frame(spark, [(9, 1.0, 0.1), (10, 3.0, 0.1), (10, 2.0, 0.1)], "game int, x double, c double")
+    rows = frame(
+        spark, [(9, 1.0, 0.1), (10, 3.0, 0.1), (10, 2.0, 0.1)], "game int, x double, c double"
+    )
     scales = fit_scales(rows, ["x", "c"])
     assert scales == {"x": Scale(2.0, pytest.approx(math.sqrt(2 / 3))), "c": Scale(0.1, 1.0)}
     assert tuples(indicator_positions(rows, "game", "position")) == [(9, 1), (10, 0)]
@@ -55,7 +59,9 @@ def awkward_rows(separable: bool) -> list[dict]:
     x = np.append(rng.normal(games[:-1] % 4), 40.0)
     chance = 1 / (1 + np.exp(games % 5 - 1.5 * x))
     labels = x > 1 if separable else (rng.random(len(x)) < chance) & (games != 3) | (games == 4)
-    return [dict(app_id=int(g), x=float(v), flat=2.5, label=int(y)) for g, v, y in zip(games, x, labels)]
+    return [
+        dict(app_id=int(g), x=float(v), flat=2.5, label=int(y)) for g, v, y in zip(games, x, labels)
+    ]
 
 
 def check_fit(spark, rows, group):
@@ -92,7 +98,9 @@ def test_each_group_gets_its_own_optimal_line(spark, either_join):
         "separated": [(1.0, 50, 0), (9.0, 50, 50)],
     }
     rows = [(name, *point) for name, points in groups.items() for point in points]
-    lines = fit_group_slopes(frame(spark, rows, "name string, x double, n long, n_pos long"), "name")
+    lines = fit_group_slopes(
+        frame(spark, rows, "name string, x double, n long, n_pos long"), "name"
+    )
     assert [row[0] for row in tuples(lines)] == list(groups)
     for name, *line in tuples(lines):
         assert line == pytest.approx(dense_line(groups[name]), abs=CLOSE)
@@ -100,7 +108,13 @@ def test_each_group_gets_its_own_optimal_line(spark, either_join):
 
 @pytest.mark.parametrize("max_direct_levels", [512, 0], ids=["direct", "gradients"])
 def test_level_effects_equal_dense_least_squares(spark, max_direct_levels):
-    chain = [(1, "a", 50, 4000), (1, "b", 5, 100), (2, "b", 9, 800), (2, "c", 1, 0), (3, "c", 7, 300)]
+    chain = [
+        (1, "a", 50, 4000),
+        (1, "b", 5, 100),
+        (2, "b", 9, 800),
+        (2, "c", 1, 0),
+        (3, "c", 7, 300),
+    ]
     apart = [(4, "x", 3, 300), (4, "y", 6, 100), (5, "x", 2, 0), (5, "y", 1, 100), (6, "z", 4, 200)]
     cells = frame(spark, chain + apart, "game int, language string, n bigint, total bigint")
     effects = dict(tuples(level_effects(cells, "game", "language", max_direct_levels)))
@@ -112,11 +126,17 @@ def test_the_held_out_model_on_the_stored_tables(spark, data_dir, features):
     assert set(scores) == {row["recommendationid"] for row in features}
     rows = [row | scores[row["recommendationid"]] for row in features]
     dense = brute_force.DenseModel([row for row in rows if not row["is_test"]], list(FEATURES))
-    assert [row["probability"] for row in rows] == pytest.approx(dense.probabilities(rows), rel=CLOSE)
+    assert [row["probability"] for row in rows] == pytest.approx(
+        dense.probabilities(rows), rel=CLOSE
+    )
 
-    held_out = [[r["probability"] for r in rows if r["is_test"] and r["label"] == y] for y in (1, 0)]
+    held_out = [
+        [r["probability"] for r in rows if r["is_test"] and r["label"] == y] for y in (1, 0)
+    ]
     sizes = Counter(row["label"] for row in rows)
-    assert [len(scores) for scores in held_out] == pytest.approx([sizes[1] / 4, sizes[0] / 4], abs=1)
+    assert [len(scores) for scores in held_out] == pytest.approx(
+        [sizes[1] / 4, sizes[0] / 4], abs=1
+    )
     expected = {f"odds_{short}": dense.odds[name] for name, short in FEATURES.items()} | {
         "n_rows": len(rows),
         "n_test": sum(map(len, held_out)),
@@ -137,7 +157,9 @@ def test_the_held_out_model_on_the_stored_tables(spark, data_dir, features):
 
 def test_the_split_on_the_stored_tables(spark, data_dir):
     split = tuples(models.stratified_split(spark, data_dir))
-    voted = run_sql(data_dir, "select recommendationid, voted_up from reviews where voted_up is not null")
+    voted = run_sql(
+        data_dir, "select recommendationid, voted_up from reviews where voted_up is not null"
+    )
     assert [row[:2] for row in split] == sorted(tuple(row.values()) for row in voted)
     for vote in (True, False):
         marks = [is_test for _, voted_up, is_test in split if voted_up == vote]
@@ -146,7 +168,9 @@ def test_the_split_on_the_stored_tables(spark, data_dir):
 
 def test_odds_on_the_stored_tables(spark, data_dir, features):
     pooled, fixed = (brute_force.DenseModel(features, list(FEATURES), on) for on in (False, True))
-    expected = [dict(feature=x, odds_pooled=pooled.odds[x], odds_fixed=fixed.odds[x]) for x in FEATURES]
+    expected = [
+        dict(feature=x, odds_pooled=pooled.odds[x], odds_fixed=fixed.odds[x]) for x in FEATURES
+    ]
     assert_same_rows(models.odds_pooled_vs_fixed(spark, data_dir), expected, CLOSE)
 
 
@@ -157,7 +181,8 @@ def test_the_saved_model_scores_the_stored_deliveries(spark, data_dir, features)
         select distinct delivery_id, app_id, ln(1 + playtime_at_review) as log_playtime,
             ln(1 + coalesce(length(review), 0)) as log_review_len, ln(1 + votes_up) as log_votes_up,
             (votes_funny >= 1)::int as has_funny
-        from staged_reviews where votes_funny is not null and least(playtime_at_review, votes_up) >= 0
+        from staged_reviews
+        where votes_funny is not null and least(playtime_at_review, votes_up) >= 0
             and playtime_at_review + votes_up is not null
         """,
     )
@@ -197,7 +222,12 @@ def test_language_effects_on_the_stored_tables(spark, data_dir):
     effects = brute_force.level_effects(scores("app_id", "language"))
     ((n_all, total_all),) = scores()
     expected = [
-        dict(language=x, n_reviews=n, raw_rate=total / n, adjusted_rate=total_all / n_all + effects[x])
+        dict(
+            language=x,
+            n_reviews=n,
+            raw_rate=total / n,
+            adjusted_rate=total_all / n_all + effects[x],
+        )
         for x, n, total in scores("language")
     ]
     assert_same_rows(models.language_effects_net_of_game(spark, data_dir), expected)
@@ -211,4 +241,7 @@ def test_one_label_gives_no_model(spark, tmp_path):
         staged_reviews=[review | {"delivery_id": 1}, review | {"delivery_id": 2, "app_id": 2}],
     )
     assert tuples(models.refund_window_model(spark, folder)) == [(4, 1, 1.0, *[None] * 5)]
-    assert tuples(models.score_staged_reviews(spark, folder)) == [(1, 1, True, None), (2, 2, False, None)]
+    assert tuples(models.score_staged_reviews(spark, folder)) == [
+        (1, 1, True, None),
+        (2, 2, False, None),
+    ]

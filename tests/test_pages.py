@@ -85,7 +85,11 @@ def test_cursor_walks_equal_following_the_pages_one_by_one(spark):
 def test_a_chain_longer_than_a_block_is_followed_to_its_end(spark):
     length = 2 * 2**BLOCK_BITS + 5
     links = spark.range(length).selectExpr(
-        "1 as game", "id as link_id", "id as source", f"(id + 1) % {length} target", "id = 7 is_start"
+        "1 as game",
+        "id as link_id",
+        "id as source",
+        f"(id + 1) % {length} target",
+        "id = 7 is_start",
     )
     walked = follow_chains(links, "game")
     in_place = f"count_if(step_no = pmod(link_id - 7, {length}) + 1)"

@@ -82,7 +82,10 @@ def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, ma
         (tmp_path / "reviews" / name).write_bytes(text.encode())
 
     raw = RawStore(spark, tmp_path, max_files)
-    later = [page(2, reviews=[{"n": 3}], app_id=550), page(1, reviews=[{"好": "👍"}, None], app_id=550)]
+    later = [
+        page(2, reviews=[{"n": 3}], app_id=550),
+        page(1, reviews=[{"好": "👍"}, None], app_id=550),
+    ]
     append_pages(table(spark, "review_pages", [*later, page(3, body="<html>", app_id=9)]), raw)
     append_pages(table(spark, "review_pages", [page(4, reviews=0)]), raw)
     append_pages(table(spark, "review_pages", [page(0, reviews=[{"n": 4}], app_id=550)]), raw)
@@ -99,7 +102,10 @@ def test_a_huge_file_keeps_its_order_across_parts_and_splits(spark, tmp_path, ma
         "(id * 7 % 6000) * 100 as line_id",
         "if(line_id < 500000, '1_reviews.jsonl', '2_reviews.jsonl') as file_name",
     )
-    small = {"spark.sql.files.maxRecordsPerFile": "300", "spark.sql.files.maxPartitionBytes": "1500"}
+    small = {
+        "spark.sql.files.maxRecordsPerFile": "300",
+        "spark.sql.files.maxPartitionBytes": "1500",
+    }
     with settings(spark, small):
         raw = RawStore(spark, tmp_path, max_files)
         raw.append_lines(lines.withColumn("line", F.expr("string(line_id div 100)")))
@@ -138,7 +144,9 @@ def test_a_catalog_survives_being_written_and_read(spark, tmp_path, entries_per_
     ]
     write_catalog(table(spark, "game_catalog", entries[::-1]), tmp_path / "c", entries_per_document)
     renumbered = [entry | {"entry_no": n} for n, entry in enumerate(entries)]
-    assert_same_rows(read_catalog(spark, tmp_path / "c"), rows_of(table(spark, "game_catalog", renumbered)))
+    assert_same_rows(
+        read_catalog(spark, tmp_path / "c"), rows_of(table(spark, "game_catalog", renumbered))
+    )
 
     documents = sorted(tmp_path.rglob("part-*"))
     assert len(documents) == -(-len(entries) // entries_per_document)

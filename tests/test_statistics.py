@@ -52,7 +52,9 @@ def test_quantiles_are_exact(spark, sql_type, unit):
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.floats(-1e300, 1e300), min_size=1), min_size=20, max_size=40))
 def test_the_median_of_any_doubles_lies_between_the_middle_two(spark, samples):
-    rows = grouped(spark, {str(n): [*values, math.nan] for n, values in enumerate(samples)}, "double")
+    rows = grouped(
+        spark, {str(n): [*values, math.nan] for n, values in enumerate(samples)}, "double"
+    )
     result = by_key(d.quantiles(d.tally(rows, ["name"], F.col("x")), ["name"]), "name")
     for n, values in enumerate(map(sorted, samples)):
         middle = values[(len(values) - 1) // 2], values[len(values) // 2]
@@ -107,7 +109,9 @@ def test_mann_whitney_counts_pairs_and_reaches_far_into_the_tail(spark):
         u = pair_share(first, second) * pairs
         z = (u - pairs / 2 - 0.5) / math.sqrt(pairs * np.var(mid_ranks(first + second)) / (n - 1))
         expected = [u, z, math.erfc(z / math.sqrt(2)) / 2]
-        assert [result[name][c] for c in ("u", "z", "p_value")] == pytest.approx(expected, abs=0, rel=1e-8)
+        assert [result[name][c] for c in ("u", "z", "p_value")] == pytest.approx(
+            expected, abs=0, rel=1e-8
+        )
     assert 0 < result["far"]["p_value"] < 1e-50
     assert result["beyond doubles"]["p_value"] == 0
     assert [result["tied"][c] for c in ("effect_size", "z", "p_value")] == [0.5, None, None]
@@ -168,7 +172,9 @@ def test_gaps_are_ranked_and_summarized(spark):
 
 
 def test_sketched_medians_stay_within_their_rank_error(spark):
-    rows = spark.range(200_000).selectExpr("1 as game", "id % 2 = 0 as side", "id * 7919 % 200000 x")
+    rows = spark.range(200_000).selectExpr(
+        "1 as game", "id % 2 = 0 as side", "id * 7919 % 200000 x"
+    )
     gaps = within_group.median_gaps(rows, ["game"], F.col("side"), F.col("x"), rank_error=0.01)
     (row,) = rows_of(gaps)
     assert (row["n_true"], row["n_false"]) == (100_000, 100_000)

@@ -9,7 +9,16 @@ from functools import partial
 import pytest
 
 from tests import brute_force
-from tests.support import LANDED_AT, assert_same_rows, page, run_sql, stored, table, tuples, write_tables
+from tests.support import (
+    LANDED_AT,
+    assert_same_rows,
+    page,
+    run_sql,
+    stored,
+    table,
+    tuples,
+    write_tables,
+)
 from thumbscope.queries import equivalent_sql, streams
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table
@@ -46,13 +55,21 @@ def folder(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["replay_dedup", "daily_rate", "refund_gap", "contract_monitor"])
-def test_delivery_streams_survive_a_failure_between_storing_and_recording(spark, folder, tmp_path, name):
+def test_delivery_streams_survive_a_failure_between_storing_and_recording(
+    spark, folder, tmp_path, name
+):
     reviews, games = read_table(spark, folder, "reviews"), read_table(spark, folder, "games")
     job, read = {
         "replay_dedup": (deliveries.deduplicate, lambda store: store.read("reviews")),
         "daily_rate": (deliveries.track_daily_rate, deliveries.read_daily_rate),
-        "refund_gap": (partial(deliveries.track_refund_gap, published=reviews), deliveries.read_refund_gap),
-        "contract_monitor": (partial(deliveries.monitor_contract, games=games), deliveries.read_faults),
+        "refund_gap": (
+            partial(deliveries.track_refund_gap, published=reviews),
+            deliveries.read_refund_gap,
+        ),
+        "contract_monitor": (
+            partial(deliveries.monitor_contract, games=games),
+            deliveries.read_faults,
+        ),
     }[name]
     rows = read_table(spark, folder, "staged_reviews")
     store = backfill(rows, "staged_reviews", job, str(tmp_path), batches=4, rehearse_failure=True)
@@ -96,7 +113,8 @@ def test_progress_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
         if batch is arrivals[1]:
             catch_up_and_fail(job, root)
         catch_up(job, root)
-    assert tuples(pages.read_progress(TableStore(spark, root)).drop("started_at", "updated_at")) == [
+    records = pages.read_progress(TableStore(spark, root))
+    assert tuples(records.drop("started_at", "updated_at")) == [
         (1, 3, 1, 165, "end", "done"),
         (2, 0, 1, 0, None, "in_progress"),
         (3, 1, 0, 80, "a", "in_progress"),
@@ -104,12 +122,16 @@ def test_progress_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
 
 
 def test_page_ingestion_on_the_stored_tables(spark, data_dir):
-    verified = brute_force.verified(stored(data_dir, "game_catalog"), stored(data_dir, "detail_responses"))
+    verified = brute_force.verified(
+        stored(data_dir, "game_catalog"), stored(data_dir, "detail_responses")
+    )
     fields = ("recommendationid", "review", "voted_up", "timestamp_created")
     expected = []
     for landed in stored(data_dir, "review_pages"):
         reviews = (brute_force.json_object(landed["body"]) or {}).get("reviews") or []
-        for review_no, review in enumerate(reviews if landed["app_id"] in verified else [], start=1):
+        for review_no, review in enumerate(
+            reviews if landed["app_id"] in verified else [], start=1
+        ):
             place = dict(page_id=landed["page_id"], review_no=review_no, app_id=landed["app_id"])
             expected.append(place | {name: review.get(name) for name in fields})
     assert_same_rows(streams.stream_ingest_pages(spark, data_dir), expected)

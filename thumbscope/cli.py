@@ -134,7 +134,9 @@ _FOLDERS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="thumbscope", description="Game review analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="thumbscope", description="Game review analytics on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
@@ -144,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return sub
 
-    fetch = command(_fetch, "store the reviews of verified games from landed pages", "landed", "raw")
+    fetch = command(
+        _fetch, "store the reviews of verified games from landed pages", "landed", "raw"
+    )
     clean = command(_clean, "clean the raw store, check it and publish it", "raw", "processed")
     command(_refresh, "merge staged games and reviews into the tables", "landed", "processed")
     study = command(_study, "deliver the studies and the report's numbers", "processed", "out")

@@ -20,7 +20,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def rate(flag: Column, where: Column | None = None) -> Column:
-    """Aggregate to the percent true among non-null ``flag`` values in rows where ``where`` holds."""
+    """Aggregate to the percent true among the non-null ``flag`` values that meet ``where``."""
     counted = flag if where is None else F.when(where, flag)
     return percent(F.count_if(counted), F.count(counted))
 

@@ -24,14 +24,16 @@ def merge_reviews(deliveries: DataFrame, processed: TableStore) -> None:
     first_copies = stage(first_per_key(admitted, ["recommendationid"], ["delivery_id"]))
     new = without_known_keys(first_copies, processed.read("reviews"), "recommendationid")
     rejected = checked.where("reason is not null").select(*deliveries.columns, "reason")
-    processed.commit(append={"reviews": new.select(*REVIEWS)}, replace={"rejected_reviews": rejected})
+    processed.commit(
+        append={"reviews": new.select(*REVIEWS)}, replace={"rejected_reviews": rejected}
+    )
 
 
 def upsert_games(snapshots: DataFrame, processed: TableStore) -> None:
     """Let each game's newest snapshot replace its whole row, or add it if the game is new.
 
-    The same commit lists each touched game's ``outcome`` in ``game_changes``, and puts the snapshots
-    that name no game in ``rejected_games``.
+    The same commit lists each touched game's ``outcome`` in ``game_changes``, and puts the
+    snapshots that name no game in ``rejected_games``.
     """
     current = processed.read("games")
     named = snapshots.where("app_id is not null")

@@ -80,4 +80,6 @@ def _reach(finished: DataFrame, hops: DataFrame, max_steps: int | None) -> DataF
         finished = finished.union(arrivals)
         onward = hops.selectExpr("_stretch as ahead", "ahead as further", "span as further_span")
         doubled = hops.join(onward, "ahead")
-        hops = materialize(doubled.selectExpr("_stretch", "further ahead", "span + further_span span"))
+        hops = materialize(
+            doubled.selectExpr("_stretch", "further ahead", "span + further_span span")
+        )

@@ -94,7 +94,9 @@ def fit_logistic(
     start[0] = math.log(positive_share / (1 - positive_share))
 
     if group is None:
-        beta, effects = _newton(lambda _: design.withColumn("effect", F.lit(0.0)), None, start, penalty)
+        beta, effects = _newton(
+            lambda _: design.withColumn("effect", F.lit(0.0)), None, start, penalty
+        )
     else:
         # Start from each group's own log odds, pulled towards the overall ones as the penalty will.
         prior = penalty / (1 - positive_share), penalty / positive_share
@@ -193,9 +195,9 @@ def fit_group_slopes(counts: DataFrame, group: str, penalty: float = 1.0) -> Dat
     """Fit a separate logistic line, ``intercept`` and ``slope``, to each group.
 
     ``counts`` is a materialized table of ``n`` rows, ``n_pos`` of them positive, per group and
-    ``x``; every group needs both labels. Each fit minimizes its summed log loss plus ``penalty`` / 2
-    times the squared slope. All groups take their Newton steps together, one aggregation per step,
-    and drop out as they converge, so no group has to fit in a task.
+    ``x``; every group needs both labels. Each fit minimizes its summed log loss plus ``penalty`` /
+    2 times the squared slope. All groups take their Newton steps together, one aggregation per
+    step, and drop out as they converge, so no group has to fit in a task.
     """
     # The line is level + slope * (x - centre), which keeps its two parameters nearly independent.
     active = materialize(
@@ -205,7 +207,11 @@ def fit_group_slopes(counts: DataFrame, group: str, penalty: float = 1.0) -> Dat
             F.expr("ln(sum(n_pos) / sum(n - n_pos)) as level"),
         )
         .selectExpr(
-            "*", "0D as slope", "level as best_level", "0D as best_slope", "double('inf') as best_loss"
+            "*",
+            "0D as slope",
+            "level as best_level",
+            "0D as best_slope",
+            "double('inf') as best_loss",
         )
     )
     state, finished = active.columns, []
@@ -244,7 +250,9 @@ def _step_lines(rows: DataFrame, state: list[str], penalty: float) -> DataFrame:
             "try_divide(h01 * g1 - h11 * g0, h00 * h11 - h01 * h01) as d_level",
             "try_divide(h01 * g0 - h00 * g1, h00 * h11 - h01 * h01) as d_slope",
         )
-        .selectExpr("*", f"loss <= best_loss * (1 + {_LOSS_NOISE}D) and d_slope is not null as fell")
+        .selectExpr(
+            "*", f"loss <= best_loss * (1 + {_LOSS_NOISE}D) and d_slope is not null as fell"
+        )
         .selectExpr(
             group,
             "centre",

@@ -117,7 +117,7 @@ def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -
         return f"int((({size}) * {factor.numerator}L + {carry}) div {factor.denominator})"
 
     def with_keys(rows: DataFrame, title: str, *carried: str) -> DataFrame:
-        """Project titles for a listed title of ``size``, with that many characters ``unmatched``."""
+        """Give each title the keys for a listed title of ``size`` and so many ``unmatched``."""
         parts = f"least({most_unmatched} div {_WIDEST_RADIUS + 1} + 1, {_MOST_PARTS})"
         key = f"xxhash64(size, kept, {title}_print & kept) as key"
         return (
@@ -136,12 +136,12 @@ def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -
     )
 
     own, both = "length(expected)", "length(expected) + size"
-    partner_sizes = f"sequence({times(own, 1 / longest_partner, True)}, {times(own, longest_partner)})"
+    shortest, longest = times(own, 1 / longest_partner, upward=True), times(own, longest_partner)
     probes = (
         wanted.repartition(tasks, "expected")
         .withColumn("expected_print", _fingerprint("expected"))
-        .withColumn("size", F.explode(F.expr(partner_sizes)))
-        .withColumn("unmatched", F.expr(f"{both} - 2 * {times(both, ratio / 2, True)}"))
+        .withColumn("size", F.explode(F.expr(f"sequence({shortest}, {longest})")))
+        .withColumn("unmatched", F.expr(f"{both} - 2 * {times(both, ratio / 2, upward=True)}"))
     )
     return (
         with_keys(probes, "expected", "expected_print", "unmatched")

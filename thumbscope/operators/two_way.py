@@ -35,7 +35,9 @@ def level_effects(
     and the ``total`` of its outcomes. Effects average 0, weighted by rows, within each set of
     levels that groups link together.
     """
-    cells = cells.selectExpr(f"{group} as grp", f"{level} as lvl", "double(n) n", "double(total) total")
+    cells = cells.selectExpr(
+        f"{group} as grp", f"{level} as lvl", "double(n) n", "double(total) total"
+    )
     levels = cells.select("lvl").distinct().orderBy("lvl").limit(max_direct_levels + 1).toArrow()
     if 0 < levels.num_rows <= max_direct_levels:
         effects = _solve_directly(cells, levels)

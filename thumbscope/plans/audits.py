@@ -50,7 +50,7 @@ def reconcile_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def replay_audit(deliveries: DataFrame) -> DataFrame:
-    """Count per game the rows that keep-first deduplication keeps, drops, and drops although changed.
+    """Count per game the rows that deduplication keeps, drops, and drops although they changed.
 
     Equal copies collapse into one *version* before any shuffle, and the texts go no further.
     """
@@ -84,7 +84,9 @@ def field_census(lines: DataFrame) -> DataFrame:
             chosen = f"map_filter({block}, (k, v) -> v is null)" if of_null_values else block
             return f"coalesce(map_keys({chosen}), array())"
 
-        return F.expr(f"array_union({keys('top')}, transform({keys('author')}, k -> 'author.' || k))")
+        return F.expr(
+            f"array_union({keys('top')}, transform({keys('author')}, k -> 'author.' || k))"
+        )
 
     line = strip(F.col("line"))
     blocks = review_records(lines).select(

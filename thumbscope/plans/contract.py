@@ -162,7 +162,9 @@ def check_row_counts(reviews: DataFrame, games: DataFrame, cap: int = SAMPLE_CAP
 def _excess(games: DataFrame) -> Column:
     if not set(TOTALS) <= set(games.columns):
         return F.lit(0)
-    positive, negative, overall = (f"coalesce(try_cast({name} as decimal(20)), 0)" for name in TOTALS)
+    positive, negative, overall = (
+        f"coalesce(try_cast({name} as decimal(20)), 0)" for name in TOTALS
+    )
     return F.expr(f"{positive} + {negative} - {overall}")
 
 
@@ -240,7 +242,9 @@ class RowChecker:
         """Add ``has_null_key``, ``is_orphan``, ``out_of_range`` and the hard faults' ``reason``."""
         null_keys = {f"null_{name}": F.col(name).isNull() for name in REVIEW_RULES.filled}
         is_orphan = F.col("app_id").isNotNull() & F.col("_is_known").isNull()
-        faults = (F.when(found, name) for name, found in (null_keys | {"orphan": is_orphan}).items())
+        faults = (
+            F.when(found, name) for name, found in (null_keys | {"orphan": is_orphan}).items()
+        )
         return self._games.join(reviews, "left").select(
             *reviews.columns,
             reduce(or_, null_keys.values()).alias("has_null_key"),

@@ -111,7 +111,9 @@ def rate_by_library(reviews: DataFrame) -> DataFrame:
 
 def profile_privacy(reviews: DataFrame) -> DataFrame:
     """Count the reviews that an analysis of library size keeps and those that it has to exclude."""
-    n_public, n_private = F.count_if(m.has_public_profile()), F.expr("count_if(num_games_owned = 0)")
+    n_public, n_private = F.count_if(m.has_public_profile()), F.expr(
+        "count_if(num_games_owned = 0)"
+    )
     return reviews.agg(
         F.count("*").alias("n_reviews"),
         n_public.alias("n_public"),

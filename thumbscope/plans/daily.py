@@ -1,4 +1,4 @@
-"""Sentiment over time: daily series, sustained dips and anomalous waves of negative reviews.
+"""Sentiment over time: daily series and sustained dips.
 
 Reviews are first reduced to one row per game and UTC day. The windows that follow run over one
 game's days, which the calendar bounds however many reviews the game has.
@@ -6,8 +6,6 @@ game's days, which the calendar bounds however many reviews the game has.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +48,11 @@ def daily_rate_of_game(reviews: DataFrame, app_id: int | None = None) -> DataFra
 
 def daily_span(series: DataFrame) -> DataFrame:
     """Tell how far each game's series reaches and how low it falls."""
-    return series.groupBy("app_id").agg(*_extent(), F.min("rate").alias("lowest_rate"))
+    return series.groupBy("app_id").agg(*day_span(), F.min("rate").alias("lowest_rate"))
 
 
-def _extent() -> list[Column]:
+def day_span() -> list[Column]:
+    """Aggregate days to their ``first_day``, ``last_day`` and number ``n_days``."""
     return [
         F.min("review_day").alias("first_day"),
         F.max("review_day").alias("last_day"),
@@ -62,7 +61,7 @@ def _extent() -> list[Column]:
 
 
 def sentiment_dips(series: DataFrame) -> DataFrame:
-    """Find the unbroken runs of low days, and whether the series shows the days before and after."""
+    """Find the unbroken runs of low days, and whether the series has days before and after."""
     in_order = Window.partitionBy("app_id").orderBy("review_day")
     return (
         series.withColumns(
@@ -74,7 +73,7 @@ def sentiment_dips(series: DataFrame) -> DataFrame:
         .where("is_low")
         .groupBy("app_id", "dip")
         .agg(
-            *_extent(),
+            *day_span(),
             F.sum("n_reviews").alias("n_reviews"),
             F.min("rate").alias("lowest_rate"),
             (F.col("dip") > 0).alias("has_baseline"),
@@ -82,111 +81,3 @@ def sentiment_dips(series: DataFrame) -> DataFrame:
         )
         .drop("dip")
     )
-
-
-@dataclass(frozen=True)
-class WaveRules:
-    """What it takes for a stretch of days to count as a wave, and for a wave to be a bomb."""
-
-    day_z: float = 2.0
-    quiet_days_bridged: int = 2
-    wave_z: float = 5.0
-    min_drop_points: float = 15.0
-    min_excess_negatives: float = 15.0
-    min_baseline_days: int = 7
-    min_baseline_reviews: int = 30
-
-
-def review_waves(reviews: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
-    """Find the waves of negative reviews that a game's own ordinary days cannot explain.
-
-    A day is *raised* if it and its neighbours have too many negative reviews for the game. The
-    first estimate of the ordinary share weighs all days alike, so a flood of reviews barely moves
-    it; the second leaves out the days that the first found raised, and measures how much ordinary
-    days vary beyond chance. Raised days that lie close together form a wave, which is kept if it is
-    large and far beyond chance by a likelihood-ratio test against the game's other days.
-
-    A wave is a *bomb* (``is_bomb``) only if enough ordinary history precedes it. One that was
-    already under way when the collection starts is reported without that claim.
-    """
-    days = daily_counts(reviews.where("voted_up is not null")).selectExpr(
-        "app_id", "review_day", "unix_date(review_day) as day", "n_voted as n", "n_voted - n_up neg"
-    )
-    game = Window.partitionBy("app_id")
-    in_order = game.orderBy("day")
-
-    def is_raised(share: Column, dispersion: Column) -> Column:
-        n, neg = (F.sum(c).over(in_order.rangeBetween(-1, 1)) for c in ("n", "neg"))
-        margin = rules.day_z * F.sqrt(dispersion * n * share * (1 - share))
-        return (neg > n * share + margin) & (F.col("neg") > F.col("n") * share)
-
-    def over_days(unless: str, value: Column, window: Window = game) -> Column:
-        return F.sum(F.when(~F.col(unless), value).otherwise(0)).over(window)
-
-    n, neg, share, one = F.col("n"), F.col("neg"), F.col("share"), F.lit(1)
-    pearson = F.pow(neg - n * share, 2) / (n * share * (1 - share))
-    dispersion = F.greatest(F.try_divide(over_days("rough", pearson), over_days("rough", one)), one)
-    raised_day, reach = F.when(F.col("raised"), F.col("day")), rules.quiet_days_bridged + 1
-    previous, following = in_order.rangeBetween(-reach, -1), in_order.rangeBetween(1, reach)
-    is_bridged = F.min(raised_day).over(following) - F.max(raised_day).over(previous) <= reach
-    waves = (
-        days.withColumn("rough", is_raised(F.avg(neg / n).over(game), one))
-        .withColumn("share", (over_days("rough", neg) + 0.5) / (over_days("rough", n) + 1))
-        .withColumn("dispersion", dispersion)
-        .withColumn("raised", is_raised(share, F.col("dispersion")))
-        .withColumns(
-            {
-                "in_wave": F.col("raised") | F.coalesce(is_bridged, F.lit(False)),
-                "is_onset": F.col("raised") & F.max(raised_day).over(previous).isNull(),
-            }
-        )
-        .withColumns(
-            {
-                "wave": F.count_if("is_onset").over(in_order),
-                "base_n": over_days("in_wave", n),
-                "base_neg": over_days("in_wave", neg),
-                "base_days": over_days("in_wave", one),
-                "n_before": over_days("in_wave", n, in_order),
-                "days_before": over_days("in_wave", one, in_order),
-            }
-        )
-        .where(f"in_wave and base_n >= {rules.min_baseline_reviews}")
-        .groupBy("app_id", "wave", "base_n", "base_neg", "base_days", "dispersion")
-        .agg(
-            *_extent(),
-            *(F.sum(c).alias(c) for c in ("n", "neg")),
-            *(F.min(c).alias(c) for c in ("n_before", "days_before")),
-            F.expr("max_by(review_day, (neg - n * share, -day)) as peak_day"),
-        )
-    )
-    return _judge_waves(waves, rules)
-
-
-def _judge_waves(waves: DataFrame, rules: WaveRules) -> DataFrame:
-    def log_likelihood(k: str, n: str) -> str:
-        terms = (f"if({c} > 0, {c} * ln({c} / ({n})), 0)" for c in (f"({k})", f"({n} - ({k}))"))
-        return f"({' + '.join(terms)})"
-
-    apart = f"{log_likelihood('neg', 'n')} + {log_likelihood('base_neg', 'base_n')}"
-    together = log_likelihood("neg + base_neg", "n + base_n")
-    has_history = (
-        f"days_before >= {rules.min_baseline_days} and n_before >= {rules.min_baseline_reviews}"
-    )
-    return waves.selectExpr(
-        "app_id",
-        "first_day",
-        "last_day",
-        "peak_day",
-        "n_days",
-        "n as n_reviews",
-        "neg as n_negative",
-        "neg - n * (base_neg / base_n) as excess_negative",
-        "100D * (n - neg) / n as rate",
-        "100D * (base_n - base_neg) / base_n as baseline_rate",
-        "(n / n_days) / (base_n / base_days) as volume_ratio",
-        f"sqrt(greatest(2 * ({apart} - {together}), 0) / dispersion) as z",
-        f"{has_history} as is_bomb",
-    ).where(
-        f"z >= {rules.wave_z} and baseline_rate - rate >= {rules.min_drop_points}"
-        f" and excess_negative >= {rules.min_excess_negatives}"
-    )

@@ -35,7 +35,7 @@ _PERCENT = 100.0
 
 
 def _named(gaps: DataFrame, statistic: str, **sides: str) -> DataFrame:
-    """Give the sides of a gap table, ``true`` and ``false``, the names that they have in a finding."""
+    """Give the ``true`` and ``false`` sides of a gap table their names in a finding."""
     return gaps.selectExpr(
         "app_id",
         *(f"n_{side} as n_{name}" for name, side in sides.items()),
@@ -107,14 +107,16 @@ def consistency(gaps: DataFrame, *by: str) -> DataFrame:
 
 
 def all_gaps(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
-    """Return every ``finding``'s ``gap`` in each qualifying game, with the ``smaller_side``'s size."""
+    """Return each ``finding``'s ``gap`` and ``smaller_side`` in every game that qualifies."""
     tables = {finding: gaps_of(reviews, min_per_side) for finding, gaps_of in FINDINGS.items()}
     return union_all(
         gaps.select(
             F.lit(finding).alias("finding"),
             "app_id",
             "gap",
-            F.least(*(name for name in gaps.columns if name.startswith("n_"))).alias("smaller_side"),
+            F.least(*(name for name in gaps.columns if name.startswith("n_"))).alias(
+                "smaller_side"
+            ),
         )
         for finding, gaps in tables.items()
     )
@@ -200,7 +202,9 @@ def playtime_steps(
     matters, its step stands out from those at the others.
     """
     played, cut = F.col("playtime_at_review"), F.col("contrast").cast("int")
-    sides = {str(at): F.when(played.between(at - width, at + width - 1), played < at) for at in cuts}
+    sides = {
+        str(at): F.when(played.between(at - width, at + width - 1), played < at) for at in cuts
+    }
     near = reviews.where(played.between(min(cuts) - width, max(cuts) + width - 1))
     return pooled_vs_within(near, sides).select(
         cut.alias("cut_minutes"),

@@ -69,7 +69,9 @@ def rank_correlations(reviews: DataFrame, games: DataFrame) -> DataFrame:
 def rate_by_catalog_segment(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each genre's, price tier's and tag's rate: pooled, and as the median of its games."""
     entries = first_per_key(
-        catalog.select("app_id", "entry_no", "genre", "price_tier", "tags"), ["app_id"], ["entry_no"]
+        catalog.select("app_id", "entry_no", "genre", "price_tier", "tags"), ["app_id"], [
+            "entry_no"
+        ]
     )
     dimensions = {
         "genre": {"segments": F.array("genre")},

@@ -91,7 +91,7 @@ def _compare_titles(catalog: DataFrame, titles: DataFrame, how: str) -> DataFram
 
 
 def score_name_pairs(catalog: DataFrame, responses: DataFrame) -> DataFrame:
-    """Compare each entry with every listing that landed for its id: ``ratio`` and ``is_edition``."""
+    """Compare each entry with every listing that landed for its id."""
     titles = _store_titles(responses).withColumn("actual", normalize_title(F.col("actual_name")))
     listed = materialize(titles).where("actual_name is not null")
     compared = _compare_titles(catalog, listed, "inner")

@@ -107,7 +107,9 @@ def evaluate(fit: HeldOutFit) -> DataFrame:
         F.count_if("is_test").alias("n_test"),
         _majority_share(F.count_if(is_pos), F.count_if(~is_pos)).alias("baseline"),
     )
-    auc = roc_auc(materialize(score(fit.model, fit.rows.where("is_test"))), F.col("log_odds"), is_pos)
+    auc = roc_auc(
+        materialize(score(fit.model, fit.rows.where("is_test"))), F.col("log_odds"), is_pos
+    )
     odds = {
         f"odds_{FEATURES[feature]}": F.when(F.col("auc").isNotNull(), ratio)
         for feature, ratio in _odds(fit.model).items()
@@ -195,7 +197,7 @@ def playtime_slope_by_game(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE)
 
 
 def language_effects(reviews: DataFrame) -> DataFrame:
-    """Give each language's rate as it is, and net of the mix of games that its community reviews."""
+    """Give each language's rate as it is, and net of the mix of games that it reviews."""
     cells = materialize(vote_counts(reviews.where("voted_up is not null"), "app_id", "language"))
     outcomes = cells.selectExpr("app_id", "language", "n_voted as n", "100D * n_up as total")
     overall = cells.agg(percent(F.sum("n_up"), F.sum("n_voted"))).scalar()

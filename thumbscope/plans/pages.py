@@ -44,7 +44,7 @@ SENT_FIELDS = REVIEW_FIELDS | {"timestamp_created": Field("timestamp_created", W
 
 
 def _parse_pages(pages: DataFrame, review_schema: str, **extra: Field) -> DataFrame:
-    """Replace ``body`` by ``is_readable``, ``next_cursor``, the ``extra`` fields and ``_reviews``."""
+    """Replace ``body`` by ``is_readable``, ``next_cursor``, ``_reviews`` and ``extra`` fields."""
     fields = {
         "next_cursor": Field("cursor", TEXT),
         "_reviews": Field("reviews", Kind(f"array<{review_schema}>")),
@@ -81,7 +81,7 @@ def cursor_answers(pages: DataFrame) -> DataFrame:
 
 
 def last_page_reason(page_size: int = PAGE_SIZE) -> Column:
-    """Say why an outlined page is the last one: ``empty``, ``short`` or ``no_cursor``; else null."""
+    """Say why an outlined page is the last: ``empty``, ``short`` or ``no_cursor``; else null."""
     return (
         F.when(F.col("n_reviews") == 0, "empty")
         .when(F.col("n_reviews") < page_size, "short")
@@ -144,7 +144,8 @@ def _with_cap(walk: DataFrame, in_order: Window, cap: int) -> DataFrame:
 def cut_runs(pages: DataFrame, cap: int = SAMPLE_CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut each game's run to the pages up to its first stop, with ``n_taken`` and ``stop_reason``.
 
-    A run stops at the ``cap``, at a last page, or before a request whose cursor it has ``repeated``.
+    A run stops at the ``cap``, at a last page, or before a request whose cursor it has
+    ``repeated``.
     """
     run = ["app_id", "run_id"]
     within_reach = top_per_group(
@@ -201,7 +202,9 @@ def walk_cursors(
     successors = walked.selectExpr("app_id", "source as target", "step_no as next_step")
     end_reason = F.coalesce(
         last_page_reason(page_size),
-        F.expr("case when next_step is null then 'missing' when next_step <= step_no then 'loop' end"),
+        F.expr(
+            "case when next_step is null then 'missing' when next_step <= step_no then 'loop' end"
+        ),
     )
     steps = walked.join(successors, ["app_id", "target"], "left").select(
         "app_id",

@@ -26,7 +26,7 @@ def _resume_cursor() -> Column:
 
 
 def pending_work(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Say for each catalog entry whether the next fetch will ``skip``, ``resume`` or ``start`` it."""
+    """Say for each catalog entry whether the next fetch will skip, resume or start it."""
     records = manifest.select("app_id", "status", "last_cursor", "reviews_written")
     is_done, is_open = F.col("status") == DONE, F.col("status") == IN_PROGRESS
     is_known = F.coalesce(is_done | is_open, F.lit(False))
@@ -118,7 +118,7 @@ def page_progress(pages: DataFrame) -> DataFrame:
 
 
 def ingest_progress(verdicts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Work out where each game stands from one verdict per game and the page log, without a manifest."""
+    """Work out where each game stands from its verdict and the page log, without a manifest."""
     status = F.when(F.col("guard_status") != "ok", SKIPPED).otherwise(F.col("status"))
     return (
         verdicts.select("app_id", "name", "guard_status", "guard_ratio", "actual_name")
@@ -136,7 +136,7 @@ def status_counts(manifest: DataFrame) -> DataFrame:
 
 
 def metadata_documents(verified: DataFrame, responses: DataFrame, answers: DataFrame) -> DataFrame:
-    """Pair each verified game's whole listing with its first page's totals, as one JSON ``body``."""
+    """Pair each verified game's whole listing with its first page's totals in a JSON ``body``."""
     summaries = answers.where("query_summary is not null").select("app_id", "query_summary")
     halves = verified_listings(verified, responses).join(summaries, "app_id")
     body = F.concat(

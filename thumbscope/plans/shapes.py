@@ -33,8 +33,10 @@ REPORTED_PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def length_tally(reviews: DataFrame) -> DataFrame:
-    """Tally review length by ``voted_up``. Unlike other tallies, it keeps the rows without a vote."""
-    return reviews.groupBy("voted_up", m.review_length().alias("value")).agg(F.count("*").alias("n"))
+    """Tally review length by ``voted_up``. Unlike other tallies, it keeps rows without a vote."""
+    return reviews.groupBy("voted_up", m.review_length().alias("value")).agg(
+        F.count("*").alias("n")
+    )
 
 
 def after_tally(reviews: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def _voted(counts: DataFrame) -> DataFrame:
 
 
 def _by_sentiment(counts: DataFrame, below: int, above: int) -> DataFrame:
-    """Give each class's ``n``, ``median``, and its ``n_low`` below and ``n_high`` above the limits."""
+    """Give each class's ``n`` and ``median``, and ``n_low`` and ``n_high`` beyond the limits."""
     marked = _voted(counts).selectExpr(
         "*", f"if(value < {below}, n, 0) as n_low", f"if(value > {above}, n, 0) as n_high"
     )

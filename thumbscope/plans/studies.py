@@ -30,7 +30,9 @@ def _consistency(gaps: DataFrame, *extra: str) -> DataFrame:
 def _early_access(reviews: DataFrame, games_counted: str) -> DataFrame:
     contrast = findings.pooled_contrast(reviews, F.col("written_during_early_access"))
     return contrast.selectExpr(
-        "rate_true as early_rate", "rate_false as other_rate", f"{games_counted} as comparable_games"
+        "rate_true as early_rate",
+        "rate_false as other_rate",
+        f"{games_counted} as comparable_games",
     )
 
 
@@ -78,7 +80,9 @@ def refund_window(reviews: DataFrame) -> Study:
         lambda: shapes.refunder_tally(reviews),
     )
     under = m.in_refund_window()
-    rates = corpus.pooled_rates(reviews, overall_rate=F.lit(True), under_rate=under, over_rate=~under)
+    rates = corpus.pooled_rates(
+        reviews, overall_rate=F.lit(True), under_rate=under, over_rate=~under
+    )
     return Study(
         side_by_side(rates, _consistency(gaps), refund_profile(reviews, refunders)),
         {
@@ -190,7 +194,7 @@ def report_facts(reviews: DataFrame) -> DataFrame:
 
 
 def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
-    """Compute the numbers behind the report's five figures, one row per ``figure`` and ``label``."""
+    """Compute the numbers behind the report's five figures, by ``figure`` and ``label``."""
 
     def rates(table: DataFrame, label: str) -> DataFrame:
         return table.selectExpr(f"string({label}) as label", "rate as value")

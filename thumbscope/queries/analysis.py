@@ -9,7 +9,7 @@ from thumbscope.jobs.analyse import deliver
 from thumbscope.operators.ranks import with_mid_ranks
 from thumbscope.operators.summaries import stack
 from thumbscope.operators.within_group import rank_gaps
-from thumbscope.plans import corpus, daily, findings, games, shapes, studies
+from thumbscope.plans import corpus, daily, findings, games, shapes, studies, waves
 from thumbscope.runtime import materialize, new_run_folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table, read_tables
@@ -199,7 +199,7 @@ def sentiment_dips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bomb_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the waves of negative reviews that are anomalous for their game."""
-    return daily.review_waves(_reviews(spark, data_dir))
+    return waves.review_waves(_reviews(spark, data_dir))
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def score_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide whether each catalog entry's id is the expected game, and keep those games' listings."""
+    """Decide whether each catalog entry's id is the expected game, and keep those listings."""
     landed = Landed.read(spark, data_dir)
     verdicts = identity.guard(landed.catalog, landed.responses)
     listings = identity.verified_listings(identity.verified_games(verdicts), landed.responses)
@@ -133,7 +133,9 @@ def manifest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the raw files hold at least as many reviews as the manifest has counted."""
-    return audits.reconcile_manifest(*read_tables(spark, data_dir, "fetch_manifest", "review_lines"))
+    return audits.reconcile_manifest(
+        *read_tables(spark, data_dir, "fetch_manifest", "review_lines")
+    )
 
 
 def append_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

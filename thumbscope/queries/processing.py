@@ -220,7 +220,7 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything: finish the stopped fetch, clean and publish, and compute the headline values."""
+    """Run everything: finish the stopped fetch, clean, publish and compute the headline values."""
     raw = RawStore(spark, new_run_folder(spark, "raw"))
     raw.add_archive(*read_tables(spark, data_dir, "review_lines", "metadata_docs"))
     raw.save_manifest(read_table(spark, data_dir, "fetch_manifest"))

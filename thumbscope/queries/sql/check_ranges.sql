@@ -1,5 +1,6 @@
 WITH bounds(table_name, column_name, high) AS (
-    VALUES ('staged_reviews', 'weighted_vote_score', 1), ('staged_reviews', 'playtime_forever', NULL),
+    VALUES ('staged_reviews', 'weighted_vote_score', 1),
+           ('staged_reviews', 'playtime_forever', NULL),
            ('staged_reviews', 'playtime_at_review', NULL), ('staged_reviews', 'votes_up', NULL),
            ('staged_reviews', 'votes_funny', NULL), ('staged_reviews', 'comment_count', NULL),
            ('staged_games', 'review_score', 9), ('staged_games', 'metacritic_score', 100),

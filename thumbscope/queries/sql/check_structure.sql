@@ -1,6 +1,7 @@
 WITH review_cells AS (
     SELECT app_id, recommendationid, language, review, voted_up, timestamp_created,
-           if(isnan(weighted_vote_score), NULL, weighted_vote_score) AS weighted_vote_score, steamid,
+           if(isnan(weighted_vote_score), NULL, weighted_vote_score) AS weighted_vote_score,
+           steamid,
            num_games_owned, playtime_forever, playtime_at_review
     FROM staged_reviews
 ), game_cells AS (

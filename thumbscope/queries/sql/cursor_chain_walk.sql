@@ -7,11 +7,13 @@ WITH RECURSIVE answers AS (
     UNION ALL
     SELECT a.*, list_append(w.requested, a.request_cursor)
     FROM walk w JOIN answers a ON a.app_id = w.app_id AND a.request_cursor = w.next_cursor
-    WHERE w.n_reviews >= 80 AND w.next_cursor != '' AND NOT list_contains(w.requested, w.next_cursor)
+    WHERE w.n_reviews >= 80 AND w.next_cursor != ''
+      AND NOT list_contains(w.requested, w.next_cursor)
 )
 SELECT app_id, len(requested)::INTEGER AS step_no, page_id, n_reviews, next_cursor,
        CASE WHEN n_reviews = 0 THEN 'empty' WHEN n_reviews < 80 THEN 'short'
             WHEN coalesce(next_cursor, '') = '' THEN 'no_cursor'
             WHEN list_contains(requested, next_cursor) THEN 'loop'
-            WHEN len(requested) = count(*) OVER (PARTITION BY app_id) THEN 'missing' END AS end_reason
+            WHEN len(requested) = count(*) OVER (PARTITION BY app_id) THEN 'missing'
+       END AS end_reason
 FROM walk

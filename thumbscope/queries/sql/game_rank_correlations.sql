@@ -1,5 +1,6 @@
 WITH cases(factor, basis) AS (
-    VALUES ('price', 'sample'), ('price', 'population'), ('critic', 'sample'), ('critic', 'population')
+    VALUES ('price', 'sample'), ('price', 'population'),
+           ('critic', 'sample'), ('critic', 'population')
 ), pairs AS (
     SELECT factor, basis, x, y
     FROM (

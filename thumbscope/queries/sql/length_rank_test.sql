@@ -13,7 +13,8 @@ WITH ranked AS (
 ), integrated AS (
     -- The normal tail beyond |z| by Simpson's rule, as there is no error function to call.
     SELECT *, 40 / (abs(z) + 4) / 4000 AS h, h / 3 / sqrt(2 * pi()) * list_sum(list_transform(
-        range(4001), lambda i: if(i % 4000 = 0, 1, 2 + 2 * (i % 2)) * exp(-pow(abs(z) + i * h, 2) / 2)
+        range(4001),
+        lambda i: if(i % 4000 = 0, 1, 2 + 2 * (i % 2)) * exp(-pow(abs(z) + i * h, 2) / 2)
     )) AS tail
     FROM tested
 )

@@ -4,7 +4,8 @@ WITH r AS {{parts/measured_reviews}}, flagged(contrast, flag, app_id, score) AS
     UNION ALL SELECT 'refunded', refunded, app_id, score FROM r
     UNION ALL SELECT 'free_copy', received_for_free, app_id, score FROM r
 ), pooled AS (
-    SELECT contrast, avg(score) FILTER (flag) AS rate_true, avg(score) FILTER (NOT flag) AS rate_false
+    SELECT contrast, avg(score) FILTER (flag) AS rate_true,
+           avg(score) FILTER (NOT flag) AS rate_false
     FROM flagged GROUP BY contrast
 ), per_game AS (
     SELECT contrast, least(count(*) FILTER (flag), count(*) FILTER (NOT flag)) >= 30 AS comparable,

@@ -3,7 +3,8 @@ WITH checked AS (
            s.app_id IS NULL OR recommendationid IS NULL OR language IS NULL AS null_key,
            s.app_id IS NOT NULL AND g.app_id IS NULL AS orphan,
            (NOT isnan(weighted_vote_score) AND weighted_vote_score NOT BETWEEN 0 AND 1)
-               OR least(playtime_forever, playtime_at_review, votes_up, votes_funny, comment_count) < 0
+               OR least(playtime_forever, playtime_at_review, votes_up, votes_funny,
+                        comment_count) < 0
                AS out_of_range
     FROM staged_reviews s LEFT JOIN games g ON g.app_id = s.app_id
 )

@@ -1,5 +1,6 @@
 WITH p AS {{parts/page_outlines}}, latest AS (
-    SELECT app_id, next_cursor AS last_cursor, n_reviews < 80 OR coalesce(next_cursor, '') = '' AS ends
+    SELECT app_id, next_cursor AS last_cursor,
+           n_reviews < 80 OR coalesce(next_cursor, '') = '' AS ends
     FROM p WHERE page IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY page_id DESC) = 1
 )

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT app_id, is_new, playtime_at_review < 120 AS under, 100 * voted_up::INTEGER::DOUBLE AS score
+    SELECT app_id, is_new, playtime_at_review < 120 AS under,
+           100 * voted_up::INTEGER::DOUBLE AS score
     FROM (
         SELECT *, false AS is_new FROM reviews
         UNION ALL BY NAME

@@ -7,9 +7,9 @@ so a logical file is made of pieces, which are read in this order:
 * ``reviews/<file name>`` and ``metadata/<file name>``: plain files that were put there by hand or
   by an earlier collector, along with its ``fetch_manifest.json``.
 * Then one piece per commit. A commit that touches few games writes a folder of text parts for each,
-  under ``review_files`` or ``metadata_files``. One that touches many packs their lines into Parquet,
-  under ``review_archive`` or ``metadata_archive``, so that the number of physical files follows the
-  volume of the data rather than the number of games.
+  under ``review_files`` or ``metadata_files``. One that touches many packs their lines into
+  Parquet, under ``review_archive`` or ``metadata_archive``, so that the number of physical files
+  follows the volume of the data rather than the number of games.
 
 No piece is changed once it is written, so a torn last line cannot swallow the next append.
 """
@@ -92,7 +92,7 @@ class RawStore:
         self._max_files = max_files_per_commit
 
     def review_lines(self) -> DataFrame:
-        """Read every review file as ``file_name``, ``line`` and a ``line_id`` that sorts in order."""
+        """Read the review files as ``file_name``, ``line`` and a ``line_id`` to sort by."""
         # Spark names a part part-<task>-<job>.c<file of that task>.txt.
         part_no = """
             bigint(split_part(_metadata.file_name, '-', 2)) * 1000000

@@ -40,7 +40,7 @@ def _first_sightings(
 
 
 def deduplicate(deliveries: DataFrame) -> StreamJob:
-    """Store the first copy of each review in ``reviews``, and rows without an id in ``quarantine``."""
+    """Store each review's first copy in ``reviews``, and rows without an id in ``quarantine``."""
 
     def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
         return {
@@ -86,7 +86,9 @@ def track_refund_gap(deliveries: DataFrame, published: DataFrame) -> StreamJob:
         gap = F.when(has_support(), rates["stat_false"] - rates["stat_true"])
         return {"seen": new.select(_REVIEW_ID), "sides": totals.withColumn("gap", gap)}
 
-    needed = deliveries.select("delivery_id", _REVIEW_ID, "app_id", "playtime_at_review", "voted_up")
+    needed = deliveries.select(
+        "delivery_id", _REVIEW_ID, "app_id", "playtime_at_review", "voted_up"
+    )
     return StreamJob(needed, rows_to_append, keyed={"sides": ["app_id"]})
 
 
@@ -97,7 +99,7 @@ def read_refund_gap(store: TableStore) -> DataFrame:
 
 
 def monitor_contract(deliveries: DataFrame, games: DataFrame) -> StreamJob:
-    """Sort arriving rows into ``admitted`` and ``quarantine``, counting ``faults`` per landing day."""
+    """Sort rows into ``admitted`` and ``quarantine``, counting ``faults`` per landing day."""
     checker = RowChecker(games)
 
     def rows_to_append(batch: DataFrame, _: TableStore) -> dict[str, DataFrame]:
