@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*$"
 _STRING_OR_WHOLE_NUMBER = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 _ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 # Unix seconds of the first and last second of the years 1 to 9999.
@@ -67,8 +67,8 @@ def with_json_object(frame: DataFrame, text: str, schema: str, name: str) -> Dat
     """Parse the column ``text`` into a column ``name``, which is null if the text is unreadable.
 
     ``schema`` is a map type, or a struct type with a string field ``_seal``. Nearly every row is
-    parsed and judged in one pass. After an error, which may be a tear or just a value of another
-    type, the row is judged again without a schema.
+    parsed and checked in one pass. After an error, which may be a tear or just a value of another
+    type, the row is checked again without a schema.
     """
     raw, parsed = F.col(text), F.col("_sealed")
     value = F.when(parsed["error"].isNull(), F.when(_has_seal(parsed, raw), parsed["values"][0]))
@@ -86,17 +86,22 @@ def _identifier(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(_STRING_OR_WHOLE_NUMBER), value.cast("string"))
 
 
+def _as_number(digits: Column, sql_type: str) -> Column:
+    """Cast only what is written like a JSON number; Spark would also take "NaN" and "1d"."""
+    return F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast(sql_type))
+
+
 def _whole_number(digits: Column) -> Column:
-    exact = digits.try_cast("decimal(38,19)")
+    exact = _as_number(digits, "decimal(38,19)")
     return F.coalesce(digits.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
 def _real_number(digits: Column) -> Column:
-    return F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast("double"))
+    return _as_number(digits, "double")
 
 
 def _instant(digits: Column) -> Column:
-    seconds = digits.try_cast("decimal(18,6)")
+    seconds = F.coalesce(digits.try_cast("bigint"), _real_number(digits))
     return F.when(seconds.between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
 
 

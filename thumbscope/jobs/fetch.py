@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,8 @@ def run_fetch(
     _, walk = run_together(
         raw.spark, open_games, lambda: materialize(walk_to_cap(answers, starts, cap))
     )
-    raw.append_batches(bodies_of(landed.pages, walk), "step_no", with_review_lines)
+    taken_lines = partial(with_review_lines, at_most="n_taken")
+    raw.append_batches(bodies_of(landed.pages, walk), "step_no", taken_lines)
     if on_reviews_stored is not None:
         on_reviews_stored()
     raw.save_manifest(progress.record_walk(opened, walk, _now()))

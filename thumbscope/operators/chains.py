@@ -28,10 +28,12 @@ def follow_chains(links: DataFrame, by: str, max_steps: int | None = None) -> Da
     starts = placed.where("is_start").selectExpr("_stretch", "0L as before", "_links_left as span")
     bridges = materialize(_bridges(placed, by))
     finished = _reach(starts.selectExpr("_stretch", "span as steps"), bridges, max_steps)
-    # A chain enters a stretch at most twice: a second entry closes a loop.
-    entries = starts.union(finished.join(bridges, "_stretch").select("ahead", "steps", "span"))
+    crossings = finished.join(bridges, "_stretch").selectExpr(
+        "ahead as _stretch", "steps as before", "span"
+    )
+    # A chain enters a stretch at most twice, as a second entry closes a loop.
     steps = (
-        placed.join(entries, "_stretch")
+        placed.join(starts.unionByName(crossings), "_stretch")
         .where("_links_left <= span")
         .selectExpr(*links.columns, "before + span - _links_left + 1 as step_no")
     )
@@ -77,9 +79,9 @@ def _reach(finished: DataFrame, hops: DataFrame, max_steps: int | None) -> DataF
         )
         if arrivals.isEmpty():
             return finished
-        finished = finished.union(arrivals)
+        finished = finished.unionByName(arrivals)
         onward = hops.selectExpr("_stretch as ahead", "ahead as further", "span as further_span")
-        doubled = hops.join(onward, "ahead")
-        hops = materialize(
-            doubled.selectExpr("_stretch", "further ahead", "span + further_span span")
+        doubled = hops.join(onward, "ahead").selectExpr(
+            "_stretch", "further as ahead", "span + further_span as span"
         )
+        hops = materialize(doubled)

@@ -1,0 +1,62 @@
+"""Join keys under which 64-bit fingerprints that differ in few bits are sure to meet.
+
+A *projection* keeps some of the bits, so it is the same for two fingerprints if it drops all those
+in which they differ. The projections here form a covering family (Pagh, "Locality-sensitive hashing
+without false negatives", 2016). Each bit position has a vector, and projection ``v`` drops the
+positions whose vector is orthogonal to ``v``. Any ``r`` vectors are orthogonal to some non-zero
+``v`` of ``r + 1`` bits, so the first ``2 ** (r + 1) - 1`` projections cover every way to differ in
+``r`` bits, while each still keeps about half of the bits.
+
+For a wide radius the positions are first split into parts, one of which must hold few of the
+differences. That bounds the keys per row, at the price of more rows meeting by chance.
+"""
+
+from __future__ import annotations
+
+import random
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 64
+
+_RADIUS_PER_PART = 8
+# With this many parts no part has more bits than its projections cover, so any radius is safe.
+_MOST_PARTS = BITS // _RADIUS_PER_PART
+
+
+@cache
+def _projections() -> pa.Table:
+    """List the bits that each projection keeps: a fixed table of some 18,000 rows."""
+    numbers = range(1, 2 ** (_RADIUS_PER_PART + 1))
+    vectors = random.Random(0).sample(numbers, BITS)
+    kept = {v: sum((x & v).bit_count() % 2 << at for at, x in enumerate(vectors)) for v in numbers}
+    rows = []
+    for parts in range(1, _MOST_PARTS + 1):
+        for first in range(parts):
+            part = sum(1 << at for at in range(first, BITS, parts))
+            for v in numbers:
+                signed = int.from_bytes((kept[v] & part).to_bytes(BITS // 8), signed=True)
+                rows.append({"_parts": parts, "_from_radius": v.bit_length() - 1, "_kept": signed})
+    return pa.Table.from_pylist(rows)
+
+
+def with_covering_keys(
+    rows: DataFrame, fingerprint: str, radius: Column, widest_radius: Column
+) -> DataFrame:
+    """Repeat each row once per ``key``.
+
+    Two rows share a key if their fingerprints differ in no more bits than the ``radius`` of either,
+    provided that they agree on ``widest_radius``, which neither radius may exceed.
+    """
+    projections = F.broadcast(rows.sparkSession.createDataFrame(_projections()))
+    parts = F.least(F.floor(widest_radius / (_RADIUS_PER_PART + 1)) + 1, F.lit(_MOST_PARTS))
+    key = F.xxhash64("_kept", F.col(fingerprint).bitwiseAND(F.col("_kept")))
+    return (
+        rows.withColumns({"_parts": parts, "_radius": radius})
+        .join(projections, "_parts")
+        .where("_from_radius * _parts <= _radius")
+        .select(*rows.columns, key.alias("key"))
+    )

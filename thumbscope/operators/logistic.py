@@ -79,10 +79,10 @@ def fit_logistic(
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive for the optimum to be unique")
-    positive_share = training.agg(F.avg(label)).first()[0]
+    scales = fit_scales(training, [label, *features])
+    positive_share = scales.pop(label).mean
     if positive_share is None or not 0 < positive_share < 1:
         return None
-    scales = fit_scales(training, features)
     groups = [group] if group else []
     design = training.select(
         *groups,
@@ -104,7 +104,6 @@ def fit_logistic(
         effects = materialize(design.groupBy(group).agg((own - float(start[0])).alias("effect")))
         with repeated_lookup(design, effects, group) as with_effects:
             beta, effects = _newton(with_effects, effects, start, penalty)
-        effects = materialize(effects)
     intercept, *weights = beta.tolist()
     return LogisticModel(scales, intercept, dict(zip(features, weights)), group, effects)
 

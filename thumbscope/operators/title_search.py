@@ -6,35 +6,23 @@ ratio reaches a threshold. Three searches together overlook no best match:
 * Equal titles meet in an equi-join. Nothing beats them, so their search ends there.
 * Editions meet in an equi-join on word prefixes. The shortest edition has the highest ratio, so
   each prefix keeps just one.
-* Similar titles meet in an equi-join on *projections* of their fingerprints. Each character of a
-  title flips one of 64 bits, and the threshold leaves two titles only a few unmatched characters,
-  so their fingerprints differ in few bits. A projection that drops those is the same for both.
-
-The projections form a covering family (Pagh, "Locality-sensitive hashing without false negatives",
-2016). Each bit position has a vector, and projection ``v`` drops the positions whose vector is
-orthogonal to ``v``. Any ``r`` vectors are orthogonal to some non-zero ``v`` of ``r + 1`` bits, so
-the first ``2 ** (r + 1) - 1`` projections cover every way to differ in ``r`` bits. For long titles
-the positions are first split into parts, one of which must hold few of the differences.
+* Similar titles meet in an equi-join on keys of their fingerprints. Each character of a title flips
+  one bit, and the threshold leaves two titles only a few unmatched characters, so their
+  fingerprints differ in at most that many bits. Cheap bounds then thin the pairs before scoring.
 """
 
 from __future__ import annotations
 
-import random
 from fractions import Fraction
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions.titles import contained_ratio, title_ratio
+from thumbscope.operators.hamming import with_covering_keys
 from thumbscope.operators.selection import first_per_key
 from thumbscope.runtime import materialize_all, shuffle_partitions
 
-_FINGERPRINT_BITS = 64
-_WIDEST_RADIUS = 8
-# With this many parts no part has more bits than the widest radius, so no title is too long.
-_MOST_PARTS = _FINGERPRINT_BITS // _WIDEST_RADIUS
-
 
 def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
     """Return, per distinct ``expected`` title in ``wanted``, the best passing row of ``listed``.
@@ -42,8 +30,8 @@ def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> Data
     ``listed`` has a normalized ``actual`` title and a ``match_id``, the lowest of which wins a tie.
     The result adds the ``ratio``. Empty titles never match.
     """
-    if not 2 / 3 < threshold <= 1:
-        raise ValueError("the search is exact only for thresholds above 2/3")
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     expected, actual = F.col("expected"), F.col("actual")
     wanted, listed = materialize_all(
         wanted.select("expected").where("expected != ''").distinct(),
@@ -92,60 +80,37 @@ def _fingerprint(title: str) -> Column:
     )
 
 
-def _projections(spark: SparkSession) -> DataFrame:
-    """List the bits that each projection keeps: a fixed table of some 18,000 rows."""
-    numbers = range(1, 2 ** (_WIDEST_RADIUS + 1))
-    vectors = random.Random(0).sample(numbers, _FINGERPRINT_BITS)
-    kept = {v: sum((x & v).bit_count() % 2 << at for at, x in enumerate(vectors)) for v in numbers}
-    rows = []
-    for parts in range(1, _MOST_PARTS + 1):
-        for first in range(parts):
-            part = sum(1 << at for at in range(first, _FINGERPRINT_BITS, parts))
-            for v in numbers:
-                signed = int.from_bytes((kept[v] & part).to_bytes(8), signed=True)
-                rows.append({"parts": parts, "from_radius": v.bit_length() - 1, "kept": signed})
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
-
-
-def _similar_candidates(wanted: DataFrame, titles: DataFrame, ratio: Fraction) -> DataFrame:
-    """Return a small superset of the pairs whose ratio reaches the threshold ``ratio``."""
-    spark = wanted.sparkSession
-    projections, tasks = _projections(spark), shuffle_partitions(spark)
-
-    def times(size: str, factor: Fraction, upward: bool = False) -> str:
-        carry = factor.denominator - 1 if upward else 0
-        return f"int((({size}) * {factor.numerator}L + {carry}) div {factor.denominator})"
-
-    def with_keys(rows: DataFrame, title: str, *carried: str) -> DataFrame:
-        """Give each title the keys for a listed title of ``size`` and so many ``unmatched``."""
-        parts = f"least({most_unmatched} div {_WIDEST_RADIUS + 1} + 1, {_MOST_PARTS})"
-        key = f"xxhash64(size, kept, {title}_print & kept) as key"
-        return (
-            rows.withColumn("parts", F.expr(parts))
-            .join(projections, "parts")
-            .where("from_radius <= unmatched div parts")
-            .selectExpr(key, title, *carried)
-        )
+def _floor_times(count: str, factor: Fraction) -> str:
+    return f"int((({count}) * {factor.numerator}L) div {factor.denominator})"
+
+
+def _ceil_times(count: str, factor: Fraction) -> str:
+    return f"int((({count}) * {factor.numerator}L - 1) div {factor.denominator} + 1)"
 
-    longest_partner = (2 - ratio) / ratio
-    most_unmatched = times("size", longest_partner - 1)
-    listed = (
-        titles.repartition(tasks, "actual")
-        .withColumns({"actual_print": _fingerprint("actual"), "size": F.length("actual")})
-        .withColumn("unmatched", F.expr(most_unmatched))
-    )
+
+def _similar_candidates(wanted: DataFrame, titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return a small superset of the pairs whose ratio reaches the threshold.
+
+    A wanted title asks once for each ``size`` that a passing title can have, because the two sizes
+    fix how many characters may be ``unmatched``.
+    """
+    tasks = shuffle_partitions(wanted.sparkSession)
+    stretch = (2 - threshold) / threshold
+    most_unmatched = F.expr(_floor_times("size", stretch - 1))
+
+    def keyed(rows: DataFrame, title: str, size: str, unmatched: Column) -> DataFrame:
+        # Titles are few bytes that fan out to many keys, so they are spread out beforehand.
+        printed = rows.repartition(tasks, title).withColumn(f"{title}_print", _fingerprint(title))
+        sized = printed.withColumn("size", F.expr(size)).withColumn("unmatched", unmatched)
+        return with_covering_keys(sized, f"{title}_print", F.col("unmatched"), most_unmatched)
 
     own, both = "length(expected)", "length(expected) + size"
-    shortest, longest = times(own, 1 / longest_partner, upward=True), times(own, longest_partner)
-    probes = (
-        wanted.repartition(tasks, "expected")
-        .withColumn("expected_print", _fingerprint("expected"))
-        .withColumn("size", F.explode(F.expr(f"sequence({shortest}, {longest})")))
-        .withColumn("unmatched", F.expr(f"{both} - 2 * {times(both, ratio / 2, upward=True)}"))
-    )
+    sizes = f"explode(sequence({_ceil_times(own, 1 / stretch)}, {_floor_times(own, stretch)}))"
+    unmatched = F.expr(f"{both} - 2 * {_ceil_times(both, threshold / 2)}")
+    listed = keyed(titles, "actual", "length(actual)", most_unmatched).drop("unmatched")
     return (
-        with_keys(probes, "expected", "expected_print", "unmatched")
-        .join(with_keys(listed, "actual", "actual_print", "match_id"), "key")
+        keyed(wanted, "expected", sizes, unmatched)
+        .join(listed, ["key", "size"])
         .where("bit_count(expected_print ^ actual_print) <= unmatched")
         .where("levenshtein(expected, actual, unmatched) >= 0")
         .select("expected", "actual", "match_id")

@@ -94,36 +94,28 @@ def _out_of_bounds(table: DataFrame, rules: TableRules) -> dict[str, Column]:
     return breaches
 
 
-def _per_column(table: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
-    """Compute a struct of aggregates per column in one scan, and return a row for each."""
-    rows = [F.struct(F.lit(name).alias("column_name"), found) for name, found in findings.items()]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).selectExpr(
-        "column_name", "col2.*"
-    )
-
-
 def check_structure(table: DataFrame, rules: TableRules) -> DataFrame:
     """Report for each required column whether it is there, its nulls, and whether that fails."""
-    findings = {}
-    for name in rules.required:
-        present = name in table.columns
-        n_null = F.when(F.lit(present), F.count_if(_column(table, name).isNull()))
-        findings[name] = F.struct(
-            F.lit(present).alias("present"),
-            n_null.alias("n_null"),
-            F.lit(name in rules.filled).alias("must_be_filled"),
-        )
-    failed = F.expr("not present or (must_be_filled and n_null > 0)")
-    return _per_column(table, findings).withColumn("failed", failed)
+
+    def findings(name: str) -> dict[str, Column]:
+        present = F.lit(name in table.columns)
+        return {
+            "present": present,
+            "n_null": F.when(present, F.count_if(_column(table, name).isNull())),
+            "must_be_filled": F.lit(name in rules.filled),
+        }
+
+    columns = table.agg(stack("column_name", {name: findings(name) for name in rules.required}))
+    return columns.withColumn("failed", F.expr("not present or (must_be_filled and n_null > 0)"))
 
 
 def check_ranges(table: DataFrame, rules: TableRules) -> DataFrame:
     """Count the values outside each column's bounds, with the least of them as an ``example``."""
     findings = {
-        name: F.struct(F.count(breach).alias("n_failed"), F.min(breach).alias("example"))
+        name: {"n_failed": F.count(breach), "example": F.min(breach)}
         for name, breach in _out_of_bounds(table, rules).items()
     }
-    return _per_column(table, findings)
+    return table.agg(stack("column_name", findings))
 
 
 def repeated_keys(table: DataFrame, rules: TableRules) -> DataFrame:
@@ -242,15 +234,13 @@ class RowChecker:
         """Add ``has_null_key``, ``is_orphan``, ``out_of_range`` and the hard faults' ``reason``."""
         null_keys = {f"null_{name}": F.col(name).isNull() for name in REVIEW_RULES.filled}
         is_orphan = F.col("app_id").isNotNull() & F.col("_is_known").isNull()
-        faults = (
-            F.when(found, name) for name, found in (null_keys | {"orphan": is_orphan}).items()
-        )
+        hard_faults = null_keys | {"orphan": is_orphan}
+        reason = F.concat_ws(",", *(F.when(found, name) for name, found in hard_faults.items()))
+        breach = F.coalesce(*_out_of_bounds(reviews, REVIEW_RULES).values())
         return self._games.join(reviews, "left").select(
             *reviews.columns,
             reduce(or_, null_keys.values()).alias("has_null_key"),
             is_orphan.alias("is_orphan"),
-            F.isnotnull(F.coalesce(*_out_of_bounds(reviews, REVIEW_RULES).values())).alias(
-                "out_of_range"
-            ),
-            F.nullif(F.concat_ws(",", *faults), F.lit("")).alias("reason"),
+            breach.isNotNull().alias("out_of_range"),
+            F.nullif(reason, F.lit("")).alias("reason"),
         )

@@ -85,7 +85,7 @@ class HeldOutFit(NamedTuple):
 
 def fit_with_holdout(reviews: DataFrame, seed: int = SEED) -> HeldOutFit:
     """Hold out a quarter of each label, and learn scaling, effects and weights from the rest."""
-    features = materialize(model_features(reviews))
+    features = model_features(reviews)
     rows = materialize(stratified_split(features, "label", "recommendationid", seed=seed))
     return HeldOutFit(rows, fit_recommend_model(rows.where("not is_test")))
 

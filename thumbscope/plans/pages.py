@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thumbscope.functions.json_fields import (
@@ -89,17 +89,17 @@ def last_page_reason(page_size: int = PAGE_SIZE) -> Column:
     )
 
 
-def with_review_lines(pages: DataFrame) -> DataFrame:
+def with_review_lines(pages: DataFrame, at_most: str | None = None) -> DataFrame:
     """Add ``lines``: the elements of the ``body``'s review list as sent, each as one line of JSON.
 
-    If the pages have a column ``n_taken``, the list is cut to that length.
+    ``at_most`` names a column that holds the length to which each list is cut.
     """
 
     def as_line(element: Column) -> Column:
         return F.coalesce(object_text(element), F.to_json(element.cast("variant")), F.lit("null"))
 
     parsed = with_json_fields(pages, "body", {"lines": Field("reviews", Kind("array<string>"))})
-    taken = F.slice("lines", 1, F.col("n_taken")) if "n_taken" in pages.columns else F.col("lines")
+    taken = F.col("lines") if at_most is None else F.slice("lines", 1, F.col(at_most))
     return parsed.withColumn("lines", F.transform(taken, as_line))
 
 
@@ -134,7 +134,7 @@ def _pages_within(cap: int, page_size: int) -> int:
     return math.ceil(cap / page_size)
 
 
-def _with_cap(walk: DataFrame, in_order: Window, cap: int) -> DataFrame:
+def _with_cap(walk: DataFrame, in_order: WindowSpec, cap: int) -> DataFrame:
     """Add ``n_taken``, the part of each page that fits under the cap, and ``at_cap``."""
     so_far = F.sum("n_reviews").over(in_order)
     n_taken = F.col("n_reviews") - F.greatest(so_far - cap, F.lit(0))
@@ -144,8 +144,8 @@ def _with_cap(walk: DataFrame, in_order: Window, cap: int) -> DataFrame:
 def cut_runs(pages: DataFrame, cap: int = SAMPLE_CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut each game's run to the pages up to its first stop, with ``n_taken`` and ``stop_reason``.
 
-    A run stops at the ``cap``, at a last page, or before a request whose cursor it has
-    ``repeated``.
+    A run stops at the ``cap``, at a last page, or before a request whose cursor is ``repeated``.
+    Only its first few pages can matter, so the windows here never see more than those.
     """
     run = ["app_id", "run_id"]
     within_reach = top_per_group(
@@ -202,9 +202,8 @@ def walk_cursors(
     successors = walked.selectExpr("app_id", "source as target", "step_no as next_step")
     end_reason = F.coalesce(
         last_page_reason(page_size),
-        F.expr(
-            "case when next_step is null then 'missing' when next_step <= step_no then 'loop' end"
-        ),
+        F.when(F.col("next_step").isNull(), "missing"),
+        F.when(F.col("next_step") <= F.col("step_no"), "loop"),
     )
     steps = walked.join(successors, ["app_id", "target"], "left").select(
         "app_id",

@@ -148,7 +148,7 @@ def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None)
             *(f"max(rho) filter (where factor = '{x}') as {x}_rho" for x in ("price", "critic"))
         ),
         corpus.default_value_share(reviews, ["weighted_vote_score"]).selectExpr(
-            "mode_pct as score_mode_pct"
+            "if(n_mode > 0, mode_pct, null) as score_mode_pct"
         ),
         series.selectExpr("min(rate) as lowest_day_rate"),
     )

@@ -26,6 +26,8 @@ def session_builder(app_name: str = "thumbscope") -> SparkSession.Builder:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # A page body is some 70 kB, which makes the default of 4,096 rows too large a batch.
+            "spark.sql.parquet.columnarReaderBatchSize": "1024",
             "spark.sql.variant.allowDuplicateKeys": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
