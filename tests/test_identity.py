@@ -115,7 +115,7 @@ def test_the_title_search_overlooks_nothing(spark, either_join):
         return " ".join("".join(letters).split())
 
     seeds = ["".join(rng.choices("aabcdefg ", k=rng.randint(1, 30))) for _ in range(60)]
-    seeds += ["a" * 9, "ab" * 8, "".join(rng.choices("abcdefg ", k=90))]
+    seeds += ["a" * 9, "ab" * 8, *("".join(rng.choices("abcdefg ", k=k)) for k in (44, 52, 66, 90))]
     titles = dict(enumerate(misspelt(seed) for seed in seeds * 3))
     titles |= {900: "zz top hat of doom", 901: "zz top hat trick", 902: "zz top hat trick", 903: ""}
     wanted = {misspelt(seed) for seed in seeds * 3} | {"zz top", "zz", ""}
@@ -131,6 +131,13 @@ def test_the_title_search_overlooks_nothing(spark, either_join):
     assert tuples(found, "expected", "match_id", "ratio") == matched
 
 
+def test_a_title_of_any_length_is_searched_whole(spark):
+    long_title = " ".join(f"word{n}" for n in range(1500))
+    wanted = frame(spark, [(long_title[1:],), ("x" * 9000,)], "expected string")
+    listed = frame(spark, [(1, long_title), (2, "y" * 9000)], "match_id bigint, actual string")
+    assert tuples(best_matches(wanted, listed, 0.85), "match_id") == [(1,)]
+
+
 def test_guard_queries_on_the_stored_tables(spark, data_dir):
     catalog, responses = stored(data_dir, "game_catalog"), stored(data_dir, "detail_responses")
     assert_same_rows(

@@ -57,7 +57,9 @@ def test_fingerprints_within_the_radius_share_a_key(spark, radius):
     rng = random.Random(radius)
     flips = [(n, rng.sample(range(64), min(radius, 64))) for n in range(40)]
     pairs = frame(spark, flips, "id bigint, flips array<int>").selectExpr(
-        "id", "xxhash64(id) as a", "aggregate(flips, a, (bits, at) -> bits ^ shiftleft(1L, at)) as b"
+        "id",
+        "xxhash64(id) as a",
+        "aggregate(flips, a, (bits, at) -> bits ^ shiftleft(1L, at)) as b",
     )
     left, right = (with_covering_keys(pairs, side, F.lit(radius), F.lit(radius)) for side in "ab")
     assert left.join(right, ["id", "key"], "left_semi").select("id").distinct().count() == 40

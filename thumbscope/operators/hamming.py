@@ -7,8 +7,8 @@ positions whose vector is orthogonal to ``v``. Any ``r`` vectors are orthogonal
 ``v`` of ``r + 1`` bits, so the first ``2 ** (r + 1) - 1`` projections cover every way to differ in
 ``r`` bits, while each still keeps about half of the bits.
 
-For a wide radius the positions are first split into parts, one of which must hold few of the
-differences. That bounds the keys per row, at the price of more rows meeting by chance.
+For a wider radius the positions are first split into halves, one of which must hold at most half of
+the differences. Wider still, 64 bits no longer tell near from far, and all rows get the same key.
 """
 
 from __future__ import annotations
@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 BITS = 64
 
 _RADIUS_PER_PART = 8
-# With this many parts no part has more bits than its projections cover, so any radius is safe.
-_MOST_PARTS = BITS // _RADIUS_PER_PART
+_MOST_PARTS = 2
 
 
 @cache
 def _projections() -> pa.Table:
-    """List the bits that each projection keeps: a fixed table of some 18,000 rows."""
+    """List the bits that each projection keeps: a fixed table of some 1,500 rows."""
     numbers = range(1, 2 ** (_RADIUS_PER_PART + 1))
     vectors = random.Random(0).sample(numbers, BITS)
     kept = {v: sum((x & v).bit_count() % 2 << at for at, x in enumerate(vectors)) for v in numbers}
-    rows = []
+    rows = [{"_parts": _MOST_PARTS + 1, "_from_radius": 0, "_kept": 0}]
     for parts in range(1, _MOST_PARTS + 1):
         for first in range(parts):
             part = sum(1 << at for at in range(first, BITS, parts))
@@ -52,7 +51,7 @@ def with_covering_keys(
     provided that they agree on ``widest_radius``, which neither radius may exceed.
     """
     projections = F.broadcast(rows.sparkSession.createDataFrame(_projections()))
-    parts = F.least(F.floor(widest_radius / (_RADIUS_PER_PART + 1)) + 1, F.lit(_MOST_PARTS))
+    parts = F.least(F.floor(widest_radius / (_RADIUS_PER_PART + 1)), F.lit(_MOST_PARTS)) + 1
     key = F.xxhash64("_kept", F.col(fingerprint).bitwiseAND(F.col("_kept")))
     return (
         rows.withColumns({"_parts": parts, "_radius": radius})

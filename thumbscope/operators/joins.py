@@ -73,7 +73,8 @@ class _HotKeys:
     def join(self, sliced: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join sliced facts to a dimension, whose hot rows are copied into every slice."""
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        replicated = self._with_slice(dimension, every_slice)
+        # The hint keeps a low size estimate from broadcasting what was measured to be too large.
+        replicated = self._with_slice(dimension, every_slice).hint("merge")
         return sliced.join(replicated, self.join_keys, how).drop("_slice")
 
     def _with_slice(self, frame: DataFrame, slice_no: Column) -> DataFrame:

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from thumbscope.functions.titles import contained_ratio, title_ratio
 from thumbscope.operators.hamming import with_covering_keys
+from thumbscope.operators.joins import lookup
 from thumbscope.operators.selection import first_per_key
-from thumbscope.runtime import materialize_all, shuffle_partitions
+from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
+
+_EXACT_SIZES = 50
 
 
 def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
@@ -88,31 +91,60 @@ def _ceil_times(count: str, factor: Fraction) -> str:
     return f"int((({count}) * {factor.numerator}L - 1) div {factor.denominator} + 1)"
 
 
-def _similar_candidates(wanted: DataFrame, titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return a small superset of the pairs whose ratio reaches the threshold.
+def _size_class(size: str) -> str:
+    """Short sizes stand for themselves, and longer ones for the next power of two."""
+    return f"if({size} <= {_EXACT_SIZES}, {size}, shiftleft(1, length(bin({size} - 1))))"
 
-    A wanted title asks once for each ``size`` that a passing title can have, because the two sizes
-    fix how many characters may be ``unmatched``.
-    """
-    tasks = shuffle_partitions(wanted.sparkSession)
-    stretch = (2 - threshold) / threshold
-    most_unmatched = F.expr(_floor_times("size", stretch - 1))
 
-    def keyed(rows: DataFrame, title: str, size: str, unmatched: Column) -> DataFrame:
-        # Titles are few bytes that fan out to many keys, so they are spread out beforehand.
-        printed = rows.repartition(tasks, title).withColumn(f"{title}_print", _fingerprint(title))
-        sized = printed.withColumn("size", F.expr(size)).withColumn("unmatched", unmatched)
-        return with_covering_keys(sized, f"{title}_print", F.col("unmatched"), most_unmatched)
+def _near_fingerprints(wanted: DataFrame, listed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair the sizes and fingerprints that are near enough for their titles to pass.
 
-    own, both = "length(expected)", "length(expected) + size"
-    sizes = f"explode(sequence({_ceil_times(own, 1 / stretch)}, {_floor_times(own, stretch)}))"
+    A wanted title asks once for each class of size that a passing title can have, because the two
+    sizes fix how many characters may be ``unmatched``. No text travels with the many keys.
+    """
+    stretch = (2 - threshold) / threshold
+    both = "expected_size + actual_size"
     unmatched = F.expr(f"{both} - 2 * {_ceil_times(both, threshold / 2)}")
-    listed = keyed(titles, "actual", "length(actual)", most_unmatched).drop("unmatched")
+    widest = F.expr(_floor_times("size_class", stretch - 1))
+    size_class = F.expr(_size_class("actual_size")).alias("size_class")
+    sizes = _ceil_times("expected_size", 1 / stretch), _floor_times("expected_size", stretch)
+
+    # These tables are few bytes that fan out to many keys, so they are spread out beforehand.
+    tasks = shuffle_partitions(wanted.sparkSession)
+    asks = (
+        wanted.withColumn("actual_size", F.explode(F.sequence(*map(F.expr, sizes))))
+        .groupBy("expected_size", "expected_print", size_class)
+        .agg(F.max(unmatched).alias("radius"))
+        .repartition(tasks, "expected_print")
+    )
+    offers = listed.select("actual_size", "actual_print", size_class).distinct()
+    offers = offers.repartition(tasks, "actual_print")
+    met = lookup(
+        with_covering_keys(offers, "actual_print", widest, widest),
+        materialize(with_covering_keys(asks, "expected_print", F.col("radius"), widest)),
+        ["size_class", "key"],
+    )
     return (
-        keyed(wanted, "expected", sizes, unmatched)
-        .join(listed, ["key", "size"])
+        met.select("expected_size", "expected_print", "actual_size", "actual_print")
+        .withColumn("unmatched", unmatched)
         .where("bit_count(expected_print ^ actual_print) <= unmatched")
+        .where("abs(expected_size - actual_size) <= unmatched")
+        .distinct()
+    )
+
+
+def _similar_candidates(wanted: DataFrame, titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return a small superset of the pairs whose ratio reaches the threshold."""
+    wanted, listed = materialize_all(
+        *(
+            rows.withColumns({f"{side}_size": F.length(side), f"{side}_print": _fingerprint(side)})
+            for rows, side in ((wanted, "expected"), (titles, "actual"))
+        )
+    )
+    return (
+        _near_fingerprints(wanted, listed, threshold)
+        .join(wanted, ["expected_size", "expected_print"])
+        .join(listed, ["actual_size", "actual_print"])
         .where("levenshtein(expected, actual, unmatched) >= 0")
         .select("expected", "actual", "match_id")
-        .distinct()
     )
