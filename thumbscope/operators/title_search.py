@@ -9,19 +9,22 @@ ratio reaches a threshold. Three searches together overlook no best match:
 * Similar titles meet in an equi-join on keys of their fingerprints. Each character of a title flips
   one bit, and the threshold leaves two titles only a few unmatched characters, so their
   fingerprints differ in at most that many bits. Cheap bounds then thin the pairs before scoring.
+  This search runs with a higher bar first. A title that finds a match there needs no wider search,
+  which keeps a large family of nearly equal titles from being paired off in full.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions.titles import contained_ratio, title_ratio
 from thumbscope.operators.hamming import with_covering_keys
 from thumbscope.operators.joins import lookup
 from thumbscope.operators.selection import first_per_key
+from thumbscope.operators.summaries import union_all
 from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
 
 _EXACT_SIZES = 50
@@ -37,23 +40,28 @@ def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> Data
         raise ValueError("the threshold must be above 0 and at most 1")
     expected, actual = F.col("expected"), F.col("actual")
     wanted, listed = materialize_all(
-        wanted.select("expected").where("expected != ''").distinct(),
-        first_per_key(listed.where("actual != ''"), ["actual"], ["match_id"]),
+        _with_fingerprint(wanted.select("expected").distinct(), "expected"),
+        _with_fingerprint(first_per_key(listed, ["actual"], ["match_id"]), "actual"),
     )
-    titles = listed.select("actual", "match_id")
-    equal = wanted.join(titles, expected == actual).withColumn("ratio", F.lit(1.0))
-    unsettled = wanted.join(titles, expected == actual, "left_anti")
-    editions = unsettled.join(_shortest_editions(titles), "expected").withColumn(
-        "ratio", contained_ratio(expected, actual)
-    )
-    similar = (
-        _similar_candidates(unsettled, titles, Fraction(str(threshold)))
-        .withColumn("ratio", title_ratio(expected, actual))
-        .where(F.col("ratio") >= threshold)
-    )
-    passing = equal.unionByName(editions).unionByName(similar)
-    best = first_per_key(passing, ["expected"], [-F.col("ratio"), "match_id"])
-    return best.drop("match_id").join(listed, "actual")
+    editions = wanted.join(_shortest_editions(listed.select("actual", "match_id")), "expected")
+    passing = [
+        editions.withColumn("ratio", contained_ratio(expected, actual)),
+        wanted.join(listed, expected == actual).withColumn("ratio", F.lit(1.0)),
+    ]
+    floor = Fraction(str(threshold))
+    for bar in ((1 + floor) / 2, floor):
+        wanted = wanted.join(passing[-1].select("expected"), "expected", "left_anti")
+        scored = _similar_candidates(wanted, listed, bar).withColumn(
+            "ratio", title_ratio(expected, actual)
+        )
+        passing.append(materialize(_best(scored)).where(F.col("ratio") >= float(bar)))
+    best = _best(union_all(passing)).drop("match_id")
+    return best.join(listed.drop("actual_size", "actual_print"), "actual")
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    scored = matches.select("expected", "actual", "match_id", "ratio")
+    return first_per_key(scored, ["expected"], [-F.col("ratio"), "match_id"])
 
 
 def _shortest_editions(titles: DataFrame) -> DataFrame:
@@ -68,18 +76,23 @@ def _shortest_editions(titles: DataFrame) -> DataFrame:
     return first_per_key(prefixed, ["expected"], [F.length("actual"), "match_id"])
 
 
-def _fingerprint(title: str) -> Column:
-    """Flip one bit per character, chosen by the character and by how often it has come before."""
-    return F.expr(
-        f"""
+def _with_fingerprint(rows: DataFrame, title: str) -> DataFrame:
+    """Keep the non-empty titles, adding ``<title>_size`` and ``<title>_print``.
+
+    Each character flips one bit, chosen by the character and by how often it has come before.
+    """
+    fingerprint = """
         aggregate(
-            transform(array(array_sort(split({title}, ''))), chars -> transform(
-                chars, (char, at) -> shiftleft(1L, hash(char, at - array_position(chars, char)))
-            ))[0],
+            transform(chars, (char, at) -> hash(char, at - array_position(chars, char))),
             0L,
-            (mask, bit) -> mask ^ bit
+            (bits, choice) -> bits ^ shiftleft(1L, choice & 63)
         )
-        """
+    """
+    return (
+        rows.where(F.col(title) != "")
+        .withColumn("chars", F.sort_array(F.split(title, "")))
+        .withColumns({f"{title}_size": F.length(title), f"{title}_print": F.expr(fingerprint)})
+        .drop("chars")
     )
 
 
@@ -133,14 +146,8 @@ def _near_fingerprints(wanted: DataFrame, listed: DataFrame, threshold: Fraction
     )
 
 
-def _similar_candidates(wanted: DataFrame, titles: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_candidates(wanted: DataFrame, listed: DataFrame, threshold: Fraction) -> DataFrame:
     """Return a small superset of the pairs whose ratio reaches the threshold."""
-    wanted, listed = materialize_all(
-        *(
-            rows.withColumns({f"{side}_size": F.length(side), f"{side}_print": _fingerprint(side)})
-            for rows, side in ((wanted, "expected"), (titles, "actual"))
-        )
-    )
     return (
         _near_fingerprints(wanted, listed, threshold)
         .join(wanted, ["expected_size", "expected_print"])

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import STRICT_JSON, strip
+from thumbscope.functions.json_fields import STRICT_JSON, strip, with_json_object
 from thumbscope.operators.joins import lookup
 from thumbscope.operators.selection import first_per_key
-from thumbscope.plans.cleaning import REVIEW_FIELDS, inspect_lines, review_records
+from thumbscope.plans.cleaning import REVIEW_FIELDS, inspect_lines
 from thumbscope.runtime import materialize
 from thumbscope.schemas import REVIEWS
 from thumbscope.sources.raw import app_id_of_file, is_review_file
@@ -88,10 +88,11 @@ def field_census(lines: DataFrame) -> DataFrame:
             f"array_union({keys('top')}, transform({keys('author')}, k -> 'author.' || k))"
         )
 
-    line = strip(F.col("line"))
-    blocks = review_records(lines).select(
-        F.from_json(line, "map<string, string>", STRICT_JSON).alias("top"),
-        F.from_json(line, "author map<string, string>", STRICT_JSON)["author"].alias("author"),
+    authors = F.from_json(strip(F.col("line")), "author map<string, string>", STRICT_JSON)
+    blocks = (
+        with_json_object(lines.where(is_review_file()), "line", "map<string, string>", "top")
+        .where("top is not null")
+        .select("top", authors["author"].alias("author"))
     )
     # Most records have one of a few shapes, so shapes are counted first and exploded after.
     shapes = materialize(
