@@ -74,8 +74,15 @@ class TableStore:
 
     def read(self, name: str, *, with_commit: bool = False) -> DataFrame:
         """Read a Parquet table, on request with the id of each row's ``commit``."""
-        if name not in self._state["tables"]:
+        rows = self.get(name, with_commit=with_commit)
+        if rows is None:
             raise FileNotFoundError(f"no table {name!r} has been committed to {self.root}")
+        return rows
+
+    def get(self, name: str, *, with_commit: bool = False) -> DataFrame | None:
+        """Read a table as :meth:`read` does, or return None if there is none of that name."""
+        if name not in self._state["tables"]:
+            return None
         schema = StructType.fromJson(self._state["tables"][name]["schema"]).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*self.folders(name))

@@ -25,28 +25,19 @@ _REVIEW_ID = "recommendationid"
 _GAME_DAY = ["app_id", "review_day"]
 
 
-def _first_sightings(
-    batch: DataFrame, store: TableStore, seen: str, published: DataFrame | None = None
-) -> DataFrame:
-    """Keep the earliest row of each review that is neither in the table ``seen`` nor published."""
+def _first_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Keep the earliest row of each review that is not among the ``known`` ones."""
     identified = batch.where(F.col(_REVIEW_ID).isNotNull())
-    firsts = materialize(first_per_key(identified, [_REVIEW_ID], ["delivery_id"]))
-    known = [] if published is None else [published]
-    if seen in store.tables():
-        known.append(store.read(seen))
-    if not known:
-        return firsts
-    return without_known_keys(firsts, union_all(k.select(_REVIEW_ID) for k in known), _REVIEW_ID)
+    firsts = first_per_key(identified, [_REVIEW_ID], ["delivery_id"])
+    return firsts if known is None else without_known_keys(materialize(firsts), known, _REVIEW_ID)
 
 
 def deduplicate(deliveries: DataFrame) -> StreamJob:
     """Store each review's first copy in ``reviews``, and rows without an id in ``quarantine``."""
 
     def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        return {
-            "reviews": _first_sightings(batch.select("delivery_id", *REVIEWS), store, "reviews"),
-            "quarantine": batch.where(F.col(_REVIEW_ID).isNull()),
-        }
+        new = _first_sightings(batch.select("delivery_id", *REVIEWS), store.get("reviews"))
+        return {"reviews": new, "quarantine": batch.where(F.col(_REVIEW_ID).isNull())}
 
     return StreamJob(deliveries, rows_to_append)
 
@@ -55,7 +46,7 @@ def track_daily_rate(deliveries: DataFrame) -> StreamJob:
     """Count each review once towards its game and day, in the table ``daily``."""
 
     def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        new = materialize(_first_sightings(batch, store, "seen"))
+        new = materialize(_first_sightings(batch, store.get("seen")))
         totals = updated_totals(daily_counts(new), store, "daily", _GAME_DAY)
         return {"seen": new.select(_REVIEW_ID), "daily": totals}
 
@@ -71,7 +62,8 @@ def read_daily_rate(store: TableStore) -> DataFrame:
 def track_refund_gap(deliveries: DataFrame, published: DataFrame) -> StreamJob:
     """Keep each game's refund-window test up to date in the table ``sides``.
 
-    The first batch also brings in the ``published`` reviews, which must not change afterwards.
+    The first batch also brings in the ``published`` reviews. Later batches never read them again,
+    so a restart is not affected by what has been published since.
     """
 
     def sides_of(reviews: DataFrame, n_new: str) -> DataFrame:
@@ -79,12 +71,17 @@ def track_refund_gap(deliveries: DataFrame, published: DataFrame) -> StreamJob:
         return sides.drop("rows_true", "rows_false").withColumn("n_new", F.expr(n_new))
 
     def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        new = materialize(_first_sightings(batch, store, "seen", published))
+        seen = store.get("seen")
+        new = materialize(_first_sightings(batch, published if seen is None else seen))
+        counted = [new, published] if seen is None else [new]
         increments = sides_of(new, n_new="n_true + n_false")
         totals = updated_totals(increments, store, "sides", ["app_id"], sides_of(published, "0L"))
         rates = side_means(100.0)
         gap = F.when(has_support(), rates["stat_false"] - rates["stat_true"])
-        return {"seen": new.select(_REVIEW_ID), "sides": totals.withColumn("gap", gap)}
+        return {
+            "seen": union_all(reviews.select(_REVIEW_ID) for reviews in counted),
+            "sides": totals.withColumn("gap", gap),
+        }
 
     needed = deliveries.select(
         "delivery_id", _REVIEW_ID, "app_id", "playtime_at_review", "voted_up"
