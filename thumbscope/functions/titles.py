@@ -6,6 +6,7 @@ UDFs are closures, which travel by value: workers need not have this package ins
 """
 
 import difflib
+import string
 import unicodedata
 
 import pandas as pd
@@ -28,7 +29,9 @@ def normalize_title(title: Column) -> Column:
         return titles.map(lambda text: base_letters(text.casefold()), na_action="ignore")
 
     beyond_ascii = F.when(F.octet_length(title) > F.length(title), title)
-    folded = F.coalesce(fold(beyond_ascii), F.lower(title), F.lit(""))
+    # For ASCII this equals lower(), whose first call spends seconds loading Unicode tables.
+    lowered = F.translate(title, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.coalesce(fold(beyond_ascii), lowered, F.lit(""))
     return F.array_join(F.regexp_extract_all(folded, F.lit("[0-9a-z]+"), 0), " ")
 
 

@@ -9,6 +9,7 @@ from thumbscope.operators.joins import lookup
 from thumbscope.operators.ordering import running_totals
 from thumbscope.runtime import materialize
 
+# The default share of rows to hold out, and the default seed.
 TEST_SHARE = 0.25
 SEED = 42
 

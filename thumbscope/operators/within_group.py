@@ -21,6 +21,7 @@ from thumbscope.operators.distributions import quantiles, tally
 from thumbscope.operators.ordering import number_rows
 from thumbscope.runtime import materialize
 
+# How much data a group needs on each side for its gap to count.
 MIN_PER_SIDE = 30
 
 Support = Literal["values", "rows"]

@@ -70,6 +70,7 @@ _DOLLARS = Kind(REAL_NUMBER.parsed_as, lambda cents: REAL_NUMBER.convert(cents)
 _RELEASE_DATE = Kind("string", parse_release_date)
 _GENRES = Kind("array<variant>", _genre_names)
 
+# Where each column of the games table lies in a metadata document.
 GAME_FIELDS = {
     "app_id": Field("app_id", WHOLE_NUMBER),
     "name": Field("appdetails.name", TEXT),

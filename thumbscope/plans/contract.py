@@ -38,6 +38,7 @@ class TableRules:
     bounds: Mapping[str, tuple[float, float]]
 
 
+# The columns and bounds that the contract asks of each processed table.
 REVIEW_RULES = TableRules(
     key="recommendationid",
     required=(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thumbscope.functions.measures import utc_day
 from thumbscope.plans.corpus import recommend_rate, vote_counts
 
+# The reviews that a day needs to enter a series, and the percent under which it is low.
 MIN_REVIEWS_PER_DAY = 10
 LOW_RATE_BELOW = 60
 

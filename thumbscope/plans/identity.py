@@ -16,6 +16,7 @@ from thumbscope.operators.selection import first_per_key, last_per_key
 from thumbscope.operators.title_search import best_matches
 from thumbscope.runtime import materialize
 
+# The similarity from which two normalized titles count as the same game.
 MATCH_THRESHOLD = 0.85
 
 

@@ -15,6 +15,7 @@ from thumbscope.plans.pages import FIRST_CURSOR, last_page_reason, outline_pages
 from thumbscope.schemas import MANIFEST
 from thumbscope.sources.raw import metadata_file_name
 
+# The statuses of a manifest record.
 DONE = "done"
 IN_PROGRESS = "in_progress"
 PENDING = "pending"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+# The review columns that a raw record nests under its author.
 AUTHOR_COLUMNS = {
     "steamid": "string",
     "num_games_owned": "bigint",

@@ -30,9 +30,11 @@ from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import empty_table
 
+# The names of the files in a raw folder.
 REVIEW_SUFFIX = "_reviews.jsonl"
 METADATA_SUFFIX = "_metadata.json"
 PLAIN_MANIFEST = "fetch_manifest.json"
+
 MAX_FILES_PER_COMMIT = 1000
 
 _REVIEW_FILE = r"^[0-9]+_reviews\.jsonl\z"
