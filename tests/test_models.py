@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, frame, run_sql, tuples, write_tables
 from thumbscope.operators.encoding import Scale, fit_scales, indicator_positions
-from thumbscope.operators.logistic import fit_group_slopes, fit_logistic
+from thumbscope.operators.group_slopes import fit_group_slopes
+from thumbscope.operators.logistic import fit_logistic
 from thumbscope.operators.sampling import stratified_split
 from thumbscope.operators.two_way import level_effects
 from thumbscope.plans.modelling import FEATURES

@@ -67,7 +67,10 @@ class _HotKeys:
             self.join_keys, self._slices = [*keys, "_slice"], spark.createDataFrame(listed)
 
     def slice(self, facts: DataFrame) -> DataFrame:
-        """Put each row in a slice by its content, so that a task that is run again agrees."""
+        """Put each row in a slice by its content, so that a task that is run again agrees.
+
+        Rows that are equal in every column stay together; adaptive execution splits those.
+        """
         return self._with_slice(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_slices")))
 
     def join(self, sliced: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from thumbscope.functions.rates import sigmoid, softplus
 from thumbscope.operators.encoding import Scale, fit_scales
 from thumbscope.operators.joins import lookup, repeated_lookup
-from thumbscope.operators.summaries import union_all
 from thumbscope.runtime import materialize
 
 MAX_STEPS = 100
 # Once a step promises to gain less than this, the error left after taking it is as small.
 TOLERANCE = 1e-7
-_LOSS_NOISE = 1e-11
+# A relative rise in the loss up to this is rounding, not a failed step.
+LOSS_NOISE = 1e-11
+
+# Keeps a small group from swinging ever wider, which the total loss would not reveal.
 _LONGEST_EFFECT_STEP = 2.0
 
 
@@ -123,7 +126,7 @@ def _newton(
     accepted, length = None, 1.0
     for _ in range(MAX_STEPS):
         here = _NewtonStep(with_effects(effects), groups, beta, penalty)
-        if accepted is None or here.loss <= accepted.loss * (1 + _LOSS_NOISE):
+        if accepted is None or here.loss <= accepted.loss * (1 + LOSS_NOISE):
             accepted, length = here, 1.0
         else:
             length /= 2
@@ -133,52 +136,70 @@ def _newton(
     raise NotConverged(f"the logistic fit did not converge in {MAX_STEPS} steps")
 
 
-class _NewtonStep:
-    """The loss at one point and the Newton step from there, found in one pass over the rows.
+def _term_pairs(n_terms: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(n_terms), 2))
+
+
+def _derivatives(rows: DataFrame, groups: list[str], beta: np.ndarray) -> DataFrame:
+    """Sum, per group, the log ``loss`` and its gradient ``g<i>`` and Hessian ``h<i>_<j>`` by term.
 
-    ``g<i>`` and ``h<i>_<j>`` are the gradient and Hessian of the log loss by term. Term 0 is the
-    intercept, so within a group its entries double as those of the group's effect.
+    Term 0 is the intercept, so within a group its entries double as those of the group's effect.
     """
+    sums = {
+        "loss": "loss",
+        **{f"g{i}": f"(p - y) * x{i}" for i in range(len(beta))},
+        **{f"h{i}_{j}": f"p * (1 - p) * x{i} * x{j}" for i, j in _term_pairs(len(beta))},
+    }
+    return (
+        rows.withColumn("eta", F.expr(f"effect + {_dot(beta, 'x')}"))
+        .withColumns({"p": sigmoid(F.col("eta")), "loss": softplus(F.expr("eta * (1 - 2 * y)"))})
+        .groupBy(*groups)
+        .agg(
+            F.expr("max(effect) as effect"),
+            *(F.expr(f"sum({term}) as {name}") for name, term in sums.items()),
+        )
+    )
+
+
+def _eliminate_effects(per_group: DataFrame, n_terms: int, penalty: float) -> DataFrame:
+    """Sum the groups' derivatives into one row, as they are once every effect has adapted."""
+    return per_group.selectExpr(
+        f"sum(loss + {penalty}D * effect * effect / 2) as loss",
+        "sum(slope * slope / curvature) as gain",
+        *(f"sum(g{i} - h0_{i} * slope / curvature) as g{i}" for i in range(n_terms)),
+        *(
+            f"sum(h{i}_{j} - h0_{i} * h0_{j} / curvature) as h{i}_{j}"
+            for i, j in _term_pairs(n_terms)
+        ),
+    )
+
+
+class _NewtonStep:
+    """The penalized loss at one point and the Newton step from there, found in one pass."""
 
     def __init__(self, rows: DataFrame, groups: list[str], beta: np.ndarray, penalty: float):
-        terms = range(len(beta))
-        pairs = list(combinations_with_replacement(terms, 2))
-        eta = F.col("eta")
-        sums = {
-            "loss": "loss",
-            **{f"g{i}": f"(p - y) * x{i}" for i in terms},
-            **{f"h{i}_{j}": f"p * (1 - p) * x{i} * x{j}" for i, j in pairs},
-        }
-        totals = (
-            rows.withColumn("eta", F.expr(f"effect + {_dot(beta, 'x')}"))
-            .withColumns({"p": sigmoid(eta), "loss": softplus(F.expr("eta * (1 - 2 * y)"))})
-            .groupBy(*groups)
-            .agg(
-                F.expr("max(effect) as effect"),
-                *(F.expr(f"sum({term}) as {name}") for name, term in sums.items()),
-            )
-        )
         self._groups, self._beta, self._per_group = groups, beta, None
+        sums = _derivatives(rows, groups, beta)
         if groups:
-            self._per_group = materialize(
-                totals.selectExpr(
-                    "*", f"g0 + {penalty}D * effect as slope", f"h0_0 + {penalty}D as curvature"
-                )
-            )
-            totals = self._per_group.selectExpr(
-                f"sum(loss + {penalty}D * effect * effect / 2) as loss",
-                "sum(slope * slope / curvature) as gain",
-                *(f"sum(g{i} - h0_{i} * slope / curvature) as g{i}" for i in terms),
-                *(f"sum(h{i}_{j} - h0_{i} * h0_{j} / curvature) as h{i}_{j}" for i, j in pairs),
-            )
-        reduced = totals.first().asDict()
-
-        ridge = np.array([0.0] + [penalty] * (len(beta) - 1))
-        gradient = np.array([reduced[f"g{i}"] for i in terms]) + ridge * beta
-        hessian = np.array([[reduced[f"h{min(i, j)}_{max(i, j)}"] for j in terms] for i in terms])
-        self._direction = -np.linalg.solve(hessian + np.diag(ridge), gradient)
-        self.loss = reduced["loss"] + ridge @ beta**2 / 2
-        self.promised_gain = (reduced.get("gain", 0.0) - gradient @ self._direction) / 2
+            by_effect = f"g0 + {penalty}D * effect as slope", f"h0_0 + {penalty}D as curvature"
+            self._per_group = materialize(sums.selectExpr("*", *by_effect))
+            sums = _eliminate_effects(self._per_group, len(beta), penalty)
+        self._sums = sums.first().asDict()
+        self._ridge = np.array([0.0] + [penalty] * (len(beta) - 1))
+        self._gradient = self._ridge * beta + [self._sums[f"g{i}"] for i in range(len(beta))]
+        self.loss = self._sums["loss"] + self._ridge @ beta**2 / 2
+
+    @cached_property
+    def _direction(self) -> np.ndarray:
+        hessian = np.zeros((len(self._beta), len(self._beta)))
+        for i, j in _term_pairs(len(self._beta)):
+            hessian[i, j] = hessian[j, i] = self._sums[f"h{i}_{j}"]
+        return -np.linalg.solve(hessian + np.diag(self._ridge), self._gradient)
+
+    @property
+    def promised_gain(self) -> float:
+        """The fall in the loss that the full step would bring if the loss were quadratic."""
+        return (self._sums.get("gain", 0.0) - self._gradient @ self._direction) / 2
 
     def take(self, length: float) -> tuple[np.ndarray, DataFrame | None]:
         """Return the weights and effects at ``length`` times the full step."""
@@ -188,78 +209,3 @@ class _NewtonStep:
         change = f"-{length}D * (slope + {_dot(self._direction, 'h0_')}) / curvature"
         bounded = f"greatest(-{_LONGEST_EFFECT_STEP}D, least({_LONGEST_EFFECT_STEP}D, {change}))"
         return beta, self._per_group.selectExpr(*self._groups, f"effect + {bounded} as effect")
-
-
-def fit_group_slopes(counts: DataFrame, group: str, penalty: float = 1.0) -> DataFrame:
-    """Fit a separate logistic line, ``intercept`` and ``slope``, to each group.
-
-    ``counts`` is a materialized table of ``n`` rows, ``n_pos`` of them positive, per group and
-    ``x``; every group needs both labels. Each fit minimizes its summed log loss plus ``penalty`` /
-    2 times the squared slope. All groups take their Newton steps together, one aggregation per
-    step, and drop out as they converge, so no group has to fit in a task.
-    """
-    # The line is level + slope * (x - centre), which keeps its two parameters nearly independent.
-    active = materialize(
-        counts.groupBy(group)
-        .agg(
-            F.expr("sum(n * x) / sum(n) as centre"),
-            F.expr("ln(sum(n_pos) / sum(n - n_pos)) as level"),
-        )
-        .selectExpr(
-            "*",
-            "0D as slope",
-            "level as best_level",
-            "0D as best_slope",
-            "double('inf') as best_loss",
-        )
-    )
-    state, finished = active.columns, []
-    with repeated_lookup(counts, active, group) as with_state:
-        for _ in range(MAX_STEPS):
-            stepped = materialize(_step_lines(with_state(active), state, penalty))
-            finished.append(stepped.where("converged"))
-            active = stepped.where("not converged").select(*state)
-            if active.isEmpty():
-                return union_all(finished).selectExpr(
-                    group, "level - slope * centre as intercept", "slope"
-                )
-    raise NotConverged(f"some groups' fits did not converge in {MAX_STEPS} steps")
-
-
-def _step_lines(rows: DataFrame, state: list[str], penalty: float) -> DataFrame:
-    """Move each line by a Newton step if its loss fell, else halfway back to its best point."""
-    group, *carried = state
-    eta = F.col("eta")
-    return (
-        rows.selectExpr("*", "x - centre as dx", "level + slope * (x - centre) as eta")
-        .withColumns({"p": sigmoid(eta), "if_neg": softplus(eta), "if_pos": softplus(-eta)})
-        .groupBy(group)
-        .agg(
-            *(F.expr(f"max({name}) as {name}") for name in carried),
-            F.expr("sum(n_pos * if_pos + (n - n_pos) * if_neg) as log_loss"),
-            F.expr("sum(n * p - n_pos) as g0"),
-            F.expr(f"sum((n * p - n_pos) * dx) + {penalty}D * max(slope) as g1"),
-            F.expr("sum(n * p * (1 - p)) as h00"),
-            F.expr("sum(n * p * (1 - p) * dx) as h01"),
-            F.expr(f"sum(n * p * (1 - p) * dx * dx) + {penalty}D as h11"),
-        )
-        .selectExpr(
-            "*",
-            f"log_loss + {penalty}D * slope * slope / 2 as loss",
-            "try_divide(h01 * g1 - h11 * g0, h00 * h11 - h01 * h01) as d_level",
-            "try_divide(h01 * g0 - h00 * g1, h00 * h11 - h01 * h01) as d_slope",
-        )
-        .selectExpr(
-            "*", f"loss <= best_loss * (1 + {_LOSS_NOISE}D) and d_slope is not null as fell"
-        )
-        .selectExpr(
-            group,
-            "centre",
-            "if(fell, level + d_level, (level + best_level) / 2) as level",
-            "if(fell, slope + d_slope, (slope + best_slope) / 2) as slope",
-            "if(fell, level, best_level) as best_level",
-            "if(fell, slope, best_slope) as best_slope",
-            "if(fell, loss, best_loss) as best_loss",
-            f"fell and -(g0 * d_level + g1 * d_slope) / 2 < {TOLERANCE}D as converged",
-        )
-    )

@@ -12,8 +12,9 @@ from thumbscope.functions.measures import REFUND_WINDOW_MINUTES, review_length
 from thumbscope.functions.rates import percent, sigmoid
 from thumbscope.operators.distributions import tally
 from thumbscope.operators.encoding import fit_scales, indicator_positions
+from thumbscope.operators.group_slopes import fit_group_slopes
 from thumbscope.operators.joins import lookup
-from thumbscope.operators.logistic import LogisticModel, fit_group_slopes, fit_logistic
+from thumbscope.operators.logistic import LogisticModel, fit_logistic
 from thumbscope.operators.ranks import roc_auc
 from thumbscope.operators.sampling import SEED, stratified_split
 from thumbscope.operators.summaries import side_by_side, stack, with_every_label
