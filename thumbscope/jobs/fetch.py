@@ -62,22 +62,25 @@ def run_fetch(
        again next time, which cleaning removes; it never skips any.
     """
     manifest = raw.manifest()
-    verdicts = identity.guard(
-        progress.pending_work(landed.catalog, manifest).where("needs_guard"), landed.responses
+    work = progress.pending_work(landed.catalog, manifest).where("next_action != 'skip'")
+    verdicts, answers = run_together(
+        raw.spark,
+        lambda: identity.guard(work.where("needs_guard"), landed.responses),
+        lambda: materialize(cursor_answers(prune_if_small(landed.pages, work, "app_id"))),
     )
     records = progress.opening_records(identity.verdict_per_game(verdicts), _now())
     opened = materialize(progress.replace_records(manifest, records))
-    starts = materialize(progress.walk_starts(opened, landed.catalog))
-    answers = materialize(cursor_answers(prune_if_small(landed.pages, starts, "app_id")))
 
     def open_games() -> None:
         verified = identity.verified_games(verdicts)
         raw.write_docs(progress.metadata_documents(verified, landed.responses, answers))
         raw.save_manifest(opened)
 
-    _, walk = run_together(
-        raw.spark, open_games, lambda: materialize(walk_to_cap(answers, starts, cap))
-    )
+    def walk_pages() -> DataFrame:
+        starts = materialize(progress.walk_starts(opened, landed.catalog))
+        return materialize(walk_to_cap(answers, starts, cap))
+
+    _, walk = run_together(raw.spark, open_games, walk_pages)
     taken_lines = partial(with_review_lines, at_most="n_taken")
     raw.append_batches(bodies_of(landed.pages, walk), "step_no", taken_lines)
     if on_reviews_stored is not None:
@@ -91,9 +94,11 @@ def run_fetch(
 
 def store_metadata(landed: Landed, raw: RawStore) -> None:
     """Write or replace the document of every verified game whose first page has its totals."""
-    first_pages = cursor_answers(landed.pages.where(F.col("request_cursor") == FIRST_CURSOR))
-    verified = landed.verified_games()
-    raw.write_docs(progress.metadata_documents(verified, landed.responses, first_pages))
+    first_pages = landed.pages.where(F.col("request_cursor") == FIRST_CURSOR)
+    verified, answers = run_together(
+        raw.spark, landed.verified_games, lambda: materialize(cursor_answers(first_pages))
+    )
+    raw.write_docs(progress.metadata_documents(verified, landed.responses, answers))
 
 
 def append_pages(pages: DataFrame, raw: RawStore) -> None:
