@@ -38,6 +38,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts, no_broadcast):
     assert max(per_task)[0] < 4000 / 3
 
 
+@pytest.mark.parametrize("label_size, is_sliced", [(1, False), (500, True)])
+def test_only_the_used_part_of_a_large_dimension_has_to_fit(
+    spark, facts, capsys, label_size, is_sliced
+):
+    dimension = spark.range(5000).selectExpr("id as key", f"repeat('x', {label_size}) as label")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        joined = joins.lookup(facts, dimension, "key", "left")
+        joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_sliced
+    assert tuples(joined) == tuples(facts.join(dimension, "key", "left"))
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert joins.fits_broadcast(spark.range(100))

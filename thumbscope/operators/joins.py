@@ -1,8 +1,9 @@
 """Joins that stay parallel when one key holds a large part of the rows.
 
 A dimension is broadcast only after its size has been measured against the session's
-``spark.sql.autoBroadcastJoinThreshold``. Beyond that, the heaviest keys of the facts are split
-into slices and only their dimension rows are replicated.
+``spark.sql.autoBroadcastJoinThreshold``. If it is too large, the part that the facts refer to may
+still fit, as it does for a small batch. Beyond that, the heaviest keys of the facts are split into
+slices and only their dimension rows are replicated.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thumbscope.functions.rates import total
-from thumbscope.runtime import shuffle_partitions
+from thumbscope.runtime import materialize, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 _FIELD_BYTES = 8
@@ -46,6 +47,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit >= 0 and frame.agg(total(_row_bytes(frame))).first()[0] <= limit
 
 
+def _key_sizes(facts: DataFrame, keys: list[str]) -> DataFrame:
+    return facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
 class _HotKeys:
     """The keys that hold more than a task's share of some facts, and how many slices each gets.
 
@@ -53,12 +58,12 @@ class _HotKeys:
     collected and broadcast; any other key holds at most one ``s``-th of the rows.
     """
 
-    def __init__(self, facts: DataFrame, keys: list[str]):
-        spark = facts.sparkSession
+    def __init__(self, key_sizes: DataFrame, keys: list[str]):
+        spark = key_sizes.sparkSession
         budget = SLICES_PER_PARTITION * shuffle_partitions(spark)
         self._key = F.xxhash64(*keys)
-        sizes = facts.groupBy(self._key).count()
-        heaviest = sizes.orderBy(F.desc("count")).limit(budget).collect()
+        hashed = key_sizes.select(self._key, "_rows")
+        heaviest = hashed.orderBy(F.desc("_rows")).limit(budget).collect()
         their_rows = sum(rows for _, rows in heaviest)
         hot = {key: n for key, rows in heaviest if (n := rows * budget // their_rows) > 1}
         self.join_keys, self._slices = keys, None
@@ -103,15 +108,21 @@ class Lookup:
     ) -> DataFrame:
         """Join ``facts``, on the left, to the dimension: inner, left, left_semi or left_anti.
 
-        Finding the hot keys takes a pass over the facts, or over ``same_keys`` if that is a cheaper
-        way to the same key columns.
+        A large dimension costs a pass over the facts' keys, or over those of ``same_keys`` if that
+        is a cheaper way to the same columns.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         if self._is_small:
             return facts.join(F.broadcast(self._dimension), self._keys, how)
-        hot = _HotKeys(facts if same_keys is None else same_keys, self._keys)
-        return hot.join(hot.slice(facts), self._dimension, how)
+        key_sizes = materialize(_key_sizes(facts if same_keys is None else same_keys, self._keys))
+        dimension, used = self._dimension, key_sizes.select(*self._keys)
+        if fits_broadcast(used):
+            dimension = materialize(dimension.join(F.broadcast(used), self._keys, "left_semi"))
+            if fits_broadcast(dimension):
+                return facts.join(F.broadcast(dimension), self._keys, how)
+        hot = _HotKeys(key_sizes, self._keys)
+        return hot.join(hot.slice(facts), dimension, how)
 
 
 def lookup(
@@ -159,7 +170,7 @@ def repeated_lookup(
     if fits_broadcast(first_dimension):
         yield lambda dimension: facts.join(F.broadcast(dimension), on)
         return
-    hot = _HotKeys(facts, [on])
+    hot = _HotKeys(_key_sizes(facts, [on]), [on])
     laid_out = (
         hot.slice(facts)
         .repartition(shuffle_partitions(facts.sparkSession), *hot.join_keys)

@@ -108,18 +108,15 @@ def consistency(gaps: DataFrame, *by: str) -> DataFrame:
 
 def all_gaps(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
     """Return each ``finding``'s ``gap`` and ``smaller_side`` in every game that qualifies."""
-    tables = {finding: gaps_of(reviews, min_per_side) for finding, gaps_of in FINDINGS.items()}
-    return union_all(
-        gaps.select(
-            F.lit(finding).alias("finding"),
-            "app_id",
-            "gap",
-            F.least(*(name for name in gaps.columns if name.startswith("n_"))).alias(
-                "smaller_side"
-            ),
+
+    def labelled(finding: str) -> DataFrame:
+        gaps = FINDINGS[finding](reviews, min_per_side)
+        sizes = (name for name in gaps.columns if name.startswith("n_"))
+        return gaps.select(
+            F.lit(finding).alias("finding"), "app_id", "gap", F.least(*sizes).alias("smaller_side")
         )
-        for finding, gaps in tables.items()
-    )
+
+    return union_all(map(labelled, FINDINGS))
 
 
 def scorecard(reviews: DataFrame) -> DataFrame:
