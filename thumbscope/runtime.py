@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, partial
 from typing import Any
 
@@ -14,6 +15,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _checkpoint_lock = threading.Lock()
 
@@ -40,6 +44,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != values[key]:
+                spark.conf.set(key, value)
+
+
 @cache
 def _local_scratch() -> str:
     return tempfile.mkdtemp(prefix="thumbscope-")
@@ -87,6 +107,31 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
+    """Yield a function that computes a frame once into Parquet and returns the stored table.
+
+    The tables outlive any executor, so the shuffle files behind each are released as soon as it
+    is written. They lie in a folder that is made for the block and removed when it ends: write
+    or materialize whatever must last longer.
+    """
+    folder = new_run_folder(spark, job)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+
+    def stage_table(frame: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid.uuid4().hex}"
+        with settings(spark, _RELEASE_SHUFFLES):
+            frame.write.parquet(table)
+        return spark.read.schema(frame.schema).parquet(table)
+
+    try:
+        yield stage_table
+    finally:
+        file_system.delete(path, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order.
 
