@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, frame, response, stored, table, tuples
 from thumbscope.functions.titles import is_edition, normalize_title, title_ratio
-from thumbscope.operators.title_search import best_matches
+from thumbscope.operators.title_search import GramIndex, best_matches, lay_out_tiles
 from thumbscope.plans import identity
 from thumbscope.queries import collection
 
@@ -104,7 +105,8 @@ def test_the_guard_judges_each_entry_by_the_latest_readable_answer(spark, either
     assert tuples(listings, "app_id") == [(1,), (2,), (4,)]
 
 
-def test_the_title_search_overlooks_nothing(spark, either_join):
+@pytest.mark.parametrize("block_titles", [1000, 4])
+def test_the_title_search_overlooks_nothing(spark, no_broadcast, block_titles):
     rng = random.Random(5)
 
     def misspelt(title: str) -> str:
@@ -124,6 +126,7 @@ def test_the_title_search_overlooks_nothing(spark, either_join):
         frame(spark, [(title,) for title in wanted], "expected string"),
         frame(spark, titles.items(), "match_id bigint, actual string"),
         threshold=0.85,
+        block_titles=block_titles,
     )
     expected = [(title, *brute_force.best_match(title, titles)) for title in sorted(wanted)]
     matched = [row for row in expected if row[1] is not None]
@@ -131,6 +134,34 @@ def test_the_title_search_overlooks_nothing(spark, either_join):
     assert tuples(found, "expected", "match_id", "ratio") == matched
 
 
+@pytest.mark.parametrize("n_words", [3, 12])
+def test_twice_the_titles_cost_about_twice_the_rows_and_scores(spark, n_words):
+    rng = random.Random(n_words)
+    words = ["".join(rng.choices("aeioubcdgklmnrst", k=rng.randint(4, 8))) for _ in range(150)]
+    costs = []
+    for n in (1000, 2000):
+        wanted, listed = ([" ".join(rng.sample(words, n_words)) for _ in range(n)] for _ in "ab")
+        tiles = lay_out_tiles(
+            frame(spark, zip(wanted), "expected string"),
+            frame(spark, enumerate(listed), "match_id bigint, actual string"),
+            0.85,
+            block_titles=2000,
+        )
+        costs.append(sum(side.count() for side in tiles))
+        index = GramIndex(listed)
+        for title in wanted:
+            index.best(title, 0.85)
+        assert index.scored < n
+    assert costs[1] < 2.2 * costs[0]
+
+
+def test_repeated_keys_and_exact_numbers_in_a_listing_need_no_session_setting(spark):
+    listing = '{"name":"7","dlc":{"7":1,"a":1,"a":2},"score":0.523809552192687988}'
+    body = f'{{"7" : {{"success": true, "data": {listing}}}}}'
+    unwrapped = identity.unwrap_details(table(spark, "detail_responses", [response(1, 7, body=body)]))
+    assert tuples(unwrapped, "outcome", "name", "listing") == [("ok", "7", listing)]
+
+
 def test_a_title_of_any_length_is_searched_whole(spark):
     long_title = " ".join(f"word{n}" for n in range(1500))
     wanted = frame(spark, [(long_title[1:],), ("x" * 9000,)], "expected string")

@@ -7,12 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 from thumbscope.operators import joins
-from thumbscope.operators.hamming import with_covering_keys
 from thumbscope.operators.ordering import number_rows
 from thumbscope.operators.selection import first_per_key, last_per_key, top_per_group
 from thumbscope.operators.summaries import side_by_side, with_every_label
+from thumbscope.runtime import settings
 
 
 @pytest.fixture
@@ -64,25 +64,6 @@ def test_known_keys_are_left_out(spark, either_join):
     assert tuples(joins.without_known_keys(batch, history, "key")) == [("a", 1), ("c", 3)]
 
 
-@pytest.mark.parametrize("radius", [0, 1, 5, 8, 9, 20, 64, 200])
-def test_fingerprints_within_the_radius_share_a_key(spark, radius):
-    rng = random.Random(radius)
-    flips = [(n, rng.sample(range(64), min(radius, 64))) for n in range(40)]
-    pairs = frame(spark, flips, "id bigint, flips array<int>").selectExpr(
-        "id",
-        "xxhash64(id) as a",
-        "aggregate(flips, a, (bits, at) -> bits ^ shiftleft(1L, at)) as b",
-    )
-    left, right = (with_covering_keys(pairs, side, F.lit(radius), F.lit(radius)) for side in "ab")
-    assert left.join(right, ["id", "key"], "left_semi").select("id").distinct().count() == 40
-
-
-def test_unrelated_fingerprints_rarely_share_a_key(spark):
-    prints = spark.range(2000).selectExpr("id", "xxhash64(id) as bits")
-    keys = with_covering_keys(prints, "bits", F.lit(5), F.lit(5))
-    assert keys.groupBy("key").count().where("count > 1").count() < 100
-
-
 def test_the_chosen_row_is_kept_whole_and_null_is_a_key(spark):
     rows = [("k", 2, "late"), ("k", 1, None), (None, 5, "x"), (None, 4, "y")]
     copies = frame(spark, rows, "key string, arrival int, payload string")

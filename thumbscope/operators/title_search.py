@@ -1,4 +1,4 @@
-"""Exact best-match search among normalized titles, without comparing all pairs.
+"""Exact best-match search among normalized titles.
 
 A listed title passes for a wanted one if it is an edition of it, or if their Ratcliff/Obershelp
 ratio reaches a threshold. Three searches together overlook no best match:
@@ -6,31 +6,42 @@ ratio reaches a threshold. Three searches together overlook no best match:
 * Equal titles meet in an equi-join. Nothing beats them, so their search ends there.
 * Editions meet in an equi-join on word prefixes. The shortest edition has the highest ratio, so
   each prefix keeps just one.
-* Similar titles meet in an equi-join on keys of their fingerprints. Each character of a title flips
-  one bit, and the threshold leaves two titles only a few unmatched characters, so their
-  fingerprints differ in at most that many bits. Cheap bounds then thin the pairs before scoring.
-  This search runs with a higher bar first. A title that finds a match there needs no wider search,
-  which keeps a large family of nearly equal titles from being paired off in full.
+* Similar titles are searched block by block. Listed titles are banded by length and each band is
+  cut into blocks of bounded size, which a wanted title visits if their lengths are within its
+  reach. A block is an inverted index of character grams. The grams that two titles share bound
+  their ratio, and titles are scored in the order of that bound until none can win.
+
+No pair of titles is ever a row: a block answers with one match per wanted title at most.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from difflib import SequenceMatcher
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.titles import contained_ratio, title_ratio
-from thumbscope.operators.hamming import with_covering_keys
-from thumbscope.operators.joins import lookup
+from thumbscope.functions.titles import contained_ratio
 from thumbscope.operators.selection import first_per_key
-from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
+from thumbscope.operators.summaries import side_by_side, union_all
+from thumbscope.runtime import materialize, materialize_all, share_package, shuffle_partitions
+
+BLOCK_TITLES = 20_000
 
-_EXACT_SIZES = 50
+_BAND_RATIO = 1.15
+_GRAM_LENGTHS = (2, 3)
+_TILE = ["band", "block", "batch"]
+_MATCH = "expected string, actual string, match_id bigint, ratio double"
 
 
-def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+def best_matches(
+    wanted: DataFrame, listed: DataFrame, threshold: float, block_titles: int = BLOCK_TITLES
+) -> DataFrame:
     """Return, per distinct ``expected`` title in ``wanted``, the best passing row of ``listed``.
 
     ``listed`` has a normalized ``actual`` title and a ``match_id``, the lowest of which wins a tie.
@@ -40,28 +51,19 @@ def best_matches(wanted: DataFrame, listed: DataFrame, threshold: float) -> Data
         raise ValueError("the threshold must be above 0 and at most 1")
     expected, actual = F.col("expected"), F.col("actual")
     wanted, listed = materialize_all(
-        _with_fingerprint(wanted.select("expected").distinct(), "expected"),
-        _with_fingerprint(first_per_key(listed, ["actual"], ["match_id"]), "actual"),
+        wanted.select("expected").where(expected != "").distinct(),
+        first_per_key(listed.where(actual != ""), ["actual"], ["match_id"]),
     )
-    editions = wanted.join(_shortest_editions(listed.select("actual", "match_id")), "expected")
+    titles = listed.select("actual", "match_id")
+    unmatched = materialize(wanted.join(titles, expected == actual, "left_anti"))
+    editions = unmatched.join(_shortest_editions(titles), "expected")
     passing = [
+        wanted.join(titles, expected == actual).withColumn("ratio", F.lit(1.0)),
         editions.withColumn("ratio", contained_ratio(expected, actual)),
-        wanted.join(listed, expected == actual).withColumn("ratio", F.lit(1.0)),
+        _search_tiles(*lay_out_tiles(unmatched, titles, threshold, block_titles), threshold),
     ]
-    floor = Fraction(str(threshold))
-    for bar in ((1 + floor) / 2, floor):
-        wanted = wanted.join(passing[-1].select("expected"), "expected", "left_anti")
-        scored = _similar_candidates(wanted, listed, bar).withColumn(
-            "ratio", title_ratio(expected, actual)
-        )
-        passing.append(materialize(_best(scored)).where(F.col("ratio") >= float(bar)))
-    best = _best(union_all(passing)).drop("match_id")
-    return best.join(listed.drop("actual_size", "actual_print"), "actual")
-
-
-def _best(matches: DataFrame) -> DataFrame:
-    scored = matches.select("expected", "actual", "match_id", "ratio")
-    return first_per_key(scored, ["expected"], [-F.col("ratio"), "match_id"])
+    best = first_per_key(union_all(passing), ["expected"], [-F.col("ratio"), "match_id"])
+    return best.drop("match_id").join(listed, "actual")
 
 
 def _shortest_editions(titles: DataFrame) -> DataFrame:
@@ -76,82 +78,96 @@ def _shortest_editions(titles: DataFrame) -> DataFrame:
     return first_per_key(prefixed, ["expected"], [F.length("actual"), "match_id"])
 
 
-def _with_fingerprint(rows: DataFrame, title: str) -> DataFrame:
-    """Keep the non-empty titles, adding ``<title>_size`` and ``<title>_print``.
-
-    Each character flips one bit, chosen by the character and by how often it has come before.
-    """
-    fingerprint = """
-        aggregate(
-            transform(chars, (char, at) -> hash(char, at - array_position(chars, char))),
-            0L,
-            (bits, choice) -> bits ^ shiftleft(1L, choice & 63)
-        )
-    """
-    return (
-        rows.where(F.col(title) != "")
-        .withColumn("chars", F.sort_array(F.split(title, "")))
-        .withColumns({f"{title}_size": F.length(title), f"{title}_print": F.expr(fingerprint)})
-        .drop("chars")
-    )
-
-
-def _floor_times(count: str, factor: Fraction) -> str:
-    return f"int((({count}) * {factor.numerator}L) div {factor.denominator})"
+def _band(length: Column) -> Column:
+    return F.floor(F.log(length) / math.log(_BAND_RATIO))
 
 
-def _ceil_times(count: str, factor: Fraction) -> str:
-    return f"int((({count}) * {factor.numerator}L - 1) div {factor.denominator} + 1)"
+def lay_out_tiles(
+    wanted: DataFrame, listed: DataFrame, threshold: float, block_titles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides into tiles, each with about ``block_titles`` of either side at most."""
+    stretch, length = (2 - threshold) / threshold + 1e-9, F.length("expected")
+    reach = F.sequence(_band(length / stretch), _band(length * stretch))
+    wanted = wanted.withColumn("band", F.explode(reach))
+    listed = listed.withColumn("band", _band(F.length("actual")))
 
-
-def _size_class(size: str) -> str:
-    """Short sizes stand for themselves, and longer ones for the next power of two."""
-    return f"if({size} <= {_EXACT_SIZES}, {size}, shiftleft(1, length(bin({size} - 1))))"
-
-
-def _near_fingerprints(wanted: DataFrame, listed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the sizes and fingerprints that are near enough for their titles to pass.
-
-    A wanted title asks once for each class of size that a passing title can have, because the two
-    sizes fix how many characters may be ``unmatched``. No text travels with the many keys.
-    """
-    stretch = (2 - threshold) / threshold
-    both = "expected_size + actual_size"
-    unmatched = F.expr(f"{both} - 2 * {_ceil_times(both, threshold / 2)}")
-    widest = F.expr(_floor_times("size_class", stretch - 1))
-    size_class = F.expr(_size_class("actual_size")).alias("size_class")
-    sizes = _ceil_times("expected_size", 1 / stretch), _floor_times("expected_size", stretch)
-
-    # These tables are few bytes that fan out to many keys, so they are spread out beforehand.
-    tasks = shuffle_partitions(wanted.sparkSession)
-    asks = (
-        wanted.withColumn("actual_size", F.explode(F.sequence(*map(F.expr, sizes))))
-        .groupBy("expected_size", "expected_print", size_class)
-        .agg(F.max(unmatched).alias("radius"))
-        .repartition(tasks, "expected_print")
-    )
-    offers = listed.select("actual_size", "actual_print", size_class).distinct()
-    offers = offers.repartition(tasks, "actual_print")
-    met = lookup(
-        with_covering_keys(offers, "actual_print", widest, widest),
-        materialize(with_covering_keys(asks, "expected_print", F.col("radius"), widest)),
-        ["size_class", "key"],
-    )
-    return (
-        met.select("expected_size", "expected_print", "actual_size", "actual_print")
-        .withColumn("unmatched", unmatched)
-        .where("bit_count(expected_print ^ actual_print) <= unmatched")
-        .where("abs(expected_size - actual_size) <= unmatched")
-        .distinct()
+    pieces = F.ceil(F.count("*") / block_titles)
+    sizes = side_by_side(
+        wanted.groupBy("band").agg(pieces.alias("batches")),
+        listed.groupBy("band").agg(pieces.alias("blocks")),
+        by=["band"],
     )
+    # Bands widen geometrically, so there are fewer than 200 of them.
+    sizes = F.broadcast(materialize(sizes.dropna()))
+
+    def spread(side: DataFrame, title: str, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        return side.join(sizes, "band").select(
+            *side.columns,
+            F.pmod(F.xxhash64(title), F.col(own[1])).alias(own[0]),
+            F.explode(F.sequence(F.lit(0), F.col(other[1]) - 1)).alias(other[0]),
+        )
 
+    batch, block = ("batch", "batches"), ("block", "blocks")
+    return spread(wanted, "expected", batch, block), spread(listed, "actual", block, batch)
+
+
+def _grams(title: str, length: int) -> Iterator[tuple[str, int]]:
+    """Yield the grams of a padded title, each with the number of its occurrence."""
+    padded = "^" * (length - 1) + title + "$" * (length - 1)
+    counts = Counter(padded[at : at + length] for at in range(len(title) + length - 1))
+    return ((gram, occurrence) for gram, count in counts.items() for occurrence in range(count))
+
+
+class GramIndex:
+    """One block of titles, in the order in which they win ties. ``scored`` counts exact ratios."""
+
+    def __init__(self, titles: Sequence[str]):
+        postings = defaultdict(list)
+        for row, title in enumerate(titles):
+            for length in _GRAM_LENGTHS:
+                for gram in _grams(title, length):
+                    postings[gram].append(row)
+        self._postings = {gram: np.array(rows) for gram, rows in postings.items()}
+        self._titles, self._lengths = titles, np.array([len(title) for title in titles])
+        self.scored = 0
+
+    def _ratio_bounds(self, title: str) -> np.ndarray:
+        """Bound each ratio. Every unmatched character breaks at most ``q - 1`` common grams."""
+        both, matched = self._lengths + len(title), np.minimum(self._lengths, len(title))
+        for q in _GRAM_LENGTHS:
+            lists = [self._postings[gram] for gram in _grams(title, q) if gram in self._postings]
+            shared = np.bincount(np.concatenate(lists), minlength=len(both)) if lists else 0
+            matched = np.minimum(matched, (shared + (q - 1) * (both - 1)) // (2 * q - 1))
+        return 2 * matched / both
+
+    def best(self, title: str, threshold: float) -> tuple[int, float] | None:
+        """Return the row and the ratio of the best title that reaches ``threshold``, if any."""
+        bounds = self._ratio_bounds(title)
+        rows = np.flatnonzero(bounds >= threshold)
+        best_ratio, best_row = threshold, len(self._titles)
+        for row in rows[np.argsort(-bounds[rows], kind="stable")].tolist():
+            if (bounds[row], -row) < (best_ratio, -best_row):
+                break
+            self.scored += 1
+            ratio = SequenceMatcher(a=title, b=self._titles[row], autojunk=False).ratio()
+            if (ratio, -row) > (best_ratio, -best_row):
+                best_ratio, best_row = ratio, row
+        return (best_row, best_ratio) if best_row < len(self._titles) else None
+
+
+def _search_tiles(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+    def search(asking: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.select(["actual", "match_id"]).sort_by("match_id")
+        index = GramIndex(block["actual"].to_pylist())
+        matches = ((title, index.best(title, threshold)) for title in asking["expected"].to_pylist())
+        found = {title: match for title, match in matches if match}
+        return (
+            block.take(pa.array([row for row, _ in found.values()], pa.int64()))
+            .append_column("expected", pa.array(list(found), pa.string()))
+            .append_column("ratio", pa.array([ratio for _, ratio in found.values()], pa.float64()))
+        )
 
-def _similar_candidates(wanted: DataFrame, listed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return a small superset of the pairs whose ratio reaches the threshold."""
-    return (
-        _near_fingerprints(wanted, listed, threshold)
-        .join(wanted, ["expected_size", "expected_print"])
-        .join(listed, ["actual_size", "actual_print"])
-        .where("levenshtein(expected, actual, unmatched) >= 0")
-        .select("expected", "actual", "match_id")
-    )
+    share_package(wanted.sparkSession)
+    tasks = shuffle_partitions(wanted.sparkSession)
+    asking, blocks = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (wanted, listed))
+    return asking.cogroup(blocks).applyInArrow(search, _MATCH)
