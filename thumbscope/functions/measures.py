@@ -7,6 +7,7 @@ of it. The one exception is length: a review without text has length 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_dated_by(as_of: datetime | None) -> Column:
+    """Tell whether the review was created no later than ``as_of``, by default now."""
+    return F.col("timestamp_created") <= (F.current_timestamp() if as_of is None else F.lit(as_of))
+
+
 def review_length() -> Column:
     """Count the code points of the review as written."""
     return F.coalesce(F.length("review"), F.lit(0))

@@ -1,10 +1,16 @@
-"""Review bombs: waves of negative reviews that a game's own ordinary days cannot explain.
+"""Review bombs: waves of negative reviews that a game's own recent days cannot explain.
 
-A day is *raised* if it and the days around it have too many negative reviews for the game. Raised
-days that lie close together form a wave, which is kept if it is large and far beyond chance.
+A day is *raised* if it and the days around it are far more negative than the game's ordinary days
+just before. That baseline moves, so a game whose mood drifts is not raised. Raised days that lie
+close together form a wave, which is kept if it is large and far beyond chance. What surrounds the
+wave gives its ``kind``:
 
-A wave is a *bomb* only if enough ordinary history precedes it. One that was already under way when
-the collection starts is reported without that claim, because its baseline cannot be seen.
+* ``bomb``: ordinary days came before it, and afterwards the mood came at least halfway back.
+* ``shift``: the mood did not come back, so this is a lasting change and no wave at all.
+* ``ongoing``: too few reviews follow to tell the two apart.
+* ``opening``: too few reviews precede it, so it is measured against the days after it.
+
+``is_bomb`` holds for a bomb, and for an ongoing wave that also floods the game with reviews.
 """
 
 from __future__ import annotations
@@ -22,19 +28,22 @@ class WaveRules:
     """What it takes for a stretch of days to count as a wave, and for a wave to be a bomb."""
 
     day_z: float = 2.0
+    day_drop_points: float = 10.0
     quiet_days_bridged: int = 2
     wave_z: float = 5.0
     min_drop_points: float = 15.0
     min_excess_negatives: float = 10.0
+    flood_ratio: float = 2.0
+    # A baseline looks back, or ahead, over this many days that have reviews.
+    baseline_days: int = 42
     min_baseline_days: int = 7
     min_baseline_reviews: int = 30
     # A day is weighed with its two neighbours, or with its week if those have fewer reviews.
     min_reviews_nearby: int = 10
 
 
-def review_waves(reviews: DataFrame, rules: WaveRules | None = None) -> DataFrame:
-    """Return one row per wave: its days, its size against the baseline, ``z`` and ``is_bomb``."""
-    rules = rules or WaveRules()
+def review_waves(reviews: DataFrame, rules: WaveRules = WaveRules()) -> DataFrame:
+    """Return one row per wave: its days, its size against the baseline, ``z`` and its ``kind``."""
     days = daily_counts(reviews.where("voted_up is not null")).selectExpr(
         "app_id",
         "review_day",
@@ -46,23 +55,40 @@ def review_waves(reviews: DataFrame, rules: WaveRules | None = None) -> DataFram
 
 
 def _game() -> WindowSpec:
-    return Window.partitionBy("app_id")
+    return Window.partitionBy("app_id").orderBy("day")
 
 
 def _days(first: int, last: int) -> WindowSpec:
-    return _game().orderBy("day").rangeBetween(first, last)
+    return _game().rangeBetween(first, last)
+
+
+def _surroundings(flag: str, rules: WaveRules) -> dict[str, Column]:
+    """Total the ``n``, ``neg`` and ``days`` without ``flag`` just ``before`` and ``after`` a day."""
+
+    def totals(first: int, last: int) -> Column:
+        counts = {"n": F.col("n"), "neg": F.col("neg"), "days": F.lit(1)}
+        window = _game().rowsBetween(first, last)
+        sums = {c: F.sum(F.when(~F.col(flag), value)).over(window) for c, value in counts.items()}
+        return F.struct(*(F.zeroifnull(value).alias(name) for name, value in sums.items()))
+
+    return {"before": totals(-rules.baseline_days, -1), "after": totals(1, rules.baseline_days)}
 
 
-def _sum_unless(flag: str, value: Column, window: WindowSpec) -> Column:
-    return F.sum(F.when(F.col(flag), 0).otherwise(value)).over(window)
+def _is_enough(side: str, rules: WaveRules) -> Column:
+    enough_days = F.col(side)["days"] >= rules.min_baseline_days
+    return enough_days & (F.col(side)["n"] >= rules.min_baseline_reviews)
+
+
+def _baseline(rules: WaveRules) -> Column:
+    return F.coalesce(*(F.when(_is_enough(s, rules), F.col(s)) for s in ("before", "after")))
 
 
 def _mark_raised_days(days: DataFrame, rules: WaveRules) -> DataFrame:
-    """Add each game's ordinary negative ``share`` and ``dispersion``, and each day's ``raised``.
+    """Add each day's ordinary negative ``share``, the game's ``dispersion``, and ``raised``.
 
-    A first, rough estimate of the share weighs all days alike, so a flood of reviews barely moves
-    it. The second leaves out the days that the first found raised, and also measures how much more
-    than chance the ordinary days vary.
+    A first, rough estimate of the share weighs all days around alike, so a flood of reviews barely
+    moves it. The second looks back only, leaves out the days that the first found raised, and also
+    measures how much more than chance the ordinary days vary.
     """
     n, neg, share, one = F.col("n"), F.col("neg"), F.col("share"), F.lit(1)
 
@@ -71,66 +97,68 @@ def _mark_raised_days(days: DataFrame, rules: WaveRules) -> DataFrame:
         in_week = F.sum(count).over(_days(-3, 3))
         return F.when(is_busy, F.sum(count).over(_days(-1, 1))).otherwise(in_week)
 
-    def ordinary(value: Column) -> Column:
-        return _sum_unless("raised", value, _game())
-
-    deviation = "sqrt(dispersion * near_n * share * (1 - share))"
-    raised = F.expr(f"neg > n * share and near_neg > near_n * share + {rules.day_z} * {deviation}")
-    pearson = F.pow(neg - n * share, 2) / (n * share * (1 - share))
+    by_chance = rules.day_z * F.sqrt(F.col("dispersion") * share * (1 - share) / F.col("near_n"))
+    margin = F.greatest(by_chance, F.lit(rules.day_drop_points / 100))
+    raised = (neg > n * share) & (F.col("near_neg") / F.col("near_n") > share + margin)
+    around = _game().rowsBetween(-2 * rules.baseline_days, 2 * rules.baseline_days)
+    base = _baseline(rules)
+    pearson = F.try_divide(F.pow(neg - n * share, 2), n * share * (1 - share))
+    spread = F.avg(F.when(~F.col("raised"), pearson)).over(Window.partitionBy("app_id"))
     return (
         days.withColumns({"near_n": nearby(n), "near_neg": nearby(neg)})
-        .withColumns({"share": F.avg(neg / n).over(_game()), "dispersion": one})
+        .withColumns({"share": F.avg(neg / n).over(around), "dispersion": one})
         .withColumn("raised", raised)
-        .withColumn("share", (ordinary(neg) + 0.5) / (ordinary(n) + 1))
-        .withColumn("dispersion", F.greatest(F.try_divide(ordinary(pearson), ordinary(one)), one))
+        .withColumns(_surroundings("raised", rules))
+        .withColumn("share", F.coalesce((base["neg"] + 0.5) / (base["n"] + 1), share))
+        .withColumn("dispersion", F.greatest(spread, one))
         .withColumn("raised", raised)
     )
 
 
 def _gather_waves(days: DataFrame, rules: WaveRules) -> DataFrame:
-    """Sum up each run of raised days, beside the totals of the game's days outside all runs."""
+    """Sum up each run of raised days, beside the days outside all runs ``before`` and ``after``."""
     raised_day, reach = F.when(F.col("raised"), F.col("day")), rules.quiet_days_bridged + 1
     previous = F.max(raised_day).over(_days(-reach, -1))
     following = F.min(raised_day).over(_days(1, reach))
-    so_far = _days(Window.unboundedPreceding, Window.currentRow)
-    baseline = {
-        "base_n": _sum_unless("in_wave", F.col("n"), _game()),
-        "base_neg": _sum_unless("in_wave", F.col("neg"), _game()),
-        "base_days": _sum_unless("in_wave", F.lit(1), _game()),
-        "n_before": _sum_unless("in_wave", F.col("n"), so_far),
-        "days_before": _sum_unless("in_wave", F.lit(1), so_far),
-    }
     marks = {
         "in_wave": F.col("raised") | F.coalesce(following - previous <= reach, F.lit(False)),
         "is_onset": F.col("raised") & previous.isNull(),
     }
+    wave = F.count_if("is_onset").over(_game())
     return (
         days.withColumns(marks)
-        .withColumns({"wave": F.count_if("is_onset").over(so_far), **baseline})
-        .where(f"in_wave and base_n >= {rules.min_baseline_reviews}")
-        .groupBy("app_id", "wave", "dispersion", *baseline)
+        .withColumns({"wave": wave, **_surroundings("in_wave", rules)})
+        .where("in_wave")
+        .groupBy("app_id", "wave", "dispersion")
         .agg(
             *day_span(),
             F.sum("n").alias("n"),
             F.sum("neg").alias("neg"),
             F.expr("max_by(review_day, (neg - n * share, -day)) as peak_day"),
+            F.min_by("before", "day").alias("before"),
+            F.max_by("after", "day").alias("after"),
         )
     )
 
 
 def _test_waves(waves: DataFrame, rules: WaveRules) -> DataFrame:
-    """Keep the large waves whose own share fits far better than one shared with the other days."""
+    """Keep the large waves whose own share fits far better than one shared with the baseline."""
 
     def log_likelihood(negative: str, n: str) -> str:
         counts = f"({negative})", f"({n} - ({negative}))"
         return " + ".join(f"if({k} > 0, {k} * ln({k} / ({n})), 0)" for k in counts)
 
-    apart = f"{log_likelihood('neg', 'n')} + {log_likelihood('base_neg', 'base_n')}"
-    together = log_likelihood("neg + base_neg", "n + base_n")
-    has_history = (
-        f"days_before >= {rules.min_baseline_days} and n_before >= {rules.min_baseline_reviews}"
+    apart = f"{log_likelihood('neg', 'n')} + {log_likelihood('base.neg', 'base.n')}"
+    together = log_likelihood("neg + base.neg", "n + base.n")
+    has_recovered = F.expr("2 * try_divide(after.neg, after.n) <= neg / n + base.neg / base.n")
+    kind = (
+        F.when(~_is_enough("before", rules), "opening")
+        .when(~_is_enough("after", rules), "ongoing")
+        .when(has_recovered, "bomb")
+        .otherwise("shift")
     )
-    return waves.selectExpr(
+    measured = waves.withColumn("base", _baseline(rules)).withColumn("kind", kind)
+    return measured.selectExpr(
         "app_id",
         "first_day",
         "last_day",
@@ -138,12 +166,14 @@ def _test_waves(waves: DataFrame, rules: WaveRules) -> DataFrame:
         "n_days",
         "n as n_reviews",
         "neg as n_negative",
-        "neg - n * try_divide(base_neg, base_n) as excess_negative",
+        "neg - n * (base.neg / base.n) as excess_negative",
         "100D * (n - neg) / n as rate",
-        "try_divide(100D * (base_n - base_neg), base_n) as baseline_rate",
-        "try_divide(n / n_days * base_days, base_n) as volume_ratio",
+        "100D * (base.n - base.neg) / base.n as baseline_rate",
+        "try_divide(100D * (after.n - after.neg), after.n) as later_rate",
+        "n / n_days * base.days / base.n as volume_ratio",
         f"sqrt(greatest(2 * ({apart} - ({together})), 0) / dispersion) as z",
-        f"{has_history} as is_bomb",
+        "kind",
+        f"kind = 'bomb' or kind = 'ongoing' and volume_ratio >= {rules.flood_ratio} as is_bomb",
     ).where(
         f"z >= {rules.wave_z} and baseline_rate - rate >= {rules.min_drop_points}"
         f" and excess_negative >= {rules.min_excess_negatives}"

@@ -108,6 +108,12 @@ TABLES = {
     "games": GAMES,
     "staged_reviews": {"delivery_id": "bigint", "landed_at": "timestamp", **REVIEWS},
     "staged_games": {"snapshot_id": "bigint", **GAMES},
+    "review_history": {
+        "review_id": "bigint",
+        "app_id": "bigint",
+        "timestamp_created": "timestamp",
+        "voted_up": "boolean",
+    },
 }
 
 
