@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, rows_of, run_sql, settings, table, tuples
+from tests.support import by_key, rows_of, run_sql, table, tuples
 from thumbscope.plans import corpus, daily, findings, shapes
 from thumbscope.plans.waves import review_waves
 from thumbscope.queries import analysis
+from thumbscope.runtime import settings
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 

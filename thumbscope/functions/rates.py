@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMALLEST_PROBABILITY = 1e-300
+# In a condensed table, the column that says how many rows a row stands for.
+MULTIPLICITY = "n_alike"
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -19,10 +21,10 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def rate(flag: Column, where: Column | None = None) -> Column:
+def rate(table: DataFrame, flag: Column, where: Column | None = None) -> Column:
     """Aggregate to the percent true among the non-null ``flag`` values that meet ``where``."""
     counted = flag if where is None else F.when(where, flag)
-    return percent(F.count_if(counted), F.count(counted))
+    return percent(count_rows(table, counted), count_rows(table, counted.isNotNull()))
 
 
 def total(counts: Column | str) -> Column:
@@ -30,6 +32,16 @@ def total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def multiplicity(table: DataFrame) -> Column:
+    """Return how many rows each row of ``table`` stands for: 1, unless the table is condensed."""
+    return F.col(MULTIPLICITY) if MULTIPLICITY in table.columns else F.lit(1)
+
+
+def count_rows(table: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate a plain or condensed ``table`` to the number of rows that meet ``where``."""
+    return total(multiplicity(table) if where is None else F.when(where, multiplicity(table)))
+
+
 def nan_to_null(number: Column) -> Column:
     """Treat NaN as missing; Spark would otherwise sort it above every number."""
     return F.when(~F.isnan(number), number)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thumbscope.functions.rates import total
+from thumbscope.functions.rates import MULTIPLICITY, count_rows, multiplicity, total
 from thumbscope.operators.ordering import running_totals
 
 MEDIAN = {"median": Fraction(1, 2)}
@@ -33,17 +33,14 @@ def tally(frame: DataFrame, by: Sequence[str], value: Column, **subsets: Column)
 
     NaN counts as null. Each of ``subsets`` adds a count of the rows that meet its condition.
     """
-    rows = frame.select(
-        *by, value.alias("value"), *(flag.alias(name) for name, flag in subsets.items())
-    )
+    columns = {"value": value, MULTIPLICITY: multiplicity(frame), **subsets}
+    rows = frame.select(*by, *(column.alias(name) for name, column in columns.items()))
     usable = [f"`{name}` is not null" for name in (*by, "value")]
     if not _holds_whole_numbers(rows):
         usable.append("not isnan(value)")
-    return (
-        rows.where(" and ".join(usable))
-        .groupBy(*by, "value")
-        .agg(F.count("*").alias("n"), *(F.count_if(name).alias(name) for name in subsets))
-    )
+    counts = (count_rows(rows, F.col(name)).alias(name) for name in subsets)
+    values = rows.where(" and ".join(usable)).groupBy(*by, "value")
+    return values.agg(count_rows(rows).alias("n"), *counts)
 
 
 def cumulate(

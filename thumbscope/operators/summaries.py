@@ -8,6 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbscope.functions.rates import MULTIPLICITY
+
+
+def condense(table: DataFrame, *columns: str, **coarsened: Column) -> DataFrame:
+    """Keep one row per distinct combination of a few columns, with how many rows it stands for.
+
+    Counts, rates, tallies and gaps give the same result on a condensed table, so one scan of a
+    large table can feed any number of them.
+    """
+    keys = (value.alias(name) for name, value in coarsened.items())
+    return table.groupBy(*columns, *keys).agg(F.count("*").alias(MULTIPLICITY))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""

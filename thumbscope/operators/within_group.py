@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.rates import nan_to_null, percent
+from thumbscope.functions.rates import MULTIPLICITY, multiplicity, nan_to_null, percent
 from thumbscope.operators.distributions import quantiles, tally
 from thumbscope.operators.ordering import number_rows
 from thumbscope.runtime import materialize
@@ -28,7 +28,8 @@ Support = Literal["values", "rows"]
 
 
 def _sided(frame: DataFrame, by: Sequence[str], side: Column, metric: Column) -> DataFrame:
-    rows = frame.select(*by, side.alias("side"), metric.alias("metric"))
+    weight = multiplicity(frame).alias(MULTIPLICITY)
+    rows = frame.select(*by, side.alias("side"), metric.alias("metric"), weight)
     return rows.where(" and ".join(f"`{name}` is not null" for name in (*by, "side")))
 
 
@@ -59,7 +60,13 @@ def side_totals(frame: DataFrame, by: Sequence[str], side: Column, metric: Colum
     These totals add up across groups and batches, so pooled and streamed views derive from them.
     """
     rows = _sided(frame, by, side, nan_to_null(metric.cast("double")))
-    return rows.groupBy(*by).agg(*_per_side(rows="count(*)", n="count(metric)", sum="sum(metric)"))
+    sums = _per_side(
+        rows=f"sum({MULTIPLICITY})",
+        n=f"sum(nvl2(metric, {MULTIPLICITY}, 0))",
+        sum=f"sum(metric * {MULTIPLICITY})",
+    )
+    counts = ["rows_true", "rows_false", "n_true", "n_false"]
+    return rows.groupBy(*by).agg(*sums).fillna(0, subset=counts)
 
 
 def side_means(scale: float = 1.0) -> dict[str, Column]:

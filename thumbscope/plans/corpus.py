@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions import measures as m
-from thumbscope.functions.rates import nan_to_null, percent, rate, total
+from thumbscope.functions.rates import count_rows, multiplicity, nan_to_null, percent, rate, total
 from thumbscope.operators.ordering import number_rows
 from thumbscope.operators.selection import top_per_group
 from thumbscope.operators.summaries import stack, with_every_label
@@ -31,23 +30,6 @@ PROFILED_COLUMNS = (
 _SKETCH_BITS = 14
 
 
-@dataclass(frozen=True)
-class Scope:
-    """Which reviews to look at. A setting left at None passes every row, nulls included."""
-
-    language: str | None = None
-    steam_purchase: bool | None = None
-    voted_up: bool | None = None
-
-    def condition(self) -> Column:
-        """Return the scope as a filter that Parquet scans can push down."""
-        passes = F.lit(True)
-        for column, wanted in vars(self).items():
-            if wanted is not None:
-                passes &= F.col(column) == wanted
-        return passes
-
-
 def most_recent(reviews: DataFrame, cap: int = SAMPLE_CAP) -> DataFrame:
     """Keep each game's ``cap`` newest reviews, numbered by ``recency_rank``."""
     newest_first = [F.desc_nulls_last("timestamp_created"), "recommendationid"]
@@ -77,9 +59,9 @@ def review_measures(reviews: DataFrame) -> DataFrame:
 def vote_counts(reviews: DataFrame, *by: Column | str) -> DataFrame:
     """Count each group's ``n_reviews``, the ``n_voted`` with a vote and the ``n_up`` in favour."""
     return reviews.groupBy(*by).agg(
-        F.count("*").alias("n_reviews"),
-        F.count("voted_up").alias("n_voted"),
-        F.count_if("voted_up").alias("n_up"),
+        count_rows(reviews).alias("n_reviews"),
+        count_rows(reviews, F.col("voted_up").isNotNull()).alias("n_voted"),
+        count_rows(reviews, F.col("voted_up")).alias("n_up"),
     )
 
 
@@ -88,9 +70,7 @@ def recommend_rate() -> Column:
     return percent(F.col("n_up"), F.col("n_voted"))
 
 
-def rate_by_bucket(
-    reviews: DataFrame, column: str, edges: Sequence[int], unit: str
-) -> DataFrame:
+def rate_by_bucket(reviews: DataFrame, column: str, edges: Sequence[int], unit: str) -> DataFrame:
     """Give the rate per occupied bucket, from ``lo_<unit>`` up to but excluding ``hi_<unit>``."""
     value, low = F.col(column), f"lo_{unit}"
     counts = vote_counts(reviews.where(value >= edges[0]), m.bucket_floor(value, edges).alias(low))
@@ -111,21 +91,22 @@ def rate_by_library(reviews: DataFrame) -> DataFrame:
 
 def profile_privacy(reviews: DataFrame) -> DataFrame:
     """Count the reviews that an analysis of library size keeps and those that it has to exclude."""
-    n_public, n_private = F.count_if(m.has_public_profile()), F.expr(
-        "count_if(num_games_owned = 0)"
-    )
+    owned, n_reviews = F.col("num_games_owned"), count_rows(reviews)
+    n_public = count_rows(reviews, m.has_public_profile())
+    n_private = count_rows(reviews, owned == 0)
     return reviews.agg(
-        F.count("*").alias("n_reviews"),
+        n_reviews.alias("n_reviews"),
         n_public.alias("n_public"),
-        percent(n_public, F.count("*")).alias("public_pct"),
+        percent(n_public, n_reviews).alias("public_pct"),
         n_private.alias("n_private"),
-        percent(n_private, F.count("num_games_owned")).alias("private_pct"),
+        percent(n_private, count_rows(reviews, owned.isNotNull())).alias("private_pct"),
     )
 
 
 def pooled_rates(reviews: DataFrame, **cohorts: Column) -> DataFrame:
     """Give, in one row and one scan, the rate of each named cohort."""
-    return reviews.agg(*(rate(F.col("voted_up"), who).alias(name) for name, who in cohorts.items()))
+    vote = F.col("voted_up")
+    return reviews.agg(*(rate(reviews, vote, who).alias(name) for name, who in cohorts.items()))
 
 
 def overview(reviews: DataFrame) -> DataFrame:
@@ -174,11 +155,12 @@ def default_value_share(table: DataFrame, columns: Sequence[str] = PROFILED_COLU
             return {"whole": F.lit(None).cast("bigint"), "real": nan_to_null(F.col(name))}
         return {"whole": F.col(name).cast("bigint"), "real": F.lit(None).cast("double")}
 
+    values = stack("column_name", {name: as_number(name) for name in columns})
     counts = (
-        table.select(stack("column_name", {name: as_number(name) for name in columns}))
+        table.select(values, multiplicity(table).alias("n"))
         .groupBy("column_name", "whole", "real")
-        .count()
-        .selectExpr("column_name", "coalesce(double(whole), real) as value", "count as n")
+        .agg(F.sum("n").alias("n"))
+        .selectExpr("column_name", "coalesce(double(whole), real) as value", "n")
     )
     n_mode = F.expr("coalesce(max(n) filter (where value is not null), 0)")
     modes = counts.groupBy("column_name").agg(

@@ -39,12 +39,10 @@ def daily_rate(reviews: DataFrame, min_reviews: int = MIN_REVIEWS_PER_DAY) -> Da
     return rate_days(daily_counts(reviews), min_reviews)
 
 
-def daily_rate_of_game(reviews: DataFrame, app_id: int | None = None) -> DataFrame:
-    """Build one game's series: by default that of the game with the most reviews."""
-    if app_id is None:
-        largest = reviews.groupBy("app_id").count().orderBy(F.desc("count"), "app_id").first()
-        app_id = largest and largest["app_id"]
-    return daily_rate(reviews.where(F.col("app_id") == F.lit(app_id)))
+def largest_game(reviews: DataFrame) -> int | None:
+    """Return the game with the most reviews, the lowest id among equals; None without reviews."""
+    largest = vote_counts(reviews, "app_id").orderBy(F.desc("n_reviews"), "app_id").first()
+    return largest and largest["app_id"]
 
 
 def daily_span(series: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from thumbscope.plans.corpus import recommend_rate, vote_counts
 from thumbscope.runtime import materialize
 
 GAME = ["app_id"]
+FINDINGS = ("refund", "after_review", "length", "library")
 SUPPORT_LEVELS = (10, 30, 100, 300)
 STEP_CUTS_MINUTES = (60, 120, 180, 240, 300)
 STEP_WIDTH_MINUTES = 60
@@ -93,30 +94,35 @@ def total_playtime_gaps(reviews: DataFrame, rank_error: float = 0.002) -> DataFr
     return _named(gaps, "median", pos="true", neg="false")
 
 
-FINDINGS = {
-    "refund": refund_gaps,
-    "after_review": after_review_gaps,
-    "length": length_gaps,
-    "library": library_gaps,
-}
-
-
 def consistency(gaps: DataFrame, *by: str) -> DataFrame:
     """Summarize per-game gaps: ``n_games``, those holding and reversed, and the median gap."""
     return summarize_gaps(gaps, by).withColumnRenamed("n_groups", "n_games")
 
 
 def all_gaps(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
-    """Return each ``finding``'s ``gap`` and ``smaller_side`` in every game that qualifies."""
+    """Return each ``finding``'s ``gap`` and ``smaller_side`` in every game that qualifies.
 
-    def labelled(finding: str) -> DataFrame:
-        gaps = FINDINGS[finding](reviews, min_per_side)
-        sizes = (name for name in gaps.columns if name.startswith("n_"))
-        return gaps.select(
-            F.lit(finding).alias("finding"), "app_id", "gap", F.least(*sizes).alias("smaller_side")
-        )
+    The reviews are scanned once for the two gaps between rates and once for those between medians.
+    """
+    by, vote, finding = ["finding", *GAME], F.col("voted_up"), F.col("finding")
+    sides = {"refund": {"side": m.in_refund_window()}, "library": {"side": m.has_big_library()}}
+    voters = reviews.select("app_id", "voted_up", stack("finding", sides))
+    of_rates = side_totals(voters, by, F.col("side"), vote).withColumns(side_means(_PERCENT))
+    of_rates = of_rates.selectExpr(
+        *by,
+        "stat_false - stat_true as gap",
+        "if(finding = 'library', least(rows_true, rows_false), least(n_true, n_false)) smaller_side",
+    )
 
-    return union_all(map(labelled, FINDINGS))
+    metrics = {
+        "after_review": {"side": ~vote, "x": m.minutes_after()},
+        "length": {"side": vote, "x": m.review_length().cast("bigint")},
+    }
+    measured = reviews.select("app_id", stack("finding", metrics))
+    of_medians = median_gaps(measured, by, F.col("side"), F.col("x"), min_per_side=min_per_side)
+    gap = F.when(finding == "after_review", m.hours(F.col("gap"))).otherwise(F.col("gap"))
+    of_medians = of_medians.select(*by, gap, F.least("n_true", "n_false"))
+    return of_rates.union(of_medians).where(f"gap is not null and smaller_side >= {min_per_side}")
 
 
 def scorecard(reviews: DataFrame) -> DataFrame:
@@ -135,7 +141,9 @@ def scorecard_by_genre(reviews: DataFrame, games: DataFrame) -> DataFrame:
 def scorecard_by_support(reviews: DataFrame, levels: Sequence[int] = SUPPORT_LEVELS) -> DataFrame:
     """Repeat the scorecard for several minimum sizes of a side, as the usual one is arbitrary."""
     gaps = all_gaps(reviews, min(levels)).withColumn("min_per_side", F.explode(F.lit(list(levels))))
-    return consistency(gaps.where("smaller_side >= min_per_side"), "finding", "min_per_side")
+    summary = consistency(gaps.where("smaller_side >= min_per_side"), "finding", "min_per_side")
+    labels = {"finding": FINDINGS, "min_per_side": levels}
+    return with_every_label(summary, labels, zero=["n_games", "n_holding", "n_reversed"])
 
 
 def standard_contrasts() -> dict[str, Column]:

@@ -5,10 +5,12 @@ Reviews are reduced to one row per game before any join, so a huge game skews no
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.measures import utc_day
+from thumbscope.functions.measures import is_dated_by, utc_day
 from thumbscope.functions.rates import nan_to_null, percent
 from thumbscope.operators.distributions import quantiles
 from thumbscope.operators.ranks import spearman
@@ -34,22 +36,28 @@ def game_rates(reviews: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def collection_window(reviews: DataFrame, games: DataFrame) -> DataFrame:
+def collection_window(
+    reviews: DataFrame, games: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """Show how much of each reviewed game's history was collected, in days and in reviews.
 
     Collection runs newest first up to a cap, so a popular game shows only its last weeks. Claims
     about its past are safe only if few ``days_unseen`` lie between its release and ``first_day``.
+    Reviews dated after ``as_of``, by default now, are counted in ``n_future`` and cover no day.
+    ``reviews_unseen`` is null if the store's total is less than what was collected.
     """
+    created = F.when(is_dated_by(as_of), F.col("timestamp_created"))
     spans = reviews.groupBy("app_id").agg(
         F.count("*").alias("n_reviews"),
-        utc_day(F.min("timestamp_created")).alias("first_day"),
-        utc_day(F.max("timestamp_created")).alias("last_day"),
+        F.count_if(~is_dated_by(as_of)).alias("n_future"),
+        utc_day(F.min(created)).alias("first_day"),
+        utc_day(F.max(created)).alias("last_day"),
     )
     return spans.join(games, "app_id", "left").selectExpr(
         *spans.columns,
         "datediff(last_day, first_day) + 1 as days_seen",
         "if(first_day < release_date, 0, datediff(first_day, release_date)) as days_unseen",
-        "if(total_reviews < n_reviews, 0, total_reviews - n_reviews) as reviews_unseen",
+        "if(total_reviews < n_reviews, null, total_reviews - n_reviews) as reviews_unseen",
     )
 
 
@@ -68,11 +76,8 @@ def rank_correlations(reviews: DataFrame, games: DataFrame) -> DataFrame:
 
 def rate_by_catalog_segment(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each genre's, price tier's and tag's rate: pooled, and as the median of its games."""
-    entries = first_per_key(
-        catalog.select("app_id", "entry_no", "genre", "price_tier", "tags"), ["app_id"], [
-            "entry_no"
-        ]
-    )
+    segments = catalog.select("app_id", "entry_no", "genre", "price_tier", "tags")
+    entries = first_per_key(segments, ["app_id"], ["entry_no"])
     dimensions = {
         "genre": {"segments": F.array("genre")},
         "price_tier": {"segments": F.array("price_tier")},

@@ -44,6 +44,14 @@ def after_tally(reviews: DataFrame) -> DataFrame:
     return tally(reviews, ["voted_up"], m.minutes_after())
 
 
+def after_and_length_tallies(reviews: DataFrame) -> list[DataFrame]:
+    """Tally both measures by ``voted_up`` in one scan, leaving out the rows without a vote."""
+    measures = {"after": m.minutes_after(), "length": m.review_length().cast("bigint")}
+    rows = reviews.select("voted_up", stack("measure", {k: {"x": x} for k, x in measures.items()}))
+    counts = materialize(tally(rows, ["measure", "voted_up"], F.col("x")))
+    return [counts.where(F.col("measure") == name).drop("measure") for name in measures]
+
+
 def _voted(counts: DataFrame) -> DataFrame:
     return counts.where("voted_up is not null")
 

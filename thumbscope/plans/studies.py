@@ -1,16 +1,21 @@
-"""The chapters of the analysis and the report: each a one-row summary and the tables behind it."""
+"""The chapters of the analysis and the report: each a one-row summary and the tables behind it.
+
+No chapter scans the reviews more than twice. Its counts and rates come from a condensed table, in
+which measures are rounded down to the edges that the chapter asks about.
+"""
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions import measures as m
-from thumbscope.functions.rates import rate
+from thumbscope.functions.rates import count_rows, rate
 from thumbscope.operators.distributions import quantiles
-from thumbscope.operators.summaries import side_by_side, union_all
+from thumbscope.operators.summaries import condense, side_by_side, union_all
 from thumbscope.plans import corpus, daily, findings, shapes
 from thumbscope.plans.games import rank_correlations
 from thumbscope.runtime import materialize, materialize_all, run_together
@@ -27,6 +32,24 @@ def _consistency(gaps: DataFrame, *extra: str) -> DataFrame:
     return findings.consistency(gaps).select("n_games", "n_holding", *extra, "median_gap")
 
 
+def _playtime_edge() -> Column:
+    """Round playtime down to its bucket's edge; impossible, negative playtimes become -1."""
+    return _edge_below("playtime_at_review", m.PLAYTIME_EDGES)
+
+
+def _library_edge() -> Column:
+    """Round library size down to its bucket's edge, keeping the 0 of private profiles apart."""
+    return _edge_below("num_games_owned", (0, *m.LIBRARY_EDGES))
+
+
+def _edge_below(column: str, edges: tuple[int, ...]) -> Column:
+    return F.when(F.col(column) < 0, -1).otherwise(m.bucket_floor(F.col(column), edges))
+
+
+def _is_game(cells: DataFrame, app_id: int | None) -> Column:
+    return F.col("app_id") == F.lit(daily.largest_game(cells) if app_id is None else app_id)
+
+
 def _early_access(reviews: DataFrame, games_counted: str) -> DataFrame:
     contrast = findings.pooled_contrast(reviews, F.col("written_during_early_access"))
     return contrast.selectExpr(
@@ -38,13 +61,16 @@ def _early_access(reviews: DataFrame, games_counted: str) -> DataFrame:
 
 def methodology(reviews: DataFrame, games: DataFrame) -> Study:
     """Size up the corpus, and show on early access why pooled contrasts are not to be trusted."""
-    languages = materialize(corpus.top_languages(reviews))
+    cells = materialize(
+        condense(reviews, "app_id", "language", "voted_up", "written_during_early_access")
+    )
+    languages = corpus.top_languages(cells)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("n_reviews"), "language")))
     summary = side_by_side(
-        corpus.overview(reviews).drop("n_games"),
+        corpus.overview(cells).drop("n_games"),
         games.agg(F.count("*").alias("n_games")),
         languages.agg(in_order["language"].alias("top_languages")),
-        _early_access(reviews, "testable_games"),
+        _early_access(cells, "testable_games"),
     ).select(
         "n_reviews",
         "n_games",
@@ -63,10 +89,10 @@ def refund_profile(reviews: DataFrame, refunders: DataFrame) -> DataFrame:
     """Describe those who refunded, given the tally of their playtime, beside those who did not."""
     refunded, vote = F.col("refunded"), F.col("voted_up")
     cohort = reviews.agg(
-        F.count_if(refunded).alias("n_refunded"),
-        rate(refunded).alias("refunded_pct"),
-        rate(vote, refunded).alias("refunded_rate"),
-        rate(vote, ~refunded).alias("kept_rate"),
+        count_rows(reviews, refunded).alias("n_refunded"),
+        rate(reviews, refunded).alias("refunded_pct"),
+        rate(reviews, vote, refunded).alias("refunded_rate"),
+        rate(reviews, vote, ~refunded).alias("kept_rate"),
     )
     median = quantiles(refunders, []).selectExpr("median as refunded_median_minutes")
     return side_by_side(cohort, median)
@@ -74,19 +100,17 @@ def refund_profile(reviews: DataFrame, refunders: DataFrame) -> DataFrame:
 
 def refund_window(reviews: DataFrame) -> Study:
     """Ask whether reviews written while a refund is still possible are harsher."""
-    gaps, refunders = run_together(
-        reviews.sparkSession,
-        lambda: materialize(findings.refund_gaps(reviews)),
-        lambda: shapes.refunder_tally(reviews),
+    played = F.when(F.col("refunded"), F.col("playtime_at_review")).otherwise(_playtime_edge())
+    cells = materialize(
+        condense(reviews, "app_id", "voted_up", "refunded", playtime_at_review=played)
     )
+    gaps, refunders = findings.refund_gaps(cells), shapes.refunder_tally(cells)
     under = m.in_refund_window()
-    rates = corpus.pooled_rates(
-        reviews, overall_rate=F.lit(True), under_rate=under, over_rate=~under
-    )
+    rates = corpus.pooled_rates(cells, overall_rate=F.lit(True), under_rate=under, over_rate=~under)
     return Study(
-        side_by_side(rates, _consistency(gaps), refund_profile(reviews, refunders)),
+        side_by_side(rates, _consistency(gaps), refund_profile(cells, refunders)),
         {
-            "rate_by_playtime": corpus.rate_by_playtime(reviews),
+            "rate_by_playtime": corpus.rate_by_playtime(cells),
             "gaps": gaps,
             "refunder_playtime": shapes.refund_playtime_histogram(refunders),
         },
@@ -125,34 +149,44 @@ def review_length(reviews: DataFrame) -> Study:
 
 def library_size(reviews: DataFrame) -> Study:
     """Ask whether, among public profiles, the owners of many games are harsher."""
-    gaps, buckets = materialize_all(findings.library_gaps(reviews), corpus.rate_by_library(reviews))
+    cells = materialize(condense(reviews, "app_id", "voted_up", num_games_owned=_library_edge()))
+    gaps, buckets = findings.library_gaps(cells), corpus.rate_by_library(cells)
     drop = buckets.selectExpr("min_by(rate, lo_games) - max_by(rate, lo_games) as drop_points")
     return Study(
-        side_by_side(corpus.profile_privacy(reviews), drop, _consistency(gaps)),
+        side_by_side(corpus.profile_privacy(cells), drop, _consistency(gaps)),
         {"rate_by_library": buckets, "gaps": gaps},
     )
 
 
 def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None) -> Study:
     """Give the evidence on the hypotheses that did not survive, and on one game's dip."""
-    series, correlations = run_together(
+    flags = "voted_up", "written_during_early_access", "received_for_free"
+    cells = materialize(condense(reviews, "app_id", "language", *flags))
+    is_game = _is_game(cells, dip_game)
+    day_start = F.timestamp_seconds(F.unix_date(m.utc_day("timestamp_created")).cast("bigint") * m.SECONDS_PER_DAY)
+    of_game = {"app_id": F.col("app_id"), "voted_up": F.col("voted_up"), "timestamp_created": day_start}
+    details = condense(
+        reviews, "weighted_vote_score", **{name: F.when(is_game, x) for name, x in of_game.items()}
+    )
+    details, correlations = run_together(
         reviews.sparkSession,
-        lambda: materialize(daily.daily_rate_of_game(reviews, dip_game)),
-        lambda: materialize(rank_correlations(reviews, games)),
+        partial(materialize, details),
+        lambda: materialize(rank_correlations(cells, games)),
     )
+    series = daily.daily_rate(details)
     is_free = F.col("received_for_free")
     summary = side_by_side(
-        _early_access(reviews, "comparable_games"),
-        corpus.pooled_rates(reviews, free_rate=is_free, paid_rate=~is_free),
+        _early_access(cells, "comparable_games"),
+        corpus.pooled_rates(cells, free_rate=is_free, paid_rate=~is_free),
         correlations.where("basis = 'sample'").selectExpr(
             *(f"max(rho) filter (where factor = '{x}') as {x}_rho" for x in ("price", "critic"))
         ),
-        corpus.default_value_share(reviews, ["weighted_vote_score"]).selectExpr(
+        corpus.default_value_share(details, ["weighted_vote_score"]).selectExpr(
             "if(n_mode > 0, mode_pct, null) as score_mode_pct"
         ),
         series.selectExpr("min(rate) as lowest_day_rate"),
     )
-    by_language = corpus.vote_counts(reviews, "language").select(
+    by_language = corpus.vote_counts(cells, "language").select(
         "language", "n_reviews", corpus.recommend_rate().alias("rate")
     )
     return Study(
@@ -164,21 +198,27 @@ def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None)
 def report_facts(reviews: DataFrame) -> DataFrame:
     """Compute the report's 14 headline values."""
     under, owned = m.in_refund_window(), F.col("num_games_owned")
+    edges = {"playtime_at_review": _playtime_edge(), "num_games_owned": _library_edge()}
+    cells, (after, lengths) = run_together(
+        reviews.sparkSession,
+        lambda: materialize(condense(reviews, "app_id", "language", "voted_up", "refunded", **edges)),
+        lambda: shapes.after_and_length_tallies(reviews),
+    )
     rates = corpus.pooled_rates(
-        reviews,
+        cells,
         sub2_rate=under,
         over2_rate=~under,
         ref_rate=F.col("refunded"),
         vet_small=m.has_public_profile() & (owned < m.LIBRARY_EDGES[1]),
         vet_big=owned >= m.LIBRARY_EDGES[-1],
     )
-    after = shapes.play_after_by_sentiment(shapes.after_tally(reviews)).selectExpr(
+    after = shapes.play_after_by_sentiment(after).selectExpr(
         "median_pos as after_rec", "median_neg as after_non", "stopped_neg as stop_non"
     )
-    lengths = shapes.length_by_sentiment(shapes.length_tally(reviews)).selectExpr(
+    lengths = shapes.length_by_sentiment(lengths).selectExpr(
         "median_pos as len_pos", "median_neg as len_neg"
     )
-    return side_by_side(corpus.overview(reviews), rates, after, lengths).selectExpr(
+    return side_by_side(corpus.overview(cells), rates, after, lengths).selectExpr(
         "n_reviews as n",
         "n_games as games",
         "n_languages as langs",
@@ -199,16 +239,22 @@ def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
     def rates(table: DataFrame, label: str) -> DataFrame:
         return table.selectExpr(f"string({label}) as label", "rate as value")
 
-    def cells(one_row: DataFrame) -> DataFrame:
+    def values(one_row: DataFrame) -> DataFrame:
         return one_row.unpivot([], one_row.columns, "label", "value")
 
-    lengths = shapes.length_by_sentiment(shapes.length_tally(reviews))
+    edges = {"playtime_at_review": _playtime_edge(), "num_games_owned": _library_edge()}
+    cells, (after, lengths) = run_together(
+        reviews.sparkSession,
+        lambda: materialize(condense(reviews, "app_id", "voted_up", **edges)),
+        lambda: shapes.after_and_length_tallies(reviews),
+    )
+    lengths = shapes.length_by_sentiment(lengths)
     figures = {
-        "playtime": rates(corpus.rate_by_playtime(reviews), "lo_minutes"),
-        "after": cells(shapes.play_after_by_sentiment(shapes.after_tally(reviews))),
-        "length": cells(lengths.selectExpr("median_pos as pos", "median_neg as neg")),
-        "library": rates(corpus.rate_by_library(reviews), "lo_games"),
-        "daily": rates(daily.daily_rate_of_game(reviews, dip_game), "review_day"),
+        "playtime": rates(corpus.rate_by_playtime(cells), "lo_minutes"),
+        "after": values(shapes.play_after_by_sentiment(after)),
+        "length": values(lengths.selectExpr("median_pos as pos", "median_neg as neg")),
+        "library": rates(corpus.rate_by_library(cells), "lo_games"),
+        "daily": rates(daily.daily_rate(reviews.where(_is_game(cells, dip_game))), "review_day"),
     }
     return union_all(
         series.select(F.lit(figure).alias("figure"), "label", "value")

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from thumbscope.functions.measures import review_length
+from thumbscope.functions.measures import is_dated_by, review_length
+from thumbscope.functions.scope import Scope
 from thumbscope.jobs.analyse import deliver
 from thumbscope.operators.ranks import with_mid_ranks
 from thumbscope.operators.summaries import stack
 from thumbscope.operators.within_group import rank_gaps
-from thumbscope.plans import corpus, daily, findings, games, shapes, studies, waves
+from thumbscope.plans import corpus, daily, findings, games, shapes, studies, trends, waves
 from thumbscope.runtime import materialize, new_run_folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table, read_tables
 
+# The moment as of which these queries see the collection, so that results are repeatable.
+COLLECTED_AT = datetime(2025, 10, 1, tzinfo=UTC)
+
 SCOPES = {
-    "everything": corpus.Scope(),
-    "english_store": corpus.Scope(language="english", steam_purchase=True),
-    "negative_elsewhere": corpus.Scope(steam_purchase=False, voted_up=False),
+    "everything": Scope(),
+    "english_store": Scope(language="english", steam_purchase=True),
+    "negative_elsewhere": Scope(steam_purchase=False, voted_up=False),
 }
 
 
@@ -130,7 +136,7 @@ def game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each game's review history the collection covers."""
-    return games.collection_window(*_reviews_and_games(spark, data_dir))
+    return games.collection_window(*_reviews_and_games(spark, data_dir), COLLECTED_AT)
 
 
 def game_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +204,17 @@ def sentiment_dips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_bomb_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the waves of negative reviews that are anomalous for their game."""
-    return waves.review_waves(_reviews(spark, data_dir))
+    """Flag the waves of negative reviews in the collected reviews and in the full histories."""
+    columns = "app_id", "timestamp_created", "voted_up"
+    collected, history = read_tables(spark, data_dir, "reviews", "review_history")
+    reviews = collected.select(*columns).union(history.select(*columns))
+    return waves.review_waves(reviews.where(is_dated_by(COLLECTED_AT)))
+
+
+def sentiment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each game's long-run trend, and how far its newest reviews misstate its lifetime."""
+    history = read_table(spark, data_dir, "review_history")
+    return _delivered(trends.sentiment_trends(history, COLLECTED_AT), "trends")
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +240,8 @@ def report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_figure_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the numbers behind the report's five figures as one table, and return it."""
     results = TableStore(spark, new_run_folder(spark, "report"))
-    results.commit(replace={"figure_series": studies.figure_series(_reviews(spark, data_dir))})
-    return results.read("figure_series")
+    series = studies.figure_series(_reviews(spark, data_dir))
+    return results.write({"figure_series": series})["figure_series"]
 
 
 def methodology_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ WITH r AS {{parts/measured_reviews}}, sided(finding, app_id, is_higher, x) AS (
                 WHEN 'length' THEN of_medians ELSE of_medians / 60 END AS gap
     FROM sided GROUP BY finding, app_id
 )
-SELECT finding, min_per_side, count(*) AS n_games, count(*) FILTER (gap > 0) AS n_holding,
-       count(*) FILTER (gap < 0) AS n_reversed, 100 * n_holding / n_games AS holding_pct,
+SELECT finding, min_per_side, count(gap) AS n_games, count(*) FILTER (gap > 0) AS n_holding,
+       count(*) FILTER (gap < 0) AS n_reversed, 100 * n_holding / nullif(n_games, 0) AS holding_pct,
        median(gap) AS median_gap
-FROM gaps WHERE smaller_side >= min_per_side AND gap IS NOT NULL GROUP BY finding, min_per_side
+FROM (VALUES ('refund'), ('after_review'), ('length'), ('library')) AS findings(finding)
+CROSS JOIN (VALUES (10), (30), (100), (300)) AS levels(min_per_side)
+LEFT JOIN (FROM gaps WHERE smaller_side >= min_per_side) USING (finding, min_per_side)
+GROUP BY finding, min_per_side
