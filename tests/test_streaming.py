@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import (
@@ -23,7 +24,20 @@ from thumbscope.queries import equivalent_sql, streams
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table
 from thumbscope.streaming import deliveries, pages, sinks
-from thumbscope.streaming.landing import backfill, catch_up, catch_up_and_fail, read_landing
+from thumbscope.streaming.landing import backfill, catch_up, in_id_ranges, read_landing
+
+
+class FailingJob(sinks.StreamJob):
+    """Fails at the worst moment: after storing a batch and before Spark saves its progress."""
+
+    def store_batch(self, root, batch, batch_id):
+        super().store_batch(root, batch, batch_id)
+        raise InterruptedError("made-up outage")
+
+
+def catch_up_and_fail(job: sinks.StreamJob, root: str) -> None:
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        catch_up(FailingJob(**vars(job)), root)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +77,7 @@ def test_delivery_streams_survive_a_failure_between_storing_and_recording(
         "replay_dedup": (deliveries.deduplicate, lambda store: store.read("reviews")),
         "daily_rate": (deliveries.track_daily_rate, deliveries.read_daily_rate),
         "refund_gap": (
-            partial(deliveries.track_refund_gap, published=reviews),
+            partial(deliveries.track_refund_gap, published=reviews, seed_folder=tmp_path / "seed"),
             deliveries.read_refund_gap,
         ),
         "contract_monitor": (
@@ -72,8 +86,15 @@ def test_delivery_streams_survive_a_failure_between_storing_and_recording(
         ),
     }[name]
     rows = read_table(spark, folder, "staged_reviews")
-    store = backfill(rows, "staged_reviews", job, str(tmp_path), batches=4, rehearse_failure=True)
-    assert (store.version, store.batch_id) == (4, 3)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
+    for batch_no, batch in enumerate(in_id_ranges(rows, 3)):
+        batch.write.mode("append").parquet(landing)
+        restarted = job(read_landing(spark, landing, "staged_reviews"))
+        if batch_no == 1:
+            catch_up_and_fail(restarted, root)
+        catch_up(restarted, root)
+    store = TableStore(spark, root)
+    assert len(store.runs) == 3
     assert_same_rows(read(store), run_sql(folder, equivalent_sql(f"stream_{name}")))
     if name == "contract_monitor":
         assert store.read("admitted").count() + store.read("quarantine").count() == rows.count()
@@ -81,15 +102,41 @@ def test_delivery_streams_survive_a_failure_between_storing_and_recording(
         assert store.read("quarantine").count() == rows.where("recommendationid is null").count()
 
 
-def test_folding_a_keyed_table_changes_nothing(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_KEYED_COMMITS", 2)
+def test_folding_the_totals_changes_nothing(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY_BATCHES", 3)
     rows = read_table(spark, folder, "staged_reviews")
     store = backfill(rows, "staged_reviews", deliveries.track_daily_rate, str(tmp_path), batches=4)
-    assert len(store.commit_ids("daily")) == 2
+    assert len(store.folders("daily")) == 2
     expected = run_sql(folder, equivalent_sql("stream_daily_rate"))
     assert_same_rows(deliveries.read_daily_rate(store), expected)
 
 
+@pytest.mark.parametrize("name", ["reviews", "daily", "sides"])
+def test_a_batch_reads_no_history_however_long_it_is(spark, tmp_path, no_broadcast, monkeypatch, name):
+    landing, root, batches = str(tmp_path / "landing"), str(tmp_path / "store"), 6
+    for batch_no in range(batches):
+        ids = range(10 * batch_no, 10 * batch_no + 20)
+        rows = [dict(delivery_id=100 * batch_no + n, recommendationid=str(n)) for n in ids]
+        table(spark, "staged_reviews", rows).coalesce(1).write.mode("append").parquet(landing)
+    stream = read_landing(spark, landing, "staged_reviews", max_bytes_per_batch=1)
+    job = {
+        "reviews": deliveries.deduplicate,
+        "daily": deliveries.track_daily_rate,
+        "sides": partial(
+            deliveries.track_refund_gap,
+            published=table(spark, "reviews", []),
+            seed_folder=tmp_path / "seed",
+        ),
+    }[name](stream)
+
+    monkeypatch.delattr(TableStore, "folders")
+    query = job.start(root)
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [20] + [10] * (batches - 1)
+    assert any("rocksdb" in metric for metric in states[-1].customMetrics)
+
+
 def test_deliveries_that_land_again_add_nothing(spark, folder, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
     for _ in range(2):

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbscope.jobs.fetch import Landed
-from thumbscope.runtime import new_run_folder
+from thumbscope.runtime import materialize, new_run_folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table
 from thumbscope.streaming import deliveries, pages
@@ -19,15 +19,20 @@ from thumbscope.streaming.landing import backfill
 from thumbscope.streaming.sinks import StreamJob
 
 
+class _Redelivered(StreamJob):
+    """A job whose sink is handed every batch twice, as it may be after any failure."""
+
+    def store_batch(self, root: str, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        for _ in range(2):
+            super().store_batch(root, batch, batch_id)
+
+
 def _backfilled(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    make_job: Callable[[DataFrame], StreamJob],
-    rehearse_failure: bool = False,
+    spark: SparkSession, data_dir: str, table: str, make_job: Callable[[DataFrame], StreamJob]
 ) -> TableStore:
-    rows, folder = read_table(spark, data_dir, table), new_run_folder(spark, "stream")
-    return backfill(rows, table, make_job, folder, rehearse_failure=rehearse_failure)
+    rows = read_table(spark, data_dir, table)
+    return backfill(rows, table, make_job, new_run_folder(spark, "stream"))
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +49,12 @@ def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first copy of each review, through a failure that makes Spark replay a batch."""
-    job = deliveries.deduplicate
-    store = _backfilled(spark, data_dir, "staged_reviews", job, rehearse_failure=True)
-    return store.read("reviews")
+    """Keep the first copy of each review, although every batch is replayed."""
+
+    def job(stream: DataFrame) -> StreamJob:
+        return _Redelivered(**vars(deliveries.deduplicate(stream)))
+
+    return _backfilled(spark, data_dir, "staged_reviews", job).read("reviews")
 
 
 def stream_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,8 @@ def stream_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refund_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the within-game refund-window test as reviews join the published ones."""
-    job = partial(deliveries.track_refund_gap, published=read_table(spark, data_dir, "reviews"))
+    published, seed_folder = read_table(spark, data_dir, "reviews"), new_run_folder(spark, "seed")
+    job = partial(deliveries.track_refund_gap, published=published, seed_folder=seed_folder)
     return deliveries.read_refund_gap(_backfilled(spark, data_dir, "staged_reviews", job))
 
 

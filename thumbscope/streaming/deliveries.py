@@ -1,105 +1,128 @@
 """Streams over review deliveries, which arrive in order of ``delivery_id`` and at least once.
 
-A replay can come after any length of time, so a review is recognized by the ids that are already
-stored, which only grow on disk, rather than by state that would have to expire.
+The ids that have been seen are Spark's own keyed state, and counts are stored as each batch's
+increments. A batch therefore costs what it holds, however long the history behind it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions.measures import in_refund_window, utc_day
-from thumbscope.operators.joins import without_known_keys
-from thumbscope.operators.selection import first_per_key
 from thumbscope.operators.summaries import union_all
 from thumbscope.operators.within_group import has_support, side_means, side_totals
 from thumbscope.plans.contract import RowChecker
 from thumbscope.plans.daily import daily_counts, rate_days
 from thumbscope.runtime import materialize
 from thumbscope.schemas import REVIEWS
-from thumbscope.sources.store import TableStore
-from thumbscope.streaming.sinks import StreamJob, current_rows, updated_totals
+from thumbscope.sources.store import Tables, TableStore
+from thumbscope.streaming.sinks import StreamJob
 
 _REVIEW_ID = "recommendationid"
-_GAME_DAY = ["app_id", "review_day"]
 
 
-def _first_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Keep the earliest row of each review that is not among the ``known`` ones."""
-    identified = batch.where(F.col(_REVIEW_ID).isNotNull())
-    firsts = first_per_key(identified, [_REVIEW_ID], ["delivery_id"])
-    return firsts if known is None else without_known_keys(materialize(firsts), known, _REVIEW_ID)
+def _with_announcements(deliveries: DataFrame) -> DataFrame:
+    """Add to a stream one row, marked ``is_new``, in the batch in which an id first appears.
+
+    Spark's deduplication keeps an arbitrary copy, so it is given the ids alone, and
+    :func:`_first_copies` chooses the row.
+    """
+    new_ids = deliveries.select(_REVIEW_ID).dropna().dropDuplicates()
+    return union_all([deliveries, new_ids.withColumn("is_new", F.lit(True))])
+
+
+def _first_copies(batch: DataFrame) -> DataFrame:
+    """Keep the earliest row of each review that a batch announces as new."""
+    others = [name for name in batch.columns if name not in (_REVIEW_ID, "is_new")]
+    arrival = F.when(F.col("is_new").isNull(), F.struct("delivery_id"))
+    copies = (
+        batch.where(F.col(_REVIEW_ID).isNotNull())
+        .groupBy(_REVIEW_ID)
+        .agg(F.min_by(F.struct(*others), arrival).alias("first"), F.bool_or("is_new").alias("is_new"))
+    )
+    return copies.where("is_new").select(_REVIEW_ID, "first.*")
+
+
+def _totals(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame:
+    """Add up the increments that the batches have stored."""
+    increments = store.read(table)
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
+    return increments.groupBy(*keys).agg(*sums)
+
+
+_daily_totals = partial(_totals, table="daily", keys=["app_id", "review_day"])
+_side_totals = partial(_totals, table="sides", keys=["app_id"])
 
 
 def deduplicate(deliveries: DataFrame) -> StreamJob:
     """Store each review's first copy in ``reviews``, and rows without an id in ``quarantine``."""
 
-    def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        new = _first_sightings(batch.select("delivery_id", *REVIEWS), store.get("reviews"))
-        return {"reviews": new, "quarantine": batch.where(F.col(_REVIEW_ID).isNull())}
+    def rows_to_append(batch: DataFrame) -> Tables:
+        batch = materialize(batch)
+        return {
+            "reviews": _first_copies(batch).select("delivery_id", *REVIEWS),
+            "quarantine": batch.where(F.col(_REVIEW_ID).isNull()).drop("is_new"),
+        }
 
-    return StreamJob(deliveries, rows_to_append)
+    return StreamJob(_with_announcements(deliveries), rows_to_append)
 
 
 def track_daily_rate(deliveries: DataFrame) -> StreamJob:
     """Count each review once towards its game and day, in the table ``daily``."""
-
-    def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        new = materialize(_first_sightings(batch, store.get("seen")))
-        totals = updated_totals(daily_counts(new), store, "daily", _GAME_DAY)
-        return {"seen": new.select(_REVIEW_ID), "daily": totals}
-
     needed = deliveries.select("delivery_id", _REVIEW_ID, "app_id", "timestamp_created", "voted_up")
-    return StreamJob(needed, rows_to_append, keyed={"daily": _GAME_DAY})
+    return StreamJob(
+        _with_announcements(needed),
+        lambda batch: {"daily": daily_counts(_first_copies(batch))},
+        folds={"daily": _daily_totals},
+    )
 
 
 def read_daily_rate(store: TableStore) -> DataFrame:
     """Read the current series from the store of :func:`track_daily_rate`."""
-    return rate_days(current_rows(store, "daily", _GAME_DAY))
+    return rate_days(_daily_totals(store))
 
 
-def track_refund_gap(deliveries: DataFrame, published: DataFrame) -> StreamJob:
+def track_refund_gap(deliveries: DataFrame, published: DataFrame, seed_folder: str) -> StreamJob:
     """Keep each game's refund-window test up to date in the table ``sides``.
 
-    The first batch also brings in the ``published`` reviews. Later batches never read them again,
-    so a restart is not affected by what has been published since.
+    On the first start, the needed columns of the ``published`` reviews are copied to
+    ``seed_folder``. That copy is part of the first batch, ahead of every delivery, which puts its
+    ids into the state. A restart is not affected by what has been published since.
     """
+    columns = [_REVIEW_ID, "app_id", "playtime_at_review", "voted_up"]
+    spark, seed = deliveries.sparkSession, published.select(*columns)
+    seeds = TableStore(spark, seed_folder)
+    if not seeds.runs:
+        seeds.write({"reviews": seed})
+    seeding = spark.readStream.schema(seed.schema).parquet(*seeds.folders("reviews"))
 
-    def sides_of(reviews: DataFrame, n_new: str) -> DataFrame:
-        sides = side_totals(reviews, ["app_id"], in_refund_window(), F.col("voted_up"))
-        return sides.drop("rows_true", "rows_false").withColumn("n_new", F.expr(n_new))
-
-    def rows_to_append(batch: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-        seen = store.get("seen")
-        new = materialize(_first_sightings(batch, published if seen is None else seen))
-        counted = [new, published] if seen is None else [new]
-        increments = sides_of(new, n_new="n_true + n_false")
-        totals = updated_totals(increments, store, "sides", ["app_id"], sides_of(published, "0L"))
-        rates = side_means(100.0)
-        gap = F.when(has_support(), rates["stat_false"] - rates["stat_true"])
-        return {
-            "seen": union_all(reviews.select(_REVIEW_ID) for reviews in counted),
-            "sides": totals.withColumn("gap", gap),
-        }
+    def rows_to_append(batch: DataFrame) -> Tables:
+        new = _first_copies(batch).withColumn("is_streamed", F.col("delivery_id").isNotNull())
+        sides = side_totals(new, ["app_id", "is_streamed"], in_refund_window(), F.col("voted_up"))
+        counted = sides.withColumn("n_new", F.expr("if(is_streamed, n_true + n_false, 0)"))
+        return {"sides": counted.drop("is_streamed", "rows_true", "rows_false")}
 
-    needed = deliveries.select(
-        "delivery_id", _REVIEW_ID, "app_id", "playtime_at_review", "voted_up"
-    )
-    return StreamJob(needed, rows_to_append, keyed={"sides": ["app_id"]})
+    stream = union_all([deliveries.select("delivery_id", *columns), seeding.select(*columns)])
+    return StreamJob(_with_announcements(stream), rows_to_append, folds={"sides": _side_totals})
 
 
 def read_refund_gap(store: TableStore) -> DataFrame:
     """Read the qualifying games' current gaps from the store of :func:`track_refund_gap`."""
-    qualifying = current_rows(store, "sides", ["app_id"]).where("gap is not null")
-    return qualifying.selectExpr("app_id", "n_true as n_under", "n_false as n_over", "n_new", "gap")
+    qualifying = _side_totals(store).where(has_support()).withColumns(side_means(100.0))
+    return qualifying.selectExpr(
+        "app_id", "n_true as n_under", "n_false as n_over", "n_new", "stat_false - stat_true as gap"
+    )
 
 
 def monitor_contract(deliveries: DataFrame, games: DataFrame) -> StreamJob:
     """Sort rows into ``admitted`` and ``quarantine``, counting ``faults`` per landing day."""
     checker = RowChecker(games)
 
-    def rows_to_append(batch: DataFrame, _: TableStore) -> dict[str, DataFrame]:
+    def rows_to_append(batch: DataFrame) -> Tables:
         checked = materialize(checker.flag(batch))
         faults = checked.groupBy(utc_day("landed_at").alias("landed_day")).agg(
             F.expr("count(*) as n_rows"),
@@ -115,10 +138,9 @@ def monitor_contract(deliveries: DataFrame, games: DataFrame) -> StreamJob:
             "faults": faults,
         }
 
-    return StreamJob(deliveries, rows_to_append)
+    return StreamJob(deliveries, rows_to_append, folds={"faults": read_faults})
 
 
 def read_faults(store: TableStore) -> DataFrame:
     """Add up the batches' counts in the store of :func:`monitor_contract`."""
-    faults = store.read("faults")
-    return faults.groupBy("landed_day").agg(*(F.sum(c).alias(c) for c in faults.columns[1:]))
+    return _totals(store, "faults", ["landed_day"])

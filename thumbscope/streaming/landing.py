@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +29,15 @@ def read_landing(
 
 def catch_up(job: StreamJob, root: str) -> None:
     """Start from the saved progress, process all that has landed, and stop."""
-    job.writer(root).trigger(availableNow=True).start().awaitTermination()
+    job.start(root).awaitTermination()
 
 
-def catch_up_and_fail(job: StreamJob, root: str) -> None:
-    """Rehearse the worst failure: store the next batch, then fail before its progress is saved."""
-    stored = []
-
-    def fail(batch_id: int) -> None:
-        stored.append(batch_id)
-        raise InterruptedError(f"stopping on purpose after storing batch {batch_id}")
-
-    try:
-        job.writer(root, fail).trigger(availableNow=True).start().awaitTermination()
-    except StreamingQueryException:
-        if not stored:
-            raise
+def in_id_ranges(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cut a stored table into consecutive ranges of its id, which is its first column."""
+    row_id = F.col(rows.columns[0])
+    first, last = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
+    edges = [first + (last - first + 1) * k // count for k in range(count + 1)]
+    return (rows.where(row_id.between(start, stop - 1)) for start, stop in pairwise(edges))
 
 
 def backfill(
@@ -54,23 +46,15 @@ def backfill(
     make_job: Callable[[DataFrame], StreamJob],
     folder: str,
     batches: int = BACKFILL_BATCHES,
-    rehearse_failure: bool = False,
 ) -> TableStore:
     """Feed the stored ``rows`` of a landed table through a job, and return the store that it fills.
 
-    The rows land in ``batches`` consecutive ranges of their id, the table's first column. The query
-    is stopped after each and restarted from its saved progress. With ``rehearse_failure`` the
-    middle batch also fails once after being stored, so that Spark delivers it a second time.
+    The rows land in ``batches`` ranges of their id. The query is stopped after each and restarted
+    from its saved progress.
     """
-    spark, row_id = rows.sparkSession, F.col(next(iter(TABLES[table])))
     landing, root = f"{folder}/landing", f"{folder}/store"
-    job = make_job(read_landing(spark, landing, table))
-
-    first, last = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
-    edges = [first + (last - first + 1) * k // batches for k in range(batches + 1)]
-    for batch_no, (start, stop) in enumerate(pairwise(edges)):
-        rows.where(row_id.between(start, stop - 1)).write.mode("append").parquet(landing)
-        if rehearse_failure and batch_no == batches // 2:
-            catch_up_and_fail(job, root)
+    job = make_job(read_landing(rows.sparkSession, landing, table))
+    for batch in in_id_ranges(rows.select(*TABLES[table]), batches):
+        batch.write.mode("append").parquet(landing)
         catch_up(job, root)
-    return TableStore(spark, root)
+    return TableStore(rows.sparkSession, root)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from thumbscope.operators.joins import Lookup
+from thumbscope.operators.selection import last_per_key
 from thumbscope.plans.cleaning import REVIEW_FIELDS
 from thumbscope.plans.pages import unpack_pages
 from thumbscope.plans.progress import page_progress
-from thumbscope.sources.store import TableStore
-from thumbscope.streaming.sinks import StreamJob, current_rows
+from thumbscope.sources.store import Tables, TableStore
+from thumbscope.streaming.sinks import StreamJob
 
 
 def ingest_pages(pages: DataFrame, verified: DataFrame) -> StreamJob:
     """Store every review on the pages of ``verified`` games in the table ``page_reviews``."""
     games = Lookup(verified.select("app_id"), "app_id")
 
-    def rows_to_append(batch: DataFrame, _: TableStore) -> dict[str, DataFrame]:
+    def rows_to_append(batch: DataFrame) -> Tables:
         reviews = unpack_pages(games.join(batch, "left_semi"), REVIEW_FIELDS).where("review_no > 0")
         return {"page_reviews": reviews.select("page_id", "review_no", "app_id", *REVIEW_FIELDS)}
 
@@ -27,12 +28,12 @@ def track_progress(pages: DataFrame) -> StreamJob:
     """Keep one record per game up to date in the table ``progress``, from Spark's own state."""
     return StreamJob(
         page_progress(pages),
-        lambda changed, _: {"progress": changed},
-        keyed={"progress": ["app_id"]},
+        lambda changed: {"progress": changed},
+        folds={"progress": read_progress},
         output_mode="update",
     )
 
 
 def read_progress(store: TableStore) -> DataFrame:
     """Read each game's current record from the store of :func:`track_progress`."""
-    return current_rows(store, "progress", ["app_id"])
+    return last_per_key(store.read("progress", with_run=True), ["app_id"], ["run"]).drop("run")

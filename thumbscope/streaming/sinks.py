@@ -1,89 +1,74 @@
-"""Exactly-once writing of micro-batches to a table store.
+"""Exactly-once writing of micro-batches, each as one run of a table store.
 
 None of the streams has a watermark. Reviews arrive newest first and replays can come at any time,
-so any time limit would drop rows that count.
+so any time limit would drop rows that count. Their state therefore never expires, and is kept in
+RocksDB, where it lies on disk and a batch saves only what it changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from thumbscope.operators.joins import broadcast_if_small
-from thumbscope.operators.selection import last_per_key
-from thumbscope.sources.store import TableStore
+from thumbscope.runtime import settings
+from thumbscope.sources.store import Tables, TableStore
 
-MAX_KEYED_COMMITS = 32
+FOLD_EVERY_BATCHES = 64
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A ``stream``, and how each of its batches turns into rows to append to named tables.
 
-    In the tables that ``keyed`` gives keys for, a row supersedes the earlier ones of its key. They
-    are folded down to their current rows now and then, so that reading them stays cheap.
+    A batch never reads what earlier ones stored. ``folds`` gives, for the tables of running
+    totals, the function that reads them down to one row per key. Now and then its result replaces
+    the table, so that reading stays cheap.
     """
 
     stream: DataFrame
-    rows_to_append: Callable[[DataFrame, TableStore], Mapping[str, DataFrame]]
-    keyed: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    rows_to_append: Callable[[DataFrame], Tables]
+    folds: Mapping[str, Callable[[TableStore], DataFrame]] = field(default_factory=dict)
     output_mode: str = "append"
 
-    def writer(
-        self, root: str, on_batch_stored: Callable[[int], None] | None = None
-    ) -> DataStreamWriter:
-        """Return the writer into the store at ``root``; the caller sets a trigger and starts it.
+    def store_batch(self, root: str, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch as the run with twice its id, unless that run is complete.
 
-        A batch's tables are committed together with its id, before Spark records its progress. If
-        the query fails between the two, Spark delivers the batch again and the id shows that it is
-        already stored. The progress is kept inside the store, so the ids always belong to it.
+        It is complete if the query failed after storing the batch and before Spark recorded its
+        progress. The odd numbers are left for folds.
         """
-
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            store = TableStore(batch.sparkSession, root)
-            if store.batch_id is None or batch_id > store.batch_id:
-                store.commit(append=self.rows_to_append(batch, store), batch_id=batch_id)
-                for table, keys in self.keyed.items():
-                    if len(store.commit_ids(table)) > MAX_KEYED_COMMITS:
-                        store.commit(replace={table: current_rows(store, table, keys)})
-            elif self.output_mode != "append":
-                # A stateful query must still run the batch, to bring its own state up to date.
-                batch.write.format("noop").mode("append").save()
-            if on_batch_stored is not None:
-                on_batch_stored(batch_id)
-
-        return (
+        store = TableStore(batch.sparkSession, root)
+        if store.has_run(2 * batch_id):
+            # The batch must still be computed, to bring the query's own state up to date.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.new_run(2 * batch_id) as run:
+            run.write(append=self.rows_to_append(batch))
+        if self.folds and (batch_id + 1) % FOLD_EVERY_BATCHES == 0:
+            store.write(replace={table: fold(store) for table, fold in self.folds.items()})
+
+    def start(self, root: str, every: str | None = None) -> StreamingQuery:
+        """Start from the progress saved in the store at ``root``.
+
+        The query runs at the interval ``every`` or, without one, until it has processed all that
+        has landed.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{root}/_progress")
-            .foreachBatch(store_batch)
+            .foreachBatch(partial(self.store_batch, root))
+            .trigger(**trigger)
         )
-
-
-def current_rows(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame:
-    """Read a table to which batches append updated rows: the newest row of each key counts."""
-    return last_per_key(store.read(table, with_commit=True), keys, ["commit"]).drop("commit")
-
-
-def updated_totals(
-    increments: DataFrame,
-    store: TableStore,
-    table: str,
-    keys: Sequence[str],
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Add a batch's counts to the stored totals, returning rows for the touched keys only.
-
-    The first batch adds them to the ``initial`` totals instead, and returns all of those.
-    """
-    if table in store.tables():
-        touched = broadcast_if_small(increments.select(*keys))
-        history = store.read(table, with_commit=True).join(touched, list(keys), "left_semi")
-        initial = last_per_key(history, keys, ["commit"])
-    if initial is None:
-        return increments
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
-    return initial.select(*increments.columns).union(increments).groupBy(*keys).agg(*sums)
+        with settings(self.stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
