@@ -56,14 +56,14 @@ def listings(responses: Rows) -> dict[int, dict | None]:
     return {r["app_id"]: listing(r) for r in in_order if json_object(r["body"]) is not None}
 
 
-def guard(catalog: Rows, responses: Rows) -> Rows:
+def guard(catalog: Rows, responses: Rows, threshold: float = 0.85) -> Rows:
     answers, verdicts = listings(responses), []
     for entry in sorted(catalog, key=lambda entry: entry["entry_no"]):
         verdict = {key: entry[key] for key in ("entry_no", "app_id", "name")}
         verdict |= dict(guard_status="no_data", actual_name=None, guard_ratio=None, matched_by=None)
         if (data := answers.get(entry["app_id"])) is not None:
             a, b = normalize(entry["name"]), normalize(data.get("name"))
-            tests = {"empty": not a + b, "ratio": ratio(a, b) >= 0.85, "edition": edition(a, b)}
+            tests = dict(empty=not a + b, ratio=ratio(a, b) >= threshold, edition=edition(a, b))
             passed = next((name for name, holds in tests.items() if holds), None)
             verdict |= dict(
                 guard_status="ok" if passed else "mismatch",
@@ -109,10 +109,17 @@ def walk(pages: Rows, app_id: int, cursor: str = "*", page_size: int = 80) -> Ro
     return steps
 
 
-def fetch(catalog: Rows, manifest: Rows, responses: Rows, pages: Rows, cap: int):
+def in_scope(review: dict, scope: dict) -> bool:
+    """Tell whether each field of the scope has the wanted value and its type."""
+    return all(repr(review.get(name)) == repr(wanted) for name, wanted in scope.items())
+
+
+def fetch(
+    catalog: Rows, manifest: Rows, responses: Rows, pages: Rows, cap: int, threshold=0.85, **scope
+):
     """Return the final manifest, and by game the reviews taken and the documents written."""
     records = {record["app_id"]: dict(record) for record in manifest}
-    verdicts, taken, documents = guard(catalog, responses), {}, {}
+    verdicts, taken, documents = guard(catalog, responses, threshold), {}, {}
     for app_id in {entry["app_id"] for entry in catalog}:
         fresh = records.get(app_id, {}).get("status") not in ("done", "in_progress")
         if fresh:
@@ -127,10 +134,12 @@ def fetch(catalog: Rows, manifest: Rows, responses: Rows, pages: Rows, cap: int)
         steps = walk(pages, app_id, record["last_cursor"] or "*")
         if record["status"] != "in_progress" or not steps:
             continue
-        offered = [(review, step) for step in steps for review in step["reviews"]][:cap]
+        sent = [(review, step) for step in steps for review in step["reviews"]]
+        offered = [pair for pair in sent if in_scope(pair[0], scope)][:cap]
+        passed = offered if len(offered) == cap else sent
         taken[app_id] = [review for review, _ in offered]
         record["reviews_written"] += len(offered)
-        record["last_cursor"] = (offered[-1][1] if offered else steps[0])["body"].get("cursor")
+        record["last_cursor"] = (passed[-1][1] if passed else steps[0])["body"].get("cursor")
         if len(offered) == cap or steps[-1]["end_reason"] != "missing":
             record["status"] = "done"
         if fresh and isinstance(summary := steps[0]["body"].get("query_summary"), dict):

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -114,19 +115,24 @@ def assert_same_rows(result: DataFrame | Rows, expected: Rows, tolerance: float
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def rows_scanned(spark: SparkSession, table_name: str) -> Iterator[list[int]]:
+    """Yield a list that, after the block, has the rows which each scan of a table returned."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def settled_executions() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return [execution.executionId() for execution in as_list(status.executionsList())]
+
+    earlier, scans = set(settled_executions()), []
+    yield scans
+    for execution in set(settled_executions()) - earlier:
+        values = status.executionMetrics(execution).mkString("\n") + "\n"
+        for node in as_list(status.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and f"/{table_name}.parquet" in node.desc():
+                (rows,) = (m for m in as_list(node.metrics()) if m.name() == "number of output rows")
+                if found := re.search(rf"^{rows.accumulatorId()} -> ([\d,]+)$", values, re.M):
+                    scans.append(int(found[1].replace(",", "")))
 
 
 def page(

@@ -17,6 +17,7 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
         )
 
     sent = [dict(recommendationid=str(n), language="english", voted_up=n > 0) for n in range(4)]
+    sent.append(dict(recommendationid="5", language="german"))
     staged = dict(
         delivery_id=1, landed_at=LANDED_AT, recommendationid="9", app_id=2, language="czech"
     )
@@ -32,7 +33,9 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
     )
 
     assert run("clean", raw="raw", processed="processed") == 1
-    assert run("fetch", "--full", landed="landed", raw="raw", catalog="games.json") == 0
+    fetch = "fetch", "--full", "--language=english", "--threshold=0.9"
+    assert run(*fetch, landed="landed", raw="raw", catalog="games.json") == 0
+    assert run("repair", landed="landed", raw="raw", catalog="games.json") == 0
     assert run("clean", raw="raw", processed="processed") == 0
     assert run("refresh", landed="landed", processed="processed") == 0
     assert run("study", "--only", "methodology", processed="processed", out="out") == 0

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import table, tuples, write_tables
 from thumbscope.jobs import refresh
-from thumbscope.jobs.promote import ContractViolation, promote
+from thumbscope.jobs.promote import ContractViolation, Gate, promote
 from thumbscope.plans import contract
 from thumbscope.queries import processing
 from thumbscope.sources.store import TableStore
@@ -73,17 +73,24 @@ def test_missing_columns_are_reported_instead_of_stopping_the_checks(spark):
 
 
 def test_the_gate_lets_warnings_through_and_keeps_the_old_version_on_failure(spark, tmp_path):
-    processed, audit = TableStore(spark, tmp_path / "processed"), TableStore(
-        spark, tmp_path / "audit"
-    )
-    result = promote(pair(spark, [review("1", votes_up=-1)]), processed, audit)
+    processed, gate = TableStore(spark, tmp_path / "p"), Gate(TableStore(spark, tmp_path / "audit"))
+    result = promote(pair(spark, [review("1", votes_up=-1)]), processed, gate)
     assert (result.failures, result.warnings) == ({}, {"range": 1})
 
-    with pytest.raises(ContractViolation, match="orphans") as refusal:
-        promote(pair(spark, [review("2", app_id=5, votes_up=-1)]), processed, audit)
-    assert refusal.value.result.warnings == {"range": 1}
+    with pytest.raises(ContractViolation) as refusal:
+        promote(pair(spark, [review("2", app_id=5, votes_up=-1)] * 2), processed, gate)
+    assert str(refusal.value).split("; ") == [
+        "failed orphans in reviews.app_id (1, such as 5)",
+        "failed unique in reviews.recommendationid (1, such as 2)",
+        "warned of range in reviews.votes_up (2, such as -1.0)",
+    ]
     assert tuples(TableStore(spark, processed.root).read("reviews"), "recommendationid") == [("1",)]
-    assert set(tuples(audit.read("contract_report"), "passed")) == {(False,)}
+    assert len(list((tmp_path / "p").iterdir())) == 1
+    assert tuples(gate.audit.read("contract_findings")) == [
+        ("orphans", "hard", "reviews", "app_id", "5", None, 2),
+        ("range", "soft", "reviews", "votes_up", None, -1.0, 2),
+        ("unique", "hard", "reviews", "recommendationid", "2", None, 2),
+    ]
 
 
 def test_a_sound_offer_is_promoted_and_an_unsound_raw_store_gives_no_rows(spark, tmp_path):
@@ -117,7 +124,7 @@ def test_a_merge_adds_the_first_acceptable_copy_once(spark, tmp_path, either_joi
             ("old", 0),
         ]
     reasons = [("null_recommendationid,null_language",), ("orphan",)]
-    assert tuples(store.read("rejected_reviews"), "reason") == reasons
+    assert tuples(store.read("rejected_reviews"), "reason") == sorted(reasons * 2)
 
 
 def test_an_upsert_replaces_whole_rows(spark, tmp_path):
@@ -133,4 +140,39 @@ def test_an_upsert_replaces_whole_rows(spark, tmp_path):
             (3, "added"),
         ]
         assert tuples(store.read("game_changes")) == [(2, "replaced"), (3, outcome)]
-    assert tuples(store.read("rejected_games"), "snapshot_id") == [(4,)]
+    assert tuples(store.read("rejected_games"), "snapshot_id") == [(4,), (4,)]
+
+
+def test_a_refresh_lets_in_the_reviews_of_new_games_or_changes_nothing(spark, tmp_path):
+    store, gate = TableStore(spark, tmp_path / "p"), Gate(TableStore(spark, tmp_path / "audit"))
+    snapshots = table(spark, "staged_games", [(1, 2), (2, None)])
+    deliveries = table(spark, "staged_reviews", [review("new", app_id=2), review("x", app_id=9)])
+
+    publish(store, *pair(spark, [review("twice")] * 2))
+    with pytest.raises(ContractViolation, match="twice"):
+        refresh.run_refresh(snapshots, deliveries, store, gate)
+    assert (store.read("reviews").count(), store.read("games").count()) == (2, 1)
+
+    publish(store, *pair(spark, [review("old")]))
+    for _ in range(2):
+        refresh.run_refresh(snapshots, deliveries, store, gate)
+        assert tuples(store.read("reviews"), "recommendationid") == [("new",), ("old",)]
+        assert tuples(store.read("games"), "app_id") == [(1,), (2,)]
+    assert tuples(gate.audit.read("rejected_reviews"), "reason") == [("orphan",)] * 3
+    assert tuples(gate.audit.read("rejected_games"), "reason") == [("null_app_id",)] * 3
+
+
+def test_findings_are_scored_before_and_after_a_refresh(spark, tmp_path):
+    sent = [
+        review(str(n), app_id=2, delivery_id=n, playtime_at_review=119 + n % 2, voted_up=n % 2 > 0)
+        for n in range(60)
+    ]
+    folder = write_tables(
+        tmp_path, reviews=[review("old")], games=[(1,)], staged_games=[(1, 2)], staged_reviews=sent
+    )
+    scored = tuples(processing.refresh_to_findings(spark, folder))
+    assert len(scored) == 8
+    assert [row for row in scored if row[1] == "refund"] == [
+        ("after", "refund", 61, 2, 1, 1, 100.0, 100.0),
+        ("before", "refund", 1, 1, 0, 0, None, None),
+    ]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, rows_scanned
 from thumbscope import runtime
 from thumbscope.cli import find_query
 
@@ -26,6 +27,34 @@ def test_scratch_space_is_never_local_on_a_cluster():
             runtime.shared_folder(session_with(master, None))
 
 
+def test_staged_tables_are_removed_with_their_block(spark):
+    with runtime.staging(spark, "test") as stage:
+        staged = stage(spark.range(5))
+        folder = Path(staged.inputFiles()[0].removeprefix("file:")).parents[1]
+        assert staged.count() == 5 and folder.exists()
+    assert not folder.exists()
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("report_facts", "reviews"),
+        ("findings_scorecard", "reviews"),
+        ("methodology_study", "reviews"),
+        ("refund_window_study", "reviews"),
+        ("after_review_study", "reviews"),
+        ("review_length_study", "reviews"),
+        ("library_size_study", "reviews"),
+        ("set_aside_study", "reviews"),
+        ("fetch_run", "review_pages"),
+    ],
+)
+def test_the_large_table_is_scanned_at_most_twice(spark, data_dir, name, table):
+    with rows_scanned(spark, table) as scans:
+        rows_of(find_query(name)(spark, data_dir))
+    assert 1 <= len(scans) <= 2
+
+
 def final_plan(spark, data_dir, name, capsys) -> str:
     result = find_query(name)(spark, data_dir)
     rows_of(result)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 from itertools import count
 
 import pytest
 
 from tests import brute_force
 from tests.support import (
+    LANDED_AT,
     assert_same_rows,
     page,
     response,
@@ -19,7 +21,8 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from thumbscope.jobs.fetch import Landed, run_fetch
+from thumbscope.functions.scope import Scope
+from thumbscope.jobs.fetch import Landed, repair_metadata, run_fetch
 from thumbscope.queries import collection, equivalent_sql, processing
 from thumbscope.schemas import MANIFEST
 from thumbscope.sources.raw import RawStore
@@ -98,30 +101,86 @@ def test_a_fetch_stores_what_a_page_by_page_fetch_would(spark, scenario, tmp_pat
     assert tuples(untouched, "app_id") == [(1,), (3,), (99,)]
 
 
-@pytest.mark.parametrize("failing_commit", [2, 3, 4])
-def test_a_failure_at_any_commit_loses_nothing(
-    spark, scenario, tmp_path, monkeypatch, failing_commit
-):
-    landed, commit, commits = start(spark, scenario, tmp_path), TableStore.commit, count(1)
+@pytest.mark.parametrize("failing_write", [2, 3, 4])
+def test_a_failure_at_any_write_loses_nothing(spark, scenario, tmp_path, monkeypatch, failing_write):
+    landed, new_run, writes = start(spark, scenario, tmp_path), TableStore.new_run, count(1)
 
-    def flaky_commit(store, *args, **kwargs):
-        if next(commits) == failing_commit:
+    def flaky_run(store):
+        if next(writes) == failing_write:
             raise OSError("made-up outage")
-        commit(store, *args, **kwargs)
+        return new_run(store)
 
-    monkeypatch.setattr(TableStore, "commit", flaky_commit)
+    monkeypatch.setattr(TableStore, "new_run", flaky_run)
     with pytest.raises(OSError):
         run_fetch(landed, RawStore(spark, tmp_path), cap=200)
     run_fetch(landed, RawStore(spark, tmp_path), cap=200)
 
     manifest, reviews, documents = contents(RawStore(spark, tmp_path))
     wanted_manifest, wanted_reviews, wanted_documents = brute_force.fetch(*scenario, cap=200)
-    copies = 2 if failing_commit == 4 else 1
+    copies = 2 if failing_write == 4 else 1
     assert_same_rows(manifest, wanted_manifest)
     assert reviews == {app_id: taken * copies for app_id, taken in wanted_reviews.items() if taken}
     assert documents == wanted_documents
 
 
+def test_only_reviews_in_scope_count_towards_the_cap(spark, tmp_path):
+    def sent(n: int) -> list:
+        wanted = [{"n": n, "voted_up": False}] * (n % 2 * 2)
+        return [{"voted_up": True}, {"voted_up": "false"}, {"voted_up": 0}, None, 5] * 16 + wanted
+
+    pages = [page(n, str(n or "*"), sent(n), str(n + 1)) for n in range(6)]
+    tables = [dict(entry_no=0, app_id=1, name="Dusk Keep")], [], [response(1, 1, "Dusk Kelps")], pages
+    landed, raw = start(spark, tables, tmp_path), RawStore(spark, tmp_path)
+    run_fetch(landed, raw, cap=3, scope=Scope(voted_up=False), threshold=0.8)
+    manifest, reviews, _ = contents(raw)
+    assert tuples(manifest, "status", "last_cursor", "reviews_written") == [("done", "4", 3)]
+    assert [review["n"] for review in reviews[1]] == [1, 1, 3]
+
+
+def test_a_repair_adds_missing_documents_once_and_names_the_rest(spark, scenario, tmp_path):
+    landed, raw = start(spark, scenario, tmp_path), RawStore(spark, tmp_path)
+    raw.write_docs(table(spark, "metadata_docs", [("4_metadata.json", '{"app_id": 4}')]))
+    raw.append_lines(table(spark, "review_lines", [(n, f"{n}_reviews.jsonl", "{}") for n in (4, 6, 8)]))
+    assert tuples(repair_metadata(landed, raw), "app_id", "has_reviews", "repaired") == [
+        (1, False, True),
+        (6, True, True),
+        (7, False, True),
+        (8, True, False),
+        (9, False, True),
+    ]
+    files = sorted(tmp_path.rglob("*"))
+    assert tuples(repair_metadata(landed, raw), "app_id") == [(8,)]
+    assert sorted(tmp_path.rglob("*")) == files
+    assert contents(raw)[2][4] == {"app_id": 4}
+
+
+def test_a_late_first_page_ends_in_a_publication_after_the_repair(spark, tmp_path):
+    names, totals = {1: "Dusk Keep", 2: "Moss Hunter"}, {"total_reviews": 9}
+    folder = write_tables(
+        tmp_path,
+        game_catalog=[dict(entry_no=n, app_id=n, name=name) for n, name in names.items()],
+        detail_responses=[response(n, n, name) for n, name in names.items()],
+        review_pages=[
+            page(1, reviews=2, summary=totals),
+            page(2, reviews=3, app_id=2, summary=totals, landed_at=LANDED_AT + timedelta(days=2)),
+        ],
+    )
+    published = processing.repair_and_publish(spark, folder)
+    assert tuples(published, "app_id", "n_reviews", "repaired") == [(1, 2, False), (2, 3, True)]
+
+
+def test_fetch_scoped_on_the_stored_tables(spark, data_dir):
+    catalog, _, responses, pages = (stored(data_dir, name) for name in INPUTS)
+    scope = dict(language="english", steam_purchase=True, voted_up=False)
+    manifest, taken, _ = brute_force.fetch(catalog, [], responses, pages, 10_000, 0.8, **scope)
+    for game in manifest:
+        reviews = taken.get(game["app_id"], [])
+        del game["guard_ratio"], game["actual_name"]
+        game["n_distinct"] = len({review.get("recommendationid") for review in reviews} - {None})
+        game["review_chars"] = sum(len(review.get("review") or "") for review in reviews)
+    assert_same_rows(collection.fetch_scoped(spark, data_dir), manifest)
+
+
 def test_fetch_run_on_the_stored_tables(spark, data_dir):
     manifest, _, _ = brute_force.fetch(*(stored(data_dir, name) for name in INPUTS), cap=500)
     assert_same_rows(collection.fetch_run(spark, data_dir), manifest)
@@ -138,16 +197,27 @@ def test_fetch_restart_on_the_stored_tables(spark, data_dir):
     assert_same_rows(collection.fetch_restart(spark, data_dir), list(first_copies.values()))
 
 
+def test_progress_counts_nothing_for_a_skipped_game_and_ends_a_loop(spark, tmp_path):
+    chains = {1: [("*", 5, "a")], 2: [("*", 80, "a"), ("*", 80, "a"), ("a", 80, "*")]}
+    ids = count()
+    folder = write_tables(
+        tmp_path,
+        game_catalog=[dict(entry_no=n, app_id=n, name="Dusk Keep") for n in (1, 2, 3)],
+        detail_responses=[response(n, n, "Other" if n == 1 else "Dusk Keep") for n in (1, 2, 3)],
+        review_pages=[page(next(ids), *p, app_id=n) for n, pages in chains.items() for p in pages],
+    )
+    shown = ("app_id", "status", "last_cursor", "reviews_written", "reviews_landed")
+    assert tuples(collection.ingest_progress(spark, folder), *shown) == [
+        (1, "skipped", None, 0, 5),
+        (2, "done", "*", 160, 240),
+        (3, "in_progress", "*", 0, 0),
+    ]
+
+
 def test_ingest_progress_on_the_stored_tables(spark, data_dir):
-    catalog, _, responses, _ = (stored(data_dir, name) for name in INPUTS)
-    logged = {r["app_id"]: r for r in run_sql(data_dir, equivalent_sql("stream_fetch_progress"))}
-    no_pages = dict.fromkeys(("started_at", "updated_at", "last_cursor")) | {"status": "pending"}
-    no_pages |= dict.fromkeys(("n_pages", "n_failed", "reviews_written"), 0)
-    expected = []
-    for game in brute_force.fetch(catalog, [], responses, [], cap=1)[0]:
-        row = game | logged.get(game["app_id"], no_pages)
-        expected.append(row if game["guard_status"] == "ok" else row | {"status": "skipped"})
-    assert_same_rows(collection.ingest_progress(spark, data_dir), expected)
+    catalog, _, responses, pages = (stored(data_dir, name) for name in INPUTS)
+    manifest, _, _ = brute_force.fetch(catalog, [], responses, pages, cap=10**9)
+    assert_same_rows(collection.ingest_progress(spark, data_dir).select(*manifest[0]), manifest)
 
 
 def test_assemble_metadata_on_the_stored_tables(spark, data_dir):

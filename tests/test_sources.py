@@ -8,19 +8,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, page, rows_of, settings, table, tuples
+from tests.support import assert_same_rows, page, rows_of, table, tuples
 from thumbscope.jobs.fetch import append_pages
-from thumbscope.runtime import stage
+from thumbscope.runtime import materialize, settings
 from thumbscope.sources.catalog import read_catalog, write_catalog
 from thumbscope.sources.raw import RawStore, with_line_numbers
-from thumbscope.sources.store import CommitConflict, TableStore
+from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import publish, read_processed
 
-LAYOUTS = pytest.mark.parametrize("max_files", [1000, 0], ids=["text files", "packed"])
-
 
 def numbered(raw: RawStore) -> list[tuple]:
-    return tuples(with_line_numbers(stage(raw.review_lines())), "file_name", "line_no", "line")
+    return tuples(with_line_numbers(materialize(raw.review_lines())), "file_name", "line_no", "line")
 
 
 def test_published_tables_keep_their_types_text_and_lists(spark, tmp_path):
@@ -38,39 +36,57 @@ def test_published_tables_keep_their_types_text_and_lists(spark, tmp_path):
         assert_same_rows(read, rows_of(written))
 
 
-def test_a_failed_commit_changes_no_table(spark, tmp_path):
-    def fail(folder: str) -> None:
-        spark.range(1).write.parquet(folder)
+def test_a_failed_or_unfinished_run_changes_no_table(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.write({"a": spark.range(2), "b": spark.range(3)})
+    with pytest.raises(OSError), store.new_run() as run:
+        run.write({"a": spark.range(9)})
+        assert TableStore(spark, tmp_path).read("a").count() == 2
         raise OSError("made-up outage")
+    (only_run,) = tmp_path.iterdir()
+    assert {entry.name for entry in only_run.glob("[!.]*")} == {"a", "b", "_SUCCESS"}
 
-    store = TableStore(spark, tmp_path)
-    store.commit(replace={"a": spark.range(2), "b": spark.range(3)})
-    with pytest.raises(OSError):
-        store.commit(replace={"a": spark.range(9)}, append={"b": fail})
-    reopened = TableStore(spark, tmp_path)
-    assert (reopened.read("a").count(), reopened.read("b").count()) == (2, 3)
-    reopened.commit(append={"b": spark.range(1)})
-    assert TableStore(spark, tmp_path).read("b").count() == 4
-
-
-def test_versions_stay_readable_and_a_stale_writer_is_refused(spark, tmp_path):
-    store, stale = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
-    store.commit(append={"a": spark.range(1)})
-    with pytest.raises(CommitConflict):
-        stale.commit(append={"a": spark.range(5)})
-    with pytest.raises(ValueError):
-        store.commit(append={"a": spark.range(1).toDF("other")})
-    store.commit(append={"a": spark.range(1)})
-    for version in range(3, 12):
-        store.commit()
-        assert TableStore(spark, tmp_path).version == version
-    assert [TableStore(spark, tmp_path, v).read("a").count() for v in (1, 2, None)] == [1, 2, 2]
+    spark.range(9).write.parquet(str(tmp_path / "run=0000000007-abandoned" / "a"))
+    TableStore(spark, tmp_path).write(append={"b": spark.range(1)})
+    assert [TableStore(spark, tmp_path).read(name).count() for name in "ab"] == [2, 4]
+
+
+def test_a_reader_keeps_its_view_and_a_replacement_ends_earlier_appends(spark, tmp_path):
+    writer, reader = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
+    for _ in range(2):
+        writer.write(append={"a": spark.range(1)})
+    assert reader.read("a").count() == 2
+    writer.write({"a": spark.range(5)})
+    assert (reader.read("a").count(), writer.read("a").count()) == (2, 5)
     with pytest.raises(FileNotFoundError):
-        store.read("b")
+        writer.read("b")
+
+
+@pytest.mark.parametrize("n_games", [3, 1001])
+def test_the_raw_layout_is_json_text_for_any_number_of_games(spark, tmp_path, n_games):
+    games, raw = spark.range(n_games), RawStore(spark, tmp_path)
+    text = "to_json(struct(id))"
+    raw.append_lines(games.selectExpr("id line_id", "id || '_reviews.jsonl' file_name", f"{text} line"))
+    raw.write_docs(games.selectExpr("id || '_metadata.json' as file_name", f"{text} as body"))
+    for folder, suffix in (("review_files", "reviews.jsonl"), ("metadata_files", "metadata.json")):
+        parts = (tmp_path / folder).glob("run=*/*/part-*")
+        assert {part.parent.name: json.loads(part.read_text()) for part in parts} == {
+            f"file_name={n}_{suffix}": {"id": n} for n in range(n_games)
+        }
+
+
+def test_numbers_are_stored_with_the_digits_that_were_sent(spark, tmp_path):
+    sent = (
+        '{"a":0.523809552192687988,"b":[76561199000000001.0,-0,1e400,-12],'
+        '"c":"1.50 \\" 2.50","d":123456789012345678901234567890}'
+    )
+    bodies = [f'{{"reviews": [{sent}, 1.10]}}', '{"reviews": [{"a": 01.5}]}']
+    raw = RawStore(spark, tmp_path)
+    append_pages(table(spark, "review_pages", [page(n, body=b) for n, b in enumerate(bodies)]), raw)
+    assert [line for _, _, line in numbered(raw)] == [sent, "1.10"]
 
 
-@LAYOUTS
-def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, max_files):
+def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path):
     plain = {
         "550_reviews.jsonl": '{"n": 1}\r\n\n{"review": "a\u2028b"}\n{"torn": "mid',
         "730_reviews.jsonl": "",
@@ -81,7 +97,7 @@ def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, ma
     for name, text in plain.items():
         (tmp_path / "reviews" / name).write_bytes(text.encode())
 
-    raw = RawStore(spark, tmp_path, max_files)
+    raw = RawStore(spark, tmp_path)
     later = [
         page(2, reviews=[{"n": 3}], app_id=550),
         page(1, reviews=[{"好": "👍"}, None], app_id=550),
@@ -96,8 +112,7 @@ def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path, ma
     assert {f.name: f.read_bytes().decode() for f in (tmp_path / "reviews").iterdir()} == plain
 
 
-@LAYOUTS
-def test_a_huge_file_keeps_its_order_across_parts_and_splits(spark, tmp_path, max_files):
+def test_a_huge_file_keeps_its_order_across_parts_and_splits(spark, tmp_path):
     lines = spark.range(6000).selectExpr(
         "(id * 7 % 6000) * 100 as line_id",
         "if(line_id < 500000, '1_reviews.jsonl', '2_reviews.jsonl') as file_name",
@@ -107,18 +122,17 @@ def test_a_huge_file_keeps_its_order_across_parts_and_splits(spark, tmp_path, ma
         "spark.sql.files.maxPartitionBytes": "1500",
     }
     with settings(spark, small):
-        raw = RawStore(spark, tmp_path, max_files)
+        raw = RawStore(spark, tmp_path)
         raw.append_lines(lines.withColumn("line", F.expr("string(line_id div 100)")))
         expected = [(f"{n // 5000 + 1}_reviews.jsonl", n % 5000 + 1, str(n)) for n in range(6000)]
         assert numbered(raw) == expected
 
 
-@LAYOUTS
-def test_a_document_supersedes_only_that_games_earlier_one(spark, tmp_path, max_files):
+def test_a_document_supersedes_only_that_games_earlier_one(spark, tmp_path):
     (tmp_path / "metadata").mkdir()
     for name in ("1_metadata.json", "2_metadata.json", "3_metadata.json.tmp"):
         (tmp_path / "metadata" / name).write_text(json.dumps({"v": 0}, indent=2))
-    raw = RawStore(spark, tmp_path, max_files)
+    raw = RawStore(spark, tmp_path)
     for version in (1, 2):
         names = [f"{app_id}_metadata.json" for app_id in (2, 4 + version)]
         raw.write_docs(table(spark, "metadata_docs", [(n, f'{{"v": {version}}}') for n in names]))
@@ -135,21 +149,21 @@ def test_a_new_store_is_empty_and_takes_over_a_plain_manifest(spark, tmp_path):
     assert tuples(raw.manifest(), *shown) == [(550, "in_progress", "cX", 160)]
 
 
-@pytest.mark.parametrize("entries_per_document", [100, 2])
-def test_a_catalog_survives_being_written_and_read(spark, tmp_path, entries_per_document):
+@pytest.mark.parametrize("entries_per_volume", [None, 2])
+def test_a_catalog_survives_being_written_and_read(spark, tmp_path, entries_per_volume):
     entries = [
         dict(entry_no=-5, app_id=2**40, name='好 "x"\n', price_usd=9.99, tags=["b", None, "b"]),
         dict(entry_no=3, app_id=1, name="", price_usd=float("nan"), tags=[]),
         *(dict(entry_no=10 * n, app_id=1) for n in range(1, 24)),
     ]
-    write_catalog(table(spark, "game_catalog", entries[::-1]), tmp_path / "c", entries_per_document)
+    write_catalog(table(spark, "game_catalog", entries[::-1]), tmp_path / "c", entries_per_volume)
     renumbered = [entry | {"entry_no": n} for n, entry in enumerate(entries)]
     assert_same_rows(
         read_catalog(spark, tmp_path / "c"), rows_of(table(spark, "game_catalog", renumbered))
     )
 
     documents = sorted(tmp_path.rglob("part-*"))
-    assert len(documents) == -(-len(entries) // entries_per_document)
+    assert len(documents) == (13 if entries_per_volume else 1)
     assert json.loads(documents[-1].read_text())["games"][-1] == {"app_id": 1}
 
 

@@ -35,12 +35,12 @@ DELIVERED = {
 
 
 @pytest.mark.parametrize("name", DELIVERED)
-def test_a_study_commits_its_tables_with_its_summary(spark, data_dir, tmp_path, name):
+def test_a_study_stores_its_tables_with_its_summary(spark, data_dir, tmp_path, name):
     tables = Processed(*read_tables(spark, data_dir, "reviews", "games"))
     deliver(STUDIES[name](tables, None), TableStore(spark, tmp_path))
 
     results = TableStore(spark, tmp_path)
-    assert (results.version, results.tables()) == (1, sorted(["summary", *DELIVERED[name]]))
+    assert sorted(entry.name for entry in tmp_path.glob("*/*/")) == sorted(["summary", *DELIVERED[name]])
     for table, sql in DELIVERED[name].items():
         rows = results.read(table)
         expected = f"select {', '.join(rows.columns)} from ({equivalent_sql(sql)})"

@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thumbscope.functions.scope import Scope
 from thumbscope.jobs import analyse, refresh
-from thumbscope.jobs.fetch import Landed, run_fetch
-from thumbscope.jobs.promote import ContractViolation, run_clean
+from thumbscope.jobs.fetch import Landed, repair_metadata, run_fetch
+from thumbscope.jobs.promote import ContractViolation, Gate, run_clean
 from thumbscope.plans import studies
+from thumbscope.plans.identity import MATCH_THRESHOLD
 from thumbscope.plans.pages import FULL_CAP, SAMPLE_CAP
 from thumbscope.queries import analysis, collection, models, processing, streams
 from thumbscope.runtime import session_builder
@@ -35,6 +37,8 @@ STUDIES: dict[str, Callable[[Processed, int | None], studies.Study]] = {
     "set-aside": lambda tables, game: studies.set_aside(*tables, game),
     "report": lambda tables, game: studies.report(tables.reviews, game),
 }
+CHANNELS = {"all": None, "store": True, "elsewhere": False}
+POLARITIES = {"all": None, "positive": True, "negative": False}
 PAGE_STREAMS = ("ingest", "progress")
 DELIVERY_STREAMS = ("dedup", "daily-rate", "refund-gap", "monitor")
 
@@ -61,20 +65,30 @@ def _landed(spark: SparkSession, args: argparse.Namespace) -> Landed:
     return Landed(read_catalog(spark, args.catalog), *answers)
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace) -> Gate:
+    return Gate(TableStore(spark, f"{args.processed}/audit"), args.cap)
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_fetch(_landed(spark, args), RawStore(spark, args.raw), args.cap)
+    language = None if args.language == "all" else args.language
+    scope = Scope(language, CHANNELS[args.channel], POLARITIES[args.polarity])
+    raw = RawStore(spark, args.raw)
+    run_fetch(_landed(spark, args), raw, args.cap, scope=scope, threshold=args.threshold)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = repair_metadata(_landed(spark, args), RawStore(spark, args.raw), args.threshold)
+    TableStore(spark, f"{args.raw}/audit").write({"metadata_repairs": outcomes})
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     raw, processed = RawStore(spark, args.raw), TableStore(spark, args.processed)
-    audit = TableStore(spark, f"{processed.root}/audit")
-    run_clean(raw.review_lines(), raw.metadata_docs(), processed, audit, args.cap)
+    run_clean(raw.review_lines(), raw.metadata_docs(), processed, _gate(spark, args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    processed = TableStore(spark, args.processed)
-    refresh.upsert_games(read_table(spark, args.landed, "staged_games"), processed)
-    refresh.merge_reviews(read_table(spark, args.landed, "staged_reviews"), processed)
+    staged = read_tables(spark, args.landed, "staged_games", "staged_reviews")
+    refresh.run_refresh(*staged, TableStore(spark, args.processed), _gate(spark, args))
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,15 +118,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table = "review_pages" if args.job in PAGE_STREAMS else "staged_reviews"
     stream = read_landing(spark, f"{args.landed}/{table}.parquet", table)
     job = {
-        "ingest": lambda: pages.ingest_pages(stream, _landed(spark, args).verified_games()),
+        "ingest": lambda: pages.ingest_pages(
+            stream, _landed(spark, args).verified_games(args.threshold)
+        ),
         "progress": lambda: pages.track_progress(stream),
         "dedup": lambda: deliveries.deduplicate(stream),
         "daily-rate": lambda: deliveries.track_daily_rate(stream),
-        "refund-gap": lambda: deliveries.track_refund_gap(stream, published("reviews")),
+        "refund-gap": lambda: deliveries.track_refund_gap(
+            stream, published("reviews"), f"{args.out}/seed"
+        ),
         "monitor": lambda: deliveries.monitor_contract(stream, published("games")),
     }[args.job]()
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.writer(args.out).trigger(**trigger).start().awaitTermination()
+    job.start(args.out, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,14 +167,15 @@ def _parser() -> argparse.ArgumentParser:
         _fetch, "store the reviews of verified games from landed pages", "landed", "raw"
     )
     clean = command(_clean, "clean the raw store, check it and publish it", "raw", "processed")
-    command(_refresh, "merge staged games and reviews into the tables", "landed", "processed")
+    repair = command(_repair, "write the metadata that the raw store lacks", "landed", "raw")
+    update = command(_refresh, "check and publish staged games and reviews", "landed", "processed")
     study = command(_study, "deliver the studies and the report's numbers", "processed", "out")
     command(_train, "fit and save the recommend model", "processed", "model")
     command(_score, "score staged reviews with the saved model", "landed", "model", "out")
     stream = command(_stream, "keep a table current as files land", "landed", "out")
     query = command(_query, "run a ready-made query", "tables")
 
-    for sub in (fetch, clean):
+    for sub in (fetch, clean, update):
         sub.add_argument(
             "--full",
             dest="cap",
@@ -166,8 +184,17 @@ def _parser() -> argparse.ArgumentParser:
             default=SAMPLE_CAP,
             help=f"allow {FULL_CAP:,} reviews per game instead of {SAMPLE_CAP}",
         )
-    for sub in (fetch, stream):
+    for sub in (fetch, repair, stream):
         sub.add_argument("--catalog", help="a catalog document to use instead of game_catalog")
+        sub.add_argument(
+            "--threshold",
+            type=float,
+            default=MATCH_THRESHOLD,
+            help="the similarity from which two titles match; default %(default)s",
+        )
+    fetch.add_argument("--language", default="all", help="collect reviews in this language only")
+    fetch.add_argument("--channel", choices=CHANNELS, default="all", help="where it was bought")
+    fetch.add_argument("--polarity", choices=POLARITIES, default="all", help="which verdicts")
     study.add_argument("--only", nargs="+", choices=STUDIES, help="the studies to run; default all")
     study.add_argument("--game", type=int, help="whose daily series to show; default the largest")
     stream.add_argument("job", choices=PAGE_STREAMS + DELIVERY_STREAMS)

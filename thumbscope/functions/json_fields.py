@@ -24,6 +24,12 @@ _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace(
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*$"
 _STRING_OR_WHOLE_NUMBER = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 _ESCAPED_SURROGATES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+# From the end of the last match, over strings and plain integers, to the next other number.
+_UP_TO_A_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+_NUMBER_TAG = "number-7d1f0c5ab39e46e2:"
 # Unix seconds of the first and last second of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
@@ -117,6 +123,20 @@ def _unescape_surrogates(json_text: Column) -> Column:
     return F.when(json_text.contains("\\uD"), decoded).otherwise(json_text)
 
 
+def quote_fractions(json_text: Column) -> Column:
+    """Turn the numbers that are not plain integers into tagged strings.
+
+    Spark sends such numbers through a double when it copies nested JSON, and so changes their
+    digits. :func:`unquote_fractions` brings them back as they were sent.
+    """
+    return F.regexp_replace(json_text, _UP_TO_A_FRACTION, f'$1"{_NUMBER_TAG}$2"')
+
+
+def unquote_fractions(json_text: Column) -> Column:
+    """Undo :func:`quote_fractions`."""
+    return F.regexp_replace(json_text, f'"{_NUMBER_TAG}([^"]*)"', "$1")
+
+
 def object_text(nested: Column) -> Column:
     """Return a nested value that was read as a string as one line of JSON, if it is an object."""
     return F.when(_is_braced(nested), _unescape_surrogates(nested))

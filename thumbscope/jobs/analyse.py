@@ -22,10 +22,10 @@ _INTERCEPT = "intercept"
 
 
 def deliver(study: Study, results: TableStore) -> DataFrame:
-    """Commit a study's tables and its ``summary`` together, and return the summary as stored."""
-    results.commit(replace={"summary": study.summary, **study.tables})
-    log.info("delivered %s to %s", ", ".join(results.tables()), results.root)
-    return results.read("summary")
+    """Store a study's tables and its ``summary`` together, and return the summary as stored."""
+    written = results.write({"summary": study.summary, **study.tables})
+    log.info("delivered %s to %s", ", ".join(written), results.root)
+    return written["summary"]
 
 
 def confirmatory_model(reviews: DataFrame) -> Study:
@@ -40,7 +40,7 @@ def confirmatory_model(reviews: DataFrame) -> Study:
 
 
 def train_model(reviews: DataFrame, registry: TableStore) -> None:
-    """Fit the fixed-effects model on all usable reviews and commit it as two tables.
+    """Fit the fixed-effects model on all usable reviews and store it as two tables.
 
     ``model_terms`` has the intercept and each feature's scaling and weight, and ``game_effects`` a
     row per training game. If only one label occurs there is no optimum, and the weights are null.
@@ -61,11 +61,11 @@ def train_model(reviews: DataFrame, registry: TableStore) -> None:
         for term, values in terms.items()
     }
     term_table = reviews.sparkSession.range(1, numPartitions=1).select(stack("term", rows))
-    registry.commit(replace={"model_terms": term_table, "game_effects": effects})
+    registry.write({"model_terms": term_table, "game_effects": effects})
 
 
 def load_model(registry: TableStore) -> LogisticModel | None:
-    """Read back the model that :func:`train_model` committed."""
+    """Read back the model that :func:`train_model` stored."""
     terms = {row.term: row for row in registry.read("model_terms").collect()}
     intercept = terms.pop(_INTERCEPT).weight
     if intercept is None:

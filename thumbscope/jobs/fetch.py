@@ -5,28 +5,32 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbscope.functions.scope import Scope
 from thumbscope.operators.joins import prune_if_small
+from thumbscope.operators.summaries import side_by_side
 from thumbscope.plans import identity, progress
+from thumbscope.plans.identity import MATCH_THRESHOLD
 from thumbscope.plans.pages import (
     FIRST_CURSOR,
     SAMPLE_CAP,
-    bodies_of,
     cursor_answers,
     walk_to_cap,
+    with_bodies,
     with_review_lines,
 )
-from thumbscope.runtime import materialize, run_together
-from thumbscope.sources.raw import RawStore
+from thumbscope.runtime import materialize, materialize_all, run_together
+from thumbscope.sources.raw import RawStore, app_id_of_file
 from thumbscope.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+LOGGED_GAMES = 10
+
 
 class Landed(NamedTuple):
     """The games to collect, and the answers to the requests for their listings and reviews."""
@@ -40,20 +44,26 @@ class Landed(NamedTuple):
         """Read the three tables from one folder, with their declared schemas."""
         return cls(*read_tables(spark, folder, "game_catalog", "detail_responses", "review_pages"))
 
-    def verified_games(self) -> DataFrame:
+    def verified_games(self, threshold: float = MATCH_THRESHOLD) -> DataFrame:
         """Put the whole catalog through the identity guard, and return the games that pass."""
-        return identity.verified_games(identity.guard(self.catalog, self.responses))
+        return identity.verified_games(identity.guard(self.catalog, self.responses, threshold))
 
 
 def run_fetch(
     landed: Landed,
     raw: RawStore,
     cap: int = SAMPLE_CAP,
+    *,
+    scope: Scope = Scope(),
+    threshold: float = MATCH_THRESHOLD,
     on_reviews_stored: Callable[[], None] | None = None,
 ) -> dict[str, int]:
     """Take up to ``cap`` more reviews of every unfinished game; return the games per status.
 
-    The order of the four commits makes a failure between any two of them safe:
+    Only reviews in ``scope`` are stored and count towards the cap, while the walk itself goes by
+    whole pages. ``threshold`` is the similarity of titles that the identity guard asks for.
+
+    The order of the four writes makes a failure between any two of them safe:
 
     1. Metadata of the newly verified games, because a game in progress is not verified again.
     2. The manifest, with those games in progress and the ones that failed the guard skipped.
@@ -62,11 +72,11 @@ def run_fetch(
        again next time, which cleaning removes; it never skips any.
     """
     manifest = raw.manifest()
-    work = progress.pending_work(landed.catalog, manifest).where("next_action != 'skip'")
+    work = materialize(progress.pending_work(landed.catalog, manifest).where("next_action != 'skip'"))
     verdicts, answers = run_together(
         raw.spark,
-        lambda: identity.guard(work.where("needs_guard"), landed.responses),
-        lambda: materialize(cursor_answers(prune_if_small(landed.pages, work, "app_id"))),
+        lambda: identity.guard(work.where("needs_guard"), landed.responses, threshold),
+        lambda: materialize(cursor_answers(prune_if_small(landed.pages, work, "app_id"), scope)),
     )
     records = progress.opening_records(identity.verdict_per_game(verdicts), _now())
     opened = materialize(progress.replace_records(manifest, records))
@@ -80,30 +90,79 @@ def run_fetch(
         starts = materialize(progress.walk_starts(opened, landed.catalog))
         return materialize(walk_to_cap(answers, starts, cap))
 
+    def taken_lines(steps: DataFrame) -> DataFrame:
+        return with_review_lines(with_bodies(steps, landed.pages), scope, at_most="n_taken")
+
     _, walk = run_together(raw.spark, open_games, walk_pages)
-    taken_lines = partial(with_review_lines, at_most="n_taken")
-    raw.append_batches(bodies_of(landed.pages, walk), "step_no", taken_lines)
+    giving = walk.where("n_taken > 0").select("page_id", "app_id", "step_no", "n_taken")
+    raw.append_batches(giving, "step_no", taken_lines)
     if on_reviews_stored is not None:
         on_reviews_stored()
-    raw.save_manifest(progress.record_walk(opened, walk, _now()))
+    saved = raw.save_manifest(progress.record_walk(opened, walk, _now()))
 
-    counts = {row.status: row.n_games for row in progress.status_counts(raw.manifest()).collect()}
+    counts = {row.status: row.n_games for row in progress.status_counts(saved).collect()}
     log.info("fetch finished with a cap of %d; games per status: %s", cap, counts)
     return counts
 
 
-def store_metadata(landed: Landed, raw: RawStore) -> None:
-    """Write or replace the document of every verified game whose first page has its totals."""
+def _all_documents(landed: Landed, threshold: float) -> DataFrame:
+    """Assemble the document of every verified game whose first page has its totals."""
     first_pages = landed.pages.where(F.col("request_cursor") == FIRST_CURSOR)
     verified, answers = run_together(
-        raw.spark, landed.verified_games, lambda: materialize(cursor_answers(first_pages))
+        first_pages.sparkSession,
+        lambda: landed.verified_games(threshold),
+        lambda: materialize(cursor_answers(first_pages)),
     )
-    raw.write_docs(progress.metadata_documents(verified, landed.responses, answers))
+    return progress.metadata_documents(verified, landed.responses, answers)
+
+
+def store_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRESHOLD) -> None:
+    """Write or replace the document of every verified game whose first page has its totals."""
+    raw.write_docs(_all_documents(landed, threshold))
+
+
+def _report(games: DataFrame, level: int, what: str) -> None:
+    if n_games := games.count():
+        first = [row.app_id for row in games.orderBy("app_id").limit(LOGGED_GAMES).collect()]
+        log.log(level, "%d games %s, starting with %s", n_games, what, first)
+
+
+def repair_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Write the metadata documents that the raw store lacks, and change nothing else in it.
+
+    A game that is verified before its first page lands gets its reviews from a later fetch but
+    never its document, and those reviews would block every publication as orphans.
+
+    Returns the games that lacked a document and either have stored reviews (``has_reviews``) or
+    got one now (``repaired``). One that has reviews and was not repaired still blocks.
+    """
+
+    def games_of(files: DataFrame, flag: str) -> DataFrame:
+        return files.select(app_id_of_file().alias("app_id"), F.lit(True).alias(flag)).distinct()
+
+    documented, reviewed = materialize_all(
+        games_of(raw.metadata_docs(), "has_document"), games_of(raw.review_lines(), "has_reviews")
+    )
+    orphaned = reviewed.join(documented, "app_id", "left_anti")
+    _report(orphaned, logging.INFO, "have reviews but no document")
+
+    lacking = landed._replace(catalog=landed.catalog.join(documented, "app_id", "left_anti"))
+    documents = materialize(_all_documents(lacking, threshold))
+    if not documents.isEmpty():
+        raw.write_docs(documents)
+    outcomes = side_by_side(orphaned, games_of(documents, "repaired"), by=["app_id"])
+    outcomes = materialize(outcomes.fillna(False))
+    _report(outcomes.where("not repaired"), logging.WARNING, "could not be repaired")
+    return outcomes
 
 
 def append_pages(pages: DataFrame, raw: RawStore) -> None:
     """Append every review of every readable page to its game's file, with no guard or stop rule."""
-    raw.append_batches(pages.select("app_id", "page_id", "body"), "page_id", with_review_lines)
+    raw.append_batches(
+        pages.select("app_id", "page_id"),
+        "page_id",
+        lambda batches: with_review_lines(with_bodies(batches, pages)),
+    )
 
 
 def _now() -> str:

@@ -6,77 +6,98 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from thumbscope.plans.cleaning import clean_games, clean_reviews
-from thumbscope.plans.contract import contract_report
+from thumbscope.plans.contract import breaches_by_column, contract_findings
 from thumbscope.plans.pages import SAMPLE_CAP
 from thumbscope.runtime import run_together
 from thumbscope.sources.store import TableStore
-from thumbscope.sources.tables import Processed, publish
+from thumbscope.sources.tables import Processed
 
 log = logging.getLogger(__name__)
 
 
+def _describe(breach: Row) -> str:
+    verb = "failed" if breach.severity == "hard" else "warned of"
+    place = ".".join(filter(None, (breach.table_name, breach.column_name)))
+    examples = " and ".join(breach.examples)
+    return f"{verb} {breach.rule_name} in {place} ({breach.n_failed}{examples and ', such as '}{examples})"
+
+
 @dataclass(frozen=True)
 class ContractResult:
-    """The number of breaches of each broken hard rule and each broken soft rule."""
+    """One row per broken rule, table and column, with its count and some failing keys or values."""
+
+    breaches: list[Row]
+
+    def _counts(self, severity: str) -> dict[str, int]:
+        counts: dict[str, int] = {}
+        for breach in self.breaches:
+            if breach.severity == severity:
+                counts[breach.rule_name] = counts.get(breach.rule_name, 0) + breach.n_failed
+        return counts
+
+    @property
+    def failures(self) -> dict[str, int]:
+        """The number of breaches of each broken hard rule."""
+        return self._counts("hard")
 
-    failures: dict[str, int]
-    warnings: dict[str, int]
+    @property
+    def warnings(self) -> dict[str, int]:
+        """The number of breaches of each broken soft rule."""
+        return self._counts("soft")
 
     def __str__(self) -> str:
-        found = [f"failed {rule} ({n})" for rule, n in self.failures.items()]
-        found += [f"warned of {rule} ({n})" for rule, n in self.warnings.items()]
-        return "; ".join(found) or "every rule holds"
+        return "; ".join(sorted(map(_describe, self.breaches))) or "every rule holds"
 
 
 class ContractViolation(Exception):
-    """A hard rule is broken, so nothing was published. ``result`` has all the findings."""
+    """A hard rule is broken, so nothing was published. ``result`` has all the breaches."""
 
     def __init__(self, result: ContractResult):
         super().__init__(str(result))
         self.result = result
 
 
-def promote(
-    offer: Processed,
-    processed: TableStore,
-    audit: TableStore,
-    cap: int = SAMPLE_CAP,
-    as_of: datetime | None = None,
-) -> ContractResult:
+@dataclass(frozen=True)
+class Gate:
+    """The contract's settings, and the store that gets the ``contract_findings`` of every check."""
+
+    audit: TableStore
+    cap: int = SAMPLE_CAP
+    as_of: datetime | None = None
+    table_names: tuple[str, str] = Processed._fields
+
+    def check(self, offer: Processed) -> ContractResult:
+        """Run every check and store all findings; then raise ContractViolation on a hard failure."""
+        findings = contract_findings(*offer, self.cap, self.as_of, self.table_names)
+        stored = self.audit.write({"contract_findings": findings})["contract_findings"]
+        result = ContractResult(breaches_by_column(stored).collect())
+        log.info("data contract: %s", result)
+        if result.failures:
+            raise ContractViolation(result)
+        return result
+
+
+def promote(offer: Processed, processed: TableStore, gate: Gate) -> ContractResult:
     """Publish the offered tables unless they break a hard rule; warnings do not block.
 
-    Every check runs before the decision, and the full report goes to ``audit`` either way.
-    """
-    audit.commit(replace={"contract_report": contract_report(*offer, cap, as_of)})
-    broken = audit.read("contract_report").where("n_failed > 0").collect()
-    result = ContractResult(
-        failures={row.rule_name: row.n_failed for row in broken if row.severity == "hard"},
-        warnings={row.rule_name: row.n_failed for row in broken if row.severity == "soft"},
-    )
-    log.info("data contract: %s", result)
-    if result.failures:
-        raise ContractViolation(result)
-    publish(processed, *offer)
-    return result
-
-
-def run_clean(
-    lines: DataFrame,
-    docs: DataFrame,
-    processed: TableStore,
-    audit: TableStore,
-    cap: int = SAMPLE_CAP,
-) -> ContractResult:
-    """Clean raw lines and documents, quarantine the unreadable ones in ``audit``, and promote.
-
-    Cleaning stages its tables, so the rows that are published are the very rows that were checked.
+    The tables are computed once, into a run that readers cannot see yet, and checked there. So
+    the rows that are published are the very rows that were checked. A refused run is removed.
     """
-    reviews, games = run_together(
-        lines.sparkSession, lambda: clean_reviews(lines), lambda: clean_games(docs)
-    )
+    with processed.new_run() as run:
+        return gate.check(Processed(**run.write(offer._asdict())))
+
+
+def run_clean(lines: DataFrame, docs: DataFrame, processed: TableStore, gate: Gate) -> ContractResult:
+    """Clean raw lines and documents, quarantine the unreadable ones with the audit, and promote."""
+    reviews, games = clean_reviews(lines), clean_games(docs)
     quarantine = {"unreadable_lines": reviews.unreadable, "unreadable_docs": games.unreadable}
-    audit.commit(replace=quarantine)
-    return promote(Processed(reviews.table, games.table), processed, audit, cap)
+    with processed.new_run() as run:
+        written, _ = run_together(
+            lines.sparkSession,
+            lambda: run.write({"reviews": reviews.table, "games": games.table}),
+            lambda: gate.audit.write(quarantine),
+        )
+        return gate.check(Processed(**written))

@@ -1,49 +1,93 @@
-"""Bringing the published tables up to date from later deliveries. Both jobs are idempotent."""
+"""Bringing the published tables up to date from later deliveries. All jobs are idempotent.
+
+Published reviews are neither changed nor rewritten: a refresh only adds the new ones. Rejected rows
+are appended to ``rejected_reviews`` and ``rejected_games``, with a ``reason``.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thumbscope.jobs.promote import ContractResult, Gate
 from thumbscope.operators.joins import without_known_keys
 from thumbscope.operators.selection import first_per_key, last_per_key
 from thumbscope.plans.contract import RowChecker
-from thumbscope.runtime import materialize, stage
+from thumbscope.runtime import materialize
 from thumbscope.schemas import GAMES, REVIEWS
 from thumbscope.sources.store import TableStore
+from thumbscope.sources.tables import Processed, read_processed
 
 
-def merge_reviews(deliveries: DataFrame, processed: TableStore) -> None:
-    """Append the first copy of each review that is new and meets the hard rules.
+class ReviewChanges(NamedTuple):
+    """The first copy of each ``new`` review that meets the hard rules, and the ``rejected`` rows."""
 
-    Published rows are neither changed nor rewritten. Rejected rows go to ``rejected_reviews``, with
-    a ``reason``, in the same commit.
-    """
-    checked = RowChecker(processed.read("games")).flag(deliveries)
+    new: DataFrame
+    rejected: DataFrame
+
+
+class GameChanges(NamedTuple):
+    """The whole ``refreshed`` table, each touched game's ``outcomes``, and the ``rejected`` rows."""
+
+    refreshed: DataFrame
+    outcomes: DataFrame
+    rejected: DataFrame
+
+
+def review_changes(deliveries: DataFrame, current: Processed) -> ReviewChanges:
+    """Sort deliveries, which are read once, against the current tables."""
+    checked = materialize(RowChecker(current.games).flag(deliveries))
     admitted = checked.where("reason is null").select("delivery_id", *REVIEWS)
-    first_copies = stage(first_per_key(admitted, ["recommendationid"], ["delivery_id"]))
-    new = without_known_keys(first_copies, processed.read("reviews"), "recommendationid")
-    rejected = checked.where("reason is not null").select(*deliveries.columns, "reason")
-    processed.commit(
-        append={"reviews": new.select(*REVIEWS)}, replace={"rejected_reviews": rejected}
+    unknown = without_known_keys(admitted, current.reviews, "recommendationid")
+    return ReviewChanges(
+        first_per_key(unknown, ["recommendationid"], ["delivery_id"]).select(*REVIEWS),
+        checked.where("reason is not null").select(*deliveries.columns, "reason"),
     )
 
 
-def upsert_games(snapshots: DataFrame, processed: TableStore) -> None:
-    """Let each game's newest snapshot replace its whole row, or add it if the game is new.
-
-    The same commit lists each touched game's ``outcome`` in ``game_changes``, and puts the
-    snapshots that name no game in ``rejected_games``.
-    """
-    current = processed.read("games")
+def game_changes(snapshots: DataFrame, current: DataFrame) -> GameChanges:
+    """Let each game's newest snapshot replace its whole row, or add it if the game is new."""
     named = snapshots.where("app_id is not null")
     newest = materialize(last_per_key(named, ["app_id"], ["snapshot_id"]).select(*GAMES))
     known = current.select("app_id", F.lit("replaced").alias("outcome"))
-    changes = newest.select("app_id").join(known, "app_id", "left").fillna({"outcome": "inserted"})
-    processed.commit(
-        replace={
-            "games": current.join(newest, "app_id", "left_anti").unionByName(newest),
-            "game_changes": changes,
-            "rejected_games": snapshots.where("app_id is null"),
-        }
+    return GameChanges(
+        current.join(newest, "app_id", "left_anti").unionByName(newest),
+        newest.select("app_id").join(known, "app_id", "left").fillna({"outcome": "inserted"}),
+        snapshots.where("app_id is null").withColumn("reason", F.lit("null_app_id")),
     )
+
+
+def merge_reviews(deliveries: DataFrame, processed: TableStore) -> None:
+    """Add the new reviews of known games to the published table."""
+    changes = review_changes(deliveries, read_processed(processed))
+    processed.write(append={"reviews": changes.new, "rejected_reviews": changes.rejected})
+
+
+def upsert_games(snapshots: DataFrame, processed: TableStore) -> None:
+    """Refresh the games table, and list each touched game's ``outcome`` in ``game_changes``."""
+    changes = game_changes(snapshots, processed.read("games"))
+    processed.write(
+        replace={"games": changes.refreshed, "game_changes": changes.outcomes},
+        append={"rejected_games": changes.rejected},
+    )
+
+
+def run_refresh(
+    snapshots: DataFrame, deliveries: DataFrame, processed: TableStore, gate: Gate
+) -> ContractResult:
+    """Refresh the games and then the reviews, and publish both together if the gate agrees.
+
+    Reviews are admitted against the refreshed games, so those of new games get in. The rejected
+    rows go to the gate's audit store, where they stay even if the refreshed pair is refused.
+    """
+    current = read_processed(processed)
+    with processed.new_run() as run:
+        games = game_changes(snapshots, current.games)
+        refreshed = run.write({"games": games.refreshed, "game_changes": games.outcomes})["games"]
+        reviews = review_changes(deliveries, Processed(current.reviews, refreshed))
+        added = run.write(append={"reviews": reviews.new})["reviews"]
+        rejected = {"rejected_games": games.rejected, "rejected_reviews": reviews.rejected}
+        gate.audit.write(append=rejected)
+        return gate.check(Processed(current.reviews.unionByName(added), refreshed))

@@ -22,10 +22,10 @@ from thumbscope.functions.json_fields import (
     Field,
     Kind,
     is_blank,
+    is_json_object,
     with_json_fields,
 )
 from thumbscope.operators.selection import first_per_key
-from thumbscope.runtime import stage
 from thumbscope.schemas import AUTHOR_COLUMNS, GAMES, REVIEWS
 from thumbscope.sources.raw import app_id_of_file, is_metadata_file, is_review_file
 
@@ -119,15 +119,6 @@ class Cleaned(NamedTuple):
     unreadable: DataFrame
 
 
-def _split(rows: DataFrame, columns: Iterable[str]) -> Cleaned:
-    """Stage typed rows together with the ``unreadable`` ones, so the raw text is read only once."""
-    staged = stage(rows.select(*columns, "unreadable"))
-    return Cleaned(
-        staged.where("unreadable.file_name is null").drop("unreadable"),
-        staged.where("unreadable.file_name is not null").select("unreadable.*"),
-    )
-
-
 def clean_reviews(lines: DataFrame) -> Cleaned:
     """Build the flat, typed review table, with the first stored copy of each review.
 
@@ -135,9 +126,11 @@ def clean_reviews(lines: DataFrame) -> Cleaned:
     such replays harmless.
     """
     arrival = ["file_name", "line_id"]
-    unreadable = F.when(F.col("is_corrupt"), F.struct(*arrival, "line")).alias("unreadable")
-    copies = inspect_lines(lines, REVIEW_FIELDS).select(*REVIEWS, *arrival, unreadable)
-    return _split(first_per_key(copies, ["recommendationid", "unreadable"], arrival), REVIEWS)
+    copies = review_records(lines, REVIEW_FIELDS).select(*REVIEWS, *arrival)
+    return Cleaned(
+        first_per_key(copies, ["recommendationid"], arrival).select(*REVIEWS),
+        inspect_lines(lines).where("is_corrupt").select(*arrival, "line"),
+    )
 
 
 def inspect_docs(docs: DataFrame) -> DataFrame:
@@ -147,5 +140,7 @@ def inspect_docs(docs: DataFrame) -> DataFrame:
 
 def clean_games(docs: DataFrame) -> Cleaned:
     """Build the typed games table, with one row per readable metadata document."""
-    unreadable = F.when(~F.col("is_readable"), F.struct("file_name", "body"))
-    return _split(inspect_docs(docs).withColumn("unreadable", unreadable), GAMES)
+    unreadable = docs.where(is_metadata_file() & ~is_json_object(F.col("body")))
+    return Cleaned(
+        inspect_docs(docs).where("is_readable").select(*GAMES), unreadable.select("file_name", "body")
+    )

@@ -26,6 +26,7 @@ HARD_RULES = ("required", "not_null", "unique", "orphans", "empty")
 SOFT_RULES = ("range", "ceiling", "totals", "future")
 
 _NON_NEGATIVE = (0, float("inf"))
+_PLACE = ("rule_name", "severity", "table_name", "column_name")
 
 
 @dataclass(frozen=True)
@@ -185,36 +186,99 @@ def check_future(reviews: DataFrame, as_of: datetime | None = None) -> DataFrame
     )
 
 
-def _row_rule_failures(table: DataFrame, rules: TableRules, **others: Column) -> DataFrame:
-    """Count the failures of all rules that look at single rows, in one scan of the table."""
-    missing = sum(name not in table.columns for name in rules.required)
-    nulls = (F.count_if(_column(table, c).isNull()) for c in rules.filled if c in table.columns)
-    return table.agg(
-        F.lit(missing).cast("bigint").alias("required"),
-        sum(nulls, F.lit(0).cast("bigint")).alias("not_null"),
-        sum(map(F.count, _out_of_bounds(table, rules).values())).alias("range"),
-        *(F.count_if(failed).alias(rule) for rule, failed in others.items()),
+def _finding(
+    rule: str, column: str | None, key: Column | None = None, value: Column | None = None
+) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule_name"),
+        F.lit(column).cast("string").alias("column_name"),
+        F.lit(key).cast("string").alias("key_value"),
+        F.lit(value).cast("double").alias("bad_value"),
     )
 
 
-def contract_report(
-    reviews: DataFrame, games: DataFrame, cap: int = SAMPLE_CAP, as_of: datetime | None = None
+def _row_findings(table: DataFrame, rules: TableRules, extra: Column) -> DataFrame:
+    """Count the findings of all rules that look at single rows, in one scan of the table."""
+    filled = (name for name in rules.filled if name in table.columns)
+    nulls = (F.when(_column(table, name).isNull(), _finding("not_null", name)) for name in filled)
+    ranges = (
+        F.when(breach.isNotNull(), _finding("range", name, value=breach))
+        for name, breach in _out_of_bounds(table, rules).items()
+    )
+    found = table.select(F.inline(F.array(*nulls, *ranges, extra))).where("rule_name is not null")
+    return found.groupBy(*found.columns).agg(F.count("*").alias("n_failed"))
+
+
+def _listed(rows: DataFrame, finding: Column, n_failed: str) -> DataFrame:
+    return rows.withColumn("finding", finding).selectExpr("finding.*", f"{n_failed} as n_failed")
+
+
+def contract_findings(
+    reviews: DataFrame,
+    games: DataFrame,
+    cap: int = SAMPLE_CAP,
+    as_of: datetime | None = None,
+    table_names: tuple[str, str] = ("reviews", "games"),
 ) -> DataFrame:
-    """Run every rule as one job; one row per rule with ``n_failed`` and the overall ``passed``."""
-    repeats = repeated_keys(reviews, REVIEW_RULES).union(repeated_keys(games, GAME_RULES))
+    """Run every rule as one job, and list all that is wrong.
+
+    There is one row per broken ``rule_name``, ``table_name``, ``column_name`` and failing
+    ``key_value`` or ``bad_value``, with its ``severity`` and the rows at fault, ``n_failed``.
+    """
+    future = F.when(_is_future(reviews, as_of), _finding("future", "timestamp_created"))
+    game_id = _column(games, "app_id", "bigint")
+    totals = F.when(_excess(games) > 0, _finding("totals", "total_reviews", game_id))
+    orphan = _finding("orphans", "app_id", F.col("app_id"))
+    parts = [(table_names[0], _listed(orphan_games(reviews, games), orphan, "n_reviews"))]
+    whole = [(table_names[0], F.when(F.col("over_ceiling"), _finding("ceiling", None)))]
+    for name, table, rules, extra, size in (
+        (table_names[0], reviews, REVIEW_RULES, future, "review_rows"),
+        (table_names[1], games, GAME_RULES, totals, "game_rows"),
+    ):
+        repeat = _finding("unique", rules.key, F.col("key_value"))
+        parts.append((name, _row_findings(table, rules, extra)))
+        parts.append((name, _listed(repeated_keys(table, rules), repeat, "n_rows")))
+        whole.append((name, F.when(F.col(size) == 0, _finding("empty", None))))
+        whole += [(name, _finding("required", c)) for c in rules.required if c not in table.columns]
+
+    of_tables = F.array(*(finding.withField("table_name", F.lit(name)) for name, finding in whole))
+    counted = check_row_counts(reviews, games, cap).select(F.inline(F.array_compact(of_tables)))
     findings = union_all(
         [
-            _row_rule_failures(reviews, REVIEW_RULES, future=_is_future(reviews, as_of)),
-            _row_rule_failures(games, GAME_RULES, totals=_excess(games) > 0),
-            repeats.agg(F.count("*").alias("unique")),
-            orphan_games(reviews, games).agg(F.count("*").alias("orphans")),
-            check_row_counts(reviews, games, cap).selectExpr(
-                "bigint(review_rows = 0) + bigint(game_rows = 0) as empty",
-                "bigint(over_ceiling) as ceiling",
-            ),
+            *(rows.withColumn("table_name", F.lit(name)) for name, rows in parts),
+            counted.withColumn("n_failed", F.lit(1)),
         ]
     )
-    failures = findings.agg(*(total(rule).alias(rule) for rule in HARD_RULES + SOFT_RULES))
+    severity = F.when(F.col("rule_name").isin(*HARD_RULES), "hard").otherwise("soft")
+    return findings.withColumn("severity", severity).select(
+        *_PLACE, "key_value", "bad_value", "n_failed"
+    )
+
+
+def _breaches() -> Column:
+    """Count a finding's rows, except that a repeated or orphaned key is one breach."""
+    return F.when(F.col("rule_name").isin("unique", "orphans"), 1).otherwise(F.col("n_failed"))
+
+
+def breaches_by_column(findings: DataFrame) -> DataFrame:
+    """Sum findings up per rule, table and column, with the least and greatest as ``examples``."""
+    ends = (F.coalesce(end("key_value"), end("bad_value").cast("string")) for end in (F.min, F.max))
+    return findings.groupBy(*_PLACE).agg(
+        F.sum(_breaches()).alias("n_failed"),
+        F.array_distinct(F.array_compact(F.array(*ends))).alias("examples"),
+    )
+
+
+def contract_report(
+    reviews: DataFrame, games: DataFrame, cap: int = SAMPLE_CAP, as_of: datetime | None = None
+) -> DataFrame:
+    """Run every rule as one job; one row per rule with ``n_failed`` and the overall ``passed``."""
+    failures = contract_findings(reviews, games, cap, as_of).agg(
+        *(
+            total(F.when(F.col("rule_name") == rule, _breaches())).alias(rule)
+            for rule in HARD_RULES + SOFT_RULES
+        )
+    )
     per_rule = {
         rule: {"severity": F.lit(severity), "n_failed": F.col(rule)}
         for severity, rules in (("hard", HARD_RULES), ("soft", SOFT_RULES))

@@ -6,10 +6,23 @@ let in before the store's title for that id has been compared with the expected
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.functions.json_fields import TEXT, WHOLE_NUMBER, with_json_object
+from thumbscope.functions.json_fields import (
+    FLAG,
+    STRICT_JSON,
+    TEXT,
+    WHOLE_NUMBER,
+    Field,
+    object_text,
+    quote_fractions,
+    schema_of,
+    strip,
+    typed_fields,
+    unquote_fractions,
+    with_json_object,
+)
 from thumbscope.functions.titles import is_edition, normalize_title, title_ratio
 from thumbscope.operators.joins import broadcast_if_small, lookup
 from thumbscope.operators.selection import first_per_key, last_per_key
@@ -19,6 +32,15 @@ from thumbscope.runtime import materialize
 # The similarity from which two normalized titles count as the same game.
 MATCH_THRESHOLD = 0.85
 
+_LISTING_FIELDS = {
+    "name": Field("name", TEXT),
+    "type": Field("type", TEXT),
+    "is_free": Field("is_free", FLAG),
+    "price_final_cents": Field("price_overview.final", WHOLE_NUMBER),
+}
+# A response is keyed by the id that was asked for. A schema can name that key once it reads so.
+_ASKED = "asked_4be9a07c31d85f62"
+
 
 def unwrap_details(responses: DataFrame) -> DataFrame:
     """Take the store ``listing``, as JSON and as a few typed fields, out of each response.
@@ -26,38 +48,32 @@ def unwrap_details(responses: DataFrame) -> DataFrame:
     ``outcome`` is ``ok``, or says why there is no listing: ``unreadable``, ``id_absent``,
     ``unsuccessful`` or ``no_data``.
     """
-
-    def field(path: str) -> Column:
-        return F.expr(f"try_variant_get(_data, '$.{path}')")
-
-    outcome = """
+    app_id = F.col("app_id").cast("string")
+    own_key = F.concat(F.lit('"'), app_id, F.lit('"'))
+    body = F.regexp_replace(F.replace("body", own_key, F.lit(f'"{_ASKED}"')), rf'"{_ASKED}"(?!\s*:)', own_key)
+    entry = f"struct<success: boolean, data: {schema_of(_LISTING_FIELDS.values())}>"
+    parsed = with_json_object(
+        responses.withColumn("body", body), "body", f"struct<{_ASKED}: {entry}, _seal: string>", "_json"
+    )
+    outcome = f"""
         case
-            when _entries is null then 'unreadable'
-            when try_cast(_entry as struct<>) is null then 'id_absent'
-            when not to_json(try_variant_get(_entry, '$.success')) <=> 'true' then 'unsuccessful'
-            when try_variant_get(_entry, '$.data', 'struct<>') is null then 'no_data'
+            when _json is null then 'unreadable'
+            when _json.{_ASKED} is null then 'id_absent'
+            when _json.{_ASKED}.success is not true then 'unsuccessful'
+            when _json.{_ASKED}.data is null then 'no_data'
             else 'ok'
         end as outcome
     """
-    return (
-        with_json_object(responses, "body", "map<string, variant>", "_entries")
-        .selectExpr("*", "try_element_at(_entries, string(app_id)) as _entry")
-        .selectExpr("*", outcome)
-        .selectExpr("*", "if(outcome = 'ok', variant_get(_entry, '$.data'), null) as _data")
-        .select(
-            "response_id",
-            "app_id",
-            "outcome",
-            F.to_json("_data").alias("listing"),
-            TEXT.convert(field("name")).alias("name"),
-            TEXT.convert(field("type")).alias("type"),
-            F.when(F.schema_of_variant(field("is_free")) == "BOOLEAN", field("is_free"))
-            .cast("boolean")
-            .alias("is_free"),
-            WHOLE_NUMBER.convert(field("price_overview.final").cast("string")).alias(
-                "price_final_cents"
-            ),
-        )
+    as_sent = F.from_json(
+        quote_fractions(strip(F.col("body"))), f"{_ASKED} struct<data: string>", STRICT_JSON
+    )
+    listing = F.replace(unquote_fractions(object_text(as_sent[_ASKED]["data"])), F.lit(_ASKED), app_id)
+    fields = {"listing": listing, **typed_fields(f"_json.{_ASKED}.data", _LISTING_FIELDS)}
+    return parsed.selectExpr("*", outcome).select(
+        "response_id",
+        "app_id",
+        "outcome",
+        *(F.when(F.col("outcome") == "ok", value).alias(name) for name, value in fields.items()),
     )
 
 

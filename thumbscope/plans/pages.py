@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbscope.functions.json_fields import (
@@ -20,13 +20,17 @@ from thumbscope.functions.json_fields import (
     Field,
     Kind,
     object_text,
+    quote_fractions,
     schema_of,
     strip,
     typed_fields,
+    unquote_fractions,
     with_json_fields,
 )
+from thumbscope.functions.scope import Scope
 from thumbscope.operators.chains import follow_chains
 from thumbscope.operators.joins import broadcast_if_small, lookup
+from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import first_per_key, top_per_group
 from thumbscope.plans.cleaning import GAME_FIELDS, REVIEW_FIELDS
 from thumbscope.runtime import materialize
@@ -37,6 +41,8 @@ PAGE_SIZE = 80
 SAMPLE_CAP = 500
 FULL_CAP = 10_000
 
+_STEPS_PER_BLOCK = 4096
+
 TOTALS = ("total_positive", "total_negative", "total_reviews")
 
 # Before cleaning, the time of a review stays in Unix seconds.
@@ -57,22 +63,36 @@ def _parse_pages(pages: DataFrame, review_schema: str, **extra: Field) -> DataFr
     return with_json_fields(pages, "body", fields).withColumn("_reviews", reviews).drop("body")
 
 
-def outline_pages(pages: DataFrame, **extra: Field) -> DataFrame:
+def _in_scope(scope: Scope, review: Column) -> Column:
+    """Test a parsed review. A field that is absent, null or of another type fails."""
+    return scope.condition(lambda name: REVIEW_FIELDS[name].kind.convert(review[name]))
+
+
+def _scope_schema(scope: Scope) -> str:
+    return schema_of(REVIEW_FIELDS[name] for name in scope.settings)
+
+
+def outline_pages(pages: DataFrame, scope: Scope = Scope(), **extra: Field) -> DataFrame:
     """Replace each ``body`` by all that a walk needs: ``n_reviews`` and ``next_cursor``.
 
     ``is_readable`` is false for a failed attempt, whose body is missing, cut off or not JSON.
+    A ``scope`` that restricts anything adds ``n_in_scope``.
     """
-    parsed = _parse_pages(pages, schema_of([]), **extra)
-    return parsed.withColumn("n_reviews", F.zeroifnull(F.array_size("_reviews"))).drop("_reviews")
+    lists = {"n_reviews": F.col("_reviews")}
+    if scope.settings:
+        lists["n_in_scope"] = F.filter("_reviews", lambda review: _in_scope(scope, review))
+    counts = {name: F.zeroifnull(F.array_size(reviews)) for name, reviews in lists.items()}
+    return _parse_pages(pages, _scope_schema(scope), **extra).withColumns(counts).drop("_reviews")
 
 
-def cursor_answers(pages: DataFrame) -> DataFrame:
+def cursor_answers(pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Outline the earliest readable answer to each game's cursors, from whichever run.
 
     The answer to the first cursor also has its ``query_summary``, as JSON.
     """
     outlines = outline_pages(
         pages.select("app_id", "request_cursor", "page_id", "body"),
+        scope,
         query_summary=Field("query_summary", OBJECT),
     )
     summary = F.when(F.col("request_cursor") == FIRST_CURSOR, F.col("query_summary"))
@@ -89,18 +109,27 @@ def last_page_reason(page_size: int = PAGE_SIZE) -> Column:
     )
 
 
-def with_review_lines(pages: DataFrame, at_most: str | None = None) -> DataFrame:
-    """Add ``lines``: the elements of the ``body``'s review list as sent, each as one line of JSON.
+def with_review_lines(
+    pages: DataFrame, scope: Scope = Scope(), at_most: str | None = None
+) -> DataFrame:
+    """Replace ``body`` by ``lines``: its reviews in ``scope``, each as one line of JSON.
 
-    ``at_most`` names a column that holds the length to which each list is cut.
+    Fields keep their order and numbers their digits. ``at_most`` names a column that holds the
+    length to which each list is cut.
     """
 
     def as_line(element: Column) -> Column:
-        return F.coalesce(object_text(element), F.to_json(element.cast("variant")), F.lit("null"))
+        line = F.coalesce(object_text(element), F.to_json(element.cast("variant")), F.lit("null"))
+        return unquote_fractions(line)
 
-    parsed = with_json_fields(pages, "body", {"lines": Field("reviews", Kind("array<string>"))})
-    taken = F.col("lines") if at_most is None else F.slice("lines", 1, F.col(at_most))
-    return parsed.withColumn("lines", F.transform(taken, as_line))
+    def is_wanted(element: Column) -> Column:
+        return _in_scope(scope, F.from_json(element, _scope_schema(scope), STRICT_JSON))
+
+    quoted = pages.withColumn("body", quote_fractions(F.col("body")))
+    parsed = with_json_fields(quoted, "body", {"lines": Field("reviews", Kind("array<string>"))})
+    wanted = F.filter("lines", is_wanted) if scope.settings else F.col("lines")
+    taken = wanted if at_most is None else F.slice(wanted, 1, F.col(at_most))
+    return parsed.withColumn("lines", F.transform(taken, as_line)).drop("body")
 
 
 def unpack_pages(pages: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -134,10 +163,9 @@ def _pages_within(cap: int, page_size: int) -> int:
     return math.ceil(cap / page_size)
 
 
-def _with_cap(walk: DataFrame, in_order: WindowSpec, cap: int) -> DataFrame:
+def _with_cap(walk: DataFrame, counted: str, so_far: Column, cap: int) -> DataFrame:
     """Add ``n_taken``, the part of each page that fits under the cap, and ``at_cap``."""
-    so_far = F.sum("n_reviews").over(in_order)
-    n_taken = F.col("n_reviews") - F.greatest(so_far - cap, F.lit(0))
+    n_taken = F.least(F.col(counted), F.greatest(cap - so_far + F.col(counted), F.lit(0)))
     return walk.withColumns({"n_taken": n_taken.cast("int"), "at_cap": so_far >= cap})
 
 
@@ -164,7 +192,7 @@ def cut_runs(pages: DataFrame, cap: int = SAMPLE_CAP, page_size: int = PAGE_SIZE
     )
     earlier_stops = F.count("stop_reason").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _with_cap(within_reach, in_order, cap)
+        _with_cap(within_reach, "n_reviews", F.sum("n_reviews").over(in_order), cap)
         .withColumn("stop_reason", stop_reason)
         .withColumn("earlier_stops", earlier_stops)
         .where("earlier_stops = 0")
@@ -188,9 +216,10 @@ def walk_cursors(
         answers = answers.withColumn("start_cursor", F.lit(FIRST_CURSOR))
     else:
         answers = lookup(answers, starts.select("app_id", "start_cursor"), "app_id")
+    counts = [name for name in ("n_reviews", "n_in_scope") if name in answers.columns]
     links = answers.select(
         "app_id",
-        "n_reviews",
+        *counts,
         "next_cursor",
         F.col("page_id").alias("link_id"),
         F.col("request_cursor").alias("source"),
@@ -209,7 +238,7 @@ def walk_cursors(
         "app_id",
         F.col("step_no").cast("int"),
         F.col("link_id").alias("page_id"),
-        "n_reviews",
+        *counts,
         "next_cursor",
         end_reason.alias("end_reason"),
     )
@@ -219,13 +248,26 @@ def walk_cursors(
 def walk_to_cap(
     answers: DataFrame, starts: DataFrame, cap: int, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Walk as :func:`walk_cursors` does, up to ``cap`` reviews; adds ``n_taken`` and ``at_cap``."""
-    walk = walk_cursors(answers, starts, _pages_within(cap, page_size), page_size)
-    capped = _with_cap(walk, Window.partitionBy("app_id").orderBy("step_no"), cap)
-    return capped.where("n_taken > 0 or not at_cap")
+    """Walk as :func:`walk_cursors` does, up to ``cap`` reviews; adds ``n_taken`` and ``at_cap``.
+
+    If the answers were outlined with a scope, only the reviews in it count. Such a walk can be of
+    any length, so it is summed up block by block.
+    """
+    max_pages = _pages_within(cap, page_size)
+    if "n_in_scope" in answers.columns:
+        block = F.floor(F.col("step_no") / _STEPS_PER_BLOCK)
+        walk = walk_cursors(answers, starts, None, page_size)
+        summed = running_totals(
+            materialize(walk.withColumn("block", block)), ["app_id"], "block", "step_no", ["n_in_scope"]
+        )
+        capped = _with_cap(summed, "n_in_scope", F.expr("n_in_scope_before + n_in_scope"), cap)
+    else:
+        walk = walk_cursors(answers, starts, max_pages, page_size)
+        so_far = F.sum("n_reviews").over(Window.partitionBy("app_id").orderBy("step_no"))
+        capped = _with_cap(walk, "n_reviews", so_far, cap)
+    return capped.where("n_taken > 0 or not at_cap").select(*walk.columns, "n_taken", "at_cap")
 
 
-def bodies_of(pages: DataFrame, walk: DataFrame) -> DataFrame:
-    """Fetch the ``body`` of each page of a materialized capped walk that gives reviews."""
-    giving = walk.where("n_taken > 0").select("page_id", "app_id", "step_no", "n_taken")
-    return pages.select("page_id", "body").join(broadcast_if_small(giving), "page_id")
+def with_bodies(steps: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the ``body`` of each page of a materialized table of ``page_id``."""
+    return pages.select("page_id", "body").join(broadcast_if_small(steps), "page_id")

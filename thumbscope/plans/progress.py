@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from thumbscope.operators.joins import lookup
 from thumbscope.plans.identity import verified_listings
-from thumbscope.plans.pages import FIRST_CURSOR, last_page_reason, outline_pages
+from thumbscope.plans.pages import (
+    FIRST_CURSOR,
+    cursor_answers,
+    last_page_reason,
+    outline_pages,
+    walk_cursors,
+)
+from thumbscope.runtime import materialize, materialize_all
 from thumbscope.schemas import MANIFEST
 from thumbscope.sources.raw import metadata_file_name
 
 # The statuses of a manifest record.
 DONE = "done"
 IN_PROGRESS = "in_progress"
-PENDING = "pending"
 SKIPPED = "skipped"
 
 
@@ -74,7 +80,7 @@ def record_walk(manifest: DataFrame, walk: DataFrame, now: str) -> DataFrame:
 
     A game stays in progress only if its next page has not landed and the cap left room for it.
     """
-    moves_cursor = "n_taken > 0 or step_no = 1"
+    moves_cursor = "n_reviews > 0 or step_no = 1"
     walked = walk.groupBy("app_id").agg(
         F.expr("sum(n_taken) as n_taken"),
         F.expr(f"max_by(next_cursor, step_no) filter (where {moves_cursor}) as reached"),
@@ -119,13 +125,21 @@ def page_progress(pages: DataFrame) -> DataFrame:
 
 
 def ingest_progress(verdicts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Work out where each game stands from its verdict and the page log, without a manifest."""
-    status = F.when(F.col("guard_status") != "ok", SKIPPED).otherwise(F.col("status"))
+    """Rebuild the manifest that a fetch without a cap would leave, from one verdict per game.
+
+    Status, cursor and count come from walking the verified games' cursors. Beside them stands all
+    that has landed for the game, taken or not: ``n_pages``, ``n_failed`` and ``reviews_landed``,
+    with the first and the last landing as ``started_at`` and ``updated_at``.
+    """
+    opened, answers = materialize_all(opening_records(verdicts, now=""), cursor_answers(pages))
+    walk = walk_cursors(answers, materialize(walk_starts(opened, verdicts)))
+    uncapped = walk.withColumns({"n_taken": F.col("n_reviews"), "at_cap": F.lit(False)})
+    landed = page_progress(pages).withColumnRenamed("reviews_written", "reviews_landed")
     return (
-        verdicts.select("app_id", "name", "guard_status", "guard_ratio", "actual_name")
-        .join(page_progress(pages), "app_id", "left")
-        .fillna({"n_pages": 0, "n_failed": 0, "reviews_written": 0, "status": PENDING})
-        .withColumn("status", status)
+        record_walk(opened, uncapped, now="")
+        .drop("started_at", "updated_at", "error")
+        .join(landed.drop("status", "last_cursor"), "app_id", "left")
+        .fillna(0, subset=["n_pages", "n_failed", "reviews_landed"])
     )
 
 

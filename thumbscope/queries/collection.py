@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from thumbscope.functions.json_fields import readable_rows
 from thumbscope.functions.measures import review_length
+from thumbscope.functions.scope import Scope
 from thumbscope.functions.titles import normalize_title, word_count
 from thumbscope.jobs.fetch import Landed, append_pages, run_fetch, store_metadata
 from thumbscope.operators.selection import first_per_key
 from thumbscope.operators.summaries import side_by_side
 from thumbscope.plans import audits, cleaning, identity, pages, progress
-from thumbscope.runtime import new_run_folder, stage
+from thumbscope.runtime import materialize, new_run_folder
 from thumbscope.sources.catalog import read_catalog, write_catalog
 from thumbscope.sources.raw import RawStore, app_id_of_file, with_line_numbers
 from thumbscope.sources.store import TableStore
@@ -36,9 +37,9 @@ def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fields = ["recommendationid", "review", "steamid"]
     inspected = cleaning.inspect_lines(raw.review_lines(), fields)
-    lines = stage(inspected.withColumn("line", F.when(F.col("is_corrupt"), F.col("line"))))
+    lines = materialize(inspected.withColumn("line", F.when(F.col("is_corrupt"), F.col("line"))))
     corrupt = lines.where("is_corrupt").select("file_name", "line_id", "line")
-    TableStore(spark, f"{folder}/audit").commit(replace={"unreadable_lines": corrupt})
+    TableStore(spark, f"{folder}/audit").write({"unreadable_lines": corrupt})
     return with_line_numbers(lines).select("file_name", "line_no", "app_id", "is_corrupt", *fields)
 
 
@@ -85,7 +86,7 @@ def identity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.read(spark, data_dir)
     verdicts = identity.guard(landed.catalog, landed.responses)
     listings = identity.verified_listings(identity.verified_games(verdicts), landed.responses)
-    TableStore(spark, new_run_folder(spark, "guard")).commit(replace={"listings": listings})
+    TableStore(spark, new_run_folder(spark, "guard")).write({"listings": listings})
     return verdicts.drop("response_id")
 
 
@@ -120,7 +121,7 @@ def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each catalog game's progress from the landed responses alone."""
+    """Rebuild the manifest from the landed responses alone, for when it is lost or in doubt."""
     landed = Landed.read(spark, data_dir)
     verdicts = identity.verdict_per_game(identity.guard(landed.catalog, landed.responses))
     return progress.ingest_progress(verdicts, landed.pages)
@@ -142,7 +143,7 @@ def append_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all landed reviews to an existing raw store, and account for each game's records."""
     lines, landed_pages = read_tables(spark, data_dir, "review_lines", "review_pages")
     raw = RawStore(spark, new_run_folder(spark, "append"))
-    raw.add_archive(lines=lines)
+    raw.append_lines(lines)
     before = cleaning.review_records(raw.review_lines())
     append_pages(landed_pages, raw)
     after = cleaning.review_records(raw.review_lines(), ["review"])
@@ -180,6 +181,25 @@ def fetch_run(spark: SparkSession, data_dir: str, full: bool = False) -> DataFra
     return raw.manifest().drop("started_at", "updated_at", "error")
 
 
+def fetch_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the negative English reviews of buyers, matching titles a little more loosely.
+
+    Returns the manifest beside what the raw store then holds of each game.
+    """
+    raw = RawStore(spark, new_run_folder(spark, "fetch"))
+    scope = Scope(language="english", steam_purchase=True, voted_up=False)
+    run_fetch(Landed.read(spark, data_dir), raw, pages.FULL_CAP, scope=scope, threshold=0.8)
+
+    records = cleaning.review_records(raw.review_lines(), ["recommendationid", "review"])
+    stored = records.groupBy("app_id").agg(
+        F.count_distinct("recommendationid").alias("n_distinct"),
+        F.sum(review_length()).alias("review_chars"),
+    )
+    shown = "app_id", "name", "status", "guard_status", "last_cursor", "reviews_written"
+    games = raw.manifest().select(*shown).join(stored, "app_id", "left")
+    return games.fillna(0, subset=["n_distinct", "review_chars"])
+
+
 def fetch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: fail a full fetch before it records its cursors, then run it again.
 
@@ -191,7 +211,8 @@ def fetch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     landed, root = Landed.read(spark, data_dir), new_run_folder(spark, "fetch")
     with suppress(InterruptedError):
-        run_fetch(landed, _store_with_manifest(spark, data_dir, root), pages.FULL_CAP, fail)
+        raw = _store_with_manifest(spark, data_dir, root)
+        run_fetch(landed, raw, pages.FULL_CAP, on_reviews_stored=fail)
     reopened = RawStore(spark, root)
     run_fetch(landed, reopened, pages.FULL_CAP)
 

@@ -20,7 +20,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modelling table, and report how many reviews had to be dropped from it."""
     reviews = read_table(spark, data_dir, "reviews")
     audit = TableStore(spark, new_run_folder(spark, "audit"))
-    audit.commit(replace={"feature_coverage": modelling.feature_coverage(reviews)})
+    audit.write({"feature_coverage": modelling.feature_coverage(reviews)})
     coverage = audit.read("feature_coverage").first()
     log.info("dropped %d of %d reviews", coverage.n_dropped, coverage.n_reviews)
     return modelling.model_features(reviews)

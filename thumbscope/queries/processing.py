@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 
 from thumbscope.functions.measures import review_length
 from thumbscope.jobs import refresh
-from thumbscope.jobs.fetch import Landed, run_fetch
-from thumbscope.jobs.promote import ContractViolation, promote, run_clean
+from thumbscope.jobs.fetch import Landed, repair_metadata, run_fetch
+from thumbscope.jobs.promote import ContractViolation, Gate, promote, run_clean
 from thumbscope.operators.summaries import union_all
-from thumbscope.plans import audits, cleaning, contract, studies
-from thumbscope.plans.pages import TOTALS
+from thumbscope.plans import audits, cleaning, contract, findings, studies
+from thumbscope.plans.pages import FULL_CAP, SAMPLE_CAP, TOTALS
 from thumbscope.runtime import new_run_folder, run_together
-from thumbscope.sources.raw import RawStore
+from thumbscope.sources.raw import RawStore, app_id_of_file
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import (
     Processed,
@@ -31,6 +32,8 @@ from thumbscope.sources.tables import (
 
 # The moment as of which these queries check the staged tables, so that results are repeatable.
 CHECK_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+# The pages that landed from this moment on came too late for the fetch that a repair follows.
+FIRST_FETCH_TIME = datetime(2025, 10, 3, tzinfo=UTC)
 
 _STAGED_RULES = {"staged_reviews": contract.REVIEW_RULES, "staged_games": contract.GAME_RULES}
 
@@ -58,30 +61,57 @@ def _check_each_staged(
     )
 
 
+def _staged_gate(spark: SparkSession) -> Gate:
+    return Gate(_new_store(spark, "audit"), as_of=CHECK_TIME, table_names=tuple(_STAGED_RULES))
+
+
+def _raw_store(spark: SparkSession, data_dir: str) -> RawStore:
+    """Lay the raw lines and documents out as the files of a new raw store."""
+    raw = RawStore(spark, new_run_folder(spark, "raw"))
+    lines, docs = read_tables(spark, data_dir, "review_lines", "metadata_docs")
+    run_together(spark, lambda: raw.append_lines(lines), lambda: raw.write_docs(docs))
+    return raw
+
+
 def _report_if_published(
-    lines: DataFrame, docs: DataFrame, report: Callable[[Processed], DataFrame]
+    raw: RawStore, report: Callable[[Processed], DataFrame], cap: int = SAMPLE_CAP
 ) -> DataFrame:
     """Run the clean job and report on what it publishes; if it refuses, there are no rows."""
-    spark = lines.sparkSession
+    spark = raw.spark
     processed = _new_store(spark, "processed")
+    lines, docs = run_together(spark, raw.review_lines, raw.metadata_docs)
     try:
-        run_clean(lines, docs, processed, _new_store(spark, "audit"))
+        run_clean(lines, docs, processed, Gate(_new_store(spark, "audit"), cap))
     except ContractViolation:
         return report(Processed(*(empty_table(spark, name) for name in Processed._fields))).limit(0)
     return report(read_processed(processed))
 
 
+def _per_game(published: Processed) -> DataFrame:
+    reviewed = published.reviews.groupBy("app_id").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_if("voted_up").alias("n_recommended"),
+        F.sum(review_length()).alias("review_chars"),
+        F.max("timestamp_created").alias("last_created"),
+    )
+    return (
+        published.games.select("app_id", "name", "release_date", "total_reviews")
+        .join(reviewed, "app_id", "left")
+        .fillna(0, subset=["n_reviews", "n_recommended", "review_chars"])
+    )
+
+
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw lines into the typed, deduplicated review table, quarantining unreadable ones."""
     cleaned = cleaning.clean_reviews(read_table(spark, data_dir, "review_lines"))
-    _new_store(spark, "audit").commit(replace={"unreadable_lines": cleaned.unreadable})
+    _new_store(spark, "audit").write({"unreadable_lines": cleaned.unreadable})
     return cleaned.table
 
 
 def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw metadata documents into the typed games table, quarantining unreadable ones."""
     cleaned = cleaning.clean_games(read_table(spark, data_dir, "metadata_docs"))
-    _new_store(spark, "audit").commit(replace={"unreadable_docs": cleaned.unreadable})
+    _new_store(spark, "audit").write({"unreadable_docs": cleaned.unreadable})
     return cleaned.table
 
 
@@ -138,29 +168,39 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole clean job on the raw files, and describe each game as published."""
+    return _report_if_published(_raw_store(spark, data_dir), _per_game)
 
-    def per_game(published: Processed) -> DataFrame:
-        reviewed = published.reviews.groupBy("app_id").agg(
-            F.count("*").alias("n_reviews"),
-            F.count_if("voted_up").alias("n_recommended"),
-            F.sum(review_length()).alias("review_chars"),
-            F.max("timestamp_created").alias("last_created"),
-        )
-        return (
-            published.games.select("app_id", "name", "release_date", "total_reviews")
-            .join(reviewed, "app_id", "left")
-            .fillna(0, subset=["n_reviews", "n_recommended", "review_chars"])
-        )
 
-    lines, docs = read_tables(spark, data_dir, "review_lines", "metadata_docs")
-    return _report_if_published(lines, docs, per_game)
+def repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch before all pages have landed, fetch again, repair the metadata, clean and publish.
+
+    Returns each published game, with whether the first fetch had left it without a document.
+    """
+    landed, raw = Landed.read(spark, data_dir), RawStore(spark, new_run_folder(spark, "raw"))
+    in_time = landed.pages.where(F.col("landed_at") < FIRST_FETCH_TIME)
+    run_fetch(landed._replace(pages=in_time), raw, FULL_CAP)
+    documented = raw.metadata_docs().select(app_id_of_file().alias("app_id"))
+    run_fetch(landed, raw, FULL_CAP)
+    _new_store(spark, "audit").write({"metadata_repairs": repair_metadata(landed, raw)})
+
+    games = _report_if_published(raw, _per_game, FULL_CAP).drop("release_date", "last_created")
+    in_order = documented.withColumn("repaired", F.lit(False))
+    return games.join(in_order, "app_id", "left").fillna({"repaired": True})
+
+
+def refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the staged tables for publication, and return all that the gate found wrong."""
+    gate = _staged_gate(spark)
+    with suppress(ContractViolation):
+        promote(processed_columns(*_staged(spark, data_dir)), _new_store(spark, "processed"), gate)
+    return gate.audit.read("contract_findings")
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the staged tables in place of the published ones, and show what readers then find."""
     processed, offer = _published(spark, data_dir), processed_columns(*_staged(spark, data_dir))
     try:
-        promote(offer, processed, _new_store(spark, "audit"), as_of=CHECK_TIME)
+        promote(offer, processed, _staged_gate(spark))
         promoted = True
     except ContractViolation:
         promoted = False
@@ -197,7 +237,7 @@ def merge_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly delivered reviews to the published table, and return it with ``is_new``."""
     processed = _published(spark, data_dir)
     refresh.merge_reviews(read_table(spark, data_dir, "staged_reviews"), processed)
-    return processed.read("reviews", with_commit=True).select(
+    return processed.read("reviews", with_run=True).select(
         "recommendationid",
         "app_id",
         "language",
@@ -205,7 +245,7 @@ def merge_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "voted_up",
         "votes_up",
         "playtime_forever",
-        (F.col("commit") == processed.commit_ids("reviews")[-1]).alias("is_new"),
+        (F.col("run") == processed.runs[-1]).alias("is_new"),
     )
 
 
@@ -213,17 +253,36 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the games table from new snapshots, and return it with each row's ``outcome``."""
     games, snapshots = read_tables(spark, data_dir, "games", "staged_games")
     processed = _new_store(spark, "processed")
-    processed.commit(replace={"games": games})
+    processed.write({"games": games})
     refresh.upsert_games(snapshots, processed)
     refreshed = processed.read("games").join(processed.read("game_changes"), "app_id", "left")
     return refreshed.fillna({"outcome": "kept"})
 
 
+def refresh_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the published pair through the gate, and score the findings before and after."""
+
+    def scored(version: str, tables: Processed) -> DataFrame:
+        sizes = (table.agg(F.count("*")).scalar() for table in tables)
+        scorecard = findings.scorecard(tables.reviews)
+        described = scorecard.select(F.lit(version), "finding", *sizes, *scorecard.columns[1:])
+        return described.toDF("version", "finding", "review_rows", "game_rows", *scorecard.columns[1:])
+
+    processed = _published(spark, data_dir)
+    before = read_processed(processed)
+    snapshots, deliveries = read_tables(spark, data_dir, "staged_games", "staged_reviews")
+    with suppress(ContractViolation):
+        gate = Gate(_new_store(spark, "audit"), as_of=CHECK_TIME)
+        refresh.run_refresh(snapshots, deliveries, processed, gate)
+    after = read_processed(processed)
+    return union_all(
+        run_together(spark, lambda: scored("before", before), lambda: scored("after", after))
+    )
+
+
 def collect_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything: finish the stopped fetch, clean, publish and compute the headline values."""
-    raw = RawStore(spark, new_run_folder(spark, "raw"))
-    raw.add_archive(*read_tables(spark, data_dir, "review_lines", "metadata_docs"))
+    raw = _raw_store(spark, data_dir)
     raw.save_manifest(read_table(spark, data_dir, "fetch_manifest"))
     run_fetch(Landed.read(spark, data_dir), raw)
-    lines, docs = run_together(spark, raw.review_lines, raw.metadata_docs)
-    return _report_if_published(lines, docs, lambda tables: studies.report_facts(tables.reviews))
+    return _report_if_published(raw, lambda tables: studies.report_facts(tables.reviews))

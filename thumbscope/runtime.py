@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
@@ -9,11 +10,14 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from thumbscope.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -32,7 +36,6 @@ def session_builder(app_name: str = "thumbscope") -> SparkSession.Builder:
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # A page body is some 70 kB, which makes the default of 4,096 rows too large a batch.
             "spark.sql.parquet.columnarReaderBatchSize": "1024",
-            "spark.sql.variant.allowDuplicateKeys": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
@@ -60,6 +63,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers that see this machine's files import the package from where it lies.
+
+    On a cluster, install the package on the workers or ship it with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 @cache
 def _local_scratch() -> str:
     return tempfile.mkdtemp(prefix="thumbscope-")
@@ -99,14 +113,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, one) for one in frames))
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide ``frame`` once into Parquet, so later readers pay only for their columns."""
-    spark = frame.sparkSession
-    folder = new_run_folder(spark, "stage")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 @contextmanager
 def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
     """Yield a function that computes a frame once into Parquet and returns the stored table.
@@ -115,21 +121,15 @@ def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
     is written. They lie in a folder that is made for the block and removed when it ends: write
     or materialize whatever must last longer.
     """
-    folder = new_run_folder(spark, job)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
+    with Folder(spark, f"{shared_folder(spark)}/thumbscope").new_child(job, keep=False) as folder:
 
-    def stage_table(frame: DataFrame) -> DataFrame:
-        table = f"{folder}/{uuid.uuid4().hex}"
-        with settings(spark, _RELEASE_SHUFFLES):
-            frame.write.parquet(table)
-        return spark.read.schema(frame.schema).parquet(table)
+        def stage(frame: DataFrame) -> DataFrame:
+            table = f"{folder.path}/{uuid.uuid4().hex}"
+            with settings(spark, _RELEASE_SHUFFLES):
+                frame.write.parquet(table)
+            return spark.read.schema(frame.schema).parquet(table)
 
-    try:
-        yield stage_table
-    finally:
-        file_system.delete(path, True)
+        yield stage
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from thumbscope.operators.ordering import number_rows
 from thumbscope.schemas import CATALOG_ENTRY, ddl
 
-# A JSON document cannot be split between tasks, so a longer catalog becomes several volumes.
-ENTRIES_PER_DOCUMENT = 50_000
-
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog document, or a folder of its volumes, with ``entry_no`` from 0 in list order.
@@ -28,11 +25,14 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("number") - 1).alias("entry_no"), "entry.*")
 
 
-def write_catalog(
-    catalog: DataFrame, folder: str, entries_per_document: int = ENTRIES_PER_DOCUMENT
-) -> None:
-    """Write the entries, in ``entry_no`` order and without null fields, as indented JSON."""
-    volume = F.expr(f"format_string('%08d', (number - 1) div {entries_per_document})")
+def write_catalog(catalog: DataFrame, folder: str, entries_per_volume: int | None = None) -> None:
+    """Write the entries, in ``entry_no`` order and without null fields, as one indented document.
+
+    A JSON document cannot be split between tasks. For a catalog too long for one of them, ask for
+    several documents of ``entries_per_volume`` each.
+    """
+    volume_no = f"(number - 1) div {entries_per_volume}" if entries_per_volume else "0"
+    volume = F.expr(f"format_string('%08d', {volume_no})")
     numbered_entry = F.struct("number", F.struct(*CATALOG_ENTRY).alias("entry"))
     volumes = (
         number_rows(catalog, ["entry_no"], "number")

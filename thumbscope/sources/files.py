@@ -1,12 +1,13 @@
 """The few file operations that DataFrame readers and writers do not offer.
 
-They go through Hadoop's file system layer, so they work wherever Spark can read and write. None
-of them deletes or overwrites anything.
+They go through Hadoop's file system layer, so they work wherever Spark can read and write.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -30,21 +31,25 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._child(""))
 
-    def read_text(self, name: str) -> str:
-        """Return the content of a small UTF-8 file."""
-        stream = self._fs.open(self._child(name))
+    def touch(self, name: str) -> None:
+        """Make an empty file, unless there is one of that name."""
+        self._fs.createNewFile(self._child(name))
+
+    def glob(self, pattern: str) -> list[list[str]]:
+        """Return, sorted, the entries that match ``pattern``, each as its relative path's parts."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        paths = (status.getPath().toString() for status in found)
+        return sorted(path.split("/")[-1 - pattern.count("/") :] for path in paths)
+
+    @contextmanager
+    def new_child(self, prefix: str, keep: bool) -> Iterator[Folder]:
+        """Make a folder with a new name for a block. It stays only on success, and with ``keep``."""
+        child = Folder(self._spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+        child.create()
+        is_kept = False
         try:
-            return bytes(stream.readAllBytes()).decode()
+            yield child
+            is_kept = keep
         finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole, or raise FileExistsError if the name is taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+            if not is_kept:
+                self._fs.delete(child._child(""), True)

@@ -2,16 +2,15 @@
 
 Logically the store holds one JSON-lines file per game, ``<app_id>_reviews.jsonl``, which only ever
 grows, and one document per game, ``<app_id>_metadata.json``. A cluster cannot append to a file,
-so a logical file is made of pieces, which are read in this order:
+so a logical file is made of pieces of plain text, which are read in this order:
 
-* ``reviews/<file name>`` and ``metadata/<file name>``: plain files that were put there by hand or
-  by an earlier collector, along with its ``fetch_manifest.json``.
-* Then one piece per commit. A commit that touches few games writes a folder of text parts for each,
-  under ``review_files`` or ``metadata_files``. One that touches many packs their lines into
-  Parquet, under ``review_archive`` or ``metadata_archive``, so that the number of physical files
-  follows the volume of the data rather than the number of games.
+* ``reviews/<file name>`` and ``metadata/<file name>``: files that were put there by hand or by an
+  earlier collector, along with its ``fetch_manifest.json``.
+* ``review_files/run=<n>/file_name=<file name>/part-*`` for each run that added to the file, and
+  likewise under ``metadata_files``. A small file has one part per run and a huge one many.
 
-No piece is changed once it is written, so a torn last line cannot swallow the next append.
+The layout is the same for any number of games. No piece is changed once it is written, so a torn
+last line cannot swallow the next append.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import last_per_key
 from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import materialize, shuffle_partitions
+from thumbscope.runtime import materialize, settings, shuffle_partitions
 from thumbscope.schemas import MANIFEST, ddl
 from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
@@ -35,10 +34,13 @@ REVIEW_SUFFIX = "_reviews.jsonl"
 METADATA_SUFFIX = "_metadata.json"
 PLAIN_MANIFEST = "fetch_manifest.json"
 
-MAX_FILES_PER_COMMIT = 1000
-
 _REVIEW_FILE = r"^[0-9]+_reviews\.jsonl\z"
-_ARCHIVE_CHUNK_BITS = 16
+# Spark names a part part-<task>-<job>.c<file of that task>.txt.
+_PART_NUMBER = """
+    bigint(split_part(_metadata.file_name, '-', 2)) * 1000000
+    + bigint(substr(split_part(_metadata.file_name, '.', 2), 2))
+"""
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def is_review_file() -> Column:
@@ -69,7 +71,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Replace the ``line_id`` of stored lines by ``line_no``, from 1 among each file's given rows.
 
     Lines are numbered within the chunks in which they were read, so a huge file needs no single
-    task. The lines are read twice: pass a staged table.
+    task. The lines are read twice: pass a materialized table.
     """
     located = lines.selectExpr("*", "line_id.chunk as _chunk", "1L as _n")
     counted = running_totals(located, ["file_name"], "_chunk", "line_id.row", ["_n"])
@@ -77,60 +79,38 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return counted.select(*others, (F.col("_n_before") + 1).alias("line_no"))
 
 
-def _line_id(part: str, offset: str, slot: str, place: str = "0") -> Column:
-    chunk = f"struct(commit, bigint({part}) as part, {offset} as offset)"
-    return F.expr(f"struct({chunk} as chunk, struct({slot} as slot, {place} as place) as row)")
+def _located(texts: DataFrame, file_name: str, run: str, part: str, offset: str) -> DataFrame:
+    chunk = f"struct({run} as run, bigint({part}) as part, bigint({offset}) as offset)"
+    line_id = f"struct({chunk} as chunk, monotonically_increasing_id() as row) as line_id"
+    return texts.selectExpr(f"{file_name} as file_name", line_id, "value")
 
 
 class RawStore:
     """The raw store under ``root``, which need not exist yet."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, max_files_per_commit: int = MAX_FILES_PER_COMMIT
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._store = TableStore(spark, root)
-        self._max_files = max_files_per_commit
+
+    def _runs(self, name: str) -> TableStore:
+        return TableStore(self.spark, f"{self._root.path}/{name}")
 
     def review_lines(self) -> DataFrame:
         """Read the review files as ``file_name``, ``line`` and a ``line_id`` to sort by."""
-        # Spark names a part part-<task>-<job>.c<file of that task>.txt.
-        part_no = """
-            bigint(split_part(_metadata.file_name, '-', 2)) * 1000000
-            + bigint(substr(split_part(_metadata.file_name, '.', 2), 2))
-        """
-        in_text = "_metadata.file_block_start", "monotonically_increasing_id()"
-        in_archive = f"shiftright(line_id, {_ARCHIVE_CHUNK_BITS})", "line_id", "place"
-        pieces = [
-            (self._plain_files("reviews", REVIEW_SUFFIX), _line_id("0", *in_text)),
-            (self._written_files("review_files"), _line_id(part_no, *in_text)),
-            (self._archive("review_archive"), _line_id("0", *in_archive)),
-        ]
-        return union_all(
-            rows.where(is_review_file()).select("file_name", line_id.alias("line_id"), "value")
-            for rows, line_id in pieces
-            if rows is not None
-        ).withColumnRenamed("value", "line")
+        lines = self._texts("reviews", "review_files", REVIEW_SUFFIX, whole=False)
+        return lines.where(is_review_file()).withColumnRenamed("value", "line")
 
     def metadata_docs(self) -> DataFrame:
         """Read the current ``body`` of every metadata document, by ``file_name``."""
-        pieces = [
-            self._plain_files("metadata", METADATA_SUFFIX, whole=True),
-            self._written_files("metadata_files", whole=True),
-            self._archive("metadata_archive"),
-        ]
-        versions = union_all(
-            rows.where(is_metadata_file()).selectExpr("file_name", "commit", "value as body")
-            for rows in pieces
-            if rows is not None
-        )
-        return last_per_key(versions, ["file_name"], ["commit"]).drop("commit")
+        versions = self._texts("metadata", "metadata_files", METADATA_SUFFIX, whole=True)
+        current = last_per_key(versions.where(is_metadata_file()), ["file_name"], ["line_id"])
+        return current.selectExpr("file_name", "value as body")
 
     def manifest(self) -> DataFrame:
         """Read the saved progress, one row per game; empty before the first fetch."""
-        if "manifest" in self._store.tables():
-            return self._store.read("manifest")
+        saved = self._runs("manifests").folders("manifest")
+        if saved:
+            return self.spark.read.schema(ddl(MANIFEST)).parquet(*saved)
         if not self._root.exists(PLAIN_MANIFEST):
             return empty_table(self.spark, "fetch_manifest")
         record = ddl({name: kind for name, kind in MANIFEST.items() if name != "app_id"})
@@ -138,77 +118,53 @@ class RawStore:
         document = self.spark.read.text(f"{self._root.path}/{PLAIN_MANIFEST}", wholetext=True)
         return document.select(F.explode(records)).selectExpr("bigint(key) as app_id", "value.*")
 
-    def save_manifest(self, manifest: DataFrame) -> None:
-        """Replace the manifest, whole or not at all."""
-        self._store.commit(replace={"manifest": manifest.select(*MANIFEST)})
+    def save_manifest(self, manifest: DataFrame) -> DataFrame:
+        """Replace the manifest, whole or not at all, and return it as saved."""
+        return self._runs("manifests").write({"manifest": manifest.select(*MANIFEST)})["manifest"]
 
     def append_lines(self, lines: DataFrame) -> None:
-        """Append each ``line`` to its ``file_name``, in the order of the bigint ``line_id``."""
-        self._add("review", lines, lambda rows: _single_values(rows, "line"))
+        """Append each ``line`` to its ``file_name``, in the order of ``line_id``."""
+        order = ["file_name", "line_id"]
+        spread = lines.repartitionByRange(shuffle_partitions(self.spark), *order)
+        self._add("review_files", spread.sortWithinPartitions(*order).select("file_name", "line"))
 
     def append_batches(
         self, batches: DataFrame, order: str, with_lines: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Append to each game's file the lines of its ``batches``, taking the batches in ``order``.
 
-        ``with_lines`` adds a batch's array ``lines``. It is applied last, so it runs only once even
-        though the batches are counted and sampled to lay them out.
+        ``batches`` is a narrow table, on which the parts are laid out. Only then ``with_lines``
+        adds each batch's array ``lines``, so the text behind them is read once.
         """
-
-        def unpack(rows: DataFrame) -> DataFrame:
-            placed = F.posexplode("lines").alias("place", "value")
-            return with_lines(rows).select("file_name", "line_id", placed)
-
-        position = F.col(order).cast("bigint").alias("line_id")
-        self._add("review", batches.select("*", _file_of_game(REVIEW_SUFFIX), position), unpack)
+        tasks = shuffle_partitions(self.spark)
+        spread = batches.repartitionByRange(tasks, "app_id", order)
+        placed = materialize(spread.withColumn("part", F.spark_partition_id()))
+        filled = with_lines(placed).select("part", _file_of_game(REVIEW_SUFFIX), order, "lines")
+        in_order = filled.repartitionById(tasks, "part").sortWithinPartitions("file_name", order)
+        self._add("review_files", in_order.select("file_name", F.explode("lines")))
 
     def write_docs(self, docs: DataFrame) -> None:
         """Write each ``body`` as the document ``file_name``, superseding any earlier one."""
-        bodies = materialize(docs.selectExpr("file_name", "body", "0L as line_id"))
-        self._add("metadata", bodies, lambda rows: _single_values(rows, "body"))
-
-    def add_archive(self, lines: DataFrame | None = None, docs: DataFrame | None = None) -> None:
-        """Add packed files, from tables shaped like ``review_lines`` and ``metadata_docs``."""
-        tables = {}
-        if lines is not None:
-            tables["review_archive"] = _single_values(lines, "line")
-        if docs is not None:
-            tables["metadata_archive"] = _single_values(docs.selectExpr("*", "0L line_id"), "body")
-        self._store.commit(append=tables)
-
-    def _add(self, kind: str, rows: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> None:
-        n_files = rows.select("file_name").distinct().limit(self._max_files + 1).count()
-        if n_files > self._max_files:
-            self._store.commit(append={f"{kind}_archive": unpack(rows)})
-        elif n_files:
-            # Range partitioning gives a small file one part and a huge one many, numbered in order.
-            spread = rows.repartitionByRange(shuffle_partitions(self.spark), "file_name", "line_id")
-            in_order = unpack(spread).sortWithinPartitions("file_name", "line_id", "place")
-            writer = in_order.select("file_name", "value").write.partitionBy("file_name")
-            self._store.commit(append={f"{kind}_files": writer.text})
-
-    def _plain_files(self, folder: str, suffix: str, whole: bool = False) -> DataFrame | None:
-        if not self._root.exists(folder):
-            return None
-        path = f"{self._root.path}/{folder}"
-        files = self.spark.read.text(path, wholetext=whole, pathGlobFilter=f"*{suffix}")
-        return files.selectExpr("value", "_metadata", "_metadata.file_name", "'' as commit")
-
-    def _written_files(self, table: str, whole: bool = False) -> DataFrame | None:
-        folders = self._store.folders(table)
-        if not folders:
-            return None
-        reader = self.spark.read.option("basePath", f"{self._root.path}/{table}")
-        files = reader.text(folders, wholetext=whole)
-        return files if "file_name" in files.columns else None
-
-    def _archive(self, table: str) -> DataFrame:
-        if table in self._store.tables():
-            return self._store.read(table, with_commit=True)
-        nothing = _single_values(empty_table(self.spark, "review_lines"), "line")
-        return nothing.withColumn("commit", F.lit(""))
-
-
-def _single_values(rows: DataFrame, text: str) -> DataFrame:
-    """Give rows that hold one text each the columns in which the store keeps texts."""
-    return rows.selectExpr("file_name", "line_id", "0 as place", f"{text} as value")
+        spread = docs.repartition(shuffle_partitions(self.spark), "file_name")
+        self._add("metadata_files", spread.select("file_name", "body"))
+
+    def _add(self, name: str, texts: DataFrame) -> None:
+        with self._runs(name).new_run() as run:
+            texts.write.mode("append").partitionBy("file_name").text(run.path)
+
+    def _texts(self, plain: str, written: str, suffix: str, whole: bool) -> DataFrame:
+        """Read the pieces of all files of one kind as ``file_name``, ``line_id`` and ``value``."""
+        pieces, store, start = [], self._runs(written), "_metadata.file_block_start"
+        if self._root.exists(plain):
+            path = f"{self._root.path}/{plain}"
+            files = self.spark.read.text(path, wholetext=whole, pathGlobFilter=f"*{suffix}")
+            pieces.append(_located(files, "_metadata.file_name", "''", "0", start))
+        if store.runs:
+            reader = self.spark.read.option("basePath", store.root)
+            # Spark would otherwise start a task for each game's folder, just to list it.
+            with settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
+                files = reader.text([f"{store.root}/{run}" for run in store.runs], wholetext=whole)
+            if "file_name" in files.columns:
+                pieces.append(_located(files, "file_name", "run", _PART_NUMBER, start))
+        nothing = self.spark.sql("select '' as value limit 0")
+        return union_all(pieces or [_located(nothing, "''", "''", "0", "0")])

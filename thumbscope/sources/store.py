@@ -1,127 +1,100 @@
-"""A folder of tables that change together or not at all.
+"""Tables that change together or not at all, by run folders and a completion marker.
 
-Spark's overwrite mode deletes before it writes and covers one table only. Here every write goes
-to a new folder, ``<table>/commit=<id>``, and counts only once a small file, ``_commits/<n>.json``,
-names it. Readers follow the newest such file, so they never see a write that is under way or has
-failed, and every earlier version stays readable.
+Spark's overwrite mode deletes before it writes and covers one table only. So each run of a job
+writes its tables into a new folder, ``run=<number>-<id>``, and puts ``_SUCCESS`` there last.
+Readers ignore folders without the marker. A table is ``<name>`` in the newest run that has it,
+followed by the ``<name>.added`` of the runs since. One job writes to a store at a time, and runs
+that no reader needs any more can be deleted by hand.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from thumbscope.runtime import run_together
 from thumbscope.sources.files import Folder
 
-# A table to store as Parquet, or a function that fills the folder it is given.
-Content = DataFrame | Callable[[str], None]
+MARKER = "_SUCCESS"
+ADDED = ".added"
 
+Tables = Mapping[str, DataFrame]
 
-class CommitConflict(RuntimeError):
-    """Another writer committed first, so this commit rests on an outdated version."""
 
+def _run_name(number: int) -> str:
+    return f"run={number:010d}"
 
-class TableStore:
-    """The tables under ``root`` as of ``version``: by default the newest when the store is opened.
 
-    The view moves on with this object's own commits only, so tables read one after another match.
-    """
+class Run:
+    """The folder of a run that is under way."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
+        """Write the tables side by side as Parquet, and return them as written."""
+        places = {name: (name, rows) for name, rows in (replace or {}).items()}
+        places |= {name: (name + ADDED, rows) for name, rows in (append or {}).items()}
+
+        def write_one(place: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{self.path}/{place}")
+            return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{place}")
+
+        writes = (partial(write_one, *table) for table in places.values())
+        return dict(zip(places, run_together(self.spark, *writes)))
+
+
+class TableStore:
+    """The runs under ``root`` that were complete when it was first read, and its own since."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self.version = self._newest_version() if version is None else version
-        self._state = {"tables": {}, "batch_id": None}
-        if self.version:
-            self._state = json.loads(self._commits.read_text(_commit_file(self.version)))
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a galloping search finds the last without listing them all."""
-        version, stride = 0, 1
-        while stride:
-            if self._commits.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
-
-    @property
-    def batch_id(self) -> int | None:
-        """The last streaming batch that was committed here."""
-        return self._state["batch_id"]
-
-    def tables(self) -> list[str]:
-        """Return the names of the committed tables."""
-        return sorted(self._state["tables"])
-
-    def commit_ids(self, name: str) -> list[str]:
-        """Return the commits that make up a table, oldest first; they also sort that way."""
-        return list(self._state["tables"].get(name, {}).get("commits", []))
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
+
+    @cached_property
+    def runs(self) -> list[str]:
+        """The names of the complete runs, oldest first; they also sort that way."""
+        return [run for run, _ in self._folder.glob(f"run=*/{MARKER}")]
+
+    def has_run(self, number: int) -> bool:
+        """Tell whether a run with that number is complete."""
+        return bool(self._folder.glob(f"{_run_name(number)}-*/{MARKER}"))
+
+    @contextmanager
+    def new_run(self, number: int | None = None) -> Iterator[Run]:
+        """Yield the next run. It becomes visible when the block ends, and is removed if it fails."""
+        if number is None:
+            number = int(self.runs[-1].partition("=")[2].partition("-")[0]) + 1 if self.runs else 1
+        with self._folder.new_child(_run_name(number), keep=True) as folder:
+            yield Run(self.spark, folder.path)
+        folder.touch(MARKER)
+        vars(self).pop("runs", None)
+
+    def write(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
+        """Replace some tables and append to others in one run, and return what was written."""
+        with self.new_run() as run:
+            return run.write(replace, append)
 
     def folders(self, name: str) -> list[str]:
         """Return the folders that make up a table, oldest first."""
-        return [self._folder(name, commit_id) for commit_id in self.commit_ids(name)]
-
-    def _folder(self, name: str, commit_id: str) -> str:
-        return f"{self.root}/{name}/commit={commit_id}"
-
-    def read(self, name: str, *, with_commit: bool = False) -> DataFrame:
-        """Read a Parquet table, on request with the id of each row's ``commit``."""
-        rows = self.get(name, with_commit=with_commit)
-        if rows is None:
-            raise FileNotFoundError(f"no table {name!r} has been committed to {self.root}")
-        return rows
-
-    def get(self, name: str, *, with_commit: bool = False) -> DataFrame | None:
-        """Read a table as :meth:`read` does, or return None if there is none of that name."""
-        if name not in self._state["tables"]:
-            return None
-        schema = StructType.fromJson(self._state["tables"][name]["schema"]).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*self.folders(name))
-        return rows if with_commit else rows.drop("commit")
-
-    def commit(
-        self,
-        replace: Mapping[str, Content] | None = None,
-        append: Mapping[str, Content] | None = None,
-        batch_id: int | None = None,
-    ) -> None:
-        """Write the given tables, then make all of them visible in one step."""
-        replace, append = dict(replace or {}), dict(append or {})
-        commit_id = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        tables, writes = dict(self._state["tables"]), []
-        for name, content in (replace | append).items():
-            earlier = self.commit_ids(name) if name in append else []
-            tables[name] = {"commits": [*earlier, commit_id]}
-            if isinstance(content, DataFrame):
-                if earlier:
-                    self._require_same_columns(name, content)
-                tables[name]["schema"] = content.schema.jsonValue()
-                content = content.write.parquet
-            writes.append(partial(content, self._folder(name, commit_id)))
-        run_together(self.spark, *writes)
-
-        state = {"tables": tables, "batch_id": self.batch_id if batch_id is None else batch_id}
-        try:
-            self._commits.create_text(_commit_file(self.version + 1), json.dumps(state))
-        except FileExistsError as error:
-            raise CommitConflict(f"{self.root} has moved past version {self.version}") from error
-        self.version, self._state = self.version + 1, state
-
-    def _require_same_columns(self, name: str, rows: DataFrame) -> None:
-        stored = StructType.fromJson(self._state["tables"][name]["schema"])
-        expected = {field.name: field.dataType.simpleString() for field in stored}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"rows appended to {name!r} must have the columns {expected}")
-
-
-def _commit_file(version: int) -> str:
-    return f"{version:010d}.json"
+        complete, folders = set(self.runs), []
+        for run, place in self._folder.glob(f"run=*/{{{name},{name}{ADDED}}}"):
+            if run in complete:
+                if place == name:
+                    folders.clear()
+                folders.append(f"{self.root}/{run}/{place}")
+        return folders
+
+    def read(self, name: str, *, with_run: bool = False) -> DataFrame:
+        """Read a table, on request with the name of the ``run`` that wrote each row."""
+        folders = self.folders(name)
+        if not folders:
+            raise FileNotFoundError(f"no complete run in {self.root} has a table {name!r}")
+        rows = self.spark.read.parquet(*folders)
+        run = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        return rows.withColumn("run", run) if with_run else rows

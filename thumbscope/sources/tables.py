@@ -39,8 +39,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def publish(store: TableStore, reviews: DataFrame, games: DataFrame) -> None:
-    """Replace both processed tables in one commit."""
-    store.commit(replace={"reviews": reviews, "games": games})
+    """Replace both processed tables in one run."""
+    store.write({"reviews": reviews, "games": games})
 
 
 def read_processed(store: TableStore) -> Processed:
