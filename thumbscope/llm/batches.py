@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from thumbscope.runtime import shuffle_partitions
+from thumbscope.runtime import share_package, shuffle_partitions
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 20
@@ -22,17 +20,14 @@ Columns = Iterable[np.ndarray | pa.Array]
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep the batches small, and let workers that share this machine's files import the package.
+    """Keep the batches small, and let the workers import the package.
 
     A kernel needs some tens of times its batch in memory, so batches are cut at one megabyte or
     one row, unless the session has a limit of its own. No result depends on that size.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    share_package(spark)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
