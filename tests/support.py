@@ -130,8 +130,9 @@ def rows_scanned(spark: SparkSession, table_name: str) -> Iterator[list[int]]:
         values = status.executionMetrics(execution).mkString("\n") + "\n"
         for node in as_list(status.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet") and f"/{table_name}.parquet" in node.desc():
-                (rows,) = (m for m in as_list(node.metrics()) if m.name() == "number of output rows")
-                if found := re.search(rf"^{rows.accumulatorId()} -> ([\d,]+)$", values, re.M):
+                metrics = {m.name(): m.accumulatorId() for m in as_list(node.metrics())}
+                rows = metrics["number of output rows"]
+                if found := re.search(rf"^{rows} -> ([\d,]+)$", values, re.M):
                     scans.append(int(found[1].replace(",", "")))
 
 

@@ -65,7 +65,8 @@ def test_scorecards_count_29_rows_out_and_keep_their_empty_levels(spark, reviews
     by_support = findings.scorecard_by_support(reviews, [29, 30, 31]).where("finding = 'refund'")
     shown = ("min_per_side", "n_games", "n_reversed", "median_gap")
     assert tuples(by_support, *shown) == [(29, 3, 1, 100.0), (30, 2, 1, 12.5), (31, 0, 0, None)]
-    genres = table(spark, "games", [dict(app_id=1, genres=["a", "a", "b"]), dict(app_id=2, genres=["b"])])
+    listed = [dict(app_id=1, genres=["a", "a", "b"]), dict(app_id=2, genres=["b"])]
+    genres = table(spark, "games", listed)
     by_genre = findings.scorecard_by_genre(reviews, genres).where("finding = 'length'")
     assert tuples(by_genre, "genre", "n_games", "median_gap") == [("a", 1, 40.0), ("b", 2, 0.0)]
 
@@ -107,9 +108,8 @@ def test_languages_games_and_scopes(spark, reviews):
 
 def test_buckets_include_their_lower_edge_only(spark):
     minutes, owned = [-1, 0, 29, 30, 119, 120, 2999, 3000], [0, 1, 9, 10, 49, 50, 199, 200]
-    rows = table(
-        spark, "reviews", [dict(playtime_at_review=a, num_games_owned=b) for a, b in zip(minutes, owned)]
-    )
+    authors = [dict(playtime_at_review=a, num_games_owned=b) for a, b in zip(minutes, owned)]
+    rows = table(spark, "reviews", authors)
     by_playtime = tuples(corpus.rate_by_playtime(rows), "lo_minutes", "n_reviews")
     assert by_playtime == [(0, 2), (30, 1), (60, 1), (120, 1), (600, 1), (3000, 1)]
     by_library = tuples(corpus.rate_by_library(rows), "lo_games", "n_reviews")
@@ -117,7 +117,8 @@ def test_buckets_include_their_lower_edge_only(spark):
 
 
 def test_the_window_ignores_future_dates_and_impossible_totals(spark):
-    rows = on_day(0, 5, 5) + on_day(5, 0, 9) + on_day(19, 8, 2) + on_day(205, 1, 0) + on_day(0, 1, 0, 2)
+    rows = on_day(0, 5, 5) + on_day(5, 0, 9) + on_day(19, 8, 2) + on_day(205, 1, 0)
+    rows += on_day(0, 1, 0, app_id=2)
     listed = [
         dict(app_id=1, total_reviews=100, release_date=date(2023, 12, 25)),
         dict(app_id=2, total_reviews=-1),
@@ -166,6 +167,7 @@ def test_trends_from_launch_to_the_newest_reviews(spark):
 def test_a_document_under_another_games_name_is_misfiled(spark, tmp_path):
     # The cut-off document is made up for the test.
     bodies = {1: '{"app_id": 1}', 2: '{"app_id": 1}', 3: '{"app_id": '}
-    folder = write_tables(tmp_path, metadata_docs=[(f"{n}_metadata.json", b) for n, b in bodies.items()])
+    docs = [(f"{n}_metadata.json", body) for n, body in bodies.items()]
+    folder = write_tables(tmp_path, metadata_docs=docs)
     found = by_key(collection.scan_metadata_files(spark, folder), "file_name")
     assert [found[name]["is_misfiled"] for name in sorted(found)] == [False, True, False]

@@ -102,7 +102,9 @@ def test_a_fetch_stores_what_a_page_by_page_fetch_would(spark, scenario, tmp_pat
 
 
 @pytest.mark.parametrize("failing_write", [2, 3, 4])
-def test_a_failure_at_any_write_loses_nothing(spark, scenario, tmp_path, monkeypatch, failing_write):
+def test_a_failure_at_any_write_loses_nothing(
+    spark, scenario, tmp_path, monkeypatch, failing_write
+):
     landed, new_run, writes = start(spark, scenario, tmp_path), TableStore.new_run, count(1)
 
     def flaky_run(store):
@@ -129,7 +131,7 @@ def test_only_reviews_in_scope_count_towards_the_cap(spark, tmp_path):
         return [{"voted_up": True}, {"voted_up": "false"}, {"voted_up": 0}, None, 5] * 16 + wanted
 
     pages = [page(n, str(n or "*"), sent(n), str(n + 1)) for n in range(6)]
-    tables = [dict(entry_no=0, app_id=1, name="Dusk Keep")], [], [response(1, 1, "Dusk Kelps")], pages
+    tables = [(0, 1, "Dusk Keep")], [], [response(1, 1, "Dusk Kelps")], pages
     landed, raw = start(spark, tables, tmp_path), RawStore(spark, tmp_path)
     run_fetch(landed, raw, cap=3, scope=Scope(voted_up=False), threshold=0.8)
     manifest, reviews, _ = contents(raw)
@@ -140,7 +142,8 @@ def test_only_reviews_in_scope_count_towards_the_cap(spark, tmp_path):
 def test_a_repair_adds_missing_documents_once_and_names_the_rest(spark, scenario, tmp_path):
     landed, raw = start(spark, scenario, tmp_path), RawStore(spark, tmp_path)
     raw.write_docs(table(spark, "metadata_docs", [("4_metadata.json", '{"app_id": 4}')]))
-    raw.append_lines(table(spark, "review_lines", [(n, f"{n}_reviews.jsonl", "{}") for n in (4, 6, 8)]))
+    lines = [(n, f"{n}_reviews.jsonl", "{}") for n in (4, 6, 8)]
+    raw.append_lines(table(spark, "review_lines", lines))
     assert tuples(repair_metadata(landed, raw), "app_id", "has_reviews", "repaired") == [
         (1, False, True),
         (6, True, True),

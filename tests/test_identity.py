@@ -158,7 +158,8 @@ def test_twice_the_titles_cost_about_twice_the_rows_and_scores(spark, n_words):
 def test_repeated_keys_and_exact_numbers_in_a_listing_need_no_session_setting(spark):
     listing = '{"name":"7","dlc":{"7":1,"a":1,"a":2},"score":0.523809552192687988}'
     body = f'{{"7" : {{"success": true, "data": {listing}}}}}'
-    unwrapped = identity.unwrap_details(table(spark, "detail_responses", [response(1, 7, body=body)]))
+    responses = table(spark, "detail_responses", [response(1, 7, body=body)])
+    unwrapped = identity.unwrap_details(responses)
     assert tuples(unwrapped, "outcome", "name", "listing") == [("ok", "7", listing)]
 
 

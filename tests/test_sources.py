@@ -18,7 +18,8 @@ from thumbscope.sources.tables import publish, read_processed
 
 
 def numbered(raw: RawStore) -> list[tuple]:
-    return tuples(with_line_numbers(materialize(raw.review_lines())), "file_name", "line_no", "line")
+    lines = with_line_numbers(materialize(raw.review_lines()))
+    return tuples(lines, "file_name", "line_no", "line")
 
 
 def test_published_tables_keep_their_types_text_and_lists(spark, tmp_path):
@@ -66,7 +67,8 @@ def test_a_reader_keeps_its_view_and_a_replacement_ends_earlier_appends(spark, t
 def test_the_raw_layout_is_json_text_for_any_number_of_games(spark, tmp_path, n_games):
     games, raw = spark.range(n_games), RawStore(spark, tmp_path)
     text = "to_json(struct(id))"
-    raw.append_lines(games.selectExpr("id line_id", "id || '_reviews.jsonl' file_name", f"{text} line"))
+    lines = games.selectExpr("id line_id", "id || '_reviews.jsonl' as file_name", f"{text} as line")
+    raw.append_lines(lines)
     raw.write_docs(games.selectExpr("id || '_metadata.json' as file_name", f"{text} as body"))
     for folder, suffix in (("review_files", "reviews.jsonl"), ("metadata_files", "metadata.json")):
         parts = (tmp_path / folder).glob("run=*/*/part-*")

@@ -112,7 +112,7 @@ def test_folding_the_totals_changes_nothing(spark, folder, tmp_path, monkeypatch
 
 
 @pytest.mark.parametrize("name", ["reviews", "daily", "sides"])
-def test_a_batch_reads_no_history_however_long_it_is(spark, tmp_path, no_broadcast, monkeypatch, name):
+def test_a_batch_reads_no_history(spark, tmp_path, no_broadcast, monkeypatch, name):
     landing, root, batches = str(tmp_path / "landing"), str(tmp_path / "store"), 6
     for batch_no in range(batches):
         ids = range(10 * batch_no, 10 * batch_no + 20)

@@ -40,7 +40,8 @@ def test_a_study_stores_its_tables_with_its_summary(spark, data_dir, tmp_path, n
     deliver(STUDIES[name](tables, None), TableStore(spark, tmp_path))
 
     results = TableStore(spark, tmp_path)
-    assert sorted(entry.name for entry in tmp_path.glob("*/*/")) == sorted(["summary", *DELIVERED[name]])
+    assert {entry.name for entry in tmp_path.glob("*/*/")} == {"summary", *DELIVERED[name]}
+    assert len(results.runs) == 1
     for table, sql in DELIVERED[name].items():
         rows = results.read(table)
         expected = f"select {', '.join(rows.columns)} from ({equivalent_sql(sql)})"

@@ -1,8 +1,7 @@
 """Comparing game titles.
 
 Spark has neither Unicode case folding and decomposition nor Ratcliff/Obershelp matching, so those
-two steps run in Arrow batches, and only for the rows that built-in functions cannot settle. Both
-UDFs are closures, which travel by value: workers need not have this package installed.
+two steps run in Arrow batches, and only for the rows that built-in functions cannot settle.
 """
 
 import difflib

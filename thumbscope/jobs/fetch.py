@@ -72,7 +72,8 @@ def run_fetch(
        again next time, which cleaning removes; it never skips any.
     """
     manifest = raw.manifest()
-    work = materialize(progress.pending_work(landed.catalog, manifest).where("next_action != 'skip'"))
+    planned = progress.pending_work(landed.catalog, manifest)
+    work = materialize(planned.where("next_action != 'skip'"))
     verdicts, answers = run_together(
         raw.spark,
         lambda: identity.guard(work.where("needs_guard"), landed.responses, threshold),

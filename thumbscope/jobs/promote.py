@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 def _describe(breach: Row) -> str:
     verb = "failed" if breach.severity == "hard" else "warned of"
     place = ".".join(filter(None, (breach.table_name, breach.column_name)))
-    examples = " and ".join(breach.examples)
-    return f"{verb} {breach.rule_name} in {place} ({breach.n_failed}{examples and ', such as '}{examples})"
+    examples = f", such as {' and '.join(breach.examples)}" if breach.examples else ""
+    return f"{verb} {breach.rule_name} in {place} ({breach.n_failed}{examples})"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class Gate:
     table_names: tuple[str, str] = Processed._fields
 
     def check(self, offer: Processed) -> ContractResult:
-        """Run every check and store all findings; then raise ContractViolation on a hard failure."""
+        """Run every check and store all findings; a hard failure raises ContractViolation."""
         findings = contract_findings(*offer, self.cap, self.as_of, self.table_names)
         stored = self.audit.write({"contract_findings": findings})["contract_findings"]
         result = ContractResult(breaches_by_column(stored).collect())
@@ -90,7 +90,9 @@ def promote(offer: Processed, processed: TableStore, gate: Gate) -> ContractResu
         return gate.check(Processed(**run.write(offer._asdict())))
 
 
-def run_clean(lines: DataFrame, docs: DataFrame, processed: TableStore, gate: Gate) -> ContractResult:
+def run_clean(
+    lines: DataFrame, docs: DataFrame, processed: TableStore, gate: Gate
+) -> ContractResult:
     """Clean raw lines and documents, quarantine the unreadable ones with the audit, and promote."""
     reviews, games = clean_reviews(lines), clean_games(docs)
     quarantine = {"unreadable_lines": reviews.unreadable, "unreadable_docs": games.unreadable}

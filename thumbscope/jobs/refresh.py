@@ -22,14 +22,14 @@ from thumbscope.sources.tables import Processed, read_processed
 
 
 class ReviewChanges(NamedTuple):
-    """The first copy of each ``new`` review that meets the hard rules, and the ``rejected`` rows."""
+    """The first copy of each ``new`` review that is acceptable, and the ``rejected`` rows."""
 
     new: DataFrame
     rejected: DataFrame
 
 
 class GameChanges(NamedTuple):
-    """The whole ``refreshed`` table, each touched game's ``outcomes``, and the ``rejected`` rows."""
+    """The whole ``refreshed`` table, the touched games' ``outcomes`` and ``rejected`` rows."""
 
     refreshed: DataFrame
     outcomes: DataFrame

@@ -93,22 +93,21 @@ def lay_out_tiles(
 
     pieces = F.ceil(F.count("*") / block_titles)
     sizes = side_by_side(
-        wanted.groupBy("band").agg(pieces.alias("batches")),
-        listed.groupBy("band").agg(pieces.alias("blocks")),
+        wanted.groupBy("band").agg(pieces.alias("batch_count")),
+        listed.groupBy("band").agg(pieces.alias("block_count")),
         by=["band"],
     )
     # Bands widen geometrically, so there are fewer than 200 of them.
     sizes = F.broadcast(materialize(sizes.dropna()))
 
-    def spread(side: DataFrame, title: str, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    def spread(side: DataFrame, title: str, own: str, other: str) -> DataFrame:
         return side.join(sizes, "band").select(
             *side.columns,
-            F.pmod(F.xxhash64(title), F.col(own[1])).alias(own[0]),
-            F.explode(F.sequence(F.lit(0), F.col(other[1]) - 1)).alias(other[0]),
+            F.pmod(F.xxhash64(title), F.col(f"{own}_count")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other),
         )
 
-    batch, block = ("batch", "batches"), ("block", "blocks")
-    return spread(wanted, "expected", batch, block), spread(listed, "actual", block, batch)
+    return spread(wanted, "expected", "batch", "block"), spread(listed, "actual", "block", "batch")
 
 
 def _grams(title: str, length: int) -> Iterator[tuple[str, int]]:
@@ -158,9 +157,8 @@ class GramIndex:
 def _search_tiles(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         block = block.select(["actual", "match_id"]).sort_by("match_id")
-        index = GramIndex(block["actual"].to_pylist())
-        matches = ((title, index.best(title, threshold)) for title in asking["expected"].to_pylist())
-        found = {title: match for title, match in matches if match}
+        index, titles = GramIndex(block["actual"].to_pylist()), asking["expected"].to_pylist()
+        found = {title: match for title in titles if (match := index.best(title, threshold))}
         return (
             block.take(pa.array([row for row, _ in found.values()], pa.int64()))
             .append_column("expected", pa.array(list(found), pa.string()))

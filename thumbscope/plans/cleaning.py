@@ -141,6 +141,5 @@ def inspect_docs(docs: DataFrame) -> DataFrame:
 def clean_games(docs: DataFrame) -> Cleaned:
     """Build the typed games table, with one row per readable metadata document."""
     unreadable = docs.where(is_metadata_file() & ~is_json_object(F.col("body")))
-    return Cleaned(
-        inspect_docs(docs).where("is_readable").select(*GAMES), unreadable.select("file_name", "body")
-    )
+    games = inspect_docs(docs).where("is_readable").select(*GAMES)
+    return Cleaned(games, unreadable.select("file_name", "body"))

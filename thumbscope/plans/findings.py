@@ -108,11 +108,8 @@ def all_gaps(reviews: DataFrame, min_per_side: int = MIN_PER_SIDE) -> DataFrame:
     sides = {"refund": {"side": m.in_refund_window()}, "library": {"side": m.has_big_library()}}
     voters = reviews.select("app_id", "voted_up", stack("finding", sides))
     of_rates = side_totals(voters, by, F.col("side"), vote).withColumns(side_means(_PERCENT))
-    of_rates = of_rates.selectExpr(
-        *by,
-        "stat_false - stat_true as gap",
-        "if(finding = 'library', least(rows_true, rows_false), least(n_true, n_false)) smaller_side",
-    )
+    support = "if(finding = 'library', least(rows_true, rows_false), least(n_true, n_false))"
+    of_rates = of_rates.selectExpr(*by, "stat_false - stat_true as gap", f"{support} smaller_side")
 
     metrics = {
         "after_review": {"side": ~vote, "x": m.minutes_after()},

@@ -6,7 +6,7 @@ let in before the store's title for that id has been compared with the expected
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions.json_fields import (
@@ -42,19 +42,28 @@ _LISTING_FIELDS = {
 _ASKED = "asked_4be9a07c31d85f62"
 
 
+def _with_fixed_key(body: Column) -> Column:
+    """Rename the keys that spell the row's ``app_id``; values that do so stay as they are."""
+    own, fixed = F.concat(F.lit('"'), F.col("app_id").cast("string"), F.lit('"')), f'"{_ASKED}"'
+    return F.regexp_replace(F.replace(body, own, F.lit(fixed)), rf"{fixed}(?!\s*:)", own)
+
+
+def _listing_as_sent(renamed_body: Column) -> Column:
+    schema = f"{_ASKED} struct<data: string>"
+    data = F.from_json(quote_fractions(strip(renamed_body)), schema, STRICT_JSON)[_ASKED]["data"]
+    listing = unquote_fractions(object_text(data))
+    return F.replace(listing, F.lit(_ASKED), F.col("app_id").cast("string"))
+
+
 def unwrap_details(responses: DataFrame) -> DataFrame:
     """Take the store ``listing``, as JSON and as a few typed fields, out of each response.
 
     ``outcome`` is ``ok``, or says why there is no listing: ``unreadable``, ``id_absent``,
     ``unsuccessful`` or ``no_data``.
     """
-    app_id = F.col("app_id").cast("string")
-    own_key = F.concat(F.lit('"'), app_id, F.lit('"'))
-    body = F.regexp_replace(F.replace("body", own_key, F.lit(f'"{_ASKED}"')), rf'"{_ASKED}"(?!\s*:)', own_key)
     entry = f"struct<success: boolean, data: {schema_of(_LISTING_FIELDS.values())}>"
-    parsed = with_json_object(
-        responses.withColumn("body", body), "body", f"struct<{_ASKED}: {entry}, _seal: string>", "_json"
-    )
+    renamed = responses.withColumn("body", _with_fixed_key(F.col("body")))
+    parsed = with_json_object(renamed, "body", f"struct<{_ASKED}: {entry}, _seal: string>", "_json")
     outcome = f"""
         case
             when _json is null then 'unreadable'
@@ -64,11 +73,8 @@ def unwrap_details(responses: DataFrame) -> DataFrame:
             else 'ok'
         end as outcome
     """
-    as_sent = F.from_json(
-        quote_fractions(strip(F.col("body"))), f"{_ASKED} struct<data: string>", STRICT_JSON
-    )
-    listing = F.replace(unquote_fractions(object_text(as_sent[_ASKED]["data"])), F.lit(_ASKED), app_id)
-    fields = {"listing": listing, **typed_fields(f"_json.{_ASKED}.data", _LISTING_FIELDS)}
+    fields = {"listing": _listing_as_sent(F.col("body"))}
+    fields |= typed_fields(f"_json.{_ASKED}.data", _LISTING_FIELDS)
     return parsed.selectExpr("*", outcome).select(
         "response_id",
         "app_id",

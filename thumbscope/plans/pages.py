@@ -257,9 +257,8 @@ def walk_to_cap(
     if "n_in_scope" in answers.columns:
         block = F.floor(F.col("step_no") / _STEPS_PER_BLOCK)
         walk = walk_cursors(answers, starts, None, page_size)
-        summed = running_totals(
-            materialize(walk.withColumn("block", block)), ["app_id"], "block", "step_no", ["n_in_scope"]
-        )
+        blocked = materialize(walk.withColumn("block", block))
+        summed = running_totals(blocked, ["app_id"], "block", "step_no", ["n_in_scope"])
         capped = _with_cap(summed, "n_in_scope", F.expr("n_in_scope_before + n_in_scope"), cap)
     else:
         walk = walk_cursors(answers, starts, max_pages, page_size)

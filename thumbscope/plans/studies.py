@@ -6,7 +6,6 @@ which measures are rounded down to the edges that the chapter asks about.
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -158,19 +157,25 @@ def library_size(reviews: DataFrame) -> Study:
     )
 
 
+def _scores_and_days(reviews: DataFrame, is_game: Column) -> DataFrame:
+    """Condense all helpfulness scores, and with them the daily votes of one game."""
+    day = F.unix_date(m.utc_day("timestamp_created")).cast("bigint")
+    return condense(
+        reviews,
+        "weighted_vote_score",
+        app_id=F.when(is_game, F.col("app_id")),
+        voted_up=F.when(is_game, F.col("voted_up")),
+        timestamp_created=F.when(is_game, F.timestamp_seconds(day * m.SECONDS_PER_DAY)),
+    )
+
+
 def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None) -> Study:
     """Give the evidence on the hypotheses that did not survive, and on one game's dip."""
     flags = "voted_up", "written_during_early_access", "received_for_free"
     cells = materialize(condense(reviews, "app_id", "language", *flags))
-    is_game = _is_game(cells, dip_game)
-    day_start = F.timestamp_seconds(F.unix_date(m.utc_day("timestamp_created")).cast("bigint") * m.SECONDS_PER_DAY)
-    of_game = {"app_id": F.col("app_id"), "voted_up": F.col("voted_up"), "timestamp_created": day_start}
-    details = condense(
-        reviews, "weighted_vote_score", **{name: F.when(is_game, x) for name, x in of_game.items()}
-    )
     details, correlations = run_together(
         reviews.sparkSession,
-        partial(materialize, details),
+        lambda: materialize(_scores_and_days(reviews, _is_game(cells, dip_game))),
         lambda: materialize(rank_correlations(cells, games)),
     )
     series = daily.daily_rate(details)
@@ -195,15 +200,22 @@ def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None)
     )
 
 
-def report_facts(reviews: DataFrame) -> DataFrame:
-    """Compute the report's 14 headline values."""
-    under, owned = m.in_refund_window(), F.col("num_games_owned")
+def _report_inputs(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scan once for all rates, and once for the tallies of later play and of length."""
     edges = {"playtime_at_review": _playtime_edge(), "num_games_owned": _library_edge()}
-    cells, (after, lengths) = run_together(
+    condensed = condense(reviews, "app_id", "language", "voted_up", "refunded", **edges)
+    cells, tallies = run_together(
         reviews.sparkSession,
-        lambda: materialize(condense(reviews, "app_id", "language", "voted_up", "refunded", **edges)),
+        lambda: materialize(condensed),
         lambda: shapes.after_and_length_tallies(reviews),
     )
+    return cells, *tallies
+
+
+def report_facts(reviews: DataFrame) -> DataFrame:
+    """Compute the report's 14 headline values."""
+    under, owned = m.in_refund_window(), F.col("num_games_owned")
+    cells, after, lengths = _report_inputs(reviews)
     rates = corpus.pooled_rates(
         cells,
         sub2_rate=under,
@@ -242,12 +254,7 @@ def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
     def values(one_row: DataFrame) -> DataFrame:
         return one_row.unpivot([], one_row.columns, "label", "value")
 
-    edges = {"playtime_at_review": _playtime_edge(), "num_games_owned": _library_edge()}
-    cells, (after, lengths) = run_together(
-        reviews.sparkSession,
-        lambda: materialize(condense(reviews, "app_id", "voted_up", **edges)),
-        lambda: shapes.after_and_length_tallies(reviews),
-    )
+    cells, after, lengths = _report_inputs(reviews)
     lengths = shapes.length_by_sentiment(lengths)
     figures = {
         "playtime": rates(corpus.rate_by_playtime(cells), "lo_minutes"),

@@ -63,7 +63,7 @@ def _days(first: int, last: int) -> WindowSpec:
 
 
 def _surroundings(flag: str, rules: WaveRules) -> dict[str, Column]:
-    """Total the ``n``, ``neg`` and ``days`` without ``flag`` just ``before`` and ``after`` a day."""
+    """Sum up the days without ``flag`` that lie just ``before`` and just ``after`` a day."""
 
     def totals(first: int, last: int) -> Column:
         counts = {"n": F.col("n"), "neg": F.col("neg"), "days": F.lit(1)}

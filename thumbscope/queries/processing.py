@@ -263,10 +263,11 @@ def refresh_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the published pair through the gate, and score the findings before and after."""
 
     def scored(version: str, tables: Processed) -> DataFrame:
-        sizes = (table.agg(F.count("*")).scalar() for table in tables)
-        scorecard = findings.scorecard(tables.reviews)
-        described = scorecard.select(F.lit(version), "finding", *sizes, *scorecard.columns[1:])
-        return described.toDF("version", "finding", "review_rows", "game_rows", *scorecard.columns[1:])
+        counts = (table.agg(F.count("*")).scalar() for table in tables)
+        sizes = (count.alias(name) for count, name in zip(counts, ("review_rows", "game_rows")))
+        scores = findings.scorecard(tables.reviews)
+        label = F.lit(version).alias("version")
+        return scores.select(label, "finding", *sizes, *scores.columns[1:])
 
     processed = _published(spark, data_dir)
     before = read_processed(processed)

@@ -43,7 +43,7 @@ class Folder:
 
     @contextmanager
     def new_child(self, prefix: str, keep: bool) -> Iterator[Folder]:
-        """Make a folder with a new name for a block. It stays only on success, and with ``keep``."""
+        """Make a new folder for a block. It stays only after a success, and with ``keep``."""
         child = Folder(self._spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
         child.create()
         is_kept = False

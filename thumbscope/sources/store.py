@@ -67,7 +67,7 @@ class TableStore:
 
     @contextmanager
     def new_run(self, number: int | None = None) -> Iterator[Run]:
-        """Yield the next run. It becomes visible when the block ends, and is removed if it fails."""
+        """Yield the next run. It is visible once the block ends, and removed if that fails."""
         if number is None:
             number = int(self.runs[-1].partition("=")[2].partition("-")[0]) + 1 if self.runs else 1
         with self._folder.new_child(_run_name(number), keep=True) as folder:

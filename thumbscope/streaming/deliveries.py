@@ -39,11 +39,9 @@ def _first_copies(batch: DataFrame) -> DataFrame:
     """Keep the earliest row of each review that a batch announces as new."""
     others = [name for name in batch.columns if name not in (_REVIEW_ID, "is_new")]
     arrival = F.when(F.col("is_new").isNull(), F.struct("delivery_id"))
-    copies = (
-        batch.where(F.col(_REVIEW_ID).isNotNull())
-        .groupBy(_REVIEW_ID)
-        .agg(F.min_by(F.struct(*others), arrival).alias("first"), F.bool_or("is_new").alias("is_new"))
-    )
+    first = F.min_by(F.struct(*others), arrival).alias("first")
+    identified = batch.where(F.col(_REVIEW_ID).isNotNull())
+    copies = identified.groupBy(_REVIEW_ID).agg(first, F.bool_or("is_new").alias("is_new"))
     return copies.where("is_new").select(_REVIEW_ID, "first.*")
 
 
