@@ -74,8 +74,9 @@ def test_unusable_vectors_link_with_nothing_and_chains_form_one_component(spark)
         return [length * math.cos(angle), length * math.sin(angle)]
 
     rows = [(1, at(0.6)), (2, at(0.3, 1e200)), (3, at(0)), (3, at(0)), (4, [5.0]), (5, at(0.92))]
-    rows += [(6, None), (7, [0.0]), (8, [0.0]), (9, [1.0, None]), (10, [math.inf]), (11, [math.nan])]
-    table = documents(spark, [*rows, (12, []), (None, at(0))], "kept", "shard", schema=VECTORS)
+    rows += [(6, None), (7, [0.0]), (8, [0.0]), (9, [1.0, None])]
+    rows += [(10, [math.inf]), (11, [math.nan]), (12, []), (None, at(0))]
+    table = documents(spark, rows, "kept", "shard", schema=VECTORS)
     expected = [(1, 1, 1, True), (2, 3, 1, False), (3, 2, 1, False), (4, 2, 1, False)]
     expected += [(n, 0, n, True) for n in range(5, 13)]
     assert tuples(near_duplicate_vectors(table).drop("audit_recall")) == expected

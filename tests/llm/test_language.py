@@ -57,4 +57,5 @@ def test_a_prediction_does_not_depend_on_the_rest_of_its_batch(model):
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([("kalo", "aa")], ("aa", 1.0))])
 def test_training_on_no_language_or_on_one(spark, rows, expected):
     fitted = fit_language_model(frame(spark, rows, LABELLED))
-    assert tuples(fitted.identify(documents(spark, [(1, "mine")])), "lang_pred", "score") == [expected]
+    identified = fitted.identify(documents(spark, [(1, "mine")]))
+    assert tuples(identified, "lang_pred", "score") == [expected]

@@ -49,7 +49,8 @@ def test_groups_equal_brute_force_on_clouds_chains_and_odd_rows(spark, no_broadc
     texts = [" ".join(edited(rng, base, rng.randrange(1, 8))) for _ in range(200)]
     texts += [f"{boilerplate} {prose(rng, rng.randint(4, 25))}" for _ in range(120)]
     texts += map(" ".join, [*chain, long_text, edited(rng, long_text, 50)])
-    texts += [None, None, "", " \n", "One", "oNE\t", "É", "é", "a b c d e", "a b c d e f", "a b c d"]
+    texts += [None, None, "", " \n", "One", "oNE\t", "É", "é"]
+    texts += ["a b c d e", "a b c d e f", "a b c d"]
     texts += [prose(rng, 30)] * 150
     rng.shuffle(texts)
 
@@ -79,8 +80,9 @@ def test_the_prefix_filter_keeps_every_true_pair_and_pairs_no_boilerplate(spark)
     rows = [(n, 0, n % 3, len(one), hash((x,))) for n, one in enumerate(sets) for x in one]
     elements = frame(spark, rows, "id long, version int, group long, size long, element long")
     with staging(spark, "test") as stage:
-        found = {tuple(sorted(pair)) for pair in tuples(cross_group_candidates(elements, 80, stage))}
-    true = {(a, b) for a, b in combinations(range(60), 2) if (a - b) % 3 and is_link(sets[a], sets[b])}
+        pairs = tuples(cross_group_candidates(elements, 80, stage))
+    found, every_pair = {tuple(sorted(pair)) for pair in pairs}, combinations(range(60), 2)
+    true = {(a, b) for a, b in every_pair if (a - b) % 3 and is_link(sets[a], sets[b])}
     assert len(true) > 50 and true <= found
     assert all(b < 60 and (a - b) % 3 for a, b in found)
 
@@ -89,4 +91,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(4), 200)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (7, None), (8, None), (None, text)]
     kept = drop_near_duplicates(documents(spark, rows, "row", "place"))
-    assert tuples(kept, "doc_id", "row", "place") == [(n, "extra", "extra") for n in (None, 3, 7, 8)]
+    assert tuples(kept.drop("text")) == [(n, "extra", "extra") for n in (None, 3, 7, 8)]

@@ -18,19 +18,19 @@ WEIGHTS = "source string, weight double"
 
 def test_capped_sources_pass_their_excess_on_and_each_comes_near_its_target(spark, either_join):
     rng = random.Random(8)
-    sizes = {"tiny": [10] * 10, "small": [100] * 50, None: [50, 150] * 200, "unweighted": [900]}
+    sizes = {"tiny": [10] * 10, "small": [100] * 50, None: [50, 150] * 200, "unlisted": [900]}
     sizes |= {"big": [30_000, *range(10, 230), 3_710], "blank": [0]}
     texts = [(prose(rng, n), source) for source, counts in sizes.items() for n in counts]
     rows = [(n, *row) for n, row in enumerate(texts)] + [(None, None, "big")] * 2
     schema = "doc_id bigint, text string, source string"
     docs = documents(spark, rows, "size", "copies", "row", "document", schema=schema)
-    weights = [("tiny", 5.0), ("small", 1.0), (None, 3.0), ("big", 1.0), ("blank", 9.0), ("gone", 9.0)]
+    weights = {"tiny": 5.0, "small": 1.0, None: 3.0, "big": 1.0, "blank": 9.0, "gone": 9.0}
 
     measured = materialize(measure(docs).drop("text"))
-    mix = plan_mix(measured, frame(spark, weights, WEIGHTS))
+    mix = plan_mix(measured, frame(spark, weights.items(), WEIGHTS))
     allocated = rows_of(mix.allocate(measured))
     # Of 106,000 words, tiny can take 300 and small 15,000, which leaves 90,700 to share 3 to 1.
-    targets = {"tiny": 300, "small": 15_000, None: 68_025, "big": 22_675, "blank": 0, "unweighted": 0}
+    targets = {"tiny": 300, "small": 15_000, None: 68_025, "big": 22_675, "blank": 0, "unlisted": 0}
     assert {row["source"]: row["target"] for row in allocated} == pytest.approx(targets)
     for source, target in targets.items():
         own = [row for row in allocated if row["source"] == source]
@@ -44,9 +44,8 @@ def test_capped_sources_pass_their_excess_on_and_each_comes_near_its_target(spar
 
 
 def test_the_sample_has_a_fixed_size_and_follows_the_preferences(spark):
-    measured = spark.range(20_000).selectExpr(
-        "id as doc_id", "'only' as source", "7 as size", "array(1D, 2D, 5D, null)[id % 4] preference"
-    )
+    preference = "array(1D, 2D, 5D, null)[id % 4] as preference"
+    measured = spark.range(20_000).selectExpr("id doc_id", "'only' source", "7 size", preference)
     mix = plan_mix(measured, frame(spark, [("only", 1.0)], WEIGHTS), share=1.3)
     taken = mix.allocate(measured).groupBy("preference").agg(F.sum(F.col("copies") - 1))
     counts = [n for _, n in tuples(taken)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -39,10 +39,8 @@ def brute_force(texts: list[str], length: int) -> list[tuple]:
 @pytest.mark.parametrize("slice_rows, batch_bytes", [(10**6, "1m"), (5, "3k")])
 def test_dense_overlapping_repeats_however_they_are_split(spark, slice_rows, batch_bytes):
     rng = random.Random(5)
-    texts = [
-        "".join(rng.choice("abé") + rng.choice([" ", " ", "\n\t"]) for _ in range(rng.randrange(70)))
-        for _ in range(120)
-    ]
+    spaced = [word + space for word in "abé" for space in (" ", " ", "\n\t")]
+    texts = ["".join(rng.choices(spaced, k=rng.randrange(70))) for _ in range(120)]
     texts += [" a" * 40, "a b " * 30]
     docs = documents(spark, enumerate(texts))
     with settings(spark, {BATCH_SETTING: batch_bytes}):
@@ -62,7 +60,7 @@ def test_fifty_words_go_and_forty_nine_stay_among_odd_rows(spark, no_broadcast):
     rows = rows_of(cut)
     expected = brute_force(texts, 50)
     expected += [(900, None, 0, 0, 0), (None, passage, 50, 0, 0), expected[0]]
-    assert sorted((tuple(row[c] for c in SHOWN) for row in rows), key=str) == sorted(expected, key=str)
+    assert Counter(tuple(row[name] for name in SHOWN) for row in rows) == Counter(expected)
     (second,) = (row for row in rows if row["doc_id"] == 1)
     assert second["removed_spans"] == [{"start": 1, "end": 51}]
     assert second["version"] == second["spans"] == second["row"] == "extra"

@@ -30,7 +30,8 @@ def brute_force(asked, vectors: dict, k: int, skip_own: bool = True) -> list[tup
 def test_many_blocks_with_ties_and_a_hot_vector(spark, no_broadcast):
     rng = np.random.default_rng(0)
     vectors = dict(enumerate(rng.integers(-3, 4, (600, 5)).tolist()))
-    vectors |= {n: [3, 3, 0, -1, 2] for n in range(0, 600, 3)} | {7: [0] * 5, 14: [10**9, 1, 0, 0, 7]}
+    vectors |= {n: [3, 3, 0, -1, 2] for n in range(0, 600, 3)}
+    vectors |= {7: [0] * 5, 14: [10**9, 1, 0, 0, 7]}
     table = frame(spark, vectors.items(), "vec_id bigint, embedding array<bigint>")
     layout = PivotLayout(pivots=6, block_rows=64, query_rows=30)
     found = top_k_by_inner_product(table.where("vec_id % 7 = 0"), table, 9, layout=layout)

@@ -22,7 +22,7 @@ def junk(rng: random.Random, kind: int) -> str:
 
 def test_unlabelled_junk_goes_and_clean_text_of_any_length_stays(spark):
     rng = random.Random(1)
-    rows = [(n, junk(rng, n) if n % 7 == 0 else prose(rng, rng.randint(5, 300))) for n in range(700)]
+    rows = [(n, prose(rng, rng.randint(5, 300)) if n % 7 else junk(rng, n)) for n in range(700)]
     clean_start = prose(rng, 300) + " " + " | ".join(words(rng, 3000))
     odd = [(700, None), (701, ""), (702, prose(rng, 200_000)), (None, prose(rng, 99)), rows[1]]
     labels = [(n, int(n % 7 > 0)) for n in range(300)] + [(1, 1), (301, None), (None, 0), (9999, 1)]
@@ -34,7 +34,8 @@ def test_unlabelled_junk_goes_and_clean_text_of_any_length_stays(spark):
     assert [weight for n, _, weight in decisions if n in (700, 701)] == [0, 0]
     kept = sample.keep(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "log_weight") == [(n, "extra") for n, stays, _ in decisions if stays]
+    expected = [(n, "extra") for n, stays, _ in decisions if stays]
+    assert tuples(kept, "doc_id", "log_weight") == expected
 
 
 def test_the_sample_has_exactly_k_rows_drawn_in_proportion_to_their_weights(spark):
@@ -44,7 +45,7 @@ def test_the_sample_has_exactly_k_rows_drawn_in_proportion_to_their_weights(spar
 
 
 def test_without_evidence_everything_stays_unless_a_share_is_asked_for(spark):
-    docs, labels = documents(spark, [(n, "same words") for n in range(10)]), frame(spark, [], LABELS)
+    docs, labels = documents(spark, enumerate(["same words"] * 10)), frame(spark, [], LABELS)
     for share, n_kept in ((None, 10), (0.3, 3), (0, 0)):
         assert resample_by_quality(docs, labels, share).keep(docs).count() == n_kept
     assert tuples(resample_by_quality(documents(spark, []), labels).decisions) == []

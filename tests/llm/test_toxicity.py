@@ -34,7 +34,8 @@ def text_with(rng: random.Random, inserted: list[str]) -> str:
 
 def corpus(seed: int) -> list[tuple]:
     rng = random.Random(seed)
-    return [(n, text_with(rng, rng.sample(INSULTS, (n % 5 == 0) * (1 + n % 2)))) for n in range(1000)]
+    insults = {n: 0 if n % 5 else 1 + n % 2 for n in range(1000)}
+    return [(n, text_with(rng, rng.sample(INSULTS, count))) for n, count in insults.items()]
 
 
 @pytest.fixture(scope="module")

@@ -42,10 +42,10 @@ class Merges:
         The lowest rank goes first, and the leftmost among equals.
         """
         tokens, counts = symbols.astype(np.int64), lengths.copy()
-        self._merge_short_words(tokens, starts, counts)
+        self._merge_short(tokens, starts, counts)
         for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
             start = starts[word]
-            merged = self._merge_long_word(tokens[start : start + lengths[word]].tolist())
+            merged = self._merge_long(tokens[start : start + lengths[word]].tolist())
             tokens[start : start + len(merged)], counts[word] = merged, len(merged)
         return tokens[ranges(starts, counts)].astype(np.int32), counts
 
@@ -53,7 +53,7 @@ class Merges:
         found = self._pairs.get_indexer((left << 32 | right).ravel())
         return self._ranks[found].reshape(left.shape)
 
-    def _merge_short_words(self, tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+    def _merge_short(self, tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
         """Merge in place. Rows have an edge mark at either end, which merges with nothing."""
         waiting = np.where(counts <= SHORT_WORD_BYTES, counts, 0)
         width = int(waiting.max(initial=0))
@@ -94,7 +94,7 @@ class Merges:
     def _rank_of_pair(self) -> dict[int, int]:
         return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
 
-    def _merge_long_word(self, symbols: list[int]) -> list[int]:
+    def _merge_long(self, symbols: list[int]) -> list[int]:
         parts = [_EDGE, *symbols, _EDGE]
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         heap: list[tuple[int, int]] = []

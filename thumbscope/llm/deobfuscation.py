@@ -129,7 +129,8 @@ def viterbi(
         lattices, histories, totals = lattices[best], histories[best], totals[best]
         ending = np.flatnonzero(lengths[lattices] == step + 1)
         ending = ending[np.lexsort((totals[ending], lattices[ending]))]
-        trail.append((parents[best], columns[best], arcs[best], ending[run_starts(lattices[ending])]))
+        winners = ending[run_starts(lattices[ending])]
+        trail.append((parents[best], columns[best], arcs[best], winners))
 
     chosen, states = np.zeros(len(costs), np.int64), np.zeros(0, np.int64)
     for parents, columns, arcs, winners in reversed(trail):

@@ -39,6 +39,8 @@ THRESHOLD = 0.95
 MEDOIDS = 8
 ATTEMPTS = 4
 _NO_CORE = -1
+# The points of a shard that lie in one hot core, or in none.
+_PART = ["shard", "core"]
 
 
 @dataclass(frozen=True)
@@ -87,13 +89,15 @@ class _Graphs:
         low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
         is_found = np.zeros((len(ids), len(ids)), bool)
         for own, other in {(low, high), (high, low)}:
-            asking, entries = np.flatnonzero(blocks == own), is_medoid & (blocks == other)
-            is_found[asking] = graph.range_search(asking, np.flatnonzero(entries)) & (blocks == other)
+            asking, is_searched = np.flatnonzero(blocks == own), blocks == other
+            entries = np.flatnonzero(is_medoid & is_searched)
+            is_found[asking] = graph.range_search(asking, entries) & is_searched
 
         first, second = np.nonzero(np.triu(is_found | is_found.T, 1) & ~_met_earlier(tile))
         is_link = pair_cosines(points, first, second) >= self.threshold
         first, second = first[is_link], second[is_link]
-        links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
+        links = np.bincount(first, copies[second], len(ids))
+        links += np.bincount(second, copies[first], len(ids))
         linked = np.flatnonzero(links)
         return ids[linked], links[linked], ids[_local_roots(len(ids), first, second)[linked]]
 
@@ -139,7 +143,8 @@ def _with_cores(placed: DataFrame, threshold: float, block_rows: int, stage: Sta
     """Add ``core``, with its ``core_copies`` and its ``core_root``, to the points of hot cores."""
     is_central = F.col("closeness") >= math.cos(math.acos(threshold) / 2) + 1e-9
     placed = placed.withColumn("core", F.when(is_central, F.col("home")).otherwise(_NO_CORE))
-    cores = placed.where(F.col("shard") == F.col("core")).groupBy("core").agg(
+    at_home = placed.where(F.col("shard") == F.col("core"))
+    cores = at_home.groupBy("core").agg(
         F.count("*").alias("points"),
         F.sum("copies").alias("core_copies"),
         F.min("vec_id").alias("core_root"),
@@ -154,7 +159,7 @@ def _index(
 ) -> DataFrame:
     """Build a graph on every block, and return each point's places with its united neighbours."""
     number = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    blocked = lookup(placed.select("vec_id", "embedding", "shard", "core"), parts, ["shard", "core"])
+    blocked = lookup(placed.select("vec_id", "embedding", *_PART), parts, _PART)
     built = map_groups(
         blocked.withColumn("block", _block("core", number)),
         ["block"],
@@ -165,8 +170,8 @@ def _index(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
         F.collect_list(F.struct("shard", "core", "block", "is_medoid")).alias("places"),
     )
-    index = stage(united.join(points, "vec_id"))
-    return index.select("*", F.col("places.shard").alias("shards"), F.inline("places")).drop("places")
+    index = stage(united.join(points, "vec_id")).withColumn("shards", F.col("places.shard"))
+    return index.select("*", F.inline("places")).drop("places")
 
 
 def _find_links(
@@ -184,7 +189,7 @@ def _find_links(
     )
     placed = _with_cores(shards, threshold, layout.block_rows, stage)
     blocks = F.ceil(F.count("*") / layout.block_rows).alias("blocks")
-    parts = stage(placed.groupBy("shard", "core").agg(blocks))
+    parts = stage(placed.groupBy(*_PART).agg(blocks))
     graphs = _Graphs(width, threshold, layout.beam)
     index = _index(points, placed, parts, graphs, stage)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from thumbscope.llm.arrays import offsets_of, owners, ranges
+from thumbscope.llm.arrays import offsets_of, ranges
 
 DEGREE = 20
 ALPHA = 1.2
@@ -17,6 +17,8 @@ NO_NODE = -1
 _PAIRS_AT_ONCE, _NODES_AT_ONCE = 2_048, 512
 # The first steps of a search are offered as neighbours too, which gives the graph its long edges.
 _REMEMBERED_STEPS = 8
+# In angles of a link: how far a range expands, and how far from a query counts as close.
+_RANGE_RADII, _CLOSE_RADII = 1.2, 3.0
 
 
 def pair_cosines(points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -48,8 +50,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray)
     # One minus the cosine is half the squared distance, so the factor is squared too.
     for factor in (1.0, ALPHA**2):
         for column in range(candidates.shape[1]):
-            is_free = ~is_chosen[:, column] & (degrees < DEGREE)
-            takers = np.flatnonzero(is_free & (factor * to_chosen[:, column] > distances[:, column]))
+            is_in_view = factor * to_chosen[:, column] > distances[:, column]
+            takers = np.flatnonzero(is_in_view & ~is_chosen[:, column] & (degrees < DEGREE))
             is_chosen[takers, column] = True
             degrees[takers] += 1
             to_chosen[takers] = np.minimum(to_chosen[takers], between[takers, column])
@@ -66,7 +68,9 @@ class FlatGraph:
         self._connect(np.arange(len(points)), edges)
 
     @classmethod
-    def build(cls, points: np.ndarray, medoids: np.ndarray, threshold: float, beam: int) -> FlatGraph:
+    def build(
+        cls, points: np.ndarray, medoids: np.ndarray, threshold: float, beam: int
+    ) -> FlatGraph:
         """Insert the medoids and then all other points, in a random but fixed order."""
         graph = cls(points, np.full((len(points), DEGREE), NO_NODE), threshold, beam)
         others = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), medoids))
@@ -93,7 +97,7 @@ class FlatGraph:
         targets, counts = np.unique(targets, return_counts=True)
         taken = np.minimum(counts, DEGREE)
         offers = np.full((len(targets), DEGREE), NO_NODE)
-        offers[owners(taken), ranges(0 * taken, taken)] = sources[ranges(offsets_of(counts)[:-1], taken)]
+        offers[np.arange(DEGREE) < taken[:, None]] = sources[ranges(offsets_of(counts)[:-1], taken)]
         for start in range(0, len(targets), _NODES_AT_ONCE):
             some = slice(start, start + _NODES_AT_ONCE)
             candidates = np.hstack([self.edges[targets[some]], offers[some]])
@@ -132,8 +136,8 @@ class FlatGraph:
             place = is_open[live].argmax(axis=1)
             is_open[live, place], current = False, nodes[live, place]
             first_steps[live, step : step + 1] = current[:, None]
-            is_far = cosines[live, place] < self._cosine_at(3)
-            offered = np.where(self._is_short[current] & is_far[:, None], NO_NODE, self.edges[current])
+            is_far = cosines[live, place, None] < self._cosine_at(_CLOSE_RADII)
+            offered = np.where(self._is_short[current] & is_far, NO_NODE, self.edges[current])
             step += 1
         return np.where(cosines > -np.inf, nodes, NO_NODE), cosines, first_steps
 
@@ -144,12 +148,13 @@ class FlatGraph:
         all that is inside it, without any limit, until no new node is.
         """
         is_found = np.zeros((len(queries), len(self.points)), bool)
-        least_cosine = self._cosine_at(1.2)
+        least_cosine = self._cosine_at(_RANGE_RADII)
         for start in range(0, len(queries), _NODES_AT_ONCE):
             some = queries[start : start + _NODES_AT_ONCE]
             nearest, cosines, _ = self.greedy_search(some, entries)
             rows, places = np.nonzero(cosines >= least_cosine)
-            rows, inside = np.append(rows, np.arange(len(some))), np.append(nearest[rows, places], some)
+            inside = np.append(nearest[rows, places], some)
+            rows = np.append(rows, np.arange(len(some)))
             is_seen = np.zeros((len(some), len(self.points) + 1), bool)
             is_seen[:, NO_NODE] = is_seen[rows, inside] = True
             while len(rows):

@@ -110,7 +110,7 @@ def _repeats(
     )
     grams, ids, versions, positions = (column.to_numpy() for column in (grams, *place))
     order = np.lexsort((positions, versions, ids))
-    is_new_place = run_starts(ids[order]) | run_starts(versions[order]) | run_starts(positions[order])
+    is_new_place = np.any([run_starts(key[order]) for key in (ids, versions, positions)], axis=0)
     matches = match_neighbours(after, before, np.cumsum(is_new_place)[order.argsort()])
     min_words, reach = after.shape[1], before.shape[1]
 

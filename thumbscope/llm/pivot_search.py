@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -122,16 +121,17 @@ class _Search:
     """What every task of one search shares."""
 
     pivots: np.ndarray
+    cells: int
     k: int
     skip_own: bool
     score_type: str
 
-    def tabulate(self, vectors: DataFrame, cells: int) -> DataFrame:
+    def tabulate(self, vectors: DataFrame) -> DataFrame:
         """Add the pivot ``distances``, and the nearest of the first ``cells`` pivots."""
 
         def measure(embeddings: pa.Array) -> Columns:
             distances = pivot_distances(matrix(embeddings, self.pivots.shape[1]), self.pivots)
-            return matrix_column(distances), distances[:, :cells].argmin(axis=1)
+            return matrix_column(distances), distances[:, : self.cells].argmin(axis=1)
 
         return add_columns(vectors, measure, "distances array<double>, cell int", "embedding")
 
@@ -178,10 +178,10 @@ def _by_cell(values: np.ndarray) -> Column:
 
 
 def _candidates(
-    queries: DataFrame, table: DataFrame, cells: int, search: _Search, layout: PivotLayout, stage: Stage
+    queries: DataFrame, table: DataFrame, search: _Search, layout: PivotLayout, stage: Stage
 ) -> DataFrame:
     """Return a few scored candidates per query and block, among them the query's best ``k``."""
-    asked, stored = _rows_per_cell(queries, cells), _rows_per_cell(table, cells)
+    asked, stored = _rows_per_cell(queries, search.cells), _rows_per_cell(table, search.cells)
     blocks = stored // layout.block_rows + 1
     block = _by_cell(offsets_of(blocks)) + F.pmod(F.xxhash64("vec_id"), _by_cell(blocks))
     queries, table = (side.withColumn("block", block.cast("int")) for side in (queries, table))
@@ -231,15 +231,16 @@ def top_k_by_inner_product(
         vectors = stage(one_vector_per_id(vectors.where(is_usable)))
         n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         if not n_rows:
-            return spark.createDataFrame([], f"query_id long, rank int, vec_id long, score {score_type}")
+            columns = f"query_id bigint, rank int, vec_id bigint, score {score_type}"
+            return spark.createDataFrame([], columns)
         sample = collect_sample(vectors, "vec_id", n_rows, PIVOT_SAMPLE_ROWS)
         pivots = choose_pivots(matrix(sample["embedding"], width), layout.pivots)
-        search = _Search(pivots, k, skip_own, score_type)
         cells = min(len(pivots), 2 * n_rows // layout.block_rows + 1)
-        tabulate = partial(search.tabulate, cells=cells)
-        queries = stage(tabulate(one_vector_per_id(queries.where(is_usable))))
-        found = _candidates(queries, stage(tabulate(vectors)), cells, search, layout, stage)
+        search = _Search(pivots, cells, k, skip_own, score_type)
+        queries = stage(search.tabulate(one_vector_per_id(queries.where(is_usable))))
+        found = _candidates(queries, stage(search.tabulate(vectors)), search, layout, stage)
 
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        ranked = found.select("query_id", rank, "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k))

@@ -96,7 +96,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     tokens = tokenize(read_table(spark, folder, "documents"))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return tokens.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), "decoded_sha256")
+    digest = F.sha2(ids, 256).alias("ids_sha256")
+    return tokens.select("doc_id", "n_tokens", digest, "decoded_sha256")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,8 +53,9 @@ def _fit(sample: pa.Table, width: int, separation: float, fan_out: int) -> Colum
     shard, children, slices = (sample[name][0].as_py() for name in ("shard", "children", "slices"))
     points = directions(sample.sort_by("vec_id")["embedding"], width)
     centres = cluster_centres(points, children, separation)
-    each = np.ones(len(centres), np.int64)
-    return shard * each, slices * each, shard * fan_out + np.arange(len(each)), matrix_column(centres)
+    count = len(centres)
+    numbers = shard * fan_out + np.arange(count)
+    return np.full(count, shard), np.full(count, slices), numbers, matrix_column(centres)
 
 
 def _nearest_children(rows: pa.Table, children: pa.Table, width: int, overlap: int) -> Columns:
@@ -84,6 +85,7 @@ def overlapping_shards(
     """
     levels = max(math.ceil(math.log(points.count() * overlap / shard_rows, fan_out)), 1)
     nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "shard")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     placed = points.withColumn("shard", F.lit(0).cast("bigint"))
     for level in range(levels):
         leaves = F.col("count") * (overlap if level == 0 else 1) / shard_rows
@@ -103,7 +105,7 @@ def overlapping_shards(
         )
         choices = map_group_pairs(
             sized.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices"))),
-            stage(centres).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))),
+            stage(centres).withColumn("slice", every_slice),
             ["shard", "slice"],
             partial(_nearest_children, width=width, overlap=overlap),
             "vec_id bigint, shard bigint, cosine double",

@@ -120,14 +120,15 @@ def _candidate_terms(sample: DataFrame) -> Lexicon:
         F.count("*").alias("texts"), F.avg(F.col("is_toxic").cast("int")).alias("share")
     )
     share = F.col("share")
-    divergence = share * F.log(share / base) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
+    of_clean = F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
+    divergence = share * F.log(share / base) + of_clean
     ranked = counted.where(share > base).withColumn("evidence", F.col("texts") * divergence)
     best = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
     return Lexicon([row.term for row in best.limit(MAX_TERMS).collect()])
 
 
 def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Minimize the penalized log loss by accelerated, projected gradient steps.
+    """Minimize the penalized log loss by projected gradient steps that adapt to each weight.
 
     The bias is the last weight; half a toxic and half a clean text without terms keep it finite.
     """
@@ -159,7 +160,7 @@ def fit_toxicity_model(
     The sample has at most ``max_training_rows`` labelled ids, as many toxic as clean where that
     is possible, and is weighted back to the labels' proportions. Null labels and ids teach
     nothing, and repeated rows count once. Without labels of both kinds no term is learned and all
-    texts get the same score, which is just below one half if there are no labels at all.
+    texts get the same score, which is one half if there are no labels at all.
     """
     spark = docs.sparkSession
     characters = fit_character_model(docs)
@@ -182,8 +183,9 @@ def fit_toxicity_model(
         offsets = offsets_of(np.bincount(rows, minlength=len(plain)))
         return [list_column(pa.StructArray.from_arrays(cells, ["term", "value"]), offsets)]
 
-    examples = add_columns(sample, cells_of, "cells array<struct<term: int, value: float>>", "plain")
-    examples = examples.drop("plain").toArrow().sort_by([(c, "ascending") for c in chosen.columns])
+    columns = "cells array<struct<term: int, value: float>>"
+    examples = add_columns(sample, cells_of, columns, "plain").drop("plain").toArrow()
+    examples = examples.sort_by([(name, "ascending") for name in chosen.columns])
     weights, bias = _fit_weights(examples, len(candidates.terms))
     used = np.flatnonzero(weights)
     lexicon = Lexicon([candidates.terms[number] for number in used])

@@ -113,7 +113,7 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule``, the ``verdict`` and the terms found in ``url``.
+    """Add ``host``, ``path``, the deciding ``rule``, the ``verdict`` and the terms of ``url``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path goes on to ``?`` or ``#``; both are empty for a null address or one without ``://``.
@@ -131,8 +131,9 @@ def judge_urls(
         F.make_valid_utf8("url"),
     )
     url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase)
-    located = scored.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
+    host, path = (F.regexp_extract(url, parts, group) for group in (1, 2))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    located = scored.withColumns({"host": host, "path": path})
 
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
     is_rejected = (F.size("strict_terms") > 0) | (F.col("soft_weight") >= vocabulary.limit)
