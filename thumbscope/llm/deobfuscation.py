@@ -47,8 +47,10 @@ LOOKALIKES = {
 }
 SEPARATORS = " *-._~"
 WIDEST_GAP = 3
-# The channel's costs, in nats: a look-alike read as a letter or as itself, and a skipped character.
-READING_COST, LITERAL_COST, EXCLAMATION_COST, SKIP_COST = 2.5, 4.0, 1.0, 0.7
+# The channel's costs, in nats: a look-alike read as a letter, or as the digit or sign that it is.
+READING_COST, LITERAL_COST, EXCLAMATION_COST = 2.5, 4.0, 1.0
+# Skipping a first repeat costs more than a typical letter, or the shorter word would always win.
+SEPARATOR_COST, FIRST_REPEAT_COST, FURTHER_REPEAT_COST = 1.0, 4.5, 2.5
 
 # Longer stretches are decoded in pieces of this many characters, side by side.
 _PIECE_CHARACTERS, _PIECES_AT_ONCE = 96, 1_024
@@ -96,7 +98,11 @@ def _lattice(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     is_lookalike, letters = readings[:, 0] > 0, fold(seen)
     repeats = np.where(letters != SPACE, letters == fold(before), is_lookalike & (seen == before))
     literal = np.where(seen == ord("!"), EXCLAMATION_COST, LITERAL_COST) * (is_lookalike & ~repeats)
-    skip = np.where(repeats | _IS_SEPARATOR.take(seen, mode="clip"), SKIP_COST, np.inf)
+    skip = np.select(
+        [_IS_SEPARATOR.take(seen, mode="clip"), repeats & (before == points[at - 2]), repeats],
+        [SEPARATOR_COST, FURTHER_REPEAT_COST, FIRST_REPEAT_COST],
+        np.inf,
+    )
     costs = np.column_stack([literal, np.where(readings > 0, READING_COST, np.inf), skip])
     return np.column_stack([seen, readings, seen]), costs
 
