@@ -51,3 +51,11 @@ def test_the_sample_has_a_fixed_size_and_follows_the_preferences(spark):
     counts = [n for _, n in tuples(taken)]
     assert sum(counts) == 6_000
     assert counts == pytest.approx([0, 750, 1_500, 3_750], abs=90)
+
+
+def test_long_and_short_documents_are_sampled_alike(spark):
+    size = "bigint(pow(10, id % 4)) as size"
+    measured = spark.range(4_000).selectExpr("id doc_id", "'only' source", size, "1D preference")
+    mix = plan_mix(measured, frame(spark, [("only", 1.0)], WEIGHTS), share=0.4)
+    taken = mix.allocate(measured).groupBy("size").sum("copies")
+    assert [n for _, n in tuples(taken)] == pytest.approx([400] * 4, abs=10)

@@ -77,24 +77,43 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
             return sources.withColumn("target", F.least(cap, level * weight))
 
 
-def _with_sample_sizes(strata: DataFrame) -> DataFrame:
+def _allot(state: Column, stratum: Column) -> Column:
+    """Give a class its part of the words ``owed``, which the ``left`` words must supply.
+
+    The count is rounded at random, unless one way leaves the shorter classes an impossible task.
+    """
+    owed, mean_size = state["owed"], stratum["words"] / stratum["docs"]
+    shorter = state["left"] - stratum["words"]
+    share = F.least(F.greatest(F.try_divide(owed, state["left"]), F.lit(0)), F.lit(1))
+    exact = share * stratum["docs"]
+    fewer, more = F.floor(exact), F.ceil(exact)
+
+    def miss(n: Column) -> Column:
+        return F.greatest(n * mean_size - owed, owed - n * mean_size - shorter, F.lit(0))
+
+    n = F.when(miss(fewer) < miss(more), fewer).when(miss(more) < miss(fewer), more)
+    n = n.otherwise(F.floor(exact + stratum["draw"]))
+    return F.struct(
+        (owed - n * mean_size).alias("owed"),
+        shorter.alias("left"),
+        F.array_append(state["sizes"], n).alias("sizes"),
+    )
+
+
+def _with_sample_sizes(strata: DataFrame, seed: int) -> DataFrame:
     """Add ``whole_copies`` and ``sample_size``. A source has a few hundred classes at most."""
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    classes = F.struct("size_class", "docs", "words", "total_preference")
+    draw = uniform(F.struct(*_STRATUM), "rounding", seed).alias("draw")
+    classes = F.struct("size_class", "docs", "words", "total_preference", draw)
     sources = strata.groupBy("origin", "source_size", "target", whole.alias("whole_copies")).agg(
         F.sort_array(F.collect_list(classes), asc=False).alias("classes")
     )
-
-    def allot(state: Column, stratum: Column) -> Column:
-        mean_size = stratum["words"] / stratum["docs"]
-        wanted = F.round(F.try_divide(state["owed"], mean_size)).cast("bigint")
-        n = F.least(F.greatest(wanted, F.lit(0)), stratum["docs"])
-        owed = state["owed"] - n * mean_size
-        return F.struct(owed.alias("owed"), F.array_append(state["sizes"], n).alias("sizes"))
-
-    remainder = F.col("target") - F.col("whole_copies") * F.col("source_size")
-    start = F.struct(remainder.alias("owed"), F.array().cast("array<bigint>").alias("sizes"))
-    sizes = F.aggregate("classes", start, allot)["sizes"]
+    start = F.struct(
+        (F.col("target") - F.col("whole_copies") * F.col("source_size")).alias("owed"),
+        F.col("source_size").alias("left"),
+        F.array().cast("array<bigint>").alias("sizes"),
+    )
+    sizes = F.aggregate("classes", start, _allot)["sizes"]
     allotted = sources.select("*", F.posexplode(sizes).alias("place", "sample_size"))
     return allotted.withColumn("stratum", F.get("classes", "place")).select(
         "origin", "source_size", "target", "whole_copies", "sample_size", "stratum.*"
@@ -179,5 +198,5 @@ def plan_mix(
         "weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     )
     targets = _with_targets(materialize(sources), share, max_copies)
-    strata = materialize(_with_sample_sizes(strata.join(targets, "origin")))
+    strata = materialize(_with_sample_sizes(strata.join(targets, "origin"), seed))
     return Mix(materialize(_with_last_ranks(strata, docs, seed)), seed)
