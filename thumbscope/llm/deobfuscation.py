@@ -61,7 +61,7 @@ _IS_LOOKALIKE = _READINGS[:, 0] > 0
 _IS_SEPARATOR = np.array([c in SEPARATORS for c in _ASCII])
 
 
-def _suspect_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_stretches(points: np.ndarray, repeats: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Return the starts and ends of the words, or runs of spaced letters, that look obfuscated."""
     letters = fold(points)
     is_letter, is_lookalike = letters != SPACE, _IS_LOOKALIKE.take(points, mode="clip")
@@ -69,10 +69,11 @@ def _suspect_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     symbol_before, symbol_after = np.roll(is_symbol, 1), np.roll(is_symbol, -1)
     in_word = points > SPACE
 
-    doubles = is_letter & (letters == np.roll(letters, 1))
-    signs = doubles & (np.roll(doubles, 1) | np.roll(doubles, 2))
-    signs |= is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
+    signs = is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
     signs |= is_separator & in_word & symbol_before & symbol_after
+    if repeats:
+        doubles = is_letter & (letters == np.roll(letters, 1))
+        signs |= doubles & (np.roll(doubles, 1) | np.roll(doubles, 2))
 
     lone = np.flatnonzero(is_symbol & ~symbol_before & ~symbol_after)
     gaps = np.diff(lone) - 1
@@ -173,7 +174,7 @@ def restore_batch(
 
 def _plain_gram_slots(texts: pa.Array) -> Iterator[np.ndarray]:
     points, offsets = code_points(texts, WIDEST_GAP)
-    starts, ends = _suspect_stretches(points)
+    starts, ends = _suspect_stretches(points, repeats=False)
     plain = points.copy()
     plain[ranges(starts, ends - starts)] = SPACE
     letters, offsets = letters_only(plain, offsets)
@@ -182,7 +183,11 @@ def _plain_gram_slots(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the character runs of all texts, except in the stretches that look obfuscated."""
+    """Count the character runs of all texts.
+
+    Words with look-alikes or separators are left out, since their fragments would pass for words.
+    Those with repeated letters stay in, so that the model knows which repeats the language has.
+    """
     counts = count_slots(docs.select("text"), _plain_gram_slots, 1 << SLOT_BITS)
     return CharacterModel.from_counts(counts)
 
