@@ -86,7 +86,8 @@ def overlapping_shards(
     levels = max(math.ceil(math.log(points.count() * overlap / shard_rows, fan_out)), 1)
     nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "shard")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    placed = points.withColumn("shard", F.lit(0).cast("bigint"))
+    # All start in shard 0. With a literal, the optimizer would turn the join into a nested loop.
+    placed = points.withColumn("shard", F.col("vec_id") % 1)
     for level in range(levels):
         leaves = F.col("count") * (overlap if level == 0 else 1) / shard_rows
         sizes = stage(placed.groupBy("shard").count()).withColumns(
