@@ -140,8 +140,11 @@ class RawStore:
         spread = batches.repartitionByRange(tasks, "app_id", order)
         placed = materialize(spread.withColumn("part", F.spark_partition_id()))
         filled = with_lines(placed).select("part", _file_of_game(REVIEW_SUFFIX), order, "lines")
-        in_order = filled.repartitionById(tasks, "part").sortWithinPartitions("file_name", order)
-        self._add("review_files", in_order.select("file_name", F.explode("lines")))
+        lines = filled.repartitionById(tasks, "part").select(
+            "file_name", order, F.posexplode("lines").alias("place", "line")
+        )
+        in_order = lines.sortWithinPartitions("file_name", order, "place")
+        self._add("review_files", in_order.select("file_name", "line"))
 
     def write_docs(self, docs: DataFrame) -> None:
         """Write each ``body`` as the document ``file_name``, superseding any earlier one."""
