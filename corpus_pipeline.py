@@ -1,8 +1,15 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of ``documents`` and no others. Null and empty
-texts, repeated rows and empty tables are treated as each stage's operator describes.
+input tables. All but the last return the columns of ``documents``; any others are dropped.
+
+* Texts of any length are processed whole, and an empty table stays empty.
+* Null and empty texts are evidence of nothing: they weigh the same as the raw corpus, duplicate
+  nothing, have no words to mix by and encode to no tokens.
+* A null ``source`` is a source of its own, which sorts last. ``lang`` is only carried along, and so
+  is ``n_chars`` unless a passage is cut. A row without an id is never a duplicate.
+* Repeated rows are reduced to one with the near duplicates, and ties go to the smaller id. After
+  mixing, a document's copies are repeated rows on purpose.
 """
 
 from __future__ import annotations

@@ -74,8 +74,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add ``token_ids`` and ``n_tokens`` for the whole of each text.
 
     Null and empty texts have no tokens. A special token that is spelled out in a text gets its
-    id, and none is added. Rows are independent, so repeated rows and null ids pass through, and
-    an empty table stays empty.
+    id, and none is added. No text or word is too long, and of equal merges the leftmost goes
+    first. Rows are independent, so repeated rows and null ids pass through. Columns with the
+    names of the new ones are replaced, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     columns = "token_ids array<int>, n_tokens bigint"

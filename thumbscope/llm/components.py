@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 This is the algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-The number of edges never grows, and a path of ``n`` nodes takes about ``log n`` rounds. No
+The number of edges never grows, and a path of ``n`` nodes takes about ``log n`` passes. No
 neighbourhood is ever gathered: minima are aggregated and joined back, and since both sides of each
 join are stored tables, adaptive execution splits the edges of a hub over many tasks.
 """

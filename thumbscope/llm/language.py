@@ -137,6 +137,7 @@ class LanguageModel:
         Only the text is read, and all of it. A null text, a text without a letter and any text
         under a model that learned no language get ``und`` with score 0. A tie goes to the language
         that sorts first. Rows are independent, so repeated rows and null ids pass through.
+        Columns with the names of the new ones are replaced, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -165,7 +165,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
     Shingles are runs of words with A to Z lower-cased; a text with fewer words has them all as
     its one shingle. ``component_id`` is the smallest id that links lead to, and that document is
-    the one kept. Null and wordless texts have no shingles and link with nothing.
+    the one kept, which settles ties between copies. Texts of any length count whole. Null and
+    wordless texts have no shingles and link with nothing.
 
     Rows that share an id are one document, which links through any of its texts and reports its
     largest set. Rows without an id take no part, other columns are ignored, and an empty table

@@ -177,8 +177,9 @@ def plan_mix(
 
     The null source is a source like any other. A source without a positive weight, or without
     words, gets nothing. A null size is 0, and a document without a positive preference is taken
-    last. Rows that share an id, null included, share their random draw, so repeated rows get the
-    same number of copies. Empty tables give an empty mix.
+    last. Rows that share an id, null included, share their draw, so repeated rows tie for the
+    same number of copies. A document is never split, so a source can miss its target by half of
+    a very long one. Other columns are ignored, and empty tables give an empty mix.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")

@@ -211,7 +211,8 @@ def cut_repeated_passages(
 
     Null, empty and short texts are returned as they are, and so are rows without an id. Rows that
     are equal in id and text are one document and do not repeat each other; different texts under
-    one id are ordered by their hashes. An empty table stays empty.
+    one id are ordered by their hashes. Texts and repeats may be of any length. Columns with the
+    names of the new ones are replaced, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     spans = _repeated_spans(texts, shape, slice_rows)

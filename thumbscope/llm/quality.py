@@ -146,9 +146,10 @@ def resample_by_quality(
     weight that best separates good from bad labels; if the labels separate nothing, that is all.
 
     The decisions have one row per input row: ``doc_id``, ``log_weight``, ``sample_key``, ``kept``.
-    Null and empty texts are no evidence either way and have a log weight of 0. Rows that share an
-    id, null included, share their noise, so repeated rows stay or go together. Null labels are
-    ignored, and an empty table gives no rows.
+    Null and empty texts are no evidence either way and have a log weight of 0; a very long text
+    is weighed by all its tokens. Rows that share an id, null included, share their noise, so
+    repeated rows tie and stay or go together. Null labels and all other columns are ignored, and
+    an empty table gives no rows.
     """
     if keep_share is not None and not 0 <= keep_share <= 1:
         raise ValueError("keep_share must lie between 0 and 1")

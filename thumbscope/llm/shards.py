@@ -23,7 +23,7 @@ from thumbscope.operators.joins import lookup
 from thumbscope.runtime import Stage
 
 SAMPLE_PER_CENTRE = 64
-_ROUNDS = 5
+_ITERATIONS = 5
 _ROWS_PER_SLICE = 8_192
 
 
@@ -42,7 +42,7 @@ def cluster_centres(points: np.ndarray, count: int, separation: float) -> np.nda
     Several centres inside one group of near copies would tear that group apart.
     """
     centres = _apart(np.random.default_rng(0).permutation(points), separation, count)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         sums = centres * 1e-9
         np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
         centres = _apart(sums / np.linalg.norm(sums, axis=1, keepdims=True), separation, count)

@@ -83,7 +83,8 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole text is toxic, and ``n_edits``.
 
         Only the text is read. Null and empty texts get the score of a text without any term.
-        Rows are independent, so repeated rows and null ids pass through.
+        Rows are independent, so repeated rows and null ids pass through. Columns with the names of
+        the new ones are replaced, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

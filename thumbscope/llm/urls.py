@@ -120,8 +120,9 @@ def judge_urls(
     The longest rule that fits decides, a block before an equally long allow. Without a rule the
     vocabulary decides, on the whole percent-decoded address, and so a null address is allowed.
 
-    This is one scan without a shuffle. Rows are independent, so repeated rows and null ids pass
-    through, and an empty table stays empty.
+    This is one scan without a shuffle, over addresses of any length. Rows are independent, so
+    repeated rows and null ids pass through. Columns with the names of the new ones are replaced,
+    and an empty table stays empty.
     """
     shared = pages.sparkSession.sparkContext.broadcast(vocabulary)
     scored = add_columns(
