@@ -33,9 +33,9 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
     rng = random.Random(9)
     texts = {n: prose(rng, 200) for n in range(150)}
     texts |= {n: " | ".join(words(rng, 80)) for n in range(150, 180)}
-    passage = " ".join(texts[0].split()[:60])
+    passage, other_passage = (" ".join(texts[n].split()[:60]) for n in (0, 3))
     texts |= {200: texts[1], 201: texts[2] + " more", 202: passage, 203: None, 204: ""}
-    texts[205] = f"{passage} own ending"
+    texts[205] = f"{other_passage} own ending"
     rows = [(n, text, None, ["b", "a", None][n % 3], None) for n, text in texts.items()]
     folder = write(spark, tmp_path, labels=[(n, int(n < 150), 0) for n in range(0, 180, 2)])
 
