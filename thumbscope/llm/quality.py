@@ -32,8 +32,9 @@ BUCKETS = 1 << 16
 MAX_LABELLED_ROWS = 50_000
 # Added to a bucket's observed and expected target count, so that rare buckets say little.
 PSEUDO_COUNT = 20
-# Weights are those of a passage of this many tokens, or else length alone would decide.
-PASSAGE_TOKENS = 128
+# Weights are those of a passage of this many tokens, or else length alone would decide. A text
+# counts as having a few neutral tokens more, so that a handful of words cannot speak for a passage.
+PASSAGE_TOKENS, NEUTRAL_TOKENS = 128, 16
 _ECHO, _TEXT_START = 1, 2
 # Log ratios are whole multiples of this, which makes their sums exact in any order.
 _RESOLUTION = 2.0**-20
@@ -88,7 +89,7 @@ class ImportanceModel:
     def _log_weights(self, texts: pa.Array) -> Columns:
         grams, offsets = _grams(texts, len(self.log_ratios))
         totals = row_sums(self.log_ratios[grams].sum(axis=0), offsets)
-        return [totals * PASSAGE_TOKENS / np.maximum(np.diff(offsets), PASSAGE_TOKENS)]
+        return [totals * PASSAGE_TOKENS / (np.diff(offsets) + NEUTRAL_TOKENS)]
 
 
 def gumbel_key(seed: int) -> Column:
