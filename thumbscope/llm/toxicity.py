@@ -31,7 +31,7 @@ MAX_TERMS = 1_000
 STEM_LENGTHS = range(3, 8)
 # A term is a candidate if it makes the labels this many nats more likely than chance does.
 LEAST_EVIDENCE = 5.0
-L1_PENALTY, L2_PENALTY, STEPS = 0.3, 0.3, 600
+L1_PENALTY, L2_PENALTY, STEPS = 0.05, 0.05, 600
 
 
 def _plain_words(texts: pa.Array, model: CharacterModel) -> tuple[pa.Array, np.ndarray]:
