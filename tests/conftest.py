@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,11 @@ from pyspark.sql import SparkSession
 
 from thumbscope.runtime import session_builder, settings
 
-# Thousands of tiny jobs never repay the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs never repay the optimizing compiler, and each file starts a subprocess.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+)
 
 
 @pytest.fixture(scope="session")
