@@ -93,7 +93,7 @@ class _Graphs:
             entries = np.flatnonzero(is_medoid & is_searched)
             is_found[asking] = graph.range_search(asking, entries) & is_searched
 
-        first, second = np.nonzero(np.triu(is_found | is_found.T, 1) & ~_met_earlier(tile))
+        first, second = np.nonzero(np.triu(_pooled(is_found), 1) & ~_met_earlier(tile))
         is_link = pair_cosines(points, first, second) >= self.threshold
         first, second = first[is_link], second[is_link]
         links = np.bincount(first, copies[second], len(ids))
@@ -114,6 +114,18 @@ def _edges_within(tile: pa.Table) -> np.ndarray:
     return edges
 
 
+def _pooled(is_found: np.ndarray) -> np.ndarray:
+    """Make the finds mutual, and let each point inherit those of the best-connected point near it.
+
+    In a dense group some points have no incoming edge, and would otherwise never find each other.
+    Two steps to the best-connected find always end in the point's own block.
+    """
+    is_found = is_found | is_found.T
+    hubs = (is_found * is_found.sum(axis=0, dtype=np.uint16)).argmax(axis=1)
+    is_found |= is_found[hubs[hubs]] & is_found.any(axis=1, keepdims=True)
+    return is_found | is_found.T
+
+
 def _met_earlier(tile: pa.Table) -> np.ndarray:
     """Mark the pairs of points that also share a shard with a smaller number than this one."""
     lists = tile["shards"].combine_chunks()
