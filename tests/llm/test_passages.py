@@ -64,3 +64,18 @@ def test_fifty_words_go_and_forty_nine_stay_among_odd_rows(spark, no_broadcast):
     (second,) = (row for row in rows if row["doc_id"] == 1)
     assert second["removed_spans"] == [{"start": 1, "end": 51}]
     assert second["version"] == second["spans"] == second["row"] == "extra"
+
+
+def test_repeats_that_run_out_of_boilerplate_are_found_across_slices(spark):
+    rng = random.Random(7)
+    notice, line = prose(rng, 40), prose(rng, 7)
+    texts = [f"{prose(rng, 20)} {notice} {prose(rng, 20)}" for _ in range(150)]
+    # Every window of 50 words that holds the notice, and every one of 49, is quoted once.
+    for left in range(11):
+        texts.append(" ".join(texts[left].split()[20 - left : 70 - left]))
+        texts.append(" ".join(["quoted", *texts[20 + left].split()[20 - left : 69 - left]]))
+    texts += [f"own{n} " + f"{line}\n" * (5 + n) + f"own{n} " + f"{line}\n" * 8 for n in range(20)]
+    found = cut_repeated_passages(documents(spark, enumerate(texts)), slice_rows=4)
+    expected = brute_force(texts, 50)
+    assert [row[-1] for row in expected[150:172]] == [50, 0] * 11
+    assert tuples(found, *SHOWN) == expected

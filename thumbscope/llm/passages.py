@@ -8,7 +8,9 @@ a run of 50 words or more stays where it first occurs and is cut everywhere else
    so a repeat of any length is found as a chain of overlapping pieces and no row grows with it.
 3. Neighbours are compared and their matches extended left and right, without forming pairs.
 4. The suffixes of a frequent minimiser are spread over many tasks. The first window of its kind in
-   each then meets the other firsts under its fingerprint, so splitting loses nothing.
+   each then meets the other firsts under its fingerprint, so splitting loses nothing. Most firsts
+   run from boilerplate into a text of their own. They travel in bundles of neighbours, and a bundle
+   is unpacked only if the words that all its windows cover occur in another one too.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ from thumbscope.runtime import Stage, materialize, staging
 
 SUFFIXES_PER_SLICE = 512
 _SUFFIXES_PER_BATCH = 8_192
+# About the root of a suffix's 39 windows, which balances the bundles against the windows unpacked.
+_WINDOWS_PER_BUNDLE = 6
 # The hash of its text tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = ["start", "end", "is_later"]
@@ -100,6 +104,28 @@ def _suffixes(
         yield *cell, after, before, doc_ids, versions.take(rows), positions
 
 
+def _united(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    """Unite a document's spans that touch; a line that repeats in a row has one for each time."""
+    order = np.lexsort((starts, versions, ids))
+    ids, versions, starts, ends = (values[order] for values in (ids, versions, starts, ends))
+    base = np.cumsum(run_starts(ids) | run_starts(versions)) << 32
+    reached = np.maximum.accumulate(base + ends)
+    opens = base + starts > np.append(0, reached[:-1])
+    return ids[opens], versions[opens], starts[opens], (reached - base)[np.roll(opens, -1)]
+
+
+def _bundles(
+    is_first: np.ndarray, after: np.ndarray, before: np.ndarray, positions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Return, per bundle of first windows, its suffix, its core and a list of those windows."""
+    rows, back = np.nonzero(is_first)
+    prints = window_fingerprints(after, before)[rows, back]
+    windows = pa.StructArray.from_arrays([positions[rows] - back, prints], ["start", "fingerprint"])
+    heads = np.flatnonzero(run_starts(rows) | run_starts(back // _WINDOWS_PER_BUNDLE))
+    cores = window_fingerprints(after, before, _WINDOWS_PER_BUNDLE)[rows[heads], back[heads]]
+    return rows[heads], cores, list_column(windows, np.append(heads, len(rows)))
+
+
 def _repeats(
     grams: pa.Array, is_sliced: pa.Array, after: pa.Array, before: pa.Array, *place: pa.Array
 ) -> Iterator[Columns]:
@@ -118,26 +144,33 @@ def _repeats(
         rows = np.flatnonzero(windows.any(axis=1))
         starts = positions[rows] - reach + windows[rows, ::-1].argmax(axis=1)
         ends = positions[rows] + min_words - windows[rows].argmax(axis=1)
-        unset = pa.nulls(len(rows))
-        yield ids[rows], versions[rows], starts, ends, np.full(len(rows), is_later), unset, unset
+        *document, starts, ends = _united(ids[rows], versions[rows], starts, ends)
+        unset = pa.nulls(len(starts))
+        yield *document, starts, ends, np.full(len(starts), is_later), unset, unset
 
     # A minimiser at either end of the batch may go on in the next one, just like a sliced one.
     goes_on = is_sliced.to_numpy(zero_copy_only=False) | np.isin(grams, grams[[0, -1]])
     rows = np.flatnonzero(goes_on & matches.is_first.any(axis=1))
-    among_them, back = np.nonzero(matches.is_first[rows])
-    prints = window_fingerprints(after[rows], before[rows])[among_them, back]
-    rows = rows[among_them]
-    starts, unset = positions[rows] - back, pa.nulls(len(rows))
-    yield ids[rows], versions[rows], starts, starts + min_words, unset, grams[rows], prints
+    in_doubt = (values[rows] for values in (matches.is_first, after, before, positions))
+    owner, cores, windows = _bundles(*in_doubt)
+    rows, unset = rows[owner], pa.nulls(len(owner))
+    yield ids[rows], versions[rows], unset, unset, unset, grams[rows] ^ cores, windows
+
+
+def _unpack_shared(bundles: DataFrame, shape: Windows, stage: Stage) -> DataFrame:
+    """Return a row for each window of the bundles whose core is not theirs alone."""
+    shared = stage(bundles.groupBy("core").count().where(F.col("count") > 1).select("core"))
+    windows = stage(bundles.join(shared, "core").select(*_DOCUMENT, "core", F.inline("windows")))
+    return windows.withColumn("end", F.col("start") + shape.min_words)
 
 
 def _settle(firsts: DataFrame, stage: Stage) -> DataFrame:
     """Return the spans of the windows that were first in one slice and occur in another too."""
-    window, place = ["gram", "fingerprint"], F.struct(*_DOCUMENT, "start")
+    window, place = ["core", "fingerprint"], F.struct(*_DOCUMENT, "start")
     seen = firsts.groupBy(*window).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = stage(seen.where(F.col("first") != F.col("last")).drop("last"))
     met = firsts.join(repeated, window)
-    return met.withColumn("is_later", place != F.col("first")).drop("first")
+    return met.withColumn("is_later", place != F.col("first")).select(*_DOCUMENT, *_SPAN)
 
 
 def _repeated_spans(texts: DataFrame, shape: Windows, slice_rows: int) -> DataFrame:
@@ -156,11 +189,12 @@ def _repeated_spans(texts: DataFrame, shape: Windows, slice_rows: int) -> DataFr
                 suffix_array.drop("slice"),
                 _repeats,
                 "doc_id long, version int, start int, end int, is_later boolean, "
-                "gram long, fingerprint long",
+                "core long, windows array<struct<start: int, fingerprint: long>>",
             )
         )
-        settled = _settle(found.where(F.col("is_later").isNull()), stage)
-        spans = found.where(F.col("is_later").isNotNull()).unionByName(settled)
+        is_bundle = F.col("core").isNotNull()
+        settled = _settle(_unpack_shared(found.where(is_bundle), shape, stage), stage)
+        spans = found.where(~is_bundle).select(*_DOCUMENT, *_SPAN).union(settled)
         listed = F.collect_set(F.struct(*_SPAN)).alias("spans")
         return materialize(spans.groupBy(*_DOCUMENT).agg(listed))
 

@@ -129,10 +129,16 @@ def match_neighbours(after: np.ndarray, before: np.ndarray, places: np.ndarray)
     return matches
 
 
-def window_fingerprints(after: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Hash, per suffix, the window that starts 0, 1, ... words before it."""
+def window_fingerprints(after: np.ndarray, before: np.ndarray, bundle: int = 1) -> np.ndarray:
+    """Hash, per suffix, the window that starts 0, 1, ... words before it.
+
+    With a larger ``bundle``, so many windows in a row get the hash of their core instead: the
+    words that they all cover. Equal windows have equal cores.
+    """
     min_words, reach = after.shape[1], before.shape[1]
     factors = scramble(np.arange(1, min_words + reach + 1, dtype=np.uint64) * GOLDEN) | 1
-    fingerprints = np.cumsum(after * factors[:min_words], axis=1)[:, ::-1][:, : reach + 1]
-    fingerprints[:, 1:] += np.cumsum(before * factors[min_words:], axis=1)
-    return np.ascontiguousarray(fingerprints).view(np.int64)
+    rightwards = np.cumsum(after * factors[:min_words], axis=1)
+    leftwards = np.pad(np.cumsum(before * factors[min_words:], axis=1), ((0, 0), (1, 0)))
+    least_back = np.arange(reach + 1) // bundle * bundle
+    most_back = np.minimum(least_back + bundle - 1, reach)
+    return (leftwards[:, least_back] + rightwards[:, min_words - most_back - 1]).view(np.int64)
