@@ -79,3 +79,13 @@ def test_repeats_that_run_out_of_boilerplate_are_found_across_slices(spark):
     expected = brute_force(texts, 50)
     assert [row[-1] for row in expected[150:172]] == [50, 0] * 11
     assert tuples(found, *SHOWN) == expected
+
+
+def test_words_that_repeat_in_a_row_at_every_period_and_phase(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(300):
+        unit = rng.choices("abcdefgh", k=rng.randint(1, 9))
+        runs = [(unit * 40)[rng.randrange(9) :][: rng.randrange(30)] for _ in range(2)]
+        texts.append(" ".join([*runs[0], *words(rng, rng.randrange(3)), *runs[1]]))
+    found = cut_repeated_passages(documents(spark, enumerate(texts)), Windows(8, 3), slice_rows=5)
+    assert tuples(found, *SHOWN) == brute_force(texts, 8)

@@ -6,6 +6,7 @@ a run of 50 words or more stays where it first occurs and is cut everywhere else
 1. One scan finds the minimiser of every window, and those that occur only once are discarded.
 2. The suffixes at the other minimisers are sorted. Each carries just the words of its own windows,
    so a repeat of any length is found as a chain of overlapping pieces and no row grows with it.
+   Where a few words repeat in a row, so does their suffix, and the first stands for its echoes.
 3. Neighbours are compared and their matches extended left and right, without forming pairs.
 4. The suffixes of a frequent minimiser are spread over many tasks. The first window of its kind in
    each then meets the other firsts under its fingerprint, so splitting loses nothing. Most firsts
@@ -80,10 +81,16 @@ def _shared_minimisers(texts: DataFrame, shape: Windows, slice_rows: int, keep:
         return keep(found.join(shared, "gram").groupBy("doc_id").agg(listed))
 
 
+def _is_echo(numbers: np.ndarray, rows: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Mark each suffix that has the same words as the one at the anchor before it in its text."""
+    is_next = (np.diff(numbers) == 1) & (np.diff(rows) == 0)
+    return np.append(False, is_next & (context[1:] == context[:-1]).all(axis=1))
+
+
 def _suffixes(
     ids: pa.Array, versions: pa.Array, texts: pa.Array, shared: pa.Array, shape: Windows
 ) -> Iterator[Columns]:
-    """Yield the suffixes that start at shared minimisers."""
+    """Yield the suffixes that start at shared minimisers, and the words that their echoes add."""
     words = split_words(texts)
     hashes = words.hashes()
     anchors, codes = find_anchors(words, hashes, shape), word_codes(hashes, shape)
@@ -94,24 +101,33 @@ def _suffixes(
         which = wanted[start : start + _SUFFIXES_PER_BATCH]
         some = anchors.take(which)
         rows = np.searchsorted(words.offsets, some.positions, side="right") - 1
+        sides = contexts(codes, some, shape)
+        leads = ~_is_echo(which, rows, np.hstack(sides))
+        echoed = some.positions[np.roll(leads, -1)] - some.positions[leads]
+        which, some, rows = which[leads], some.take(leads), rows[leads]
+
         doc_ids, positions = ids.to_numpy()[rows], some.positions - words.offsets[rows]
         salt = scramble(doc_ids.view(np.uint64)).view(np.int64) + positions // SUFFIXES_PER_SLICE
         after, before = (
-            binary_column(side, 4 * side.shape[1] * np.arange(len(side) + 1))
-            for side in contexts(codes, some, shape)
+            binary_column(side[leads], 4 * side.shape[1] * np.arange(len(rows) + 1))
+            for side in sides
         )
         cell = some.grams, salt % slices[which], slices[which] > 1
-        yield *cell, after, before, doc_ids, versions.take(rows), positions
+        yield *cell, after, before, doc_ids, versions.take(rows), positions, echoed
 
 
-def _united(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    """Unite a document's spans that touch; a line that repeats in a row has one for each time."""
+def _united(
+    ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_later: bool
+) -> Columns:
+    """Return spans as rows without a bundle, having united those that touch in a document."""
     order = np.lexsort((starts, versions, ids))
     ids, versions, starts, ends = (values[order] for values in (ids, versions, starts, ends))
     base = np.cumsum(run_starts(ids) | run_starts(versions)) << 32
     reached = np.maximum.accumulate(base + ends)
     opens = base + starts > np.append(0, reached[:-1])
-    return ids[opens], versions[opens], starts[opens], (reached - base)[np.roll(opens, -1)]
+    starts, ends = starts[opens], (reached - base)[np.roll(opens, -1)]
+    unset = pa.nulls(len(starts))
+    return ids[opens], versions[opens], starts, ends, np.full(len(starts), is_later), unset, unset
 
 
 def _bundles(
@@ -134,7 +150,7 @@ def _repeats(
         np.frombuffer(bytes_of(side)[0], np.uint32).reshape(len(side), -1)
         for side in (after, before)
     )
-    grams, ids, versions, positions = (column.to_numpy() for column in (grams, *place))
+    grams, ids, versions, positions, echoed = (column.to_numpy() for column in (grams, *place))
     order = np.lexsort((positions, versions, ids))
     is_new_place = np.any([run_starts(key[order]) for key in (ids, versions, positions)], axis=0)
     matches = match_neighbours(after, before, np.cumsum(is_new_place)[order.argsort()])
@@ -144,9 +160,14 @@ def _repeats(
         rows = np.flatnonzero(windows.any(axis=1))
         starts = positions[rows] - reach + windows[rows, ::-1].argmax(axis=1)
         ends = positions[rows] + min_words - windows[rows].argmax(axis=1)
-        *document, starts, ends = _united(ids[rows], versions[rows], starts, ends)
-        unset = pa.nulls(len(starts))
-        yield *document, starts, ends, np.full(len(starts), is_later), unset, unset
+        yield _united(ids[rows], versions[rows], starts, ends, is_later)
+
+    # Echoes repeat every window of their suffix, and begin with the window after its last.
+    rows = np.flatnonzero(echoed)
+    starts = positions[rows] - np.count_nonzero(before[rows], axis=1)
+    ends = positions[rows] + np.count_nonzero(after[rows], axis=1)
+    yield _united(ids[rows], versions[rows], starts, ends, False)
+    yield _united(ids[rows], versions[rows], ends - min_words + 1, ends + echoed[rows], True)
 
     # A minimiser at either end of the batch may go on in the next one, just like a sliced one.
     goes_on = is_sliced.to_numpy(zero_copy_only=False) | np.isin(grams, grams[[0, -1]])
@@ -181,7 +202,7 @@ def _repeated_spans(texts: DataFrame, shape: Windows, slice_rows: int) -> DataFr
             listed.select("doc_id", F.hash("text").alias("version"), "text", "shared"),
             partial(_suffixes, shape=shape),
             "gram long, slice int, is_sliced boolean, after binary, before binary, "
-            "doc_id long, version int, position int",
+            "doc_id long, version int, position int, echoed int",
         )
         suffix_array = suffixes.repartition("gram", "slice").sortWithinPartitions("gram", "after")
         found = stage(
