@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +16,7 @@ from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbscope.sources.files import Folder
@@ -23,7 +26,9 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_checkpoint_lock = threading.Lock()
+_PACKAGE = Path(__file__).resolve().parent
+_setup_lock = threading.Lock()
+_supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def session_builder(app_name: str = "thumbscope") -> SparkSession.Builder:
@@ -63,15 +68,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@cache
+def _package_archive() -> tuple[str, bytes]:
+    """Return a zip file of the package's modules, and a name that depends on their content."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            entry = zipfile.ZipInfo(module.relative_to(_PACKAGE.parent).as_posix())
+            archive.writestr(entry, module.read_bytes(), zipfile.ZIP_DEFLATED)
+    digest = hashlib.sha256(content.getvalue()).hexdigest()[:16]
+    return f"{_PACKAGE.name}-{digest}.zip", content.getvalue()
+
+
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers that see this machine's files import the package from where it lies.
+    """Ship the package to the Python workers, so that it need not be installed on any of them.
 
-    On a cluster, install the package on the workers or ship it with ``--py-files``.
+    It travels once per application, as a zip file in the shared folder, from which executors that
+    start later fetch it too. A package that came by ``--py-files`` has been shipped already.
     """
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    if not _PACKAGE.is_dir():
+        return
+    context, (name, content) = spark.sparkContext, _package_archive()
+    with _setup_lock:
+        if context not in _supplied_contexts:
+            folder = Folder(spark, new_run_folder(spark, "package"))
+            context.addPyFile(folder.write_file(name, content))
+            _supplied_contexts.add(context)
 
 
 @cache
@@ -102,7 +124,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which survives the loss of executors."""
     spark = frame.sparkSession
-    with _checkpoint_lock:
+    with _setup_lock:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()

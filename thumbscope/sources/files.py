@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,13 @@ class Folder:
         """Make an empty file, unless there is one of that name."""
         self._fs.createNewFile(self._child(name))
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file that must not exist yet, and return its full address."""
+        path = self._fs.makeQualified(self._child(name))
+        with closing(self._fs.create(path, False)) as stream:
+            stream.write(content)
+        return path.toUri().toString()
+
     def glob(self, pattern: str) -> list[list[str]]:
         """Return, sorted, the entries that match ``pattern``, each as its relative path's parts."""
         found = self._fs.globStatus(self._child(pattern)) or []
