@@ -63,13 +63,12 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     """Number all rows from 1, in a bigint column ``name``, by an ``order`` that has no ties.
 
     The rows are range-sorted and checkpointed, which fixes each row's partition and place. Only one
-    count per partition is collected, to shift each partition's numbers past the earlier ones.
+    count per partition is collected, to shift each partition's numbers past the earlier ones. With
+    an empty ``order`` the rows are numbered where they lie, and nothing is shuffled.
     """
-    placed = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = frame.orderBy(*order) if order else frame
+    places = {"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
     parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_slot")).collect())
     shifts, rows_so_far = [0] * (parts[-1][0] + 1 if parts else 1), 0
     for part, rows, last_slot in parts:
