@@ -68,7 +68,11 @@ def map_batches(frame: DataFrame, kernel: Callable[..., Iterable[Columns]], ddl:
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Columns], ddl: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], Columns],
+    ddl: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Replace each group by the columns that ``kernel`` makes of it. The caller bounds groups."""
     prepare_workers(frame.sparkSession)
@@ -77,7 +81,7 @@ def map_groups(
     def per_group(group: pa.Table) -> pa.Table:
         return pa.table(record_batch(kernel(group), schema))
 
-    return _spread(frame, keys).applyInArrow(per_group, ddl)
+    return _spread(frame, keys, tasks).applyInArrow(per_group, ddl)
 
 
 def map_group_pairs(
@@ -99,9 +103,9 @@ def map_group_pairs(
     return _spread(left, keys).cogroup(_spread(right, keys)).applyInArrow(per_pair, ddl)
 
 
-def _spread(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _spread(frame: DataFrame, keys: Sequence[str], tasks: int | None = None) -> GroupedData:
     """Group over all partitions: these groups cost far more to work on than their bytes suggest."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys).groupBy(*keys)
+    return frame.repartition(tasks or shuffle_partitions(frame.sparkSession), *keys).groupBy(*keys)
 
 
 def count_slots(
