@@ -16,5 +16,8 @@ white space, unless an operator says otherwise.
 ``urls``                   allow or block pages by their address
 ``pivot_search``           exact top-k search by inner product
 ``embedding_dedup``        group near-duplicate vectors
+``whitening``              centre vectors, turn them onto their principal axes and scale these to 1
+``fingerprints``           fingerprint documents, and tell which paragraphs a new version changed
+``merkle``                 commit to a dataset with one hash, and prove or audit each of its rows
 =========================  ====================================================================
 """
