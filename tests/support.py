@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from thumbscope.runtime import settings
 from thumbscope.schemas import TABLES, ddl
 
 Rows = list[dict]
@@ -115,25 +116,34 @@ def assert_same_rows(result: DataFrame | Rows, expected: Rows, tolerance: float
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession, table_name: str) -> Iterator[list[int]]:
-    """Yield a list that, after the block, has the rows which each scan of a table returned."""
+def plan_metric(
+    spark: SparkSession, operator: str, metric: str, mentioning: str = ""
+) -> Iterator[list[float]]:
+    """Yield a list that, after the block, has a count or size of each such operator that ran."""
     status = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
-    def settled_executions() -> list[int]:
+    def latest_execution() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return [execution.executionId() for execution in as_list(status.executionsList())]
+        return status.executionsList().last().executionId() if status.executionsCount() else -1
 
-    earlier, scans = set(settled_executions()), []
-    yield scans
-    for execution in set(settled_executions()) - earlier:
-        values = status.executionMetrics(execution).mkString("\n") + "\n"
+    earlier, figures = latest_execution(), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield figures
+    for execution in range(earlier + 1, latest_execution() + 1):
+        values = status.executionMetrics(execution).mkString("\n")
         for node in as_list(status.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and f"/{table_name}.parquet" in node.desc():
-                metrics = {m.name(): m.accumulatorId() for m in as_list(node.metrics())}
-                rows = metrics["number of output rows"]
-                if found := re.search(rf"^{rows} -> ([\d,]+)$", values, re.M):
-                    scans.append(int(found[1].replace(",", "")))
+            if node.name().startswith(operator) and mentioning in node.desc():
+                number = re.search(rf"{metric},(\d+)", node.metrics().toString())[1]
+                shown = rf"^{number} -> (?:total .*\n)?([\d,.]+) ?([KM]?)"
+                if found := re.search(shown, values, re.M):
+                    unit = {"": 1, "K": 2**10, "M": 2**20}[found[2]]
+                    figures.append(float(found[1].replace(",", "")) * unit)
+
+
+def rows_scanned(spark: SparkSession, path_part: str) -> AbstractContextManager[list[float]]:
+    """Measure the rows that each scan returns of the files whose path has ``path_part``."""
+    return plan_metric(spark, "Scan", "number of output rows", path_part)
 
 
 def page(

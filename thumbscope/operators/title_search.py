@@ -6,37 +6,38 @@ ratio reaches a threshold. Three searches together overlook no best match:
 * Equal titles meet in an equi-join. Nothing beats them, so their search ends there.
 * Editions meet in an equi-join on word prefixes. The shortest edition has the highest ratio, so
   each prefix keeps just one.
-* Similar titles are searched block by block. Listed titles are banded by length and each band is
-  cut into blocks of bounded size, which a wanted title visits if their lengths are within its
-  reach. A block is an inverted index of character grams. The grams that two titles share bound
-  their ratio, and titles are scored in the order of that bound until none can win.
+* Similar titles meet through the rarest grams that they must share, as :mod:`gram_index` describes.
+  Within a tile, bitmaps of each title's grams bound the ratios, and titles are scored in the
+  order of that bound until none can win.
 
-No pair of titles is ever a row: a block answers with one match per wanted title at most.
+No pair of titles is ever a row: a tile answers with one match per wanted title at most.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions.titles import contained_ratio
+from thumbscope.operators.gram_index import TILE, lay_out_tiles
 from thumbscope.operators.selection import first_per_key
-from thumbscope.operators.summaries import side_by_side, union_all
-from thumbscope.runtime import materialize, materialize_all, share_package, shuffle_partitions
+from thumbscope.operators.summaries import union_all
+from thumbscope.runtime import materialize, materialize_all, shuffle_partitions
 
 BLOCK_TITLES = 20_000
 
-_BAND_RATIO = 1.15
-_GRAM_LENGTHS = (2, 3)
-_TILE = ["band", "block", "batch"]
-_MATCH = "expected string, actual string, match_id bigint, ratio double"
+_GRAM_LENGTHS = (1, 2, 3)
+_BITS_PER_CHARACTER = 16
+_MATCHES_PER_BATCH = 10_000
+_MATCH = {"expected": "string", "actual": "string", "match_id": "bigint", "ratio": "double"}
 
 
 def best_matches(
@@ -78,94 +79,88 @@ def _shortest_editions(titles: DataFrame) -> DataFrame:
     return first_per_key(prefixed, ["expected"], [F.length("actual"), "match_id"])
 
 
-def _band(length: Column) -> Column:
-    return F.floor(F.log(length) / math.log(_BAND_RATIO))
+@lru_cache(maxsize=1 << 15)
+def _bitmaps(title: str, n_bits: int) -> bytes:
+    """Set one bit for each occurrence of a gram in the padded title, in a bitmap per length."""
+    bitmaps = 0
+    for number, length in enumerate(_GRAM_LENGTHS):
+        padded, places = "^" * (length - 1) + title + "$" * (length - 1), {}
+        for at in range(len(title) + length - 1):
+            gram = padded[at : at + length]
+            places[gram] = (places.get(gram, zlib.crc32(gram.encode())) + 1) % n_bits
+            bitmaps |= 1 << number * n_bits + places[gram]
+    return bitmaps.to_bytes(len(_GRAM_LENGTHS) * n_bits // 8, "little")
 
 
-def lay_out_tiles(
-    wanted: DataFrame, listed: DataFrame, threshold: float, block_titles: int
-) -> tuple[DataFrame, DataFrame]:
-    """Copy both sides into tiles, each with about ``block_titles`` of either side at most."""
-    stretch, length = (2 - threshold) / threshold + 1e-9, F.length("expected")
-    reach = F.sequence(_band(length / stretch), _band(length * stretch))
-    wanted = wanted.withColumn("band", F.explode(reach))
-    listed = listed.withColumn("band", _band(F.length("actual")))
+def common_subsequence(one: str, other: str) -> int:
+    """Return the length of the longest common subsequence, by Hyyrö's bit-parallel method."""
+    places: dict[str, int] = {}
+    for at, character in enumerate(one):
+        places[character] = places.get(character, 0) | 1 << at
+    unused = everything = (1 << len(one)) - 1
+    for character in other:
+        matched = unused & places.get(character, 0)
+        unused = (unused + matched | unused - matched) & everything
+    return len(one) - unused.bit_count()
 
-    pieces = F.ceil(F.count("*") / block_titles)
-    sizes = side_by_side(
-        wanted.groupBy("band").agg(pieces.alias("batch_count")),
-        listed.groupBy("band").agg(pieces.alias("block_count")),
-        by=["band"],
-    )
-    # Bands widen geometrically, so there are fewer than 200 of them.
-    sizes = F.broadcast(materialize(sizes.dropna()))
-
-    def spread(side: DataFrame, title: str, own: str, other: str) -> DataFrame:
-        return side.join(sizes, "band").select(
-            *side.columns,
-            F.pmod(F.xxhash64(title), F.col(f"{own}_count")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other),
-        )
-
-    return spread(wanted, "expected", "batch", "block"), spread(listed, "actual", "block", "batch")
-
-
-def _grams(title: str, length: int) -> Iterator[tuple[str, int]]:
-    """Yield the grams of a padded title, each with the number of its occurrence."""
-    padded = "^" * (length - 1) + title + "$" * (length - 1)
-    counts = Counter(padded[at : at + length] for at in range(len(title) + length - 1))
-    return ((gram, occurrence) for gram, count in counts.items() for occurrence in range(count))
 
-
-class GramIndex:
-    """One block of titles, in the order in which they win ties. ``scored`` counts exact ratios."""
+class TitleBlock:
+    """One block of titles, in the order in which they win ties. ``scored`` counts those looked at."""
 
     def __init__(self, titles: Sequence[str]):
-        postings = defaultdict(list)
-        for row, title in enumerate(titles):
-            for length in _GRAM_LENGTHS:
-                for gram in _grams(title, length):
-                    postings[gram].append(row)
-        self._postings = {gram: np.array(rows) for gram, rows in postings.items()}
-        self._titles, self._lengths = titles, np.array([len(title) for title in titles])
+        self._titles, self._lengths = titles, np.array([len(title) for title in titles], np.int64)
+        wanted_bits = _BITS_PER_CHARACTER * int(self._lengths.sum()) // max(len(titles), 1)
+        self._n_bits = 1 << max(wanted_bits.bit_length(), 8)
+        self._bitmaps = self._as_words(titles)
         self.scored = 0
 
+    def _as_words(self, titles: Sequence[str]) -> np.ndarray:
+        words = np.frombuffer(b"".join(_bitmaps(title, self._n_bits) for title in titles), np.uint64)
+        return words.reshape(len(titles), len(_GRAM_LENGTHS), self._n_bits // 64).T.copy()
+
     def _ratio_bounds(self, title: str) -> np.ndarray:
-        """Bound each ratio. Every unmatched character breaks at most ``q - 1`` common grams."""
-        both, matched = self._lengths + len(title), np.minimum(self._lengths, len(title))
-        for q in _GRAM_LENGTHS:
-            lists = [self._postings[gram] for gram in _grams(title, q) if gram in self._postings]
-            shared = np.bincount(np.concatenate(lists), minlength=len(both)) if lists else 0
-            matched = np.minimum(matched, (shared + (q - 1) * (both - 1)) // (2 * q - 1))
-        return 2 * matched / both
+        """Bound each ratio. An unmatched character makes ``2q - 1`` grams of length ``q`` differ."""
+        differing = np.bitwise_count(self._bitmaps ^ self._as_words([title])).sum(0, np.int32)
+        unmatched = (differing / (2 * np.array(_GRAM_LENGTHS)[:, None] - 1)).max(axis=0)
+        both, shorter = self._lengths + len(title), np.minimum(self._lengths, len(title))
+        return 2 * np.minimum(shorter, np.floor((both - unmatched) / 2)) / both
 
     def best(self, title: str, threshold: float) -> tuple[int, float] | None:
         """Return the row and the ratio of the best title that reaches ``threshold``, if any."""
         bounds = self._ratio_bounds(title)
         rows = np.flatnonzero(bounds >= threshold)
-        best_ratio, best_row = threshold, len(self._titles)
+        best = threshold, -len(self._titles)
         for row in rows[np.argsort(-bounds[rows], kind="stable")].tolist():
-            if (bounds[row], -row) < (best_ratio, -best_row):
+            if (bounds[row], -row) < best:
                 break
             self.scored += 1
-            ratio = SequenceMatcher(a=title, b=self._titles[row], autojunk=False).ratio()
-            if (ratio, -row) > (best_ratio, -best_row):
-                best_ratio, best_row = ratio, row
-        return (best_row, best_ratio) if best_row < len(self._titles) else None
+            other = self._titles[row]
+            if (2 * common_subsequence(title, other) / (len(title) + len(other)), -row) > best:
+                best = max(best, (SequenceMatcher(a=title, b=other, autojunk=False).ratio(), -row))
+        return (-best[1], best[0]) if -best[1] < len(self._titles) else None
+
+
+def _tile_matches(rows: Iterable[tuple], threshold: float) -> Iterator[tuple]:
+    """Hold each tile's listed titles, which come first, and stream its wanted titles past them."""
+    for _, tile in groupby(rows, key=lambda row: row[: len(TILE)]):
+        listed, block = [], None
+        for *_, expected, actual, match_id in tile:
+            if expected is None:
+                listed.append((actual, match_id))
+                continue
+            block = block or TitleBlock([title for title, _ in listed])
+            if match := block.best(expected, threshold):
+                yield expected, *listed[match[0]], match[1]
 
 
 def _search_tiles(wanted: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
-    def search(asking: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.select(["actual", "match_id"]).sort_by("match_id")
-        index, titles = GramIndex(block["actual"].to_pylist()), asking["expected"].to_pylist()
-        found = {title: match for title in titles if (match := index.best(title, threshold))}
-        return (
-            block.take(pa.array([row for row, _ in found.values()], pa.int64()))
-            .append_column("expected", pa.array(list(found), pa.string()))
-            .append_column("ratio", pa.array([ratio for _, ratio in found.values()], pa.float64()))
-        )
-
-    share_package(wanted.sparkSession)
-    tasks = shuffle_partitions(wanted.sparkSession)
-    asking, blocks = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (wanted, listed))
-    return asking.cogroup(blocks).applyInArrow(search, _MATCH)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        matches = _tile_matches(rows, threshold)
+        while some := list(islice(matches, _MATCHES_PER_BATCH)):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], list(_MATCH))
+
+    rows = union_all([wanted, listed]).select(*TILE, "expected", "actual", "match_id")
+    tiles = rows.repartition(shuffle_partitions(wanted.sparkSession), *TILE)
+    in_order = tiles.sortWithinPartitions(*TILE, F.col("expected").isNotNull(), "match_id")
+    return in_order.mapInArrow(search, ", ".join(map(" ".join, _MATCH.items())))
