@@ -104,9 +104,10 @@ def test_appends_follow_the_plain_files_and_leave_them_alone(spark, tmp_path):
         page(2, reviews=[{"n": 3}], app_id=550),
         page(1, reviews=[{"好": "👍"}, None], app_id=550),
     ]
-    append_pages(table(spark, "review_pages", [*later, page(3, body="<html>", app_id=9)]), raw)
-    append_pages(table(spark, "review_pages", [page(4, reviews=0)]), raw)
-    append_pages(table(spark, "review_pages", [page(0, reviews=[{"n": 4}], app_id=550)]), raw)
+    batches = [*later, page(3, body="<html>", app_id=9)], [page(4, reviews=0)], []
+    batches += ([page(0, reviews=[{"n": 4}], app_id=550)],)
+    counts = [append_pages(table(spark, "review_pages", batch), raw) for batch in batches]
+    assert counts == [3, 0, 0, 1]
 
     lines = ['{"n": 1}', "", '{"review": "a\u2028b"}', '{"torn": "mid', '{"好":"👍"}', "null"]
     lines += ['{"n":3}', '{"n":4}']

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.functions.scope import Scope
-from thumbscope.operators.joins import prune_if_small
+from thumbscope.operators.joins import prune
 from thumbscope.operators.summaries import side_by_side
 from thumbscope.plans import identity, progress
 from thumbscope.plans.identity import MATCH_THRESHOLD
@@ -77,29 +77,25 @@ def run_fetch(
     verdicts, answers = run_together(
         raw.spark,
         lambda: identity.guard(work.where("needs_guard"), landed.responses, threshold),
-        lambda: materialize(cursor_answers(prune_if_small(landed.pages, work, "app_id"), scope)),
+        lambda: materialize(cursor_answers(prune(landed.pages, work, "app_id"), scope)),
     )
-    records = progress.opening_records(identity.verdict_per_game(verdicts), _now())
+    records = progress.opening_records(identity.verdict_per_game(verdicts), now())
     opened = materialize(progress.replace_records(manifest, records))
 
     def open_games() -> None:
-        verified = identity.verified_games(verdicts)
-        raw.write_docs(progress.metadata_documents(verified, landed.responses, answers))
+        listings = identity.verified_listings(identity.verified_games(verdicts), landed.responses)
+        raw.write_docs(progress.metadata_documents(listings, answers))
         raw.save_manifest(opened)
 
     def walk_pages() -> DataFrame:
         starts = materialize(progress.walk_starts(opened, landed.catalog))
         return materialize(walk_to_cap(answers, starts, cap))
 
-    def taken_lines(steps: DataFrame) -> DataFrame:
-        return with_review_lines(with_bodies(steps, landed.pages), scope, at_most="n_taken")
-
     _, walk = run_together(raw.spark, open_games, walk_pages)
-    giving = walk.where("n_taken > 0").select("page_id", "app_id", "step_no", "n_taken")
-    raw.append_batches(giving, "step_no", taken_lines)
+    log.info("appended %d reviews", append_taken(walk, landed.pages, raw, scope))
     if on_reviews_stored is not None:
         on_reviews_stored()
-    saved = raw.save_manifest(progress.record_walk(opened, walk, _now()))
+    saved = raw.save_manifest(progress.record_walk(opened, walk, now()))
 
     counts = {row.status: row.n_games for row in progress.status_counts(saved).collect()}
     log.info("fetch finished with a cap of %d; games per status: %s", cap, counts)
@@ -114,7 +110,8 @@ def _all_documents(landed: Landed, threshold: float) -> DataFrame:
         lambda: landed.verified_games(threshold),
         lambda: materialize(cursor_answers(first_pages)),
     )
-    return progress.metadata_documents(verified, landed.responses, answers)
+    listings = identity.verified_listings(verified, landed.responses)
+    return progress.metadata_documents(listings, answers)
 
 
 def store_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRESHOLD) -> None:
@@ -157,14 +154,25 @@ def repair_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRE
     return outcomes
 
 
-def append_pages(pages: DataFrame, raw: RawStore) -> None:
-    """Append every review of every readable page to its game's file, with no guard or stop rule."""
-    raw.append_batches(
+def append_taken(walk: DataFrame, pages: DataFrame, raw: RawStore, scope: Scope = Scope()) -> int:
+    """Append the reviews that a materialized walk takes of ``pages``, and return their number."""
+
+    def taken_lines(steps: DataFrame) -> DataFrame:
+        return with_review_lines(with_bodies(steps, pages), scope, at_most="n_taken")
+
+    giving = walk.where("n_taken > 0").select("page_id", "app_id", "step_no", "n_taken")
+    return raw.append_batches(giving, "step_no", taken_lines)
+
+
+def append_pages(pages: DataFrame, raw: RawStore) -> int:
+    """Append every review of every readable page, with no guard or stop rule; return how many."""
+    return raw.append_batches(
         pages.select("app_id", "page_id"),
         "page_id",
         lambda batches: with_review_lines(with_bodies(batches, pages)),
     )
 
 
-def _now() -> str:
+def now() -> str:
+    """Return the present moment as the manifest writes it."""
     return datetime.now(UTC).isoformat()

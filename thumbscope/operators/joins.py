@@ -3,7 +3,8 @@
 A dimension is broadcast only after its size has been measured against the session's
 ``spark.sql.autoBroadcastJoinThreshold``. If it is too large, the part that the facts refer to may
 still fit, as it does for a small batch. Beyond that, the heaviest keys of the facts are split into
-slices and only their dimension rows are replicated.
+slices and only their dimension rows are replicated. Where a join is there to pick out some of the
+rows, a Bloom filter of bounded size drops the others before they are shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thumbscope.functions.rates import total
+from thumbscope.operators.bloom import BloomFilter
 from thumbscope.runtime import materialize, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
@@ -103,6 +105,10 @@ class Lookup:
         self._keys = [on] if isinstance(on, str) else list(on)
         self._is_small = fits_broadcast(dimension)
 
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter(self._dimension.select(*self._keys))
+
     def join(
         self, facts: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
     ) -> DataFrame:
@@ -122,7 +128,8 @@ class Lookup:
             if fits_broadcast(dimension):
                 return facts.join(F.broadcast(dimension), self._keys, how)
         hot = _HotKeys(key_sizes, self._keys)
-        return hot.join(hot.slice(facts), dimension, how)
+        likely = self._filter.keep(facts) if how == "left_semi" else facts
+        return hot.join(hot.slice(likely), dimension, how)
 
 
 def lookup(
@@ -137,24 +144,41 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def prune_if_small(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key is not ``wanted``, but only if that takes no shuffle.
+def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, all or nearly all rows whose key is not in the stored ``wanted``.
 
     This spares costly work on wide rows that a later, exact join would discard anyway.
     """
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return BloomFilter(keys).keep(rows)
+
 
+def join_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join wide ``rows`` to a stored table on a unique key, shuffling hardly any that it lacks."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key)
+    return prune(rows, wanted, key).join(wanted.hint("merge"), key)
 
-def without_known_keys(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of a materialized ``batch`` whose unique ``key`` is not in ``history``.
 
-    A small batch sends its keys to the history, which is then scanned but never shuffled. The
-    keys found there are a subset of the measured ones, so they can be broadcast back.
+def without_known_keys(
+    batch: DataFrame, history: DataFrame, key: str, buckets: int | None = None
+) -> DataFrame:
+    """Keep the rows of ``batch`` whose unique ``key`` is not in ``history``, which stays in place.
+
+    A small batch sends its keys to the history. The keys found there are a subset of the measured
+    ones, so they can be broadcast back. A large batch is shuffled into the history's ``buckets``;
+    only a history that has none is shuffled too.
     """
     known, offered = history.select(key), batch.select(key)
     if fits_broadcast(offered):
         known = F.broadcast(known.join(F.broadcast(offered), key, "left_semi").distinct())
+    elif buckets is not None:
+        # The optimizer would move an anti-join below the repartitioning, and shuffle both sides.
+        marked = known.withColumn("_is_known", F.lit(True)).hint("merge")
+        paired = batch.repartition(buckets, key).join(marked, key, "left")
+        return paired.where("_is_known is null").select(*batch.columns)
     return batch.join(known, key, "left_anti").select(*batch.columns)
 
 

@@ -24,7 +24,7 @@ from thumbscope.functions.json_fields import (
     with_json_object,
 )
 from thumbscope.functions.titles import is_edition, normalize_title, title_ratio
-from thumbscope.operators.joins import broadcast_if_small, lookup
+from thumbscope.operators.joins import join_wanted, lookup
 from thumbscope.operators.selection import first_per_key, last_per_key
 from thumbscope.operators.title_search import best_matches
 from thumbscope.runtime import materialize
@@ -175,10 +175,8 @@ def verdict_per_game(verdicts: DataFrame) -> DataFrame:
 
 def verified_listings(verified: DataFrame, responses: DataFrame) -> DataFrame:
     """Return the ``listing`` of each verified game. Other games' listings are never kept."""
-    chosen = broadcast_if_small(verified.select("response_id"))
-    return unwrap_details(responses.join(chosen, "response_id", "left_semi")).select(
-        "app_id", "listing"
-    )
+    chosen = join_wanted(responses, verified.select("response_id"), "response_id")
+    return unwrap_details(chosen).select("app_id", "listing")
 
 
 def admit_verified(rows: DataFrame, verified: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from thumbscope.functions.json_fields import (
 )
 from thumbscope.functions.scope import Scope
 from thumbscope.operators.chains import follow_chains
-from thumbscope.operators.joins import broadcast_if_small, lookup
+from thumbscope.operators.joins import join_wanted, lookup
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import first_per_key, top_per_group
 from thumbscope.plans.cleaning import GAME_FIELDS, REVIEW_FIELDS
@@ -269,4 +269,4 @@ def walk_to_cap(
 
 def with_bodies(steps: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``body`` of each page of a materialized table of ``page_id``."""
-    return pages.select("page_id", "body").join(broadcast_if_small(steps), "page_id")
+    return join_wanted(pages.select("page_id", "body"), steps, "page_id")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.operators.joins import lookup
-from thumbscope.plans.identity import verified_listings
 from thumbscope.plans.pages import (
     FIRST_CURSOR,
     cursor_answers,
@@ -150,10 +149,10 @@ def status_counts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def metadata_documents(verified: DataFrame, responses: DataFrame, answers: DataFrame) -> DataFrame:
+def metadata_documents(listings: DataFrame, answers: DataFrame) -> DataFrame:
     """Pair each verified game's whole listing with its first page's totals in a JSON ``body``."""
     summaries = answers.where("query_summary is not null").select("app_id", "query_summary")
-    halves = verified_listings(verified, responses).join(summaries, "app_id")
+    halves = listings.join(summaries, "app_id")
     body = F.concat(
         F.lit('{"app_id":'),
         F.col("app_id").cast("string"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from thumbscope.sources.raw import RawStore, app_id_of_file, with_line_numbers
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalog as a JSON document and read its entries back in file order."""
@@ -144,20 +147,19 @@ def append_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, landed_pages = read_tables(spark, data_dir, "review_lines", "review_pages")
     raw = RawStore(spark, new_run_folder(spark, "append"))
     raw.append_lines(lines)
-    before = cleaning.review_records(raw.review_lines())
-    append_pages(landed_pages, raw)
-    after = cleaning.review_records(raw.review_lines(), ["review"])
+    before = cleaning.inspect_lines(raw.review_lines())
+    log.info("appended %d reviews", append_pages(landed_pages, raw))
+    after = cleaning.inspect_lines(raw.review_lines(), ["review"])
 
-    sent = pages.outline_pages(landed_pages)
+    records, chars = F.count_if(~F.col("is_corrupt")), F.sum(review_length()).alias("review_chars")
     counts = side_by_side(
-        before.groupBy("app_id").agg(F.count("*").alias("n_before")),
-        sent.groupBy("app_id").agg(F.sum("n_reviews").alias("n_appended")),
-        after.groupBy("app_id").agg(
-            F.count("*").alias("n_after"), F.sum(review_length()).alias("review_chars")
-        ),
+        before.groupBy("app_id").agg(F.count("*").alias("old_lines"), records.alias("n_before")),
+        after.groupBy("app_id").agg(F.count("*").alias("lines"), records.alias("n_after"), chars),
         by=["app_id"],
+    ).fillna(0, subset=["old_lines", "n_before"])
+    return counts.where("n_after > 0").selectExpr(
+        "app_id", "n_before", "lines - old_lines as n_appended", "n_after", "review_chars"
     )
-    return counts.where("n_after > 0").fillna(0, subset=["n_before", "n_appended"])
 
 
 def assemble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

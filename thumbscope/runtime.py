@@ -17,7 +17,8 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from thumbscope.sources.files import Folder
 
@@ -154,6 +155,16 @@ def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
         yield stage
 
 
+def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """Return ``frame``, and a function that tells its rows once an action has run on it.
+
+    The action counts on its way, so there is no second pass. Call this after the last shuffle,
+    where a task that has to run again is still counted once.
+    """
+    observation = Observation()
+    return frame.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order.
 

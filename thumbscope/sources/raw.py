@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import last_per_key
 from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import materialize, settings, shuffle_partitions
+from thumbscope.runtime import counting, materialize, settings, shuffle_partitions
 from thumbscope.schemas import MANIFEST, ddl
 from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
@@ -33,6 +33,8 @@ from thumbscope.sources.tables import empty_table
 REVIEW_SUFFIX = "_reviews.jsonl"
 METADATA_SUFFIX = "_metadata.json"
 PLAIN_MANIFEST = "fetch_manifest.json"
+# After this many updates the manifest is saved whole again, so that reading it stays cheap.
+UPDATES_PER_SAVE = 64
 
 _REVIEW_FILE = r"^[0-9]+_reviews\.jsonl\z"
 # Spark names a part part-<task>-<job>.c<file of that task>.txt.
@@ -108,7 +110,11 @@ class RawStore:
 
     def manifest(self) -> DataFrame:
         """Read the saved progress, one row per game; empty before the first fetch."""
-        saved = self._runs("manifests").folders("manifest")
+        store = self._runs("manifests")
+        saved = store.folders("manifest")
+        if len(saved) > 1:
+            versions = store.read("manifest", with_run=True)
+            return last_per_key(versions, ["app_id"], ["run"]).drop("run")
         if saved:
             return self.spark.read.schema(ddl(MANIFEST)).parquet(*saved)
         if not self._root.exists(PLAIN_MANIFEST):
@@ -122,16 +128,22 @@ class RawStore:
         """Replace the manifest, whole or not at all, and return it as saved."""
         return self._runs("manifests").write({"manifest": manifest.select(*MANIFEST)})["manifest"]
 
-    def append_lines(self, lines: DataFrame) -> None:
-        """Append each ``line`` to its ``file_name``, in the order of ``line_id``."""
+    def update_manifest(self, records: DataFrame) -> None:
+        """Replace or add some games' records, all or none, without rewriting the others."""
+        store = self._runs("manifests")
+        if not 0 < len(store.folders("manifest")) <= UPDATES_PER_SAVE:
+            store.write({"manifest": self.manifest()})
+        store.write(append={"manifest": records.select(*MANIFEST)})
+
+    def append_lines(self, lines: DataFrame) -> int:
+        """Append each ``line`` to its ``file_name``, by ``line_id``; return the lines written."""
         order = ["file_name", "line_id"]
-        spread = lines.repartitionByRange(shuffle_partitions(self.spark), *order)
-        self._add("review_files", spread.sortWithinPartitions(*order).select("file_name", "line"))
+        return self._append(lines.repartitionByRange(shuffle_partitions(self.spark), *order), order)
 
     def append_batches(
         self, batches: DataFrame, order: str, with_lines: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Append to each game's file the lines of its ``batches``, taking the batches in ``order``.
+    ) -> int:
+        """Append each game's ``batches`` to its file, in ``order``; return the lines written.
 
         ``batches`` is a narrow table, on which the parts are laid out. Only then ``with_lines``
         adds each batch's array ``lines``, so the text behind them is read once.
@@ -143,8 +155,12 @@ class RawStore:
         lines = filled.repartitionById(tasks, "part").select(
             "file_name", order, F.posexplode("lines").alias("place", "line")
         )
-        in_order = lines.sortWithinPartitions("file_name", order, "place")
-        self._add("review_files", in_order.select("file_name", "line"))
+        return self._append(lines, ["file_name", order, "place"])
+
+    def _append(self, placed: DataFrame, order: list[str]) -> int:
+        lines, written = counting(placed)
+        self._add("review_files", lines.sortWithinPartitions(*order).select("file_name", "line"))
+        return written()
 
     def write_docs(self, docs: DataFrame) -> None:
         """Write each ``body`` as the document ``file_name``, superseding any earlier one."""
