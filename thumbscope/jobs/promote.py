@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Row
 from thumbscope.plans.cleaning import clean_games, clean_reviews
 from thumbscope.plans.contract import breaches_by_column, contract_findings
 from thumbscope.plans.pages import SAMPLE_CAP
-from thumbscope.runtime import run_together
+from thumbscope.runtime import run_together, staging
 from thumbscope.sources.store import TableStore
-from thumbscope.sources.tables import Processed
+from thumbscope.sources.tables import Processed, review_ids, write_processed
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +69,12 @@ class Gate:
     as_of: datetime | None = None
     table_names: tuple[str, str] = Processed._fields
 
-    def check(self, offer: Processed) -> ContractResult:
-        """Run every check and store all findings; a hard failure raises ContractViolation."""
-        findings = contract_findings(*offer, self.cap, self.as_of, self.table_names)
+    def check(self, offer: Processed, ids: DataFrame | None = None) -> ContractResult:
+        """Run every check and store all findings; a hard failure raises ContractViolation.
+
+        ``ids`` is the index of the offered reviews, if they have one.
+        """
+        findings = contract_findings(*offer, self.cap, self.as_of, self.table_names, ids)
         stored = self.audit.write({"contract_findings": findings})["contract_findings"]
         result = ContractResult(breaches_by_column(stored).collect())
         log.info("data contract: %s", result)
@@ -83,23 +86,26 @@ class Gate:
 def promote(offer: Processed, processed: TableStore, gate: Gate) -> ContractResult:
     """Publish the offered tables unless they break a hard rule; warnings do not block.
 
-    The tables are computed once, into a run that readers cannot see yet, and checked there. So
+    The tables are written once, into a run that readers cannot see yet, and checked there. So
     the rows that are published are the very rows that were checked. A refused run is removed.
     """
     with processed.new_run() as run:
-        return gate.check(Processed(**run.write(offer._asdict())))
+        written = write_processed(run, offer)
+        return gate.check(written, review_ids(run).keys)
 
 
 def run_clean(
     lines: DataFrame, docs: DataFrame, processed: TableStore, gate: Gate
 ) -> ContractResult:
-    """Clean raw lines and documents, quarantine the unreadable ones with the audit, and promote."""
-    reviews, games = clean_reviews(lines), clean_games(docs)
-    quarantine = {"unreadable_lines": reviews.unreadable, "unreadable_docs": games.unreadable}
-    with processed.new_run() as run:
-        written, _ = run_together(
-            lines.sparkSession,
-            lambda: run.write({"reviews": reviews.table, "games": games.table}),
-            lambda: gate.audit.write(quarantine),
+    """Clean raw lines and documents, quarantine the unreadable ones with the audit, and promote.
+
+    Every raw file is read and parsed once.
+    """
+    spark = lines.sparkSession
+    with staging(spark, "clean") as stage:
+        reviews, games = run_together(
+            spark, lambda: clean_reviews(lines, stage), lambda: clean_games(docs)
         )
-        return gate.check(Processed(**written))
+        unreadable = {"unreadable_lines": reviews.unreadable, "unreadable_docs": games.unreadable}
+        gate.audit.write(unreadable)
+        return promote(Processed(reviews.table, games.table), processed, gate)

@@ -1,7 +1,8 @@
 """Bringing the published tables up to date from later deliveries. All jobs are idempotent.
 
-Published reviews are neither changed nor rewritten: a refresh only adds the new ones. Rejected rows
-are appended to ``rejected_reviews`` and ``rejected_games``, with a ``reason``.
+Published reviews are neither changed, rewritten nor shuffled: a refresh finds the new ones in the
+bucketed index of ids, and only adds those. Rejected rows are appended to ``rejected_reviews`` and
+``rejected_games``, with a ``reason``.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from thumbscope.operators.selection import first_per_key, last_per_key
 from thumbscope.plans.contract import RowChecker
 from thumbscope.runtime import materialize
 from thumbscope.schemas import GAMES, REVIEWS
+from thumbscope.sources.layout import KeyIndex
 from thumbscope.sources.store import TableStore
-from thumbscope.sources.tables import Processed, read_processed
+from thumbscope.sources.tables import REVIEW_KEY, Processed, add_reviews, read_processed, review_ids
 
 
 class ReviewChanges(NamedTuple):
@@ -36,13 +38,13 @@ class GameChanges(NamedTuple):
     rejected: DataFrame
 
 
-def review_changes(deliveries: DataFrame, current: Processed) -> ReviewChanges:
-    """Sort deliveries, which are read once, against the current tables."""
-    checked = materialize(RowChecker(current.games).flag(deliveries))
+def review_changes(deliveries: DataFrame, games: DataFrame, published: KeyIndex) -> ReviewChanges:
+    """Sort deliveries, which are read once, against the games and the ``published`` review ids."""
+    checked = materialize(RowChecker(games).flag(deliveries))
     admitted = checked.where("reason is null").select("delivery_id", *REVIEWS)
-    unknown = without_known_keys(admitted, current.reviews, "recommendationid")
+    firsts = first_per_key(admitted, [REVIEW_KEY], ["delivery_id"]).select(*REVIEWS)
     return ReviewChanges(
-        first_per_key(unknown, ["recommendationid"], ["delivery_id"]).select(*REVIEWS),
+        materialize(without_known_keys(firsts, published.keys, REVIEW_KEY, published.buckets)),
         checked.where("reason is not null").select(*deliveries.columns, "reason"),
     )
 
@@ -61,8 +63,11 @@ def game_changes(snapshots: DataFrame, current: DataFrame) -> GameChanges:
 
 def merge_reviews(deliveries: DataFrame, processed: TableStore) -> None:
     """Add the new reviews of known games to the published table."""
-    changes = review_changes(deliveries, read_processed(processed))
-    processed.write(append={"reviews": changes.new, "rejected_reviews": changes.rejected})
+    published = review_ids(processed)
+    changes = review_changes(deliveries, processed.read("games"), published)
+    with processed.new_run() as run:
+        add_reviews(run, changes.new, published)
+        run.write(append={"rejected_reviews": changes.rejected})
 
 
 def upsert_games(snapshots: DataFrame, processed: TableStore) -> None:
@@ -82,12 +87,13 @@ def run_refresh(
     Reviews are admitted against the refreshed games, so those of new games get in. The rejected
     rows go to the gate's audit store, where they stay even if the refreshed pair is refused.
     """
-    current = read_processed(processed)
+    current, published = read_processed(processed), review_ids(processed)
     with processed.new_run() as run:
         games = game_changes(snapshots, current.games)
         refreshed = run.write({"games": games.refreshed, "game_changes": games.outcomes})["games"]
-        reviews = review_changes(deliveries, Processed(current.reviews, refreshed))
-        added = run.write(append={"reviews": reviews.new})["reviews"]
+        reviews = review_changes(deliveries, refreshed, published)
+        added = add_reviews(run, reviews.new, published)
         rejected = {"rejected_games": games.rejected, "rejected_reviews": reviews.rejected}
         gate.audit.write(append=rejected)
-        return gate.check(Processed(current.reviews.unionByName(added), refreshed))
+        ids = published.keys.union(review_ids(run).keys)
+        return gate.check(Processed(current.reviews.unionByName(added), refreshed), ids)

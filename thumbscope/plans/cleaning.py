@@ -22,10 +22,10 @@ from thumbscope.functions.json_fields import (
     Field,
     Kind,
     is_blank,
-    is_json_object,
     with_json_fields,
 )
 from thumbscope.operators.selection import first_per_key
+from thumbscope.runtime import Stage, materialize
 from thumbscope.schemas import AUTHOR_COLUMNS, GAMES, REVIEWS
 from thumbscope.sources.raw import app_id_of_file, is_metadata_file, is_review_file
 
@@ -119,17 +119,24 @@ class Cleaned(NamedTuple):
     unreadable: DataFrame
 
 
-def clean_reviews(lines: DataFrame) -> Cleaned:
+def clean_reviews(lines: DataFrame, stage: Stage = materialize) -> Cleaned:
     """Build the flat, typed review table, with the first stored copy of each review.
 
     The fetch may store a batch twice. Keeping the first copy, by file name and then by line, makes
-    such replays harmless.
+    such replays harmless. The lines are parsed once: a corrupt one passes the same aggregation,
+    under a key of its own, and both results are cut from the one table that ``stage`` stores.
     """
-    arrival = ["file_name", "line_id"]
-    copies = review_records(lines, REVIEW_FIELDS).select(*REVIEWS, *arrival)
+    arrival, is_corrupt = ["file_name", "line_id"], F.col("is_corrupt")
+    copies = inspect_lines(lines, REVIEW_FIELDS).select(
+        *REVIEWS,
+        *arrival,
+        F.when(is_corrupt, F.struct(*arrival)).alias("corrupt_at"),
+        F.when(is_corrupt, F.col("line")).alias("line"),
+    )
+    firsts = stage(first_per_key(copies, ["recommendationid", "corrupt_at"], arrival).drop(*arrival))
     return Cleaned(
-        first_per_key(copies, ["recommendationid"], arrival).select(*REVIEWS),
-        inspect_lines(lines).where("is_corrupt").select(*arrival, "line"),
+        firsts.where("line is null").select(*REVIEWS),
+        firsts.where("line is not null").select("corrupt_at.*", "line"),
     )
 
 
@@ -139,7 +146,8 @@ def inspect_docs(docs: DataFrame) -> DataFrame:
 
 
 def clean_games(docs: DataFrame) -> Cleaned:
-    """Build the typed games table, with one row per readable metadata document."""
-    unreadable = docs.where(is_metadata_file() & ~is_json_object(F.col("body")))
-    games = inspect_docs(docs).where("is_readable").select(*GAMES)
-    return Cleaned(games, unreadable.select("file_name", "body"))
+    """Build the typed games table, with one row per readable document, parsing each just once."""
+    unreadable_body = F.when(~F.col("is_readable"), F.col("body"))
+    parsed = materialize(inspect_docs(docs).withColumn("body", unreadable_body))
+    games = parsed.where("is_readable").select(*GAMES)
+    return Cleaned(games, parsed.where("not is_readable").select("file_name", "body"))

@@ -219,11 +219,13 @@ def contract_findings(
     cap: int = SAMPLE_CAP,
     as_of: datetime | None = None,
     table_names: tuple[str, str] = ("reviews", "games"),
+    review_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Run every rule as one job, and list all that is wrong.
 
     There is one row per broken ``rule_name``, ``table_name``, ``column_name`` and failing
     ``key_value`` or ``bad_value``, with its ``severity`` and the rows at fault, ``n_failed``.
+    Given the reviews' bucketed ``review_ids``, repeated ids are found without a shuffle.
     """
     future = F.when(_is_future(reviews, as_of), _finding("future", "timestamp_created"))
     game_id = _column(games, "app_id", "bigint")
@@ -231,13 +233,14 @@ def contract_findings(
     orphan = _finding("orphans", "app_id", F.col("app_id"))
     parts = [(table_names[0], _listed(orphan_games(reviews, games), orphan, "n_reviews"))]
     whole = [(table_names[0], F.when(F.col("over_ceiling"), _finding("ceiling", None)))]
-    for name, table, rules, extra, size in (
-        (table_names[0], reviews, REVIEW_RULES, future, "review_rows"),
-        (table_names[1], games, GAME_RULES, totals, "game_rows"),
+    review_ids = reviews if review_ids is None else review_ids
+    for name, table, keys, rules, extra, size in (
+        (table_names[0], reviews, review_ids, REVIEW_RULES, future, "review_rows"),
+        (table_names[1], games, games, GAME_RULES, totals, "game_rows"),
     ):
         repeat = _finding("unique", rules.key, F.col("key_value"))
         parts.append((name, _row_findings(table, rules, extra)))
-        parts.append((name, _listed(repeated_keys(table, rules), repeat, "n_rows")))
+        parts.append((name, _listed(repeated_keys(keys, rules), repeat, "n_rows")))
         whole.append((name, F.when(F.col(size) == 0, _finding("empty", None))))
         whole += [(name, _finding("required", c)) for c in rules.required if c not in table.columns]
 

@@ -23,6 +23,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Tell whether the folder has an entry ``name`` or, without one, whether it exists."""
         return self._fs.exists(self._child(name))

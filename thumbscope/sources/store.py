@@ -47,6 +47,11 @@ class Run:
         writes = (partial(write_one, *table) for table in places.values())
         return dict(zip(places, run_together(self.spark, *writes)))
 
+    def folders(self, name: str) -> list[str]:
+        """Return the folders of a table that this run has written."""
+        places = Folder(self.spark, self.path).glob(f"{{{name},{name}{ADDED}}}")
+        return [f"{self.path}/{place}" for (place,) in places]
+
 
 class TableStore:
     """The runs under ``root`` that were complete when it was first read, and its own since."""

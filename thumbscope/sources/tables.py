@@ -1,13 +1,24 @@
-"""Parquet tables: the landed inputs, and the published pair of reviews and games."""
+"""Parquet tables: the landed inputs, and the published pair of reviews and games.
+
+Published reviews are clustered by game and time, and their ids have a bucketed index.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thumbscope.runtime import run_together
 from thumbscope.schemas import GAMES, REVIEWS, TABLES, ddl
-from thumbscope.sources.store import TableStore
+from thumbscope.sources import layout
+from thumbscope.sources.layout import KeyIndex
+from thumbscope.sources.store import ADDED, Run, TableStore
+
+REVIEW_KEY = "recommendationid"
+REVIEW_ORDER = ("app_id", "timestamp_created", REVIEW_KEY)
 
 
 class Processed(NamedTuple):
@@ -38,14 +49,55 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"select {', '.join(columns)} limit 0")
 
 
+def _write_reviews(run: Run, place: str, reviews: DataFrame, buckets: int | None) -> DataFrame:
+    """Lay reviews out as far as their columns allow; reporting missing ones is the gate's task."""
+    folder, order = f"{run.path}/{place}", [c for c in REVIEW_ORDER if c in reviews.columns]
+    n_rows = layout.write_clustered(reviews, folder, order)
+    written = run.spark.read.schema(reviews.schema).parquet(folder)
+    ids = F.col(REVIEW_KEY) if REVIEW_KEY in order else F.lit(None)
+    keys = written.select(ids.cast("string").alias(REVIEW_KEY)).dropna()
+    layout.write_key_index(keys, folder, buckets or layout.buckets_for(n_rows))
+    return written
+
+
+def write_processed(run: Run, tables: Processed) -> Processed:
+    """Write a new version of both tables into a run, and return them as written."""
+    return Processed(
+        *run_together(
+            run.spark,
+            lambda: _write_reviews(run, "reviews", tables.reviews, None),
+            lambda: run.write({"games": tables.games})["games"],
+        )
+    )
+
+
+def add_reviews(run: Run, reviews: DataFrame, published: KeyIndex) -> DataFrame:
+    """Write reviews that a run adds to the ``published`` ones, and return them as written."""
+    return _write_reviews(run, f"reviews{ADDED}", reviews, published.buckets)
+
+
+def review_ids(source: TableStore | Run) -> KeyIndex:
+    """Read the non-null ids of a store's reviews, or of those that a run has written."""
+    return layout.read_key_index(source.spark, source.folders("reviews"), REVIEW_KEY)
+
+
 def publish(store: TableStore, reviews: DataFrame, games: DataFrame) -> None:
     """Replace both processed tables in one run."""
-    store.write({"reviews": reviews, "games": games})
+    with store.new_run() as run:
+        write_processed(run, Processed(reviews, games))
+
+
+def compact(store: TableStore) -> None:
+    """Publish the tables anew, so that the reviews of many refreshes are laid out as one again."""
+    publish(store, *read_processed(store))
 
 
-def read_processed(store: TableStore) -> Processed:
-    """Read the processed tables of one version."""
-    return Processed(store.read("reviews"), store.read("games"))
+def read_processed(store: TableStore, app_ids: Collection[int] | None = None) -> Processed:
+    """Read the processed tables of one version, or only the parts that hold some games."""
+    tables = store.read("reviews"), store.read("games")
+    if app_ids is not None:
+        tables = (table.where(F.col("app_id").isin(list(app_ids))) for table in tables)
+    return Processed(*tables)
 
 
 def processed_columns(reviews: DataFrame, games: DataFrame) -> Processed:
