@@ -11,6 +11,10 @@ import pytest
 from tests.support import rows_of, rows_scanned
 from thumbscope import runtime
 from thumbscope.cli import find_query
+from thumbscope.jobs.promote import Gate, run_clean
+from thumbscope.sources.raw import RawStore
+from thumbscope.sources.store import TableStore
+from thumbscope.sources.tables import read_tables
 
 
 def session_with(master: str, setting: str | None) -> SimpleNamespace:
@@ -38,7 +42,6 @@ def test_staged_tables_are_removed_with_their_block(spark):
 @pytest.mark.parametrize(
     "name, table",
     [
-        ("report_facts", "reviews"),
         ("findings_scorecard", "reviews"),
         ("methodology_study", "reviews"),
         ("refund_window_study", "reviews"),
@@ -50,11 +53,34 @@ def test_staged_tables_are_removed_with_their_block(spark):
     ],
 )
 def test_the_large_table_is_scanned_at_most_twice(spark, data_dir, name, table):
-    with rows_scanned(spark, table) as scans:
+    with rows_scanned(spark, f"/{table}.parquet") as scans:
         rows_of(find_query(name)(spark, data_dir))
     assert 1 <= len(scans) <= 2
 
 
+def test_the_headline_values_take_one_scan_and_few_jobs(spark, data_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "headline values")
+    with rows_scanned(spark, "/reviews.parquet") as scans:
+        rows_of(find_query("report_facts")(spark, data_dir))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(scans) == 1
+    print("FIGURES", len(context.statusTracker().getJobIdsForGroup("headline values")))
+    assert len(context.statusTracker().getJobIdsForGroup("headline values")) <= 10
+
+
+def test_the_clean_job_reads_every_raw_file_once(spark, data_dir, tmp_path):
+    raw, audit = RawStore(spark, tmp_path / "raw"), TableStore(spark, tmp_path / "audit")
+    lines, docs = read_tables(spark, data_dir, "review_lines", "metadata_docs")
+    assert raw.append_lines(lines) == lines.count()
+    raw.write_docs(docs)
+    with rows_scanned(spark, "/raw/") as scans:
+        processed = TableStore(spark, tmp_path / "processed")
+        run_clean(raw.review_lines(), raw.metadata_docs(), processed, Gate(audit))
+    assert len(scans) == 2
+    assert audit.read("unreadable_lines").count() and processed.read("reviews").count()
+
+
 def final_plan(spark, data_dir, name, capsys) -> str:
     result = find_query(name)(spark, data_dir)
     rows_of(result)

@@ -21,6 +21,28 @@ def condense(table: DataFrame, *columns: str, **coarsened: Column) -> DataFrame:
     return table.groupBy(*columns, *keys).agg(F.count("*").alias(MULTIPLICITY))
 
 
+def condense_views(table: DataFrame, views: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Condense a table in several ways at once, by grouping sets: one scan and one shuffle.
+
+    ``view`` names the way that a row belongs to; the columns outside that view are null in it.
+    The views' sizes add up, where condensing to all their columns together would multiply them.
+    """
+    columns = list(dict.fromkeys(name for names in views.values() for name in names))
+
+    def grouping_id(names: Sequence[str]) -> int:
+        return sum(1 << place for place, name in enumerate(reversed(columns)) if name not in names)
+
+    view = F.coalesce(*(F.when(F.col("view") == grouping_id(views[name]), name) for name in views))
+    grouped = table.select(*columns).groupingSets([list(names) for names in views.values()], *columns)
+    counted = grouped.agg(F.grouping_id().alias("view"), F.count("*").alias(MULTIPLICITY))
+    return counted.withColumn("view", view)
+
+
+def view_of(condensed: DataFrame, *names: str) -> DataFrame:
+    """Return the rows of some views of :func:`condense_views`."""
+    return condensed.where(F.col("view").isin(*names))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

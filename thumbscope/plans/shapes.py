@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.functions import measures as m
-from thumbscope.functions.rates import percent
+from thumbscope.functions.rates import MULTIPLICITY, percent
 from thumbscope.operators.distributions import linear_histogram, log_histogram, quantiles, tally
 from thumbscope.operators.ranks import mann_whitney, two_sample_tally
-from thumbscope.operators.summaries import stack
+from thumbscope.operators.summaries import stack, view_of
 from thumbscope.operators.within_group import MIN_PER_SIDE
 from thumbscope.runtime import materialize
 
@@ -28,6 +28,7 @@ AFTER_DENSITY_BINS = 40
 LENGTH_DENSITY_DECADES = 3.5
 LENGTH_DENSITY_BINS = 44
 
+MEASURES = ("after", "length")
 WINSOR_QUANTILE = Fraction(9, 10)
 REPORTED_PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -44,12 +45,15 @@ def after_tally(reviews: DataFrame) -> DataFrame:
     return tally(reviews, ["voted_up"], m.minutes_after())
 
 
-def after_and_length_tallies(reviews: DataFrame) -> list[DataFrame]:
-    """Tally both measures by ``voted_up`` in one scan, leaving out the rows without a vote."""
-    measures = {"after": m.minutes_after(), "length": m.review_length().cast("bigint")}
-    rows = reviews.select("voted_up", stack("measure", {k: {"x": x} for k, x in measures.items()}))
-    counts = materialize(tally(rows, ["measure", "voted_up"], F.col("x")))
-    return [counts.where(F.col("measure") == name).drop("measure") for name in measures]
+def with_measures(reviews: DataFrame) -> DataFrame:
+    """Add the columns ``MEASURES``: the minutes played after the review, and its length."""
+    return reviews.withColumns(dict(zip(MEASURES, (m.minutes_after(), m.review_length()))))
+
+
+def measure_tallies(condensed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Read the views ``MEASURES`` of a condensed table as one tally by ``measure`` and ``by``."""
+    counts = view_of(condensed, *MEASURES).select("view", *by, F.coalesce(*MEASURES), MULTIPLICITY)
+    return counts.toDF("measure", *by, "value", "n").dropna()
 
 
 def _voted(counts: DataFrame) -> DataFrame:

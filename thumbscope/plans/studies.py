@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from thumbscope.functions import measures as m
 from thumbscope.functions.rates import count_rows, rate
 from thumbscope.operators.distributions import quantiles
-from thumbscope.operators.summaries import condense, side_by_side, union_all
+from thumbscope.operators.summaries import (
+    condense,
+    condense_views,
+    side_by_side,
+    union_all,
+    view_of,
+)
 from thumbscope.plans import corpus, daily, findings, shapes
 from thumbscope.plans.games import rank_correlations
 from thumbscope.runtime import materialize, materialize_all, run_together
@@ -200,49 +206,45 @@ def set_aside(reviews: DataFrame, games: DataFrame, dip_game: int | None = None)
     )
 
 
-def _report_inputs(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Scan once for all rates, and once for the tallies of later play and of length."""
+def _report_views(reviews: DataFrame) -> DataFrame:
+    """Scan the reviews once for their games, languages and cohorts, and for both tallies."""
     edges = {"playtime_at_review": _playtime_edge(), "num_games_owned": _library_edge()}
-    condensed = condense(reviews, "app_id", "language", "voted_up", "refunded", **edges)
-    cells, tallies = run_together(
-        reviews.sparkSession,
-        lambda: materialize(condensed),
-        lambda: shapes.after_and_length_tallies(reviews),
-    )
-    return cells, *tallies
+    views = {
+        "games": ["app_id"],
+        "languages": ["language"],
+        "cohorts": ["voted_up", "refunded", *edges],
+        **{measure: ["voted_up", measure] for measure in shapes.MEASURES},
+    }
+    return materialize(condense_views(shapes.with_measures(reviews).withColumns(edges), views))
 
 
 def report_facts(reviews: DataFrame) -> DataFrame:
-    """Compute the report's 14 headline values."""
-    under, owned = m.in_refund_window(), F.col("num_games_owned")
-    cells, after, lengths = _report_inputs(reviews)
-    rates = corpus.pooled_rates(
-        cells,
-        sub2_rate=under,
-        over2_rate=~under,
-        ref_rate=F.col("refunded"),
-        vet_small=m.has_public_profile() & (owned < m.LIBRARY_EDGES[1]),
-        vet_big=owned >= m.LIBRARY_EDGES[-1],
-    )
-    after = shapes.play_after_by_sentiment(after).selectExpr(
-        "median_pos as after_rec", "median_neg as after_non", "stopped_neg as stop_non"
-    )
-    lengths = shapes.length_by_sentiment(lengths).selectExpr(
-        "median_pos as len_pos", "median_neg as len_neg"
-    )
-    return side_by_side(corpus.overview(cells), rates, after, lengths).selectExpr(
-        "n_reviews as n",
-        "n_games as games",
-        "n_languages as langs",
-        "overall_rate as overall",
-        "sub2_rate",
-        "over2_rate",
-        "ref_rate",
-        *after.columns,
-        *lengths.columns,
-        "vet_small",
-        "vet_big",
-    )
+    """Compute the report's 14 headline values, in one scan of the reviews."""
+    views, vote, owned = _report_views(reviews), F.col("voted_up"), F.col("num_games_owned")
+    is_cohort = F.col("view") == "cohorts"
+
+    def median(measure: str, is_class: Column) -> Column:
+        return F.max(F.when((F.col("measure") == measure) & is_class, F.col("median")))
+
+    # A column is null outside its own view, so a condition on it picks that view.
+    facts = {
+        "n": count_rows(views, is_cohort),
+        "games": F.count("app_id"),
+        "langs": F.count("language"),
+        "overall": rate(views, vote, is_cohort),
+        "sub2_rate": rate(views, vote, m.in_refund_window()),
+        "over2_rate": rate(views, vote, ~m.in_refund_window()),
+        "ref_rate": rate(views, vote, F.col("refunded")),
+        "after_rec": m.hours(median("after", vote)),
+        "after_non": m.hours(median("after", ~vote)),
+        "stop_non": rate(views, F.col("after") < m.STOPPED_BELOW_MINUTES, ~vote),
+        "len_pos": median("length", vote),
+        "len_neg": median("length", ~vote),
+        "vet_small": rate(views, vote, m.has_public_profile() & (owned < m.LIBRARY_EDGES[1])),
+        "vet_big": rate(views, vote, owned >= m.LIBRARY_EDGES[-1]),
+    }
+    medians = quantiles(shapes.measure_tallies(views, ["voted_up"]), ["measure", "voted_up"])
+    return union_all([views, medians]).agg(*(value.alias(name) for name, value in facts.items()))
 
 
 def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
@@ -254,14 +256,17 @@ def figure_series(reviews: DataFrame, dip_game: int | None = None) -> DataFrame:
     def values(one_row: DataFrame) -> DataFrame:
         return one_row.unpivot([], one_row.columns, "label", "value")
 
-    cells, after, lengths = _report_inputs(reviews)
+    views = _report_views(reviews)
+    cells, tallies = view_of(views, "cohorts"), shapes.measure_tallies(views, ["voted_up"])
+    after, lengths = (tallies.where(F.col("measure") == name) for name in shapes.MEASURES)
     lengths = shapes.length_by_sentiment(lengths)
+    one_game = reviews.where(_is_game(view_of(views, "games"), dip_game))
     figures = {
         "playtime": rates(corpus.rate_by_playtime(cells), "lo_minutes"),
         "after": values(shapes.play_after_by_sentiment(after)),
         "length": values(lengths.selectExpr("median_pos as pos", "median_neg as neg")),
         "library": rates(corpus.rate_by_library(cells), "lo_games"),
-        "daily": rates(daily.daily_rate(reviews.where(_is_game(cells, dip_game))), "review_day"),
+        "daily": rates(daily.daily_rate(one_game), "review_day"),
     }
     return union_all(
         series.select(F.lit(figure).alias("figure"), "label", "value")
