@@ -40,6 +40,10 @@ def record(app_id: int, status: str, cursor: str | None, written: int) -> dict:
 
 @pytest.fixture
 def scenario():
+    return made_up_scenario()
+
+
+def made_up_scenario():
     names = {n: f"Game {'abcdefghijk'[n] * 6}" for n in range(1, 11)}
     entries = [(4, "Typo"), *names.items(), (4, names[4].upper()), (5, "Last Try")]
     catalog = [dict(entry_no=n, app_id=key, name=name) for n, (key, name) in enumerate(entries)]

@@ -21,8 +21,9 @@ from thumbscope.runtime import session_builder
 from thumbscope.sources.catalog import read_catalog
 from thumbscope.sources.raw import RawStore
 from thumbscope.sources.store import TableStore
-from thumbscope.sources.tables import Processed, read_processed, read_table, read_tables
+from thumbscope.sources.tables import Processed, compact, read_processed, read_table, read_tables
 from thumbscope.streaming import deliveries, pages
+from thumbscope.streaming.collection import collect_pages
 from thumbscope.streaming.landing import read_landing
 
 log = logging.getLogger(__name__)
@@ -69,11 +70,23 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> Gate:
     return Gate(TableStore(spark, f"{args.processed}/audit"), args.cap)
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _scope(args: argparse.Namespace) -> Scope:
     language = None if args.language == "all" else args.language
-    scope = Scope(language, CHANNELS[args.channel], POLARITIES[args.polarity])
+    return Scope(language, CHANNELS[args.channel], POLARITIES[args.polarity])
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     raw = RawStore(spark, args.raw)
-    run_fetch(_landed(spark, args), raw, args.cap, scope=scope, threshold=args.threshold)
+    run_fetch(_landed(spark, args), raw, args.cap, scope=_scope(args), threshold=args.threshold)
+
+
+def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder, batch_bytes = f"{args.landed}/review_pages.parquet", args.batch_mb << 20
+    arriving = read_landing(spark, folder, "review_pages", batch_bytes)
+    landed, raw = _landed(spark, args)._replace(pages=arriving), RawStore(spark, args.raw)
+    rules = {"cap": args.cap, "scope": _scope(args), "threshold": args.threshold}
+    job = collect_pages(landed, raw, f"{args.out}/plan", **rules)
+    job.start(args.out, args.every).awaitTermination()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,8 +104,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.run_refresh(*staged, TableStore(spark, args.processed), _gate(spark, args))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact(TableStore(spark, args.processed))
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = read_processed(TableStore(spark, args.processed))
+    tables = read_processed(TableStore(spark, args.processed), args.games)
     for name in args.only or STUDIES:
         results = TableStore(spark, f"{args.out}/{name}")
         summary = analyse.deliver(STUDIES[name](tables, args.game), results)
@@ -166,9 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command(
         _fetch, "store the reviews of verified games from landed pages", "landed", "raw"
     )
+    collect = command(_collect, "fetch continuously, as pages land", "landed", "raw", "out")
     clean = command(_clean, "clean the raw store, check it and publish it", "raw", "processed")
     repair = command(_repair, "write the metadata that the raw store lacks", "landed", "raw")
     update = command(_refresh, "check and publish staged games and reviews", "landed", "processed")
+    command(_compact, "lay the reviews of many refreshes out as one table again", "processed")
     study = command(_study, "deliver the studies and the report's numbers", "processed", "out")
     command(_train, "fit and save the recommend model", "processed", "model")
     command(_score, "score staged reviews with the saved model", "landed", "model", "out")
@@ -184,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
             default=SAMPLE_CAP,
             help=f"allow {FULL_CAP:,} reviews per game instead of {SAMPLE_CAP}",
         )
-    for sub in (fetch, repair, stream):
+    for sub in (fetch, collect, repair, stream):
         sub.add_argument("--catalog", help="a catalog document to use instead of game_catalog")
         sub.add_argument(
             "--threshold",
@@ -192,14 +211,21 @@ def _parser() -> argparse.ArgumentParser:
             default=MATCH_THRESHOLD,
             help="the similarity from which two titles match; default %(default)s",
         )
-    fetch.add_argument("--language", default="all", help="collect reviews in this language only")
-    fetch.add_argument("--channel", choices=CHANNELS, default="all", help="where it was bought")
-    fetch.add_argument("--polarity", choices=POLARITIES, default="all", help="which verdicts")
+    for sub in (fetch, collect):
+        sub.add_argument("--language", default="all", help="collect reviews in this language only")
+        sub.add_argument("--channel", choices=CHANNELS, default="all", help="where it was bought")
+        sub.add_argument("--polarity", choices=POLARITIES, default="all", help="which verdicts")
+    for sub in (collect, stream):
+        sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    collect.add_argument("--cap", type=int, help="the most reviews per game; default all")
+    collect.add_argument(
+        "--batch-mb", type=int, default=16_384, help="landed files per batch; default %(default)s"
+    )
+    study.add_argument("--games", type=int, nargs="+", help="read these games only; default all")
     study.add_argument("--only", nargs="+", choices=STUDIES, help="the studies to run; default all")
     study.add_argument("--game", type=int, help="whose daily series to show; default the largest")
     stream.add_argument("job", choices=PAGE_STREAMS + DELIVERY_STREAMS)
     stream.add_argument("--processed", help=_FOLDERS["processed"])
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--out", help="write the result as Parquet instead of showing its start")
     return parser

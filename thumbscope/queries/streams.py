@@ -8,16 +8,30 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thumbscope.jobs.fetch import Landed
+from thumbscope.operators.summaries import side_by_side
+from thumbscope.plans.cleaning import review_records
 from thumbscope.runtime import materialize, new_run_folder
+from thumbscope.sources.raw import RawStore, app_id_of_file
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table
 from thumbscope.streaming import deliveries, pages
-from thumbscope.streaming.landing import backfill
+from thumbscope.streaming.collection import collect_pages, read_appended
+from thumbscope.streaming.landing import (
+    BACKFILL_BATCHES,
+    backfill,
+    catch_up,
+    in_id_ranges,
+    read_landing,
+)
 from thumbscope.streaming.sinks import StreamJob
 
+_PLANNED_STOP = "stopping on purpose before the batch is recorded"
+
 
 class _Redelivered(StreamJob):
     """A job whose sink is handed every batch twice, as it may be after any failure."""
@@ -48,6 +62,41 @@ def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.read_progress(_backfilled(spark, data_dir, "review_pages", pages.track_progress))
 
 
+def _stop() -> None:
+    raise InterruptedError(_PLANNED_STOP)
+
+
+def stream_full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect whole histories as pages land out of order, stopping once in the middle of a batch.
+
+    Returns the manifest beside what the job appended and what the raw store then holds.
+    """
+    landed, folder = Landed.read(spark, data_dir), new_run_folder(spark, "collection")
+    raw, landing, root = RawStore(spark, f"{folder}/raw"), f"{folder}/landing", f"{folder}/store"
+    raw.save_manifest(read_table(spark, data_dir, "fetch_manifest"))
+    arriving = landed._replace(pages=read_landing(spark, landing, "review_pages"))
+    job = partial(collect_pages, arriving, raw, f"{folder}/plan")
+
+    batches = in_id_ranges(landed.pages, BACKFILL_BATCHES, by=F.unix_micros("landed_at"))
+    for number, batch in enumerate(batches):
+        batch.write.mode("append").parquet(landing)
+        try:
+            catch_up(job(on_reviews_stored=_stop if number == 1 else None), root)
+        except StreamingQueryException as failure:
+            if _PLANNED_STOP not in str(failure):
+                raise
+            catch_up(job(), root)
+
+    records = review_records(raw.review_lines(), ["recommendationid"])
+    return side_by_side(
+        raw.manifest().select("app_id", "status", "last_cursor", "reviews_written"),
+        read_appended(TableStore(spark, root)),
+        records.groupBy("app_id").agg(F.count_distinct("recommendationid").alias("n_distinct")),
+        raw.metadata_docs().select(app_id_of_file(), F.lit(True)).toDF("app_id", "has_metadata"),
+        by=["app_id"],
+    ).fillna({"n_appended": 0, "n_distinct": 0, "has_metadata": False})
+
+
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first copy of each review, although every batch is replayed."""
 

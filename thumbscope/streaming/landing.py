@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.schemas import TABLES, ddl
@@ -32,9 +32,9 @@ def catch_up(job: StreamJob, root: str) -> None:
     job.start(root).awaitTermination()
 
 
-def in_id_ranges(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut a stored table into consecutive ranges of its id, which is its first column."""
-    row_id = F.col(rows.columns[0])
+def in_id_ranges(rows: DataFrame, count: int, by: Column | None = None) -> Iterator[DataFrame]:
+    """Cut a stored table into consecutive ranges of a whole number, by default its first column."""
+    row_id = F.col(rows.columns[0]) if by is None else by
     first, last = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
     edges = [first + (last - first + 1) * k // count for k in range(count + 1)]
     return (rows.where(row_id.between(start, stop - 1)) for start, stop in pairwise(edges))
