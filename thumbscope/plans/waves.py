@@ -1,4 +1,4 @@
-"""Review bombs: waves of negative reviews that a game's own recent days cannot explain.
+"""Waves of negative reviews, also in games with too few reviews a day for :mod:`bombs` to judge.
 
 A day is *raised* if it and the days around it are far more negative than the game's ordinary days
 just before. That baseline moves, so a game whose mood drifts is not raised. Raised days that lie

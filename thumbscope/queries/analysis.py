@@ -12,7 +12,18 @@ from thumbscope.jobs.analyse import deliver
 from thumbscope.operators.ranks import with_mid_ranks
 from thumbscope.operators.summaries import stack
 from thumbscope.operators.within_group import rank_gaps
-from thumbscope.plans import corpus, daily, findings, games, shapes, studies, trends, waves
+from thumbscope.plans import (
+    bombs,
+    corpus,
+    daily,
+    findings,
+    games,
+    influence,
+    shapes,
+    studies,
+    trends,
+    waves,
+)
 from thumbscope.runtime import materialize, new_run_folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import read_table, read_tables
@@ -124,6 +135,11 @@ def pooled_vs_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.pooled_vs_within(_reviews(spark, data_dir))
 
 
+def game_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the games by how far each pooled finding moves when they are left out."""
+    return influence.game_influence(_reviews(spark, data_dir))
+
+
 def language_within_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask whether each language is harsher than the other reviews of the same games."""
     return findings.language_within_game(_reviews(spark, data_dir))
@@ -204,7 +220,13 @@ def sentiment_dips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_bomb_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the waves of negative reviews in the collected reviews and in the full histories."""
+    """Flag the waves of negative reviews, in a game's full history or else in its collected part."""
+    history, collected = read_tables(spark, data_dir, "review_history", "reviews")
+    return _delivered(bombs.review_bombs(history, collected, COLLECTED_AT), "bombs")
+
+
+def review_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag waves of negative reviews in quiet games too, by pooling each day with its neighbours."""
     columns = "app_id", "timestamp_created", "voted_up"
     collected, history = read_tables(spark, data_dir, "reviews", "review_history")
     reviews = collected.select(*columns).union(history.select(*columns))
