@@ -11,9 +11,9 @@ Peeling gets stuck if too much has changed. It is then retried on a table four t
 of four blocks that share the digests out by their leading bits. Only the blocks that fail grow
 again, so a text of ``n`` paragraphs costs ``n log n`` and every difference is found in the end.
 
-A paragraph is a line that is not blank, less the white space around it. A text counts as the set of
-its paragraphs, so moving or repeating one changes nothing. Everything here is an expression over
-one row: nothing is shuffled, and no Python runs on the workers.
+A paragraph is a line that is not blank, less the spaces around it. A text counts as the set of its
+paragraphs, so moving or repeating one changes nothing. Everything here is an expression over one
+row: nothing is shuffled, and no Python runs on the workers.
 """
 
 from __future__ import annotations
@@ -28,31 +28,37 @@ PLACE_BITS = 3
 CELLS = HASHES << PLACE_BITS
 GROWTH_BITS = 2
 
-# The parts of a cell, and the hexadecimal digits that each takes in a fingerprint.
+# What a cell keeps, and the hexadecimal digits that each part takes in a fingerprint.
 _DIGITS = {"count": 8, "digest": 16, "checksum": 8}
 _CELL_DIGITS = sum(_DIGITS.values())
-_CELLS_TYPE = "array<struct<count: bigint, digest: bigint, checksum: bigint>>"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` a single time, however often ``use`` refers to it, and copy nothing."""
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, use)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _no_digests() -> Column:
+    return F.expr("cast(array() as array<bigint>)")
 
 
 def paragraphs(text: Column | str) -> Column:
-    """Return the distinct paragraphs of a text, in order; a null text has none."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
-    return F.array_distinct(F.array_remove(trimmed, ""))
+    """Return the paragraphs of a text, in order; a null text has none."""
+    lines = F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r"), F.lit("\n")), "\n")
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """Return the digests of a text's :func:`paragraphs`."""
+    """Return the distinct digests of a text's :func:`paragraphs`."""
     return F.array_distinct(F.transform(paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
 
 
 def paragraphs_with(digests: Column | str, text: Column | str) -> Column:
-    """Return the paragraphs of ``text`` that have one of the ``digests``, such as the added ones."""
+    """Return the paragraphs of ``text`` that have one of some ``digests``, such as added ones."""
 
     def having(wanted: Column) -> Column:
         return F.filter(paragraphs(text), lambda one: F.array_contains(wanted, F.xxhash64(one)))
@@ -60,47 +66,50 @@ def paragraphs_with(digests: Column | str, text: Column | str) -> Column:
     return _once(digests, having)
 
 
-def _places() -> Column:
-    """Describe each cell by some bits of a digest, and the pattern that they must show."""
-    size = 1 << PLACE_BITS
-    places = (
-        f"struct({size - 1 << shift}L as mask, {place << shift}L as pattern)"
+def _empty_table() -> Column:
+    """Return all cells. Each takes the digests that show its ``pattern`` under its ``mask``."""
+    size, zeros = 1 << PLACE_BITS, ", ".join(f"0L as {name}" for name in _DIGITS)
+    cells = (
+        f"struct({size - 1 << shift}L as mask, {place << shift}L as pattern, {zeros})"
         for shift in range(0, HASHES * PLACE_BITS, PLACE_BITS)
         for place in range(size)
     )
-    return F.expr(f"array({', '.join(places)})")
-
-
-def _falls_in(digest: Column, place: Column) -> Column:
-    return digest.bitwiseAND(place["mask"]) == place["pattern"]
+    return F.expr(f"array({', '.join(cells)})")
 
 
 def _checksum(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 32)
 
 
-def _cell(*parts: Column) -> Column:
-    return F.struct(*(part.cast("bigint").alias(name) for name, part in zip(_DIGITS, parts)))
+def _changed(cell: Column, count: Column | int, digest: Column, checksum: Column) -> Column:
+    return _record(
+        mask=cell["mask"],
+        pattern=cell["pattern"],
+        count=cell["count"] + count,
+        digest=cell["digest"].bitwiseXOR(digest),
+        checksum=cell["checksum"].bitwiseXOR(checksum),
+    )
 
 
-def _changed(cell: Column, count: Column | int, digest: Column, checksum: Column) -> Column:
-    digests, checksums = cell["digest"].bitwiseXOR(digest), cell["checksum"].bitwiseXOR(checksum)
-    return _cell(cell["count"] + count, digests, checksums)
+def _updated(table: Column, entering: Column, leaving: Column | None = None) -> Column:
+    """Put some digests into a table, and take others out."""
+
+    def counted(cell: Column, start: Column, digests: Column, sign: int) -> Column:
+        own = F.filter(digests, lambda digest: digest.bitwiseAND(cell["mask"]) == cell["pattern"])
+        return F.aggregate(own, start, lambda old, one: _changed(old, sign, one, _checksum(one)))
 
+    def updated(cell: Column) -> Column:
+        filled = counted(cell, cell, entering, 1)
+        return filled if leaving is None else counted(cell, filled, leaving, -1)
 
-def _minus(cell: Column, other: Column) -> Column:
-    return _changed(cell, -other["count"], other["digest"], other["checksum"])
+    return F.transform(table, updated)
 
 
-def _table(digests: Column) -> Column:
-    def fill(place: Column) -> Column:
-        return F.aggregate(
-            F.filter(digests, lambda digest: _falls_in(digest, place)),
-            _cell(*[F.lit(0)] * len(_DIGITS)),
-            lambda cell, digest: _changed(cell, 1, digest, _checksum(digest)),
-        )
+def _subtracted(old: Column, new: Column) -> Column:
+    def minus(cell: Column, other: Column) -> Column:
+        return _changed(cell, -other["count"], other["digest"], other["checksum"])
 
-    return F.transform(_places(), fill)
+    return F.zip_with(old, new, minus)
 
 
 def _write(table: Column) -> Column:
@@ -110,63 +119,54 @@ def _write(table: Column) -> Column:
     return F.array_join(F.transform(table, written), "")
 
 
-def _read(written: Column, n_cells: int = CELLS) -> Column:
-    def parsed(digits: Column) -> Column:
-        parts, start = [], 1
+def _read(written: Column) -> Column:
+    def parsed(cell: Column, number: Column) -> Column:
+        parts, start = [], number * _CELL_DIGITS + 1
         for size in _DIGITS.values():
-            parts.append(F.conv(F.substring(digits, start, size), 16, -10))
+            parts.append(F.conv(F.substring(written, start, size), 16, -10).cast("bigint"))
             start += size
-        return _cell(*parts)
+        return _changed(cell, *parts)
 
-    starts = F.sequence(F.lit(1), F.lit(n_cells * _CELL_DIGITS), F.lit(_CELL_DIGITS))
-    pieces = F.transform(starts, lambda start: F.substring(written, start, F.lit(_CELL_DIGITS)))
-    return F.transform(pieces, parsed)
+    return F.when(written.isNotNull(), F.transform(_empty_table(), parsed))
 
 
-def _peel(old: Column, new: Column) -> Column:
-    """Return one cell per digest that only one of two tables has, or null if peeling gets stuck.
-
-    Its count is 1 for a digest of the old table and -1 for one of the new.
-    """
+def _peel(difference: Column) -> Column:
+    """Return the ``removed`` and ``added`` digests of a difference of tables, or null if stuck."""
 
     def is_pure(cell: Column) -> Column:
         return (F.abs(cell["count"]) == 1) & (cell["checksum"] == _checksum(cell["digest"]))
 
-    def progress(table: Column, peeled: Column) -> Column:
-        def looked_over(cells: Column) -> Column:
-            pure = F.array_distinct(F.filter(cells, is_pure))
-            return F.struct(cells.alias("cells"), pure.alias("pure"), peeled.alias("peeled"))
-
-        return _once(table, looked_over)
+    def progress(table: Column, found: Column) -> Column:
+        left = F.filter(table, lambda cell: (cell["digest"] != 0) | (cell["count"] != 0))
+        return _once(left, lambda it: _record(left=it, pure=F.filter(it, is_pure), found=found))
 
     def take_out_pure(state: Column, _: Column) -> Column:
-        def relieved(cell: Column, place: Column) -> Column:
-            inside = F.filter(state["pure"], lambda pure: _falls_in(pure["digest"], place))
-            return F.aggregate(inside, cell, _minus)
+        def digests(sign: int) -> Column:
+            cells = F.filter(state["pure"], lambda cell: cell["count"] == sign)
+            return F.array_distinct(cells["digest"])
 
-        rest = F.zip_with(state["cells"], _places(), relieved)
-        further = progress(rest, F.concat(state["peeled"], state["pure"]))
-        return F.when(F.size(state["pure"]) == 0, state).otherwise(further)
+        def without(freed: Column) -> Column:
+            rest = _updated(state["left"], freed["added"], freed["removed"])
+            return progress(rest, _together(F.array(state["found"], freed)))
 
-    def outcome(state: Column) -> Column:
-        is_empty = F.forall(state["cells"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0))
-        return F.when(is_empty, state["peeled"])
+        further = _once(_record(removed=digests(1), added=digests(-1)), without)
+        return F.when(F.size(state["pure"]) == 0, state).otherwise(further)
 
     # Every round empties a cell for good, so there cannot be more rounds than cells.
-    rounds = F.sequence(F.lit(1), F.lit(CELLS))
-    start = progress(F.zip_with(old, new, _minus), F.array().cast(_CELLS_TYPE))
-    return F.aggregate(rounds, start, take_out_pure, outcome)
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(CELLS)),
+        progress(difference, _record(removed=_no_digests(), added=_no_digests())),
+        take_out_pure,
+        lambda state: F.when(F.size(state["left"]) == 0, state["found"]),
+    )
 
 
-def _peel_larger(old: Column, new: Column) -> Column:
-    """Find the ``peeled`` difference of two sets of digests, and the ``retries`` that it takes."""
+def _together(finds: Column) -> Column:
+    return _record(**{side: F.flatten(finds[side]) for side in ("removed", "added")})
 
-    def progress(stuck: Column, peeled: Column, retries: Column) -> Column:
-        return F.struct(stuck.alias("stuck"), peeled.alias("peeled"), retries.alias("retries"))
 
-    def attempt(block: Column) -> Column:
-        peeled = _peel(_table(block["old"]), _table(block["new"]))
-        return F.struct(block.alias("block"), peeled.alias("peeled"))
+def _peel_larger(old: Column, new: Column) -> Column:
+    """Return the difference that is ``found`` in two sets of digests, and the ``retries`` taken."""
 
     def retry(state: Column, number: Column) -> Column:
         def share(block: Column, part: Column) -> Column:
@@ -174,50 +174,67 @@ def _peel_larger(old: Column, new: Column) -> Column:
                 leading = F.call_function("shiftright", digest, 64 - GROWTH_BITS * number)
                 return leading.bitwiseAND((1 << GROWTH_BITS) - 1) == part
 
-            return F.struct(*(F.filter(block[side], belongs).alias(side) for side in ("old", "new")))
+            return _record(old=F.filter(block["old"], belongs), new=F.filter(block["new"], belongs))
+
+        def attempt(block: Column) -> Column:
+            found = _peel(_updated(_empty_table(), block["old"], block["new"]))
+            return _record(block=block, found=found)
 
-        def split(block: Column) -> Column:
-            return F.transform(F.lit(list(range(1 << GROWTH_BITS))), lambda n: share(block, n))
+        def attempt_parts(block: Column) -> Column:
+            parts = F.sequence(F.lit(0), F.lit((1 << GROWTH_BITS) - 1))
+            return F.transform(parts, lambda part: _once(share(block, part), attempt))
 
         def sorted_out(attempts: Column) -> Column:
-            stuck = F.filter(attempts, lambda one: one["peeled"].isNull())["block"]
-            peeled = F.concat(state["peeled"], F.flatten(F.array_compact(attempts["peeled"])))
-            return progress(stuck, peeled, number)
+            stuck = F.filter(attempts, lambda one: one["found"].isNull())["block"]
+            finds = F.array_prepend(F.array_compact(attempts["found"]), state["found"])
+            return _record(found=_together(finds), retries=number, stuck=stuck)
 
-        attempts = F.transform(F.flatten(F.transform(state["stuck"], split)), attempt)
+        attempts = F.flatten(F.transform(state["stuck"], attempt_parts))
         return F.when(F.size(state["stuck"]) == 0, state).otherwise(_once(attempts, sorted_out))
 
-    whole = F.array(F.struct(old.alias("old"), new.alias("new")))
+    nothing = _record(removed=_no_digests(), added=_no_digests())
     # Once all bits are used, a block holds a single digest and cannot fail.
-    numbers = F.sequence(F.lit(1), F.lit(64 // GROWTH_BITS))
-    return F.aggregate(numbers, progress(whole, F.array().cast(_CELLS_TYPE), F.lit(0)), retry)
-
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(64 // GROWTH_BITS)),
+        _record(found=nothing, retries=F.lit(0), stuck=F.array(_record(old=old, new=new))),
+        retry,
+    )
 
-def _change(old_fingerprint: Column, peeled: Column, retries: Column) -> Column:
-    def digests(sign: int) -> Column:
-        return F.sort_array(F.filter(peeled, lambda cell: cell["count"] == sign)["digest"])
 
+def _change(old_table: Column, found: Column, retries: Column) -> Column:
     # Every digest lies in exactly one of the cells that the first hash chooses among.
-    counts = _read(old_fingerprint, 1 << PLACE_BITS)["count"]
+    counts = F.slice(old_table["count"], 1, 1 << PLACE_BITS)
     n_old = F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
-    likeness = _once(
-        n_old + F.size(digests(-1)),
-        lambda n_either: F.coalesce(F.try_divide(n_either - F.size(peeled), n_either), F.lit(1.0)),
+    shared = F.try_divide(n_old - F.size(found["removed"]), n_old + F.size(found["added"]))
+    likeness = F.coalesce(shared, F.lit(1.0))
+    return _record(removed=found["removed"], added=found["added"], likeness=likeness, retries=retries)
+
+
+def _first_attempt(old_table: Column, new_table: Column) -> Column:
+    return _once(
+        _peel(_subtracted(old_table, new_table)),
+        lambda found: F.when(found.isNotNull(), _change(old_table, found, F.lit(0))),
     )
-    parts = {"removed": digests(1), "added": digests(-1), "likeness": likeness, "retries": retries}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def _version(text: Column | str) -> Column:
-    def described(digests: Column) -> Column:
-        return F.struct(_write(_table(digests)).alias("fingerprint"), digests.alias("digests"))
+    return _once(
+        paragraph_digests(text),
+        lambda digests: _record(table=_updated(_empty_table(), digests), digests=digests),
+    )
 
-    return _once(paragraph_digests(text), described)
+
+def _reconcile(old: Column, new: Column) -> Column:
+    retried = _once(
+        _peel_larger(old["digests"], new["digests"]),
+        lambda outcome: _change(old["table"], outcome["found"], outcome["retries"]),
+    )
+    return F.coalesce(_first_attempt(old["table"], new["table"]), retried)
 
 
 def fingerprint(text: Column | str) -> Column:
     """Return a whole text's fingerprint: 768 hexadecimal digits, all 0 for a null or blank one."""
-    return _version(text)["fingerprint"]
+    return _write(_version(text)["table"])
 
 
 def subtract_fingerprints(old: Column | str, new: Column | str) -> Column:
@@ -226,22 +243,8 @@ def subtract_fingerprints(old: Column | str, new: Column | str) -> Column:
     That works for up to about a dozen differing paragraphs, in texts of any length. The result is
     null where it does not, and where a fingerprint is null.
     """
-
-    def subtracted(both: Column) -> Column:
-        def described(peeled: Column) -> Column:
-            return F.when(peeled.isNotNull(), _change(both[0], peeled, F.lit(0)))
-
-        return _once(_peel(_read(both[0]), _read(both[1])), described)
-
-    return _once(F.array(old, new), subtracted)
-
-
-def _reconcile(old: Column, new: Column) -> Column:
-    retried = _once(
-        _peel_larger(old["digests"], new["digests"]),
-        lambda found: _change(old["fingerprint"], found["peeled"], found["retries"]),
-    )
-    return F.coalesce(subtract_fingerprints(old["fingerprint"], new["fingerprint"]), retried)
+    tables = _record(old=_once(old, _read), new=_once(new, _read))
+    return _once(tables, lambda both: _first_attempt(both["old"], both["new"]))
 
 
 def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
@@ -261,5 +264,5 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
         f"{name}_change": _reconcile(F.col("fingerprint"), F.col(f"{name}_fingerprint"))
         for name in versions
     }
-    fingerprints = {column: F.col(column)["fingerprint"] for column in texts}
+    fingerprints = {column: _write(F.col(column)["table"]) for column in texts}
     return digested.withColumns(changes).withColumns(fingerprints)
