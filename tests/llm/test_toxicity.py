@@ -6,12 +6,16 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, words
 from tests.support import frame, tuples
-from thumbscope.llm.deobfuscation import deobfuscate, viterbi
-from thumbscope.llm.toxicity import fit_toxicity_model
+from thumbscope.llm import deobfuscation
+from thumbscope.llm.character_model import CharacterModel
+from thumbscope.llm.deobfuscation import WIDEST_GAP, deobfuscate, restore_batch, viterbi
+from thumbscope.llm.letters import fold, to_strings
+from thumbscope.llm.toxicity import candidate_terms, fit_toxicity_model
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ("idiot", "stupid", "worthless")
@@ -24,6 +28,10 @@ DISGUISES = {
     "w0rthlesssss": "worthless",
     "5 - t - u - p - ! - d": "stupid",
     "iiddiioott": "idiot",
+    "id iot": "idiot",
+    "st upid": "stupid",
+    "worth-less": "worthless",
+    "s/t/u/p/i/d": "stupid",
 }
 
 
@@ -46,10 +54,10 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
-    plain = ["", "Kalo, mine!\n\nSuta 2024 + 3.5 (rippo) 好 👍", "kalo!! ... ---"]
+    plain = ["", "Kalo, mine!\n\nSuta 2024 + 3.5 (rippo) 好 👍", "kalo!! ... ---", "well-known"]
     expected = {f"kalo {hidden} mine": f"kalo {word} mine" for hidden, word in DISGUISES.items()}
     expected |= {text: text for text in plain} | {None: "", "1d10t": "idiot"}
-    restored = deobfuscate(documents(spark, enumerate(expected)), model.characters)
+    restored = deobfuscate(documents(spark, enumerate(expected), "restored"), model.characters)
     assert dict(tuples(restored, "text", "restored")) == expected
 
 
@@ -74,6 +82,58 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cost_of(first, chosen[first : first + length]) == pytest.approx(cheapest)
 
 
+def restored(texts: list[str], characters: CharacterModel) -> list[str]:
+    return to_strings(*restore_batch(pa.array(texts), characters)[:2], WIDEST_GAP)
+
+
+def test_a_disguise_is_undone_alike_at_any_offset_in_a_long_word(model):
+    fills = [fill * n for fill in (",", "x;") for n in range(301)]
+    for hidden, word in (("s-t-u-p-1-d", "stupid"), ("1-d-1-0-t", "idiot")):
+        found = restored([fill + hidden for fill in fills], model.characters)
+        assert found == [fill + word for fill in fills]
+
+
+def plain_viterbi(outputs, costs, lengths, characters: CharacterModel) -> list[int]:
+    """Decode each whole lattice, one state at a time."""
+    chosen = []
+    for length in lengths:
+        paths = {32: (0.0, [])}
+        for column in range(len(chosen), len(chosen) + length):
+            earlier, paths = paths, {}
+            for history, (total, arcs) in earlier.items():
+                for arc in np.flatnonzero(np.isfinite(costs[column])):
+                    state, cost = history, total + costs[column, arc]
+                    symbol = int(fold(outputs[column, arc]))
+                    if arc < 3 and not symbol == history & 0xFFFF == 32:
+                        cost += characters.surprisal(*np.uint64([[history], [symbol]]))[0]
+                        state = (history << 16 | symbol) % 2**64
+                    paths[state] = min(paths.get(state, (np.inf,)), (cost, [*arcs, arc]))
+        chosen += min(paths.values())[1]
+    return chosen
+
+
+def test_decoding_in_pieces_equals_decoding_whole_words(model, monkeypatch):
+    rng, parts = random.Random(5), ["1d10t", "$tup1d", "w0rthlesss", "kalomine", "su", "ri.p.o"]
+    texts = ["".join(rng.choices(parts, k=count)) for count in (1, 3, 10, 30, 60)]
+    in_pieces = restored(texts, model.characters)
+    monkeypatch.setattr(deobfuscation, "decode", plain_viterbi)
+    assert in_pieces == restored(texts, model.characters) != texts
+
+
+def test_of_two_readings_that_cost_the_same_the_first_letter_wins(model):
+    blank = CharacterModel.from_counts(np.zeros_like(model.characters.counts))
+    assert restored(["ab1cdefg", "ab1c"], blank) == ["abicdefg", "abic"]
+
+
+def test_no_telling_term_is_dropped_however_many_there_are(spark):
+    rng = random.Random(6)
+    slurs = ["".join(rng.choices("qwxzyvjg", k=9)) for _ in range(400)]
+    texts = [" ".join(slurs[n % 10 :: 10]) if n < 150 else prose(rng, 20) for n in range(300)]
+    rows = [(text, n < 150) for n, text in enumerate(texts)]
+    terms = candidate_terms(frame(spark, rows, "plain string, is_toxic boolean")).terms
+    assert len(terms) > 2_000 and {f" {slur} " for slur in slurs} <= set(terms)
+
+
 def test_held_out_texts_are_caught_with_or_without_a_disguise(spark, model):
     rng = random.Random(3)
     disguised = [text_with(rng, [hidden]) for hidden in DISGUISES]

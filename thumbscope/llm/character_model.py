@@ -56,6 +56,14 @@ class CharacterModel:
         """Build the model from the tallies of :func:`gram_slots`."""
         return cls(counts.astype(np.float32), counts.sum() / (HISTORY + 1))
 
+    def frequency(self, *letters: np.ndarray) -> np.ndarray:
+        """Return how often some runs of up to five symbols occur, given symbol by symbol."""
+        *earlier, last = ((column & SYMBOL).astype(np.uint64) for column in letters)
+        histories = np.zeros_like(last)
+        for symbols in earlier:
+            histories = histories << SYMBOL_BITS | symbols
+        return self.counts[_slots(histories, last, len(earlier))]
+
     def surprisal(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Return the negative log probability of each symbol after its history."""
         chance, seen, context = 1 / _ALPHABET, self.total, self.total

@@ -4,7 +4,8 @@ The channel may write a look-alike for a letter (``1d10t``), put separators betw
 (``i d i o t``) or repeat them (``idiooot``). Wherever a text shows signs of that, each character
 becomes a column of a lattice, with an arc for each way to read it, and the Viterbi algorithm finds
 the reading that is cheapest under the channel and a character language model together. A single
-doubled letter is ordinary spelling and no such sign.
+doubled letter is ordinary spelling and no such sign. Nor is a single space or hyphen, unless the
+model knows the letters around it far better without it, as in ``id iot``.
 """
 
 from __future__ import annotations
@@ -45,15 +46,17 @@ LOOKALIKES = {
     "@": "a",
     "|": "il",
 }
-SEPARATORS = " *-._~"
+SEPARATORS = " *-./_~"
 WIDEST_GAP = 3
 # The channel's costs, in nats: a look-alike read as a letter, or as the digit or sign that it is.
 READING_COST, LITERAL_COST, EXCLAMATION_COST = 2.5, 4.0, 1.0
 # Skipping a first repeat costs more than a typical letter, or the shorter word would always win.
 SEPARATOR_COST, FIRST_REPEAT_COST, FURTHER_REPEAT_COST = 1.0, 4.5, 2.5
+# One separator between two runs of letters: what skipping it costs, and how many times as often
+# the letters around it must occur without it for that to be considered.
+SPLIT_COST, SPLIT_ODDS = 6.0, 20.0
 
-# Longer stretches are decoded in pieces of this many characters, side by side.
-_PIECE_CHARACTERS, _PIECES_AT_ONCE = 96, 1_024
+_COLUMNS_AT_ONCE = 1 << 15
 _LITERAL, _SKIP = 0, 3
 _ASCII = [chr(point) for point in range(129)]
 _READINGS = np.array([[*map(ord, LOOKALIKES.get(c, "").ljust(2, "\0"))] for c in _ASCII], np.uint32)
@@ -61,19 +64,35 @@ _IS_LOOKALIKE = _READINGS[:, 0] > 0
 _IS_SEPARATOR = np.array([c in SEPARATORS for c in _ASCII])
 
 
-def _suspect_stretches(points: np.ndarray, repeats: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Return the starts and ends of the words, or runs of spaced letters, that look obfuscated."""
+def _around(values: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    return [values[at + step] for step in (-2, -1, 1, 2)]
+
+
+def _suspect_stretches(
+    points: np.ndarray, model: CharacterModel | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and ends of the words, or runs of spaced letters, that look obfuscated.
+
+    Without a ``model``, repeated letters and split words are not looked for.
+    """
     letters = fold(points)
     is_letter, is_lookalike = letters != SPACE, _IS_LOOKALIKE.take(points, mode="clip")
     is_separator, is_symbol = _IS_SEPARATOR.take(points, mode="clip"), is_letter | is_lookalike
     symbol_before, symbol_after = np.roll(is_symbol, 1), np.roll(is_symbol, -1)
     in_word = points > SPACE
+    two_letters = is_letter & np.roll(is_letter, 1)
+    is_joint = is_separator & np.roll(two_letters, 1) & np.roll(two_letters, -2)
 
     signs = is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
-    signs |= is_separator & in_word & symbol_before & symbol_after
-    if repeats:
+    signs |= is_separator & in_word & symbol_before & symbol_after & ~is_joint
+    if model is not None:
         doubles = is_letter & (letters == np.roll(letters, 1))
         signs |= doubles & (np.roll(doubles, 1) | np.roll(doubles, 2))
+        joints = np.flatnonzero(is_joint)
+        around = _around(letters, joints)
+        apart = model.frequency(*around[:2], letters[joints], *around[2:])
+        splits = joints[model.frequency(*around) > SPLIT_ODDS * (apart + 1)]
+        signs[splits] = in_word[splits] = True
 
     lone = np.flatnonzero(is_symbol & ~symbol_before & ~symbol_after)
     gaps = np.diff(lone) - 1
@@ -99,9 +118,11 @@ def _lattice(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     is_lookalike, letters = readings[:, 0] > 0, fold(seen)
     repeats = np.where(letters != SPACE, letters == fold(before), is_lookalike & (seen == before))
     literal = np.where(seen == ord("!"), EXCLAMATION_COST, LITERAL_COST) * (is_lookalike & ~repeats)
+    is_separator = _IS_SEPARATOR.take(seen, mode="clip")
+    is_joint = is_separator & (fold(np.array(_around(points, at))) != SPACE).all(axis=0)
     skip = np.select(
-        [_IS_SEPARATOR.take(seen, mode="clip"), repeats & (before == points[at - 2]), repeats],
-        [SEPARATOR_COST, FURTHER_REPEAT_COST, FIRST_REPEAT_COST],
+        [is_joint, is_separator, repeats & (before == points[at - 2]), repeats],
+        [SPLIT_COST, SEPARATOR_COST, FURTHER_REPEAT_COST, FIRST_REPEAT_COST],
         np.inf,
     )
     costs = np.column_stack([literal, np.where(readings > 0, READING_COST, np.inf), skip])
@@ -109,16 +130,21 @@ def _lattice(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def viterbi(
-    outputs: np.ndarray, costs: np.ndarray, lengths: np.ndarray, model: CharacterModel
+    outputs: np.ndarray,
+    costs: np.ndarray,
+    lengths: np.ndarray,
+    model: CharacterModel,
+    opening: np.ndarray | int = SPACE,
 ) -> np.ndarray:
     """Return each column's arc on the cheapest path, for many lattices of the given lengths.
 
-    A state is a lattice and a history. Of the paths into a state only the cheapest goes on, and
-    nothing else is pruned.
+    A state is a lattice and a history, at first its ``opening``. Of the paths into a state only the
+    cheapest goes on, and nothing else is pruned. A tie goes to the history that sorts first, and
+    then to the earlier arc.
     """
     symbols, firsts = (fold(outputs) & SYMBOL).astype(np.uint64), offsets_of(lengths)
     lattices = np.arange(len(lengths))
-    histories, totals = np.full(len(lengths), SPACE, np.uint64), np.zeros(len(lengths))
+    histories, totals = np.full(len(lengths), opening, np.uint64), np.zeros(len(lengths))
     trail = []
     for step in range(lengths.max()):
         live = np.flatnonzero(lengths[lattices] > step)
@@ -147,25 +173,47 @@ def viterbi(
     return chosen
 
 
+def decode(
+    outputs: np.ndarray, costs: np.ndarray, lengths: np.ndarray, model: CharacterModel
+) -> np.ndarray:
+    """Return what :func:`viterbi` does, in fewer steps.
+
+    After four letters that leave no choice, all paths are in the same state. A lattice falls apart
+    there into pieces that can be decoded side by side, and those without any choice not at all.
+    """
+    symbols, firsts = (fold(outputs[:, _LITERAL]) & SYMBOL).astype(np.uint64), offsets_of(lengths)
+    has_choice = np.isfinite(costs[:, _LITERAL + 1 :]).any(axis=1)
+    is_cut, histories = ranges(0 * lengths, lengths) >= HISTORY, np.zeros_like(symbols)
+    for back in range(HISTORY, 0, -1):
+        is_cut &= np.roll(~has_choice & (symbols != SPACE), back)
+        histories = histories << SYMBOL_BITS | np.roll(symbols, back)
+    is_cut[firsts[:-1]], histories[firsts[:-1]] = True, SPACE
+
+    cuts = np.append(np.flatnonzero(is_cut), len(costs))
+    is_open = row_sums(has_choice, cuts, np.int64) > 0
+    starts, sizes, arcs = cuts[:-1][is_open], np.diff(cuts)[is_open], np.full(len(costs), _LITERAL)
+    if len(starts):
+        at = ranges(starts, sizes)
+        arcs[at] = viterbi(outputs[at], costs[at], sizes, model, histories[starts])
+    return arcs
+
+
 def restore_batch(
     texts: pa.Array, model: CharacterModel
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the restored code points with their margins, the offsets, and each text's edits."""
     points, offsets = code_points(texts, WIDEST_GAP)
-    starts, ends = _suspect_stretches(points)
+    starts, ends = _suspect_stretches(points, model)
     # A stretch is decoded with the white space that ends it, which itself must stay.
-    n_pieces = (ends - starts) // _PIECE_CHARACTERS + 1
-    ends = np.repeat(ends, n_pieces)
-    starts = np.repeat(starts, n_pieces) + _PIECE_CHARACTERS * ranges(0 * n_pieces, n_pieces)
-    lengths = np.minimum(ends + 1 - starts, _PIECE_CHARACTERS)
+    lengths = ends + 1 - starts
+    turns = offsets_of(lengths)[:-1] // _COLUMNS_AT_ONCE
 
     restored, arcs = points.copy(), np.full(len(points), _LITERAL, np.int8)
-    for first in range(0, len(starts), _PIECES_AT_ONCE):
-        some = slice(first, first + _PIECES_AT_ONCE)
+    for some in (turns == turn for turn in np.unique(turns)):
         at = ranges(starts[some], lengths[some])
         outputs, costs = _lattice(points, at)
         costs[at == np.repeat(ends[some], lengths[some]), _SKIP] = np.inf
-        arcs[at] = viterbi(outputs, costs, lengths[some], model)
+        arcs[at] = decode(outputs, costs, lengths[some], model)
         restored[at] = outputs[np.arange(len(at)), arcs[at]]
     skipped = np.flatnonzero(arcs == _SKIP)
     edits = np.diff(np.searchsorted(np.flatnonzero(arcs != _LITERAL), offsets))
@@ -174,7 +222,7 @@ def restore_batch(
 
 def _plain_gram_slots(texts: pa.Array) -> Iterator[np.ndarray]:
     points, offsets = code_points(texts, WIDEST_GAP)
-    starts, ends = _suspect_stretches(points, repeats=False)
+    starts, ends = _suspect_stretches(points)
     plain = points.copy()
     plain[ranges(starts, ends - starts)] = SPACE
     letters, offsets = letters_only(plain, offsets)
@@ -195,8 +243,10 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add the ``restored`` text and ``n_edits``, the characters that were replaced or skipped.
 
-    Everything else is left as it is, and a null text is restored as the empty one. Rows are
-    independent, so repeated rows and null ids pass through, and an empty table stays empty.
+    Everything else is left as it is, and a null text is restored as the empty one. Words of any
+    length are decoded whole, and ties are settled as in :func:`viterbi`. Rows are independent, so
+    repeated rows and null ids pass through. Columns with the names of the new ones are replaced,
+    and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -2,8 +2,9 @@
 
 A few words make a text toxic, however long it is, so the classifier adds up evidence and does not
 average it. Its terms are whole words and word beginnings. Spark counts all terms of the restored
-training texts and keeps those that lean most towards the toxic ones. A logistic regression with
-non-negative, sparse weights then drops the terms that merely keep bad company.
+training texts and keeps all that lean towards the toxic ones beyond chance. A logistic regression
+with non-negative, sparse weights then drops the terms that merely keep bad company. Its penalty is
+chosen by cross-validation within the training texts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.llm.arrays import list_column, offsets_of, owners
@@ -27,11 +28,10 @@ from thumbscope.llm.sampling import training_sample
 from thumbscope.runtime import materialize, shuffle_partitions
 
 MAX_TRAINING_ROWS = 10_000
-MAX_TERMS = 1_000
 STEM_LENGTHS = range(3, 8)
 # A term is a candidate if it makes the labels this many nats more likely than chance does.
 LEAST_EVIDENCE = 5.0
-L1_PENALTY, L2_PENALTY, STEPS = 0.05, 0.05, 600
+PENALTIES, FOLDS, STEPS = (0.01, 0.1, 1.0), 3, 600
 
 
 def _plain_words(texts: pa.Array, model: CharacterModel) -> tuple[pa.Array, np.ndarray]:
@@ -108,8 +108,8 @@ def _distinct_terms(plain: pa.Array, is_toxic: pa.Array) -> Iterator[Columns]:
     yield pa.array(terms, pa.string()), is_toxic.take(owners(counts))
 
 
-def _candidate_terms(sample: DataFrame) -> Lexicon:
-    """Return the terms with the greatest log likelihood ratio in favour of toxic texts."""
+def candidate_terms(sample: DataFrame) -> Lexicon:
+    """Return all terms whose log likelihood ratio speaks clearly enough for toxic texts."""
     n_toxic, n_texts = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
     if n_toxic in (0, n_texts):
         return Lexicon([])
@@ -124,20 +124,25 @@ def _candidate_terms(sample: DataFrame) -> Lexicon:
     of_clean = F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
     divergence = share * F.log(share / base) + of_clean
     ranked = counted.where(share > base).withColumn("evidence", F.col("texts") * divergence)
-    best = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return Lexicon([row.term for row in best.limit(MAX_TERMS).collect()])
+    telling = ranked.where(F.col("evidence") >= LEAST_EVIDENCE).select("term")
+    return Lexicon(sorted(row.term for row in telling.collect()))
 
 
-def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
+def _cells(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells = examples["cells"].combine_chunks()
+    terms, values = (field.to_numpy() for field in cells.flatten().flatten())
+    return cells.value_parent_indices().to_numpy(), terms, values
+
+
+def _fit_weights(examples: pa.Table, n_terms: int, penalty: float) -> tuple[np.ndarray, float]:
     """Minimize the penalized log loss by projected gradient steps that adapt to each weight.
 
     The bias is the last weight; half a toxic and half a clean text without terms keep it finite.
     """
     labels = np.append(examples["is_toxic"].to_numpy(), [0, 1])
     shares = np.append(examples["weight"].to_numpy(), [0.5, 0.5])
-    cells = examples["cells"].combine_chunks()
-    terms, values = (field.to_numpy() for field in cells.flatten().flatten())
-    rows = np.append(cells.value_parent_indices(), np.arange(len(labels)))
+    rows, terms, values = _cells(examples)
+    rows = np.append(rows, np.arange(len(labels)))
     terms = np.append(terms, np.full(len(labels), n_terms))
     values = np.append(values, np.ones(len(labels)))
 
@@ -146,13 +151,35 @@ def _fit_weights(examples: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     for step in range(1, STEPS + 1):
         errors = shares * (_sigmoid(np.bincount(rows, values * weights[terms])) - labels)
         slope = np.bincount(terms, values * errors[rows])
-        slope += is_term * (L1_PENALTY + L2_PENALTY * weights)
+        slope += is_term * penalty * (1 + weights)
         mean, variance = 0.9 * mean + 0.1 * slope, 0.9 * variance + 0.1 * slope**2
         weights -= 0.2 * (1 - step / STEPS) ** 2 * mean / (np.sqrt(variance) + 1e-9)
         weights[is_term] = np.maximum(weights[is_term], 0)
     return weights[:-1], float(weights[-1])
 
 
+def _best_penalty(spark: SparkSession, examples: pa.Table, n_terms: int) -> float:
+    """Fit each penalty without each fold, a task each, and return that with the least log loss."""
+    shared = spark.sparkContext.broadcast(examples)
+
+    def loss(penalty: float, fold: int) -> float:
+        is_left_out = np.arange(shared.value.num_rows) % FOLDS == fold
+        weights, bias = _fit_weights(shared.value.filter(~is_left_out), n_terms, penalty)
+        unseen = shared.value.filter(is_left_out)
+        rows, terms, values = _cells(unseen)
+        logits = bias + np.bincount(rows, values * weights[terms], unseen.num_rows)
+        against = np.where(unseen["is_toxic"].to_numpy(), -logits, logits)
+        return float(unseen["weight"].to_numpy() @ np.logaddexp(0, against))
+
+    def losses(trials: pa.Array) -> Iterator[Columns]:
+        for choice, fold in (divmod(trial, FOLDS) for trial in trials.to_pylist()):
+            yield [PENALTIES[choice]], [loss(PENALTIES[choice], fold)]
+
+    n_trials = len(PENALTIES) * FOLDS
+    trials = map_batches(spark.range(0, n_trials, 1, n_trials), losses, "penalty double, loss double")
+    return min(trials.groupBy("penalty").sum("loss").collect(), key=lambda row: row[::-1])[0]
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
@@ -177,7 +204,7 @@ def fit_toxicity_model(
         "text",
     )
     sample = materialize(restored.drop("text"))
-    candidates = _candidate_terms(sample)
+    candidates = candidate_terms(sample)
 
     def cells_of(plain: pa.Array) -> Columns:
         rows, *cells = candidates.features(plain)
@@ -187,7 +214,9 @@ def fit_toxicity_model(
     columns = "cells array<struct<term: int, value: float>>"
     examples = add_columns(sample, cells_of, columns, "plain").drop("plain").toArrow()
     examples = examples.sort_by([(name, "ascending") for name in chosen.columns])
-    weights, bias = _fit_weights(examples, len(candidates.terms))
+    n_terms = len(candidates.terms)
+    penalty = _best_penalty(spark, examples, n_terms) if n_terms else 0.0
+    weights, bias = _fit_weights(examples, n_terms, penalty)
     used = np.flatnonzero(weights)
     lexicon = Lexicon([candidates.terms[number] for number in used])
     return ToxicityModel(characters, lexicon, weights[used], bias)
