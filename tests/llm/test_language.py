@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import frame, rows_of, tuples
-from thumbscope.llm.language import fit_language_model
+from thumbscope.llm.language import BUCKET_BITS, fit_language_model
 
 LABELLED = "text string, lang string"
 
@@ -54,6 +54,32 @@ def test_a_prediction_does_not_depend_on_the_rest_of_its_batch(model):
     assert together == pytest.approx(alone)
 
 
+def buckets_of(text: str) -> list[int]:
+    """Hash the runs of one to four characters in each word and the spaces around it."""
+    buckets = []
+    for word in (f" {word} " for word in text.lower().split()):
+        runs = (word[at : at + n] for n in range(1, 5) for at in range(len(word) - n + 1))
+        for run in filter(str.strip, runs):
+            hashed = 0
+            for character in run:
+                hashed = ((hashed ^ hashed >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            buckets.append(hashed >> 32 - BUCKET_BITS)
+    return buckets
+
+
+def test_logits_are_the_mean_embedding_times_the_head(model):
+    texts = [text.title() for text, _ in labelled(5, 3, 50)]
+    expected = [model.embeddings[buckets_of(text)].mean(axis=0) @ model.head for text in texts]
+    assert model.logits(pa.array(texts))[0] == pytest.approx(np.array(expected), abs=1e-3)
+
+
+def test_training_sees_every_subword_of_a_long_text(spark):
+    rng = random.Random(6)
+    rows = [(f"{prose(rng, 5_000, 'aa')} ωψξ", "aa"), (prose(rng, 5_000, "bb"), "bb")]
+    fitted = fit_language_model(frame(spark, rows, LABELLED))
+    assert all(fitted.embeddings[buckets_of(text)].any(axis=1).all() for text, _ in rows)
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([("kalo", "aa")], ("aa", 1.0))])
 def test_training_on_no_language_or_on_one(spark, rows, expected):
     fitted = fit_language_model(frame(spark, rows, LABELLED))

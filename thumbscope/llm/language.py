@@ -10,16 +10,17 @@ below a confidence of 0.8 rejects the predictions that are wrong more than one t
 from __future__ import annotations
 
 import itertools
-import zlib
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscope.llm.arrays import list_column, matrix_column, offsets_of, owners, row_sums
+from thumbscope.llm.arrays import list_column, matrix_column, offsets_of, owners, ranges, row_sums
 from thumbscope.llm.batches import Columns, add_columns, map_batches
 from thumbscope.llm.letters import SPACE, code_points, letters_only
 from thumbscope.llm.sampling import training_sample, uniform
@@ -32,9 +33,9 @@ BUCKET_BITS = 17
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
 CALIBRATION_SHARE = 0.2
-# A training text is represented by this many subwords, drawn evenly from all of it.
-SUBWORDS_PER_TEXT = 512
-STEPS, BATCH_ROWS, LEARNING_RATE = 1_200, 32, 4.0
+MIN_BATCHES, BATCH_ROWS, LEARNING_RATE = 300, 32, 4.0
+# After a step on a batch of whole texts come steps on random excerpts of this many subwords.
+EXCERPT_SUBWORDS = (16, 32, 64, 128)
 
 _NO_SUBWORD = 1 << BUCKET_BITS
 _CHARACTERS_AT_ONCE = 1 << 16
@@ -57,15 +58,15 @@ def _subwords(letters: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _draw_subwords(texts: pa.Array) -> Columns:
+def _count_subwords(texts: pa.Array) -> Columns:
+    """Return the distinct buckets of each whole text, and how many of its subwords each has."""
     letters, offsets = letters_only(*code_points(texts))
-    drawn = []
+    bags = []
     for text in np.split(letters, offsets[1:-1]):
         buckets = _subwords(text)
-        buckets = buckets[buckets != _NO_SUBWORD]
-        generator = np.random.default_rng(zlib.crc32(text))
-        drawn.append(generator.choice(buckets, SUBWORDS_PER_TEXT if len(buckets) else 0))
-    return [list_column(np.concatenate(drawn), offsets_of([len(one) for one in drawn]))]
+        bags.append(np.unique(buckets[buckets != _NO_SUBWORD], return_counts=True))
+    sizes = offsets_of([len(buckets) for buckets, _ in bags])
+    return [list_column(np.concatenate(part), sizes) for part in zip(*bags)]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -73,28 +74,46 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _descend(subwords: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _views(
+    counts: np.ndarray, sizes: np.ndarray, generator: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray | float]]:
+    """Yield entries of some bags with their weights: first all, and then excerpts of each bag."""
+    totals = row_sums(counts, offsets_of(sizes), np.int64)
+    yield np.arange(len(counts)), counts / np.repeat(totals, sizes)
+    for length in EXCERPT_SUBWORDS:
+        drawn = offsets_of(totals)[:-1] + generator.integers(totals, size=(length, len(sizes)))
+        yield np.searchsorted(np.cumsum(counts), drawn.ravel(), side="right"), 1 / length
+
+
+def _descend(
+    bags: pa.Table, rows: np.ndarray, labels: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Return embeddings and softmax weights, by SGD with a rate that falls linearly to zero.
 
-    Each step sees only some subwords of its texts, which teaches the model short texts too.
-    Embeddings start at zero, so a subword that was never seen speaks for no language.
+    Each of the ``rows`` is seen at least once with all its subwords; the excerpts teach the model
+    short texts too. Embeddings start at zero, so an unseen subword speaks for no language.
     """
+    buckets, counts = (bags[name].combine_chunks() for name in ("buckets", "counts"))
+    offsets, buckets, counts = (np.asarray(x) for x in (buckets.offsets, buckets.values, counts.values))
     generator = np.random.default_rng(seed)
     embeddings = np.zeros((_NO_SUBWORD + 1, DIMENSIONS), np.float32)
     head = generator.normal(size=(DIMENSIONS, labels.max() + 1)).astype(np.float32)
-    for step in range(STEPS):
-        rows = generator.integers(len(labels), size=BATCH_ROWS)
-        seen = generator.integers(SUBWORDS_PER_TEXT, size=16 << step % 4)
-        used, column = np.unique(subwords[rows][:, seen].ravel(), return_inverse=True)
-        shares = np.zeros((BATCH_ROWS, len(used)), np.float32)
-        np.add.at(shares, (owners(np.full(BATCH_ROWS, len(seen))), column), 1 / len(seen))
-
-        hidden = shares @ embeddings[used]
-        error = _softmax(hidden @ head)
-        error[np.arange(BATCH_ROWS), labels[rows]] -= 1
-        error *= LEARNING_RATE * (1 - step / STEPS) / BATCH_ROWS
-        embeddings[used] -= shares.T @ (error @ head.T)
-        head -= hidden.T @ error
+    n_batches = max(MIN_BATCHES, math.ceil(len(rows) / BATCH_ROWS))
+    batches = np.resize(generator.permutation(len(rows)), (n_batches, BATCH_ROWS))
+    for number, batch in enumerate(batches):
+        sizes = offsets[rows[batch] + 1] - offsets[rows[batch]]
+        at, owner = ranges(offsets[rows[batch]], sizes), owners(sizes)
+        for seen, weights in _views(counts[at], sizes, generator):
+            used, column = np.unique(buckets[at[seen]], return_inverse=True)
+            shares = np.zeros((BATCH_ROWS, len(used)), np.float32)
+            np.add.at(shares.ravel(), owner[seen] * len(used) + column, np.float32(weights))
+
+            hidden = shares @ embeddings[used]
+            error = _softmax(hidden @ head)
+            error[np.arange(BATCH_ROWS), labels[batch]] -= 1
+            error *= LEARNING_RATE * (1 - number / n_batches) / BATCH_ROWS
+            embeddings[used] -= shares.T @ (error @ head.T)
+            head -= hidden.T @ error
     return embeddings, head
 
 
@@ -184,7 +203,7 @@ def _calibrated(model: LanguageModel, unseen: DataFrame) -> LanguageModel:
 def fit_language_model(
     labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_training_rows`` distinct texts.
+    """Learn from the ``text`` and ``lang`` of at most ``max_training_rows`` distinct, whole texts.
 
     Languages are sampled evenly, and a fifth of the sample is set aside for calibration. Rows
     without a language or without a letter teach nothing. The model depends on no other column
@@ -194,9 +213,11 @@ def fit_language_model(
     sample = sample.where(F.col("text").rlike(_HAS_LETTER))
     sample = sample.withColumn("draw", uniform("text", "calibration", seed))
     sample = sample.repartition(shuffle_partitions(labelled.sparkSession))
-    drawn = add_columns(sample, _draw_subwords, "subwords array<int>", "text").drop("text")
-    examples = drawn.toArrow().sort_by([("draw", "descending"), ("lang", "ascending")]).to_pandas()
-    examples = examples[examples["subwords"].map(len) > 0]
+    columns = "buckets array<int>, counts array<int>"
+    bags = add_columns(sample, _count_subwords, columns, "text").drop("text").toArrow()
+    examples = bags.select(["draw", "lang"]).to_pandas()
+    examples = examples[pc.list_value_length(bags["buckets"]).to_numpy() > 0]
+    examples = examples.sort_values(["draw", "lang"], ascending=[False, True])
     if examples.empty:
         blank = np.zeros((_NO_SUBWORD + 1, DIMENSIONS), np.float32)
         return LanguageModel([], blank, np.zeros((DIMENSIONS, 1), np.float32))
@@ -205,6 +226,6 @@ def fit_language_model(
     is_spare = (examples["draw"] < CALIBRATION_SHARE) & examples["lang"].duplicated()
     training, spare = examples[~is_spare], examples.loc[is_spare, ["draw", "lang"]]
     languages, labels = np.unique(training["lang"], return_inverse=True)
-    model = LanguageModel(list(languages), *_descend(np.stack(training["subwords"]), labels, seed))
+    model = LanguageModel(list(languages), *_descend(bags, training.index.to_numpy(), labels, seed))
     set_aside = labelled.sparkSession.createDataFrame(spare, "draw double, lang string")
     return _calibrated(model, sample.join(F.broadcast(set_aside), ["draw", "lang"]))
