@@ -69,6 +69,20 @@ def test_levels_blocks_and_a_hot_core_lose_few_links_and_count_none_twice(spark,
     assert np.mean([row[2] == roots[row[0]] for row in rows]) > 0.98
 
 
+def test_rare_links_enlarge_the_audit_and_none_leave_the_recall_unknown(spark):
+    rng = np.random.default_rng(2)
+    points = groups(rng, [1] * 1_500 + [2] * 60, 0.21)
+    table = frame(spark, enumerate(points.tolist()), VECTORS)
+    poor = GraphLayout(overlap=1, block_rows=128, audit_rows=8, min_recall=0.0)
+    rows = tuples(near_duplicate_vectors(table, layout=poor), "n_links", "audit_recall", "audit_links")
+    n_true = true_links(points).sum()
+    assert rows[0][2] == n_true > 100
+    assert rows[0][1] == round(sum(row[0] for row in rows) / n_true, 6) < 1
+
+    unlinked = near_duplicate_vectors(table.limit(30))
+    assert set(tuples(unlinked, "audit_recall", "audit_links")) == {(None, 0)}
+
+
 def test_unusable_vectors_link_with_nothing_and_chains_form_one_component(spark):
     def at(angle: float, length: float = 1.0) -> list[float]:
         return [length * math.cos(angle), length * math.sin(angle)]
@@ -79,5 +93,5 @@ def test_unusable_vectors_link_with_nothing_and_chains_form_one_component(spark)
     table = documents(spark, rows, "kept", "shard", schema=VECTORS)
     expected = [(1, 1, 1, True), (2, 3, 1, False), (3, 2, 1, False), (4, 2, 1, False)]
     expected += [(n, 0, n, True) for n in range(5, 13)]
-    assert tuples(near_duplicate_vectors(table).drop("audit_recall")) == expected
+    assert tuples(near_duplicate_vectors(table).drop("audit_recall", "audit_links")) == expected
     assert tuples(near_duplicate_vectors(table.limit(0))) == []

@@ -5,8 +5,8 @@
 3. In each of its shards, every point searches the united graph from the medoids and expands the
    range that it finds. The pairs are verified in double precision and counted in the first shard
    that both share. A task reports a count and one spanning link per point, never the pairs.
-4. A sample of points is compared with all points by brute force. If the graph found too few of
-   their links, the job is repeated with twice the overlap and beam.
+4. A sample of points, enlarged until enough of them have links, is compared with all points by brute
+   force. If the graph found too few of those links, it is rebuilt with twice the overlap and beam.
 
 Nothing is capped. A shard that comes out too large is cut into blocks that all search each other.
 Its core, if that alone overflows a block, needs no search at all: points within half the angle of
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ THRESHOLD = 0.95
 MEDOIDS = 8
 ATTEMPTS = 4
 _NO_CORE = -1
+_AUDITED_AT_ONCE = 1_024
 # The points of a shard that lie in one hot core, or in none.
 _PART = ["shard", "core"]
 
@@ -48,7 +50,8 @@ class GraphLayout:
     """How the index is built and audited.
 
     A point lies in ``overlap`` shards, a graph has about ``block_rows`` points at most, and a
-    cluster is split ``fan_out`` ways at most. ``audit_rows`` points are checked by brute force.
+    cluster is split ``fan_out`` ways at most. The audit starts on ``audit_rows`` points and takes
+    four times as many, up to ``max_audit_rows``, until ``audit_linked_rows`` of them have a link.
     """
 
     overlap: int = 3
@@ -56,6 +59,8 @@ class GraphLayout:
     block_rows: int = 2_048
     fan_out: int = 256
     audit_rows: int = 1_024
+    max_audit_rows: int = 65_536
+    audit_linked_rows: int = 64
     min_recall: float = 0.9
 
 
@@ -221,43 +226,60 @@ def _find_links(
     return stage(searched.union(in_cores))
 
 
-def _audit(
-    points: DataFrame, found: DataFrame, sample: pa.Table, width: int, threshold: float
-) -> float:
-    """Return the recall on ``sample``: over all its links or per point, whichever is lower."""
+class _Audit(NamedTuple):
+    """The share that was found of some true links, or None if there were none to find."""
+
+    recall: float | None = None
+    links: int = 0
+
+
+def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: float) -> DataFrame:
+    """Count by brute force the links that are ``wanted`` of each sampled point that has any."""
     shared = points.sparkSession.sparkContext.broadcast(
         (sample["vec_id"].to_numpy(), directions(sample["embedding"], width))
     )
 
-    def true_links(ids: pa.Array, embeddings: pa.Array, copies: pa.Array) -> Iterator[Columns]:
-        audited, audited_points = shared.value
-        is_link = audited_points @ directions(embeddings, width).T >= threshold
-        links = (is_link & (audited[:, None] != ids.to_numpy())) @ copies.to_numpy()
-        yield audited[links > 0], links[links > 0]
+    def count(ids: pa.Array, embeddings: pa.Array, copies: pa.Array) -> Iterator[Columns]:
+        others = directions(embeddings, width).T
+        for start in range(0, len(shared.value[0]), _AUDITED_AT_ONCE):
+            audited, own = (column[start : start + _AUDITED_AT_ONCE] for column in shared.value)
+            is_link = (own @ others >= threshold) & (audited[:, None] != ids.to_numpy())
+            linked = is_link.any(axis=1)
+            yield audited[linked], is_link[linked] @ copies.to_numpy()
+
+    counts = map_batches(points.select("vec_id", "embedding", "copies"), count, "vec_id long, n long")
+    return counts.groupBy("vec_id").agg(F.sum("n").alias("wanted"))
 
-    scanned = points.select("vec_id", "embedding", "copies")
-    truth = map_batches(scanned, true_links, "vec_id long, links long")
-    wanted, got = (side.groupBy("vec_id").sum("links") for side in (truth, found))
-    both = wanted.toDF("vec_id", "wanted").join(got.toDF("vec_id", "got"), "vec_id", "left")
+
+def _audit(truth: DataFrame, found: DataFrame) -> _Audit:
+    """Measure the recall over all true links or per point, whichever is lower."""
+    both = truth.join(found.groupBy("vec_id").agg(F.sum("links").alias("got")), "vec_id", "left")
     hits = F.zeroifnull("got")
-    recalls = F.try_divide(F.sum(hits), F.sum("wanted")), F.avg(hits / F.col("wanted"))
-    return round(both.agg(F.least(*recalls, F.lit(1.0))).first()[0], 6)
+    recall = F.least(F.sum(hits) / F.sum("wanted"), F.avg(hits / F.col("wanted")))
+    return _Audit(*both.agg(F.round(recall, 6), F.zeroifnull(F.sum("wanted"))).first())
 
 
 def _audited_links(
     points: DataFrame, threshold: float, layout: GraphLayout, stage: Stage
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, _Audit]:
     n_points, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_points:
-        return points.sparkSession.createDataFrame([], "vec_id long, links long, reaches long"), 1.0
-    sample = collect_sample(points, "vec_id", n_points, layout.audit_rows)
+        return points.selectExpr("vec_id", "0L as links", "vec_id as reaches"), _Audit()
+    size = layout.audit_rows
+    while True:
+        sample = collect_sample(points, "vec_id", n_points, min(size, layout.max_audit_rows))
+        truth = stage(_true_links(points, sample, width, threshold))
+        if size >= min(n_points, layout.max_audit_rows) or truth.count() >= layout.audit_linked_rows:
+            break
+        size *= 4
+
     for _ in range(ATTEMPTS):
         found = _find_links(points, width, threshold, layout, stage)
-        recall = _audit(points, found, sample, width, threshold)
-        if recall >= layout.min_recall:
-            return found, recall
+        audit = _audit(truth, found)
+        if audit.recall is None or audit.recall >= layout.min_recall:
+            return found, audit
         layout = replace(layout, overlap=2 * layout.overlap, beam=2 * layout.beam)
-    raise RuntimeError(f"recall is still {recall} after {ATTEMPTS} attempts")
+    raise RuntimeError(f"recall is still {audit.recall} after {ATTEMPTS} attempts")
 
 
 def near_duplicate_vectors(
@@ -266,8 +288,10 @@ def near_duplicate_vectors(
     """Link the vectors whose cosine reaches ``threshold``, and return one row for each id.
 
     ``n_links`` counts the other vectors that were found and verified, ``component_id`` is the
-    smallest id that links lead to, and that vector is ``kept``. ``audit_recall`` is the same in
-    every row. Raises RuntimeError if several attempts leave it below ``layout.min_recall``.
+    smallest id that links lead to, and that vector is ``kept``. Every row also has the number of
+    true ``audit_links`` in the audit's sample and the ``audit_recall`` on them, which is null if
+    there are none. Raises RuntimeError if several attempts leave it below ``layout.min_recall``.
+    Equal vectors are told by a 128-bit hash.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing.
     Short vectors are padded with zeros. Rows that share an id count once, with the least of their
@@ -279,23 +303,30 @@ def near_duplicate_vectors(
     is_usable = is_within(math.inf) & F.exists("embedding", lambda component: component != 0)
     cleaned = vectors.select("vec_id", F.when(is_usable, F.col("embedding")).alias("embedding"))
     with staging(vectors.sparkSession, "embedding-dedup") as stage:
-        rows = stage(one_vector_per_id(cleaned))
-        equal = rows.dropna().groupBy("embedding")
-        points = stage(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-        found, recall = _audited_links(points, threshold, layout, stage)
+        digest = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (0, 1)))
+        digested = {"digest": F.when(F.col("embedding").isNotNull(), digest)}
+        rows = stage(one_vector_per_id(cleaned).withColumns(digested))
+        distinct = stage(
+            rows.dropna()
+            .groupBy("digest")
+            .agg(F.min("vec_id"), F.first("embedding"), F.count("*"))
+            .toDF("digest", "vec_id", "embedding", "copies")
+        )
+        found, audit = _audited_links(distinct.drop("digest"), threshold, layout, stage)
 
         roots = smallest_reachable(found.select("vec_id", "reaches"), stage)
         totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        linked = with_root(points.join(totals, "vec_id", "left"), "vec_id", roots, "root_id")
+        linked = with_root(distinct.join(totals, "vec_id", "left"), "vec_id", roots, "root_id")
         n_links = F.zeroifnull("links") + F.col("copies") - 1
-        verdicts = stage(linked.select("embedding", n_links.alias("n_links"), "root_id"))
+        verdicts = stage(linked.select("digest", n_links.alias("n_links"), "root_id"))
         component = F.coalesce("root_id", "vec_id")
         return materialize(
-            rows.join(verdicts, "embedding", "left").select(
+            rows.join(verdicts, "digest", "left").select(
                 "vec_id",
                 F.zeroifnull("n_links").alias("n_links"),
                 component.alias("component_id"),
                 (F.col("vec_id") == component).alias("kept"),
-                F.lit(recall).alias("audit_recall"),
+                F.lit(audit.recall).cast("double").alias("audit_recall"),
+                F.lit(audit.links).cast("bigint").alias("audit_links"),
             )
         )
