@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import VECTORS, documents
-from tests.support import frame, tuples
+from tests.support import frame, plan_metric, tuples
 from thumbscope.llm.pivot_search import (
     PivotBlock,
     PivotLayout,
@@ -48,6 +49,33 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert tuples(top_k_by_inner_product(table.limit(0), table, 3)) == []
 
 
+def test_large_components_count_and_only_a_real_overflow_fails(spark):
+    vectors = {1: [2**62, 1, *[0] * 62], 2: [1, 64 * 10**7], 3: [0, 64 * 10**7], 4: [-1, 3]}
+    table = frame(spark, vectors.items(), "vec_id bigint, embedding array<bigint>")
+    assert tuples(top_k_by_inner_product(table, table, 3)) == brute_force(vectors, vectors, 3)
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        top_k_by_inner_product(table, table, 3, skip_own=False)
+
+
+def test_queries_travel_only_to_the_cells_that_can_matter(spark, no_broadcast):
+    moved = []
+    for n_clusters in (20, 40):
+        rng = np.random.default_rng(n_clusters)
+        centres = rng.normal(size=(n_clusters, 16))
+        centres *= 1_000 / np.linalg.norm(centres, axis=1, keepdims=True)
+        points = np.repeat(centres, 100, axis=0).astype(int)
+        points += rng.integers(-30, 30, points.shape)
+        table = frame(spark, enumerate(points.tolist()), "vec_id bigint, embedding array<bigint>")
+        with plan_metric(spark, "Exchange", "shuffle records written", "block") as shuffled:
+            asked, layout = table.where("vec_id % 4 = 0"), PivotLayout(block_rows=100)
+            found = tuples(top_k_by_inner_product(asked, table, 5, False, layout))
+        best = np.argsort(-points[::4] @ points.T, kind="stable")[:, :5]
+        assert [row[2] for row in found] == best.ravel().tolist()
+        moved.append(sum(shuffled))
+    print("FIGURES", moved)
+    assert moved[1] < 2.5 * moved[0]
+
+
 def test_bounds_spare_most_inner_products_on_clustered_vectors():
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(40, 16)), 100, axis=0) + 0.05 * rng.normal(size=(4000, 16))

@@ -6,10 +6,12 @@ distances is a lower bound on their distance, and since ``2 q.x = |q|^2 + |x|^2
 bounds their inner product from above. Candidates are scored in the order of their bounds until the
 next bound is below the k-th best score, so nothing is missed.
 
-The table is cut into blocks of bounded size around the first pivots. A query searches its own block
-first, and takes the k-th score from there to all other blocks as a floor. Neither side is
-broadcast, and a block returns at most ``k`` rows per query. Bounds eliminate much on clustered or
-low-dimensional vectors and little on uniformly random ones, where every exact search is a scan.
+The table is cut into cells around centres, of which the pivots are the first, and cells into blocks
+of bounded size. A query searches its own block first, and takes the k-th score from there as a
+floor. A cell's ranges of pivot distances bound all its scores at once, so the query then travels
+only to the cells that can reach that floor. Neither side is broadcast, and a block returns at most
+``k`` rows per query. Bounds eliminate much on clustered or low-dimensional vectors and little on
+uniformly random ones, where every exact search is a scan.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from thumbscope.llm.arrays import matrix_column, offsets_of, ranges
+from thumbscope.llm.arrays import list_column, matrix_column, offsets_of, ranges
 from thumbscope.llm.batches import Columns, add_columns, map_group_pairs
 from thumbscope.llm.sampling import collect_sample
 from thumbscope.llm.vectors import is_within, matrix, one_vector_per_id
@@ -38,9 +40,10 @@ _SLACK = 1e-12
 
 @dataclass(frozen=True)
 class PivotLayout:
-    """How many pivots there are, and how many candidates and queries meet in one task."""
+    """How many pivots and cells there are, and how many candidates and queries meet in a task."""
 
     pivots: int = 32
+    max_cells: int = 1_024
     block_rows: int = 8_192
     query_rows: int = 1_024
 
@@ -80,6 +83,15 @@ class PivotBlock:
         squares = np.square(rows.vectors, dtype=np.float64).sum(axis=1)
         return squares + _SLACK * (squares + np.square(rows.distances.max(axis=1)))
 
+    def _scores(self, taken: np.ndarray, asked: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Integers wrap around, so their result is exact whenever it fits."""
+        scores = np.einsum("qcd,qd->qc", self._rows.vectors[taken], asked)
+        if scores.dtype == np.int64:
+            roughly = np.einsum("qcd,qd->qc", self._rows.vectors[taken], asked, dtype=np.float64)
+            if (np.abs(roughly - scores)[counts] > 2.0**63).any():
+                raise OverflowError("a score does not fit a bigint")
+        return scores
+
     def _score_bounds(self, queries: PivotRows) -> np.ndarray:
         least_distance, gap = np.zeros((2, len(queries.ids), len(self._squares)))
         for asked, stored in zip(queries.distances.T, self._by_pivot):
@@ -100,8 +112,8 @@ class PivotBlock:
                 break
             taken = order[live, done : done + step]
             ids = self._rows.ids[taken]
-            scores = np.einsum("qcd,qd->qc", self._rows.vectors[taken], queries.vectors[live])
             counts = (ids != queries.ids[live, None]) | (not skip_own)
+            scores = self._scores(taken, queries.vectors[live], counts)
             rivals = np.hstack([best[live], np.where(counts, scores, -np.inf)])
             best[live] = np.partition(rivals, -k, axis=1)[:, -k:]
             hits = np.nonzero(counts & (scores >= best[live, :1]))
@@ -121,19 +133,43 @@ class _Search:
     """What every task of one search shares."""
 
     pivots: np.ndarray
-    cells: int
+    centres: np.ndarray
     k: int
     skip_own: bool
     score_type: str
 
     def tabulate(self, vectors: DataFrame) -> DataFrame:
-        """Add the pivot ``distances``, and the nearest of the first ``cells`` pivots."""
+        """Add the pivot ``distances``, the ``cell``, the ``radius`` in it and the ``square``."""
 
         def measure(embeddings: pa.Array) -> Columns:
-            distances = pivot_distances(matrix(embeddings, self.pivots.shape[1]), self.pivots)
-            return matrix_column(distances), distances[:, : self.cells].argmin(axis=1)
-
-        return add_columns(vectors, measure, "distances array<double>, cell int", "embedding")
+            rows = matrix(embeddings, self.pivots.shape[1])
+            squares, distances = np.square(rows).sum(axis=1), pivot_distances(rows, self.pivots)
+            if not np.isfinite(8 * squares).all():
+                raise OverflowError("a vector is too long for its scores to fit a double")
+            cells = (2 * rows @ self.centres.T - np.square(self.centres).sum(axis=1)).argmax(axis=1)
+            radii = np.linalg.norm(rows - self.centres[cells], axis=1)
+            return matrix_column(distances), cells, radii, squares
+
+        columns = "distances array<double>, cell int, radius double, square double"
+        return add_columns(vectors, measure, columns, "embedding")
+
+    def route(self, queries: DataFrame, cells: pa.Table) -> DataFrame:
+        """Add the list of ``cells`` in which a score could reach the query's ``floor``."""
+        shared = queries.sparkSession.sparkContext.broadcast(cells)
+
+        def reachable(embeddings: pa.Array, distances: pa.Array, floors: pa.Array) -> Columns:
+            rows, asked = matrix(embeddings, self.pivots.shape[1]), matrix(distances, len(self.pivots))
+            own, floors = np.square(rows).sum(axis=1), floors.fill_null(-math.inf).to_numpy()
+            is_reached = np.zeros((len(rows), len(self.centres)), bool)
+            for cell in shared.value.to_pylist():
+                to_centre = np.linalg.norm(rows - self.centres[cell["cell"]], axis=1)
+                gaps = [cell["nearest"] - asked, asked - cell["farthest"], to_centre - cell["radius"]]
+                least_distance, squares = np.column_stack(gaps).max(axis=1, initial=0), own + cell["square"]
+                slack = _SLACK * (squares + np.square(asked.max(axis=1) + to_centre))
+                is_reached[:, cell["cell"]] = (squares - least_distance**2) / 2 + slack >= floors
+            return [list_column(np.nonzero(is_reached)[1], offsets_of(is_reached.sum(axis=1)))]
+
+        return add_columns(queries, reachable, "cells array<int>", "embedding", "distances", "floor")
 
     def in_blocks(self, queries: DataFrame, table: DataFrame, batches: Column) -> DataFrame:
         """Search each query's ``block``, which is copied once for each batch of queries."""
@@ -155,7 +191,7 @@ class _Search:
             )
             for side in (asked, stored)
         )
-        longest = max(np.square(side.vectors).sum(axis=1).max() for side in (queries, rows))
+        longest = max(side["square"].to_numpy().max() for side in (asked, stored))
         if dtype is np.int64 and longest < 1 << 24:
             # Single precision holds such products exactly, and multiplies much faster.
             queries, rows = (s._replace(vectors=s.vectors.astype("f4")) for s in (queries, rows))
@@ -168,37 +204,51 @@ class _Search:
         return map(np.concatenate, zip(*results))
 
 
-def _rows_per_cell(table: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(table.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
+def _describe_cells(table: DataFrame, n_pivots: int) -> pa.Table:
+    """Collect each cell's ``count``, its ranges of pivot distances and its largest measures."""
+    distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
+    described = table.groupBy("cell").agg(
+        F.count("*").alias("count"),
+        F.array(*map(F.min, distances)).alias("nearest"),
+        F.array(*map(F.max, distances)).alias("farthest"),
+        *(F.max(name).alias(name) for name in ("radius", "square")),
+    )
+    return described.toArrow()
+
+
+def _rows_per_cell(counted: pa.Table, n_cells: int) -> np.ndarray:
+    counts = np.zeros(n_cells, np.int64)
+    counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return counts
 
 
 def _by_cell(values: np.ndarray) -> Column:
-    return F.lit(values.tolist())[F.col("cell")]
+    return F.expr(f"array({', '.join(map(str, values))})[cell]")
 
 
 def _candidates(
     queries: DataFrame, table: DataFrame, search: _Search, layout: PivotLayout, stage: Stage
 ) -> DataFrame:
     """Return a few scored candidates per query and block, among them the query's best ``k``."""
-    asked, stored = _rows_per_cell(queries, search.cells), _rows_per_cell(table, search.cells)
-    blocks = stored // layout.block_rows + 1
-    block = _by_cell(offsets_of(blocks)) + F.pmod(F.xxhash64("vec_id"), _by_cell(blocks))
-    queries, table = (side.withColumn("block", block.cast("int")) for side in (queries, table))
-
-    at_home = stage(
-        search.in_blocks(
-            queries.withColumn("floor", F.lit(None).cast("double")),
-            table,
-            _by_cell(asked // (blocks * layout.query_rows) + 1),
-        )
-    )
+    n_cells, cells = len(search.centres), _describe_cells(table, len(search.pivots))
+    blocks = _rows_per_cell(cells, n_cells) // layout.block_rows + 1
+    first_block, n_blocks = _by_cell(offsets_of(blocks)), _by_cell(blocks)
+    own_block = (first_block + F.pmod(F.xxhash64("vec_id"), n_blocks)).cast("int")
+    queries, table = (side.withColumn("block", own_block) for side in (queries, table))
+
+    def batches(visits: DataFrame) -> Column:
+        counts = _rows_per_cell(visits.groupBy("cell").count().toArrow(), n_cells)
+        return _by_cell(counts // (blocks * layout.query_rows) + 1)
+
+    unbounded = queries.withColumn("floor", F.lit(None).cast("double"))
+    at_home = stage(search.in_blocks(unbounded, table, batches(queries)))
     kth_score = F.when(F.count("*") == search.k, F.min("score")).cast("double")
     floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(int(blocks.sum()) - 1)), F.col("block"))
-    travelling = queries.join(floors, "vec_id", "left").withColumn("block", F.explode(others))
-    batches = F.lit(int(asked.sum()) // layout.query_rows + 1)
-    return at_home.union(search.in_blocks(travelling, table, batches))
+    routed = stage(search.route(queries.join(floors, "vec_id", "left"), cells))
+    others = F.array_remove(F.sequence(first_block, first_block + n_blocks - 1), F.col("block"))
+    visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
+    visits = visits.withColumn("block", F.explode(others))
+    return at_home.union(search.in_blocks(visits, table, batches(visits)))
 
 
 def top_k_by_inner_product(
@@ -215,18 +265,17 @@ def top_k_by_inner_product(
     have integer components, and doubles otherwise. The pivots come from a sample of at most
     ``PIVOT_SAMPLE_ROWS`` vectors and do not affect the result.
 
-    A vector takes no part if it or its id is null, or if a component is null, not finite, or so
-    large that a score could overflow. Short vectors are padded with zeros. Rows that share an id
-    count once, with the least of their vectors. Other columns are ignored, and an empty table on
-    either side gives no rows.
+    A vector takes no part if it or its id is null, or if a component is null or not finite. A score
+    that overflows its type fails the job. Short vectors are padded with zeros. Rows that share an
+    id count once, with the least of their vectors. Other columns are ignored, and an empty table
+    on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, vectors))
     is_exact = all(isinstance(kind, IntegralType) for kind in kinds)
-    score_type, largest = ("bigint", 2.0**63) if is_exact else ("double", 1e300)
-    is_usable = is_within(F.sqrt(largest / (F.size("embedding") + 1)))
+    score_type, is_usable = "bigint" if is_exact else "double", is_within(math.inf)
     with staging(spark, "pivot-search") as stage:
         vectors = stage(one_vector_per_id(vectors.where(is_usable)))
         n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -234,9 +283,9 @@ def top_k_by_inner_product(
             columns = f"query_id bigint, rank int, vec_id bigint, score {score_type}"
             return spark.createDataFrame([], columns)
         sample = collect_sample(vectors, "vec_id", n_rows, PIVOT_SAMPLE_ROWS)
-        pivots = choose_pivots(matrix(sample["embedding"], width), layout.pivots)
-        cells = min(len(pivots), 2 * n_rows // layout.block_rows + 1)
-        search = _Search(pivots, cells, k, skip_own, score_type)
+        n_cells = min(2 * n_rows // layout.block_rows + 1, layout.max_cells)
+        centres = choose_pivots(matrix(sample["embedding"], width), max(layout.pivots, n_cells))
+        search = _Search(centres[: layout.pivots], centres[:n_cells], k, skip_own, score_type)
         queries = stage(search.tabulate(one_vector_per_id(queries.where(is_usable))))
         found = _candidates(queries, stage(search.tabulate(vectors)), search, layout, stage)
 
