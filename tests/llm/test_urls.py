@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents
-from tests.support import tuples
+from tests.support import frame, tuples
 from thumbscope.llm.queries import SITE_RULES
 from thumbscope.llm.urls import Rule, UrlVocabulary, judge_urls
 
@@ -49,6 +50,40 @@ def test_block_wins_a_tie_and_nothing_needs_to_be_given(spark):
     assert tuples(judge_urls(pages(spark, []))) == []
 
 
+def test_a_large_table_of_rules_decides_as_trying_every_rule_does(spark, either_join):
+    rng = random.Random(1)
+
+    def address(most: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, most)))
+        return host, "".join(rng.choices(["/", "/x", "/xy"], k=rng.randrange(most)))
+
+    rules = [(rng.choice(["allow", "block"]), *address(3)) for _ in range(25)]
+    sites = spark.range(100_000).selectExpr("'block'", "concat('Site', id, '.net')", "'/'")
+    table = frame(spark, [*rules, (None, "a", "")], "verdict string, host string, path string")
+    addresses = [address(4) for _ in range(300)] + [("www.site777.net", "/x"), ("mysite7.net", "/")]
+
+    def expected(host: str, path: str) -> tuple:
+        fitting = [
+            (len(site + start), verdict, site + start)
+            for verdict, site, start in [*rules, ("block", "site777.net", "/")]
+            if f".{host}".endswith(f".{site}") and path.startswith(start)
+        ]
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    judged = judge_urls(pages(spark, [f"x://{h}{p}" for h, p in addresses]), table.union(sites))
+    rows = tuples(judged, "page_id", "verdict", "rule")
+    assert [row[1:] for row in rows] == [expected(*one) for one in addresses]
+
+
+def test_terms_from_a_table_and_innocent_hosts(spark):
+    terms = [("Scam", 1.0), ("win", 0.5), ("win", 0.25), ("cash", 0.5), (None, 1.0), ("", 1.0)]
+    vocabulary = UrlVocabulary.from_table(frame(spark, terms, "term string, weight double"))
+    assert vocabulary == UrlVocabulary(["scam"], {"win": 0.5, "cash": 0.5})
+    innocent = ["cheap-farm.net", "sussex.ac.uk", "alphabet.org/adult-education", "hot-track.fm"]
+    judged = judge_urls(pages(spark, [f"https://{site}" for site in innocent]))
+    assert set(tuples(judged, "verdict")) == {("allow",)}
+
+
 @given(st.text("ab-1/", max_size=20))
 def test_the_automaton_finds_what_a_search_per_term_finds(url):
     terms = ["a", "ab", "bab", "a-b", "b-a"]

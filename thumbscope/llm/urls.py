@@ -3,12 +3,15 @@
 The vocabulary is scored as in Penedo et al., "The RefinedWeb Dataset" (2023): one strict term
 rejects an address, while soft terms, which also have innocent uses, must come together. An
 Aho-Corasick automaton finds all terms in one pass over the address, however many there are.
+
+The terms here are only a start: give a curated list by :meth:`UrlVocabulary.from_table`. Site rules
+are looked up by the suffixes of the host, so a blocklist of any size can be given as a table.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -16,12 +19,19 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbscope.llm.batches import Columns, add_columns
+from thumbscope.operators.joins import fits_broadcast, lookup
+from thumbscope.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Every task holds the whole automaton, so a larger vocabulary is refused.
+MAX_VOCABULARY_BYTES = 16 << 20
+
+_CASES = string.ascii_uppercase, string.ascii_lowercase
+_LOWER = str.maketrans(*_CASES)
 
 # Words that mark an adult, gambling, pill or malware site on their own.
 STRICT_TERMS = (
@@ -39,10 +49,10 @@ STRICT_TERMS = (
 )
 # Words of such sites that ordinary sites use too, by weight. Together they reject from 1 on.
 SOFT_TERMS = dict.fromkeys(
-    "ads adult bet bets betting cheap crack escort jackpot loans nude payday pills poker sex slots "
+    "ads adult bet bets betting crack escort jackpot loans nude payday pills poker sex slots "
     "spam".split(),
     0.625,
-) | dict.fromkeys("bonus click dating farm free girls hot prize track win".split(), 0.375)
+) | dict.fromkeys("bonus cheap click dating farm free girls hot prize track win".split(), 0.375)
 
 
 class Rule(NamedTuple):
@@ -52,10 +62,27 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
-    @property
-    def name(self) -> str:
-        """The host and the path, as in ``example.org/en/``."""
-        return self.host + self.path
+
+class RuleBook:
+    """Site rules in memory, by host, length of path and path."""
+
+    def __init__(self, rules: Iterable[Rule]):
+        self._verdicts: dict[str, dict[int, dict[str, str]]] = {}
+        for verdict, host, path in rules:
+            if verdict not in (ALLOW, BLOCK):
+                raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {verdict}")
+            by_path = self._verdicts.setdefault(host.translate(_LOWER), {}).setdefault(len(path), {})
+            by_path[path] = max(verdict, by_path.get(path, ALLOW))
+        self._most_labels = max((host.count(".") + 1 for host in self._verdicts), default=0)
+
+    def longest(self, host: str, path: str) -> tuple[str | None, str | None]:
+        """Return the verdict and the name of the longest rule that fits, if any does."""
+        labels, fitting = host.split(".")[-self._most_labels :], [(-1, None, None)]
+        for site in (".".join(labels[start:]) for start in range(min(len(labels), self._most_labels))):
+            for length, by_path in self._verdicts.get(site, {}).items():
+                if verdict := by_path.get(path[:length]):
+                    fitting.append((len(site) + length, verdict, site + path[:length]))
+        return max(fitting)[1:]
 
 
 @dataclass(frozen=True)
@@ -66,6 +93,17 @@ class UrlVocabulary:
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
     limit: float = 1.0
 
+    @classmethod
+    def from_table(cls, terms: DataFrame, limit: float = 1.0) -> UrlVocabulary:
+        """Read each ``term`` with its greatest ``weight``; one that reaches ``limit`` is strict."""
+        usable = terms.where("term != '' and weight > 0").groupBy(F.lower("term").alias("term"))
+        weighted = usable.agg(F.max(F.col("weight").cast("double")))
+        if (weighted.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > MAX_VOCABULARY_BYTES:
+            raise ValueError(f"the terms are longer than {MAX_VOCABULARY_BYTES} bytes together")
+        weights = dict(weighted.collect())
+        soft = {term: weight for term, weight in weights.items() if weight < limit}
+        return cls(sorted(weights.keys() - soft.keys()), soft, limit)
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -98,20 +136,41 @@ class UrlVocabulary:
         return pa.array(strict, terms), pa.array(soft, terms), pa.array(weights, pa.float64())
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """Return the ``name`` and ``verdict`` of the longest rule that fits; block wins a tie."""
-    fitting = [F.lit(None).cast("struct<name: string, verdict: string>")]
-    for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
-        if rule.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {rule.verdict}")
-        on_host = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}")
-        outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
-        fitting.append(F.when(on_host & path.startswith(rule.path), outcome))
-    return F.coalesce(*fitting)
+def _with_rule_book(located: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    shared = located.sparkSession.sparkContext.broadcast(RuleBook(rules))
+
+    def decide(hosts: pa.Array, paths: pa.Array) -> Columns:
+        found = list(map(shared.value.longest, hosts.to_pylist(), paths.to_pylist()))
+        return [pa.array([row[at] for row in found], pa.string()) for at in (0, 1)]
+
+    return add_columns(located, decide, "verdict string, rule string", "host", "path")
+
+
+def _with_rule_table(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Do as :class:`RuleBook` does, by equi-joins, unless the rules are few enough for one."""
+    rules = rules.select("verdict", F.translate("host", *_CASES).alias("site"), "path").dropna()
+    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).withColumnRenamed("path", "start")
+    if fits_broadcast(rules):
+        return _with_rule_book(located, rules.collect())
+
+    most_labels = rules.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
+    sites = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
+    addresses = materialize(located.select("host", "path").distinct())
+    asking = addresses.withColumn("site", F.explode(F.array_distinct(F.expr(sites))))
+    lengths = materialize(rules.select("site", F.length("start").alias("length")).distinct())
+    cut = lookup(asking, lengths, "site").withColumn("start", F.left("path", "length"))
+    rule = F.concat("site", "start")
+    longest = F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("longest")
+    decided = lookup(cut, rules, ["site", "start"]).groupBy("host", "path").agg(longest)
+    decided = materialize(decided.select("host", "path", "longest.verdict", "longest.rule"))
+    others = located.drop("verdict", "rule")
+    return lookup(others, decided, ["host", "path"], "left").select(*others.columns, "verdict", "rule")
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame = (),
+    vocabulary: UrlVocabulary = UrlVocabulary(),
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule``, the ``verdict`` and the terms of ``url``.
 
@@ -120,9 +179,10 @@ def judge_urls(
     The longest rule that fits decides, a block before an equally long allow. Without a rule the
     vocabulary decides, on the whole percent-decoded address, and so a null address is allowed.
 
-    This is one scan without a shuffle, over addresses of any length. Rows are independent, so
-    repeated rows and null ids pass through. Columns with the names of the new ones are replaced,
-    and an empty table stays empty.
+    A stored table of ``rules`` has the columns of :class:`Rule`; rows with a null or an unknown
+    verdict are ignored. Unless it is too large to broadcast, this is one scan without a shuffle,
+    over addresses of any length. Repeated rows and null ids pass through. Columns with the names of
+    the new ones are replaced, and an empty table stays empty.
     """
     shared = pages.sparkSession.sparkContext.broadcast(vocabulary)
     scored = add_columns(
@@ -133,10 +193,9 @@ def judge_urls(
     )
     url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(url, parts, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    located = scored.withColumns({"host": host, "path": path})
+    located = scored.withColumns({"host": F.translate(host, *_CASES), "path": path})
 
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
+    ruled = (_with_rule_table if isinstance(rules, DataFrame) else _with_rule_book)(located, rules)
     is_rejected = (F.size("strict_terms") > 0) | (F.col("soft_weight") >= vocabulary.limit)
-    verdict = F.coalesce(rule["verdict"], F.when(is_rejected, BLOCK).otherwise(ALLOW))
-    return located.withColumns({"rule": rule["name"], "verdict": verdict})
+    by_vocabulary = F.when(is_rejected, BLOCK).otherwise(ALLOW)
+    return ruled.withColumn("verdict", F.coalesce("verdict", by_vocabulary))
