@@ -5,8 +5,8 @@
 3. In each of its shards, every point searches the united graph from the medoids and expands the
    range that it finds. The pairs are verified in double precision and counted in the first shard
    that both share. A task reports a count and one spanning link per point, never the pairs.
-4. A sample of points, enlarged until enough of them have links, is compared with all points by brute
-   force. If the graph found too few of those links, it is rebuilt with twice the overlap and beam.
+4. A sample of points, enlarged until enough of them have links, is compared with all points. If
+   the graph found too few of those links, it is rebuilt with twice the overlap and beam.
 
 Nothing is capped. A shard that comes out too large is cut into blocks that all search each other.
 Its core, if that alone overflows a block, needs no search at all: points within half the angle of
@@ -247,7 +247,8 @@ def _true_links(points: DataFrame, sample: pa.Table, width: int, threshold: floa
             linked = is_link.any(axis=1)
             yield audited[linked], is_link[linked] @ copies.to_numpy()
 
-    counts = map_batches(points.select("vec_id", "embedding", "copies"), count, "vec_id long, n long")
+    scanned = points.select("vec_id", "embedding", "copies")
+    counts = map_batches(scanned, count, "vec_id long, n long")
     return counts.groupBy("vec_id").agg(F.sum("n").alias("wanted"))
 
 
@@ -265,11 +266,11 @@ def _audited_links(
     n_points, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_points:
         return points.selectExpr("vec_id", "0L as links", "vec_id as reaches"), _Audit()
-    size = layout.audit_rows
+    size, largest = layout.audit_rows, min(n_points, layout.max_audit_rows)
     while True:
-        sample = collect_sample(points, "vec_id", n_points, min(size, layout.max_audit_rows))
+        sample = collect_sample(points, "vec_id", n_points, min(size, largest))
         truth = stage(_true_links(points, sample, width, threshold))
-        if size >= min(n_points, layout.max_audit_rows) or truth.count() >= layout.audit_linked_rows:
+        if size >= largest or truth.count() >= layout.audit_linked_rows:
             break
         size *= 4
 

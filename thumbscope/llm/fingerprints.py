@@ -205,9 +205,9 @@ def _change(old_table: Column, found: Column, retries: Column) -> Column:
     # Every digest lies in exactly one of the cells that the first hash chooses among.
     counts = F.slice(old_table["count"], 1, 1 << PLACE_BITS)
     n_old = F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
-    shared = F.try_divide(n_old - F.size(found["removed"]), n_old + F.size(found["added"]))
-    likeness = F.coalesce(shared, F.lit(1.0))
-    return _record(removed=found["removed"], added=found["added"], likeness=likeness, retries=retries)
+    removed, added = found["removed"], found["added"]
+    likeness = F.coalesce(F.try_divide(n_old - F.size(removed), n_old + F.size(added)), F.lit(1.0))
+    return _record(removed=removed, added=added, likeness=likeness, retries=retries)
 
 
 def _first_attempt(old_table: Column, new_table: Column) -> Column:
@@ -251,8 +251,8 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, and compare it with the texts in some other columns.
 
     Each column ``v`` of ``versions`` adds ``v_fingerprint`` and the struct ``v_change``. That holds
-    the sorted digests of the ``removed`` and ``added`` paragraphs, the ``retries`` with larger
-    tables, and the ``likeness``: the share of the two texts' paragraphs that both have.
+    the digests of the ``removed`` and ``added`` paragraphs, the ``retries`` with larger tables,
+    and the ``likeness``: the share of the two texts' paragraphs that both have.
 
     Texts of any length are read whole. A null or blank text has no paragraphs, and two of those
     have likeness 1. Rows are independent, so repeated rows and null ids pass through. Columns with

@@ -93,8 +93,8 @@ def _descend(
     Each of the ``rows`` is seen at least once with all its subwords; the excerpts teach the model
     short texts too. Embeddings start at zero, so an unseen subword speaks for no language.
     """
-    buckets, counts = (bags[name].combine_chunks() for name in ("buckets", "counts"))
-    offsets, buckets, counts = (np.asarray(x) for x in (buckets.offsets, buckets.values, counts.values))
+    offsets = offsets_of(pc.list_value_length(bags["buckets"]).to_numpy())
+    buckets, counts = (pc.list_flatten(bags[name]).to_numpy() for name in ("buckets", "counts"))
     generator = np.random.default_rng(seed)
     embeddings = np.zeros((_NO_SUBWORD + 1, DIMENSIONS), np.float32)
     head = generator.normal(size=(DIMENSIONS, labels.max() + 1)).astype(np.float32)

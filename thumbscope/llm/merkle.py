@@ -153,8 +153,8 @@ class Manifest:
 
         ``leaf``, ``subroot``, ``root`` and ``proof`` are what the manifest has for the row's group
         and ``doc_id``. The proof lists the ``left`` and ``right`` siblings from the leaf upwards,
-        and ``proof_sha256`` hashes them. ``folded_root`` is where the proof leads from the row as it
-        is now, which is ``verified`` if that is the root.
+        and ``proof_sha256`` hashes them. ``folded_root`` is where the proof leads from the row as
+        it is now, which is ``verified`` if that is the root.
 
         A row whose id is null, or unknown in its group, has no proof and is not verified. Repeated
         rows are each checked, other columns are ignored, and an empty table gives no rows.

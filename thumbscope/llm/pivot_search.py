@@ -158,18 +158,23 @@ class _Search:
         shared = queries.sparkSession.sparkContext.broadcast(cells)
 
         def reachable(embeddings: pa.Array, distances: pa.Array, floors: pa.Array) -> Columns:
-            rows, asked = matrix(embeddings, self.pivots.shape[1]), matrix(distances, len(self.pivots))
-            own, floors = np.square(rows).sum(axis=1), floors.fill_null(-math.inf).to_numpy()
-            is_reached = np.zeros((len(rows), len(self.centres)), bool)
+            asked = matrix(embeddings, self.pivots.shape[1]), matrix(distances, len(self.pivots))
+            floors = floors.fill_null(-math.inf).to_numpy()
+            is_reached = np.zeros((len(floors), len(self.centres)), bool)
             for cell in shared.value.to_pylist():
-                to_centre = np.linalg.norm(rows - self.centres[cell["cell"]], axis=1)
-                gaps = [cell["nearest"] - asked, asked - cell["farthest"], to_centre - cell["radius"]]
-                least_distance, squares = np.column_stack(gaps).max(axis=1, initial=0), own + cell["square"]
-                slack = _SLACK * (squares + np.square(asked.max(axis=1) + to_centre))
-                is_reached[:, cell["cell"]] = (squares - least_distance**2) / 2 + slack >= floors
+                is_reached[:, cell["cell"]] = self._cell_bounds(cell, *asked) >= floors
             return [list_column(np.nonzero(is_reached)[1], offsets_of(is_reached.sum(axis=1)))]
 
-        return add_columns(queries, reachable, "cells array<int>", "embedding", "distances", "floor")
+        inputs = "embedding", "distances", "floor"
+        return add_columns(queries, reachable, "cells array<int>", *inputs)
+
+    def _cell_bounds(self, cell: dict, queries: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        to_centre = np.linalg.norm(queries - self.centres[cell["cell"]], axis=1)
+        gaps = cell["nearest"] - distances, distances - cell["farthest"], to_centre - cell["radius"]
+        least_distance = np.column_stack(gaps).max(axis=1, initial=0)
+        squares = np.square(queries).sum(axis=1) + cell["square"]
+        slack = _SLACK * (squares + np.square(distances.max(axis=1) + to_centre))
+        return (squares - least_distance**2) / 2 + slack
 
     def in_blocks(self, queries: DataFrame, table: DataFrame, batches: Column) -> DataFrame:
         """Search each query's ``block``, which is copied once for each batch of queries."""

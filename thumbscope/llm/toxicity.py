@@ -176,7 +176,8 @@ def _best_penalty(spark: SparkSession, examples: pa.Table, n_terms: int) -> floa
             yield [PENALTIES[choice]], [loss(PENALTIES[choice], fold)]
 
     n_trials = len(PENALTIES) * FOLDS
-    trials = map_batches(spark.range(0, n_trials, 1, n_trials), losses, "penalty double, loss double")
+    numbers = spark.range(n_trials, numPartitions=n_trials)
+    trials = map_batches(numbers, losses, "penalty double, loss double")
     return min(trials.groupBy("penalty").sum("loss").collect(), key=lambda row: row[::-1])[0]
 
 

@@ -71,14 +71,15 @@ class RuleBook:
         for verdict, host, path in rules:
             if verdict not in (ALLOW, BLOCK):
                 raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {verdict}")
-            by_path = self._verdicts.setdefault(host.translate(_LOWER), {}).setdefault(len(path), {})
+            by_length = self._verdicts.setdefault(host.translate(_LOWER), {})
+            by_path = by_length.setdefault(len(path), {})
             by_path[path] = max(verdict, by_path.get(path, ALLOW))
-        self._most_labels = max((host.count(".") + 1 for host in self._verdicts), default=0)
+        self._most_labels = max((host.count(".") + 1 for host in self._verdicts), default=1)
 
     def longest(self, host: str, path: str) -> tuple[str | None, str | None]:
         """Return the verdict and the name of the longest rule that fits, if any does."""
         labels, fitting = host.split(".")[-self._most_labels :], [(-1, None, None)]
-        for site in (".".join(labels[start:]) for start in range(min(len(labels), self._most_labels))):
+        for site in (".".join(labels[start:]) for start in range(len(labels))):
             for length, by_path in self._verdicts.get(site, {}).items():
                 if verdict := by_path.get(path[:length]):
                     fitting.append((len(site) + length, verdict, site + path[:length]))
@@ -164,7 +165,8 @@ def _with_rule_table(located: DataFrame, rules: DataFrame) -> DataFrame:
     decided = lookup(cut, rules, ["site", "start"]).groupBy("host", "path").agg(longest)
     decided = materialize(decided.select("host", "path", "longest.verdict", "longest.rule"))
     others = located.drop("verdict", "rule")
-    return lookup(others, decided, ["host", "path"], "left").select(*others.columns, "verdict", "rule")
+    ruled = lookup(others, decided, ["host", "path"], "left")
+    return ruled.select(*others.columns, "verdict", "rule")
 
 
 def judge_urls(
