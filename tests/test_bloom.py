@@ -33,16 +33,15 @@ def made_up_pages(spark):
 
 
 def test_shuffled_bytes_follow_the_pages_taken(spark, tmp_path, no_broadcast):
-    moved = {}
+    moved, step = {}, ["id as page_id", "1L as app_id", "id as step_no", "60 as n_taken"]
     for n_pages in (20, 200):
-        walk = spark.range(n_pages).selectExpr("id page_id", "1L app_id", "id step_no", "60 n_taken")
+        walk = spark.range(n_pages).selectExpr(*step)
         with plan_metric(spark, "Exchange", "shuffle bytes written") as shuffled:
             n_appended = append_taken(walk, made_up_pages(spark), RawStore(spark, tmp_path))
         assert n_appended == 60 * n_pages
         moved[n_pages] = sum(shuffled)
     assert all(size < 3 * 8_600 * n_pages for n_pages, size in moved.items())
     assert moved[200] > 7 * moved[20]
-    print("FIGURES", moved)
 
 
 def test_the_pages_of_unverified_games_are_dropped_where_they_lie(spark, no_broadcast):

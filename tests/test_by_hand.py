@@ -11,7 +11,7 @@ from tests.support import by_key, rows_of, table, tuples, write_tables
 from thumbscope.functions.scope import Scope
 from thumbscope.plans import corpus, daily, findings, games, studies, trends
 from thumbscope.plans.waves import review_waves
-from thumbscope.queries import collection
+from thumbscope.queries import collection, streams
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -171,3 +171,92 @@ def test_a_document_under_another_games_name_is_misfiled(spark, tmp_path):
     folder = write_tables(tmp_path, metadata_docs=docs)
     found = by_key(collection.scan_metadata_files(spark, folder), "file_name")
     assert [found[name]["is_misfiled"] for name in sorted(found)] == [False, True, False]
+
+
+def test_the_step_at_the_deadline_beside_the_others(spark):
+    rates = {59: (3, 27), 119: (15, 15), 120: (24, 6), 180: (21, 8), 360: (0, 9)}
+    rows = [row for at, n in rates.items() for row in votes(*n, playtime_at_review=at)]
+    steps = findings.playtime_steps(table(spark, "reviews", rows))
+    assert tuples(steps) == [
+        (60, False, 10.0, 50.0, 40.0, 1, 1, 40.0),
+        (120, True, 50.0, 80.0, 30.0, 1, 1, 30.0),
+        (180, False, 80.0, 2100 / 29, 2100 / 29 - 80, 0, 0, None),
+        (240, False, 2100 / 29, None, None, 0, 0, None),
+        (300, False, None, None, None, 0, 0, None),
+    ]
+
+
+def test_a_segment_counts_each_game_once_by_its_first_entry(spark):
+    catalog = [
+        dict(entry_no=1, app_id=1, genre="rpg", tags=["co-op", "co-op", None]),
+        dict(entry_no=2, app_id=2, genre="rpg", price_tier="free"),
+        dict(entry_no=3, app_id=1, genre="racing", tags=["cars"]),
+        dict(entry_no=4, app_id=3, genre="rpg"),
+    ]
+    rows = votes(6, 2, 1) + votes(0, 2, 2) + [{"app_id": 3}] + votes(5, 0, 4)
+    tables = table(spark, "reviews", rows), table(spark, "game_catalog", catalog)
+    assert tuples(games.rate_by_catalog_segment(*tables)) == [
+        ("genre", "rpg", 2, 10, 60.0, 37.5),
+        ("price_tier", "free", 1, 2, 0.0, 0.0),
+        ("tag", "co-op", 1, 8, 75.0, 75.0),
+    ]
+
+
+def test_the_numbers_behind_the_figures(spark):
+    def alike(count: int, voted_up: bool, *values) -> list[dict]:
+        names = "playtime_at_review", "playtime_forever", "num_games_owned", "review"
+        shared = dict(app_id=1, voted_up=voted_up, timestamp_created=START)
+        return [shared | dict(zip(names, values))] * count
+
+    rows = alike(3, True, 120, 721, 9, "ab") + alike(3, True, 29, 88, 10, None)
+    rows += alike(4, False, 29, 89, 10, "x" * 7) + [dict(app_id=2, playtime_at_review=-1)]
+    series = studies.figure_series(table(spark, "reviews", rows))
+    assert {f"{figure} {label}": value for figure, label, value in tuples(series)} == {
+        "playtime 0": 300 / 7,
+        "playtime 120": 100.0,
+        "library 1": 100.0,
+        "library 10": 300 / 7,
+        "length pos": 1.0,
+        "length neg": 7.0,
+        "after median_pos": 5.5,
+        "after median_neg": 1.0,
+        "after stopped_pos": 50.0,
+        "after stopped_neg": 0.0,
+        "after stayed_pos": 50.0,
+        "after stayed_neg": 0.0,
+        "daily 2024-01-01": 60.0,
+    }
+
+
+def test_the_findings_that_were_set_aside(spark):
+    def flagged(rows: list[dict], early: bool, free: bool, score: float | None) -> list[dict]:
+        flags = dict(written_during_early_access=early, received_for_free=free)
+        return [row | flags | {"weighted_vote_score": score} for row in rows]
+
+    rows = flagged(on_day(0, 6, 24), True, False, 0.0)
+    rows += flagged(on_day(1, 24, 6), False, False, 0.0)
+    rows += flagged(votes(6, 4, 2), False, True, 0.5) + flagged(votes(9, 1, 3), False, True, None)
+    listed = [
+        dict(app_id=1, price_final_usd=30.0, metacritic_score=70),
+        dict(app_id=2, price_final_usd=5.0, metacritic_score=60),
+        dict(app_id=3, price_final_usd=0.0, metacritic_score=90),
+    ]
+    study = studies.set_aside(table(spark, "reviews", rows), table(spark, "games", listed))
+    assert tuples(study.summary) == [pytest.approx((20, 78, 1, 75, 50, -1, 0.5, 75, 20))]
+
+
+def test_the_monitor_counts_each_fault_once_per_row(spark, tmp_path):
+    sound = dict(recommendationid="1", app_id=1, language="english", timestamp_created=START)
+    faults = [
+        {"weighted_vote_score": 1.0},
+        {"app_id": None, "language": None},
+        {"app_id": 2, "votes_up": -1, "votes_funny": -1},
+        {"timestamp_created": START + timedelta(seconds=1)},
+        {"landed_at": START + timedelta(days=1), "weighted_vote_score": 1.01},
+    ]
+    sent = [sound | dict(delivery_id=n, landed_at=START) | fault for n, fault in enumerate(faults)]
+    folder = write_tables(tmp_path, staged_reviews=sent, games=[(1,)])
+    assert tuples(streams.stream_contract_monitor(spark, folder)) == [
+        (date(2024, 1, 1), 4, 1, 1, 1, 1, 2),
+        (date(2024, 1, 2), 1, 0, 0, 1, 0, 1),
+    ]

@@ -6,6 +6,7 @@ import json
 
 from tests.support import LANDED_AT, page, response, table, tuples, write_tables
 from thumbscope.cli import main
+from thumbscope.sources.raw import RawStore
 from thumbscope.sources.store import TableStore
 from thumbscope.streaming.deliveries import read_faults
 
@@ -38,6 +39,7 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
     assert run("repair", landed="landed", raw="raw", catalog="games.json") == 0
     assert run("clean", raw="raw", processed="processed") == 0
     assert run("refresh", landed="landed", processed="processed") == 0
+    assert run("compact", processed="processed") == 0
     assert run("study", "--only", "methodology", processed="processed", out="out") == 0
     summary = TableStore(spark, tmp_path / "out" / "methodology").read("summary")
     shown = ("n_reviews", "n_games", "top_languages", "overall_rate")
@@ -48,3 +50,19 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
     assert run("stream", "monitor", landed="arriving", processed="processed", out="monitor") == 0
     faults = read_faults(TableStore(spark, tmp_path / "monitor"))
     assert tuples(faults, "n_rows", "n_orphan", "n_admitted") == [(2, 1, 1)]
+
+
+def test_collecting_as_pages_land(spark, tmp_path):
+    landed = {
+        "game_catalog": [dict(entry_no=1, app_id=1, name="Dusk Keep")],
+        "detail_responses": [response(1, 1, "Dusk Keep")],
+        "review_pages": [page(0, reviews=[{"language": "czech"}, *[{"language": "english"}] * 3])],
+    }
+    for name, rows in landed.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/landed/{name}.parquet")
+    folders = (f"--{name}={tmp_path / name}" for name in ("landed", "raw", "out"))
+    assert main(["collect", "--language=english", "--cap=2", *folders]) == 0
+
+    raw = RawStore(spark, tmp_path / "raw")
+    assert tuples(raw.manifest(), "status", "reviews_written") == [("done", 2)]
+    assert tuples(raw.review_lines(), "line") == [('{"language":"english"}',)] * 2

@@ -62,7 +62,8 @@ def test_pages_out_of_order_and_two_stops_give_the_batch_fetch(
         return collect_pages(landed, raw, f"{tmp_path}/plan", cap=200, **options)
 
     # Game 4's first page comes last, and a second answer to a cursor that waits must not count.
-    late = [row for row in scenario[3] if (row["app_id"], row["request_cursor"]) in ((4, "*"), (9, "a"))]
+    delayed = (4, "*"), (9, "a")
+    late = [row for row in scenario[3] if (row["app_id"], row["request_cursor"]) in delayed]
     retry = page(0, "a", 3, None, app_id=4, landed_at=LANDED_AT + timedelta(days=1))
     early = [row for row in scenario[3] if row not in late]
     table(spark, "review_pages", early).write.mode("append").parquet(landing)
@@ -95,7 +96,8 @@ def test_the_full_collection_on_the_stored_tables(spark, data_dir):
     def described(record: dict) -> dict:
         reviews = taken.get(record["app_id"], [])
         ids = {json.dumps(review.get("recommendationid")).strip('"') for review in reviews}
-        return {name: record[name] for name in ("app_id", "status", "last_cursor", "reviews_written")} | {
+        saved = "app_id", "status", "last_cursor", "reviews_written"
+        return {name: record[name] for name in saved} | {
             "n_appended": len(reviews),
             "n_distinct": len(ids - {"null"}),
             "has_metadata": record["app_id"] in documents,

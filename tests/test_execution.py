@@ -65,7 +65,6 @@ def test_the_headline_values_take_one_scan_and_few_jobs(spark, data_dir):
         rows_of(find_query("report_facts")(spark, data_dir))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert len(scans) == 1
-    print("FIGURES", len(context.statusTracker().getJobIdsForGroup("headline values")))
     assert len(context.statusTracker().getJobIdsForGroup("headline values")) <= 10
 
 

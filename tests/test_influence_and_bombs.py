@@ -21,8 +21,8 @@ def test_medians_without_each_group(spark, monkeypatch, no_broadcast):
     rng, rows = random.Random(1), [(0, 7, 5), (0, 7, 9)]
     for side, spread in enumerate([2, 10, 10**7] * 3, start=1):
         for group in range(8):
-            size = rng.choice([1, 2, 3, 10, 90])
-            rows += [(side, group, rng.randrange(spread) + group * spread // 4) for _ in range(size)]
+            size, least = rng.choice([1, 2, 3, 10, 90]), group * spread // 4
+            rows += [(side, group, least + rng.randrange(spread)) for _ in range(size)]
     tally = [(*row, n) for row, n in Counter(rows).items()]
     counts = frame(spark, tally, "side int, game long, value long, n long")
 

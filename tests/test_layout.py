@@ -18,7 +18,7 @@ from thumbscope.sources.tables import compact, empty_table, publish, read_proces
 
 
 def made_up(spark, name: str, *ranges: range):
-    """Reviews with the given ids, in no order. Game 0 has a third of them, and 99 games the rest."""
+    """Reviews with the given ids, in no order. Game 0 has a third, and 99 games the rest."""
     ids = spark.range(0)
     for numbers in ranges:
         ids = ids.union(spark.range(numbers.start, numbers.stop, numPartitions=4))
@@ -68,8 +68,9 @@ def test_a_refresh_shuffles_no_history_and_finds_what_a_full_check_does(
     publish(store, made_up(spark, "reviews", range(20_000)), games)
     snapshots = empty_table(spark, "staged_games")
     for sent in (range(19_900, 20_100), range(20_000, 20_200)):
+        deliveries = made_up(spark, "staged_reviews", sent, sent)
         with plan_metric(spark, "Exchange", "shuffle records written") as shuffled:
-            refresh.run_refresh(snapshots, made_up(spark, "staged_reviews", sent, sent), store, gate)
+            refresh.run_refresh(snapshots, deliveries, store, gate)
         assert 0 < max(shuffled) < 1_000
 
     refreshed = read_processed(store)

@@ -99,7 +99,6 @@ def test_twice_the_titles_in_twice_the_blocks_move_about_twice_the_rows(spark, n
         in_all.append(sum(shuffled))
     assert into_tiles[1] < 2.5 * into_tiles[0]
     assert in_all[1] < 2.5 * in_all[0]
-    print("FIGURES", into_tiles, in_all)
 
 
 @pytest.mark.parametrize("n_words", [3, 12])

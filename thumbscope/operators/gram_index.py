@@ -140,5 +140,7 @@ def lay_out_tiles(
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other),
         )
 
-    postings = _postings(listed)
-    return spread(visits, "expected", "batch", "block"), spread(postings, "actual", "block", "batch")
+    return (
+        spread(visits, "expected", "batch", "block"),
+        spread(_postings(listed), "actual", "block", "batch"),
+    )

@@ -176,9 +176,9 @@ def without_known_keys(
         known = F.broadcast(known.join(F.broadcast(offered), key, "left_semi").distinct())
     elif buckets is not None:
         # The optimizer would move an anti-join below the repartitioning, and shuffle both sides.
-        marked = known.withColumn("_is_known", F.lit(True)).hint("merge")
-        paired = batch.repartition(buckets, key).join(marked, key, "left")
-        return paired.where("_is_known is null").select(*batch.columns)
+        placed, renamed = batch.repartition(buckets, key), known.toDF("_known").hint("merge")
+        paired = placed.join(renamed, F.col(key) == F.col("_known"), "left")
+        return paired.where("_known is null").select(*batch.columns)
     return batch.join(known, key, "left_anti").select(*batch.columns)
 
 

@@ -1,8 +1,8 @@
 """Exact medians with each group left out in turn, at the cost of a few passes over one tally.
 
 Nothing is recomputed per group. Taking a group out only shifts positions in the pooled order: the
-``k``-th of the other values stands ``k`` places from the start, plus one for each of the group's own
-values that has at most ``k`` others below it.
+``k``-th of the other values stands ``k`` places from the start, plus one for each of the group's
+own values that has at most ``k`` others below it.
 """
 
 from __future__ import annotations

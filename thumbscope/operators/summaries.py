@@ -33,7 +33,7 @@ def condense_views(table: DataFrame, views: Mapping[str, Sequence[str]]) -> Data
         return sum(1 << place for place, name in enumerate(reversed(columns)) if name not in names)
 
     view = F.coalesce(*(F.when(F.col("view") == grouping_id(views[name]), name) for name in views))
-    grouped = table.select(*columns).groupingSets([list(names) for names in views.values()], *columns)
+    grouped = table.select(*columns).groupingSets(list(map(list, views.values())), *columns)
     counted = grouped.agg(F.grouping_id().alias("view"), F.count("*").alias(MULTIPLICITY))
     return counted.withColumn("view", view)
 

@@ -105,7 +105,7 @@ def common_subsequence(one: str, other: str) -> int:
 
 
 class TitleBlock:
-    """One block of titles, in the order in which they win ties. ``scored`` counts those looked at."""
+    """One block of titles, in the order in which they win ties. ``scored`` counts comparisons."""
 
     def __init__(self, titles: Sequence[str]):
         self._titles, self._lengths = titles, np.array([len(title) for title in titles], np.int64)
@@ -115,11 +115,11 @@ class TitleBlock:
         self.scored = 0
 
     def _as_words(self, titles: Sequence[str]) -> np.ndarray:
-        words = np.frombuffer(b"".join(_bitmaps(title, self._n_bits) for title in titles), np.uint64)
+        words = np.frombuffer(b"".join(_bitmaps(one, self._n_bits) for one in titles), np.uint64)
         return words.reshape(len(titles), len(_GRAM_LENGTHS), self._n_bits // 64).T.copy()
 
     def _ratio_bounds(self, title: str) -> np.ndarray:
-        """Bound each ratio. An unmatched character makes ``2q - 1`` grams of length ``q`` differ."""
+        """Bound each ratio. An unmatched character changes ``2q - 1`` grams of length ``q``."""
         differing = np.bitwise_count(self._bitmaps ^ self._as_words([title])).sum(0, np.int32)
         unmatched = (differing / (2 * np.array(_GRAM_LENGTHS)[:, None] - 1)).max(axis=0)
         both, shorter = self._lengths + len(title), np.minimum(self._lengths, len(title))

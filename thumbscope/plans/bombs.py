@@ -84,9 +84,9 @@ def baseline_series(counts: DataFrame, rules: BombRules = BombRules()) -> DataFr
 
 def find_waves(series: DataFrame, rules: BombRules = BombRules()) -> DataFrame:
     """Return one row per wave of a :func:`baseline_series`, with its ``z`` and its ``kind``."""
-    ordinary_days = F.count_if(~F.col("is_low")).over(Window.partitionBy("app_id").orderBy("review_day"))
+    in_order = Window.partitionBy("app_id").orderBy("review_day")
     runs = (
-        series.withColumn("run", ordinary_days)
+        series.withColumn("run", F.count_if(~F.col("is_low")).over(in_order))
         .where("is_low")
         .groupBy("app_id", "run")
         .agg(

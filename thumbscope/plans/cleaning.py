@@ -133,7 +133,8 @@ def clean_reviews(lines: DataFrame, stage: Stage = materialize) -> Cleaned:
         F.when(is_corrupt, F.struct(*arrival)).alias("corrupt_at"),
         F.when(is_corrupt, F.col("line")).alias("line"),
     )
-    firsts = stage(first_per_key(copies, ["recommendationid", "corrupt_at"], arrival).drop(*arrival))
+    key = ["recommendationid", "corrupt_at"]
+    firsts = stage(first_per_key(copies, key, arrival).drop(*arrival))
     return Cleaned(
         firsts.where("line is null").select(*REVIEWS),
         firsts.where("line is not null").select("corrupt_at.*", "line"),

@@ -48,7 +48,8 @@ def _rate_gaps(cohorts: DataFrame) -> tuple[DataFrame, Gaps]:
 def _median_gaps(counts: DataFrame) -> tuple[DataFrame, Gaps]:
     """Find each game's ``medians`` without it, for the classes in which it has any values."""
     classes = materialize(medians_without(counts, ["measure", "voted_up"], "app_id"))
-    pooled = {(row.measure, row.voted_up): row.median for row in classes.where("app_id is null").collect()}
+    of_all_games = classes.where("app_id is null").collect()
+    pooled = {(row.measure, row.voted_up): row.median for row in of_all_games}
     entries = F.collect_list(F.struct(F.concat_ws(" ", "measure", "voted_up"), "median"))
     games = classes.groupBy("app_id").agg(F.map_from_entries(entries).alias("medians"))
 

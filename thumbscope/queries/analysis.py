@@ -220,13 +220,13 @@ def sentiment_dips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_bomb_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the waves of negative reviews, in a game's full history or else in its collected part."""
+    """Flag the waves of negative reviews, in a game's full history or else its collected part."""
     history, collected = read_tables(spark, data_dir, "review_history", "reviews")
     return _delivered(bombs.review_bombs(history, collected, COLLECTED_AT), "bombs")
 
 
 def review_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag waves of negative reviews in quiet games too, by pooling each day with its neighbours."""
+    """Flag waves of negative reviews in quiet games too, pooling a day with its neighbours."""
     columns = "app_id", "timestamp_created", "voted_up"
     collected, history = read_tables(spark, data_dir, "reviews", "review_history")
     reviews = collected.select(*columns).union(history.select(*columns))

@@ -4,8 +4,8 @@
 each row group and page let a filter on the leading column skip all the others.
 
 A table can be ordered in one way only, so its unique key is also kept apart, in a *key index* next
-to each of the table's folders. All of a table's indexes are hashed into the same buckets. Spark then
-joins and groups them bucket by bucket, and only the other side of a join is shuffled.
+to each of the table's folders. All of a table's indexes are hashed into the same buckets. Spark
+then joins and groups them bucket by bucket, and only the other side of a join is shuffled.
 """
 
 from __future__ import annotations

@@ -104,7 +104,8 @@ class Walk:
     def receive(self, page: Outline) -> None:
         """Let a page wait its turn, if it is the first answer to a cursor that may yet be asked."""
         if not self.is_done and page.request_cursor not in self.requested:
-            self.waiting[page.request_cursor] = min(page, self.waiting.get(page.request_cursor, page))
+            rival = self.waiting.get(page.request_cursor, page)
+            self.waiting[page.request_cursor] = min(page, rival)
 
     def advance(self, cap: int | None = None) -> Iterator[tuple]:
         """Take pages until the next one is missing or a stop rule applies, yielding each step."""
@@ -177,8 +178,8 @@ def _open_games(landed: Landed, raw: RawStore, plan: TableStore, threshold: floa
     """
     if not plan.has_run(1):
         manifest = raw.manifest()
-        unverified = materialize(progress.pending_work(landed.catalog, manifest).where("needs_guard"))
-        verdicts = identity.guard(unverified, landed.responses, threshold)
+        unverified = progress.pending_work(landed.catalog, manifest).where("needs_guard")
+        verdicts = identity.guard(materialize(unverified), landed.responses, threshold)
         records = progress.opening_records(identity.verdict_per_game(verdicts), now())
         opened = materialize(progress.replace_records(manifest, records))
         games = opened.join(progress.walk_starts(opened, landed.catalog), "app_id")
