@@ -74,7 +74,8 @@ def test_rare_links_enlarge_the_audit_and_none_leave_the_recall_unknown(spark):
     points = groups(rng, [1] * 1_500 + [2] * 60, 0.21)
     table = frame(spark, enumerate(points.tolist()), VECTORS)
     poor = GraphLayout(overlap=1, block_rows=128, audit_rows=8, min_recall=0.0)
-    rows = tuples(near_duplicate_vectors(table, layout=poor), "n_links", "audit_recall", "audit_links")
+    found = near_duplicate_vectors(table, layout=poor)
+    rows = tuples(found, "n_links", "audit_recall", "audit_links")
     n_true = true_links(points).sum()
     assert rows[0][2] == n_true > 100
     assert rows[0][1] == round(sum(row[0] for row in rows) / n_true, 6) < 1

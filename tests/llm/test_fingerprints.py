@@ -59,8 +59,8 @@ def test_stored_fingerprints_alone_tell_small_changes_and_never_guess(spark):
     rng = random.Random(4)
     rows = [(n, *versions(rng, 50, 2, 2)) for n in range(100)]
     rows += [(n, *versions(rng, 5, 20, 20)) for n in range(100, 120)]
-    stored = frame(spark, rows, VERSIONS).select("doc_id", fingerprint("text"), fingerprint("later"))
-    stored = [tuple(row) for row in stored.toDF("doc_id", "old", "new").collect()]
+    both = fingerprint("text").alias("old"), fingerprint("later").alias("new")
+    stored = [tuple(row) for row in frame(spark, rows, VERSIONS).select("doc_id", *both).collect()]
     assert all(re.fullmatch("[0-9A-F]{768}", old) for _, old, _ in stored)
 
     prints = frame(spark, [*stored, (120, None, stored[0][1])], "n long, old string, new string")

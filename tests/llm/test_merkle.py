@@ -31,8 +31,11 @@ def tree(nodes: list[str]) -> tuple[str, list[list]]:
         return nodes[0], [[]]
     runs = [nodes[start : start + 8] for start in range(0, len(nodes), 8)]
     top, proofs = tree([sha(*run) for run in runs])
-    steps = zip(runs, proofs)
-    return top, [[(run[:at], run[at + 1 :]), *above] for run, above in steps for at in range(len(run))]
+    return top, [
+        [(run[:at], run[at + 1 :]), *above]
+        for run, above in zip(runs, proofs)
+        for at in range(len(run))
+    ]
 
 
 def brute_force(rows: list[tuple], received: list[tuple]) -> list[dict]:
@@ -67,14 +70,14 @@ def test_ranks_of_dense_scattered_and_extreme_ids(spark, no_broadcast):
         "dense": [*range(-70, 4_200), *rng.sample(range(8_000, 20_000), 500)],
         "scattered": [-(2**63), 2**63 - 1, -1, 0, 63, 64, 4_095, 4_096],
     }
-    groups["scattered"] += [rng.randrange(2**bits, 2 ** (bits + 1)) for bits in [*range(13, 62)] * 3]
+    groups["scattered"] += [rng.randrange(1 << bits, 2 << bits) for bits in [*range(13, 62)] * 3]
     members = [(group, n) for group, ids in groups.items() for n in ids]
     strangers = [("dense", 4_200), ("dense", 5_000), ("dense", None), ("other", 0)]
     indexed = frame(spark, [*members, *members[:9], ("dense", None)], "group string, id long")
     asked = frame(spark, sorted(set(members)) + strangers, "group string, id long")
-    ranks = {(g, n): rank for g, n, rank in tuples(with_rank(asked, materialize(rank_index(indexed))))}
-    expected = {(g, n): rank for g, ids in groups.items() for rank, n in enumerate(sorted(set(ids)))}
-    assert ranks == expected | dict.fromkeys(strangers)
+    ranked = tuples(with_rank(asked, materialize(rank_index(indexed))))
+    expected = {(g, n): at for g, ids in groups.items() for at, n in enumerate(sorted(set(ids)))}
+    assert {row[:2]: row[2] for row in ranked} == expected | dict.fromkeys(strangers)
 
 
 def test_a_saved_manifest_finds_exactly_the_changed_rows(spark, tmp_path):

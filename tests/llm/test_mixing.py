@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of, tuples
 from thumbscope.llm.mixing import measure, plan_mix
+from thumbscope.llm.sampling import uniform
 from thumbscope.runtime import materialize
 
 WEIGHTS = "source string, weight double"
@@ -59,3 +60,19 @@ def test_long_and_short_documents_are_sampled_alike(spark):
     mix = plan_mix(measured, frame(spark, [("only", 1.0)], WEIGHTS), share=0.4)
     taken = mix.allocate(measured).groupBy("size").sum("copies")
     assert [n for _, n in tuples(taken)] == pytest.approx([400] * 4, abs=10)
+
+
+def test_the_sample_equals_sorting_by_pareto_rank_and_repeated_rows_tie(spark):
+    preferences = {n: 1.0 + n % 5 for n in range(100)}
+    rows = [(n, "only", 7, preference) for n, preference in preferences.items()] * 2
+    measured = frame(spark, rows, "doc_id long, source string, size long, preference double")
+    mix = plan_mix(measured, frame(spark, [("only", 1.0)], WEIGHTS), share=1 + 51 / 200)
+
+    def odds(chance: float) -> float:
+        return chance / (1 - chance)
+
+    draws = dict(tuples(measured.select("doc_id", uniform("doc_id", "pareto"))))
+    ranked = sorted(draws, key=lambda n: odds(draws[n]) / odds(51 * preferences[n] / 600))
+    # The 51st row is one of two equal rows, and takes the other with it.
+    expected = [(n, 1 + (n in ranked[:26])) for n in preferences] * 2
+    assert tuples(mix.allocate(measured), "doc_id", "copies") == sorted(expected)

@@ -58,11 +58,59 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
     assert sorted((row["doc_id"], row["token_ids"]) for row in seen["tokens"]) == sorted(encoded)
 
 
+def test_a_very_long_text_a_null_id_and_extra_columns_pass_every_stage(spark, tmp_path, tokenizer):
+    rng = random.Random(10)
+    texts = {None: prose(rng, 30), 1: prose(rng, 100_000)}
+    folder = write(spark, tmp_path, labels=[])
+    rows = list(texts.items())
+    for _, stage in corpus_pipeline.STAGES:
+        extra = "row", "size", "kept", "token_ids"
+        docs = documents(spark, rows, *extra, schema=queries.TABLES["documents"])
+        rows = rows_of(stage(spark, docs, folder))
+    encoded = {doc_id: tokenizer.encode(text).ids for doc_id, text in texts.items()}
+    assert len(rows) == 2 and {row["doc_id"]: row["token_ids"] for row in rows} == encoded
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write(spark, tmp_path, documents=[], labels=[]))
     assert tuples(tokens, "doc_id", "token_ids") == []
 
 
+def test_the_near_duplicate_query_compares_pairs_of_words(spark, tmp_path):
+    # The first two share 80% of their word pairs and the last two 78%; runs of five share less.
+    texts = ["a b c d e f g h i j", "A b c d e f g h i x", "k l m n o p q r s", "k l m n o p q r x"]
+    folder = write(spark, tmp_path, documents=enumerate(texts))
+    groups = queries.near_duplicate_documents(spark, folder)
+    assert tuples(groups) == [(0, 9, 0, True), (1, 9, 0, False), (2, 8, 2, True), (3, 8, 3, True)]
+
+
+def test_the_passage_query_cuts_from_fifty_words_on(spark, tmp_path):
+    texts = [" ".join(f"w{n}" for n in range(length)) for length in (60, 49, 50)]
+    cut = queries.repeated_passages(spark, write(spark, tmp_path, documents=enumerate(texts)))
+    assert tuples(cut, "doc_id", "n_removed_words") == [(0, 0), (1, 0), (2, 50)]
+
+
+def test_the_quality_and_mix_queries(spark, tmp_path):
+    sources = ["a", "B", "c", None]
+    rows = [(n, "ka lo " * 13 if n % 2 else "$ | " * 13, None, sources[n % 4]) for n in range(52)]
+    folder = write(spark, tmp_path, documents=rows, labels=[(n, n % 2) for n in range(20)])
+    sample = queries.quality_sample(spark, folder)
+    assert tuples(sample, "doc_id", "kept") == [(n, n % 2 == 1) for n in range(52)]
+    targets = dict(tuples(queries.source_mix(spark, folder), "source", "target"))
+    assert targets == pytest.approx({"B": 520, "a": 208, "c": 104, None: 520})
+
+
+def test_the_url_and_embedding_queries(spark, tmp_path):
+    sites = ["a.org/casino", "example.org/es/", "example.org/en/10", "a.com/fr/xxx", "a.com/de/"]
+    vectors = [[1.0, 0, 0], [0.951, 0.309, 0], [0.949, 0, 0.315]]
+    pages = [(n, f"https://{site}") for n, site in enumerate(sites)]
+    folder = write(spark, tmp_path, pages=pages, embeddings=enumerate(vectors))
+    verdicts = [row[1] for row in tuples(queries.url_verdicts(spark, folder), "page_id", "verdict")]
+    assert verdicts == ["allow", "block", "block", "allow", "block"]
+    groups = tuples(queries.near_duplicate_embeddings(spark, folder))
+    assert groups == [(0, 1, 0, True, 1.0, 2), (1, 1, 0, False, 1.0, 2), (2, 0, 2, True, 1.0, 2)]
+
+
 def test_token_digests_on_the_stored_documents(spark, data_dir, tokenizer):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()

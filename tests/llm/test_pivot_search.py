@@ -72,7 +72,6 @@ def test_queries_travel_only_to_the_cells_that_can_matter(spark, no_broadcast):
         best = np.argsort(-points[::4] @ points.T, kind="stable")[:, :5]
         assert [row[2] for row in found] == best.ravel().tolist()
         moved.append(sum(shuffled))
-    print("FIGURES", moved)
     assert moved[1] < 2.5 * moved[0]
 
 

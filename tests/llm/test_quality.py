@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose, words
 from tests.support import frame, tuples
 from thumbscope.llm.quality import gumbel_top_k, resample_by_quality
+from thumbscope.llm.sampling import uniform
 
 LABELS = "doc_id bigint, quality int"
 
@@ -38,6 +41,29 @@ def test_unlabelled_junk_goes_and_clean_text_of_any_length_stays(spark):
     assert tuples(kept, "doc_id", "log_weight") == expected
 
 
+def test_weights_and_sample_equal_those_of_plain_counting(spark):
+    def grams(text: str) -> list:
+        seen = re.findall(r"\w+|[!?]+", text.lower())
+        tokens = ["<echo>" if one == before else one for before, one in zip([None, *seen], seen)]
+        return [*tokens, *zip([None, *tokens], tokens)]
+
+    rng, odds = random.Random(2), ([5, 5, 5, 1, 0], [1, 1, 1, 4, 4])
+    choices = ["ka", "Lo", "lo", "mi!", "??"]
+    texts = [" ".join(rng.choices(choices, odds[n % 2], k=rng.randrange(40))) for n in range(100)]
+    raw, target = (Counter(g for text in some for g in grams(text)) for some in (texts, texts[::2]))
+    scale = target.total() / raw.total()
+    ratios = {gram: math.log((target[gram] + 20) / (n * scale + 20)) for gram, n in raw.items()}
+    weights = [sum(map(ratios.get, own)) * 128 / (len(own) / 2 + 16) for own in map(grams, texts)]
+
+    docs = documents(spark, enumerate(texts))
+    draws = tuples(docs.select("doc_id", uniform("doc_id", "gumbel")))
+    ranked = sorted((weights[n] - math.log(-math.log(draw)), n) for n, draw in draws)
+    labels = frame(spark, [(n, 1 - n % 2) for n in range(100)], LABELS)
+    decisions = resample_by_quality(docs, labels, keep_share=0.3).decisions
+    assert [row[1] for row in tuples(decisions)] == pytest.approx(weights, abs=1e-3)
+    assert tuples(decisions.where("kept"), "doc_id") == sorted((n,) for _, n in ranked[-30:])
+
+
 def test_the_sample_has_exactly_k_rows_drawn_in_proportion_to_their_weights(spark):
     rows = spark.range(40_000).selectExpr("id as doc_id", f"id % 2 * {math.log(3)}D as log_weight")
     drawn = rows.where(gumbel_top_k(rows, 1_000)).agg(F.count("*"), F.avg(F.col("doc_id") % 2))

@@ -50,7 +50,8 @@ def test_many_blocks_give_the_whitening_of_the_whole_matrix(spark, monkeypatch):
     assert sum(projection) == 19 and max(projection) <= 2
 
     applied = model.apply(frame(spark, enumerate(later.tolist()), VECTORS), 2, layout)
-    np.testing.assert_allclose(in_id_order(applied), brute_force(fitted, later)[0][:, :2], atol=1e-6)
+    expected, _ = brute_force(fitted, later)
+    np.testing.assert_allclose(in_id_order(applied), expected[:, :2], atol=1e-6)
 
 
 def test_odd_rows_and_tied_or_missing_variance(spark):
