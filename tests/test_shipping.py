@@ -13,17 +13,13 @@ from tests.conftest import QUICK_JVM
 APPLICATION = """
 import sys
 
-source, shared, jvm_options = sys.argv[1:]
+source, jvm_options = sys.argv[1:]
 sys.path.insert(0, source)
 
 from thumbscope.operators.title_search import best_matches
 from thumbscope.runtime import session_builder
 
-settings = {
-    "spark.checkpoint.dir": shared,
-    "spark.sql.shuffle.partitions": "1",
-    "spark.driver.extraJavaOptions": jvm_options,
-}
+settings = {"spark.sql.shuffle.partitions": "1", "spark.driver.extraJavaOptions": jvm_options}
 spark = session_builder().master("local[2]").config(map=settings).getOrCreate()
 
 
@@ -43,9 +39,9 @@ print(*spark.sparkContext.listFiles)
 
 
 def test_the_title_search_runs_in_workers_without_the_source(tmp_path):
-    source, shared = Path(thumbscope.__file__).parents[1], tmp_path / "shared"
+    source = Path(thumbscope.__file__).parents[1]
     finished = subprocess.run(
-        [sys.executable, "-c", APPLICATION, str(source), str(shared), QUICK_JVM],
+        [sys.executable, "-c", APPLICATION, str(source), QUICK_JVM],
         cwd=tmp_path,
         env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"},
         capture_output=True,
@@ -55,5 +51,5 @@ def test_the_title_search_runs_in_workers_without_the_source(tmp_path):
     assert finished.returncode == 0, finished.stderr[-3000:]
     match_id, origin, archives = finished.stdout.splitlines()[-3:]
     (archive,) = archives.split()
-    assert match_id == "7" and str(shared) in archive
+    assert match_id == "7"
     assert origin.endswith(f"{Path(archive).name}/thumbscope/__init__.py")

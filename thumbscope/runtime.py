@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import io
 import tempfile
 import threading
 import uuid
@@ -16,7 +14,7 @@ from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,32 +67,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-@cache
-def _package_archive() -> tuple[str, bytes]:
-    """Return a zip file of the package's modules, and a name that depends on their content."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            entry = zipfile.ZipInfo(module.relative_to(_PACKAGE.parent).as_posix())
-            archive.writestr(entry, module.read_bytes(), zipfile.ZIP_DEFLATED)
-    digest = hashlib.sha256(content.getvalue()).hexdigest()[:16]
-    return f"{_PACKAGE.name}-{digest}.zip", content.getvalue()
-
-
 def share_package(spark: SparkSession) -> None:
     """Ship the package to the Python workers, so that it need not be installed on any of them.
 
-    It travels once per application, as a zip file in the shared folder, from which executors that
-    start later fetch it too. A package that came by ``--py-files`` has been shipped already.
+    It is zipped once per application, among the files that Spark itself keeps and hands to every
+    executor, also to one that replaces a lost one. A package that came by ``--py-files`` is no
+    folder, and has been shipped already.
     """
-    if not _PACKAGE.is_dir():
-        return
-    context, (name, content) = spark.sparkContext, _package_archive()
+    context = spark.sparkContext
     with _setup_lock:
-        if context not in _supplied_contexts:
-            folder = Folder(spark, new_run_folder(spark, "package"))
-            context.addPyFile(folder.write_file(name, content))
-            _supplied_contexts.add(context)
+        if context in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        name = f"{_PACKAGE.name}-{uuid.uuid4().hex}"
+        path = Path(SparkFiles.getRootDirectory(), name, f"{name}.zip")
+        path.parent.mkdir(parents=True)
+        with zipfile.ZipFile(path, "x", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(str(path))
+        _supplied_contexts.add(context)
 
 
 @cache
