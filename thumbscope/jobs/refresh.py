@@ -63,8 +63,8 @@ def game_changes(snapshots: DataFrame, current: DataFrame) -> GameChanges:
 
 def merge_reviews(deliveries: DataFrame, processed: TableStore) -> None:
     """Add the new reviews of known games to the published table."""
-    published = review_ids(processed)
-    changes = review_changes(deliveries, processed.read("games"), published)
+    games, published = processed.read("games"), review_ids(processed)
+    changes = review_changes(deliveries, games, published)
     with processed.new_run() as run:
         add_reviews(run, changes.new, published)
         run.write(append={"rejected_reviews": changes.rejected})
