@@ -30,9 +30,9 @@ def prepare_workers(spark: SparkSession) -> None:
     share_package(spark)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
+def arrow_schema(ddl: str | StructType) -> pa.Schema:
     """Translate a schema in Spark's notation; this needs the session, so tasks cannot call it."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
+    return to_arrow_schema(StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl)
 
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -71,7 +71,7 @@ def map_groups(
     frame: DataFrame,
     keys: Sequence[str],
     kernel: Callable[[pa.Table], Columns],
-    ddl: str,
+    ddl: str | StructType,
     tasks: int | None = None,
 ) -> DataFrame:
     """Replace each group by the columns that ``kernel`` makes of it. The caller bounds groups."""

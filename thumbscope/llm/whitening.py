@@ -18,18 +18,20 @@ scatters, each from an equal share of the rows, and these are summed up a tree.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
+from thumbscope.llm.arrays import matrix_column
 from thumbscope.llm.batches import Columns, map_groups
 from thumbscope.llm.vectors import is_within, matrix
 from thumbscope.operators.ordering import number_rows
@@ -40,6 +42,8 @@ NEGLIGIBLE = 1e-11
 
 Tile = tuple[tuple[int, int], DenseMatrix]
 
+_TILES = StructType().add("row", "long").add("column", "long").add("tile", MatrixUDT())
+
 
 @dataclass(frozen=True)
 class BlockLayout:
@@ -107,12 +111,27 @@ def _mean(sums: tuple[int | float, ...], n_rows: int) -> np.ndarray:
     return np.array([total / n_rows for total in sums])
 
 
-def _tiles(values: np.ndarray, height: int, width: int, top: int, left: int) -> Iterator[Tile]:
-    """Cut a local matrix into blocks, padded with zeros, and number them from a corner."""
+def _tiles(values: np.ndarray, height: int, width: int, top: int) -> Columns:
+    """Cut a local matrix into numbered blocks, padded with zeros, in MLlib's form for a column."""
     padded = np.pad(values, [(0, -len(values) % height), (0, -values.shape[1] % width)])
-    for row, band in enumerate(np.vsplit(padded, len(padded) // height), top):
-        for column, tile in enumerate(np.hsplit(band, padded.shape[1] // width), left):
-            yield (row, column), DenseMatrix(height, width, tile.ravel(order="F"))
+    down, across = len(padded) // height, padded.shape[1] // width
+    by_column = padded.reshape(down, height, across, width).transpose(0, 2, 3, 1)
+    cells = matrix_column(by_column.reshape(down * across, -1))
+    names = MatrixUDT.sqlType().names
+    dense = {"type": 1, "numRows": height, "numCols": width, "isTransposed": False}
+    parts = [cells if n == "values" else pa.repeat(dense.get(n), len(cells)) for n in names]
+    rows, columns = np.divmod(np.arange(len(cells)), across)
+    return top + rows, columns, pa.StructArray.from_arrays(parts, names)
+
+
+def _block_matrix(tiles: DataFrame, shift: str, block: tuple, size: tuple) -> BlockMatrix:
+    """Make a matrix of a table of tiles, each moved sideways by ``shift``.
+
+    This is the call behind BlockMatrix's constructor, which would first pass every number through
+    Python, and do so again for each pass over the matrix.
+    """
+    placed = tiles.selectExpr(f"struct(row, column + {shift})", "tile")
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block, *size), *block)
 
 
 class _CentredBlocks:
@@ -130,26 +149,22 @@ class _CentredBlocks:
             self._packed = materialize(self._pack(mean))
 
     def _pack(self, mean: np.ndarray) -> DataFrame:
+        shape = self._height, self._tile_width
+
         def pack(block: pa.Table) -> Columns:
             centred = matrix(block.sort_by("row_no")["embedding"], len(mean)) - mean
-            return block["block"].to_numpy()[:1], pa.array([centred.tobytes()])
+            return _tiles(centred, *shape, top=block["block"][0].as_py())
 
         number = F.expr(f"(row_no - 1) div {self._height} as block")
         indexed = self._rows.select(number, "row_no", "row.embedding")
         # A product is planned for as many tasks as its factors have partitions.
-        return map_groups(indexed, ["block"], pack, "block long, cells binary", self._stripes**2)
-
-    def _dealt(self, stripe_of: Callable[[int], int]) -> BlockMatrix:
-        """Return the matrix with each block of rows moved sideways into its stripe."""
-        width, across, shape = self._width, self._across, (self._height, self._tile_width)
-
-        def place(packed: tuple[int, bytes]) -> Iterator[Tile]:
-            block, cells = packed
-            values = np.frombuffer(cells).reshape(-1, width)
-            return _tiles(values, *shape, block, stripe_of(block) * across)
+        return map_groups(indexed, ["block"], pack, _TILES, tasks=self._stripes**2)
 
-        size = self._n_blocks * self._height, self._stripes * across * self._tile_width
-        return BlockMatrix(self._packed.rdd.flatMap(place), *shape, *size)
+    def _dealt(self, stripe: str) -> BlockMatrix:
+        """Return the matrix with each ``row`` of blocks moved sideways into its ``stripe``."""
+        size = self._n_blocks * self._height, self._stripes * self._across * self._tile_width
+        shift = f"({stripe}) % {self._stripes} * {self._across}"
+        return _block_matrix(self._packed, shift, (self._height, self._tile_width), size)
 
     def scatter(self) -> np.ndarray:
         """Return the sum of the outer products of all rows with themselves."""
@@ -163,8 +178,7 @@ class _CentredBlocks:
                 total[row % across, :, column % across] += part.toArray()
             yield total.reshape(across * side, -1)
 
-        one_by_one = self._dealt(lambda block: block % stripes)
-        in_runs = self._dealt(lambda block: block // stripes % stripes)
+        one_by_one, in_runs = self._dealt("row"), self._dealt(f"row div {stripes}")
         partial = one_by_one.transpose().multiply(in_runs).blocks.mapPartitions(sum_up)
         return partial.treeReduce(np.add, depth=3)[: self._width, : self._width]
 
@@ -181,16 +195,17 @@ class _CentredBlocks:
         spark, components = self._rows.sparkSession, projection.shape[1]
         stripes, across, side, height = self._stripes, self._across, self._tile_width, self._height
 
-        def on_diagonal(stripe: int) -> Iterator[Tile]:
-            return _tiles(projection, side, components, stripe * across, stripe)
+        def copy(stripe: pa.Table) -> Columns:
+            return _tiles(projection, side, components, top=stripe["id"][0].as_py() * across)
 
         def unpack(tile: Tile) -> Iterator[tuple[int, list[float]]]:
             (block, _), values = tile
             return enumerate(values.toArray().tolist(), block * height + 1)
 
-        tall = self._dealt(lambda block: block % stripes)
-        copies = spark.sparkContext.range(stripes, numSlices=stripes).flatMap(on_diagonal)
-        diagonal = BlockMatrix(copies, side, components, tall.numCols(), stripes * components)
+        tall = self._dealt("row")
+        copies = map_groups(spark.range(stripes), ["id"], copy, _TILES, tasks=stripes)
+        size = tall.numCols(), stripes * components
+        diagonal = _block_matrix(materialize(copies), f"row div {across}", (side, components), size)
         rows = tall.multiply(diagonal).blocks.flatMap(unpack)
         return spark.createDataFrame(rows, "row_no long, product array<double>", verifySchema=False)
 
