@@ -245,12 +245,16 @@ def whiten(
 
 def identity_error(rows: DataFrame, components: int) -> float:
     """Measure how far any entry of the covariance of ``whitened`` is from that of the identity."""
+    if not components:
+        return 0.0
+    means = rows.selectExpr(*(f"avg(whitened[{at}])" for at in range(components))).first()
+    centred = rows.selectExpr(*(f"whitened[{at}] - {m!r}D as c{at}" for at, m in enumerate(means)))
     errors = (
-        F.expr(f"abs(covar_pop(whitened[{one}], whitened[{other}]) - {int(one == other)})")
+        f"abs(sum(c{one} * c{other}) / count(*) - {int(one == other)})"
         for one in range(components)
         for other in range(one + 1)
     )
-    return rows.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+    return max(centred.selectExpr(*errors).first())
 
 
 def _deviation(model: Whitening) -> Column:
