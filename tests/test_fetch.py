@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.support import (
     LANDED_AT,
     assert_same_rows,
+    frame,
     page,
     response,
     rows_of,
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from thumbscope.functions.scope import Scope
 from thumbscope.jobs.fetch import Landed, repair_metadata, run_fetch
+from thumbscope.plans.pages import split_walk
 from thumbscope.queries import collection, equivalent_sql, processing
 from thumbscope.schemas import MANIFEST
 from thumbscope.sources.raw import RawStore
@@ -129,6 +131,45 @@ def test_a_failure_at_any_write_loses_nothing(
     assert documents == wanted_documents
 
 
+@pytest.mark.parametrize("failing_batch, repeated", [(2, {6}), (3, {8, 9})])
+def test_a_late_failure_repeats_one_batch_only(spark, scenario, tmp_path, failing_batch, repeated):
+    landed, batches = start(spark, scenario, tmp_path), count(1)
+
+    def fail_once():
+        if next(batches) == failing_batch:
+            raise OSError("made-up outage")
+
+    rules = dict(cap=200, batch_games=2, on_reviews_stored=fail_once)
+    with pytest.raises(OSError):
+        run_fetch(landed, RawStore(spark, tmp_path), **rules)
+    first_batch = RawStore(spark, tmp_path).manifest().where("app_id in (2, 4)")
+    assert tuples(first_batch, "status", "reviews_written") == [("done", 161), ("done", 200)]
+    run_fetch(landed, RawStore(spark, tmp_path), **rules)
+
+    manifest, reviews, documents = contents(RawStore(spark, tmp_path))
+    wanted_manifest, wanted_reviews, wanted_documents = brute_force.fetch(*scenario, cap=200)
+    assert_same_rows(manifest, wanted_manifest)
+    assert reviews == {
+        app_id: taken * (2 if app_id in repeated else 1)
+        for app_id, taken in wanted_reviews.items()
+        if taken
+    }
+    assert documents == wanted_documents
+
+
+def test_batches_hold_whole_games_and_span_their_pages(spark, either_join):
+    steps = [(7, 1, 10), (7, 2, 95), (3, 1, 20), (5, 1, 40), (5, 2, 30), (1, 1, 50), (9, 1, 2**40)]
+    walk = frame(spark, steps, "app_id long, step_no int, page_id long")
+    batches = [
+        ({s.app_id for s in part.collect()}, {s.page_id for s in walk.where(span).collect()})
+        for part, span in split_walk(walk, 2)
+    ]
+    assert batches == [({7, 3}, {10, 20, 30, 40, 50, 95}), ({5, 1}, {30, 40, 50}), ({9}, {2**40})]
+    assert len(split_walk(walk, 5)) == len(split_walk(walk.limit(0), 1)) == 1
+    with pytest.raises(ValueError):
+        split_walk(walk, 0)
+
+
 def test_only_reviews_in_scope_count_towards_the_cap(spark, tmp_path):
     def sent(n: int) -> list:
         wanted = [{"n": n, "voted_up": False}] * (n % 2 * 2)

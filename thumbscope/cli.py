@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscope.functions.scope import Scope
 from thumbscope.jobs import analyse, refresh
-from thumbscope.jobs.fetch import Landed, repair_metadata, run_fetch
+from thumbscope.jobs.fetch import BATCH_GAMES, Landed, repair_metadata, run_fetch
 from thumbscope.jobs.promote import ContractViolation, Gate, run_clean
 from thumbscope.plans import studies
 from thumbscope.plans.identity import MATCH_THRESHOLD
@@ -76,8 +76,8 @@ def _scope(args: argparse.Namespace) -> Scope:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw = RawStore(spark, args.raw)
-    run_fetch(_landed(spark, args), raw, args.cap, scope=_scope(args), threshold=args.threshold)
+    rules = {"scope": _scope(args), "threshold": args.threshold, "batch_games": args.batch_games}
+    run_fetch(_landed(spark, args), RawStore(spark, args.raw), args.cap, **rules)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,6 +217,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--polarity", choices=POLARITIES, default="all", help="which verdicts")
     for sub in (collect, stream):
         sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    fetch.add_argument(
+        "--batch-games",
+        type=int,
+        default=BATCH_GAMES,
+        help="games between two saves of the progress; default %(default)s",
+    )
     collect.add_argument("--cap", type=int, help="the most reviews per game; default all")
     collect.add_argument(
         "--batch-mb", type=int, default=16_384, help="landed files per batch; default %(default)s"

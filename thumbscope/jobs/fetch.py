@@ -19,6 +19,7 @@ from thumbscope.plans.pages import (
     FIRST_CURSOR,
     SAMPLE_CAP,
     cursor_answers,
+    split_walk,
     walk_to_cap,
     with_bodies,
     with_review_lines,
@@ -29,6 +30,7 @@ from thumbscope.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+BATCH_GAMES = 10_000
 LOGGED_GAMES = 10
 
 
@@ -56,6 +58,7 @@ def run_fetch(
     *,
     scope: Scope = Scope(),
     threshold: float = MATCH_THRESHOLD,
+    batch_games: int = BATCH_GAMES,
     on_reviews_stored: Callable[[], None] | None = None,
 ) -> dict[str, int]:
     """Take up to ``cap`` more reviews of every unfinished game; return the games per status.
@@ -67,9 +70,13 @@ def run_fetch(
 
     1. Metadata of the newly verified games, because a game in progress is not verified again.
     2. The manifest, with those games in progress and the ones that failed the guard skipped.
-    3. The reviews, after which ``on_reviews_stored`` is called.
+    3. The reviews of ``batch_games`` games, after which ``on_reviews_stored`` is called.
     4. The manifest, with the cursors reached. A run that ends before this stores the same reviews
        again next time, which cleaning removes; it never skips any.
+
+    The last two repeat batch by batch, so a failure costs one batch at most; only the last batch
+    rewrites the whole manifest. No game spans two batches, which is why a restarted run ends with
+    the manifest of one that never failed.
     """
     manifest = raw.manifest()
     planned = progress.pending_work(landed.catalog, manifest)
@@ -92,9 +99,15 @@ def run_fetch(
         return materialize(walk_to_cap(answers, starts, cap))
 
     _, walk = run_together(raw.spark, open_games, walk_pages)
-    log.info("appended %d reviews", append_taken(walk, landed.pages, raw, scope))
-    if on_reviews_stored is not None:
-        on_reviews_stored()
+    batches = split_walk(walk, batch_games)
+    for number, (steps, is_in_span) in enumerate(batches, 1):
+        n_appended = append_taken(steps, landed.pages.where(is_in_span), raw, scope)
+        log.info("appended %d reviews in batch %d of %d", n_appended, number, len(batches))
+        if on_reviews_stored is not None:
+            on_reviews_stored()
+        if number < len(batches):
+            walked = opened.join(steps.where("step_no = 1"), "app_id", "left_semi")
+            raw.update_manifest(progress.record_walk(walked, steps, now()))
     saved = raw.save_manifest(progress.record_walk(opened, walk, now()))
 
     counts = {row.status: row.n_games for row in progress.status_counts(saved).collect()}

@@ -30,7 +30,7 @@ from thumbscope.functions.json_fields import (
 from thumbscope.functions.scope import Scope
 from thumbscope.operators.chains import follow_chains
 from thumbscope.operators.joins import join_wanted, lookup
-from thumbscope.operators.ordering import running_totals
+from thumbscope.operators.ordering import number_rows, running_totals
 from thumbscope.operators.selection import first_per_key, top_per_group
 from thumbscope.plans.cleaning import GAME_FIELDS, REVIEW_FIELDS
 from thumbscope.runtime import materialize
@@ -267,6 +267,27 @@ def walk_to_cap(
     return capped.where("n_taken > 0 or not at_cap").select(*walk.columns, "n_taken", "at_cap")
 
 
+def split_walk(walk: DataFrame, batch_games: int) -> list[tuple[DataFrame, Column]]:
+    """Cut a materialized walk into batches of whole games, in the order of their first pages.
+
+    Each batch comes with a condition on ``page_id`` that all its pages meet, so that reading their
+    bodies skips the rest of the log. One row per batch is collected.
+    """
+    if batch_games < 1:
+        raise ValueError("a batch must hold at least 1 game")
+    first_steps = walk.where("step_no = 1").select("app_id", "page_id")
+    if first_steps.count() <= batch_games:
+        return [(walk, F.lit(True))]
+    numbered = number_rows(first_steps, ["page_id"], "game_no")
+    games = numbered.selectExpr("app_id", f"(game_no - 1) div {batch_games} as batch_no")
+    steps = materialize(lookup(walk, materialize(games), "app_id"))
+    spans = steps.groupBy("batch_no").agg(F.min("page_id"), F.max("page_id")).collect()
+    return [
+        (steps.where(F.col("batch_no") == number), F.col("page_id").between(first, last))
+        for number, first, last in sorted(spans)
+    ]
+
+
 def with_bodies(steps: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``body`` of each page of a materialized table of ``page_id``."""
     return join_wanted(pages.select("page_id", "body"), steps, "page_id")
