@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.support import frame, plan_metric, tuples
 from thumbscope.jobs.fetch import append_taken
 from thumbscope.operators.bloom import BloomFilter
+from thumbscope.operators.joins import drop_unwanted
 from thumbscope.plans.identity import admit_verified
 from thumbscope.sources.raw import RawStore
 
@@ -50,3 +51,17 @@ def test_the_pages_of_unverified_games_are_dropped_where_they_lie(spark, no_broa
         admitted = admit_verified(made_up_pages(spark), verified).collect()
     assert sorted(row.page_id for row in admitted) == [n for n in range(1000) if n % 100 in (3, 4)]
     assert sum(shuffled) < 2 * 8_600 * 20
+
+
+def test_dropping_keys_is_exact_and_keeps_null_keys_and_repeats(spark, either_join):
+    rows = spark.range(100_000).selectExpr("'x' as text", "nullif(id div 2, 7) as n")
+    left = drop_unwanted(rows, spark.range(0, 50_000, 5).toDF("n"), "n")
+    stay = [None, *(n for n in range(50_000) if n % 5 and n != 7)]
+    assert tuples(left) == [("x", n) for n in stay for _ in range(2)]
+
+
+def test_the_rows_that_stay_are_not_shuffled(spark, no_broadcast):
+    with plan_metric(spark, "Exchange", "shuffle bytes written") as shuffled:
+        left = drop_unwanted(made_up_pages(spark), spark.range(20).toDF("page_id"), "page_id")
+        assert sorted(row.page_id for row in left.collect()) == list(range(20, 1000))
+    assert sum(shuffled) < 2 * 8_600 * 20

@@ -1,4 +1,4 @@
-"""A Bloom filter as a table, for semi-joins whose keys are too many to broadcast.
+"""A Bloom filter as a table, for semi- and anti-joins whose keys are too many to broadcast.
 
 This is the split-block filter of Putze, Sanders and Singler (2007). A key's hash picks one block of
 eight words and one bit in each. A block is a row, so building the filter is one aggregation and
@@ -33,9 +33,16 @@ class BloomFilter:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Keep, without a shuffle, all rows that have one of the keys and a few that do not."""
+        return self._probe(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Return the rows that :meth:`keep` does not, none of which has one of the keys."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits.items()]
         matches = [self._block == F.col("_block"), *are_set]
-        return rows.join(F.broadcast(self._blocks), matches, "left_semi")
+        return rows.join(F.broadcast(self._blocks), matches, how)
 
 
 def _bit(hashed: Column, word: int) -> Column:

@@ -162,6 +162,20 @@ def join_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return prune(rows, wanted, key).join(wanted.hint("merge"), key)
 
 
+def drop_unwanted(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Drop the wide ``rows`` whose key is in a stored table, shuffling hardly any that stay.
+
+    Keys that are too many to broadcast cost a second scan: the rows that their Bloom filter clears
+    pass where they lie, and only the others are joined.
+    """
+    keys = unwanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti").select(*rows.columns)
+    suspects = BloomFilter(keys)
+    cleared = suspects.keep(rows).join(keys.hint("merge"), key, "left_anti")
+    return suspects.drop(rows).unionByName(cleared)
+
+
 def without_known_keys(
     batch: DataFrame, history: DataFrame, key: str, buckets: int | None = None
 ) -> DataFrame:
