@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, smallest_reachable, words
 from tests.support import frame, tuples
+from thumbscope.llm.families import dense_families, family_candidates
 from thumbscope.llm.minhash import (
     Resemblance,
     drop_near_duplicates,
@@ -20,6 +21,8 @@ from thumbscope.llm.prefix_filter import cross_group_candidates
 from thumbscope.llm.signatures import sign
 from thumbscope.runtime import staging
 
+ELEMENTS = "id long, version int, group long, size long, element long"
+
 
 def is_link(one: set, other: set) -> bool:
     return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
@@ -78,7 +81,7 @@ def test_the_prefix_filter_keeps_every_true_pair_and_pairs_no_boilerplate(spark)
     sets = [set(rng.sample(range(24), rng.randint(16, 22))) for _ in range(60)]
     sets += [{*range(100, 130), *range(1000 * n, 1000 * n + 5)} for n in range(1, 200)]
     rows = [(n, 0, n % 3, len(one), hash((x,))) for n, one in enumerate(sets) for x in one]
-    elements = frame(spark, rows, "id long, version int, group long, size long, element long")
+    elements = frame(spark, rows, ELEMENTS)
     with staging(spark, "test") as stage:
         pairs = tuples(cross_group_candidates(elements, 80, stage))
     found, every_pair = {tuple(sorted(pair)) for pair in pairs}, combinations(range(60), 2)
@@ -87,8 +90,60 @@ def test_the_prefix_filter_keeps_every_true_pair_and_pairs_no_boilerplate(spark)
     assert all(b < 60 and (a - b) % 3 for a, b in found)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def coin_flips(n_texts: int, n_choices: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(2, size=(n_texts, n_choices))
+
+
+def pairs_within(choices: np.ndarray, most_differences: int) -> list[tuple[int, int]]:
+    differences = (choices[:, None] != choices[None]).sum(axis=2)
+    return list(map(tuple, np.argwhere(np.triu(differences <= most_differences, 1)).tolist()))
+
+
+def test_groups_of_templated_texts_equal_brute_force(spark):
+    choices = coin_flips(400, 100)
+    texts = [
+        " ".join(f"a{n} b{n} pick{n}-{flip} c{n} d{n} e{n}" for n, flip in enumerate(flips))
+        for flips in choices
+    ]
+    # Each differing choice takes two of the 599 shingles out of the overlap: 533 / 665 is 80.2%.
+    links = pairs_within(choices, 33)
+    roots = smallest_reachable(range(len(texts)), links)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), Resemblance(2))
+    assert len(links) > 20 and tuples(found, "doc_id", "component_id") == list(roots.items())
+
+
+def test_a_family_yields_each_true_pair_once_and_few_others_over_many_blocks(spark):
+    choices = coin_flips(300, 60)
+    hashes = np.random.default_rng(6).integers(-(2**63), 2**63, size=(180, 2))
+    sets = [[*hashes[np.arange(60), flips], *hashes[60:, 0]] for flips in choices]
+    groups = [min(n // 2, 100) for n in range(300)]
+    rows = [(n, 0, groups[n], 180, int(x)) for n, one in enumerate(sets) for x in one]
+    elements = frame(spark, rows, ELEMENTS)
+    with staging(spark, "test") as stage:
+        crowded = elements.selectExpr("*", "0L as least_id", "200L as visitors")
+        members = dense_families(crowded, stage, block_words=64 * 25)
+        assert tuples(members.select("block", "blocks_met").distinct()) == [
+            (block, 12 if block < 8 else 8) for block in range(12)
+        ]
+        found = [tuple(sorted(pair)) for pair in tuples(family_candidates(elements, members, 80))]
+    true = {(a, b) for a, b in pairs_within(choices, 20) if groups[a] != groups[b]}
+    assert len(true) > 200 and true <= set(found)
+    assert len(found) == len(set(found)) < 2 * len(true)
+    assert all(groups[a] != groups[b] for a, b in found)
+
+
+def test_a_chain_of_crowded_lists_is_not_compared_pair_by_pair(spark):
+    lists = spark.range(2_000).selectExpr("id", "explode(array(id div 50, id div 50 + 1)) as list")
+    crowded = lists.selectExpr(
+        "id", "id as group", "10L as size", "greatest(list - 1, 0) * 50 as least_id", "99 visitors"
+    )
+    with staging(spark, "test") as stage:
+        assert dense_families(crowded, stage).isEmpty()
+
+
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, either_join):
     text = prose(random.Random(4), 200)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (7, None), (8, None), (None, text)]
-    kept = drop_near_duplicates(documents(spark, rows, "row", "place"))
-    assert tuples(kept.drop("text")) == [(n, "extra", "extra") for n in (None, 3, 7, 8)]
+    stay = [(None, text), (None, text), (3, text + " more"), (7, None), (8, None), (9, "first")]
+    go = [(5, text), (5, text), (3, text + " more"), (9, None), (9, "second")]
+    kept = drop_near_duplicates(documents(spark, go + stay, "row", "count", "_block"))
+    assert tuples(kept) == [(*row, "extra", "extra", "extra") for row in stay]

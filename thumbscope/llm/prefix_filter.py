@@ -5,7 +5,8 @@ are ordered rarest first, two similar sets share an element of their short prefi
 left of either from there on bounds their overlap (Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection", 2008). The bits in which their parity bitmaps differ bound it as well
 (Sandes et al., "Bitmap Filter", 2017). Boilerplate is frequent and so comes last: any number of
-documents can share it without forming a pair.
+documents can share it without forming a pair. Templated text has no rare elements at all, and is
+handed to :mod:`thumbscope.llm.families`, where a pair is compared once and not once per element.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbscope.llm.families import dense_families, family_candidates
 from thumbscope.runtime import Stage
 
 POSTINGS_PER_SLICE = 2_000
+# A list is crowded if more postings than this lie outside its largest group.
+CROWDED_VISITORS = 32
 _PARITY = [f"parity_{word}" for word in range(8)]
 
 
@@ -56,30 +60,24 @@ def _prefixes(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
 def _contested(postings: DataFrame) -> DataFrame:
     """Describe the elements that lie in prefixes of several groups."""
     by_group = postings.groupBy("element", "group").agg(
-        F.count("*").alias("rows"), F.min("size").alias("least_size")
+        F.count("*").alias("rows"), F.min("size").alias("least_size"), F.min("id").alias("least_id")
     )
     described = by_group.groupBy("element").agg(
         F.count("*").alias("groups"),
         F.max(F.struct("rows", "group"))["group"].alias("largest_group"),
         F.min("least_size").alias("least_size"),
+        F.min("least_id").alias("least_id"),
+        (F.sum("rows") - F.max("rows")).alias("visitors"),
         F.ceil(F.sum("rows") / POSTINGS_PER_SLICE).alias("slices"),
     )
     return described.where(F.col("groups") > 1).drop("groups")
 
 
-def cross_group_candidates(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """Return pairs of ids from different groups that may be ``percent`` similar.
+def _list_candidates(postings: DataFrame, percent: int) -> DataFrame:
+    """Pair the postings of each element, but never those of its largest group with each other.
 
-    ``elements`` has a row per ``element`` of each set, with the set's ``id``, ``version``,
-    ``group`` and ``size``. An element's largest group is never joined with itself: its postings
-    are cut into slices, and only the postings of the other groups visit every slice.
+    The postings are cut into slices, and only those of the other groups visit every slice.
     """
-    postings = stage(_prefixes(elements, percent, stage))
-    postings = stage(
-        postings.join(stage(_contested(postings)), "element").where(
-            _is_enough(F.col("left"), F.col("size") + F.col("least_size"), percent)
-        )
-    )
     visitors = postings.where(F.col("group") != F.col("largest_group")).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
@@ -91,5 +89,30 @@ def cross_group_candidates(elements: DataFrame, percent: int, stage: Stage) -> D
     by_parity = (F.col("a.shared") + F.col("b.shared") - differing) / 2
     overlap = F.least(F.col("a.left"), F.col("b.left"), by_parity)
     possible = _is_enough(overlap, F.col("a.size") + F.col("b.size"), percent)
-    pairs = met.where(once & possible).select("a.id", "b.id")
-    return pairs.toDF("visitor", "resident").distinct()
+    return met.where(once & possible).select("a.id", "b.id").toDF("visitor", "resident")
+
+
+def cross_group_candidates(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """Return distinct pairs of ids from different groups that may be ``percent`` similar.
+
+    ``elements`` has a row per ``element`` of each set, with the set's ``id``, ``version``,
+    ``group`` and ``size``. A posting outside the crowded lists meets at most ``CROWDED_VISITORS``
+    others. A crowded list is left out only if its whole family is compared directly.
+    """
+    postings = stage(_prefixes(elements, percent, stage))
+    postings = stage(
+        postings.join(stage(_contested(postings)), "element").where(
+            _is_enough(F.col("left"), F.col("size") + F.col("least_size"), percent)
+        )
+    )
+    is_crowded = F.col("visitors") > CROWDED_VISITORS
+    crowded = postings.where(is_crowded)
+    if crowded.isEmpty():
+        pairs = _list_candidates(postings, percent)
+    else:
+        members = stage(dense_families(crowded, stage))
+        listed = postings.where(~is_crowded).unionByName(crowded.join(members, "id", "left_anti"))
+        direct = family_candidates(elements, members, percent)
+        pairs = _list_candidates(listed, percent).union(direct)
+    ends = pairs.columns
+    return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
