@@ -21,8 +21,6 @@ from thumbscope.llm.prefix_filter import cross_group_candidates
 from thumbscope.llm.signatures import sign
 from thumbscope.runtime import staging
 
-ELEMENTS = "id long, version int, group long, size long, element long"
-
 
 def is_link(one: set, other: set) -> bool:
     return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
@@ -81,7 +79,7 @@ def test_the_prefix_filter_keeps_every_true_pair_and_pairs_no_boilerplate(spark)
     sets = [set(rng.sample(range(24), rng.randint(16, 22))) for _ in range(60)]
     sets += [{*range(100, 130), *range(1000 * n, 1000 * n + 5)} for n in range(1, 200)]
     rows = [(n, 0, n % 3, len(one), hash((x,))) for n, one in enumerate(sets) for x in one]
-    elements = frame(spark, rows, ELEMENTS)
+    elements = frame(spark, rows, "id long, version int, group long, size long, element long")
     with staging(spark, "test") as stage:
         pairs = tuples(cross_group_candidates(elements, 80, stage))
     found, every_pair = {tuple(sorted(pair)) for pair in pairs}, combinations(range(60), 2)
@@ -114,20 +112,21 @@ def test_groups_of_templated_texts_equal_brute_force(spark):
 
 def test_a_family_yields_each_true_pair_once_and_few_others_over_many_blocks(spark):
     choices = coin_flips(300, 60)
-    hashes = np.random.default_rng(6).integers(-(2**63), 2**63, size=(180, 2))
+    hashes = np.random.default_rng(6).integers(-(2**63), 2**63, size=(187, 2))
     sets = [[*hashes[np.arange(60), flips], *hashes[60:, 0]] for flips in choices]
     groups = [min(n // 2, 100) for n in range(300)]
-    rows = [(n, 0, groups[n], 180, int(x)) for n, one in enumerate(sets) for x in one]
-    elements = frame(spark, rows, ELEMENTS)
+    # With two private elements each, 19 differing choices leave 168 of 210, or exactly 80%.
+    rows = [(n, groups[n], 189, [*map(int, one)]) for n, one in enumerate(sets)]
+    table = frame(spark, rows, "id long, group long, size long, elements array<long>")
     with staging(spark, "test") as stage:
-        crowded = elements.selectExpr("*", "0L as least_id", "200L as visitors")
+        crowded = table.selectExpr("*", "0L as least_id", "300L as visitors")
         members = dense_families(crowded, stage, block_words=64 * 25)
         assert tuples(members.select("block", "blocks_met").distinct()) == [
             (block, 12 if block < 8 else 8) for block in range(12)
         ]
-        found = [tuple(sorted(pair)) for pair in tuples(family_candidates(elements, members, 80))]
-    true = {(a, b) for a, b in pairs_within(choices, 20) if groups[a] != groups[b]}
-    assert len(true) > 200 and true <= set(found)
+        found = [tuple(sorted(pair)) for pair in tuples(family_candidates(table, members, 80))]
+    true = {(a, b) for a, b in pairs_within(choices, 19) if groups[a] != groups[b]}
+    assert len(true) > 80 and true <= set(found)
     assert len(found) == len(set(found)) < 2 * len(true)
     assert all(groups[a] != groups[b] for a, b in found)
 

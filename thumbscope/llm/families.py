@@ -76,34 +76,34 @@ def _parity_bitmaps(elements: pa.Array, words: pa.Array) -> Columns:
 def _possible_pairs(tile: pa.Table, percent: int) -> Columns:
     """Compare each set of the tile's ``low`` block with the later sets of its ``high`` block.
 
-    Two sets differ in at least as many elements as their bitmaps differ in bits.
+    Two sets differ in all their private elements, and in one more for each bit that differs.
     """
     tile = tile.sort_by("block")
     ids, groups, sizes, blocks = (tile[c].to_numpy() for c in ("id", "group", "size", "block"))
     bitmaps = tile["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    bitmaps = bitmaps.reshape(len(ids), -1)
+    bitmaps, private = bitmaps.reshape(len(ids), -1), sizes - tile["shared"].to_numpy()
     high_start = np.searchsorted(blocks, tile["high"][0].as_py())
     partners = [ids[:0]] * len(ids)
     for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
         rest = slice(max(row + 1, high_start), None)
         differing = np.bitwise_count(bitmaps[rest] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
+        differing += private[rest] + private[row]
         is_close = (100 + percent) * differing <= (100 - percent) * (sizes[rest] + sizes[row])
         partners[row] = ids[rest][is_close & (groups[rest] != groups[row])]
     return np.repeat(ids, [len(found) for found in partners]), np.concatenate(partners)
 
 
-def family_candidates(elements: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Return, once each, the pairs within a family but across groups that may be similar enough."""
-    sets = (
-        elements.join(members, "id")
-        .groupBy(*members.columns, "version", "group", "size")
-        .agg(F.collect_list("element").alias("elements"))
-    )
-    mapped = add_columns(sets, _parity_bitmaps, "bitmap array<bigint>", "elements", "words")
+def family_candidates(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Return, once each, the pairs within a family but across groups that may be similar enough.
+
+    A set has an ``id``, a ``group``, a ``size`` and the ``elements`` that other groups may have.
+    """
+    placed = sets.withColumn("shared", F.size("elements")).join(members, "id")
+    mapped = add_columns(placed, _parity_bitmaps, "bitmap array<bigint>", "elements", "words")
     met = mapped.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     return map_groups(
-        met.select("family", low, high, "block", "id", "group", "size", "bitmap"),
+        met.select("family", low, high, "block", "id", "group", "size", "shared", "bitmap"),
         ["family", "low", "high"],
         partial(_possible_pairs, percent=percent),
         "visitor bigint, resident bigint",

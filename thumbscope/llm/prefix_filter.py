@@ -27,10 +27,11 @@ def _is_enough(overlap: Column, both_sizes: Column, percent: int) -> Column:
     return (100 + percent) * overlap >= percent * both_sizes
 
 
-def _prefixes(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """Return a posting per set and prefix element; ``left`` counts the elements from there on.
+def _ordered_sets(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """Return each set's ``shared`` ``elements``, rarest first, and the length of its ``prefix``.
 
-    Elements that only one group has add to no overlap. They count as the rarest and get no row.
+    Elements that only one group has add to no overlap. They count as the rarest and are left out,
+    and so is a set whose prefix has no others.
     """
     crosses = (F.min("group") != F.max("group")).alias("crosses")
     counted = elements.groupBy("element").agg(F.count("*").alias("frequency"), crosses)
@@ -50,7 +51,13 @@ def _prefixes(elements: DataFrame, percent: int, stage: Stage) -> DataFrame:
         )
     )
     length = F.col("shared") - F.ceil(percent * F.col("size") / 100) + 1
-    prefix = F.slice("ordered.element", 1, F.greatest(length, F.lit(0)).cast("int"))
+    described = {"elements": F.col("ordered.element"), "prefix": length.cast("int")}
+    return sets.where(length > 0).withColumns(described).drop("ordered", "version")
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """Return a posting per set and prefix element; ``left`` counts the elements from there on."""
+    prefix = F.slice("elements", 1, F.col("prefix"))
     postings = sets.select(
         "id", "group", "size", "shared", *_PARITY, F.posexplode(prefix).alias("place", "element")
     )
@@ -99,7 +106,8 @@ def cross_group_candidates(elements: DataFrame, percent: int, stage: Stage) -> D
     ``group`` and ``size``. A posting outside the crowded lists meets at most ``CROWDED_VISITORS``
     others. A crowded list is left out only if its whole family is compared directly.
     """
-    postings = stage(_prefixes(elements, percent, stage))
+    sets = stage(_ordered_sets(elements, percent, stage))
+    postings = _prefixes(sets)
     postings = stage(
         postings.join(stage(_contested(postings)), "element").where(
             _is_enough(F.col("left"), F.col("size") + F.col("least_size"), percent)
@@ -112,7 +120,7 @@ def cross_group_candidates(elements: DataFrame, percent: int, stage: Stage) -> D
     else:
         members = stage(dense_families(crowded, stage))
         listed = postings.where(~is_crowded).unionByName(crowded.join(members, "id", "left_anti"))
-        direct = family_candidates(elements, members, percent)
+        direct = family_candidates(sets, members, percent)
         pairs = _list_candidates(listed, percent).union(direct)
     ends = pairs.columns
     return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
