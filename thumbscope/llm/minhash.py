@@ -29,6 +29,7 @@ from thumbscope.llm.components import smallest_reachable, with_root
 from thumbscope.llm.prefix_filter import cross_group_candidates
 from thumbscope.llm.signatures import band_buckets, sign
 from thumbscope.llm.words import shingle_sets, split_words
+from thumbscope.operators.joins import join_wanted
 from thumbscope.runtime import Stage, materialize, staging
 
 # Short texts need far more memory for their signatures than for their words.
@@ -153,8 +154,8 @@ def _remaining_links(unsettled: DataFrame, rule: Resemblance, stage: Stage) -> D
 def _links(sets: DataFrame, texts: DataFrame, rule: Resemblance, stage: Stage) -> DataFrame:
     """Return edges that span the components of the distinct ``sets``."""
     members = _bucket_members(sets, stage)
-    candidates = members.select("doc_id").distinct()
-    texts = stage(texts.dropna().join(candidates, "doc_id", "left_semi").distinct())
+    candidates = stage(members.select("doc_id").distinct())
+    texts = stage(join_wanted(texts.dropna(), candidates, "doc_id").distinct())
     roots = smallest_reachable(_confirm(star_edges(members, stage), texts, rule), stage)
     unsettled = stage(texts.join(_unsettled(members, roots, stage), "doc_id"))
     return roots.union(_remaining_links(unsettled, rule, stage))
