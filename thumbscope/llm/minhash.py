@@ -29,7 +29,8 @@ from thumbscope.llm.components import smallest_reachable, with_root
 from thumbscope.llm.prefix_filter import cross_group_candidates
 from thumbscope.llm.signatures import band_buckets, sign
 from thumbscope.llm.words import shingle_sets, split_words
-from thumbscope.operators.joins import join_wanted
+from thumbscope.operators.joins import drop_unwanted, join_wanted
+from thumbscope.operators.selection import first_per_key
 from thumbscope.runtime import Stage, materialize, staging
 
 # Short texts need far more memory for their signatures than for their words.
@@ -195,10 +196,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """Keep one row of each group, that of the smallest id, with its columns unchanged.
 
     Of rows that share an id, the one whose text sorts first stays. Rows without an id all stay.
+    Such ids are found on the id column alone, so the text of the other kept rows stays in place.
     """
-    dropped = near_duplicate_groups(docs, rule).where(~F.col("kept"))
-    has_id = F.col("doc_id").isNotNull()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    packed = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
-    firsts = packed.withColumn("place", place).where(F.col("place") == 1)
-    return firsts.join(dropped, "doc_id", "left_anti").select("row.*").union(docs.where(~has_id))
+    groups = near_duplicate_groups(docs, rule)
+    shared = docs.groupBy("doc_id").count().where("count > 1")
+    repeated = materialize(groups.where("kept").join(shared, "doc_id").select("doc_id"))
+    singled_out = groups.where("not kept").select("doc_id").union(repeated)
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = drop_unwanted(packed, singled_out, "doc_id")
+    if not repeated.isEmpty():
+        rivals = join_wanted(packed, repeated, "doc_id")
+        kept = kept.union(first_per_key(rivals, ["doc_id"], [F.isnull("row.text"), "row.text"]))
+    return kept.select("row.*")
