@@ -75,7 +75,7 @@ def test_a_table_of_odd_rows_makes_an_exact_round_trip(spark):
     docs = documents(spark, rows, "token_ids", "decoded", "other")
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert tuples(decoded, "doc_id", "decoded", "other") == [(n, t or "", "extra") for n, t in rows]
-    assert tuples(bpe.encode(documents(spark, []), vocabulary)) == []
+    assert tuples(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)) == []
 
 
 def test_decoding_skips_what_is_no_token(spark):

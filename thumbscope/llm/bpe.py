@@ -87,7 +87,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
     """Add ``decoded``, the text of the ids, special tokens included.
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not
-    UTF-8 become the replacement character.
+    UTF-8 become the replacement character. Rows are independent, a column named ``decoded`` is
+    replaced, and an empty table stays empty.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     return add_columns(
