@@ -52,6 +52,23 @@ def test_from_landed_pages_to_a_delivered_study(spark, tmp_path):
     assert tuples(faults, "n_rows", "n_orphan", "n_admitted") == [(2, 1, 1)]
 
 
+def test_fetching_one_game_per_batch(spark, tmp_path, caplog):
+    write_tables(
+        tmp_path / "landed",
+        game_catalog=[dict(entry_no=n, app_id=n, name="Dusk Keep") for n in (1, 2)],
+        detail_responses=[response(n, n, "Dusk Keep") for n in (1, 2)],
+        review_pages=[page(5, reviews=3, app_id=2), page(6, reviews=4, app_id=1)],
+    )
+    folders = (f"--{name}={tmp_path / name}" for name in ("landed", "raw"))
+    assert main(["fetch", "--batch-games=1", *folders]) == 0
+    assert [line for line in caplog.messages if line.startswith("appended")] == [
+        "appended 3 reviews in batch 1 of 2",
+        "appended 4 reviews in batch 2 of 2",
+    ]
+    manifest = RawStore(spark, tmp_path / "raw").manifest()
+    assert tuples(manifest, "status", "reviews_written") == [("done", 3), ("done", 4)]
+
+
 def test_collecting_as_pages_land(spark, tmp_path):
     landed = {
         "game_catalog": [dict(entry_no=1, app_id=1, name="Dusk Keep")],
