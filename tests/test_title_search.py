@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, product
 
 import numpy as np
 import pytest
@@ -50,6 +50,15 @@ def test_the_cheapest_grams_are_the_cheapest_of_all_choices(count):
         assert sum(costs[g] for g in picked) == min(sum(costs[g] for g in one) for one in choices)
 
 
+def test_each_pick_is_priced_by_its_own_costs():
+    grams = [(extra, at) for extra in range(3) for at in range(7 - extra)]
+    choices = [(one, other) for one in grams for other in grams if sum(one) < other[1]]
+    for seed in range(20):
+        costs = np.random.default_rng(seed).integers(9, size=(2, 3, 7))
+        totals = {choice: costs[0][choice[0]] + costs[1][choice[1]] for choice in choices}
+        assert totals[tuple(cheapest_grams(costs, 2))] == min(totals.values())
+
+
 @given(SHORT_TEXT, SHORT_TEXT)
 def test_the_common_subsequence_equals_the_textbook_table(one, other):
     lengths = np.zeros((len(one) + 1, len(other) + 1), int)
@@ -89,11 +98,36 @@ def test_every_pair_that_reaches_the_threshold_meets_in_a_tile(spark, threshold)
     assert threshold < 0.8 or len(met) < 0.1 * len(wanted) * len(listed)
 
 
-def test_twice_the_titles_in_twice_the_blocks_move_about_twice_the_rows(spark, no_broadcast):
+@pytest.mark.parametrize("threshold", [0.7, 0.85])
+def test_a_match_is_met_however_far_its_grams_are_shifted(spark, threshold):
+    """Every pair has letters of its own, and spends all its errors on moving them aside."""
+    letters, pairs = map(chr, range(0x4E00, 0x9FFF)), []
+    for size in range(3, 45):
+        spare = int(2 * size * (1 - threshold) / threshold - 1e-9)
+        for at, removed in product((0, size // 2, size), (0, spare // 2, spare)):
+            common = "".join(islice(letters, size))
+            one = common[: size - at] + "x" * removed + common[size - at :]
+            pairs.append((one, common[:at] + "y" * (spare - removed) + common[at:]))
+    assert all(brute_force.ratio(*pair) >= threshold for pair in pairs)
+    visits, postings = lay_out_tiles(*sides(spark, *zip(*pairs)), threshold, block_titles=1)
+    met = visits.join(postings, list(TILE)).select("expected", "actual").distinct()
+    assert set(pairs) <= set(tuples(met))
+
+
+def test_the_same_words_in_other_places_are_not_met(spark):
+    swapped = sides(spark, ["abcdefgh ijklmnop"], ["ijklmnop abcdefgh"])
+    visits, postings = lay_out_tiles(*swapped, 0.85, block_titles=100)
+    assert visits.isEmpty() and postings.isEmpty()
+
+
+@pytest.mark.parametrize("n_words", [3, 5])
+def test_twice_the_titles_in_twice_the_blocks_move_about_twice_the_rows(
+    spark, no_broadcast, n_words
+):
     into_tiles, in_all = [], []
     for n in (1000, 2000):
         with plan_metric(spark, "Exchange", "shuffle records written") as shuffled:
-            tables = sides(spark, titles_of(3, n, seed=1), titles_of(3, n, seed=2))
+            tables = sides(spark, titles_of(n_words, n, seed=1), titles_of(n_words, n, seed=2))
             best_matches(*tables, 0.85, block_titles=20).collect()
         into_tiles.append(max(shuffled))
         in_all.append(sum(shuffled))

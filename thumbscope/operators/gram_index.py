@@ -2,12 +2,15 @@
 
 Two titles with a high Ratcliff/Obershelp ratio leave few characters unmatched, and each of those
 spoils at most one of any grams that do not overlap. So if ``n`` characters can be unmatched, a
-match contains one of any ``n + 1`` such grams intact.
+match contains one of any ``n + 1`` such grams intact. More than that: for some ``k``, it contains
+gram ``k`` with just ``k`` unmatched characters before it and at most ``n - k`` after it, which
+leaves that gram only a few places to be in (Li et al., "Pass-Join", 2011).
 
-The index counts the listed titles by band of length and by gram of one to three characters. For
-each band within its reach, a wanted title picks the *rarest* grams that are enough, and visits just
-their *lists*; a gram that no title has costs no visit at all. The list of the empty gram is the
-whole band, for a title that has nothing rarer to offer.
+The index has a *list* of titles for each band of length and gram of one to three characters. A list
+is ordered by the *zone* of the title in which the gram stands, and then cut into blocks. For each
+band within its reach, a wanted title picks the grams that are *rarest* in the zones where they
+would have to be, and visits just the blocks of those zones; a gram that no title has there costs no
+visit at all. The list of the empty gram is the whole band, for a title that has nothing rarer.
 
 Lists are numbered by a hash below ``LISTS``, which bounds what is collected and broadcast for any
 corpus. Grams that share a number share a list, which adds candidates and loses none.
@@ -18,6 +21,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 
 from thumbscope.runtime import materialize, share_package
 
-LISTS = 1 << 20
+LISTS = 1 << 18
+ZONES = 16
 LONGEST_GRAM = 3
 BAND_RATIO = 1.15
 # A tile pairs a block of one list with a batch of its visitors that is this many times as large.
@@ -35,25 +40,53 @@ TILE = ("list", "block", "batch")
 
 # Picking grams takes the square of a title's length, so longer titles visit whole bands.
 _LONGEST_PICKY_TITLE = 1_000
+# All visitors share a block's titles, so it takes a block or this many to cost as much as a visit.
+_TITLES_PER_VISIT = 256
+
+
+class Visit(NamedTuple):
+    """The zones of one list that a title goes to, from ``low`` to just before ``high``."""
+
+    list: int
+    low: int
+    high: int
+
+
+class _Reach(NamedTuple):
+    """A band that can hold a match, how much longer that is, and the most it leaves unmatched."""
+
+    band: int
+    least_longer: int
+    most_longer: int
+    unmatched: int
+
+
+def _zone_width(band: int) -> int:
+    return math.ceil((BAND_RATIO ** (band + 1) + 2) / ZONES)
 
 
 def _postings(listed: DataFrame) -> DataFrame:
-    """Repeat each row for every ``list`` that its title ``actual`` is in."""
-    band = F.floor(F.log(F.length("actual")) / math.log(BAND_RATIO)).cast("string")
+    """Repeat each row for every ``list`` that its title ``actual`` is in, and every ``zone``."""
+    band = F.floor(F.log(F.length("actual")) / math.log(BAND_RATIO))
+    marked = listed.withColumns(
+        {
+            "_band": band.cast("string"),
+            "_zone_width": F.ceil((F.pow(F.lit(BAND_RATIO), band + 1) + 2) / ZONES),
+            "_marked": F.expr("concat('^', actual, '$')"),
+        }
+    )
     number = f"int(crc32(concat(_band, ':', substr(_marked, at, q))) % {LISTS})"
-    of_length = f"transform(sequence(1, if(q = 0, 1, length(_marked) - q + 1)), at -> {number})"
-    lists = f"array_distinct(flatten(transform(sequence(0, {LONGEST_GRAM}), q -> {of_length})))"
-    marked = listed.withColumns({"_band": band, "_marked": F.expr("concat('^', actual, '$')")})
-    return marked.select(*listed.columns, F.explode(F.expr(lists)).alias("list"))
+    posting = f"struct({number} as list, int((at - 1) div _zone_width) as zone)"
+    of_length = f"transform(sequence(1, if(q = 0, 1, length(_marked) - q + 1)), at -> {posting})"
+    postings = f"array_distinct(flatten(transform(sequence(0, {LONGEST_GRAM}), q -> {of_length})))"
+    return marked.select(*listed.columns, F.inline(F.expr(postings)))
 
 
 def _list_number(band: int, gram: str) -> int:
     return zlib.crc32(f"{band}:{gram}".encode()) % LISTS
 
 
-def _bands_in_reach(length: int, threshold: float) -> Iterator[tuple[int, int]]:
-    """Yield the bands that can hold a match, each with the most characters left unmatched."""
-
+def _bands_in_reach(length: int, threshold: float) -> Iterator[_Reach]:
     def unmatched(other: int) -> int:
         return length + other - 2 * math.ceil(threshold * (length + other) / 2 - 1e-9)
 
@@ -61,23 +94,27 @@ def _bands_in_reach(length: int, threshold: float) -> Iterator[tuple[int, int]]:
     shortest, longest = math.ceil(length / stretch), math.floor(length * stretch)
     first, last = (math.floor(math.log(end) / math.log(BAND_RATIO)) for end in (shortest, longest))
     for band in range(first, last + 1):
+        bottom = max(math.ceil(BAND_RATIO**band), shortest)
         top = min(math.floor(BAND_RATIO ** (band + 1)), longest)
-        yield band, max(unmatched(top), unmatched(top - 1))
+        if bottom <= top:
+            most = max(unmatched(top), unmatched(max(top - 1, bottom)))
+            yield _Reach(band, bottom - length, top - length, most)
 
 
 def cheapest_grams(costs: np.ndarray, count: int) -> list[tuple[int, int]] | None:
     """Pick ``count`` grams that do not overlap, at the least total cost; None if too few fit.
 
-    Both ``costs`` and the result name a gram by its length less one and its start.
+    Both ``costs`` and the result, which runs from left to right, name a gram by its length less one
+    and its start. A further first axis gives each of the picks costs of its own.
     """
-    size = costs.shape[1]
+    lengths, size = costs.shape[-2:]
     if count > size:
         return None
     # By where it ends, the cheapest way to place a gram after the earlier ones, and its length.
     endings, within = [], np.zeros(size + 1)
-    for _ in range(count):
-        totals = np.full((len(costs), size + 1), np.inf)
-        for extra, by_start in enumerate(costs):
+    for own_costs in np.broadcast_to(costs, (count, lengths, size)):
+        totals = np.full((lengths, size + 1), np.inf)
+        for extra, by_start in enumerate(own_costs):
             totals[extra, extra + 1 :] = (within[:-1] + by_start)[: size - extra]
         endings.append((totals.min(axis=0), totals.argmin(axis=0)))
         within = np.minimum.accumulate(endings[-1][0])
@@ -87,24 +124,57 @@ def cheapest_grams(costs: np.ndarray, count: int) -> list[tuple[int, int]] | Non
         end = totals[: limit + 1].argmin()
         limit = end - extras[end] - 1
         grams.append((extras[end], limit))
-    return grams
-
-
-def route(title: str, threshold: float, list_sizes: np.ndarray) -> list[int]:
-    """Return non-empty lists that together hold every title whose ratio can reach ``threshold``."""
-    marked, chosen = f"^{title}$", set()
-    for band, unmatched in _bands_in_reach(len(title), threshold):
-        lists = [_list_number(band, "")]
-        if list_sizes[lists].any() and len(title) <= _LONGEST_PICKY_TITLE:
-            numbers = [
-                [_list_number(band, marked[at : at + length]) for at in range(len(marked))]
-                for length in range(1, LONGEST_GRAM + 1)
-            ]
-            if grams := cheapest_grams(list_sizes[np.array(numbers)], unmatched + 1):
-                rarest = list({numbers[extra][at] for extra, at in grams})
-                lists = min(lists, rarest, key=lambda some: list_sizes[some].sum())
-        chosen.update(number for number in lists if list_sizes[number])
-    return sorted(chosen)
+    return grams[::-1]
+
+
+class Directory:
+    """Where the zones of each list start and end, which is all that routing has to know."""
+
+    def __init__(self, lists: pa.Table, block_titles: int):
+        offsets = lists["offsets"].combine_chunks().flatten().to_numpy().reshape(-1, ZONES + 1)
+        # Row 0 stands for all the lists that no title is in.
+        self._offsets, self._block_titles = np.pad(offsets, [(1, 0), (0, 0)]), block_titles
+        self._rows = np.zeros(LISTS, np.int32)
+        self._rows[lists["list"].to_numpy()] = np.arange(1, len(self._offsets))
+
+    def route(self, title: str, threshold: float) -> list[Visit]:
+        """Return blocks that together hold every title whose ratio can reach ``threshold``."""
+        visits = set()
+        for reach in _bands_in_reach(len(title), threshold):
+            whole = _list_number(reach.band, "")
+            if n_titles := int(self._offsets[self._rows[whole], -1]):
+                everywhere = self._cost(0, n_titles), [Visit(whole, 0, ZONES)]
+                visits.update(min(everywhere, self._by_grams(title, reach))[1])
+        return sorted(visits)
+
+    def _cost(self, begin: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        """Price a range of a list in visits: one per block, and a share for each title met."""
+        blocks = (end - 1) // self._block_titles - begin // self._block_titles + 1
+        share = 1 / min(self._block_titles, _TITLES_PER_VISIT)
+        return np.where(end > begin, blocks + share * (end - begin), 0)
+
+    def _by_grams(self, title: str, reach: _Reach) -> tuple[float, list[Visit]]:
+        """Return the cost and the visits of the cheapest way to search a band through grams."""
+        marked, count = f"^{title}$", reach.unmatched + 1
+        if count > len(marked) or len(title) > _LONGEST_PICKY_TITLE:
+            return math.inf, []
+        numbers = [
+            [_list_number(reach.band, marked[at : at + length]) for at in range(len(marked))]
+            for length in range(1, LONGEST_GRAM + 1)
+        ]
+        rows, starts = self._rows[np.array(numbers)], np.arange(len(marked))
+        before, width = np.arange(count)[:, None, None], _zone_width(reach.band)
+        after = reach.unmatched - before
+        earliest = starts + np.maximum(-before, reach.least_longer - after)
+        latest = starts + np.minimum(before, reach.most_longer + after)
+        low, high = np.clip(earliest // width, 0, ZONES), np.clip(latest // width + 1, 0, ZONES)
+        costs = self._cost(self._offsets[rows, low], self._offsets[rows, high])
+        picks = [(rank, *gram) for rank, gram in enumerate(cheapest_grams(costs, count))]
+        return sum(costs[pick] for pick in picks), [
+            Visit(numbers[extra][at], int(low[rank, 0, at]), int(high[rank, 0, at]))
+            for rank, extra, at in picks
+            if costs[rank, extra, at]
+        ]
 
 
 def lay_out_tiles(
@@ -112,35 +182,43 @@ def lay_out_tiles(
 ) -> tuple[DataFrame, DataFrame]:
     """Place the ``expected`` and ``actual`` titles of two stored tables so that all matches meet.
 
-    Both get the columns ``TILE``. Only the lists that have a visitor are made. One that is longer
-    than ``block_titles`` is cut into blocks, and its visitors into batches if they are many.
+    Both get the columns ``TILE``. Only the zones that have a visitor are filled. A block has about
+    ``block_titles`` titles at most, and a list's visitors are cut into batches if they are many.
     """
     spark = wanted.sparkSession
     share_package(spark)
-    counted = _postings(listed.select("actual")).groupBy("list").count().toArrow()
-    list_sizes = np.zeros(LISTS, np.float32)
-    list_sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
-    shared = spark.sparkContext.broadcast(list_sizes)
+    earlier = ", ".join(f"count_if(zone < {zone})" for zone in range(ZONES + 1))
+    by_list = _postings(listed.select("actual")).groupBy("list")
+    lists = by_list.agg(F.expr(f"array({earlier}) as offsets")).toArrow()
+    shared = spark.sparkContext.broadcast(Directory(lists, block_titles))
 
+    @F.arrow_udf("array<struct<list int, low int, high int>>")
     def routes(titles: pa.Array) -> pa.Array:
-        lists = [route(title, threshold, shared.value) for title in titles.to_pylist()]
-        return pa.array(lists, pa.list_(pa.int32()))
-
-    routed = materialize(wanted.withColumn("list", F.arrow_udf(routes, "array<int>")("expected")))
-    visits = routed.withColumn("list", F.explode("list"))
-    batches = F.ceil(F.count("*") / (BATCH_BLOCKS * block_titles)).alias("batch_count")
-    blocks = F.ceil(F.col("count") / block_titles).alias("block_count")
-    sizes = spark.createDataFrame(counted).select("list", blocks)
-    grids = F.broadcast(materialize(visits.groupBy("list").agg(batches).join(sizes, "list")))
-
-    def spread(side: DataFrame, title: str, own: str, other: str) -> DataFrame:
-        return side.join(grids, "list").select(
-            *side.columns,
-            F.pmod(F.xxhash64(title), F.col(f"{own}_count")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)).alias(other),
-        )
-
-    return (
-        spread(visits, "expected", "batch", "block"),
-        spread(_postings(listed), "actual", "block", "batch"),
+        visits = [shared.value.route(title, threshold) for title in titles.to_pylist()]
+        return pa.array(visits, pa.list_(pa.struct(dict.fromkeys(Visit._fields, pa.int32()))))
+
+    routed = materialize(wanted.withColumn("visits", routes("expected")))
+    visits = routed.select(*wanted.columns, F.inline("visits"))
+    demand = visits.groupBy("list").agg(
+        F.expr("bit_or(shiftleft(1, high) - shiftleft(1, low)) as visited"),
+        F.ceil(F.count("*") / (BATCH_BLOCKS * block_titles)).alias("batches"),
+    )
+    grids = F.broadcast(materialize(demand.join(spark.createDataFrame(lists), "list")))
+
+    blocks = f"sequence(offsets[low] div {block_titles}, (offsets[high] - 1) div {block_titles})"
+    visitors = visits.join(grids, "list").select(
+        *wanted.columns,
+        "list",
+        F.explode(F.expr(blocks)).alias("block"),
+        F.pmod(F.xxhash64("expected"), F.col("batches")).alias("batch"),
+    )
+    # A title draws one of its zone's places, so that no list has to be sorted in one task.
+    place = "offsets[zone] + pmod(xxhash64(actual), offsets[zone + 1] - offsets[zone])"
+    in_demand = _postings(listed).join(grids, "list").where("getbit(visited, zone) = 1")
+    members = in_demand.select(
+        *listed.columns,
+        "list",
+        F.expr(f"({place}) div {block_titles} as block"),
+        F.expr("explode(sequence(0, batches - 1)) as batch"),
     )
+    return visitors, members
