@@ -8,15 +8,17 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
-from tests.support import by_key, frame, rows_of
+from tests.support import by_key, frame, plan_metric, rows_of, tuples
 from thumbscope.llm.fingerprints import (
+    compare_snapshots,
     compare_versions,
     fingerprint,
     paragraphs_with,
     subtract_fingerprints,
 )
 
-VERSIONS = "doc_id bigint, text string, later string"
+TEXTS = "doc_id bigint, text string"
+VERSIONS = f"{TEXTS}, later string"
 
 
 def paragraphs(text: str | None) -> set[str]:
@@ -88,3 +90,38 @@ def test_odd_rows(spark, capsys):
     compared.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     assert compare_versions(docs.where(F.lit(False))).count() == 0
+
+
+def test_two_snapshots_are_reconciled_without_shuffling_their_texts(spark, no_broadcast):
+    rng = random.Random(5)
+    sizes = [(40, 0, 0), (40, 1, 2), (10, 30, 30), (0, 0, 50)] * 10
+    pairs = []
+    for kept, removed, added in sizes:
+        lines = [rng.randbytes(400).hex() for _ in range(removed + kept + added)]
+        pairs.append(("\n".join(lines[: removed + kept]), "\n".join(lines[removed:])))
+    old, new = (frame(spark, enumerate(texts), TEXTS) for texts in zip(*pairs))
+    with plan_metric(spark, "Exchange", "shuffle bytes written") as shuffled:
+        found = by_key(compare_snapshots(old, new), "doc_id")
+    assert 0 < sum(shuffled) < 0.1 * sum(len(one) + len(other) for one, other in pairs)
+    assert len(found) == len(pairs)
+    for n, (_, removed, added) in enumerate(sizes):
+        assert (len(found[n]["removed"]), len(found[n]["added"])) == (removed, added)
+        assert found[n]["likeness"] == likeness(*pairs[n])
+        assert found[n]["status"] == ("changed" if added else "unchanged")
+        assert added < 30 or found[n]["retries"] > 0
+
+
+def test_odd_snapshots(spark):
+    many = "\n".join(map(str, range(100)))
+    old = [(1, None), (2, many), (2, many), (3, "a"), (3, None), (None, "a")]
+    new = [(1, " "), (3, "a"), (4, None), (5, many), (None, "b")]
+    tables = [documents(spark, rows, "old", "status", schema=TEXTS) for rows in (old, new)]
+    shown = "doc_id", "status", "size(removed) as gone", "size(added) as new", "likeness"
+    assert tuples(compare_snapshots(*tables).selectExpr(*shown)) == [
+        (1, "unchanged", 0, 0, 1.0),
+        (2, "deleted", 100, 0, 0.0),
+        (3, "changed", 0, 1, 0.0),
+        (4, "created", 0, 0, 1.0),
+        (5, "created", 0, 100, 0.0),
+    ]
+    assert compare_snapshots(*(one.limit(0) for one in tables)).isEmpty()

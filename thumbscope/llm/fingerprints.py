@@ -12,8 +12,9 @@ of four blocks that share the digests out by their leading bits. Only the blocks
 again, so a text of ``n`` paragraphs costs ``n log n`` and every difference is found in the end.
 
 A paragraph is a line that is not blank, less the spaces around it. A text counts as the set of its
-paragraphs, so moving or repeating one changes nothing. Everything here is an expression over one
-row: nothing is shuffled, and no Python runs on the workers.
+paragraphs, so moving or repeating one changes nothing. Sketching and peeling are expressions over
+one row, and no Python runs on the workers. Versions that lie in two tables meet by their
+fingerprints, and only the documents that need a retry send their digests after them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbscope.operators.joins import prune
+from thumbscope.runtime import materialize
+
 HASHES = 3
 PLACE_BITS = 3
 CELLS = HASHES << PLACE_BITS
@@ -266,3 +270,45 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     }
     fingerprints = {column: _write(F.col(column)["table"]) for column in texts}
     return digested.withColumns(changes).withColumns(fingerprints)
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Tell for each ``doc_id`` how its ``text`` changed between two tables, shuffling no text.
+
+    ``status`` is ``created``, ``deleted``, ``changed`` or ``unchanged``; ``removed``, ``added``,
+    ``likeness`` and ``retries`` are those of :func:`compare_versions`. Each table is read once, and
+    once more for the documents whose fingerprints differ by too much to be peeled.
+
+    Texts of any length are read whole. A missing, null or blank one has no paragraphs. Of rows that
+    share an id, the one with the least fingerprint counts; rows without an id take no part. Other
+    columns are ignored, and two empty tables give no rows.
+    """
+
+    def printed(docs: DataFrame, side: str) -> DataFrame:
+        prints = docs.dropna(subset="doc_id").select("doc_id", fingerprint("text").alias(side))
+        return prints.groupBy("doc_id").agg(F.min(side).alias(side))
+
+    before, after = (F.coalesce(side, F.lit("0" * CELLS * _CELL_DIGITS)) for side in ("old", "new"))
+    status = (
+        F.when(F.isnull("old"), "created")
+        .when(F.isnull("new"), "deleted")
+        .when(before == after, "unchanged")
+        .otherwise("changed")
+    )
+    paired = printed(old, "old").join(printed(new, "new"), "doc_id", "full")
+    tried = materialize(
+        paired.withColumns({"status": status, "change": subtract_fingerprints(before, after)})
+    )
+    stuck = tried.where(F.isnull("change"))
+
+    def with_version(rows: DataFrame, docs: DataFrame, side: str) -> DataFrame:
+        texts = prune(docs.select("doc_id", "text"), stuck, "doc_id")
+        versions = texts.select("doc_id", _version("text").alias("version"))
+        named = versions.withColumn(side, _write(F.col("version.table")))
+        joined = rows.join(named.dropDuplicates(["doc_id", side]), ["doc_id", side], "left")
+        return joined.withColumn(side, F.coalesce("version", _version(F.lit("")))).drop("version")
+
+    retried = with_version(with_version(stuck, old, "old"), new, "new")
+    settled = retried.withColumn("change", _reconcile(F.col("old"), F.col("new")))
+    columns = "doc_id", "status", "change.*"
+    return tried.where(F.isnotnull("change")).select(*columns).union(settled.select(*columns))
