@@ -12,7 +12,8 @@ unit variance.
 A BlockMatrix product has at most one task per block of its result, and a scatter is a single block.
 So the blocks of ``X`` are dealt into *stripes*, which stand side by side in a wider matrix that is
 otherwise empty. Dealing the two factors differently turns the product into a grid of partial
-scatters, each from an equal share of the rows, and these are summed up a tree.
+scatters, each from an equal share of the rows, and these are summed up a tree. Each product copies
+``X`` into shuffle files, which are released as soon as its result is safe.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
@@ -180,18 +182,30 @@ class _CentredBlocks:
 
         one_by_one, in_runs = self._dealt("row"), self._dealt(f"row div {stripes}")
         partial = one_by_one.transpose().multiply(in_runs).blocks.mapPartitions(sum_up)
-        return partial.treeReduce(np.add, depth=3)[: self._width, : self._width]
-
-    def projected(self, projection: np.ndarray) -> DataFrame:
-        """Return the rows as they were given, with their product with a local matrix."""
-        if self._n_blocks and projection.size:
-            rows = self._rows.join(self._times(projection), "row_no")
-        else:
-            rows = self._rows.withColumn("product", F.array().cast("array<double>"))
-        extended = F.col("row").withField("whitened", F.col("product"))
-        return materialize(rows.select(extended.alias("row")).select("row.*"))
-
-    def _times(self, projection: np.ndarray) -> DataFrame:
+        total = partial.treeReduce(np.add, depth=3)
+        partial.cleanShuffleDependencies(blocking=True)
+        return total[: self._width, : self._width]
+
+    def projected(self, projection: np.ndarray, carried: Column | None = None) -> DataFrame:
+        """Return the rows as they were given, with their product with a local matrix.
+
+        ``carried``, a struct that is made of the given ``row``, takes its place before the shuffle.
+        """
+
+        def extended(rows: DataFrame, product: Column) -> DataFrame:
+            row = F.col("row").withField("whitened", product)
+            return materialize(rows.select(row.alias("row")).select("row.*"))
+
+        rows = self._rows if carried is None else self._rows.withColumn("row", carried)
+        if not (self._n_blocks and projection.size):
+            return extended(rows, F.array().cast("array<double>"))
+        product, schema = self._times(projection), "row_no long, product array<double>"
+        products = rows.sparkSession.createDataFrame(product, schema, verifySchema=False)
+        stored = extended(rows.join(products, "row_no"), F.col("product"))
+        product.cleanShuffleDependencies()
+        return stored
+
+    def _times(self, projection: np.ndarray) -> RDD[tuple[int, list[float]]]:
         spark, components = self._rows.sparkSession, projection.shape[1]
         stripes, across, side, height = self._stripes, self._across, self._tile_width, self._height
 
@@ -206,8 +220,7 @@ class _CentredBlocks:
         copies = map_groups(spark.range(stripes), ["id"], copy, _TILES, tasks=stripes)
         size = tall.numCols(), stripes * components
         diagonal = _block_matrix(materialize(copies), f"row div {across}", (side, components), size)
-        rows = tall.multiply(diagonal).blocks.flatMap(unpack)
-        return spark.createDataFrame(rows, "row_no long, product array<double>", verifySchema=False)
+        return tall.multiply(diagonal).blocks.flatMap(unpack)
 
 
 def _principal_axes(covariance: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +231,20 @@ def _principal_axes(covariance: np.ndarray, mean: np.ndarray) -> tuple[np.ndarra
     return axes[:, falling] * signs, variances[falling]
 
 
+def _fit(
+    vectors: DataFrame, components: int | None, layout: BlockLayout
+) -> tuple[_CentredBlocks, Whitening]:
+    if components is not None and components < 1:
+        raise ValueError("at least one component is needed")
+    rows = _numbered(vectors)
+    n_rows, sums = rows.count(), _sums(rows)
+    mean = _mean(sums, n_rows)
+    blocks = _CentredBlocks(rows, n_rows, mean, layout)
+    covariance = blocks.scatter() / max(n_rows, 1)
+    axes = _principal_axes(covariance, mean)
+    return blocks, Whitening(n_rows, sums, *axes, float(covariance.trace()))
+
+
 def whiten(
     vectors: DataFrame, components: int | None = None, layout: BlockLayout = BlockLayout()
 ) -> Whitened:
@@ -232,14 +259,7 @@ def whiten(
     pass through like all other columns, of which one named ``whitened`` is replaced. An empty table
     stays empty, and its model has no axes.
     """
-    if components is not None and components < 1:
-        raise ValueError("at least one component is needed")
-    rows = _numbered(vectors)
-    n_rows, sums = rows.count(), _sums(rows)
-    mean = _mean(sums, n_rows)
-    blocks = _CentredBlocks(rows, n_rows, mean, layout)
-    covariance = blocks.scatter() / max(n_rows, 1)
-    model = Whitening(n_rows, sums, *_principal_axes(covariance, mean), float(covariance.trace()))
+    blocks, model = _fit(vectors, components, layout)
     return Whitened(blocks.projected(model.matrix(components)), model)
 
 
@@ -257,14 +277,14 @@ def identity_error(rows: DataFrame, components: int) -> float:
     return max(centred.selectExpr(*errors).first())
 
 
-def _deviation(model: Whitening) -> Column:
+def _deviation(vector: Column, model: Whitening) -> Column:
     """Sum ``(n * x - sum) ** 2`` over the dimensions, with no term larger than the result."""
     n = F.lit(model.n_rows).cast("bigint")
     parts = [divmod(int(total), model.n_rows) for total in model.sums]
     wholes, rests = (F.lit([part[at] for part in parts]).cast("array<bigint>") for at in (0, 1))
 
     def distance(whole: Column, at: Column) -> Column:
-        above = F.try_subtract(F.zeroifnull(F.get("embedding", at)), whole)
+        above = F.try_subtract(F.zeroifnull(F.get(vector, at)), whole)
         return F.try_subtract(F.try_multiply(n, above), rests[at])
 
     return F.aggregate(
@@ -284,10 +304,11 @@ def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
     """
     if not isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
         raise TypeError("exact deviations need vectors of integers")
-    rows, model = whiten(vectors.select("vec_id", "embedding"), components)
+    blocks, model = _fit(vectors.select("vec_id", "embedding"), components, BlockLayout())
+    deviation = _deviation(F.col("row.embedding"), model).alias("deviation")
+    rows = blocks.projected(model.matrix(components), F.struct("row.vec_id", deviation))
     explained = model.explained[:components].tolist()
-    measured = rows.select("vec_id", _deviation(model).alias("deviation"), "whitened")
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.n_rows).cast("bigint").alias("n"),
