@@ -10,7 +10,8 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 
 from tests.llm.corpus import VECTORS, documents
 from tests.support import by_key, frame, rows_of
-from thumbscope.llm.whitening import BlockLayout, whiten, whitening_report
+from thumbscope.llm.whitening import BlockLayout, Whitening, whiten, whitening_report
+from thumbscope.sources.store import TableStore
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
 
@@ -74,6 +75,17 @@ def test_without_variance_there_are_no_components(spark, vector, count):
     assert not len(model.explained)
 
 
+@pytest.mark.parametrize("sums, n_axes", [((2**70 + 1, -3), 2), ((0.1, 1 / 3), 1), ((), 0)])
+def test_a_saved_model_comes_back_exactly(spark, tmp_path, sums, n_axes):
+    rng = np.random.default_rng(3)
+    model = Whitening(5, sums, rng.normal(size=(len(sums), n_axes)), rng.random(n_axes), 2 / 3)
+    model.save(TableStore(spark, tmp_path))
+    loaded = Whitening.load(TableStore(spark, tmp_path))
+    assert repr((loaded.n_rows, loaded.sums, loaded.total_variance)) == repr((5, sums, 2 / 3))
+    np.testing.assert_array_equal(loaded.axes, model.axes, strict=True)
+    np.testing.assert_array_equal(loaded.variances, model.variances, strict=True)
+
+
 def test_the_report_has_exact_deviations_and_measures_its_error(spark):
     points = np.random.default_rng(2).integers(-500, 500, size=(40, 5)) + 10**9
     report = rows_of(whitening_report(frame(spark, enumerate(points.tolist()), INTEGERS), 3))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ from thumbscope.llm.batches import Columns, map_groups
 from thumbscope.llm.vectors import is_within, matrix
 from thumbscope.operators.ordering import number_rows
 from thumbscope.runtime import materialize, shuffle_partitions
+from thumbscope.sources.store import TableStore
 
 # A variance below this share of the largest one cannot be told from rounding errors.
 NEGLIGIBLE = 1e-11
@@ -45,6 +47,7 @@ NEGLIGIBLE = 1e-11
 Tile = tuple[tuple[int, int], DenseMatrix]
 
 _TILES = StructType().add("row", "long").add("column", "long").add("tile", MatrixUDT())
+_SPREAD = "n_rows long, variances array<double>, total_variance double"
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,27 @@ class Whitening:
         blocks = _CentredBlocks(rows, rows.count(), _mean(self.sums, self.n_rows), layout)
         return blocks.projected(self.matrix(components))
 
+    def save(self, store: TableStore) -> None:
+        """Store the model exactly, whole or not at all, so that later jobs can whiten alike."""
+        is_exact = all(isinstance(total, int) for total in self.sums)
+        sql_type, number = ("decimal(38)", Decimal) if is_exact else ("double", float)
+        rows = [(at, number(total), self.axes[at].tolist()) for at, total in enumerate(self.sums)]
+        spread = self.n_rows, self.variances.tolist(), self.total_variance
+        tables = {
+            "dimensions": (rows, f"dimension int, sum {sql_type}, loadings array<double>"),
+            "spread": ([spread], _SPREAD),
+        }
+        store.write({name: store.spark.createDataFrame(*one) for name, one in tables.items()})
+
+    @classmethod
+    def load(cls, store: TableStore) -> Whitening:
+        """Read the model that was saved last."""
+        n_rows, variances, total_variance = store.read("spread").first()
+        rows = sorted(store.read("dimensions").collect())
+        sums = tuple(int(total) if isinstance(total, Decimal) else total for _, total, _ in rows)
+        axes = np.reshape([row.loadings for row in rows], (len(rows), len(variances)))
+        return cls(n_rows, sums, axes, np.array(variances), total_variance)
+
 
 class Whitened(NamedTuple):
     """The ``rows`` with their whitened vectors, and the ``model`` that whitens later ones alike."""
