@@ -28,6 +28,12 @@ class Folder:
         """The absolute path, with its file system."""
         return self._fs.makeQualified(self._child("")).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The absolute path by which any process can open it, or None if only Hadoop can."""
+        uri = self._fs.makeQualified(self._child("")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         """Tell whether the folder has an entry ``name`` or, without one, whether it exists."""
         return self._fs.exists(self._child(name))

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import last_per_key
 from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import counting, materialize, settings, shuffle_partitions
+from thumbscope.runtime import materialize, shuffle_partitions
 from thumbscope.schemas import MANIFEST, ddl
 from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
 from thumbscope.sources.tables import empty_table
+from thumbscope.sources.text_parts import PART_NUMBER, folder_value, read_texts, write_parts
 
 # The names of the files in a raw folder.
 REVIEW_SUFFIX = "_reviews.jsonl"
@@ -37,12 +38,6 @@ PLAIN_MANIFEST = "fetch_manifest.json"
 UPDATES_PER_SAVE = 64
 
 _REVIEW_FILE = r"^[0-9]+_reviews\.jsonl\z"
-# Spark names a part part-<task>-<job>.c<file of that task>.txt.
-_PART_NUMBER = """
-    bigint(split_part(_metadata.file_name, '-', 2)) * 1000000
-    + bigint(substr(split_part(_metadata.file_name, '.', 2), 2))
-"""
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def is_review_file() -> Column:
@@ -158,32 +153,29 @@ class RawStore:
         return self._append(lines, ["file_name", order, "place"])
 
     def _append(self, placed: DataFrame, order: list[str]) -> int:
-        lines, written = counting(placed)
-        self._add("review_files", lines.sortWithinPartitions(*order).select("file_name", "line"))
-        return written()
+        lines = placed.sortWithinPartitions(*order)
+        return self._add("review_files", lines.select("file_name", "line"))
 
     def write_docs(self, docs: DataFrame) -> None:
         """Write each ``body`` as the document ``file_name``, superseding any earlier one."""
         spread = docs.repartition(shuffle_partitions(self.spark), "file_name")
-        self._add("metadata_files", spread.select("file_name", "body"))
+        in_order = spread.sortWithinPartitions("file_name")
+        self._add("metadata_files", in_order.select("file_name", "body"))
 
-    def _add(self, name: str, texts: DataFrame) -> None:
+    def _add(self, name: str, texts: DataFrame) -> int:
         with self._runs(name).new_run() as run:
-            texts.write.mode("append").partitionBy("file_name").text(run.path)
+            return write_parts(texts, Folder(self.spark, run.path))
 
     def _texts(self, plain: str, written: str, suffix: str, whole: bool) -> DataFrame:
         """Read the pieces of all files of one kind as ``file_name``, ``line_id`` and ``value``."""
-        pieces, store, start = [], self._runs(written), "_metadata.file_block_start"
+        pieces, store = [], self._runs(written)
         if self._root.exists(plain):
             path = f"{self._root.path}/{plain}"
-            files = self.spark.read.text(path, wholetext=whole, pathGlobFilter=f"*{suffix}")
-            pieces.append(_located(files, "_metadata.file_name", "''", "0", start))
+            files = read_texts(self.spark, [path], whole, pathGlobFilter=f"*{suffix}")
+            pieces.append(_located(files, "name", "''", "0", "offset"))
         if store.runs:
-            reader = self.spark.read.option("basePath", store.root)
-            # Spark would otherwise start a task for each game's folder, just to list it.
-            with settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
-                files = reader.text([f"{store.root}/{run}" for run in store.runs], wholetext=whole)
-            if "file_name" in files.columns:
-                pieces.append(_located(files, "file_name", "run", _PART_NUMBER, start))
+            runs = [f"{store.root}/{run}" for run in store.runs]
+            files = read_texts(self.spark, runs, whole, recursiveFileLookup="true")
+            pieces.append(_located(files, folder_value(1), folder_value(2), PART_NUMBER, "offset"))
         nothing = self.spark.sql("select '' as value limit 0")
         return union_all(pieces or [_located(nothing, "''", "''", "0", "0")])
