@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -13,13 +14,20 @@ from tests import brute_force
 from tests.support import LANDED_AT, assert_same_rows, page, rows_of, stored, table, tuples
 from tests.test_fetch import INPUTS, contents, made_up_scenario, start
 from tests.test_streaming import catch_up_and_fail
-from thumbscope.jobs.fetch import run_fetch
+from thumbscope.jobs.fetch import append_pages, run_fetch
 from thumbscope.queries import streams
 from thumbscope.sources import raw as raw_store
 from thumbscope.sources.raw import RawStore
 from thumbscope.sources.store import TableStore
-from thumbscope.streaming.collection import Outline, Walk, collect_pages, read_appended
+from thumbscope.streaming.collection import (
+    Outline,
+    Walk,
+    collect_pages,
+    follow_cursors,
+    read_appended,
+)
 from thumbscope.streaming.landing import catch_up, read_landing
+from thumbscope.streaming.sinks import StreamJob
 
 
 def test_a_walk_takes_the_same_pages_however_they_are_batched():
@@ -87,6 +95,31 @@ def test_pages_out_of_order_and_two_stops_give_the_batch_fetch(
     assert appended == {app_id: len(lines) for app_id, lines in taken.items()}
 
 
+def test_a_walk_crosses_to_python_in_one_column_and_keeps_its_values(spark, tmp_path, capsys):
+    game, odd = 2**62 + 1, '好"\\ 👍\n'
+    pages = [page(game, "*", 80, odd, app_id=game, page_no=0), page(2, odd, 3, None, app_id=game)]
+    table(spark, "review_pages", pages).write.parquet(f"{tmp_path}/pages")
+    starts = spark.sql(f"select {game} as app_id, '*' as start_cursor")
+    steps = follow_cursors(read_landing(spark, f"{tmp_path}/pages", "review_pages"), starts)
+    steps.explain(extended=True)
+    assert re.search(r"InPandasWithState \w*\(app_id#\w+, page#\w+\)", capsys.readouterr().out)
+
+    catch_up(StreamJob(steps, lambda batch: {"steps": batch}), f"{tmp_path}/job")
+    assert tuples(TableStore(spark, f"{tmp_path}/job").read("steps").drop("landed_file")) == [
+        (game, 1, game, 80, 80, odd, False),
+        (game, 2, 2, 3, 83, None, True),
+    ]
+
+
+def test_pages_are_unpacked_once_and_after_they_are_spread(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(RawStore, "_append", lambda raw, lines, order: lines.explain())
+    table(spark, "review_pages", [page(1, reviews=2)]).write.parquet(f"{tmp_path}/pages")
+    append_pages(spark.read.parquet(f"{tmp_path}/pages"), RawStore(spark, tmp_path / "raw"))
+    writing, _, reading = capsys.readouterr().out.partition("Exchange ")
+    assert "from_json" in writing and "from_json" not in reading
+    assert writing.count("array_join(transform(") == 1
+
+
 def test_the_full_collection_on_the_stored_tables(spark, data_dir):
     *static, landed = (stored(data_dir, name) for name in INPUTS)
     arrivals = sorted(landed, key=lambda row: (row["landed_at"], row["page_id"]))

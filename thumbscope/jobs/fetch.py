@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,21 +170,15 @@ def repair_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRE
 
 def append_taken(walk: DataFrame, pages: DataFrame, raw: RawStore, scope: Scope = Scope()) -> int:
     """Append the reviews that a materialized walk takes of ``pages``, and return their number."""
-
-    def taken_lines(steps: DataFrame) -> DataFrame:
-        return with_review_lines(with_bodies(steps, pages), scope, at_most="n_taken")
-
     giving = walk.where("n_taken > 0").select("page_id", "app_id", "step_no", "n_taken")
-    return raw.append_batches(giving, "step_no", taken_lines)
+    taken_lines = partial(with_review_lines, scope=scope, at_most="n_taken")
+    return raw.append_batches(giving, "step_no", partial(with_bodies, pages=pages), taken_lines)
 
 
 def append_pages(pages: DataFrame, raw: RawStore) -> int:
     """Append every review of every readable page, with no guard or stop rule; return how many."""
-    return raw.append_batches(
-        pages.select("app_id", "page_id"),
-        "page_id",
-        lambda batches: with_review_lines(with_bodies(batches, pages)),
-    )
+    listed, bodies = pages.select("app_id", "page_id"), partial(with_bodies, pages=pages)
+    return raw.append_batches(listed, "page_id", bodies, with_review_lines)
 
 
 def now() -> str:

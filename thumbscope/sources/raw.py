@@ -15,15 +15,13 @@ last line cannot swallow the next append.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscope.operators.ordering import running_totals
 from thumbscope.operators.selection import last_per_key
 from thumbscope.operators.summaries import union_all
-from thumbscope.runtime import materialize, shuffle_partitions
+from thumbscope.runtime import Stage, materialize, shuffle_partitions
 from thumbscope.schemas import MANIFEST, ddl
 from thumbscope.sources.files import Folder
 from thumbscope.sources.store import TableStore
@@ -136,21 +134,23 @@ class RawStore:
         return self._append(lines.repartitionByRange(shuffle_partitions(self.spark), *order), order)
 
     def append_batches(
-        self, batches: DataFrame, order: str, with_lines: Callable[[DataFrame], DataFrame]
+        self, batches: DataFrame, order: str, with_text: Stage, with_lines: Stage
     ) -> int:
         """Append each game's ``batches`` to its file, in ``order``; return the lines written.
 
-        ``batches`` is a narrow table, on which the parts are laid out. Only then ``with_lines``
-        adds each batch's array ``lines``, so the text behind them is read once.
+        ``batches`` is a narrow table, on which the parts are laid out. Only then ``with_text`` adds
+        the text behind them, so it is read once. ``with_lines`` turns that into each batch's array
+        ``lines`` in the tasks that write the parts, however few tasks have read it.
         """
         tasks = shuffle_partitions(self.spark)
         spread = batches.repartitionByRange(tasks, "app_id", order)
         placed = materialize(spread.withColumn("part", F.spark_partition_id()))
-        filled = with_lines(placed).select("part", _file_of_game(REVIEW_SUFFIX), order, "lines")
-        lines = filled.repartitionById(tasks, "part").select(
-            "file_name", order, F.posexplode("lines").alias("place", "line")
+        filled = with_lines(with_text(placed).repartitionById(tasks, "part"))
+        # A plain explode would add a filter for empty arrays, which builds every line twice more.
+        lines = filled.select(
+            _file_of_game(REVIEW_SUFFIX), order, F.posexplode_outer("lines").alias("place", "line")
         )
-        return self._append(lines, ["file_name", order, "place"])
+        return self._append(lines.where("place is not null"), ["file_name", order, "place"])
 
     def _append(self, placed: DataFrame, order: list[str]) -> int:
         lines = placed.sortWithinPartitions(*order)

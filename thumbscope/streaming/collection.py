@@ -11,6 +11,7 @@ at any point repeats that one batch at most, and a repeated batch writes the sam
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -125,16 +126,17 @@ class Walk:
 def _follow(
     key: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState, cap: int | None
 ) -> Iterator[pd.DataFrame]:
+    """Advance one game. Rows come and go as JSON, since pandas pays per game for every column."""
     walk = Walk.restore(state.get) if state.exists else None
     for chunk in chunks:
-        walk = walk or Walk(chunk["start_cursor"].iloc[0])
-        pages = chunk[list(_OUTLINE)].astype(object)
-        for page in pages.where(pages.notna(), None).itertuples(index=False):
-            walk.receive(Outline(*page))
-    steps = [(*key, *step) for step in walk.advance(cap)]
+        for page in map(json.loads, chunk["page"]):
+            start_cursor = page.pop("start_cursor")
+            walk = walk or Walk(start_cursor)
+            walk.receive(Outline(**page))
+    steps = [json.dumps(dict(zip(_STEP, step), app_id=int(key[0]))) for step in walk.advance(cap)]
     state.update(walk.saved())
     if steps:
-        yield pd.DataFrame(steps, columns=["app_id", *_STEP])
+        yield pd.DataFrame({"step": steps})
 
 
 def follow_cursors(
@@ -154,20 +156,23 @@ def follow_cursors(
         "n_in_scope": F.col("n_in_scope" if scope.settings else "n_reviews"),
         "is_last": last_page_reason().isNotNull(),
     }
+    page = F.to_json(F.struct("start_cursor", *_OUTLINE), {"ignoreNullFields": "false"})
     return (
         outline_pages(prune(located, starts, "app_id"), scope)
         .where("is_readable")
         .withColumns(derived)
         .select("app_id", *_OUTLINE)
         .join(broadcast_if_small(starts.select("app_id", "start_cursor")), "app_id")
+        .select("app_id", page.alias("page"))
         .groupBy("app_id")
         .applyInPandasWithState(
             partial(_follow, cap=cap),
-            f"app_id bigint, {ddl(_STEP)}",
+            "step string",
             ddl(_STATE),
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        .select(F.inline(F.array(F.from_json("step", f"app_id bigint, {ddl(_STEP)}"))))
     )
 
 
