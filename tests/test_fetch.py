@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     page,
+    plan_metric,
     response,
     rows_of,
     run_sql,
@@ -170,6 +171,25 @@ def test_batches_hold_whole_games_and_span_their_pages(spark, either_join):
         split_walk(walk, 0)
 
 
+def test_batches_do_not_each_scan_a_log_of_interleaved_games(spark, tmp_path):
+    games = range(1, 9)
+    catalog = [dict(entry_no=n, app_id=n, name="Dusk Keep") for n in games]
+    responses = [response(n, n, "Dusk Keep") for n in games]
+    pages = [page(n, "*", 80, "a", app_id=n) for n in games]
+    pages += [page(100 + n, "a", n, None, app_id=n) for n in games]
+    tables = dict(game_catalog=catalog, detail_responses=responses, review_pages=pages)
+    landed = Landed.read(spark, write_tables(tmp_path / "landed", **tables))
+    raw = RawStore(spark, tmp_path / "raw")
+    with plan_metric(spark, "Scan", "number of output rows", "page_id:bigint,body:") as bodies:
+        run_fetch(landed, raw, batch_games=1)
+    assert sum(bodies) == 2 * len(pages)
+
+    manifest, reviews, _ = contents(raw)
+    wanted_manifest, wanted_reviews, _ = brute_force.fetch(catalog, [], responses, pages, cap=500)
+    assert_same_rows(manifest, wanted_manifest)
+    assert reviews == wanted_reviews
+
+
 def test_only_reviews_in_scope_count_towards_the_cap(spark, tmp_path):
     def sent(n: int) -> list:
         wanted = [{"n": n, "voted_up": False}] * (n % 2 * 2)

@@ -19,6 +19,7 @@ from thumbscope.plans.identity import MATCH_THRESHOLD
 from thumbscope.plans.pages import (
     FIRST_CURSOR,
     SAMPLE_CAP,
+    batches_with_pages,
     cursor_answers,
     split_walk,
     walk_to_cap,
@@ -100,15 +101,15 @@ def run_fetch(
         return materialize(walk_to_cap(answers, starts, cap))
 
     _, walk = run_together(raw.spark, open_games, walk_pages)
-    batches = split_walk(walk, batch_games)
-    for number, (steps, is_in_span) in enumerate(batches, 1):
-        n_appended = append_taken(steps, landed.pages.where(is_in_span), raw, scope)
-        log.info("appended %d reviews in batch %d of %d", n_appended, number, len(batches))
-        if on_reviews_stored is not None:
-            on_reviews_stored()
-        if number < len(batches):
-            walked = opened.join(steps.where("step_no = 1"), "app_id", "left_semi")
-            raw.update_manifest(progress.record_walk(walked, steps, now()))
+    with batches_with_pages(split_walk(walk, batch_games), landed.pages) as batches:
+        for number, (steps, pages) in enumerate(batches, 1):
+            n_appended = append_taken(steps, pages, raw, scope)
+            log.info("appended %d reviews in batch %d of %d", n_appended, number, len(batches))
+            if on_reviews_stored is not None:
+                on_reviews_stored()
+            if number < len(batches):
+                walked = opened.join(steps.where("step_no = 1"), "app_id", "left_semi")
+                raw.update_manifest(progress.record_walk(walked, steps, now()))
     saved = raw.save_manifest(progress.record_walk(opened, walk, now()))
 
     counts = {row.status: row.n_games for row in progress.status_counts(saved).collect()}

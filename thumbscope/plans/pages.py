@@ -7,7 +7,8 @@ The landed log also holds failed attempts, retries, cursors that loop and pages
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ from thumbscope.operators.chains import follow_chains
 from thumbscope.operators.joins import join_wanted, lookup
 from thumbscope.operators.ordering import number_rows, running_totals
 from thumbscope.operators.selection import first_per_key, top_per_group
+from thumbscope.operators.summaries import union_all
 from thumbscope.plans.cleaning import GAME_FIELDS, REVIEW_FIELDS
-from thumbscope.runtime import materialize
+from thumbscope.runtime import materialize, scratch_folder
 
 # The API's paging, and the most reviews that one run takes per game in each mode.
 FIRST_CURSOR = "*"
@@ -42,6 +44,8 @@ SAMPLE_CAP = 500
 FULL_CAP = 10_000
 
 _STEPS_PER_BLOCK = 4096
+# Copying pages takes four passes over them: a scan, a shuffle, a write and a second scan.
+_SCANS_PER_COPY = 4
 
 TOTALS = ("total_positive", "total_negative", "total_reviews")
 
@@ -288,6 +292,29 @@ def split_walk(walk: DataFrame, batch_games: int) -> list[tuple[DataFrame, Colum
     ]
 
 
+@contextmanager
+def batches_with_pages(
+    batches: list[tuple[DataFrame, Column]], pages: DataFrame
+) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """Yield the steps of each batch of :func:`split_walk`, with a table that holds their bodies.
+
+    Where games' pages are spread over the log, every batch would scan most of it. The walk's pages
+    are then copied once, by batch, into a folder that is removed when the block ends.
+    """
+    in_spans = [(steps, pages.where(is_in_span)) for steps, is_in_span in batches]
+    scanned = union_all([span.select("page_id") for _, span in in_spans])
+    if len(batches) <= _SCANS_PER_COPY or scanned.count() <= _SCANS_PER_COPY * pages.count():
+        yield in_spans
+        return
+    spark = pages.sparkSession
+    ids = [steps.selectExpr("page_id", f"{n} as batch") for n, (steps, _) in enumerate(batches)]
+    wanted = with_bodies(materialize(union_all(ids)), pages)
+    with scratch_folder(spark, "pages") as folder:
+        wanted.hint("rebalance", "batch").write.parquet(folder.path, "append", partitionBy="batch")
+        copy = spark.read.schema(wanted.schema).parquet(folder.path)
+        yield [(steps, copy.where(F.col("batch") == n)) for n, (steps, _) in enumerate(batches)]
+
+
 def with_bodies(steps: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``body`` of each page of a materialized table of ``page_id``."""
     return join_wanted(pages.select("page_id", "body"), steps, "page_id")

@@ -9,7 +9,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache, partial
 from pathlib import Path
 from typing import Any
@@ -127,6 +127,11 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, one) for one in frames))
 
 
+def scratch_folder(spark: SparkSession, job: str) -> AbstractContextManager[Folder]:
+    """Make a new folder in the shared one for a block, and remove it when the block ends."""
+    return Folder(spark, f"{shared_folder(spark)}/thumbscope").new_child(job, keep=False)
+
+
 @contextmanager
 def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
     """Yield a function that computes a frame once into Parquet and returns the stored table.
@@ -135,7 +140,7 @@ def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
     is written. They lie in a folder that is made for the block and removed when it ends: write
     or materialize whatever must last longer.
     """
-    with Folder(spark, f"{shared_folder(spark)}/thumbscope").new_child(job, keep=False) as folder:
+    with scratch_folder(spark, job) as folder:
 
         def stage(frame: DataFrame) -> DataFrame:
             table = f"{folder.path}/{uuid.uuid4().hex}"
