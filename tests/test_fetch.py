@@ -17,6 +17,7 @@ from tests.support import (
     plan_metric,
     response,
     rows_of,
+    rows_scanned,
     run_sql,
     stored,
     table,
@@ -222,6 +223,19 @@ def test_a_repair_adds_missing_documents_once_and_names_the_rest(spark, scenario
     assert contents(raw)[2][4] == {"app_id": 4}
 
 
+def test_a_repair_finds_the_reviewed_games_without_reading_their_lines(spark, scenario, tmp_path):
+    landed, raw = start(spark, scenario, tmp_path), RawStore(spark, tmp_path)
+    lines = [(n, f"{6 + n % 2 * 2}_reviews.jsonl", "{}") for n in range(100)]
+    raw.append_lines(table(spark, "review_lines", lines))
+    (tmp_path / "reviews").mkdir()
+    (tmp_path / "reviews" / "50_reviews.jsonl").write_text("{}")
+    (tmp_path / "reviews" / "51_reviews.jsonl").write_text("")
+    with rows_scanned(spark, "/review_files/") as scans:
+        outcomes = repair_metadata(landed, raw).where("has_reviews")
+    assert tuples(outcomes, "app_id", "repaired") == [(6, True), (8, False), (50, False)]
+    assert sum(scans) == len(list(tmp_path.glob("review_files/*/*/part-*"))) < len(lines)
+
+
 def test_a_late_first_page_ends_in_a_publication_after_the_repair(spark, tmp_path):
     names, totals = {1: "Dusk Keep", 2: "Moss Hunter"}, {"total_reviews": 9}
     folder = write_tables(

@@ -26,7 +26,7 @@ from thumbscope.plans.pages import (
     with_bodies,
     with_review_lines,
 )
-from thumbscope.runtime import materialize, materialize_all, run_together
+from thumbscope.runtime import materialize, run_together
 from thumbscope.sources.raw import RawStore, app_id_of_file
 from thumbscope.sources.tables import read_tables
 
@@ -153,13 +153,16 @@ def repair_metadata(landed: Landed, raw: RawStore, threshold: float = MATCH_THRE
     def games_of(files: DataFrame, flag: str) -> DataFrame:
         return files.select(app_id_of_file().alias("app_id"), F.lit(True).alias(flag)).distinct()
 
-    documented, reviewed = materialize_all(
-        games_of(raw.metadata_docs(), "has_document"), games_of(raw.review_lines(), "has_reviews")
+    documented, reviewed = run_together(
+        raw.spark,
+        lambda: materialize(games_of(raw.metadata_docs(), "has_document")),
+        lambda: materialize(games_of(raw.review_files(), "has_reviews")),
     )
     orphaned = reviewed.join(documented, "app_id", "left_anti")
     _report(orphaned, logging.INFO, "have reviews but no document")
 
-    lacking = landed._replace(catalog=landed.catalog.join(documented, "app_id", "left_anti"))
+    entries = materialize(landed.catalog.join(documented, "app_id", "left_anti"))
+    lacking = landed._replace(catalog=entries, pages=prune(landed.pages, entries, "app_id"))
     documents = materialize(_all_documents(lacking, threshold))
     if not documents.isEmpty():
         raw.write_docs(documents)

@@ -95,6 +95,11 @@ class RawStore:
         lines = self._texts("reviews", "review_files", REVIEW_SUFFIX, whole=False)
         return lines.where(is_review_file()).withColumnRenamed("value", "line")
 
+    def review_files(self) -> DataFrame:
+        """List the ``file_name`` of every review file that is not empty, without opening any."""
+        pieces = self._texts("reviews", "review_files", REVIEW_SUFFIX, whole=True)
+        return pieces.where(is_review_file()).select("file_name").distinct()
+
     def metadata_docs(self) -> DataFrame:
         """Read the current ``body`` of every metadata document, by ``file_name``."""
         versions = self._texts("metadata", "metadata_files", METADATA_SUFFIX, whole=True)
